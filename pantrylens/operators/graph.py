@@ -7,11 +7,11 @@ the shared checkpoint folder, and every loop runs until its answer is complete.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pantrylens.operators.relational import join_hot_keys, with_scalar
+from pantrylens.operators.relational import broadcast_if_small, join_hot_keys
 from pantrylens.sources.scratch import Snapshots, materialize
 
 # PageRank steps between two checks for convergence.
-STEPS_PER_PASS = 4
+STEPS_PER_PASS = 5
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -104,11 +104,42 @@ def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
 
 
 def pagerank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7
 ) -> DataFrame:
-    """``node`` and ``score`` for edges with a ``weight``. Scores sum to 1.
+    """``node`` and ``score`` for edges with a ``weight``. Scores are positive and sum to 1.
 
     A walker follows an edge with probability ``damping``; otherwise, and at a dead end, it jumps
     to any node. The loop ends when a pass moves less than ``tolerance`` of the total score.
+
+    What a node receives from jumps is held constant during a pass, so that its steps run as one
+    job. Any constant leads to the same scores up to a factor, which is divided out at the end.
     """
-    raise NotImplementedError
+    out = edges.groupBy("src").agg(F.sum("weight").alias("out"))
+    links = join_hot_keys(edges, out, ["src"]).select(
+        F.col("src").alias("node"), "dst", (damping * F.col("weight") / F.col("out")).alias("share")
+    )
+    links = materialize(links, "links")
+    state = nodes.join(out.toDF("node", "out"), "node", "left").select(
+        "node",
+        F.when(F.isnull("out"), 1.0).otherwise(1 - damping).alias("jumping"),
+        F.lit(1.0).alias("score"),
+        F.lit(0.0).alias("before"),
+    )
+
+    snapshots = Snapshots("scores")
+    measures = [F.sum("score"), F.expr("sum(abs(score - before))"), F.expr("avg(score * jumping)")]
+    while True:
+        state, mass, change, jump = snapshots.save_and_measure(state, *measures)
+        if change <= tolerance * mass:
+            return state.select("node", F.try_divide("score", F.lit(mass)).alias("score"))
+        jumps = state.withColumns({"before": F.col("score"), "score": F.lit(jump)})
+        for _ in range(STEPS_PER_PASS):
+            state = _walk(state, links, jumps)
+
+
+def _walk(state: DataFrame, links: DataFrame, jumps: DataFrame) -> DataFrame:
+    """``jumps`` with the score added that arrives along the links."""
+    scores = broadcast_if_small(state.select("node", "score"), bound=jumps)
+    sent = join_hot_keys(links, scores, ["node"]).selectExpr("dst AS node", "share * score AS score")
+    arrivals = jumps.unionByName(sent, allowMissingColumns=True)
+    return arrivals.groupBy("node").sum(*jumps.columns[1:]).toDF(*jumps.columns)

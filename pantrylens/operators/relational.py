@@ -10,6 +10,9 @@ from pantrylens.functions import ColumnOrName, as_column
 # The most copies of one row that a single task writes.
 COPIES_PER_TASK = 100_000
 
+# A many-to-many join gets one tile for this many rows of a key.
+ROWS_PER_TILE = 256
+
 
 def top_k_per_group(
     df: DataFrame,
@@ -87,6 +90,41 @@ def join_hot_keys(
     return left.join(right, ["_hash", *keys], how).drop("_hash")
 
 
+def tiled_join(left: DataFrame, right: DataFrame, key: str, size: str, left_id: str) -> DataFrame:
+    """A many-to-many equi-join whose large keys are salted in proportion to their size.
+
+    Such a key is few bytes and much work, so Spark would not split it. Both sides hold in ``size``
+    how many rows of ``right`` have the key.
+    """
+    tiles = F.ceil(F.col(size) / ROWS_PER_TILE)
+    left = left.withColumn("_tile", F.pmod(F.xxhash64(left_id), tiles))
+    right = right.withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1))).drop(size)
+    tile = [key, "_tile"]
+    return spread(left, *tile).join(right.hint("merge"), tile).drop("_tile", size)
+
+
+def block_pairs(
+    rows: DataFrame,
+    columns: DataFrame,
+    row_keys: Sequence[str],
+    column_keys: Sequence[str],
+    bands: int = 16,
+) -> DataFrame:
+    """The cells of a chart, for the few results that are defined as one row per pair.
+
+    This is no way to search. Both sides must already be reduced to the chart's headings, such as
+    places or tags. The chart is cut into ``bands`` by ``bands`` equal blocks that are joined on
+    their number, so neither side is broadcast or held by one task.
+    """
+    every_band = F.explode(F.sequence(F.lit(0), F.lit(bands - 1)))
+    block = ["_row", "_column"]
+    rows = rows.withColumn("_row", F.pmod(F.hash(*row_keys), F.lit(bands)))
+    columns = columns.withColumn("_column", F.pmod(F.hash(*column_keys), F.lit(bands)))
+    rows = spread(rows.withColumn("_column", every_band), *block)
+    columns = columns.withColumn("_row", every_band).hint("shuffle_hash")
+    return rows.join(columns, block).drop(*block)
+
+
 def broadcast_if_small(lookup: DataFrame, bound: DataFrame) -> DataFrame:
     """Broadcast a lookup that has a few rows per row of ``bound``, if ``bound`` is small.
 

@@ -25,18 +25,19 @@ def event_key() -> Column:
     return F.expr("struct(event_timestamp IS NULL AS undated, event_timestamp, event_id)")
 
 
-def scan_sessions(
+def scan_events(
     events: DataFrame,
     *,
+    by: Sequence[str] = ("session_id",),
     carry: Mapping[str, Column] | None = None,
     running: Mapping[str, Column] | None = None,
     backwards: bool = False,
 ) -> DataFrame:
-    """Add columns that depend on the events ahead of each event in its session.
+    """Add columns that depend on the events ahead of each event in its ``by`` group.
 
     Each ``carry`` column is the latest non-null value of its expression among those events. Each
     ``running`` column sums its expression over them and the event itself. ``backwards`` walks
-    from the session's end, so that ``carry`` looks at later events. Null ids form one session.
+    from the group's end, so that ``carry`` looks at later events. Null keys form one group.
     """
     carry, running = dict(carry or {}), dict(running or {})
     direction = F.desc_nulls_first if backwards else F.asc_nulls_first
@@ -54,11 +55,11 @@ def scan_sessions(
     sliced = events.withColumns({"_slice": slice_number, **carry, **running})
 
     last_by = F.min_by if backwards else F.max_by
-    summaries = sliced.groupBy("session_id", "_slice").agg(
+    summaries = sliced.groupBy(*by, "_slice").agg(
         *[last_by(name, F.when(F.isnotnull(name), event_key())).alias(name) for name in carry],
         *[F.sum(name).alias(name) for name in running],
     )
-    across = Window.partitionBy("session_id").orderBy(direction("_slice"))
+    across = Window.partitionBy(*by).orderBy(direction("_slice"))
     inherited = (
         summaries.withColumns(scanned(across, -1))
         .dropna(how="all", subset=[*carry, *running])
@@ -66,7 +67,7 @@ def scan_sessions(
     )
 
     # An inherited row has neither a timestamp nor an id, which sorts it first.
-    within = Window.partitionBy("session_id", "_slice").orderBy(
+    within = Window.partitionBy(*by, "_slice").orderBy(
         direction("event_timestamp"), direction("event_id")
     )
     return (

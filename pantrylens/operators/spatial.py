@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pantrylens.functions.geo import EARTH, Earth, great_circle_miles, unit_vector
-from pantrylens.operators.relational import rows_at_extreme, spread, top_k_per_group
+from pantrylens.operators.relational import block_pairs, rows_at_extreme, spread, top_k_per_group
 
 # Edges of the cubes in earth radii, doubling from 12 km to one cube that holds the whole sphere.
 CUBE_EDGES = [2.0**power for power in range(-9, 3)]
@@ -81,21 +81,10 @@ def nearest_elsewhere(
     return rows_at_extreme(found.where("miles > 0"), keys, "miles")
 
 
-def distance_matrix(
-    points: DataFrame, sites: DataFrame, tiles: int = 16, earth: Earth = EARTH
-) -> DataFrame:
-    """The full chart of distances, for callers whose result is that chart.
-
-    It is cut into ``tiles`` by ``tiles`` blocks that are joined on their number, so neither side
-    is broadcast and the blocks are equally large.
-    """
-    own_tile = F.pmod(F.xxhash64("lat", "lon"), F.lit(tiles))
-    every_tile = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(tiles - 1)))
-    rows = _located(points).withColumn("_row", own_tile).withColumn("_column", every_tile)
-    columns = _located(sites).withColumn("_column", own_tile).withColumn("_row", every_tile)
-    block = ["_row", "_column"]
-    columns = spread(_as_sites(columns), *block).hint("shuffle_hash")
-    return _measured(spread(rows, *block).join(columns, block), earth).drop(*block)
+def distance_matrix(points: DataFrame, sites: DataFrame, earth: Earth = EARTH) -> DataFrame:
+    """The full chart of distances, for callers whose result is that chart."""
+    rows, columns = _located(points), _as_sites(_located(sites))
+    return _measured(block_pairs(rows, columns, ["lat", "lon"], ["site_lat", "site_lon"]), earth)
 
 
 def diameters(points: DataFrame, keys: Sequence[str], earth: Earth = EARTH) -> DataFrame:

@@ -72,6 +72,16 @@ foods AS (
            if(regexp_full_match(digits, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)'), digits, NULL)::DOUBLE AS fat
     FROM nutrition
 ),
+named_totals AS (
+    SELECT recipe_name, sum(calories)::BIGINT AS total_calories, sum(grams)::BIGINT AS total_fat
+    FROM ingredient_lines JOIN (
+        SELECT qualified_head AS ingredient, max(calories) AS calories,
+               first(round(fat) ORDER BY total_fat DESC NULLS LAST) AS grams
+        FROM foods
+        GROUP BY ALL
+    ) USING (ingredient)
+    GROUP BY ALL
+),
 
 payloads AS (
     SELECT *, if(json_valid(event_details), event_details, NULL) AS document,

@@ -1,12 +1,4 @@
-WITH heads AS (
-    SELECT qualified_head AS ingredient, max(calories) AS calories,
-           first(round(fat) ORDER BY total_fat DESC NULLS LAST) AS grams
-    FROM foods
-    GROUP BY ALL
-)
-SELECT recipe_name, sum(calories)::BIGINT AS total_calories, sum(grams)::BIGINT AS total_fat
-FROM ingredient_lines JOIN heads USING (ingredient)
+SELECT * FROM named_totals
 -- The recipes of the standing report.
 WHERE recipe_name IN ('birthday cookie', 'a perfect sugar cookie', 'honey oatmeal raisin cookies',
                       'frosted lemon cookies', 'snickerdoodles cinnamon cookies')
-GROUP BY ALL

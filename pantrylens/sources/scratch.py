@@ -46,8 +46,11 @@ class Snapshots:
         self._path = path
         return spark.read.schema(df.schema).parquet(path)
 
-    def save_and_measure(self, df: DataFrame, measure: Column) -> tuple[DataFrame, float]:
-        """Also evaluate an aggregate while the rows are written; it is 0 without rows."""
+    def save_and_measure(self, df: DataFrame, *measures: Column) -> tuple:
+        """The saved state, then aggregates taken while it was written. Null ones are given as 0."""
         observation = Observation()
-        saved = self.save(df.observe(observation, measure.alias("value")))
-        return saved, observation.get.get("value") or 0
+        names = [f"measure_{i}" for i in range(len(measures))]
+        named = [measure.alias(name) for name, measure in zip(names, measures)]
+        saved = self.save(df.observe(observation, *named))
+        observed = observation.get
+        return saved, *[observed[name] or 0 for name in names]
