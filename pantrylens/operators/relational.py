@@ -20,24 +20,21 @@ def top_k_per_group(
     order: Sequence[ColumnOrName],
     k: int = 1,
     rank: str | None = None,
+    ties: bool = False,
 ) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in a column ``rank`` if one is named.
 
-    Spark applies the limit before the shuffle too, so a hot group sends ``k`` rows per task.
+    With ``ties``, rows that are equal in ``order`` share a number and all stay. Spark applies the
+    limit before the shuffle too, so a hot group sends only each task's first rows.
     """
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    number = F.rank() if ties else F.row_number()
+    position = number.over(Window.partitionBy(*keys).orderBy(*order))
     first = df.withColumn("_position", position).where(f"_position <= {k:d}")
     if rank:
         first = first.withColumn(rank, F.col("_position").cast("long"))
     return first.drop("_position")
 
 
-def rows_at_extreme(df: DataFrame, keys: Sequence[str], order: ColumnOrName) -> DataFrame:
-    """All rows that tie for first place in their group."""
-    place = F.rank().over(Window.partitionBy(*keys).orderBy(order))
-    return df.withColumn("_place", place).where("_place = 1").drop("_place")
-
-
 def canonical_rows(df: DataFrame, keys: Sequence[str], id_column: str, count: str) -> DataFrame:
     """The row with the smallest id of each key, and in ``count`` how many rows it stands for."""
     others = [name for name in df.columns if name not in keys]
@@ -166,3 +163,8 @@ def total(value: ColumnOrName, where: Column | None = None) -> Column:
     """A sum that is 0, not null, over no rows."""
     value = as_column(value)
     return F.coalesce(F.sum(value if where is None else F.when(where, value)), F.lit(0))
+
+
+def any_null(df: DataFrame) -> Column:
+    """Whether a row of ``df`` has a null in any column."""
+    return F.array_contains(F.array(*map(F.isnull, df.columns)), True)

@@ -1,9 +1,10 @@
-"""Walking through sessions in order of occurrence without giving any session to one task.
+"""Walking through ordered groups, such as sessions, without giving any group to one task.
 
-A session's events are ordered by ``event_timestamp``, nulls last, then ``event_id``. That order is
-cut into slices of a few minutes. Each slice is summarised, a window over the summaries works out
+A group's order is cut into slices. Each slice is summarised, a window over the summaries works out
 what a slice inherits from those before it, and the result is put in front of the slice as one
-extra row. Windows over the events themselves then never span more than a slice.
+extra row. Windows over the rows themselves then never span more than a slice.
+
+A session's events are ordered by ``event_timestamp``, nulls last, then ``event_id``.
 """
 
 from collections.abc import Mapping, Sequence
@@ -19,6 +20,8 @@ SLICE_SECONDS = 600
 _UNDATED_ID_BITS = 18
 _UNDATED_OFFSET = 2**50
 
+Named = Mapping[str, Column] | None
+
 
 def event_key() -> Column:
     """A value that compares as events do in order of occurrence."""
@@ -29,15 +32,35 @@ def scan_events(
     events: DataFrame,
     *,
     by: Sequence[str] = ("session_id",),
-    carry: Mapping[str, Column] | None = None,
-    running: Mapping[str, Column] | None = None,
+    carry: Named = None,
+    running: Named = None,
     backwards: bool = False,
 ) -> DataFrame:
-    """Add columns that depend on the events ahead of each event in its ``by`` group.
+    """:func:`scan` in order of occurrence, with slices of a few minutes."""
+    slice_number = F.coalesce(
+        time_slot("event_timestamp", SLICE_SECONDS),
+        F.shiftright("event_id", _UNDATED_ID_BITS) + _UNDATED_OFFSET,
+    )
+    order = ["event_timestamp", "event_id"]
+    return scan(events, by, slice_number, order, carry=carry, running=running, backwards=backwards)
+
 
-    Each ``carry`` column is the latest non-null value of its expression among those events. Each
-    ``running`` column sums its expression over them and the event itself. ``backwards`` walks
-    from the group's end, so that ``carry`` looks at later events. Null keys form one group.
+def scan(
+    rows: DataFrame,
+    by: Sequence[str],
+    slice_number: Column,
+    order: Sequence[str],
+    *,
+    carry: Named = None,
+    running: Named = None,
+    backwards: bool = False,
+) -> DataFrame:
+    """Add columns that depend on the rows ahead of each row in its group.
+
+    A group is ordered by ``slice_number``, then by ``order``; null keys form one group. Each
+    ``carry`` column is the latest non-null value of its expression among the rows ahead. Each
+    ``running`` column sums its expression over them and the row itself. ``backwards`` walks from
+    the group's end, so that ``carry`` looks at later rows.
     """
     carry, running = dict(carry or {}), dict(running or {})
     direction = F.desc_nulls_first if backwards else F.asc_nulls_first
@@ -48,15 +71,10 @@ def scan_events(
         latest = {name: F.last(name, ignorenulls=True).over(ahead) for name in carry}
         return latest | {name: F.sum(name).over(summed) for name in running}
 
-    slice_number = F.coalesce(
-        time_slot("event_timestamp", SLICE_SECONDS),
-        F.shiftright("event_id", _UNDATED_ID_BITS) + _UNDATED_OFFSET,
-    )
-    sliced = events.withColumns({"_slice": slice_number, **carry, **running})
-
+    sliced = rows.withColumns({"_slice": slice_number, **carry, **running})
     last_by = F.min_by if backwards else F.max_by
     summaries = sliced.groupBy(*by, "_slice").agg(
-        *[last_by(name, F.when(F.isnotnull(name), event_key())).alias(name) for name in carry],
+        *[last_by(name, F.when(F.isnotnull(name), F.struct(*order))).alias(name) for name in carry],
         *[F.sum(name).alias(name) for name in running],
     )
     across = Window.partitionBy(*by).orderBy(direction("_slice"))
@@ -66,10 +84,8 @@ def scan_events(
         .withColumn("_inherited", F.lit(True))
     )
 
-    # An inherited row has neither a timestamp nor an id, which sorts it first.
-    within = Window.partitionBy(*by, "_slice").orderBy(
-        direction("event_timestamp"), direction("event_id")
-    )
+    # An inherited row has nulls in the order columns, which sorts it first.
+    within = Window.partitionBy(*by, "_slice").orderBy(*map(direction, order))
     return (
         sliced.unionByName(inherited, allowMissingColumns=True)
         .withColumns(scanned(within, Window.currentRow))

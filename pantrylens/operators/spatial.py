@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pantrylens.functions.geo import EARTH, Earth, great_circle_miles, unit_vector
-from pantrylens.operators.relational import block_pairs, rows_at_extreme, spread, top_k_per_group
+from pantrylens.operators.relational import block_pairs, spread, top_k_per_group
 
 # Edges of the cubes in earth radii, doubling from 12 km to one cube that holds the whole sphere.
 CUBE_EDGES = [2.0**power for power in range(-9, 3)]
@@ -46,14 +46,20 @@ def nearest_join(
     keys: Sequence[str],
     site_id: str,
     k: int = 1,
+    ties: bool = False,
     earth: Earth = EARTH,
 ) -> DataFrame:
     """For each key, its ``k`` nearest site ids with their ``miles`` and ``rank``.
 
-    A key or a site id may lie at several points; the closest two count. Ties go to the smallest id.
+    A key or a site id may lie at several points; the closest two count. Of equally distant sites
+    the smallest id comes first, or with ``ties`` they share a rank and all stay.
     """
-    found = nearest_candidates(points.select(*keys, "lat", "lon"), sites, site_id, k, earth)
-    return closest(found, keys, site_id, k)
+    points = points.select(*keys, "lat", "lon")
+    if ties:
+        found = _bounded_search(points, sites, [site_id], k, earth)
+    else:
+        found = nearest_candidates(points, sites, site_id, k, earth)
+    return closest(found, keys, site_id, k, ties)
 
 
 def nearest_candidates(
@@ -65,12 +71,14 @@ def nearest_candidates(
     return _bounded_search(points, contenders.drop("_nth"), [site_id], k, earth)
 
 
-def closest(pairs: DataFrame, keys: Sequence[str], site_id: str, k: int = 1) -> DataFrame:
+def closest(
+    pairs: DataFrame, keys: Sequence[str], site_id: str, k: int = 1, ties: bool = False
+) -> DataFrame:
     """Reduce measured pairs to each key's ``k`` nearest different sites, null distances last."""
     if k > 1:
         pairs = pairs.groupBy(*keys, site_id).agg(F.min("miles").alias("miles"))
-    order = [F.asc_nulls_last("miles"), site_id]
-    return top_k_per_group(pairs.select(*keys, site_id, "miles"), keys, order, k, rank="rank")
+    order = [F.asc_nulls_last("miles"), *([] if ties else [site_id])]
+    return top_k_per_group(pairs.select(*keys, site_id, "miles"), keys, order, k, "rank", ties)
 
 
 def nearest_elsewhere(
@@ -78,7 +86,7 @@ def nearest_elsewhere(
 ) -> DataFrame:
     """For each key, all pairs of its distinct rows and a site at its least distance above 0."""
     found = _bounded_search(points, sites, ["lat", "lon"], 2, earth)
-    return rows_at_extreme(found.where("miles > 0"), keys, "miles")
+    return top_k_per_group(found.where("miles > 0"), keys, ["miles"], ties=True)
 
 
 def distance_matrix(points: DataFrame, sites: DataFrame, earth: Earth = EARTH) -> DataFrame:

@@ -1,6 +1,7 @@
 """Places, supplier coverage, the supplier network and the demand on each supplier."""
 
 from pantrylens.plans.delivery.coverage import (
+    capacity_limited_assignment,
     nearest_three_suppliers,
     new_supplier_sites,
     place_nearest_supplier,
@@ -31,6 +32,7 @@ __all__ = [
     "anchor_distances",
     "backup_chains",
     "canonical_cities",
+    "capacity_limited_assignment",
     "geocode_addresses",
     "nearest_other_supplier",
     "nearest_three_suppliers",

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pantrylens.operators.geocoding import PLACE, geocode, located_places
+from pantrylens.operators.matching import match_with_capacity
 from pantrylens.operators.relational import broadcast_if_small, total
 from pantrylens.operators.spatial import closest, nearest_join, pairs_within
 from pantrylens.plans.entities import (
@@ -151,5 +152,18 @@ def new_supplier_sites(
     )
 
 
+def capacity_limited_assignment(
+    spark: SparkSession, source: Source, *, headroom: int = 3
+) -> DataFrame:
+    """Assign located customers to near suppliers without overloading any, closer customers first.
+
+    A supplier takes at most ``headroom`` times the mean number of customers, rounded up.
+    """
+    tables = Tables(spark, source)
+    customers = located_addresses(tables).where("customer_id IS NOT NULL")
+    assigned = match_with_capacity(customers, located_suppliers(tables), headroom)
+    return assigned.withColumnRenamed("miles", "distance_in_miles")
+
+
 def _nearest_by_place(tables: Tables, k: int) -> DataFrame:
     return nearest_join(all_places(tables), located_suppliers(tables), ["city_id"], "supplier_id", k)

@@ -20,6 +20,9 @@ from pantrylens.plans.entities import POINT, located_suppliers, supplier_places
 from pantrylens.sources.scratch import materialize
 from pantrylens.sources.tables import Source, Tables
 
+# The city and state that trucks start from.
+HUB = ("CHICAGO", "IL")
+
 
 def supplier_distance_matrix(spark: SparkSession, source: Source) -> DataFrame:
     """Build the mileage chart between all places that have a supplier, in both directions."""
@@ -101,7 +104,7 @@ def relay_routes(
     spark: SparkSession,
     source: Source,
     *,
-    hub: tuple[str, str] = ("CHICAGO", "IL"),
+    hub: tuple[str, str] = HUB,
     leg_miles: float = 300,
 ) -> DataFrame:
     """Find the shortest route from the hub to every supplier city in legs of limited length.

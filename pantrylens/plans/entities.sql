@@ -13,6 +13,15 @@ address_rows AS (
     SELECT *, upper(trim(customer_city, ' ')) AS city, upper(trim(customer_state, ' ')) AS state
     FROM customer_address
 ),
+-- Addresses in the cities of the standing report.
+regional_addresses AS (
+    SELECT * FROM address_rows
+    WHERE CASE state
+        WHEN 'KY' THEN city IN ('CONCORD', 'GEORGETOWN', 'ASHLAND')
+        WHEN 'CA' THEN city IN ('OAKLAND', 'PLEASANT_HILL')
+        WHEN 'TX' THEN city IN ('ARLINGTON', 'BROWNSVILLE')
+    END
+),
 supplier_rows AS (
     SELECT *, upper(trim(supplier_city, ' ')) AS city, upper(trim(supplier_state, ' ')) AS state
     FROM supplier_info
@@ -72,6 +81,12 @@ foods AS (
            if(regexp_full_match(digits, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)'), digits, NULL)::DOUBLE AS fat
     FROM nutrition
 ),
+-- The recipes of the standing report.
+cookie_recipes AS (
+    SELECT * FROM recipe
+    WHERE recipe_name IN ('birthday cookie', 'a perfect sugar cookie', 'honey oatmeal raisin cookies',
+                          'frosted lemon cookies', 'snickerdoodles cinnamon cookies')
+),
 named_totals AS (
     SELECT recipe_name, sum(calories)::BIGINT AS total_calories, sum(grams)::BIGINT AS total_fat
     FROM ingredient_lines JOIN (

@@ -1,0 +1 @@
+SELECT id, total_fat, fat AS grams, round(fat)::BIGINT AS whole_grams FROM foods

@@ -1,0 +1 @@
+SELECT id, ingredient_name, strpos(ingredient_name, ',') AS comma_position, qualified_head AS head FROM foods

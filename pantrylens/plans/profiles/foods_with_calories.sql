@@ -1,0 +1 @@
+SELECT * FROM nutrition WHERE calories > 0

@@ -1,0 +1,3 @@
+SELECT id, ingredient_name, calories, total_fat, qualified_head AS head
+FROM foods
+QUALIFY calories = max(calories) OVER (PARTITION BY qualified_head)

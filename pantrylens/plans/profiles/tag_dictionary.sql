@@ -1,0 +1 @@
+SELECT tag_id AS code, tag_property AS label FROM recipe_tags

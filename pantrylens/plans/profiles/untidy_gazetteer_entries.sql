@@ -1,0 +1,3 @@
+SELECT c.*, city AS cleaned_city, state AS cleaned_state
+FROM us_cities c JOIN entries USING (city_id)
+WHERE city <> city_name OR state <> state_abbr

@@ -1,4 +1 @@
-SELECT * FROM named_totals
--- The recipes of the standing report.
-WHERE recipe_name IN ('birthday cookie', 'a perfect sugar cookie', 'honey oatmeal raisin cookies',
-                      'frosted lemon cookies', 'snickerdoodles cinnamon cookies')
+SELECT * FROM named_totals SEMI JOIN cookie_recipes USING (recipe_name)

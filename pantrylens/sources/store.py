@@ -25,6 +25,8 @@ from pantrylens.sources.tables import Folder
 # Upserts are merged when a table is read, and folded into one folder when this many pile up.
 UPSERTS_BEFORE_COMPACTION = 32
 
+Mark = str | int | list[str]
+
 
 class TableStore:
     """The tables under ``root``, or under a new folder in ``spark.checkpoint.dir`` without one."""
@@ -50,12 +52,12 @@ class TableStore:
             raise KeyError(f"No table {table} has been committed in {self.root}")
         return self.spark.createDataFrame([], like.schema).limit(0)
 
-    def progress(self, step: str) -> str | int | None:
+    def progress(self, step: str) -> Mark | None:
         """The mark with which a step was last committed."""
         return self._state["progress"].get(step)
 
     @contextmanager
-    def transaction(self, step: str, mark: str | int = "done") -> Iterator["Transaction"]:
+    def transaction(self, step: str, mark: Mark = "done") -> Iterator["Transaction"]:
         """Commit the block's writes and the step's mark together, unless the block raises."""
         transaction = Transaction(self, self._state)
         yield transaction

@@ -1,9 +1,11 @@
 """Reading the source tables by their declared schemas."""
 
+import uuid
 from collections.abc import Mapping
 from os import PathLike, fspath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pantrylens.sources.schemas import COLUMNS, SchemaError, check_schema, declared_schema
 
@@ -32,6 +34,17 @@ class Tables:
         """Check all nine tables now, so that a job fails before it has written anything."""
         return {table: self[table] for table in COLUMNS}
 
+    def fingerprint(self) -> str:
+        """Text that changes when a source file does. For DataFrames it is new every time."""
+        if isinstance(self._source, Mapping):
+            return uuid.uuid4().hex
+        files = (
+            self._spark.read.format("binaryFile")
+            .option("recursiveFileLookup", True)
+            .load([_path(self._source, table) for table in COLUMNS])
+        )
+        return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+
 
 def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
     """One source table, with exactly its declared columns."""
@@ -41,7 +54,7 @@ def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
         check_schema(table, source[table].schema)
         casts = [f"CAST({name} AS {kind}) AS {name}" for name, kind in COLUMNS[table].items()]
         return source[table].selectExpr(*casts)
-    path = f"{fspath(source)}/{table}.parquet"
+    path = _path(source, table)
     # Given a schema, Spark fills a column that the files lack with nulls and says nothing.
     check_schema(table, spark.read.parquet(path).schema)
     return spark.read.schema(declared_schema(table)).parquet(path)
@@ -51,10 +64,14 @@ def stream_table(
     spark: SparkSession, source: Folder, table: str, files_per_batch: int
 ) -> DataFrame:
     """A source table as a stream of the files that arrive in it."""
-    check_schema(table, spark.read.parquet(f"{fspath(source)}/{table}.parquet").schema)
+    check_schema(table, spark.read.parquet(_path(source, table)).schema)
     # The file source rejects the path of a single file, but takes a pattern that matches one.
     return (
         spark.readStream.schema(declared_schema(table))
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(f"{fspath(source)}/{{{table}.parquet}}")
     )
+
+
+def _path(source: Folder, table: str) -> str:
+    return f"{fspath(source)}/{table}.parquet"
