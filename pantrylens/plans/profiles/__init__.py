@@ -17,12 +17,10 @@ from pantrylens.plans.profiles.events import (
 )
 from pantrylens.plans.profiles.foods import (
     chosen_recipes,
-    fat_readings,
-    food_name_parts,
-    foods_with_calories,
+    ingredient_readings,
+    long_recipes,
+    longest_recipes_per_tag,
     recipe_tag_lines,
-    richest_varieties,
-    tag_dictionary,
 )
 from pantrylens.plans.profiles.people import (
     accounts_with_addresses,
@@ -41,8 +39,10 @@ from pantrylens.plans.profiles.places import (
     delivery_options,
     largest_places_per_state,
     miles_from_hub,
+    supplier_export,
+    supplier_transfer_options,
     suppliers_with_entries,
-    untidy_gazetteer_entries,
+    untidy_supplier_places,
 )
 
 __all__ = [
@@ -63,20 +63,20 @@ __all__ = [
     "daily_arrival_delay",
     "daily_events_by_kind",
     "delivery_options",
-    "fat_readings",
     "favourite_recipes",
     "first_answers_wide",
-    "food_name_parts",
-    "foods_with_calories",
+    "ingredient_readings",
     "largest_places_per_state",
+    "long_recipes",
     "long_sessions",
+    "longest_recipes_per_tag",
     "miles_from_hub",
     "payload_fields",
     "recipe_tag_lines",
-    "richest_varieties",
     "session_step_pairs",
+    "supplier_export",
+    "supplier_transfer_options",
     "suppliers_with_entries",
     "suspicious_events",
-    "tag_dictionary",
-    "untidy_gazetteer_entries",
+    "untidy_supplier_places",
 ]

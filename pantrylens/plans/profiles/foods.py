@@ -1,4 +1,4 @@
-"""Recipes, tags and nutrition records, as the reports see them."""
+"""Recipes and their ingredients, as the reports see them."""
 
 from collections.abc import Iterable
 
@@ -6,20 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pantrylens.functions.numbers import quantity, whole_quantity
-from pantrylens.functions.text import head_term
+from pantrylens.functions.text import ingredient_key
 from pantrylens.operators.relational import top_k_per_group
+from pantrylens.plans.catalog.ingredients import nutrition_by_head
 from pantrylens.plans.reports.nutrition import COOKIE_RECIPES
 from pantrylens.sources.tables import Source, read_table
 
 
-def tag_dictionary(spark: SparkSession, source: Source) -> DataFrame:
-    """Export the offered tags as ``code`` and ``label``."""
-    return read_table(spark, source, "recipe_tags").toDF("code", "label")
-
-
 def recipe_tag_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Unnest the tag lists into one uncleaned row per element; null and empty lists give none."""
-    return read_table(spark, source, "recipe").select("recipe_id", F.explode("tag_list").alias("tag"))
+    recipes = read_table(spark, source, "recipe")
+    return recipes.select("recipe_id", F.explode("tag_list").alias("tag"))
 
 
 def chosen_recipes(
@@ -29,34 +26,34 @@ def chosen_recipes(
     return read_table(spark, source, "recipe").where(F.col("recipe_name").isin(list(names)))
 
 
-def foods_with_calories(spark: SparkSession, source: Source, *, above: int = 0) -> DataFrame:
-    """Show the nutrition records with more than so many calories."""
-    return read_table(spark, source, "nutrition").where(F.col("calories") > above)
+def long_recipes(spark: SparkSession, source: Source, *, lines: int = 12) -> DataFrame:
+    """Show the recipes that list more than so many ingredients."""
+    return read_table(spark, source, "recipe").where(F.array_size("ingredients") > lines)
 
 
-def food_name_parts(spark: SparkSession, source: Source) -> DataFrame:
-    """Split each food name at its first comma; a name without one has an empty head."""
-    name = "ingredient_name"
-    return read_table(spark, source, "nutrition").select(
-        "id",
-        name,
-        F.instr(name, ",").cast("long").alias("comma_position"),
-        head_term(name).alias("head"),
+def longest_recipes_per_tag(spark: SparkSession, source: Source) -> DataFrame:
+    """Show all recipes that tie for the longest ingredient list of each uncleaned tag."""
+    tagged = read_table(spark, source, "recipe").selectExpr(
+        "explode(array_distinct(tag_list)) AS tag",
+        "recipe_id",
+        "bigint(array_size(ingredients)) AS lines",
     )
-
-
-def fat_readings(spark: SparkSession, source: Source) -> DataFrame:
-    """Show how each record's fat is read as grams and as whole grams."""
-    return read_table(spark, source, "nutrition").select(
-        "id",
-        "total_fat",
-        quantity("total_fat", "g").alias("grams"),
-        whole_quantity("total_fat", "g").alias("whole_grams"),
+    return top_k_per_group(tagged.dropna(), ["tag"], [F.desc("lines")], ties=True)
+
+
+def ingredient_readings(spark: SparkSession, source: Source) -> DataFrame:
+    """Show, for each ingredient as typed, the head it is looked up by and how its fat is read."""
+    return (
+        read_table(spark, source, "recipe")
+        .select("recipe_id", F.explode("ingredients").alias("typed"))
+        .withColumn("head", ingredient_key("typed"))
+        .join(nutrition_by_head(spark, source), "head", "left")
+        .select(
+            "recipe_id",
+            "typed",
+            "head",
+            "total_fat",
+            quantity("total_fat", "g").alias("grams"),
+            whole_quantity("total_fat", "g").alias("whole_grams"),
+        )
     )
-
-
-def richest_varieties(spark: SparkSession, source: Source) -> DataFrame:
-    """Show all records that an ingredient's greatest calories come from."""
-    foods = read_table(spark, source, "nutrition").where("calories IS NOT NULL")
-    by_head = foods.withColumn("head", head_term("ingredient_name"))
-    return top_k_per_group(by_head, ["head"], [F.desc("calories")], ties=True)

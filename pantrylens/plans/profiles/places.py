@@ -12,7 +12,7 @@ from pantrylens.operators.relational import region_filter, top_k_per_group
 from pantrylens.operators.spatial import pairs_within
 from pantrylens.plans.delivery.coverage import DELIVERY_MILES
 from pantrylens.plans.delivery.network import HUB
-from pantrylens.plans.entities import address_places, supplier_places
+from pantrylens.plans.entities import POINT, address_places, supplier_places
 from pantrylens.plans.reports.affected import REGIONS
 from pantrylens.sources.tables import Source, Tables, read_table
 
@@ -63,13 +63,18 @@ def suppliers_with_entries(spark: SparkSession, source: Source) -> DataFrame:
     return suppliers.join(entries, same_place).select("supplier.*", "entry.*")
 
 
-def untidy_gazetteer_entries(spark: SparkSession, source: Source) -> DataFrame:
-    """Show the entries that no address can match as they are stored, with their cleaned form."""
+def supplier_export(spark: SparkSession, source: Source) -> DataFrame:
+    """Export the suppliers with plain column names."""
+    return read_table(spark, source, "supplier_info").toDF("id", "name", "city", "state")
+
+
+def untidy_supplier_places(spark: SparkSession, source: Source) -> DataFrame:
+    """Show the suppliers whose padded city or state keeps them out of the customer assignment."""
     return (
-        read_table(spark, source, "us_cities")
-        .withColumn("cleaned_city", normalize_key("city_name"))
-        .withColumn("cleaned_state", normalize_key("state_abbr"))
-        .where("cleaned_city != city_name OR cleaned_state != state_abbr")
+        read_table(spark, source, "supplier_info")
+        .withColumn("cleaned_city", normalize_key("supplier_city"))
+        .withColumn("cleaned_state", normalize_key("supplier_state"))
+        .where("cleaned_city != upper(supplier_city) OR cleaned_state != upper(supplier_state)")
     )
 
 
@@ -97,6 +102,16 @@ def delivery_options(
     )
 
 
+def supplier_transfer_options(
+    spark: SparkSession, source: Source, *, miles: float = DELIVERY_MILES
+) -> DataFrame:
+    """Pair the supplier places that are within range of each other, both ways and with themselves."""
+    places = supplier_places(Tables(spark, source)).select(*POINT)
+    starts, ends = (places.toDF(name, "lat", "lon") for name in ("from_city_id", "to_city_id"))
+    trips = pairs_within(starts, ends, miles)
+    return trips.selectExpr("from_city_id", "to_city_id", "miles AS distance_in_miles")
+
+
 def _cleaned_addresses(spark: SparkSession, source: Source) -> DataFrame:
     addresses = read_table(spark, source, "customer_address")
     return with_place(addresses, "customer_city", "customer_state")
