@@ -31,21 +31,21 @@ def daily_session_report(
     without a name, or fail the job with ``strict``.
     """
     log = read_table(spark, source, "website_activity")
+    # The check goes with the session count, the one measure that filters out no row.
+    every_row = with_payload(log, "event", strict=True) if strict else log
     return (
-        daily_sessions(log)
-        .join(daily_funnel_gap(log, from_event, to_event, strict), "activity_date", "left")
+        daily_sessions(every_row)
+        .join(daily_funnel_gap(log, from_event, to_event), "activity_date", "left")
         .join(daily_top_recipe(log).drop("count"), "activity_date", "left")
     )
 
 
-def daily_funnel_gap(
-    log: DataFrame, from_event: str = SEARCH, to_event: str = VIEW, strict: bool = False
-) -> DataFrame:
+def daily_funnel_gap(log: DataFrame, from_event: str = SEARCH, to_event: str = VIEW) -> DataFrame:
     """The mean number of events from a session's first search to its first view, by view date.
 
     Events of every kind count, and a session that views before it searches counts negatively.
     """
-    marks = session_marks(with_payload(log, "event", strict=strict), from_event, to_event)
+    marks = session_marks(with_payload(log, "event"), from_event, to_event)
     return (
         funnel_gaps(funnel_spans(marks), log)
         .groupBy(F.col("gap_date").alias("activity_date"))

@@ -17,7 +17,7 @@ _HAVERSINE = (
     "pow(sin(radians(b.lat - a.lat) / 2), 2)"
     " + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2)"
 )
-MILES_SQL = f"(asin(sqrt(if({_HAVERSINE} > 1, 1, {_HAVERSINE}))) * 12742017.6::DOUBLE / 1609)"
+_MILES = f"(asin(sqrt(if({_HAVERSINE} > 1, 1, {_HAVERSINE}))) * 12742017.6::DOUBLE / 1609)"
 
 
 def specified_queries() -> list[str]:
@@ -28,6 +28,10 @@ def specified_queries() -> list[str]:
 def specification(query: str) -> str:
     """The query's statement, complete with the shared relations."""
     (path,) = _PACKAGE.rglob(f"{query}.sql")
+    return with_shared_relations(path.read_text(encoding="utf-8"))
+
+
+def with_shared_relations(statement: str) -> str:
+    """A statement that runs on its own, given one that uses the shared relations."""
     shared = (_PACKAGE / "plans" / "entities.sql").read_text(encoding="utf-8")
-    statement = f"{shared}SELECT * FROM (\n{path.read_text(encoding='utf-8')})"
-    return Template(statement).safe_substitute(miles=MILES_SQL)
+    return Template(f"{shared}SELECT * FROM (\n{statement}\n)").safe_substitute(miles=_MILES)

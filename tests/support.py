@@ -2,17 +2,20 @@
 
 import json
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from pantrylens.sources.schemas import COLUMNS
-from pantrylens.specification import specification
+from pantrylens.specification import specification, with_shared_relations
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -39,6 +42,13 @@ def arrow_table(table: str, rows: Iterable[tuple]) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
 
 
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A DataFrame that lives in the JVM, so that reading it starts no Python worker."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
 def write_source(folder: Path, **tables: Iterable[tuple]) -> str:
     """A source folder with the given rows; the other tables are empty."""
     assert set(tables) <= set(COLUMNS)
@@ -67,6 +77,18 @@ def event(event_id, session, at, name="pageview", customer=None, delay=timedelta
     return event_id, session, customer, at, json.dumps({"event": name, **details}), received
 
 
+@contextmanager
+def spark_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def connect(source: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for table in COLUMNS:
@@ -76,6 +98,18 @@ def connect(source: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def ask(source: str, statement: str) -> list[tuple]:
+    """The rows of a statement that may use the specifications' shared relations."""
+    with connect(source) as connection:
+        return connection.execute(with_shared_relations(statement)).fetchall()
+
+
+def miles(a: tuple[float, float], b: tuple[float, float]) -> float:
+    north, east = (math.sin(math.radians(b[i] - a[i]) / 2) for i in (0, 1))
+    haversine = north**2 + math.cos(math.radians(a[0])) * math.cos(math.radians(b[0])) * east**2
+    return math.asin(math.sqrt(min(haversine, 1))) * 2 * 6_371_008.8 / 1609
+
+
 def rows_of(df: DataFrame) -> list[tuple]:
     return list(zip(*[column.to_pylist() for column in df.toArrow().columns]))
 
