@@ -5,9 +5,10 @@ totals per day. A load takes back what the sessions it touches have added to the
 them again as they now stand. Older events are read only for the dates that this needs.
 """
 
+import json
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pantrylens.functions.payload import VIEW, with_payload
@@ -37,38 +38,56 @@ def refresh_daily_report(
 ) -> DataFrame:
     """Merge the log into the stored daily session report, one load per week of ``received_at``.
 
-    Each week remembers the latest ``received_at`` that it has merged. A rerun therefore skips
-    finished loads, and takes only the newer rows of a week that was still open.
+    New rows are first stored by load, so the log is parsed once however many loads are due. Each
+    week remembers the latest ``received_at`` that it has taken. A rerun therefore continues with
+    the first unfinished load, and takes only the newer rows of a week that was still open.
     """
-    log = read_table(spark, source, "website_activity")
     store = TableStore(spark, target)
-    weeks = (
-        log.groupBy(week_start("received_at").cast("string").alias("monday"))
-        .agg(F.max("received_at").cast("string").alias("latest"))
-        .collect()
-    )
-    received = F.col("received_at")
-    for monday, latest in sorted(weeks):
-        step = f"week of {monday}"
-        merged = store.progress(step)
-        if merged and merged >= latest:
-            continue
-        start, end = (F.lit(moment).cast("timestamp_ntz") for moment in (merged or monday, latest))
-        load = log.where((received > start if merged else received >= start) & (received <= end))
-        with store.transaction(step, latest) as transaction:
-            merge_load(load, store, transaction)
-    if REPORT not in store:
-        with store.transaction("empty report") as transaction:
-            merge_load(log.limit(0), store, transaction)
+    _stage_new_rows(read_table(spark, source, "website_activity"), store)
+    events, load = store.read(_EVENTS), F.col("load")
+    for number in range(store.progress("merged") or 0, store.progress("staged")["loads"]):
+        with store.transaction("merged", number + 1) as transaction:
+            _merge(events.where(load == number), events.where(load < number), store, transaction)
     return store.read(REPORT)
 
 
-def merge_load(load: DataFrame, store: TableStore, transaction: Transaction) -> None:
-    """Merge rows of the log into the report. They may be of any age and come in any order."""
-    parsed = with_payload(load, "event", "recipe_id").select(
-        *EVENT, "event", "recipe_id", F.to_date("event_timestamp").alias("activity_date")
+def merge_batch(rows: DataFrame, store: TableStore, transaction: Transaction) -> None:
+    """Store rows of the log and merge them into the report. They may be of any age."""
+    new_events = transaction.append(_EVENTS, _parsed(rows), partition_by=["activity_date"])
+    _merge(new_events, store.read(_EVENTS, like=new_events), store, transaction)
+
+
+def _parsed(log: DataFrame, *kept: str) -> DataFrame:
+    return with_payload(log, "event", "recipe_id").select(
+        *EVENT, "event", "recipe_id", *kept, F.to_date("event_timestamp").alias("activity_date")
     )
-    new_events = transaction.append(_EVENTS, parsed, partition_by=["activity_date"])
+
+
+def _stage_new_rows(log: DataFrame, store: TableStore) -> None:
+    """Append the rows that no earlier run has taken, as one numbered ``load`` per week."""
+    staged = store.progress("staged") or {"loads": 0, "latest": {}}
+    monday, received = week_start("received_at").cast("string"), F.col("received_at")
+    latest = dict(log.groupBy(monday).agg(F.max(received).cast("string")).collect())
+    due = {week: at for week, at in sorted(latest.items()) if at > staged["latest"].get(week, "")}
+    if _EVENTS in store and not due:
+        return
+
+    def by_week(values: dict, kind: str) -> Column:
+        return F.from_json(F.lit(json.dumps(values)), "map<string,string>")[monday].cast(kind)
+
+    numbers = {week: number for number, week in enumerate(due, start=staged["loads"])}
+    taken = (received <= by_week(staged["latest"], "timestamp_ntz")).eqNullSafe(True)
+    rows = log.where(~taken & (received <= by_week(due, "timestamp_ntz")))
+    rows = _parsed(rows.withColumn("load", by_week(numbers, "int")), "load")
+    # An empty log still gets one load, which creates the report.
+    progress = {"loads": staged["loads"] + max(len(due), 1), "latest": staged["latest"] | due}
+    with store.transaction("staged", progress) as transaction:
+        transaction.append(_EVENTS, rows, partition_by=["load", "activity_date"])
+
+
+def _merge(
+    new_events: DataFrame, old_events: DataFrame, store: TableStore, transaction: Transaction
+) -> None:
     new_marks = session_marks(new_events)
     touched = new_events.select(F.col("session_id").alias("touched")).distinct()
     before = store.read(_SESSIONS, like=new_marks).join(
@@ -76,8 +95,7 @@ def merge_load(load: DataFrame, store: TableStore, transaction: Transaction) ->
     )
     after = transaction.upsert(_SESSIONS, merge_marks(before.union(new_marks)), ["session_id"])
 
-    old_events = store.read(_EVENTS, like=new_events)
-    if _EVENTS in store:
+    if _SESSIONS in store:
         old_events = within_dates(
             old_events, "activity_date", _periods_to_reread(new_events, before.union(after))
         )

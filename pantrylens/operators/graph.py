@@ -118,12 +118,13 @@ def pagerank(
     links = join_hot_keys(edges, out, ["src"]).select(
         F.col("src").alias("node"), "dst", (damping * F.col("weight") / F.col("out")).alias("share")
     )
-    links = materialize(links, "links")
+    # Stored by destination, most of a step's sums are complete before its shuffle.
+    links = materialize(links.hint("rebalance", "dst"), "links")
     state = nodes.join(out.toDF("node", "out"), "node", "left").select(
         "node",
         F.when(F.isnull("out"), 1.0).otherwise(1 - damping).alias("jumping"),
-        F.lit(1.0).alias("score"),
         F.lit(0.0).alias("before"),
+        F.lit(1.0).alias("score"),
     )
 
     snapshots = Snapshots("scores")
@@ -132,14 +133,12 @@ def pagerank(
         state, mass, change, jump = snapshots.save_and_measure(state, *measures)
         if change <= tolerance * mass:
             return state.select("node", F.try_divide("score", F.lit(mass)).alias("score"))
-        jumps = state.withColumns({"before": F.col("score"), "score": F.lit(jump)})
+        score = F.zeroifnull("inflow") + jump
+        arriving = F.sum(F.col("share") * score).alias("inflow")
+        inflows = state.select("node", (F.col("score") - jump).alias("inflow"))
         for _ in range(STEPS_PER_PASS):
-            state = _walk(state, links, jumps)
-
-
-def _walk(state: DataFrame, links: DataFrame, jumps: DataFrame) -> DataFrame:
-    """``jumps`` with the score added that arrives along the links."""
-    scores = broadcast_if_small(state.select("node", "score"), bound=jumps)
-    sent = join_hot_keys(links, scores, ["node"]).selectExpr("dst AS node", "share * score AS score")
-    arrivals = jumps.unionByName(sent, allowMissingColumns=True)
-    return arrivals.groupBy("node").sum(*jumps.columns[1:]).toDF(*jumps.columns)
+            walked = join_hot_keys(links, broadcast_if_small(inflows, state), ["node"], "left")
+            inflows = walked.groupBy("dst").agg(arriving).withColumnRenamed("dst", "node")
+        state = state.join(inflows, "node", "left").select(
+            "node", "jumping", F.col("score").alias("before"), score.alias("score")
+        )

@@ -99,54 +99,53 @@ def best_matching_recipe(spark: SparkSession, source: Source, *, n: int = 3) ->
     """
     tables = Tables(spark, source)
     customers = liked_tags(tables).select("customer_id", F.slice("liked", 1, n).alias("wish"))
-    subsets = [
-        F.when(F.size("wish") > picks[-1], F.array(*[F.get("wish", i) for i in picks]))
-        for size in range(1, n + 1)
-        for picks in combinations(range(n), size)
-    ]
+    # A subset is held in n columns in sorted order, padded with empty text.
+    subset = [f"tag_{i}" for i in range(n)]
+    choices = [list(picks) for size in range(n) for picks in combinations(range(n), size + 1)]
     wanted = (
         customers.select("wish")
         .distinct()
-        .withColumn("subset", F.explode(F.array(*subsets)))
-        .where("subset IS NOT NULL")
+        .withColumn("picks", F.explode(F.lit(choices)))
+        .where("array_max(picks) < size(wish)")
+        .selectExpr(
+            "wish",
+            "bigint(size(picks)) AS matched",
+            *[f"nvl(get(wish, get(picks, {i})), '') AS {name}" for i, name in enumerate(subset)],
+        )
     )
     wanted = materialize(wanted, "wanted-tags")
 
     by_name = [F.asc_nulls_last("recipe_name"), "recipe_id"]
-    carriers = _carriers(cleaned_recipes(tables), wanted.select("subset").distinct(), n)
-    offers = join_hot_keys(wanted, top_k_per_group(carriers, ["subset"], by_name), ["subset"])
-    best = top_k_per_group(offers, ["wish"], [F.size("subset").desc(), *by_name])
-    return join_hot_keys(customers, best, ["wish"], "left").select(
+    carriers = _carriers(cleaned_recipes(tables), wanted.select(*subset).distinct())
+    offers = join_hot_keys(wanted, top_k_per_group(carriers, subset, by_name), subset)
+    best = top_k_per_group(offers, ["wish"], [F.desc("matched"), *by_name])
+    return join_hot_keys(customers, best, ["wish"], "left").selectExpr(
         "customer_id",
-        F.size("wish").cast("long").alias("preferences"),
-        F.zeroifnull(F.array_size("subset")).cast("long").alias("matched"),
+        "bigint(size(wish)) AS preferences",
+        "zeroifnull(matched) AS matched",
         "recipe_id",
         "recipe_name",
     )
 
 
-def _carriers(recipes: DataFrame, subsets: DataFrame, longest: int) -> DataFrame:
-    """Each recipe with each of the sorted ``subsets`` that it carries.
+def _carriers(recipes: DataFrame, subsets: DataFrame) -> DataFrame:
+    """Each recipe with each of the ``subsets`` that it carries.
 
     Subsets grow by one tag at a time. Every start of a wanted subset is wanted too, so a start
     that nobody wants is dropped before it multiplies.
     """
-    grown = spread(recipes, "recipe_id").selectExpr(
-        "recipe_id", "recipe_name", "tags AS rest", "slice(tags, 1, 0) AS subset"
+    grown = spread(recipes.drop("ingredients"), "recipe_id").withColumns(
+        {"position": F.lit(-1), **dict.fromkeys(subsets.columns, F.lit(""))}
     )
-    for _ in range(longest):
-        # The null at the end stands for adding no further tag.
+    # The position behind the last tag stands for adding no further one.
+    onward = F.expr("explode(sequence(least(position + 1, array_size(tags)), array_size(tags)))")
+    for name in subsets.columns:
         grown = (
-            grown.selectExpr("*", "posexplode(array_append(rest, string(NULL))) AS (position, tag)")
-            .selectExpr(
-                "recipe_id",
-                "recipe_name",
-                "slice(rest, position + 2, size(rest)) AS rest",
-                "IF(tag IS NULL, subset, array_append(subset, tag)) AS subset",
-            )
-            .join(subsets, "subset", "left_semi")
+            grown.withColumn("position", onward)
+            .withColumn(name, F.expr("nvl(get(tags, position), '')"))
+            .join(subsets, subsets.columns, "left_semi")
         )
-    return grown.drop("rest")
+    return grown.drop("tags", "position")
 
 
 def preference_view_match(spark: SparkSession, source: Source) -> DataFrame:

@@ -146,10 +146,12 @@ def new_supplier_sites(
             .first()
         )
         remaining -= best.gain
-        choices.append((len(choices) + 1, best.city_id, best.gain, remaining))
-    return spark.createDataFrame(
-        choices, "site_rank long, city_id long, newly_covered long, still_uncovered long"
-    )
+        choices.append([len(choices) + 1, best.city_id, best.gain, remaining])
+
+    rows = F.explode(F.lit(choices).cast("array<array<long>>")).alias("row")
+    columns = ["site_rank", "city_id", "newly_covered", "still_uncovered"]
+    report = spark.range(1, numPartitions=1).select(rows)
+    return report.select([report.row[i].alias(name) for i, name in enumerate(columns)])
 
 
 def capacity_limited_assignment(

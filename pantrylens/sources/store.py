@@ -25,7 +25,8 @@ from pantrylens.sources.tables import Folder
 # Upserts are merged when a table is read, and folded into one folder when this many pile up.
 UPSERTS_BEFORE_COMPACTION = 32
 
-Mark = str | int | list[str]
+# A job's record of how far it has come, stored as JSON.
+Mark = str | int | list | dict
 
 
 class TableStore:

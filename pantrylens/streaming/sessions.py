@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pantrylens.functions.payload import SEARCH, VIEW, with_payload
-from pantrylens.jobs.refreshing import REPORT, merge_load
+from pantrylens.jobs.refreshing import REPORT, merge_batch
 from pantrylens.plans.entities import EVENT, in_sessions
 from pantrylens.sources.store import TableStore, Transaction
 from pantrylens.sources.tables import Folder
@@ -18,7 +18,7 @@ def stream_daily_session_report(
 ) -> DataFrame:
     """Keep the daily session report live, revising or removing earlier days as late rows come."""
     job = StreamJob(spark, source, target, pace)
-    job.merge_into(REPORT, job.log, merge_load)
+    job.merge_into(REPORT, job.log, merge_batch)
     job.run()
     return job.store.read(REPORT)
 
