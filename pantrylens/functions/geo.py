@@ -11,7 +11,7 @@ from pantrylens.functions import ColumnOrName, as_column
 
 @dataclass(frozen=True)
 class Earth:
-    """The mean earth radius, and the mile of the reports, which is 0.02% short of a statute mile."""
+    """The mean earth radius, and the reports' mile, which is 0.02% short of a statute mile."""
 
     radius_metres: float = 6_371_008.8
     metres_per_mile: float = 1609

@@ -11,7 +11,7 @@ from pantrylens.functions import ColumnOrName, as_column
 
 
 def whole_seconds(timestamp: ColumnOrName) -> Column:
-    """Seconds since the year 1, so that dropping the fraction always rounds down."""
+    """Seconds since the year 1, so that dropping the fraction never moves a time forward."""
     return (as_column(timestamp) - F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'")).cast("long")
 
 

@@ -22,7 +22,7 @@ def reassign_closed_suppliers(
     *,
     states: Iterable[str] = CLOSED_STATES,
 ) -> DataFrame:
-    """Close all suppliers in the given states and move only their customers in the stored assignment.
+    """Close the suppliers in some states and move only their customers in the stored assignment.
 
     The first run stores every customer's nearest supplier. Customers who lose theirs get the
     nearest one that remains, or nulls, and are marked ``moved``; ``previous_supplier_id`` keeps the

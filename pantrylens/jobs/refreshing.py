@@ -141,7 +141,8 @@ def _leaders(events: DataFrame) -> DataFrame:
     """Each day's top recipe, as a value that sorts ahead of any that led with fewer views."""
     views = events.where((F.col("event") == VIEW) & F.isnotnull("activity_date"))
     return top_item(views, "activity_date", "recipe_id").selectExpr(
-        "activity_date", "struct(-count AS deficit, recipe_id IS NULL AS unnamed, recipe_id) AS leader"
+        "activity_date",
+        "struct(-count AS deficit, recipe_id IS NULL AS unnamed, recipe_id) AS leader",
     )
 
 

@@ -76,10 +76,10 @@ def delivery_territories(
     centres = []
     if count:
         points = places.withColumn("features", array_to_vector(F.array(*unit_vector("lat", "lon"))))
-        model = _fit(points, "city_id", count, KMeans(k=territories, seed=seed, weightCol="addresses"))
+        kmeans = KMeans(k=territories, seed=seed, weightCol="addresses")
         centres = [
             [math.degrees(math.atan2(z, math.hypot(x, y))), math.degrees(math.atan2(y, x))]
-            for x, y, z in model.clusterCenters()
+            for x, y, z in _fit(points, "city_id", count, kmeans).clusterCenters()
         ]
     options = F.transform(
         F.lit(centres).cast("array<array<double>>"),

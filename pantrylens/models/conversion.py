@@ -63,12 +63,12 @@ def _fit(examples: DataFrame) -> Column:
     if views in (0, count):
         return F.lit(math.log((views + 1) / (count - views + 1)))
 
-    encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=VOCABULARY).fit(cells)
+    vectorizer = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=VOCABULARY)
+    encoder = vectorizer.fit(cells)
     regression = LogisticRegression(
         weightCol="count", regParam=2 / count, standardization=False, maxIter=30, tol=1e-4
     )
     model = regression.fit(encoder.transform(cells))
     weights = F.map_from_arrays(F.lit(encoder.vocabulary), F.lit(model.coefficients.toArray()))
-    return F.aggregate(
-        "traits", F.lit(model.intercept), lambda so_far, trait: so_far + F.zeroifnull(weights[trait])
-    )
+    terms = [F.zeroifnull(weights[F.get("traits", i)]) for i in range(len(TRAITS))]
+    return sum(terms, F.lit(model.intercept))

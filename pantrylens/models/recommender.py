@@ -49,7 +49,8 @@ def learned_recipe_recommendations(
         .select("customer_id", "recipe_id")
         .distinct()
         .join(cleaned_recipes(tables), "recipe_id")
-        .select("customer_id", "recipe_id", F.array_append(F.nvl("tags", F.array()), _ANY).alias("tags"))
+        .select("customer_id", "recipe_id", "tags")
+        .withColumn("tags", F.array_append(F.nvl("tags", F.array()), _ANY))
     )
     seen, views = Snapshots("seen").save_and_measure(seen, F.count("*"))
     tagged = seen.withColumn("tag", F.explode("tags"))
@@ -58,14 +59,15 @@ def learned_recipe_recommendations(
         "customer_id", "tag", "boost", f"explode(sequence(1, seen + {k:d})) AS position"
     )
     scored = (
-        join_hot_keys(wanted, _popularity_lists(tagged).hint("shuffle_hash"), ["tag", "position"])
+        join_hot_keys(wanted, _popularity_lists(tagged).hint("merge"), ["tag", "position"])
         .selectExpr("customer_id", "recipe_id", f"boost * viewers / {max(views, 1)} AS score")
         .unionByName(seen.selectExpr("customer_id", "recipe_id", "true AS known"), True)
         .groupBy("customer_id", "recipe_id")
         .agg(F.max("score").alias("score"), F.count("known").alias("known"))
         .where("known = 0")
     )
-    best = top_k_per_group(scored, ["customer_id"], [F.desc("score"), "recipe_id"], k, "recipe_rank")
+    order = [F.desc("score"), "recipe_id"]
+    best = top_k_per_group(scored, ["customer_id"], order, k, rank="recipe_rank")
     return best.select("customer_id", "recipe_rank", "recipe_id", "score")
 
 
@@ -84,7 +86,9 @@ def _profiles(tagged: DataFrame, views: int, tastes: int) -> DataFrame:
             F.expr(f"sum(seen * (all_seen - 1D)) + {LOYALTY_PRIOR} AS chances"),
         )
         .selectExpr(
-            "tag", "share", "greatest(try_divide(returns / chances - share, 1 - share), 0) AS loyalty"
+            "tag",
+            "share",
+            "greatest(try_divide(returns / chances - share, 1 - share), 0) AS loyalty",
         )
     )
     liking = (

@@ -34,7 +34,8 @@ def ingredient_substitutes(
     uses = uses.selectExpr("ingredient", "recipes AS uses")
 
     def with_uses(pairs: DataFrame) -> DataFrame:
-        return pairs.join(uses, "ingredient").join(uses.toDF("companion", "companion_uses"), "companion")
+        companion_uses = uses.toDF("companion", "companion_uses")
+        return pairs.join(uses, "ingredient").join(companion_uses, "companion")
 
     # Mutual information times the count trusts a frequent companion more than a lucky rare one.
     telling = with_uses(counts.where("ingredient != companion")).withColumn(
@@ -54,7 +55,8 @@ def ingredient_substitutes(
         .withColumn("score", F.expr("context_similarity * (1 - together_share)"))
         .where("score > 0")
     )
-    best = top_k_per_group(scored, ["ingredient"], [F.desc("score"), "companion"], k, "substitute_rank")
+    order = [F.desc("score"), "companion"]
+    best = top_k_per_group(scored, ["ingredient"], order, k, rank="substitute_rank")
     return best.selectExpr(
         "ingredient",
         "substitute_rank",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pantrylens.operators.relational import join_hot_keys, top_k_per_group, with_scalar
+from pantrylens.operators.relational import join_hot_keys, spread, top_k_per_group, with_scalar
 from pantrylens.plans.entities import cleaned_recipes
 from pantrylens.sources.scratch import Snapshots
 from pantrylens.sources.tables import Source, Tables
@@ -25,7 +25,9 @@ def recipe_tag_prediction(
     recipes = cleaned_recipes(Tables(spark, source)).select(
         "recipe_id", "tags", "ingredients", F.pmod(F.hash("recipe_id"), F.lit(folds)).alias("fold")
     )
-    recipes, most_tags = Snapshots("recipes").save_and_measure(recipes, F.max(F.array_size("tags")))
+    recipes, most_tags = Snapshots("recipes").save_and_measure(
+        spread(recipes, "recipe_id"), F.max(F.array_size("tags"))
+    )
     asked = recipes.where("size(ingredients) > 0")
 
     lines = asked.selectExpr(
@@ -59,7 +61,8 @@ def _tag_rates(recipes: DataFrame, folds: int, votes: int) -> DataFrame:
         return counts.groupBy("fold", *keys).agg(F.sum("count").alias(name))
 
     keys = ["fold", "ingredient"]
-    together = in_other_folds(lines.withColumn("tag", F.explode("tags")), ["ingredient", "tag"], "both")
+    tagged_lines = lines.withColumn("tag", F.explode("tags"))
+    together = in_other_folds(tagged_lines, ["ingredient", "tag"], "both")
     return (
         top_k_per_group(together, keys, [F.desc("both"), "tag"], votes)
         .join(in_other_folds(lines, ["ingredient"], "uses"), keys)

@@ -26,7 +26,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
     edges, moved = snapshots.save_and_measure(downhill, F.count("*"))
     while moved:
-        edges, moved = snapshots.save_and_measure(_small_star(_large_star(edges)), F.count_if("moved"))
+        rewired = _small_star(_large_star(edges))
+        edges, moved = snapshots.save_and_measure(rewired, F.count_if("moved"))
     return edges.selectExpr("src AS node", "dst AS component")
 
 
@@ -58,9 +59,10 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def follow_to_roots(parents: DataFrame) -> DataFrame:
-    """``node``, ``root`` and ``hops`` of a forest ``(node, parent)`` whose roots are their own parent.
+    """``node``, ``root`` and ``hops`` of a forest ``(node, parent)``.
 
-    Each pass replaces a node's ancestor by that ancestor's, which doubles the distance covered.
+    A root is its own parent. Each pass replaces a node's ancestor by that ancestor's, which
+    doubles the distance covered.
     """
     snapshots = Snapshots("ancestors")
     paths = parents.selectExpr(

@@ -122,16 +122,16 @@ def block_pairs(
     return rows.join(columns, block).drop(*block)
 
 
-def broadcast_if_small(lookup: DataFrame, bound: DataFrame) -> DataFrame:
-    """Broadcast a lookup that has a few rows per row of ``bound``, if ``bound`` is small.
+def broadcast_if_small(lookup: DataFrame, bound: DataFrame, factor: int = 1) -> DataFrame:
+    """Broadcast a lookup of at most ``factor`` rows per row of ``bound`` if that is small.
 
-    Spark cannot estimate the result of several joins and would shuffle the large side before it
-    finds out. It does know the size of a stored table. Beyond the session's broadcast threshold,
-    the lookup is left to be shuffled.
+    Spark's estimates are far too high after a join, so it would shuffle the large side for
+    nothing, and too low after an explosion. It does know the size of a stored table such as
+    ``bound``. Beyond the session's broadcast threshold, the lookup is shuffled.
     """
     size = int(str(bound._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     threshold = bound.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return F.broadcast(lookup) if size <= threshold else lookup
+    return lookup.hint("broadcast" if size * factor <= threshold else "merge")
 
 
 def spread(df: DataFrame, *keys: ColumnOrName) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pantrylens.functions.payload import SEARCH, VIEW
 from pantrylens.functions.timestamps import seconds_between, time_slot
-from pantrylens.operators.relational import top_k_per_group
+from pantrylens.operators.relational import collapse_copies, top_k_per_group
 from pantrylens.operators.sequences import SLICE_SECONDS, event_key
 
 # A session's events are dealt by time into this many lanes, which salts joins on the session.
@@ -94,8 +94,9 @@ def funnel_gaps(spans: DataFrame, events: DataFrame) -> DataFrame:
     stretches = spans.withColumn("_slice", F.explode(slices)).withColumn(
         "_lane", _lane(F.col("_slice"))
     )
-    rows = events.select(
+    rows = collapse_copies(events.select("session_id", "event_timestamp", "event_id")).select(
         "session_id",
+        "copies",
         _lane(time_slot("event_timestamp", SLICE_SECONDS)).alias("_lane"),
         event_key().alias("_key"),
     )
@@ -103,7 +104,7 @@ def funnel_gaps(spans: DataFrame, events: DataFrame) -> DataFrame:
         rows.join(stretches.hint("shuffle_hash"), ["session_id", "_lane"])
         .where("_key >= earlier AND _key < later")
         .groupBy("session_id", "gap_date")
-        .agg(F.sum("direction").alias("gap"))
+        .agg(F.expr("sum(direction * copies) AS gap"))
     )
 
 

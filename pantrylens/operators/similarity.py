@@ -25,7 +25,7 @@ def distinct_sets(members: DataFrame) -> DataFrame:
 
 
 def similar_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Every pair ``id``, ``other_id`` at or above the threshold, once, with ``shared`` and ``similarity``.
+    """``id``, ``other_id``, ``shared`` and ``similarity`` of each pair at or above the threshold.
 
     Items are ordered rarest first. Two similar sets differ in few items, so the first few items
     that they share come early in both. Each choice of a few early items is a signature, and only
@@ -109,7 +109,9 @@ def _signatures(ordered: DataFrame, threshold: Fraction) -> DataFrame:
     def slack(size: str) -> str:
         return f"int({size} * {bottom - top}L DIV {bottom})"
 
-    cases = " ".join(f"WHEN {slack('n')} <= {most} THEN {k}" for most, k in SIGNATURE_WIDTHS.items())
+    cases = " ".join(
+        f"WHEN {slack('n')} <= {most} THEN {width}" for most, width in SIGNATURE_WIDTHS.items()
+    )
     partner_sizes = f"sequence(size, int(size * {bottom}L DIV {top}))"
     widths = f"transform({partner_sizes}, n -> least(n - {slack('n')}, CASE {cases} ELSE 1 END))"
     signed = (
@@ -121,11 +123,9 @@ def _signatures(ordered: DataFrame, threshold: Fraction) -> DataFrame:
     )
     for taken in range(max(SIGNATURE_WIDTHS.values())):
         more = f"{taken} < width"
-        signed = signed.withColumn(
-            "skipped", F.expr(f"explode(sequence(skipped, IF({more}, slack, skipped)))")
-        ).withColumn(
-            "signature", F.expr(f"IF({more}, xxhash64(signature, items[skipped + {taken}]), signature)")
-        )
+        skip = F.expr(f"explode(sequence(skipped, IF({more}, slack, skipped)))")
+        take = F.expr(f"IF({more}, xxhash64(signature, items[skipped + {taken}]), signature)")
+        signed = signed.withColumn("skipped", skip).withColumn("signature", take)
     indexed = f"(size - skipped) * {top + bottom}L >= size * {2 * top}L AS indexed"
     signed = signed.selectExpr("signature", "id", "size", "skipped", indexed)
 
@@ -138,16 +138,16 @@ def _signatures(ordered: DataFrame, threshold: Fraction) -> DataFrame:
         )
         .where("holders > 1 AND bucket_size > 0")
         .drop("holders")
+        .hint("merge")
     )
-    return materialize(join_hot_keys(signed, buckets.hint("shuffle_hash"), ["signature"]), "signatures")
+    return materialize(join_hot_keys(signed, buckets, ["signature"]), "signatures")
 
 
 def _candidates(larger: DataFrame, smaller: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs with a common signature and enough items left after it to reach the threshold."""
     top, bottom = threshold.as_integer_ratio()
-    smaller = smaller.where("indexed").selectExpr(
-        "signature", "bucket_size", "id AS other_id", "size AS other_size", "skipped AS other_skipped"
-    )
+    others = [f"{name} AS other_{name}" for name in ("id", "size", "skipped")]
+    smaller = smaller.where("indexed").selectExpr("signature", "bucket_size", *others)
     most_shared = "least(size - skipped, other_size - other_skipped)"
     return (
         tiled_join(larger, smaller, "signature", "bucket_size", "id")

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pantrylens.functions.geo import EARTH, Earth, great_circle_miles, unit_vector
-from pantrylens.operators.relational import block_pairs, spread, top_k_per_group
+from pantrylens.operators.relational import block_pairs, broadcast_if_small, spread, top_k_per_group
+from pantrylens.sources.scratch import materialize
 
 # Edges of the cubes in earth radii, doubling from 12 km to one cube that holds the whole sphere.
 CUBE_EDGES = [2.0**power for power in range(-9, 3)]
@@ -36,8 +37,8 @@ def pairs_within(
     """Every pair of a point and a site that are at most ``miles`` apart."""
     reach = F.lit(earth.chord(miles) + MARGIN)
     searches = _on_sphere(points).withColumns({"_reach": reach, "_edge": reach})
-    index = _in_cubes(_on_sphere(sites).withColumn("_edge", reach))
-    return _search(searches, index, earth).where(F.col("miles") <= miles)
+    index = spread(_in_cubes(_on_sphere(sites).withColumn("_edge", reach)), *_CUBE)
+    return _search(searches, index.hint("shuffle_hash"), earth).where(F.col("miles") <= miles)
 
 
 def nearest_join(
@@ -128,6 +129,7 @@ def _bounded_search(
     the far corner of their bounding box. The best such proof over all cube sizes is the search
     radius, so it is short in a city and long in a desert, and one pass is enough.
     """
+    sites = materialize(sites, "sites")
     edges = ", ".join(f"{edge!r}D" for edge in CUBE_EDGES)
     every_edge = F.expr(f"explode(array({edges}))")
     index = _in_cubes(_on_sphere(sites).withColumn("_edge", every_edge))
@@ -140,18 +142,19 @@ def _bounded_search(
         .where(f"_sites >= {k:d} OR _edge = {CUBE_EDGES[-1]!r}D")
     )
 
+    labels = [name for name in points.columns if name not in ("lat", "lon")]
     corner = " + ".join(
         f"pow(greatest({axis} - {axis}_min, {axis}_max - {axis}), 2)" for axis in _AXES
     )
     fitting_edge = f"greatest(pow(2, ceil(log2(_reach))), {CUBE_EDGES[0]!r}D)"
     searches = (
-        _in_cubes(_on_sphere(points).withColumn("_edge", every_edge))
-        .join(boxes.hint("shuffle_hash"), _CUBE)
+        _in_cubes(_on_sphere(spread(points, *labels)).withColumn("_edge", every_edge))
+        .join(broadcast_if_small(boxes, sites, len(CUBE_EDGES)), _CUBE)
         .groupBy(*points.columns)
         .agg(F.expr(f"sqrt(min({corner})) + {MARGIN!r}D AS _reach"))
         .withColumn("_edge", F.expr(fitting_edge))
     )
-    return _search(_on_sphere(searches), index, earth)
+    return _search(_on_sphere(searches), broadcast_if_small(index, sites, len(CUBE_EDGES)), earth)
 
 
 def _search(searches: DataFrame, index: DataFrame, earth: Earth) -> DataFrame:
@@ -161,9 +164,8 @@ def _search(searches: DataFrame, index: DataFrame, earth: Earth) -> DataFrame:
         searches = searches.selectExpr("*", f"explode(sequence({first}, {last})) AS {axis}_cube")
     site_axes = {axis: f"{axis}_site" for axis in _AXES}
     chord_squared = " + ".join(f"pow({axis} - {other}, 2)" for axis, other in site_axes.items())
-    index = spread(_as_sites(index).withColumnsRenamed(site_axes), *_CUBE)
     pairs = (
-        searches.join(index.hint("shuffle_hash"), _CUBE)
+        searches.join(_as_sites(index).withColumnsRenamed(site_axes), _CUBE)
         .where(f"{chord_squared} <= pow(_reach, 2)")
         .drop("_reach", *_CUBE, *_AXES, *site_axes.values())
     )

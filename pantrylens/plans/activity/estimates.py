@@ -119,17 +119,13 @@ def approx_tag_audience(spark: SparkSession, source: Source) -> DataFrame:
     )
     audiences = materialize(audiences, "audiences")
     a, b = (audiences.toDF(*[f"{name}_{end}" for name in audiences.columns]) for end in "ab")
-    either = "hll_sketch_estimate(hll_union(sketch_a, sketch_b))"
+    sizes = ["audience_a", "audience_b"]
+    either = F.greatest(F.hll_sketch_estimate(F.hll_union("sketch_a", "sketch_b")), *sizes)
     return (
         block_pairs(a, b, ["tag_a"], ["tag_b"])
         .where("tag_a < tag_b")
-        .selectExpr(
-            "tag_a",
-            "tag_b",
-            "audience_a",
-            "audience_b",
-            f"least(greatest({either}, audience_a, audience_b), audience_a + audience_b) AS audience_either",
-        )
+        .withColumn("audience_either", F.least(either, F.expr("audience_a + audience_b")))
+        .select("tag_a", "tag_b", *sizes, "audience_either")
     )
 
 

@@ -19,7 +19,7 @@ def daily_leading_recipe(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def daily_top_recipes(spark: SparkSession, source: Source, *, k: int = 10) -> DataFrame:
-    """List each day's most viewed recipes with their name, sessions and share of the day's views."""
+    """List each day's most viewed recipes with their name, sessions and share of its views."""
     tables = Tables(spark, source)
     counts = (
         _views_by_date(tables["website_activity"])

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from pantrylens.functions.payload import SEARCH, VIEW, with_payload
 from pantrylens.functions.timestamps import duration, seconds_between, time_slot
-from pantrylens.operators.relational import collapse_copies, expand_copies, join_hot_keys
+from pantrylens.operators.relational import collapse_copies, expand_copies
 from pantrylens.operators.sequences import event_key, number_visits, scan_events
 from pantrylens.operators.sessions import daily_sessions, session_bounds
 from pantrylens.plans.entities import EVENT, in_sessions
+from pantrylens.sources.scratch import materialize
 from pantrylens.sources.tables import Source, read_table
 
 # The longest pause that still continues a visit.
@@ -133,9 +134,8 @@ def peak_concurrent_sessions(spark: SparkSession, source: Source) -> DataFrame:
     sessions = session_bounds(in_sessions(read_table(spark, source, "website_activity")))
     # The id puts all starts of an instant ahead of its ends.
     changes = (
-        sessions.selectExpr(
-            "stack(2, session_start, 0L, 1, session_end, 1L, -1) AS (event_timestamp, event_id, step)"
-        )
+        sessions.selectExpr("stack(2, session_start, 0L, 1, session_end, 1L, -1)")
+        .toDF("event_timestamp", "event_id", "step")
         .groupBy("event_timestamp", "event_id")
         .agg(F.sum("step").alias("change"))
     )
@@ -166,7 +166,7 @@ def robot_sessions(
     )
     # The id lets events leave before those of the same instant enter.
     changes = (
-        join_hot_keys(log, suspects, ["session_id"], "left_semi")
+        log.join(materialize(suspects, "suspects"), "session_id", "left_semi")
         .groupBy("session_id", F.col("event_timestamp").alias("enters"))
         .agg(F.count_distinct("event_id").alias("n"))
         .withColumn("leaves", F.col("enters") + duration(seconds))

@@ -105,7 +105,7 @@ def unmatched_ingredients(spark: SparkSession, source: Source) -> DataFrame:
     )
     return (
         tables["recipe"]
-        .select("recipe_id", F.explode(cleaned_list("ingredients", ingredient_key)).alias("ingredient"))
+        .withColumn("ingredient", F.explode(cleaned_list("ingredients", ingredient_key)))
         .join(heads, "ingredient", "left")
         .where("matches IS NOT TRUE")
         .groupBy("ingredient", "matches", "recipe_id")
@@ -129,7 +129,7 @@ def frequent_ingredient_sets(
         baskets, F.count_if(F.size("ingredients") > 0)
     )
     needed = max(min_recipes, math.ceil(Fraction(str(min_share)) * recipes), 1)
-    # FP-growth rounds share times rows up; half a recipe less keeps that off the boundary.
+    # FP-growth takes the ceiling of share times rows; half a recipe less keeps that off the edge.
     miner = FPGrowth(itemsCol="ingredients", minSupport=(needed - 0.5) / max(recipes, needed))
     enough = baskets.where((F.size("ingredients") > 0) & F.lit(recipes >= needed))
     return (

@@ -95,9 +95,12 @@ def weekly_retention(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.collect_set(week_start("event_timestamp")).alias("weeks"))
         .join(surveyed.groupBy("customer_id").count(), "customer_id", "left")
         .selectExpr(
-            "array_min(weeks) AS cohort_week", "count IS NOT NULL AS surveyed", "explode(weeks) AS week"
+            "array_min(weeks) AS cohort_week",
+            "count IS NOT NULL AS surveyed",
+            "explode(weeks) AS week",
         )
-        .groupBy("cohort_week", "surveyed", F.expr("datediff(week, cohort_week) DIV 7 AS week_offset"))
+        .withColumn("week_offset", F.expr("datediff(week, cohort_week) DIV 7"))
+        .groupBy("cohort_week", "surveyed", "week_offset")
         .agg(F.count("*").alias("active_customers"))
         .withColumn("cohort_size", F.min_by("active_customers", "week_offset").over(cohort))
         .withColumn("retention", F.col("active_customers") / F.col("cohort_size"))

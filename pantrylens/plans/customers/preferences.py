@@ -1,6 +1,6 @@
 """What customers say they like, and how that meets the catalogue.
 
-A customer likes the cleaned text of each tag with an active answer, once however often they gave it.
+A customer likes the cleaned text of each tag with an active answer, counted once.
 """
 
 from itertools import combinations

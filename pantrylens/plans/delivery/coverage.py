@@ -37,7 +37,7 @@ def place_nearest_supplier(spark: SparkSession, source: Source, *, k: int = 1) -
 def nearest_three_suppliers(spark: SparkSession, source: Source, *, k: int = 3) -> DataFrame:
     """Give every located customer a ranked shortlist of the suppliers closest to any address."""
     tables = Tables(spark, source)
-    shortlists = broadcast_if_small(_nearest_by_place(tables, k), tables["us_cities"])
+    shortlists = broadcast_if_small(_nearest_by_place(tables, k), tables["us_cities"], k)
     offers = located_addresses(tables).where("customer_id IS NOT NULL").join(shortlists, "city_id")
     return closest(offers, ["customer_id"], "supplier_id", k).selectExpr(
         "customer_id", "rank AS supplier_rank", "supplier_id", "miles AS distance_in_miles"
@@ -88,7 +88,9 @@ def suppliers_within_radius(
     return at_one.unionByName(at_several)
 
 
-def state_coverage(spark: SparkSession, source: Source, *, miles: int = DELIVERY_MILES) -> DataFrame:
+def state_coverage(
+    spark: SparkSession, source: Source, *, miles: int = DELIVERY_MILES
+) -> DataFrame:
     """Summarise per state, and over all, how far address rows are from their nearest supplier.
 
     The median is exact. It is taken over places weighted by their addresses, so its state is
@@ -132,8 +134,9 @@ def new_supplier_sites(
     unserved, remaining = Snapshots("unserved").save_and_measure(
         demand.join(served.select("city_id").distinct(), "city_id", "left_anti"), F.sum("addresses")
     )
-    reach = pairs_within(all_places(tables), unserved.withColumnRenamed("city_id", "served_id"), miles)
-    reach = materialize(reach.select("city_id", "served_id", "addresses"), "reach")
+    targets = unserved.withColumnRenamed("city_id", "served_id")
+    pairs = pairs_within(all_places(tables), targets, miles)
+    reach = materialize(pairs.select("city_id", "served_id", "addresses"), "reach")
 
     choices = []
     while remaining and len(choices) < sites:
@@ -168,4 +171,5 @@ def capacity_limited_assignment(
 
 
 def _nearest_by_place(tables: Tables, k: int) -> DataFrame:
-    return nearest_join(all_places(tables), located_suppliers(tables), ["city_id"], "supplier_id", k)
+    places, suppliers = all_places(tables), located_suppliers(tables)
+    return nearest_join(places, suppliers, ["city_id"], "supplier_id", k)

@@ -87,7 +87,8 @@ def anchor_distances(
     places = located_places(tables["us_cities"])
     distances = [f"{label}_distance_miles" for label in anchors]
     miles = F.array(*distances)
-    nearest = F.element_at(F.lit(list(anchors)), F.array_position(miles, F.array_min(miles)).cast("int"))
+    position = F.array_position(miles, F.array_min(miles)).cast("int")
+    nearest = F.element_at(F.lit(list(anchors)), position)
     measured = with_anchor_miles(places, places, anchors, required=False).select(
         *PLACE,
         *[round_to_long(name).alias(name) for name in distances],

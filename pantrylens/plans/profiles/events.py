@@ -71,7 +71,10 @@ def customer_activity_spans(spark: SparkSession, source: Source) -> DataFrame:
     return (
         activity_log(spark, source)
         .groupBy("customer_id")
-        .agg(F.min("event_timestamp").alias("first_seen"), F.max("event_timestamp").alias("last_seen"))
+        .agg(
+            F.min("event_timestamp").alias("first_seen"),
+            F.max("event_timestamp").alias("last_seen"),
+        )
     )
 
 
@@ -92,7 +95,7 @@ def long_sessions(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def session_step_pairs(spark: SparkSession, source: Source) -> DataFrame:
-    """Show the sessions that have both funnel steps, and how many search and view pairs each has."""
+    """Show the sessions with both funnel steps, and how many search and view pairs each has."""
     log = activity_log(spark, source)
     searches, views = (
         named_events(log, [step]).groupBy("session_id").agg(F.count("*").alias(name))

@@ -13,7 +13,8 @@ def customer_directory(spark: SparkSession, source: Source) -> DataFrame:
     return (
         read_table(spark, source, "customer_data")
         .orderBy(F.asc_nulls_last("last_name"), F.asc_nulls_last("first_name"), "customer_id")
-        .select("customer_id", joined("first_name", " ", "last_name").alias("customer_name"), "email")
+        .withColumn("customer_name", joined("first_name", " ", "last_name"))
+        .select("customer_id", "customer_name", "email")
     )
 
 
@@ -51,4 +52,5 @@ def answers_per_tag(spark: SparkSession, source: Source) -> DataFrame:
 
 def first_answers_wide(spark: SparkSession, source: Source, *, n: int = 3) -> DataFrame:
     """Spread each customer id's first uncleaned answers, repeats included, into columns."""
-    return top_n_wide(answers_with_tags(spark, source), ["customer_id"], "tag_property", n, "answer")
+    answers = answers_with_tags(spark, source)
+    return top_n_wide(answers, ["customer_id"], "tag_property", n, "answer")

@@ -59,7 +59,8 @@ def suppliers_with_entries(spark: SparkSession, source: Source) -> DataFrame:
     """Show the suppliers that customers can be assigned to, beside each entry that they lie at."""
     tables = Tables(spark, source)
     same_place = F.expr("upper(supplier_city) = city_name AND upper(supplier_state) = state_abbr")
-    suppliers, entries = tables["supplier_info"].alias("supplier"), tables["us_cities"].alias("entry")
+    suppliers = tables["supplier_info"].alias("supplier")
+    entries = tables["us_cities"].alias("entry")
     return suppliers.join(entries, same_place).select("supplier.*", "entry.*")
 
 
@@ -105,7 +106,7 @@ def delivery_options(
 def supplier_transfer_options(
     spark: SparkSession, source: Source, *, miles: float = DELIVERY_MILES
 ) -> DataFrame:
-    """Pair the supplier places that are within range of each other, both ways and with themselves."""
+    """Pair the supplier places within range of each other, both ways and with themselves."""
     places = supplier_places(Tables(spark, source)).select(*POINT)
     starts, ends = (places.toDF(name, "lat", "lon") for name in ("from_city_id", "to_city_id"))
     trips = pairs_within(starts, ends, miles)

@@ -50,10 +50,10 @@ def affected_customers(
     def in_regions(df: DataFrame) -> DataFrame:
         return region_filter(df, "state_abbr", "city_name", regions)
 
-    addresses = in_regions(with_place(tables["customer_address"], "customer_city", "customer_state"))
+    addresses = with_place(tables["customer_address"], "customer_city", "customer_state")
     answers = tables["customer_survey"].where("is_active")
     customers = (
-        attach_count(addresses, answers, ["customer_id"], "food_pref_count")
+        attach_count(in_regions(addresses), answers, ["customer_id"], "food_pref_count")
         .join(tables["customer_data"], "customer_id", "left")
         .join(in_regions(cleaned_entries(cities)), PLACE, "left")
     )

@@ -61,10 +61,11 @@ def assign_suppliers(
     """
     by_place = with_place(suppliers, "supplier_city", "supplier_state", clean=F.upper)
     sites = top_k_per_group(by_place, PLACE, ["supplier_id"], k).join(cities, PLACE)
-    measured = nearest_candidates(cities.select(*PLACE, "lat", "lon"), sites, "supplier_id", k, earth)
+    entries = cities.select(*PLACE, "lat", "lon")
+    measured = nearest_candidates(entries, sites, "supplier_id", k, earth)
     last_resort = with_scalar(cities.select(*PLACE), "supplier_id", sites.agg(F.min("supplier_id")))
     offers = last_resort.dropna().unionByName(measured, allowMissingColumns=True)
-    lookup = broadcast_if_small(closest(offers, PLACE, "supplier_id", k), bound=cities)
+    lookup = broadcast_if_small(closest(offers, PLACE, "supplier_id", k), cities, k)
 
     identified = addresses.where("customer_id IS NOT NULL")
     offered = geocode(identified, lookup, "customer_city", "customer_state")

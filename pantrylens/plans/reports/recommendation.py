@@ -12,11 +12,11 @@ from pantrylens.sources.tables import Source, Tables
 def preference_recommendation(
     spark: SparkSession, source: Source, *, n: int = 3, dedupe_cities: bool = False
 ) -> DataFrame:
-    """List each eligible customer's first ``n`` food preferences and suggest a recipe for the first.
+    """List each eligible customer's first food preferences and suggest a recipe for the first.
 
     Eligible customers have an account, an address in the gazetteer and an answer, active or not.
-    Preferences are uncleaned and in code point order. Each appears once per answer, address and
-    gazetteer entry of that address; ``dedupe_cities`` counts one entry per place. The recipe is
+    The ``n`` preferences are uncleaned and in code point order. Each appears once per answer,
+    address and entry of that address; ``dedupe_cities`` counts one entry per place. The recipe is
     the first by name that carries the first preference. Rows are sorted by email.
     """
     tables = Tables(spark, source)

@@ -38,3 +38,6 @@ class Files:
 
     def delete(self, path: str) -> None:
         self._system.delete(self._path(path), True)
+
+    def delete_on_exit(self, path: str) -> None:
+        self._system.deleteOnExit(self._path(path))

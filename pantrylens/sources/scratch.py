@@ -1,7 +1,8 @@
 """Intermediate results in the cluster's shared checkpoint folder.
 
 They are written as Parquet tables. That cuts the lineage and outlives any executor, and it gives
-the planner real sizes, so a small result is broadcast and a large one is not.
+the planner real sizes, so a small result is broadcast and a large one is not. They are removed when
+the application ends.
 """
 
 import tempfile
@@ -41,8 +42,10 @@ class Snapshots:
         spark = df.sparkSession
         path = scratch_path(spark, self._label)
         df.write.parquet(path)
+        files = Files(spark, path)
+        files.delete_on_exit(path)
         if self._path:
-            Files(spark, self._path).delete(self._path)
+            files.delete(self._path)
         self._path = path
         return spark.read.schema(df.schema).parquet(path)
 

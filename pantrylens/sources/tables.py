@@ -43,7 +43,8 @@ class Tables:
             .option("recursiveFileLookup", True)
             .load([_path(self._source, table) for table in COLUMNS])
         )
-        return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+        (digest,) = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+        return str(digest)
 
 
 def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:

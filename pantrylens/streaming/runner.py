@@ -32,7 +32,7 @@ class StreamJob:
         self._finishers: list[Callable[[], None]] = []
 
     def append_to(self, table: str, rows: DataFrame) -> str:
-        """Append to a plain Parquet folder, whose path is returned. Spark's file sink commits it."""
+        """Append to a Parquet folder that Spark's file sink commits, and return its path."""
         path = f"{self.store.root}/{table}"
         self._add_sink(table, rows.writeStream.format("parquet").option("path", path))
         return path

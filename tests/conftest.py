@@ -20,6 +20,8 @@ settings.register_profile(
 )
 settings.load_profile("spark")
 
+JVM_OPTIONS = "-XX:+UseParallelGC -Xmn500m -XX:ReservedCodeCacheSize=1g"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -28,10 +30,10 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn500m -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.buffer.pageSize": "1m",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-            # The test events cross this zone's change to daylight saving time, which must not matter.
+            # Test events cross this zone's change to daylight saving time, which must not matter.
             "spark.sql.session.timeZone": "America/Chicago",
         },
     )

@@ -35,6 +35,7 @@ NAMED_ENTRIES = [
 TAGS = ["baked", "Baked ", "easy", "fried", "raw", "sautéed", "spicy", "Zesty", "", " ", None]
 FOODS = [f"food {letter}" for letter in "abcdefghijklmnopqrstuvwxyz"]
 FATS = ["9g", "10g", "2.5g", "0.5 g", "-1.5g", "3", ".5g", "4G", "5mg", "3,5g", "1e2g", "", None]
+EVENTS = ["search", "view_recipe", "save_recipe", "pageview", "view_recipe"]
 
 BAD_PAYLOADS = [
     None,
@@ -69,12 +70,14 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
     def typed(text):
         if text is None:
             return None
-        spellings = [text, text, text.lower(), text.title(), f" {text} ", f"{text}\t", text[1:] + "x"]
+        spellings = [text, text, text.lower(), text.title(), f" {text} "]
+        spellings += [f"{text}\t", text[1:] + "x"]
         return maybe(rng.choices(spellings, [4, 4, 3, 3, 2, 0.5, 1])[0], 0.03)
 
     # Towns on a lattice are at equal distances from one another.
+    degrees = [0.0, 0.5, 1.0, 3.0]
     lattice = [
-        (f"TOWN {rng.randrange(25)}", rng.choice(["TX", "NY"]), *rng.choices([0.0, 0.5, 1.0, 3.0], k=2))
+        (f"TOWN {rng.randrange(25)}", rng.choice(["TX", "NY"]), *rng.choices(degrees, k=2))
         for _ in range(40)
     ]
     entries = NAMED_ENTRIES + lattice
@@ -147,7 +150,7 @@ def _events(rng: random.Random, customer, maybe) -> list[tuple]:
         for _ in range(length):
             at += timedelta(seconds=rng.choice([0, 2, 2, 3] if session == "robot" else PAUSES))
             details = {
-                "event": rng.choice(["search", "view_recipe", "save_recipe", "pageview", "view_recipe"]),
+                "event": rng.choice(EVENTS),
                 "recipe_id": maybe(f"r{rng.choice([1, 2, 10, 99, rng.randrange(72)])}", 0.15),
                 "terms": rng.choice(["pie", " Pie ", "pie\t", "sauté", " ", None]),
             }

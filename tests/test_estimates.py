@@ -35,8 +35,8 @@ def test_rolling_reach(spark, source, tmp_path):
 
 
 def test_session_length_quantiles(spark, source):
-    statement = "SELECT opened::DATE, list(length_seconds) FROM session_facts WHERE opened IS NOT NULL"
-    lengths = dict(ask(source, f"{statement} GROUP BY ALL"))
+    statement = "SELECT opened::DATE, list(length_seconds) FROM session_facts"
+    lengths = dict(ask(source, f"{statement} WHERE opened IS NOT NULL GROUP BY ALL"))
     days = rows_of(activity.approx_session_length_quantiles(spark, source))
     assert_same_rows([day[:2] for day in days], [(day, len(v)) for day, v in lengths.items()])
     for day, n, *estimates in days:

@@ -86,7 +86,7 @@ def test_great_circle_distance(spark):
     check(spark, "a double, b double, c double, d double", [great_circle_metres(*"abcd")], cases)
 
 
-# Made up for the test: payloads, most of them corrupted, with whether they are readable and as what.
+# Made up for the test: payloads, most of them corrupted, whether each is readable, and its event.
 PAYLOADS = [
     ('{"event": "search"}', True, "search"),
     (' {\n"\\u0065vent": "s\\u0065arch"} \n', True, "search"),

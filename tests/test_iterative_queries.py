@@ -18,9 +18,10 @@ def greedy_assignment(source: str, headroom: int) -> list[tuple]:
         " WHERE customer_id IS NOT NULL GROUP BY ALL",
     )
     customers, suppliers = (len({pair[i] for pair in pairs}) for i in (1, 2))
+    capacity = math.ceil(headroom * customers / suppliers)
     assigned, load = {}, Counter()
     for distance, customer, supplier in sorted(pairs):
-        if customer not in assigned and load[supplier] < math.ceil(headroom * customers / suppliers):
+        if customer not in assigned and load[supplier] < capacity:
             assigned[customer] = (customer, supplier, distance)
             load[supplier] += 1
     return list(assigned.values())
@@ -80,7 +81,7 @@ def test_relay_routes(spark, messy, leg, all_reached):
                     shortest[end] = min(shortest.get(end, math.inf), so_far + length)
 
     routes = rows_of(delivery.relay_routes(spark, messy, leg_miles=leg))
-    assert_same_rows([route[:2] for route in routes], [(stop, shortest.get(stop)) for stop in stops])
+    assert_same_rows([row[:2] for row in routes], [(stop, shortest.get(stop)) for stop in stops])
     previous = {stop: before for stop, _, before in routes if before is not None}
     assert set(previous) == set(shortest) - {hub}
     assert len(shortest) > 2 and (len(shortest) == len(stops)) == all_reached

@@ -77,7 +77,8 @@ def test_tag_suggestions_beat_the_commonest_tags(spark, source, tables):
     lists = ranked_lists(models.recipe_tag_prediction(spark, source))
     assert set(lists) == set(asked)
     for recipe, tags in lists.items():
-        assert len(tags) == 5 and all(counts[tag] > (tag in carried.get(recipe, ())) for tag in tags)
+        assert len(tags) == 5
+        assert all(counts[tag] > (tag in carried.get(recipe, ())) for tag in tags)
 
     judged = asked.keys() & carried.keys()
     common = {tag for tag, _ in counts.most_common(5)}
@@ -90,7 +91,8 @@ def test_tag_suggestions_ignore_the_recipes_own_tags(spark, tmp_path):
     results = []
     for number, own in enumerate([None, ["cold", "mine"]]):
         recipes = [*others, ("mine", None, own, ["sugar", "ice"])]
-        result = models.recipe_tag_prediction(spark, write_source(tmp_path / str(number), recipe=recipes))
+        source = write_source(tmp_path / str(number), recipe=recipes)
+        result = models.recipe_tag_prediction(spark, source)
         results.append(sorted(rows_of(result.where("recipe_id = 'mine'"))))
     assert results[0] == results[1] and [row[2] for row in results[0]] == ["SWEET", "COLD"]
 
@@ -127,9 +129,12 @@ def test_view_predictions_do_not_learn_from_views_after_the_cutoff(spark, tmp_pa
 
 def test_forecasts_beat_repeating_last_week(spark, source, tables):
     cutoff = date.fromisoformat(CUTOFFS[tables])
-    homes = "SELECT customer_id, min(state) AS state FROM address_rows SEMI JOIN entries USING (state)"
-    days = f"FROM log_rows JOIN ({homes} GROUP BY ALL) USING (customer_id) WHERE event_date IS NOT NULL"
-    rows = ask(source, f"SELECT DISTINCT state, event_date, customer_id {days}")
+    rows = ask(
+        source,
+        "SELECT min(state), event_date FROM log_rows JOIN address_rows USING (customer_id)"
+        " WHERE event_date IS NOT NULL AND state IN (SELECT state FROM entries)"
+        " GROUP BY event_date, customer_id",
+    )
     active = Counter(row[:2] for row in rows)
     week = [cutoff + timedelta(days=i) for i in range(7)]
     states = {state for state, day in active if day < cutoff}
@@ -142,7 +147,8 @@ def test_forecasts_beat_repeating_last_week(spark, source, tables):
     naive = sum((n - active[state, day - timedelta(weeks=1)]) ** 2 for state, day, n in actual)
     assert tables == "messy" or error < 0.9 * naive
 
-    blind = models.state_traffic_forecast(spark, without_future(spark, source, cutoff), cutoff=str(cutoff))
+    history = without_future(spark, source, cutoff)
+    blind = models.state_traffic_forecast(spark, history, cutoff=str(cutoff))
     assert_same_rows(blind, [(state, day, 0, value) for state, day, _, value in forecasts])
 
 
@@ -188,12 +194,11 @@ def test_territories_are_compact(spark, source, tables):
 def test_substitutes_are_the_ingredients_that_fill_the_same_slot(spark, tmp_path):
     # Every recipe of a dish takes one of two ingredients for each of the dish's slots.
     rng = random.Random(0)
-    recipes = [
-        (f"r{i}", None, None, ["salt", *[f"{i % 10}-{slot}-{rng.randrange(2)}" for slot in range(6)]])
-        for i in range(500)
-    ]
-    odd = [("long", None, None, [f"rare {i}" for i in range(40)] + [None, ""]), ("none", None, None, None)]
+    held = [[f"{i % 10}-{slot}-{rng.randrange(2)}" for slot in range(6)] for i in range(500)]
+    recipes = [(f"r{i}", None, None, ["salt", *names]) for i, names in enumerate(held)]
+    rare = [f"rare {i}" for i in range(40)]
+    odd = [("long", None, None, [*rare, None, ""]), ("none", None, None, None)]
     result = models.ingredient_substitutes(spark, write_source(tmp_path, recipe=recipes + odd))
     lists = ranked_lists(result.select("ingredient", "substitute_rank", "substitute", "score"))
-    right = [name for name, found in lists.items() if found[0][:-1] == name[:-1] and found[0] != name]
+    right = [name for name, (best, *_) in lists.items() if best[:-1] == name[:-1] and best != name]
     assert len(right) >= 0.95 * 120 and "SALT" not in lists

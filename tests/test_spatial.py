@@ -56,7 +56,8 @@ def test_nearest_elsewhere_keeps_ties(spark):
         others = [(key, other, miles(point, at)) for other, at in POINTS if at != point]
         least = min(distance for *_, distance in others)
         expected += [pair for pair in others if pair[2] == least]
-    found = nearest_elsewhere(table(spark, POINTS, "point"), table(spark, POINTS, "site"), ["point"])
+    points, sites = table(spark, POINTS, "point"), table(spark, POINTS, "site")
+    found = nearest_elsewhere(points, sites, ["point"])
     assert_same_rows(found.select("point", "site", "miles"), expected)
 
 
@@ -65,6 +66,7 @@ def test_diameters(spark):
     groups = [everywhere, everywhere[:1], everywhere[:2], [p for p in everywhere if 50 < p[0] < 51]]
     rows = [(key, point) for key, group in enumerate(groups) for point in group]
     expected = [
-        (key, max(miles(a, b) for a, b in product(group, group))) for key, group in enumerate(groups)
+        (key, max(miles(a, b) for a, b in product(group, group)))
+        for key, group in enumerate(groups)
     ]
     assert_same_rows(diameters(table(spark, rows, "key"), ["key"]), expected)

@@ -38,7 +38,10 @@ def test_results_survive_any_order_a_restart_and_a_replay(spark, tmp_path, name)
 
 
 def test_a_batch_that_fails_before_its_commit_is_applied_once(spark, tmp_path, monkeypatch):
-    log = [event(1, "a", "2024-01-01 10:00", customer=1), event(2, "b", "2024-01-01 11:00", customer=1)]
+    log = [
+        event(1, "a", "2024-01-01 10:00", customer=1),
+        event(2, "b", "2024-01-01 11:00", customer=1),
+    ]
     source, target = write_source(tmp_path / "source", website_activity=log), tmp_path / "target"
     assert streaming.stream_customer_visits(spark, source, target).count() == 2
 
@@ -71,7 +74,7 @@ def test_late_and_undated_views_are_set_aside(spark, tmp_path):
     hour, noon = timedelta(hours=1), "2024-01-01 12:00"
     log = [
         event(1, "a", noon, "view_recipe", recipe_id="on time", delay=hour),
-        event(2, "a", noon, "view_recipe", recipe_id="late", delay=hour + timedelta(microseconds=1)),
+        event(2, "a", noon, "view_recipe", recipe_id="late", delay=hour + timedelta.resolution),
         event(3, "a", None, "view_recipe", recipe_id="undated"),
     ]
     source = write_source(tmp_path / "source", website_activity=log)
