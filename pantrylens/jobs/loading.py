@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pantrylens.functions.payload import with_payload
+from pantrylens.operators.pruning import ARRIVAL, unseen_events, with_arrival
+from pantrylens.sources.scratch import materialize
 from pantrylens.sources.store import TableStore
 from pantrylens.sources.tables import Folder, Source, read_table
 
@@ -20,6 +22,9 @@ _COLUMNS = [
     "recipe_id",
 ]
 
+# What the quarantine keeps besides, so that a row can be repaired and sent again.
+_RAW = ["event_details", "received_at"]
+
 
 def load_activity(spark: SparkSession, source: Source, target: Folder | None = None) -> DataFrame:
     """Load each new event once into ``events``, stored by date, or into ``quarantine``.
@@ -30,27 +35,26 @@ def load_activity(spark: SparkSession, source: Source, target: Folder | None = N
     """
     log = read_table(spark, source, "website_activity")
     store = TableStore(spark, target)
-    if EVENTS in store:
-        log = log.join(_loaded(store).select("event_id"), "event_id", "left_anti")
-
     reason = (
         F.when(~F.col("readable"), "bad_payload")
         .when(F.isnull("event"), "no_event")
         .when(F.isnull("event_timestamp"), "no_timestamp")
         .when(F.isnull("session_id"), "no_session")
     )
-    parsed = with_payload(log, "event", "recipe_id").withColumns(
-        {"event_date": F.to_date("event_timestamp"), "reject_reason": reason}
+    rejected = F.isnotnull("reject_reason")
+    parsed = (
+        with_payload(with_arrival(log), "event", "recipe_id")
+        .withColumns({"event_date": F.to_date("event_timestamp"), "reject_reason": reason})
+        .withColumns({name: F.when(rejected, F.col(name)) for name in _RAW})
+        .select(*_COLUMNS, *ARRIVAL, "reject_reason", *_RAW)
     )
-    accepted = parsed.where("reject_reason IS NULL").select(*_COLUMNS).distinct()
-    rejected = parsed.where("reject_reason IS NOT NULL").drop("readable").distinct()
+    new = unseen_events(materialize(parsed, "parsed"), _loaded(store) if EVENTS in store else None)
     with store.transaction("load_activity") as transaction:
-        # Rebalancing gives each date as many files as its size needs, not one per task.
-        transaction.append(EVENTS, accepted.hint("rebalance", "event_date"), ["event_date"])
-        transaction.append(QUARANTINE, rejected)
-    return _loaded(store)
+        accepted = new.where(~rejected).select(*_COLUMNS, *ARRIVAL)
+        transaction.append(EVENTS, accepted, partition_by=["event_date"])
+        transaction.append(QUARANTINE, new.where(rejected))
+    return _loaded(store).select(*_COLUMNS, "reject_reason")
 
 
 def _loaded(store: TableStore) -> DataFrame:
-    both = store.read(EVENTS).unionByName(store.read(QUARANTINE), allowMissingColumns=True)
-    return both.select(*_COLUMNS, "reject_reason")
+    return store.read(EVENTS).unionByName(store.read(QUARANTINE), allowMissingColumns=True)

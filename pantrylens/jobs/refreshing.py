@@ -116,11 +116,11 @@ def _merge(
 
 def _periods_to_reread(new_events: DataFrame, marks: DataFrame) -> DataFrame:
     """The days of new views, and those between the funnel steps of touched sessions."""
-    spans = funnel_spans(marks)
+    spans = _dated_spans(marks)
     return (
         spans.selectExpr("to_date(span_start)", "to_date(span_end)")
         .union(spans.where("later.undated").selectExpr("NULL", "NULL"))
-        .union(new_events.where(F.col("event") == VIEW).select("activity_date", "activity_date"))
+        .union(_dated_views(new_events).select("activity_date", "activity_date"))
     )
 
 
@@ -131,7 +131,7 @@ def _shares(marks: DataFrame, events: DataFrame, sign: int) -> list[DataFrame]:
         F.lit(sign).cast("long").alias("sessions"),
         (sign * seconds_between("session_start", "session_end")).alias("seconds"),
     )
-    gaps = funnel_gaps(funnel_spans(marks).where("gap_date IS NOT NULL"), events).selectExpr(
+    gaps = funnel_gaps(_dated_spans(marks), events).selectExpr(
         "gap_date AS activity_date", f"{sign}L AS gap_sessions", f"{sign} * gap AS gaps"
     )
     return [lengths, gaps]
@@ -139,13 +139,20 @@ def _shares(marks: DataFrame, events: DataFrame, sign: int) -> list[DataFrame]:
 
 def _leaders(events: DataFrame) -> DataFrame:
     """Each day's top recipe, as a value that sorts ahead of any that led with fewer views."""
-    views = events.where((F.col("event") == VIEW) & F.isnotnull("activity_date"))
-    return top_item(views, "activity_date", "recipe_id").selectExpr(
+    return top_item(_dated_views(events), "activity_date", "recipe_id").selectExpr(
         "activity_date",
         "struct(-count AS deficit, recipe_id IS NULL AS unnamed, recipe_id) AS leader",
     )
 
 
+def _dated_spans(marks: DataFrame) -> DataFrame:
+    return funnel_spans(marks).where("gap_date IS NOT NULL")
+
+
+def _dated_views(events: DataFrame) -> DataFrame:
+    return events.where((F.col("event") == VIEW) & F.isnotnull("activity_date"))
+
+
 def _report(totals: DataFrame) -> DataFrame:
     return totals.where("sessions > 0").selectExpr(
         "activity_date",

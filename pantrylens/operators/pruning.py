@@ -1,24 +1,70 @@
-"""Reading only the days of a stored table that an update concerns."""
+"""Reading only the part of a stored table that an update concerns.
 
-from pyspark.sql import DataFrame
+The days or hours in question, whose number the calendar bounds, become literals in a filter, so
+that Spark skips the other files.
+"""
+
+import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+ARRIVAL = ["received_date", "received_hour"]
+
+# Wrong clocks can scatter an update over thousands of days, too many for one filter.
+_PERIODS_PER_FILTER = 32
+
 
-def within_dates(stored: DataFrame, date: str, periods: DataFrame) -> DataFrame:
+def within_dates(
+    stored: DataFrame, date: str, periods: DataFrame, last_date: str | None = None
+) -> DataFrame:
     """The rows whose ``date`` lies in one of the ``periods``, given as a first and a last date.
 
-    A period of nulls stands for the undated rows. The different periods, whose number the calendar
-    bounds, become literals in the filter, so that the files of other days are never opened.
+    Rows that last until a ``last_date`` need only overlap a period. A period of nulls stands for
+    the undated rows. With very many periods, some whole days between them are included too.
     """
     found = periods.toDF("first", "last").distinct().collect()
-    merged: list[list] = []
-    for first, last in sorted(period for period in found if period.first):
-        if merged and (first - merged[-1][1]).days <= 1:
-            merged[-1][1] = max(merged[-1][1], last)
-        else:
-            merged.append([first, last])
-
     wanted = F.isnull(date) & F.lit(any(period.first is None for period in found))
-    for first, last in merged:
-        wanted |= F.col(date).between(first, last)
+    for first, last in _cover([period for period in found if period.first]):
+        wanted |= (F.col(last_date or date) >= _literal(first)) & (F.col(date) <= _literal(last))
     return stored.where(wanted)
+
+
+def with_arrival(log: DataFrame) -> DataFrame:
+    """Add the date and hour of ``received_at``, by which :func:`unseen_events` finds repeats."""
+    return log.withColumns(
+        {"received_date": F.to_date("received_at"), "received_hour": F.hour("received_at")}
+    )
+
+
+def unseen_events(events: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Each event once, unless its id is in ``stored``. Both have gone through :func:`with_arrival`.
+
+    A repeated row equals its original in ``received_at`` too, however much later it is loaded. So
+    only the stored events of the same hours can match, and the cost does not grow with history.
+    """
+    if stored is None:
+        return events.distinct()
+    arrivals = events.select(*ARRIVAL).distinct().collect()
+    dates = [_literal(day) for day in sorted({day for day, _ in arrivals})]
+    hours = sorted({hour for _, hour in arrivals})
+    same_hours = F.col("received_date").isin(dates) & F.col("received_hour").isin(hours)
+    return events.distinct().join(stored.where(same_hours), "event_id", "left_anti")
+
+
+def _cover(periods: list[tuple[datetime.date, datetime.date]]) -> list[list[datetime.date]]:
+    """A few periods that cover the given ones, leaving out only the widest gaps between them."""
+    cover: list[list[datetime.date]] = []
+    for first, last in sorted(periods):
+        if cover and (first - cover[-1][1]).days <= 1:
+            cover[-1][1] = max(cover[-1][1], last)
+            continue
+        cover.append([first, last])
+        if len(cover) > _PERIODS_PER_FILTER:
+            narrowest = min(range(1, len(cover)), key=lambda i: cover[i][0] - cover[i - 1][1])
+            cover[narrowest - 1][1] = cover.pop(narrowest)[1]
+    return cover
+
+
+def _literal(day: datetime.date) -> Column:
+    return F.lit(day.isoformat()).cast("date")

@@ -129,9 +129,14 @@ def broadcast_if_small(lookup: DataFrame, bound: DataFrame, factor: int = 1) ->
     nothing, and too low after an explosion. It does know the size of a stored table such as
     ``bound``. Beyond the session's broadcast threshold, the lookup is shuffled.
     """
-    size = int(str(bound._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    threshold = bound.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return lookup.hint("broadcast" if size * factor <= threshold else "merge")
+    return lookup.hint("broadcast" if is_small(bound, factor) else "merge")
+
+
+def is_small(df: DataFrame, factor: int = 1) -> bool:
+    """Whether ``factor`` times the planner's size of ``df`` is within the broadcast threshold."""
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return size * factor <= threshold
 
 
 def spread(df: DataFrame, *keys: ColumnOrName) -> DataFrame:

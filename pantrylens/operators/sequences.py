@@ -13,9 +13,15 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pantrylens.functions.timestamps import duration, time_slot
+from pantrylens.operators.relational import is_small, top_k_per_group
 
 SLICE_SECONDS = 600
 
+# This many of the largest slices are cut into up to this many parts, of about this many rows or
+# more. Neither a part nor an uncut slice then holds more than a small share of all rows.
+CROWD_PARTS = 256
+CROWD_ROWS_PER_PART = 16_384
+
 # Undated events follow all dated ones, in slices of 2**18 consecutive ids.
 _UNDATED_ID_BITS = 18
 _UNDATED_OFFSET = 2**50
@@ -36,13 +42,48 @@ def scan_events(
     running: Named = None,
     backwards: bool = False,
 ) -> DataFrame:
-    """:func:`scan` in order of occurrence, with slices of a few minutes."""
+    """:func:`scan` in order of occurrence, with slices of a few minutes.
+
+    A burst of events or a stuck clock can crowd one slice, so the largest are cut further.
+    """
     slice_number = F.coalesce(
         time_slot("event_timestamp", SLICE_SECONDS),
         F.shiftright("event_id", _UNDATED_ID_BITS) + _UNDATED_OFFSET,
     )
+    events = events.withColumn("_coarse", slice_number)
     order = ["event_timestamp", "event_id"]
-    return scan(events, by, slice_number, order, carry=carry, running=running, backwards=backwards)
+    if is_small(events):
+        events = events.withColumn("_fine", F.lit(0))
+    else:
+        events = _cut_crowded_slices(events, by, order)
+    slices = F.col("_coarse") * CROWD_PARTS + F.col("_fine")
+    scanned = scan(events, by, slices, order, carry=carry, running=running, backwards=backwards)
+    return scanned.drop("_coarse", "_fine")
+
+
+def _cut_crowded_slices(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Number the ``_fine`` parts of the largest slices, which are cut at rows picked by hash.
+
+    The cuts only spread the work; any choice gives the same result. Their number is fixed, which
+    bounds the broadcast.
+    """
+    rows = rows.withColumns({"_group": F.xxhash64(*by, "_coarse"), "_at": F.struct(*order)})
+    draw = F.shiftrightunsigned(F.xxhash64(*order), 1)
+    sample = rows.where(draw < 2**63 // CROWD_ROWS_PER_PART).withColumn("_draw", draw)
+    # The more rows a slice has, the lower its lowest draws are.
+    cuts = (
+        top_k_per_group(sample, ["_group"], ["_draw"], CROWD_PARTS - 1)
+        .groupBy("_group")
+        .agg(F.collect_list("_at").alias("_cuts"), F.max("_draw").alias("_draw"))
+        .orderBy(F.size("_cuts").desc(), "_draw", "_group")
+        .limit(CROWD_PARTS)
+    )
+    passed = F.filter("_cuts", lambda cut: cut <= F.col("_at"))
+    return (
+        rows.join(F.broadcast(cuts.drop("_draw")), "_group", "left")
+        .withColumn("_fine", F.zeroifnull(F.array_size(passed)))
+        .drop("_group", "_at", "_cuts")
+    )
 
 
 def scan(

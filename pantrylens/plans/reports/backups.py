@@ -7,6 +7,7 @@ from pantrylens.functions.geo import EARTH, Earth
 from pantrylens.functions.numbers import round_to_long
 from pantrylens.functions.text import joined
 from pantrylens.operators.geocoding import PLACE, canonical_places, cleaned_entries, with_place
+from pantrylens.operators.relational import collapse_copies, join_hot_keys
 from pantrylens.operators.spatial import nearest_elsewhere
 from pantrylens.sources.tables import Source, Tables
 
@@ -35,10 +36,12 @@ def backup_supplier(
         PLACE,
         earth,
     )
+    # Backups that spell their place alike give equal rows, which are multiplied out last.
     backups = suppliers.select(*PLACE, "location_main").toDF(*_BACKUP_PLACE, "location_backup")
+    offers = routes.join(collapse_copies(backups), _BACKUP_PLACE)
     return (
-        suppliers.join(routes, PLACE)
-        .join(backups, _BACKUP_PLACE)
+        join_hot_keys(suppliers, offers, PLACE)
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
         .select(
             "supplier_id",
             "supplier_name",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pantrylens.functions.payload import SEARCH, VIEW, with_payload
+from pantrylens.functions.payload import PAYLOAD, SEARCH, VIEW, may_mention, with_payload
 from pantrylens.operators.sessions import (
     daily_sessions,
     funnel_gaps,
@@ -45,7 +45,9 @@ def daily_funnel_gap(log: DataFrame, from_event: str = SEARCH, to_event: str = V
 
     Events of every kind count, and a session that views before it searches counts negatively.
     """
-    marks = session_marks(with_payload(log, "event"), from_event, to_event)
+    # Every row is needed for its time, but only those that may be a step are worth parsing.
+    steps_only = log.withColumn(PAYLOAD, F.when(may_mention(from_event, to_event), F.col(PAYLOAD)))
+    marks = session_marks(with_payload(steps_only, "event"), from_event, to_event)
     return (
         funnel_gaps(funnel_spans(marks), log)
         .groupBy(F.col("gap_date").alias("activity_date"))

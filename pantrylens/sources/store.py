@@ -98,7 +98,9 @@ class Transaction:
         return self._write(table, rows, keep=[])
 
     def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Add ``rows`` to the table."""
+        """Add ``rows`` to the table. Each partition gets as many files as its size needs."""
+        if partition_by:
+            rows = rows.hint("rebalance", *partition_by)
         return self._write(table, rows, keep=self._folders(table), partition_by=partition_by)
 
     def upsert(

@@ -1,13 +1,19 @@
 """Landing the event stream in a table."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pantrylens.functions.payload import with_payload
 from pantrylens.functions.timestamps import duration
+from pantrylens.operators.pruning import ARRIVAL, unseen_events, with_arrival
+from pantrylens.sources.store import TableStore, Transaction
 from pantrylens.sources.tables import Folder
 from pantrylens.streaming.runner import Pace, StreamJob
 
+EVENTS = "ingested_events"
+
 LATE_AFTER_SECONDS = 60 * 60
 
 
@@ -21,10 +27,11 @@ def stream_activity_ingest(
 ) -> DataFrame:
     """Append each arriving event once, parsed and marked if unreadable or late.
 
-    A repeat is dropped however much later it comes, so the stream's state holds every event id.
+    A repeat is dropped however much later it comes. It is recognised in the table itself, so the
+    stream keeps no state that grows with the log.
     """
     job = StreamJob(spark, source, target, pace)
-    events = with_payload(job.log, "event", "recipe_id").select(
+    events = with_payload(with_arrival(job.log), "event", "recipe_id").select(
         "event_id",
         "session_id",
         "customer_id",
@@ -33,7 +40,16 @@ def stream_activity_ingest(
         "recipe_id",
         "readable",
         is_late().alias("is_late"),
+        *ARRIVAL,
     )
-    path = job.append_to("ingested_events", events.dropDuplicates(["event_id"]))
+    job.merge_into(EVENTS, events, partial(append_unseen, table=EVENTS), reread=True)
     job.run()
-    return spark.read.schema(events.schema).parquet(path)
+    return job.store.read(EVENTS).drop(*ARRIVAL)
+
+
+def append_unseen(
+    events: DataFrame, store: TableStore, transaction: Transaction, table: str
+) -> DataFrame:
+    """Append each event that the table does not hold yet, once, and return those events."""
+    new = unseen_events(events, store.read(table) if table in store else None)
+    return transaction.append(table, new, partition_by=["received_date"])

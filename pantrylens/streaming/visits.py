@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pantrylens.functions.timestamps import duration, time_slot
+from pantrylens.operators.pruning import ARRIVAL, with_arrival, within_dates
 from pantrylens.operators.relational import join_hot_keys
 from pantrylens.operators.sequences import number_visits
 from pantrylens.plans.activity.sessions import VISIT_GAP_SECONDS
 from pantrylens.plans.entities import EVENT, dated
 from pantrylens.sources.store import TableStore, Transaction
 from pantrylens.sources.tables import Folder
+from pantrylens.streaming.ingest import append_unseen
 from pantrylens.streaming.runner import Pace, StreamJob
 
 VISITS = "customer_visits"
+_EVENTS = "visit_events"
 
 # One row per visit and session, from which the different sessions of united visits are counted.
 _PARTS = "visit_sessions"
@@ -35,17 +38,18 @@ def stream_customer_visits(
     Repeated rows count once. A late event can extend a stored visit or unite two.
     """
     job = StreamJob(spark, source, target, pace)
-    events = dated(job.log).where("customer_id IS NOT NULL").select(*EVENT, "customer_id")
+    signed_in = with_arrival(dated(job.log)).where("customer_id IS NOT NULL")
     merge = partial(_merge_visits, gap_seconds=gap_seconds)
-    job.merge_into(VISITS, events.dropDuplicates(["event_id"]), merge, reread=True)
+    job.merge_into(VISITS, signed_in.select(*EVENT, "customer_id", *ARRIVAL), merge, reread=True)
     job.run()
     return job.store.read(VISITS)
 
 
 def _merge_visits(
-    events: DataFrame, store: TableStore, transaction: Transaction, gap_seconds: int
+    rows: DataFrame, store: TableStore, transaction: Transaction, gap_seconds: int
 ) -> None:
     """Treat each new event as a visit, and unite those with the stored visits close to them."""
+    events = append_unseen(rows, store, transaction, _EVENTS)
     new = events.selectExpr(
         "customer_id",
         "event_timestamp AS visit_start",
@@ -53,25 +57,31 @@ def _merge_visits(
         "session_id",
         "1L AS event_count",
     )
-    gap = duration(gap_seconds)
-    reach = events.groupBy("customer_id").agg(
-        (F.min("event_timestamp") - gap).alias("since"),
-        (F.max("event_timestamp") + gap).alias("until"),
-    )
-    old = (
-        join_hot_keys(store.read(_PARTS, like=new), reach, ["customer_id"])
-        .where("visit_end >= since AND visit_start <= until")
-        .select(*new.columns)
-    )
-    parts = transaction.upsert(
-        _PARTS, _unite(old.union(new), gap_seconds), [*_VISIT, "session_id"], delete=old
-    )
+    old = _parts_near(events, store, gap_seconds) if _PARTS in store else new.limit(0)
+    united = _unite(old.select(*new.columns).union(new), gap_seconds)
+
+    # With the dates in the key, a filter on them applies before stored versions are merged.
+    dates = {"first_date": F.to_date("visit_start"), "last_date": F.to_date("visit_end")}
+    key = [*_VISIT, "session_id", *dates]
+    parts = transaction.upsert(_PARTS, united.withColumns(dates), key, old.withColumns(dates))
     visits = parts.groupBy(*_VISIT, "visit_end").agg(
         F.sum("event_count").alias("event_count"), F.count("session_id").alias("sessions")
     )
     transaction.upsert(VISITS, visits, _VISIT, delete=old.select(*_VISIT).distinct())
 
 
+def _parts_near(events: DataFrame, store: TableStore, gap_seconds: int) -> DataFrame:
+    """All parts of the stored visits that come within the gap of their customer's new events."""
+    since, until = (F.col("event_timestamp") + duration(sign * gap_seconds) for sign in (-1, 1))
+    days = events.select(F.to_date(since), F.to_date(until))
+    stored = within_dates(store.read(_PARTS), "first_date", days, "last_date")
+    reach = events.groupBy("customer_id").agg(
+        F.min(since).alias("since"), F.max(until).alias("until")
+    )
+    near = join_hot_keys(stored, reach, ["customer_id"])
+    return near.where("visit_end >= since AND visit_start <= until")
+
+
 def _unite(parts: DataFrame, gap_seconds: int) -> DataFrame:
     """Give parts that are no more than the gap apart the bounds of their common visit."""
     slotted = parts.withColumn("slot", time_slot("visit_start", gap_seconds))

@@ -1,7 +1,8 @@
 """The general operators against direct Python versions."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
+from datetime import date, datetime, timedelta
 from fractions import Fraction
 from functools import cache
 from itertools import combinations, product
@@ -11,9 +12,9 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from pantrylens.operators import relational
+from pantrylens.operators import relational, sequences
 from pantrylens.operators.graph import connected_components, follow_to_roots
-from pantrylens.operators.sequences import scan
+from pantrylens.operators.pruning import within_dates
 from pantrylens.operators.similarity import similar_links, similar_pairs
 from pantrylens.operators.spelling import edit_distance_join
 from tests.support import assert_same_rows, frame, rows_of, spark_settings
@@ -40,7 +41,7 @@ def test_scan_equals_a_walk_through_each_group(spark, backwards, values):
         latest = seen[key][-1] if seen[key] else None
         seen[key] += [] if value is None else [value]
         expected.append((key, position, value, latest, sum(seen[key]) if seen[key] else None))
-    scanned = scan(
+    scanned = sequences.scan(
         frame(spark, rows, "key string, position long, value long"),
         ["key"],
         F.expr("position DIV 4"),
@@ -52,6 +53,38 @@ def test_scan_equals_a_walk_through_each_group(spark, backwards, values):
     assert_same_rows(scanned, expected)
 
 
+@pytest.mark.parametrize("backwards", [False, True])
+def test_a_session_with_a_stuck_clock_is_scanned_by_many_tasks(spark, monkeypatch, backwards):
+    monkeypatch.setattr(sequences, "CROWD_ROWS_PER_PART", 16)
+    noon = datetime(2024, 1, 1, 12)
+    clock = [noon] * 900 + [noon + timedelta(seconds=i) for i in range(1, 101)] + [None] * 500
+    rows = [("stuck", at, number) for number, at in enumerate(clock)]
+    events = frame(spark, rows, "session_id string, event_timestamp timestamp_ntz, event_id long")
+    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with spark_settings(spark, large):
+        scanned = sequences.scan_events(
+            events, carry={"ahead": F.col("event_id")}, running={"n": F.lit(1)}, backwards=backwards
+        )
+        found = rows_of(scanned.select("event_id", "ahead", "n", F.spark_partition_id()))
+    ids = sorted(range(len(rows)), reverse=backwards)
+    assert_same_rows([row[:3] for row in found], zip(ids, [None, *ids], range(1, len(ids) + 1)))
+    assert max(Counter(row[3] for row in found).values()) < len(rows) / 3
+
+
+def test_pruning_keeps_every_wanted_day_however_scattered(spark):
+    days = [date(2000, 1, 1) + timedelta(days=i) for i in range(5000)]
+    stored = frame(spark, [(day,) for day in [*days, None]], "day date")
+
+    def kept(periods):
+        periods = frame(spark, periods, "first date, last date")
+        return {day for (day,) in rows_of(within_dates(stored, "day", periods))}
+
+    assert kept([]) == set()
+    assert kept([(days[0], days[5]), (days[1], days[2]), (None, None)]) == {*days[:6], None}
+    scattered = [days[i * i] for i in range(70)]
+    assert set(scattered) < kept([(day, day) for day in scattered]) < set(days)
+
+
 def test_copies_survive_collapsing_and_expanding(spark, monkeypatch):
     monkeypatch.setattr(relational, "COPIES_PER_TASK", 4)
     copies = {"one": 1, "four": 4, "five": 5, None: 12}
