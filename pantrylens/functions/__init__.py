@@ -1,6 +1,6 @@
 """Column expressions. All are built from Spark's own functions, so no row leaves the JVM."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -9,3 +9,12 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """The column of that name, or the expression itself."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column that later filters must not compute again.
+
+    Spark moves a filter below a projection by copying the projected expression into it. It does
+    not move one below a generator, even a generator of exactly one row.
+    """
+    return df.withColumn(name, F.explode(F.array(value)))

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pantrylens.functions import computed_once
+
 PAYLOAD = "event_details"
 
 # Values of the payload's "event" key.
@@ -29,10 +31,8 @@ def with_payload(log: DataFrame, *keys: str, strict: bool = False) -> DataFrame:
     if strict:
         problem = F.concat(F.lit("Malformed JSON payload: "), PAYLOAD)
         body = body.when(marker.isNotNull(), F.raise_error(problem))
-    # Filters do not move below a generator. Below a projection, each would parse the text again.
     return (
-        log.withColumn("_listed", F.try_parse_json(listed))
-        .withColumn("_body", F.explode(F.array(body)))
+        computed_once(log.withColumn("_listed", F.try_parse_json(listed)), "_body", body)
         .selectExpr("*", "_body.*", "_body IS NOT NULL AS readable")
         .drop("_listed", "_body")
     )

@@ -22,6 +22,7 @@ from pantrylens.operators.sessions import (
     top_item,
 )
 from pantrylens.plans.entities import EVENT
+from pantrylens.sources.scratch import materialize
 from pantrylens.sources.store import TableStore, Transaction
 from pantrylens.sources.tables import Folder, Source, read_table
 
@@ -88,11 +89,9 @@ def _stage_new_rows(log: DataFrame, store: TableStore) -> None:
 def _merge(
     new_events: DataFrame, old_events: DataFrame, store: TableStore, transaction: Transaction
 ) -> None:
+    """Bring the session marks, the totals and the report up to date with ``new_events``."""
     new_marks = session_marks(new_events)
-    touched = new_events.select(F.col("session_id").alias("touched")).distinct()
-    before = store.read(_SESSIONS, like=new_marks).join(
-        touched, F.expr("session_id <=> touched"), "left_semi"
-    )
+    before = _touched_marks(store, new_events) if _SESSIONS in store else new_marks.limit(0)
     after = transaction.upsert(_SESSIONS, merge_marks(before.union(new_marks)), ["session_id"])
 
     if _SESSIONS in store:
@@ -114,6 +113,13 @@ def _merge(
     transaction.replace(REPORT, _report(transaction.replace(_TOTALS, totals)))
 
 
+def _touched_marks(store: TableStore, new_events: DataFrame) -> DataFrame:
+    """The stored marks of the sessions that have new events, found in one pass over the table."""
+    touched = new_events.select(F.col("session_id").alias("touched")).distinct()
+    marks = store.read(_SESSIONS).join(touched, F.expr("session_id <=> touched"), "left_semi")
+    return materialize(marks, "touched-sessions")
+
+
 def _periods_to_reread(new_events: DataFrame, marks: DataFrame) -> DataFrame:
     """The days of new views, and those between the funnel steps of touched sessions."""
     spans = _dated_spans(marks)

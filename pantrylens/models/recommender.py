@@ -25,7 +25,7 @@ TASTE_WEIGHT = 10
 LOYALTY_PRIOR = 50
 
 # Equally popular recipes are ranked in this many slices.
-_TIE_SLICES = 64
+_TIE_SLICES = 256
 
 
 def learned_recipe_recommendations(
@@ -48,7 +48,7 @@ def learned_recipe_recommendations(
         recipe_views(log)
         .select("customer_id", "recipe_id")
         .distinct()
-        .join(cleaned_recipes(tables), "recipe_id")
+        .join(cleaned_recipes(tables, "tags"), "recipe_id")
         .select("customer_id", "recipe_id", "tags")
         .withColumn("tags", F.array_append(F.nvl("tags", F.array()), _ANY))
     )

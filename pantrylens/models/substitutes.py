@@ -27,9 +27,8 @@ def ingredient_substitutes(
     part of the rarer one's recipes that hold both, and ``score`` the first times one minus the
     second. Candidates come from an approximate search, so a weak match may be missed.
     """
-    counts, recipes = Snapshots("companions").save_and_measure(
-        _companions(cleaned_recipes(Tables(spark, source)), seed), F.sum("first_of_recipe")
-    )
+    counts = _companions(cleaned_recipes(Tables(spark, source), "ingredients"), seed)
+    counts, recipes = Snapshots("companions").save_and_measure(counts, F.sum("first_of_recipe"))
     uses = counts.where(f"ingredient = companion AND recipes >= {min_recipes:d}")
     uses = uses.selectExpr("ingredient", "recipes AS uses")
 

@@ -22,9 +22,8 @@ def recipe_tag_prediction(
     score is the root mean square of those rates, which lets a telling ingredient outweigh several
     staples. The most common tags of other recipes fill any places that are left, with a score of 0.
     """
-    recipes = cleaned_recipes(Tables(spark, source)).select(
-        "recipe_id", "tags", "ingredients", F.pmod(F.hash("recipe_id"), F.lit(folds)).alias("fold")
-    )
+    recipes = cleaned_recipes(Tables(spark, source), "tags", "ingredients").drop("recipe_name")
+    recipes = recipes.withColumn("fold", F.pmod(F.hash("recipe_id"), F.lit(folds)))
     recipes, most_tags = Snapshots("recipes").save_and_measure(
         spread(recipes, "recipe_id"), F.max(F.array_size("tags"))
     )

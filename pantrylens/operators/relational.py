@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pantrylens.functions import ColumnOrName, as_column
+from pantrylens.functions import ColumnOrName, as_column, computed_once
 
 # The most copies of one row that a single task writes.
 COPIES_PER_TASK = 100_000
@@ -71,8 +71,7 @@ def attach_count(df: DataFrame, facts: DataFrame, keys: Sequence[str], name: str
 
 def with_scalar(df: DataFrame, name: str, value: DataFrame) -> DataFrame:
     """Add the single value of ``value`` to every row, without a join and without collecting it."""
-    # The generator keeps later filters from planning copies of the subquery.
-    return df.withColumn(name, value.scalar()).withColumn(name, F.explode(F.array(name)))
+    return computed_once(df.withColumn(name, value.scalar()), name, F.col(name))
 
 
 def join_hot_keys(

@@ -22,9 +22,8 @@ SLICE_SECONDS = 600
 CROWD_PARTS = 256
 CROWD_ROWS_PER_PART = 16_384
 
-# Undated events follow all dated ones, in slices of 2**18 consecutive ids.
-_UNDATED_ID_BITS = 18
-_UNDATED_OFFSET = 2**50
+# Undated events follow all dated ones.
+_UNDATED_SLICE = 2**50
 
 Named = Mapping[str, Column] | None
 
@@ -36,6 +35,7 @@ def event_key() -> Column:
 
 def scan_events(
     events: DataFrame,
+    log: DataFrame | None = None,
     *,
     by: Sequence[str] = ("session_id",),
     carry: Named = None,
@@ -44,45 +44,39 @@ def scan_events(
 ) -> DataFrame:
     """:func:`scan` in order of occurrence, with slices of a few minutes.
 
-    A burst of events or a stuck clock can crowd one slice, so the largest are cut further.
+    A burst or a stuck or missing clock can crowd one slice, so the largest are cut further. They
+    are looked for in the ``log`` that the events come from, if given, to spare reading payloads.
     """
-    slice_number = F.coalesce(
-        time_slot("event_timestamp", SLICE_SECONDS),
-        F.shiftright("event_id", _UNDATED_ID_BITS) + _UNDATED_OFFSET,
-    )
-    events = events.withColumn("_coarse", slice_number)
+    slice_number = F.coalesce(time_slot("event_timestamp", SLICE_SECONDS), F.lit(_UNDATED_SLICE))
     order = ["event_timestamp", "event_id"]
-    if is_small(events):
-        events = events.withColumn("_fine", F.lit(0))
-    else:
-        events = _cut_crowded_slices(events, by, order)
-    slices = F.col("_coarse") * CROWD_PARTS + F.col("_fine")
-    scanned = scan(events, by, slices, order, carry=carry, running=running, backwards=backwards)
-    return scanned.drop("_coarse", "_fine")
-
-
-def _cut_crowded_slices(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Number the ``_fine`` parts of the largest slices, which are cut at rows picked by hash.
-
-    The cuts only spread the work; any choice gives the same result. Their number is fixed, which
-    bounds the broadcast.
+    log = (events if log is None else log).select(*by, *order)
+    if not is_small(log):
+        group = F.xxhash64(*by, slice_number)
+        cuts = F.broadcast(_cuts(log.withColumn("_group", group), order))
+        events = events.withColumn("_group", group).join(cuts, "_group", "left")
+        passed = F.filter("_cuts", lambda cut: cut <= F.struct(*order))
+        slice_number = slice_number * CROWD_PARTS + F.zeroifnull(F.array_size(passed))
+    return scan(
+        events, by, slice_number, order, carry=carry, running=running, backwards=backwards
+    ).drop("_group", "_cuts")
+
+
+def _cuts(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """For the largest values of ``_group``, the ``_cuts``: the order keys of rows picked by hash.
+
+    The cuts only spread the work; any choice gives the same result. Their number is fixed, so they
+    are safe to broadcast.
     """
-    rows = rows.withColumns({"_group": F.xxhash64(*by, "_coarse"), "_at": F.struct(*order)})
     draw = F.shiftrightunsigned(F.xxhash64(*order), 1)
     sample = rows.where(draw < 2**63 // CROWD_ROWS_PER_PART).withColumn("_draw", draw)
-    # The more rows a slice has, the lower its lowest draws are.
-    cuts = (
+    # The more rows a group has, the lower its lowest draws are.
+    return (
         top_k_per_group(sample, ["_group"], ["_draw"], CROWD_PARTS - 1)
         .groupBy("_group")
-        .agg(F.collect_list("_at").alias("_cuts"), F.max("_draw").alias("_draw"))
+        .agg(F.collect_list(F.struct(*order)).alias("_cuts"), F.max("_draw").alias("_draw"))
         .orderBy(F.size("_cuts").desc(), "_draw", "_group")
         .limit(CROWD_PARTS)
-    )
-    passed = F.filter("_cuts", lambda cut: cut <= F.col("_at"))
-    return (
-        rows.join(F.broadcast(cuts.drop("_draw")), "_group", "left")
-        .withColumn("_fine", F.zeroifnull(F.array_size(passed)))
-        .drop("_group", "_at", "_cuts")
+        .drop("_draw")
     )
 
 

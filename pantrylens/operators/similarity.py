@@ -16,6 +16,10 @@ from pantrylens.sources.scratch import materialize
 # entry it has one. This keeps a set's signatures to a few thousand however long it is.
 SIGNATURE_WIDTHS = {8: 4, 20: 3, 80: 2}
 
+# In the approximate search, this many of the commonest starts are split into parts of this size.
+CROWDED_STARTS = 10_000
+WORDS_PER_VOLUME = 16_384
+
 
 def distinct_sets(members: DataFrame) -> DataFrame:
     """Each different ``items`` with its smallest ``id``, its ``last_id`` and its ``copies``."""
@@ -62,17 +66,18 @@ def likely_neighbours(sets: DataFrame, orders: int, reach: int, seed: int) -> Da
     start with the same items (Bawa et al., "LSH Forest", 2005). The work per set is constant,
     however common its items are.
     """
-    shuffled = (
+    shuffled = f"sort_array(transform(items, item -> xxhash64({seed:d}, order, item)))"
+    words = (
         spread(sets, "id")
         .selectExpr("id", "items", f"explode(sequence(1, {orders:d})) AS order")
-        .selectExpr(
-            "id", f"sort_array(transform(items, item -> xxhash64({seed:d}, order, item))) AS word"
-        )
+        .selectExpr("id", f"{shuffled} AS word")
+        .withColumn("start", F.xxhash64(F.slice("word", 1, 2)))
     )
-    dictionary = Window.partitionBy(F.xxhash64(F.slice("word", 1, 2))).orderBy("word")
+    dictionary = Window.partitionBy("start", "volume").orderBy("word", "id")
     following = [F.lead(F.struct("id", "word"), step + 1).over(dictionary) for step in range(reach)]
     return (
-        shuffled.withColumn("following", F.array(*following))
+        _in_volumes(words)
+        .withColumn("following", F.array(*following))
         .selectExpr("id", "word", "inline(following) AS (other_id, other_word)")
         .where("other_id IS NOT NULL")
         .selectExpr("*", "size(array_intersect(word, other_word)) AS shared")
@@ -84,6 +89,20 @@ def likely_neighbours(sets: DataFrame, orders: int, reach: int, seed: int) -> Da
     )
 
 
+def _in_volumes(words: DataFrame) -> DataFrame:
+    """Deal the words of the commonest starts, as found in a sample, into several volumes."""
+    crowded = (
+        words.where(F.pmod(F.xxhash64("id"), F.lit(WORDS_PER_VOLUME // 16)) == 0)
+        .groupBy("start")
+        .agg(F.ceil(F.count("*") / 16).alias("volumes"))
+        .where("volumes > 1")
+        .orderBy(F.desc("volumes"), "start")
+        .limit(CROWDED_STARTS)
+    )
+    volume = F.pmod(F.hash("id"), "volumes")
+    return words.join(F.broadcast(crowded), "start", "left").withColumn("volume", volume)
+
+
 def _rarest_first(sets: DataFrame) -> DataFrame:
     """The sets with their items in order of frequency, and how many of them are ``unique``."""
     held = sets.select("id", F.explode("items").alias("item"))

@@ -110,7 +110,7 @@ def approx_tag_audience(spark: SparkSession, source: Source) -> DataFrame:
         F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("sketch")
     )
     audiences = (
-        cleaned_recipes(tables)
+        cleaned_recipes(tables, "tags")
         .join(by_recipe, "recipe_id")
         .select(F.explode("tags").alias("tag"), "sketch")
         .groupBy("tag")

@@ -99,4 +99,4 @@ def _views_by_date(log: DataFrame) -> DataFrame:
 def _successive_views(log: DataFrame) -> DataFrame:
     """Each view once: its recipe ``dst``, and the recipe ``src`` of the session's view before."""
     views = recipe_views(in_sessions(log)).selectExpr(*EVENT, "recipe_id AS dst").distinct()
-    return scan_events(views, carry={"src": F.col("dst")})
+    return scan_events(views, in_sessions(log), carry={"src": F.col("dst")})

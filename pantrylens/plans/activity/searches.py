@@ -31,7 +31,7 @@ def searches_before_view(spark: SparkSession, source: Source) -> DataFrame:
     searches = F.when(F.col("event") == SEARCH, F.col("copies")).otherwise(0)
     view = F.when(F.col("event") == VIEW, F.struct(event_key().alias("key"), "searches"))
     return (
-        scan_events(steps, running={"searches": searches})
+        scan_events(steps, log, running={"searches": searches})
         .groupBy("session_id")
         .agg(F.min(view).alias("first_view"), F.max("searches").alias("all_searches"))
         .where("first_view IS NOT NULL AND all_searches > 0")
@@ -51,7 +51,7 @@ def daily_search_funnel(spark: SparkSession, source: Source) -> DataFrame:
     steps = named_events(log, [SEARCH, VIEW, SAVE]).select(*EVENT, "event").distinct()
     search, view, save = (F.col("event") == name for name in (SEARCH, VIEW, SAVE))
     progress = (
-        scan_events(steps, carry={"after_search": F.when(search, True)})
+        scan_events(steps, log, carry={"after_search": F.when(search, True)})
         .groupBy("session_id")
         .agg(
             F.bool_or(search).alias("has_search"),
@@ -81,7 +81,7 @@ def view_attribution(spark: SparkSession, source: Source) -> DataFrame:
     search = F.when(F.col("event") == SEARCH, F.struct("event_id", "event_timestamp", "terms"))
     waited = seconds_between("search.event_timestamp", "event_timestamp")
     return (
-        scan_events(steps, carry={"search": search})
+        scan_events(steps, log, carry={"search": search})
         .where(F.col("event") == VIEW)
         .select(
             "event_id",
@@ -100,7 +100,7 @@ def search_term_success(spark: SparkSession, source: Source) -> DataFrame:
     term = F.when(F.col("event") == SEARCH, normalize_key("terms")).alias("term")
     steps = named_events(log, [SEARCH, VIEW], "terms").select(*EVENT, "event", term).distinct()
     return (
-        scan_events(steps, carry={"outcome": F.col("event")}, backwards=True)
+        scan_events(steps, log, carry={"outcome": F.col("event")}, backwards=True)
         .where("term != ''")
         .groupBy("term")
         .agg(

@@ -38,9 +38,10 @@ def sequence_events(spark: SparkSession, source: Source) -> DataFrame:
 
     Undated rows come last, repeated rows get consecutive numbers, and null ids form one session.
     """
-    log = with_payload(read_table(spark, source, "website_activity"), "event")
+    log = read_table(spark, source, "website_activity")
     events = scan_events(
-        collapse_copies(log.select(*EVENT, "event")),
+        collapse_copies(with_payload(log, "event").select(*EVENT, "event")),
+        log,
         carry={"previous": F.col("event_timestamp")},
         running={"last_order": F.col("copies")},
     )
@@ -81,9 +82,10 @@ def event_transitions(spark: SparkSession, source: Source) -> DataFrame:
 
     Sessions run from ``(start)`` to ``(end)``, and an event without a name is ``(unknown)``.
     """
-    log = with_payload(in_sessions(read_table(spark, source, "website_activity")), "event")
-    events = log.selectExpr(*EVENT, "coalesce(event, '(unknown)') AS event").distinct()
-    arrivals = scan_events(events, carry={"previous": F.col("event")}).selectExpr(
+    log = in_sessions(read_table(spark, source, "website_activity"))
+    named = with_payload(log, "event").fillna("(unknown)", ["event"])
+    events = named.select(*EVENT, "event").distinct()
+    arrivals = scan_events(events, log, carry={"previous": F.col("event")}).selectExpr(
         "session_id", "coalesce(previous, '(start)') AS from_event", "event AS to_event"
     )
     exits = events.groupBy("session_id").agg(

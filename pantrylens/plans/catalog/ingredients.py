@@ -124,7 +124,7 @@ def frequent_ingredient_sets(
     spark: SparkSession, source: Source, *, min_share: float = 0.01, min_recipes: int = 10
 ) -> DataFrame:
     """Find all combinations of ingredients that many recipes share, as candidates for kits."""
-    baskets = cleaned_recipes(Tables(spark, source)).select("ingredients")
+    baskets = cleaned_recipes(Tables(spark, source), "ingredients").select("ingredients")
     baskets, recipes = Snapshots("baskets").save_and_measure(
         baskets, F.count_if(F.size("ingredients") > 0)
     )

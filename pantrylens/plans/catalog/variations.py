@@ -100,7 +100,9 @@ def approx_similar_recipes(
 
 def _with_sets(tables: Tables) -> DataFrame:
     """Each ``recipe_id`` that has ingredients, with the :func:`distinct_sets` row of its set."""
-    members = cleaned_recipes(tables).selectExpr("recipe_id AS id", "ingredients AS items")
+    members = cleaned_recipes(tables, "ingredients").selectExpr(
+        "recipe_id AS id", "ingredients AS items"
+    )
     sets = distinct_sets(members.where("size(items) > 0"))
     recipes = join_hot_keys(members.withColumnRenamed("id", "recipe_id"), sets, ["items"])
     return materialize(recipes, "recipe-sets")

@@ -50,7 +50,7 @@ def tag_demand_supply(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.count_distinct("customer_id").alias("customers"))
     )
     supply = (
-        cleaned_recipes(tables)
+        cleaned_recipes(tables, "tags")
         .select(F.explode("tags").alias("tag"))
         .groupBy("tag")
         .agg(F.count("*").alias("recipes"))
@@ -116,7 +116,7 @@ def best_matching_recipe(spark: SparkSession, source: Source, *, n: int = 3) ->
     wanted = materialize(wanted, "wanted-tags")
 
     by_name = [F.asc_nulls_last("recipe_name"), "recipe_id"]
-    carriers = _carriers(cleaned_recipes(tables), wanted.select(*subset).distinct())
+    carriers = _carriers(cleaned_recipes(tables, "tags"), wanted.select(*subset).distinct())
     offers = join_hot_keys(wanted, top_k_per_group(carriers, subset, by_name), subset)
     best = top_k_per_group(offers, ["wish"], [F.desc("matched"), *by_name])
     return join_hot_keys(customers, best, ["wish"], "left").selectExpr(
@@ -134,7 +134,7 @@ def _carriers(recipes: DataFrame, subsets: DataFrame) -> DataFrame:
     Subsets grow by one tag at a time. Every start of a wanted subset is wanted too, so a start
     that nobody wants is dropped before it multiplies.
     """
-    grown = spread(recipes.drop("ingredients"), "recipe_id").withColumns(
+    grown = spread(recipes, "recipe_id").withColumns(
         {"position": F.lit(-1), **dict.fromkeys(subsets.columns, F.lit(""))}
     )
     # The position behind the last tag stands for adding no further one.
@@ -156,7 +156,7 @@ def preference_view_match(spark: SparkSession, source: Source) -> DataFrame:
         recipe_views(tables["website_activity"].where("customer_id IS NOT NULL"))
         .select("event_id", "customer_id", "recipe_id")
         .distinct()
-        .join(cleaned_recipes(tables), "recipe_id")
+        .join(cleaned_recipes(tables, "tags"), "recipe_id")
         .select("customer_id", "tags")
     )
     counts = (

@@ -65,7 +65,7 @@ def supplier_ingredient_demand(spark: SparkSession, source: Source) -> DataFrame
         .agg(F.count_distinct("event_id").alias("views"))
     )
     assigned = customer_assignment(tables).select("customer_id", "supplier_id")
-    with_recipes = views.join(cleaned_recipes(tables), "recipe_id")
+    with_recipes = views.join(cleaned_recipes(tables, "ingredients"), "recipe_id")
     return (
         join_hot_keys(with_recipes, assigned, ["customer_id"])
         .withColumn("ingredient", F.explode("ingredients"))

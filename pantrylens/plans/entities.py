@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pantrylens.functions import computed_once
 from pantrylens.functions.payload import VIEW, may_mention, with_payload
 from pantrylens.functions.text import ingredient_key, normalize_key
 from pantrylens.operators.geocoding import PLACE, geocode, located_places
@@ -64,14 +65,13 @@ def liked_tags(tables: Tables) -> DataFrame:
     return tag_answers(tables).groupBy("customer_id").agg(liked)
 
 
-def cleaned_recipes(tables: Tables) -> DataFrame:
-    """Each recipe with its cleaned ``tags`` and ``ingredients`` as sorted sets."""
-    return tables["recipe"].select(
-        "recipe_id",
-        "recipe_name",
-        cleaned_set("tag_list").alias("tags"),
-        cleaned_set("ingredients", ingredient_key).alias("ingredients"),
-    )
+def cleaned_recipes(tables: Tables, *lists: str) -> DataFrame:
+    """Each recipe's id and name, with its ``tags``, ``ingredients`` or both as cleaned sets."""
+    sets = {"tags": ("tag_list", normalize_key), "ingredients": ("ingredients", ingredient_key)}
+    recipes = tables["recipe"]
+    for name in lists:
+        recipes = computed_once(recipes, name, cleaned_set(*sets[name]))
+    return recipes.select("recipe_id", "recipe_name", *lists)
 
 
 def dated(log: DataFrame) -> DataFrame:

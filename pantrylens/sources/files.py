@@ -1,43 +1,40 @@
 """Small file operations on any file system that Spark can reach."""
 
-from pyspark.sql import SparkSession
+import uuid
 
+from pyspark.sql import SparkSession
 
-class Files:
-    """The Hadoop file system that holds ``location``."""
 
-    def __init__(self, spark: SparkSession, location: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+class Location:
+    """A path on a Hadoop file system."""
 
-    def exists(self, path: str) -> bool:
-        return self._system.exists(self._path(path))
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._spark = spark
+        self._handle = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._system = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def names(self, folder: str) -> list[str]:
-        """What a folder holds; nothing if there is no such folder."""
-        if not self.exists(folder):
+    def names(self) -> list[str]:
+        """What the folder holds; nothing if there is no such folder."""
+        if not self._system.exists(self._handle):
             return []
-        return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
+        return [entry.getPath().getName() for entry in self._system.listStatus(self._handle)]
 
-    def read_text(self, path: str) -> str:
-        stream = self._system.open(self._path(path))
+    def read_text(self) -> str:
+        """The whole file."""
+        stream = self._system.open(self._handle)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
-    def create_text(self, path: str, text: str, draft: str) -> None:
-        """Create a file that appears whole or not at all, by renaming ``draft`` to it."""
-        stream = self._system.create(self._path(draft), False)
+    def create_text(self, text: str) -> None:
+        """Create the file so that it appears whole or not at all, by renaming a draft to it."""
+        draft = Location(self._spark, f"{self.path}.{uuid.uuid4().hex}")._handle
+        stream = self._system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(path) or not self._system.rename(self._path(draft), self._path(path)):
-            raise FileExistsError(f"Another writer has created {path}")
-
-    def delete(self, path: str) -> None:
-        self._system.delete(self._path(path), True)
-
-    def delete_on_exit(self, path: str) -> None:
-        self._system.deleteOnExit(self._path(path))
+        if self._system.exists(self._handle) or not self._system.rename(draft, self._handle):
+            raise FileExistsError(f"Another writer has created {self.path}")

@@ -10,7 +10,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from pantrylens.sources.files import Files
+from pantrylens.sources.files import Location
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -35,19 +35,16 @@ class Snapshots:
 
     def __init__(self, label: str):
         self._label = label
-        self._path: str | None = None
+        self._folder: _OwnFolder | None = None
 
     def save(self, df: DataFrame) -> DataFrame:
         """Write the state and return it as read back."""
-        spark = df.sparkSession
-        path = scratch_path(spark, self._label)
-        df.write.parquet(path)
-        files = Files(spark, path)
-        files.delete_on_exit(path)
-        if self._path:
-            files.delete(self._path)
-        self._path = path
-        return spark.read.schema(df.schema).parquet(path)
+        folder = _OwnFolder(df.sparkSession, self._label)
+        df.write.parquet(folder.path, mode="append")
+        if self._folder:
+            self._folder.remove()
+        self._folder = folder
+        return df.sparkSession.read.schema(df.schema).parquet(folder.path)
 
     def save_and_measure(self, df: DataFrame, *measures: Column) -> tuple:
         """The saved state, then aggregates taken while it was written. Null ones are given as 0."""
@@ -57,3 +54,16 @@ class Snapshots:
         saved = self.save(df.observe(observation, *named))
         observed = observation.get
         return saved, *[observed[name] or 0 for name in names]
+
+
+class _OwnFolder(Location):
+    """A scratch folder under a new name of its own, which lasts no longer than the application."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        super().__init__(spark, scratch_path(spark, label))
+        self._system.mkdirs(self._handle)
+        self._system.deleteOnExit(self._handle)
+
+    def remove(self) -> None:
+        self._system.delete(self._handle, True)
+        self._system.cancelDeleteOnExit(self._handle)

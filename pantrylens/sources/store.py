@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pantrylens.sources.files import Files
+from pantrylens.sources.files import Location
 from pantrylens.sources.scratch import scratch_path
 from pantrylens.sources.tables import Folder
 
@@ -35,12 +35,11 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: Folder | None = None):
         self.spark = spark
         self.root = fspath(root) if root else scratch_path(spark, "tables")
-        self._files = Files(spark, self.root)
         self._lock = threading.Lock()
         self._state = {"version": 0, "progress": {}, "tables": {}}
-        records = [name for name in self._files.names(self._log) if name.endswith(".json")]
+        records = [name for name in Location(spark, self._log).names() if name.endswith(".json")]
         if records:
-            self._state = json.loads(self._files.read_text(f"{self._log}/{max(records)}"))
+            self._state = json.loads(Location(spark, f"{self._log}/{max(records)}").read_text())
 
     def __contains__(self, table: str) -> bool:
         return table in self._state["tables"]
@@ -68,7 +67,7 @@ class TableStore:
             state["progress"][step] = mark
             state["tables"].update(transaction.written)
             record = f"{self._log}/{state['version']:012d}.json"
-            self._files.create_text(record, json.dumps(state), f"{record}.{uuid.uuid4().hex}")
+            Location(self.spark, record).create_text(json.dumps(state))
             self._state = state
 
     def unused_folders(self) -> list[str]:
@@ -76,7 +75,7 @@ class TableStore:
         return [
             f"{self.root}/{table}/{folder}"
             for table, entry in self._state["tables"].items()
-            for folder in sorted(self._files.names(f"{self.root}/{table}"))
+            for folder in sorted(Location(self.spark, f"{self.root}/{table}").names())
             if folder not in entry["folders"]
         ]
 

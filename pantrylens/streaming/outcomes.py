@@ -2,12 +2,13 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pantrylens.functions.payload import SEARCH, VIEW
 from pantrylens.functions.timestamps import duration, time_slot
 from pantrylens.operators.pruning import within_dates
+from pantrylens.operators.sequences import scan_events
 from pantrylens.plans.entities import EVENT, in_sessions, named_events
 from pantrylens.sources.store import TableStore, Transaction
 from pantrylens.sources.tables import Folder
@@ -58,10 +59,9 @@ def _merge_outcomes(
     new, old = new.withColumn("slot", filed), old.withColumn("slot", filed)
     concerned = old.join(new.select(*slot).distinct(), slot, "left_semi").unionByName(new)
 
-    latest_first = Window.partitionBy(*slot).orderBy(at.desc(), F.desc("event_id"))
     view = F.when(is_view, F.struct("event_timestamp", "event_id", "recipe_id"))
     outcomes = (
-        concerned.withColumn("next", F.last(view, ignorenulls=True).over(latest_first))
+        scan_events(concerned, by=slot, carry={"next": view}, backwards=True)
         .where(~is_view)
         .withColumn("view", F.when(F.col("next.event_timestamp") - at <= patience, F.col("next")))
         .selectExpr(

@@ -31,11 +31,10 @@ class StreamJob:
         self._sinks: list[DataStreamWriter] = []
         self._finishers: list[Callable[[], None]] = []
 
-    def append_to(self, table: str, rows: DataFrame) -> str:
-        """Append to a Parquet folder that Spark's file sink commits, and return its path."""
+    def append_to(self, table: str, rows: DataFrame) -> None:
+        """Append to a plain Parquet folder beside the store, which Spark's file sink commits."""
         path = f"{self.store.root}/{table}"
         self._add_sink(table, rows.writeStream.format("parquet").option("path", path))
-        return path
 
     def merge_into(self, table: str, rows: DataFrame, merge: Merge, reread: bool = False) -> None:
         """Call ``merge`` with each batch of new or updated rows, and commit it with the batch id.

@@ -12,13 +12,16 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from pantrylens.operators import relational, sequences
+from pantrylens.operators import relational, sequences, similarity
 from pantrylens.operators.graph import connected_components, follow_to_roots
 from pantrylens.operators.pruning import within_dates
 from pantrylens.operators.similarity import similar_links, similar_pairs
 from pantrylens.operators.spelling import edit_distance_join
 from tests.support import assert_same_rows, frame, rows_of, spark_settings
 
+# Sets that differ from one another in one item of their own.
+CROWD = [(i, [*"abcdefghij", f"extra {i}"]) for i in range(2000)]
+
 
 def components(edges) -> list[tuple]:
     groups = defaultdict(set)
@@ -177,8 +180,13 @@ def test_similarity_joins_miss_nothing(spark, threshold):
     assert components(links) == components(pair[:2] for pair in expected)
 
 
+def test_every_member_of_a_split_crowd_finds_a_neighbour(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "WORDS_PER_VOLUME", 64)
+    sets = frame(spark, CROWD, "id long, items array<string>")
+    found = similarity.likely_neighbours(sets, orders=16, reach=1, seed=0)
+    assert_same_rows(found.groupBy("id").max("similarity"), [(i, 10 / 12) for i, _ in CROWD])
+
+
 def test_a_crowd_of_variations_is_linked_without_pairing_it_up(spark):
-    base = [f"item {i}" for i in range(10)]
-    crowd = [(i, [*base, f"extra {i}"]) for i in range(2000)]
-    links = similar_links(frame(spark, crowd, "id long, items array<string>"), Fraction(4, 5))
+    links = similar_links(frame(spark, CROWD, "id long, items array<string>"), Fraction(4, 5))
     assert_same_rows(links.select("id", "other_id"), [(i, 0) for i in range(1, 2000)])

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from pantrylens import streaming
-from pantrylens.sources.files import Files
+from pantrylens.sources.files import Location
 from pantrylens.streaming.runner import Pace
 from pantrylens.streaming.views import LATE_VIEWS
 from tests.messy import messy_tables
@@ -50,7 +50,7 @@ def test_a_batch_that_fails_before_its_commit_is_applied_once(spark, tmp_path, m
 
     add_file(source, "website_activity", [event(3, "a", "2024-01-01 10:30", customer=1), log[0]])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="disk full"):
-        patch.setattr(Files, "create_text", fail)
+        patch.setattr(Location, "create_text", fail)
         streaming.stream_customer_visits(spark, source, target)
     united = (1, log[0][3], log[1][3], 3, 2)
     assert_same_rows(streaming.stream_customer_visits(spark, source, target), [united])
