@@ -6,6 +6,7 @@ import json
 from collections.abc import Callable, Sequence
 from typing import Any
 
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame
 
 from pantrylens import jobs, models, streaming
@@ -31,7 +32,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     query = QUERIES[options.query]
     parameters = dict(options.set)
-    if options.target:
+    if getattr(options, "target", None):
         parameters["target"] = options.target
     accepted = list(inspect.signature(query).parameters)[2:]
     if unknown := sorted(set(parameters) - set(accepted)):
@@ -39,22 +40,22 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     try:
         result = query(build_session(options.master), options.source, **parameters)
-    except SchemaError as error:
+        if options.output:
+            result.write.save(options.output, format=options.format, header=True)
+        else:
+            result.show(options.rows, truncate=40)
+    except (SchemaError, AnalysisException, SparkRuntimeException) as error:
         parser.exit(1, f"{error}\n")
-    if options.output:
-        result.write.save(options.output, format=options.format, header=True)
-    else:
-        result.show(options.rows, truncate=40)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="pantrylens", description="Run a query or job by name.")
     commands = parser.add_subparsers(dest="query", metavar="NAME", required=True)
     for name, query in QUERIES.items():
-        text = inspect.getdoc(query)
+        text, signature = inspect.getdoc(query), inspect.signature(query).parameters
         settable = [
             f"  {parameter.name}={parameter.default!r}"
-            for parameter in inspect.signature(query).parameters.values()
+            for parameter in signature.values()
             if parameter.kind is parameter.KEYWORD_ONLY
         ]
         command = commands.add_parser(
@@ -66,7 +67,8 @@ def _parser() -> argparse.ArgumentParser:
         )
         add = command.add_argument
         add("--source", required=True, help="folder of the source tables")
-        add("--target", help="folder in which a job keeps its tables between runs")
+        if "target" in signature:
+            add("--target", help="folder in which the job keeps its tables between runs")
         add("--output", help="new folder to write the result to, instead of showing it")
         add("--format", default="parquet", help="file format of the output")
         add("--rows", type=int, default=20, help="how many rows to show")
@@ -83,7 +85,9 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _parameter(assignment: str) -> tuple[str, Any]:
-    name, text = assignment.split("=", 1)
+    name, equals, text = assignment.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected {name}=VALUE")
     try:
         value = json.loads(text.lower() if text in ("True", "False") else text)
     except json.JSONDecodeError:

@@ -1,5 +1,7 @@
 """Turning text that people typed into join keys."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,6 +30,11 @@ def head_term(name: ColumnOrName, keep_plain_names: bool = False) -> Column:
     return normalize_key(F.substring(name, 1, F.instr(name, ",") - 1))
 
 
+def listed(values: str | Iterable[str]) -> list[str]:
+    """The values of a parameter as a list. A single text is one value, not one per letter."""
+    return [values] if isinstance(values, str) else list(values)
+
+
 def joined(first: ColumnOrName, separator: str, second: ColumnOrName) -> Column:
     """Two texts with a separator between them; null if either is null."""
     return F.concat(first, F.lit(separator), second)

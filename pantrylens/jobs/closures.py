@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pantrylens.functions.text import listed
 from pantrylens.plans.reports.assignment import assign_suppliers, customer_assignment
 from pantrylens.sources.store import TableStore
 from pantrylens.sources.tables import Folder, Source, Tables
@@ -41,7 +42,7 @@ def reassign_closed_suppliers(
         with store.transaction("closed_states", []) as transaction:
             transaction.upsert(ASSIGNMENT, original, ["customer_id"])
 
-    closed = sorted({*store.progress("closed_states"), *states})
+    closed = sorted({*store.progress("closed_states"), *listed(states)})
     if closed != store.progress("closed_states"):
         with store.transaction("closed_states", closed) as transaction:
             moves = _moves(tables, store.read(ASSIGNMENT), closed)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pantrylens.functions.payload import with_payload
 from pantrylens.operators.pruning import ARRIVAL, unseen_events, with_arrival
-from pantrylens.sources.scratch import materialize
+from pantrylens.sources.scratch import Snapshots
 from pantrylens.sources.store import TableStore
 from pantrylens.sources.tables import Folder, Source, read_table
 
@@ -48,8 +48,8 @@ def load_activity(spark: SparkSession, source: Source, target: Folder | None = N
         .withColumns({name: F.when(rejected, F.col(name)) for name in _RAW})
         .select(*_COLUMNS, *ARRIVAL, "reject_reason", *_RAW)
     )
-    new = unseen_events(materialize(parsed, "parsed"), _loaded(store) if EVENTS in store else None)
-    with store.transaction("load_activity") as transaction:
+    with Snapshots("parsed") as scratch, store.transaction("load_activity") as transaction:
+        new = unseen_events(scratch.save(parsed), _loaded(store) if EVENTS in store else None)
         accepted = new.where(~rejected).select(*_COLUMNS, *ARRIVAL)
         transaction.append(EVENTS, accepted, partition_by=["event_date"])
         transaction.append(QUARANTINE, new.where(rejected))

@@ -6,7 +6,7 @@ them again as they now stand. Older events are read only for the dates that this
 """
 
 import json
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from pantrylens.operators.sessions import (
     top_item,
 )
 from pantrylens.plans.entities import EVENT
-from pantrylens.sources.scratch import materialize
+from pantrylens.sources.scratch import Snapshots
 from pantrylens.sources.store import TableStore, Transaction
 from pantrylens.sources.tables import Folder, Source, read_table
 
@@ -91,33 +91,25 @@ def _merge(
 ) -> None:
     """Bring the session marks, the totals and the report up to date with ``new_events``."""
     new_marks = session_marks(new_events)
-    before = _touched_marks(store, new_events) if _SESSIONS in store else new_marks.limit(0)
-    after = transaction.upsert(_SESSIONS, merge_marks(before.union(new_marks)), ["session_id"])
-
-    if _SESSIONS in store:
-        old_events = within_dates(
-            old_events, "activity_date", _periods_to_reread(new_events, before.union(after))
-        )
-    events = old_events.union(new_events)
-
-    changes = reduce(
-        lambda left, right: left.unionByName(right, allowMissingColumns=True),
-        [*_shares(after, events, 1), *_shares(before, old_events, -1), _leaders(events)],
-    )
-    totals = (
-        store.read(_TOTALS, like=changes)
-        .unionByName(changes)
-        .groupBy("activity_date")
-        .agg(*[F.sum(name).alias(name) for name in _SUMS], F.min("leader").alias("leader"))
-    )
-    transaction.replace(REPORT, _report(transaction.replace(_TOTALS, totals)))
-
-
-def _touched_marks(store: TableStore, new_events: DataFrame) -> DataFrame:
-    """The stored marks of the sessions that have new events, found in one pass over the table."""
+    with Snapshots("touched-sessions") as scratch:
+        if _SESSIONS in store:
+            before = scratch.save(_touched_marks(store.read(_SESSIONS), new_events))
+            new_marks = merge_marks(before.union(new_marks))
+            after = transaction.upsert(_SESSIONS, new_marks, ["session_id"])
+            periods = _periods_to_reread(new_events, before.union(after))
+            old_events = within_dates(old_events, "activity_date", periods)
+            events = old_events.union(new_events)
+            standing = [store.read(_TOTALS), *_shares(before, old_events, -1)]
+        else:
+            after = transaction.upsert(_SESSIONS, new_marks, ["session_id"])
+            events, standing = new_events, []
+        totals = _add_up([*_shares(after, events, 1), _leaders(events), *standing])
+        transaction.replace(REPORT, _report(transaction.replace(_TOTALS, totals)))
+
+
+def _touched_marks(marks: DataFrame, new_events: DataFrame) -> DataFrame:
     touched = new_events.select(F.col("session_id").alias("touched")).distinct()
-    marks = store.read(_SESSIONS).join(touched, F.expr("session_id <=> touched"), "left_semi")
-    return materialize(marks, "touched-sessions")
+    return marks.join(touched, F.expr("session_id <=> touched"), "left_semi")
 
 
 def _periods_to_reread(new_events: DataFrame, marks: DataFrame) -> DataFrame:
@@ -159,6 +151,12 @@ def _dated_views(events: DataFrame) -> DataFrame:
     return events.where((F.col("event") == VIEW) & F.isnotnull("activity_date"))
 
 
+def _add_up(parts: list[DataFrame]) -> DataFrame:
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    sums = [F.sum(name).alias(name) for name in _SUMS]
+    return rows.groupBy("activity_date").agg(*sums, F.min("leader").alias("leader"))
+
+
 def _report(totals: DataFrame) -> DataFrame:
     return totals.where("sessions > 0").selectExpr(
         "activity_date",

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pantrylens.functions import ColumnOrName, as_column, computed_once
+from pantrylens.functions.text import listed
 
 # The most copies of one row that a single task writes.
 COPIES_PER_TASK = 100_000
@@ -59,7 +60,7 @@ def region_filter(
     """The rows whose city is listed under their state. The list is matched literally."""
     listed = F.lit(False)
     for code, cities in regions.items():
-        listed |= (F.col(state) == code) & F.col(city).isin(list(cities))
+        listed |= (F.col(state) == code) & F.col(city).isin(listed(cities))
     return df.where(listed)
 
 

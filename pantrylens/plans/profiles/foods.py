@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pantrylens.functions.numbers import quantity, whole_quantity
-from pantrylens.functions.text import ingredient_key
+from pantrylens.functions.text import ingredient_key, listed
 from pantrylens.operators.relational import top_k_per_group
 from pantrylens.plans.catalog.ingredients import nutrition_by_head
 from pantrylens.plans.reports.nutrition import COOKIE_RECIPES
@@ -23,7 +23,7 @@ def chosen_recipes(
     spark: SparkSession, source: Source, *, names: Iterable[str] = COOKIE_RECIPES
 ) -> DataFrame:
     """Show the recipes that the nutrition report merges under the given names."""
-    return read_table(spark, source, "recipe").where(F.col("recipe_name").isin(list(names)))
+    return read_table(spark, source, "recipe").where(F.col("recipe_name").isin(listed(names)))
 
 
 def long_recipes(spark: SparkSession, source: Source, *, lines: int = 12) -> DataFrame:

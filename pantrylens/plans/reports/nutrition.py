@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pantrylens.functions.numbers import whole_quantity
-from pantrylens.functions.text import ingredient_key
+from pantrylens.functions.text import ingredient_key, listed
 from pantrylens.operators.nested import array_rollup, consolidate_lookup
 from pantrylens.sources.tables import Source, Tables
 
@@ -35,7 +35,7 @@ def recipe_nutrition(
     rules and the options.
     """
     tables = Tables(spark, source)
-    chosen = tables["recipe"].where(F.col("recipe_name").isin(list(names)))
+    chosen = tables["recipe"].where(F.col("recipe_name").isin(listed(names)))
     totals = nutrition_totals(chosen, tables["nutrition"], strict, keep_plain_names, numeric_fat)
     return totals.orderBy("recipe_name")
 

@@ -31,12 +31,22 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
 
 
 class Snapshots:
-    """The successive states of a loop. Saving a state discards the one saved before it."""
+    """The successive states of a loop. Saving a state discards the one saved before it.
+
+    In a ``with`` block, the last state is discarded too when the block ends.
+    """
 
     def __init__(self, label: str):
         self._label = label
         self._folder: _OwnFolder | None = None
 
+    def __enter__(self) -> "Snapshots":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        if self._folder:
+            self._folder.remove()
+
     def save(self, df: DataFrame) -> DataFrame:
         """Write the state and return it as read back."""
         folder = _OwnFolder(df.sparkSession, self._label)

@@ -4,9 +4,10 @@ from pantrylens.cli import QUERIES, main
 from tests.support import ask, assert_same_rows
 
 
-def test_a_report_runs_with_parameters_and_is_written(spark, messy, tmp_path):
+@pytest.mark.parametrize("names", ['["pie"]', "pie"])
+def test_a_report_runs_with_parameters_and_is_written(spark, messy, tmp_path, names):
     output = str(tmp_path / "report")
-    main(["recipe_nutrition", "--source", messy, "--set", 'names=["pie"]', "--output", output])
+    main(["recipe_nutrition", "--source", messy, "--set", f"names={names}", "--output", output])
     expected = ask(messy, "FROM named_totals WHERE recipe_name = 'pie'")
     assert expected
     assert_same_rows(spark.read.parquet(output), expected)
@@ -24,6 +25,12 @@ def test_an_unknown_parameter_is_refused(messy, capsys):
     assert "not ['radius']" in capsys.readouterr().err
 
 
+def test_a_missing_table_ends_with_a_short_message(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        main(["recipe_per_tag", "--source", str(tmp_path)])
+    assert "recipe.parquet" in capsys.readouterr().err
+
+
 def test_help_lists_every_query(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])
