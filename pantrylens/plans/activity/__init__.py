@@ -12,6 +12,7 @@ from pantrylens.plans.activity.popularity import (
     daily_top_recipes,
     next_viewed_recipes,
     recipe_browse_rank,
+    recipe_save_rates,
     trending_recipes,
 )
 from pantrylens.plans.activity.searches import (
@@ -22,9 +23,11 @@ from pantrylens.plans.activity.searches import (
     view_attribution,
 )
 from pantrylens.plans.activity.sessions import (
+    anonymous_event_owners,
     daily_session_counts,
     daily_session_lengths,
     event_transitions,
+    human_session_report,
     peak_concurrent_sessions,
     robot_sessions,
     sequence_events,
@@ -34,6 +37,7 @@ from pantrylens.plans.activity.sessions import (
 )
 
 __all__ = [
+    "anonymous_event_owners",
     "approx_popular_recipes",
     "approx_rolling_reach",
     "approx_session_length_quantiles",
@@ -45,9 +49,11 @@ __all__ = [
     "daily_session_lengths",
     "daily_top_recipes",
     "event_transitions",
+    "human_session_report",
     "next_viewed_recipes",
     "peak_concurrent_sessions",
     "recipe_browse_rank",
+    "recipe_save_rates",
     "robot_sessions",
     "search_term_success",
     "searches_before_view",

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pantrylens.functions.payload import SAVE, VIEW
 from pantrylens.operators.graph import pagerank
 from pantrylens.operators.relational import top_k_per_group, total
-from pantrylens.operators.sequences import scan_events
-from pantrylens.plans.entities import EVENT, dated, in_sessions, recipe_views
+from pantrylens.operators.sequences import event_key, scan_events
+from pantrylens.plans.entities import EVENT, dated, in_sessions, named_events, recipe_views
 from pantrylens.plans.reports.traffic import daily_top_recipe
 from pantrylens.sources.scratch import materialize
 from pantrylens.sources.tables import Source, Tables, read_table
@@ -64,6 +65,27 @@ def trending_recipes(
     return top.select("activity_date", "trend_rank", "recipe_id", "recipe_views", "prior_views")
 
 
+def recipe_save_rates(spark: SparkSession, source: Source) -> DataFrame:
+    """Show for each viewed recipe the share of its sessions that go on to save that very recipe."""
+    log = in_sessions(read_table(spark, source, "website_activity"))
+    step = F.col("event")
+    return (
+        named_events(log, [VIEW, SAVE], "recipe_id")
+        .groupBy("recipe_id", "session_id")
+        .agg(
+            F.min(F.when(step == VIEW, event_key())).alias("first_view"),
+            F.max(F.when(step == SAVE, event_key())).alias("last_save"),
+        )
+        .dropna(subset=["recipe_id", "first_view"])
+        .groupBy("recipe_id")
+        .agg(
+            F.count("*").alias("viewing_sessions"),
+            F.count_if(F.expr("last_save > first_view")).alias("saving_sessions"),
+        )
+        .withColumn("save_rate", F.expr("saving_sessions / viewing_sessions"))
+    )
+
+
 def next_viewed_recipes(spark: SparkSession, source: Source, *, k: int = 5) -> DataFrame:
     """For each recipe, list the other recipes that the most sessions view next."""
     moves = (

@@ -9,6 +9,7 @@ from pantrylens.operators.relational import collapse_copies, expand_copies
 from pantrylens.operators.sequences import event_key, number_visits, scan_events
 from pantrylens.operators.sessions import daily_sessions, session_bounds
 from pantrylens.plans.entities import EVENT, in_sessions
+from pantrylens.plans.reports import daily_session_report
 from pantrylens.sources.scratch import materialize
 from pantrylens.sources.tables import Source, read_table
 
@@ -189,3 +190,34 @@ def robot_sessions(
         )
         .where("first_flagged_at IS NOT NULL")
     )
+
+
+def human_session_report(spark: SparkSession, source: Source) -> DataFrame:
+    """Give the daily session report without what distorts it.
+
+    Robot sessions and rows that lack a session or a timestamp are left out.
+    """
+    robots = materialize(robot_sessions(spark, source).select("session_id"), "robots")
+    log = in_sessions(read_table(spark, source, "website_activity"))
+    human = log.join(robots, "session_id", "left_anti")
+    return daily_session_report(spark, {"website_activity": human})
+
+
+def anonymous_event_owners(
+    spark: SparkSession, source: Source, *, gap_seconds: int = VISIT_GAP_SECONDS
+) -> DataFrame:
+    """Credit anonymous events to the customer who next signs in to their session.
+
+    The sign-in must follow within the gap, so that a shared or reused session id does not hand one
+    visitor's browsing to another. Events without such a customer are left out.
+    """
+    log = in_sessions(read_table(spark, source, "website_activity"))
+    signed_in = F.when(F.isnotnull("customer_id"), F.struct("customer_id", "event_timestamp"))
+    events = log.select(*EVENT, "customer_id").distinct()
+    soon = F.col("owner.event_timestamp") - F.col("event_timestamp") <= duration(gap_seconds)
+    waited = seconds_between("event_timestamp", "owner.event_timestamp")
+    return (
+        scan_events(events, log, carry={"owner": signed_in}, backwards=True)
+        .where(F.isnull("customer_id") & soon)
+        .select("event_id", "session_id", "owner.customer_id", waited.alias("seconds_to_sign_in"))
+    )

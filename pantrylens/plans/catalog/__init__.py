@@ -3,6 +3,7 @@
 from pantrylens.plans.catalog.ingredients import (
     catalog_nutrition,
     frequent_ingredient_sets,
+    ingredient_spelling_repair,
     nutrition_by_head,
     nutrition_by_recipe_name,
     nutrition_lookup,
@@ -21,6 +22,7 @@ __all__ = [
     "catalog_nutrition",
     "first_recipe_by_tag",
     "frequent_ingredient_sets",
+    "ingredient_spelling_repair",
     "near_duplicate_recipes",
     "nutrition_by_head",
     "nutrition_by_recipe_name",

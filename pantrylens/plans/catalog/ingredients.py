@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pantrylens.functions.numbers import quantity
 from pantrylens.functions.text import head_term, ingredient_key
 from pantrylens.operators.nested import cleaned_list, consolidate_lookup
-from pantrylens.operators.relational import spread
+from pantrylens.operators.relational import spread, top_k_per_group
+from pantrylens.operators.spelling import edit_distance_join
 from pantrylens.plans.entities import cleaned_recipes
 from pantrylens.plans.reports.nutrition import nutrition_totals
 from pantrylens.sources.scratch import Snapshots
@@ -120,6 +121,28 @@ def unmatched_ingredients(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def ingredient_spelling_repair(
+    spark: SparkSession, source: Source, *, max_edits: int = 2
+) -> DataFrame:
+    """Suggest the food that each ingredient unknown to the nutrition table most likely means.
+
+    The suggestion is the fewest edits away, then the first by name. Ingredients without one are
+    left out, and ``recipes`` tells how many totals the repair would improve.
+    """
+    tables = Tables(spark, source)
+    known = foods(tables["nutrition"]).select("ingredient")
+    unknown = (
+        cleaned_recipes(tables, "ingredients")
+        .select(F.explode("ingredients").alias("ingredient"))
+        .join(known, "ingredient", "left_anti")
+        .groupBy("ingredient")
+        .agg(F.count("*").alias("recipes"))
+    )
+    names = known.toDF("suggestion")
+    candidates = edit_distance_join(unknown, names, "ingredient", "suggestion", [], max_edits)
+    return top_k_per_group(candidates, ["ingredient"], ["edits", "suggestion"])
+
+
 def frequent_ingredient_sets(
     spark: SparkSession, source: Source, *, min_share: float = 0.01, min_recipes: int = 10
 ) -> DataFrame:

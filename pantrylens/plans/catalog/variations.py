@@ -75,8 +75,8 @@ def approx_similar_recipes(
     source: Source,
     *,
     threshold: float = 0.5,
-    orders: int = 32,
-    reach: int = 3,
+    orders: int = 20,
+    reach: int = 2,
     seed: int = 0,
 ) -> DataFrame:
     """Find a close alternative for each recipe, accepting some misses for speed.

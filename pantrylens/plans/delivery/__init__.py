@@ -5,6 +5,7 @@ from pantrylens.plans.delivery.coverage import (
     nearest_three_suppliers,
     new_supplier_sites,
     place_nearest_supplier,
+    recoverable_customers,
     state_coverage,
     suppliers_within_radius,
 )
@@ -40,6 +41,7 @@ __all__ = [
     "new_supplier_sites",
     "place_nearest_supplier",
     "place_spelling_repair",
+    "recoverable_customers",
     "relay_routes",
     "state_coverage",
     "supplier_distance_matrix",

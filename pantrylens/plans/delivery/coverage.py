@@ -9,10 +9,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pantrylens.operators.geocoding import PLACE, geocode, located_places
+from pantrylens.operators.geocoding import PLACE, geocode, located_places, with_place
 from pantrylens.operators.matching import match_with_capacity
-from pantrylens.operators.relational import broadcast_if_small, total
+from pantrylens.operators.relational import (
+    broadcast_if_small,
+    join_hot_keys,
+    top_k_per_group,
+    total,
+)
 from pantrylens.operators.spatial import closest, nearest_join, pairs_within
+from pantrylens.plans.delivery.places import place_spelling_repair
 from pantrylens.plans.entities import (
     address_places,
     all_places,
@@ -44,6 +50,31 @@ def nearest_three_suppliers(spark: SparkSession, source: Source, *, k: int = 3)
     )
 
 
+def recoverable_customers(spark: SparkSession, source: Source) -> DataFrame:
+    """Find a supplier for accounts that have no located address until a misspelling is repaired.
+
+    Each takes its repair with the fewest edits, then the one closest to a supplier.
+    """
+    tables = Tables(spark, source)
+    repairs = (
+        place_spelling_repair(spark, source)
+        .withColumnsRenamed({"cleaned_city": "city_name", "cleaned_state": "state_abbr"})
+        .join(_nearest_by_place(tables, 1), "city_id")
+    )
+    addresses = with_place(tables["customer_address"], "customer_city", "customer_state")
+    best = top_k_per_group(
+        join_hot_keys(addresses, repairs, PLACE), ["customer_id"], ["edits", "miles", "city_id"]
+    )
+    return (
+        best.join(located_addresses(tables).select("customer_id").distinct(), "customer_id", "anti")
+        .join(tables["customer_data"], "customer_id", "left_semi")
+        .withColumnRenamed("miles", "distance_in_miles")
+        .select(
+            "customer_id", "city_id", "suggested_city", "edits", "supplier_id", "distance_in_miles"
+        )
+    )
+
+
 def suppliers_within_radius(
     spark: SparkSession, source: Source, *, radii: Sequence[int] = (25, 50, 100)
 ) -> DataFrame:

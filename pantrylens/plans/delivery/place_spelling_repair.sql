@@ -1,23 +1,2 @@
-WITH lost AS (
-    SELECT city, state, count(*) AS addresses
-    FROM address_rows ANTI JOIN entries USING (city, state)
-    WHERE city <> '' AND state <> ''
-    GROUP BY ALL
-),
--- DuckDB counts edits in bytes, so wider letters are first swapped for unused one-byte letters.
-alphabet AS (
-    SELECT coalesce(string_agg(DISTINCT letter, ''), '') AS wide, 'abcdefghijklmnopqrstuvwxyz' AS spare
-    FROM (SELECT unnest(string_split(city, '')) AS letter
-          FROM (SELECT city FROM lost UNION SELECT city FROM entries))
-    WHERE unicode(letter) > 127
-),
-candidates AS (
-    SELECT l.city, state, city_id, e.city AS suggested_city,
-           levenshtein(translate(l.city, wide, spare), translate(e.city, wide, spare)) AS edits
-    FROM lost l JOIN entries e USING (state), alphabet
-    WHERE e.city <> '' AND edits <= 2
-)
-SELECT DISTINCT ON (city, state)
-       city AS cleaned_city, state AS cleaned_state, addresses, city_id, suggested_city, edits
-FROM lost LEFT JOIN candidates USING (city, state)
-ORDER BY city, state, edits, city_id
+SELECT city AS cleaned_city, state AS cleaned_state, addresses, city_id, suggested_city, edits
+FROM unknown_places LEFT JOIN place_repairs USING (city, state)

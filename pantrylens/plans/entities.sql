@@ -98,6 +98,28 @@ named_totals AS (
     GROUP BY ALL
 ),
 
+-- DuckDB counts edits in bytes, so wider letters are first swapped for unused one-byte letters.
+alphabet AS (
+    SELECT coalesce(string_agg(DISTINCT letter, ''), '') AS wide, 'abcdefghijklmnopqrstuvwxyz' AS spare
+    FROM (SELECT unnest(string_split(city, '')) AS letter
+          FROM (SELECT city FROM address_rows UNION SELECT city FROM entries
+                UNION SELECT ingredient FROM ingredient_lines UNION SELECT head FROM foods))
+    WHERE unicode(letter) > 127
+),
+unknown_places AS (
+    SELECT city, state, count(*) AS addresses
+    FROM address_rows ANTI JOIN entries USING (city, state)
+    WHERE city <> '' AND state <> ''
+    GROUP BY ALL
+),
+place_repairs AS (
+    SELECT DISTINCT ON (u.city, state) u.city, state, city_id, e.city AS suggested_city,
+           levenshtein(translate(u.city, wide, spare), translate(e.city, wide, spare)) AS edits
+    FROM unknown_places u JOIN entries e USING (state), alphabet
+    WHERE e.city <> '' AND edits <= 2
+    ORDER BY u.city, state, edits, city_id
+),
+
 payloads AS (
     SELECT *, if(json_valid(event_details), event_details, NULL) AS document,
            coalesce(json_type(document) = 'OBJECT'

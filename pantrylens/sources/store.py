@@ -22,8 +22,9 @@ from pantrylens.sources.files import Location
 from pantrylens.sources.scratch import scratch_path
 from pantrylens.sources.tables import Folder
 
-# Upserts are merged when a table is read, and folded into one folder when this many pile up.
-UPSERTS_BEFORE_COMPACTION = 32
+# This many small folders are folded into one, and as many of those again. A long-running stream
+# thus keeps few folders and rewrites each row only a few times.
+FOLDERS_PER_FOLD = 16
 
 # A job's record of how far it has come, stored as JSON.
 Mark = str | int | list | dict
@@ -94,57 +95,71 @@ class Transaction:
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table."""
-        return self._write(table, rows, keep=[])
+        return self._add(table, rows, onto={})
 
     def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Add ``rows`` to the table. Each partition gets as many files as its size needs."""
-        if partition_by:
-            rows = rows.hint("rebalance", *partition_by)
-        return self._write(table, rows, keep=self._folders(table), partition_by=partition_by)
+        """Add ``rows`` to the table."""
+        return self._add(table, rows, self._state["tables"], partition_by=partition_by)
 
     def upsert(
         self, table: str, rows: DataFrame, keys: Sequence[str], delete: DataFrame | None = None
     ) -> DataFrame:
-        """Replace all stored rows of each key in ``rows``; drop the other keys in ``delete``."""
+        """Replace all stored rows of each key in ``rows``; drop the other keys in ``delete``.
+
+        Only the changes are written. Readers take each key from the newest folder that has it.
+        """
         changes = rows.withColumn("_deleted", F.lit(False))
         if delete is not None:
             deletions = delete.select(*keys, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(deletions, allowMissingColumns=True)
-        written = self._write(table, changes, keep=self._folders(table), keys=keys)
-        if len(self.written[table]["folders"]) > UPSERTS_BEFORE_COMPACTION:
-            merged = _read(self._store, table, self.written.pop(table))
-            self._write(table, merged.withColumn("_deleted", F.lit(False)), keep=[], keys=keys)
-        return written
+        return self._add(table, changes, self._state["tables"], keys=keys)
 
-    def _folders(self, table: str) -> list[str]:
-        return self._state["tables"].get(table, {}).get("folders", [])
-
-    def _write(
+    def _add(
         self,
         table: str,
         rows: DataFrame,
-        keep: list[str],
+        onto: dict[str, dict],
         keys: Sequence[str] = (),
         partition_by: Sequence[str] = (),
     ) -> DataFrame:
         if table in self.written:
             raise ValueError(f"Table {table} is written twice in one transaction")
+        layout = {"schema": rows.schema.jsonValue(), "keys": list(keys)}
+        stored = onto.get(table, {"folders": [], "writes": 0})
+        added = self._write(table, rows, partition_by)
+        folders, writes = [*stored["folders"], added], stored["writes"] + 1
+
+        due = writes
+        while due % FOLDERS_PER_FOLD == 0:
+            newest = _latest(self._store, table, layout, folders[-FOLDERS_PER_FOLD:])
+            folders[-FOLDERS_PER_FOLD:] = [self._write(table, newest, partition_by)]
+            due //= FOLDERS_PER_FOLD
+
+        self.written[table] = layout | {"folders": folders, "writes": writes}
+        return _read(self._store, table, layout | {"folders": [added]})
+
+    def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> str:
+        if partition_by:
+            # Each partition gets as many files as its size needs, not one per task.
+            rows = rows.hint("rebalance", *partition_by)
         folder = f"commit={self._state['version'] + 1:012d}-{uuid.uuid4().hex}"
         rows.write.partitionBy(list(partition_by)).parquet(f"{self._store.root}/{table}/{folder}")
-        entry = {"schema": rows.schema.jsonValue(), "keys": list(keys), "folders": [folder]}
-        self.written[table] = entry | {"folders": [*keep, folder]}
-        return _read(self._store, table, entry)
+        return folder
 
 
 def _read(store: TableStore, table: str, entry: dict) -> DataFrame:
+    rows = _latest(store, table, entry, entry["folders"])
+    return rows.where("NOT _deleted").drop("_deleted") if entry["keys"] else rows
+
+
+def _latest(store: TableStore, table: str, layout: dict, folders: list[str]) -> DataFrame:
+    """The rows of the folders that no newer one of them supersedes, deletions included."""
     base = f"{store.root}/{table}"
-    schema = StructType.fromJson(entry["schema"])
-    columns = [name for name in schema.names if name != "_deleted"]
+    schema = StructType.fromJson(layout["schema"])
+    columns = list(schema.names)
     reader = store.spark.read.schema(schema.add("commit", "string")).option("basePath", base)
-    rows = reader.parquet(*[f"{base}/{folder}" for folder in entry["folders"]])
-    if entry["keys"]:
-        if len(entry["folders"]) > 1:
-            newest_first = Window.partitionBy(*entry["keys"]).orderBy(F.desc("commit"))
-            rows = rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
-        rows = rows.where("NOT _deleted")
+    rows = reader.parquet(*[f"{base}/{folder}" for folder in folders])
+    if layout["keys"] and len(folders) > 1:
+        newest_first = Window.partitionBy(*layout["keys"]).orderBy(F.desc("commit"))
+        rows = rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
     return rows.select(*columns)

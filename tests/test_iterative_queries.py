@@ -8,7 +8,16 @@ import numpy as np
 import pytest
 
 from pantrylens.plans import activity, delivery
-from tests.support import ask, assert_same_rows, miles, rows_of, write_source
+from pantrylens.specification import specification
+from tests.support import (
+    ask,
+    assert_as_specified,
+    assert_same_rows,
+    miles,
+    read_rows,
+    rows_of,
+    write_source,
+)
 
 
 def greedy_assignment(source: str, headroom: int) -> list[tuple]:
@@ -98,6 +107,16 @@ def test_nothing_is_reached_without_a_hub(spark, messy):
     assert routes and {route[1:] for route in routes} == {(None, None)}
 
 
+def test_the_human_report_is_the_daily_report_of_the_remaining_rows(spark, messy, tmp_path):
+    robots = {row[0] for row in ask(messy, specification("robot_sessions"))}
+    log = read_rows(messy, "website_activity")
+    human = [row for row in log if row[1] not in {None, *robots} and row[3]]
+    remaining = write_source(tmp_path, website_activity=human)
+    assert robots == {"robot"}
+    report = activity.human_session_report(spark, messy)
+    assert_as_specified(report, "daily_session_report", remaining)
+
+
 def test_recipe_browse_rank(spark, messy):
     views = ask(messy, "SELECT recipe_id, next_recipe_id FROM view_successions")
     recipes = sorted({recipe for recipe, _ in views})

@@ -60,20 +60,32 @@ def test_an_unfinished_transaction_changes_nothing(spark, tmp_path):
     assert_same_rows(spark.read.parquet(abandoned), [("b", 2)])
 
 
-def test_upserts_replace_and_delete_whole_keys_across_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "UPSERTS_BEFORE_COMPACTION", 2)
+def test_upserts_replace_and_delete_whole_keys_across_folds(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "FOLDERS_PER_FOLD", 2)
     store = TableStore(spark, tmp_path)
     steps = [
         ([("a", 1), ("a", 2), ("b", 1), (None, 1)], [], [("a", 1), ("a", 2), ("b", 1), (None, 1)]),
         ([("a", 3), (None, 2)], [("a", 0), ("b", 0)], [("a", 3), (None, 2)]),
         ([], [(None, 0)], [("a", 3)]),
         ([("b", 4)], [], [("a", 3), ("b", 4)]),
+        ([], [("a", 0)], [("b", 4)]),
+        ([("c", 5)], [], [("b", 4), ("c", 5)]),
     ]
     for rows, deleted, expected in steps:
         with store.transaction("step") as transaction:
             transaction.upsert("table", pairs(spark, *rows), ["key"], delete=pairs(spark, *deleted))
         assert_same_rows(store.read("table"), expected)
-    assert len(store.unused_folders()) == 3
+    assert len(list((tmp_path / "table").iterdir())) - len(store.unused_folders()) == 2
+
+
+def test_appended_partitions_survive_folds(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "FOLDERS_PER_FOLD", 2)
+    store, rows = TableStore(spark, tmp_path), [("a", 1), (None, 2)]
+    for _ in range(5):
+        with store.transaction("step") as transaction:
+            assert_same_rows(transaction.append("table", pairs(spark, *rows), ["key"]), rows)
+    assert_same_rows(store.read("table"), rows * 5)
+    assert len(store.read("table").inputFiles()) == 4
 
 
 def test_a_second_writer_is_refused(spark, tmp_path):
