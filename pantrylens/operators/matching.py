@@ -66,8 +66,9 @@ def match_with_capacity(customers: DataFrame, suppliers: DataFrame, headroom: in
             F.count_if("moved"),
             F.count_if("unserved"),
         )
-        if unserved:
-            options = lists.save(_extended(options, seats.where("unserved"), suppliers))
+        longer = _extended(options, seats, suppliers, supplier_count) if unserved else None
+        if longer is not None:
+            options = lists.save(longer)
         elif not moved:
             return seats.where("occupied").select("customer_id", "supplier_id", "miles")
 
@@ -83,12 +84,18 @@ def _options(seats: DataFrame, suppliers: DataFrame, sites: int) -> DataFrame:
     )
 
 
-def _extended(options: DataFrame, unserved: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """The options, with longer lists for the places of ``unserved`` seats."""
+def _extended(
+    options: DataFrame, seats: DataFrame, suppliers: DataFrame, supplier_count: int
+) -> DataFrame | None:
+    """The options with longer lists where a seat got no offer; None if those are complete."""
+    unserved = seats.where("unserved")
     places = unserved.select("city_id").distinct()
-    (sites,) = options.join(places, "city_id", "left_semi").agg(F.max("sites")).first()
+    short = options.join(places, "city_id", "left_semi")
+    fewest, most = short.agg(F.min("sites"), F.max("sites")).first()
+    if fewest >= supplier_count:
+        return None
     kept = options.join(places, "city_id", "left_anti")
-    return kept.unionByName(_options(unserved, suppliers, sites * GROWTH))
+    return kept.unionByName(_options(unserved, suppliers, min(most * GROWTH, supplier_count)))
 
 
 def _with_room(options: DataFrame, seats: DataFrame, capacity: int) -> DataFrame:

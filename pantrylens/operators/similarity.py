@@ -19,6 +19,7 @@ SIGNATURE_WIDTHS = {8: 4, 20: 3, 80: 2}
 # In the approximate search, this many of the commonest starts are split into parts of this size.
 CROWDED_STARTS = 10_000
 WORDS_PER_VOLUME = 16_384
+_SAMPLES_PER_VOLUME = 16
 
 
 def distinct_sets(members: DataFrame) -> DataFrame:
@@ -92,9 +93,9 @@ def likely_neighbours(sets: DataFrame, orders: int, reach: int, seed: int) -> Da
 def _in_volumes(words: DataFrame) -> DataFrame:
     """Deal the words of the commonest starts, as found in a sample, into several volumes."""
     crowded = (
-        words.where(F.pmod(F.xxhash64("id"), F.lit(WORDS_PER_VOLUME // 16)) == 0)
+        words.where(F.pmod(F.xxhash64("id"), F.lit(WORDS_PER_VOLUME // _SAMPLES_PER_VOLUME)) == 0)
         .groupBy("start")
-        .agg(F.ceil(F.count("*") / 16).alias("volumes"))
+        .agg(F.ceil(F.count("*") / _SAMPLES_PER_VOLUME).alias("volumes"))
         .where("volumes > 1")
         .orderBy(F.desc("volumes"), "start")
         .limit(CROWDED_STARTS)

@@ -8,7 +8,7 @@ the application ends.
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from pantrylens.sources.files import Location
 
@@ -57,13 +57,10 @@ class Snapshots:
         return df.sparkSession.read.schema(df.schema).parquet(folder.path)
 
     def save_and_measure(self, df: DataFrame, *measures: Column) -> tuple:
-        """The saved state, then aggregates taken while it was written. Null ones are given as 0."""
-        observation = Observation()
-        names = [f"measure_{i}" for i in range(len(measures))]
-        named = [measure.alias(name) for name, measure in zip(names, measures)]
-        saved = self.save(df.observe(observation, *named))
-        observed = observation.get
-        return saved, *[observed[name] or 0 for name in names]
+        """The saved state, then the value of each aggregate over it. Nulls are given as 0."""
+        saved = self.save(df)
+        (values,) = saved.agg(*measures).collect()
+        return saved, *[value or 0 for value in values]
 
 
 class _OwnFolder(Location):

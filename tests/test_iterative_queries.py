@@ -56,6 +56,16 @@ def test_crowded_places_share_equally_distant_suppliers_by_customer_id(spark, tm
     assert_same_rows(result, greedy_assignment(source, headroom=2))
 
 
+def test_a_spare_address_does_not_wait_for_room_that_cannot_come(spark, tmp_path):
+    source = write_source(
+        tmp_path,
+        us_cities=[(1, "NEAR", "S", 0.0, 0.0), (2, "FAR", "S", 0.0, 1.0)],
+        customer_address=[(1, "NEAR", "S"), (1, "FAR", "S")],
+        supplier_info=[(9, None, "NEAR", "S")],
+    )
+    assert_same_rows(delivery.capacity_limited_assignment(spark, source, headroom=1), [(1, 9, 0.0)])
+
+
 @pytest.mark.parametrize(("sites", "reach"), [(2, 30), (10, 30), (10, 36)])
 def test_new_supplier_sites(spark, messy, sites, reach):
     suppliers = ask(messy, "SELECT lat, lon FROM located_suppliers")

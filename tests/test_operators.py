@@ -98,6 +98,20 @@ def test_copies_survive_collapsing_and_expanding(spark, monkeypatch):
     )
 
 
+def test_a_hot_key_is_split_when_it_is_joined_to_its_own_count(spark):
+    rows = spark.range(30_000, numPartitions=8).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    }
+    with spark_settings(spark, as_if_large):
+        counted = relational.attach_count(rows, rows, ["key"], "n")
+        found = rows_of(counted.select("id", "n", F.spark_partition_id()))
+    assert len({task for _, n, task in found if n == 10_000}) > 2
+
+
 def test_a_tiled_join_gives_each_pair_once_and_spreads_a_large_key(spark, monkeypatch):
     monkeypatch.setattr(relational, "ROWS_PER_TILE", 3)
     rows = [(i, "hot", 40) for i in range(40)] + [(99, "cold", 1)]
