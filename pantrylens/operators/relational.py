@@ -58,10 +58,10 @@ def region_filter(
     df: DataFrame, state: str, city: str, regions: Mapping[str, Iterable[str]]
 ) -> DataFrame:
     """The rows whose city is listed under their state. The list is matched literally."""
-    listed = F.lit(False)
+    wanted = F.lit(False)
     for code, cities in regions.items():
-        listed |= (F.col(state) == code) & F.col(city).isin(listed(cities))
-    return df.where(listed)
+        wanted |= (F.col(state) == code) & F.col(city).isin(listed(cities))
+    return df.where(wanted)
 
 
 def attach_count(df: DataFrame, facts: DataFrame, keys: Sequence[str], name: str) -> DataFrame:

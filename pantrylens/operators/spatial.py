@@ -6,10 +6,9 @@ decides among the sites found there. Cubes have no special cases at the poles or
 
 Both inputs have ``lat`` and ``lon`` and no other column name in common; rows without coordinates
 take no part. Results call a site's coordinates ``site_lat`` and ``site_lon`` and add ``miles``.
-Pass places rather than people: all rows at one point share a cube, and share the answer too.
+Pass places rather than people, since all rows at one point have the same answer.
 
-The joins name their strategy. Spark estimates an exploded table at its size before the explosion
-and would otherwise broadcast it.
+Sites are saved first, so that their real size decides whether their index is broadcast or shuffled.
 """
 
 from collections.abc import Sequence
@@ -36,9 +35,10 @@ def pairs_within(
 ) -> DataFrame:
     """Every pair of a point and a site that are at most ``miles`` apart."""
     reach = F.lit(earth.chord(miles) + MARGIN)
-    searches = _on_sphere(points).withColumns({"_reach": reach, "_edge": reach})
-    index = spread(_in_cubes(_on_sphere(sites).withColumn("_edge", reach)), *_CUBE)
-    return _search(searches, index.hint("shuffle_hash"), earth).where(F.col("miles") <= miles)
+    sites = materialize(sites, "sites")
+    searches = _on_sphere(_spread(points)).withColumns({"_reach": reach, "_edge": reach})
+    index = _in_cubes(_on_sphere(sites).withColumn("_edge", reach))
+    return _search(searches, broadcast_if_small(index, sites), earth).where(F.col("miles") <= miles)
 
 
 def nearest_join(
@@ -142,13 +142,12 @@ def _bounded_search(
         .where(f"_sites >= {k:d} OR _edge = {CUBE_EDGES[-1]!r}D")
     )
 
-    labels = [name for name in points.columns if name not in ("lat", "lon")]
     corner = " + ".join(
         f"pow(greatest({axis} - {axis}_min, {axis}_max - {axis}), 2)" for axis in _AXES
     )
     fitting_edge = f"greatest(pow(2, ceil(log2(_reach))), {CUBE_EDGES[0]!r}D)"
     searches = (
-        _in_cubes(_on_sphere(spread(points, *labels)).withColumn("_edge", every_edge))
+        _in_cubes(_on_sphere(_spread(points)).withColumn("_edge", every_edge))
         .join(broadcast_if_small(boxes, sites, len(CUBE_EDGES)), _CUBE)
         .groupBy(*points.columns)
         .agg(F.expr(f"sqrt(min({corner})) + {MARGIN!r}D AS _reach"))
@@ -172,6 +171,11 @@ def _search(searches: DataFrame, index: DataFrame, earth: Earth) -> DataFrame:
     return _measured(pairs, earth)
 
 
+def _spread(points: DataFrame) -> DataFrame:
+    """Deal points out by their labels, so that a dense area is shared by all tasks."""
+    return spread(points, *[name for name in points.columns if name not in ("lat", "lon")])
+
+
 def _located(points: DataFrame) -> DataFrame:
     return points.where("lat IS NOT NULL AND lon IS NOT NULL")
 
