@@ -2,7 +2,7 @@
 
 The result is that of going through all pairs by distance, customer id and supplier id, and
 accepting each whose customer is still free and whose supplier has room. It is found without
-listing the pairs.
+listing the pairs. Here a place is a point with customers, and a site is a point with suppliers.
 
 Customers at one place agree on the order of the suppliers, and suppliers agree on the order of
 those customers. So each place is a queue that is poured, in id order, into the room that closer
@@ -15,87 +15,116 @@ place overflows into any number of suppliers in a single pass.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pantrylens.operators.relational import top_k_per_group
+from pantrylens.operators.relational import broadcast_if_small, top_k_per_group
 from pantrylens.operators.sequences import scan
 from pantrylens.operators.spatial import nearest_join
-from pantrylens.sources.scratch import Snapshots
+from pantrylens.sources.scratch import Snapshots, materialize
 
-# A place first knows the suppliers of this many nearest sites, and this many times more whenever
-# its queue runs past the last of them.
+# A place first knows this many nearest sites, and this many times more whenever its queue runs past
+# the last of them.
 FIRST_SITES = 4
 GROWTH = 16
 
-_PLACE = ["city_id", "lat", "lon"]
+_PLACE = ["place", "lat", "lon"]
 _OFFER = ["miles", "supplier_id"]
 
 
 def match_with_capacity(customers: DataFrame, suppliers: DataFrame, headroom: int) -> DataFrame:
     """``customer_id``, ``supplier_id`` and ``miles``; no rows without suppliers.
 
-    Both inputs have their id, ``city_id``, ``lat`` and ``lon``, with one row per supplier. Capacity
+    Both inputs have their id, ``lat`` and ``lon``, with one row per supplier. A supplier's capacity
     is ``headroom`` times the customers per supplier, rounded up.
     """
     if headroom < 1:
         raise ValueError("With a headroom below 1, some customers would get no supplier")
-    suppliers, supplier_count = Snapshots("suppliers").save_and_measure(suppliers, F.count("*"))
-    # Bands are equal stretches of the queues, within which seats can be counted side by side.
-    seats = (
-        customers.select("customer_id", *_PLACE)
-        .distinct()
-        .repartitionByRange("city_id", "customer_id")
-        .selectExpr(
-            "*",
-            "spark_partition_id() AS band",
-            "true AS occupied",
-            "double(NULL) AS miles",
-            "bigint(NULL) AS supplier_id",
-            "true AS unserved",
-        )
+    suppliers, supplier_count = _lined_up(suppliers, "site", "supplier_id")
+    seats, customer_count = _lined_up(customers, "place", "customer_id")
+    seats = seats.selectExpr(
+        "*",
+        "true AS occupied",
+        "double(NULL) AS miles",
+        "bigint(NULL) AS supplier_id",
+        "string(NULL) AS site",
     )
-    states, lists = Snapshots("seats"), Snapshots("options")
-    seats = states.save(seats)
-    customer_count = seats.select("customer_id").distinct().count()
     if not supplier_count or not customer_count:
         return seats.select("customer_id", "supplier_id", "miles").limit(0)
     capacity = -(-headroom * customer_count // supplier_count)
+    numbered = scan(suppliers, ["site"], F.col("band"), ["supplier_id"], running={"nth": F.lit(1)})
+    suppliers = materialize(numbered, "suppliers")
 
-    options = lists.save(_options(seats, suppliers, FIRST_SITES))
+    states, lists = Snapshots("seats"), Snapshots("site-lists")
+    sites = lists.save(_nearest_sites(seats, suppliers, FIRST_SITES))
     while True:
+        options = _with_room(_options(sites, seats, suppliers, capacity), seats, capacity)
         seats, moved, unserved = states.save_and_measure(
-            _pour(seats, _with_room(options, seats, capacity), capacity),
-            F.count_if("moved"),
-            F.count_if("unserved"),
+            _pour(seats, options, capacity), F.count_if("moved"), F.count_if("unserved")
         )
-        longer = _extended(options, seats, suppliers, supplier_count) if unserved else None
+        longer = _extended(sites, seats, suppliers, supplier_count) if unserved else None
         if longer is not None:
-            options = lists.save(longer)
+            sites = lists.save(longer)
         elif not moved:
             return seats.where("occupied").select("customer_id", "supplier_id", "miles")
 
 
-def _options(seats: DataFrame, suppliers: DataFrame, sites: int) -> DataFrame:
-    """For each place with a seat, the suppliers at its nearest ``sites`` and at any as near."""
-    suppliers = suppliers.selectExpr("supplier_id", "struct(lat, lon) AS site", "lat", "lon")
-    places, points = seats.select(*_PLACE).distinct(), suppliers.drop("supplier_id").distinct()
+def _lined_up(located: DataFrame, point: str, id_column: str) -> tuple[DataFrame, int]:
+    """Each id once per ``point`` at which it lies, and the number of different ids.
+
+    A ``band`` is one of equal stretches of the points' id order, which can be counted side by side.
+    """
+    rows = (
+        located.select(id_column, "lat", "lon")
+        .distinct()
+        .withColumn(point, F.expr("concat(lat, ' ', lon)"))
+        .repartitionByRange(point, id_column)
+        .withColumn("band", F.spark_partition_id())
+    )
+    return Snapshots(point).save_and_measure(rows, F.count_distinct(id_column))
+
+
+def _nearest_sites(seats: DataFrame, suppliers: DataFrame, length: int) -> DataFrame:
+    """For each place with ``seats``, its ``length`` nearest sites and any that are as near."""
+    places = seats.groupBy(*_PLACE).agg(F.count("*").alias("seats"))
+    sites = suppliers.groupBy("site", "lat", "lon").agg(F.count("*").alias("suppliers"))
     return (
-        nearest_join(places, points, ["city_id"], "site", sites, ties=True)
-        .join(suppliers, "site")
-        .select("city_id", *_OFFER, F.lit(sites).alias("sites"))
+        nearest_join(places, sites, ["place", "seats"], "site", length, ties=True)
+        .join(sites, "site")
+        .select("place", "seats", "site", "suppliers", "miles", F.lit(length).alias("length"))
     )
 
 
 def _extended(
-    options: DataFrame, seats: DataFrame, suppliers: DataFrame, supplier_count: int
+    sites: DataFrame, seats: DataFrame, suppliers: DataFrame, supplier_count: int
 ) -> DataFrame | None:
-    """The options with longer lists where a seat got no offer; None if those are complete."""
-    unserved = seats.where("unserved")
-    places = unserved.select("city_id").distinct()
-    short = options.join(places, "city_id", "left_semi")
-    fewest, most = short.agg(F.min("sites"), F.max("sites")).first()
-    if fewest >= supplier_count:
+    """The lists of sites, longer where a seat got no offer; None if those lists are complete."""
+    places = seats.where("unserved").select("place").distinct()
+    short = sites.join(places, "place", "left_semi")
+    shortest, longest = short.agg(F.min("length"), F.max("length")).first()
+    if shortest >= supplier_count:
         return None
-    kept = options.join(places, "city_id", "left_anti")
-    return kept.unionByName(_options(unserved, suppliers, min(most * GROWTH, supplier_count)))
+    length = min(longest * GROWTH, supplier_count)
+    longer = _nearest_sites(seats.join(places, "place", "left_semi"), suppliers, length)
+    return sites.join(places, "place", "left_anti").unionByName(longer)
+
+
+def _options(sites: DataFrame, seats: DataFrame, suppliers: DataFrame, capacity: int) -> DataFrame:
+    """The suppliers of each listed site that the place's queue can get to.
+
+    A site's suppliers fill up in id order, so the customers who come to it from closer by use up
+    the first few, and ``spill`` into the next one.
+    """
+    flows = seats.where("occupied").groupBy("place", "site").count()
+    flow = F.sum(F.zeroifnull("count"))
+    return (
+        sites.join(flows, ["place", "site"], "left")
+        .withColumn("as_close", flow.over(Window.partitionBy("site").orderBy("miles")))
+        .withColumn("closer", F.col("as_close") - flow.over(Window.partitionBy("site", "miles")))
+        .withColumn("first", F.expr(f"closer DIV {capacity} + 1"))
+        .withColumn("last", F.expr(f"least((as_close + seats) DIV {capacity} + 1, suppliers)"))
+        .where("first <= last")
+        .withColumn("nth", F.explode(F.sequence("first", "last")))
+        .join(broadcast_if_small(suppliers, bound=suppliers), ["site", "nth"])
+        .selectExpr("place", "site", *_OFFER, f"closer - (nth - 1) * {capacity} AS spill")
+    )
 
 
 def _with_room(options: DataFrame, seats: DataFrame, capacity: int) -> DataFrame:
@@ -104,50 +133,50 @@ def _with_room(options: DataFrame, seats: DataFrame, capacity: int) -> DataFrame
     Closer customers always take room. Equally distant ones do only if their id is below that of
     the place's first customer who had to settle for a worse offer.
     """
-    outcomes = seats.groupBy("city_id", *_OFFER).agg(F.min("customer_id").alias("customer_id"))
+    outcomes = seats.groupBy("place", *_OFFER).agg(F.min("customer_id").alias("customer_id"))
     # An option sorts ahead of the outcome that equals it, so it sees only the worse ones.
-    worst_first = Window.partitionBy("city_id").orderBy(
+    worst_first = Window.partitionBy("place").orderBy(
         *map(F.desc_nulls_first, [*_OFFER, "customer_id"])
     )
     claims = (
         options.unionByName(outcomes, allowMissingColumns=True)
         .withColumn("customer_id", F.min("customer_id").over(worst_first))
-        .where("sites IS NOT NULL")
+        .where("site IS NOT NULL")
     )
     accepted = top_k_per_group(
         seats.where("occupied AND supplier_id IS NOT NULL"),
         ["supplier_id"],
         ["miles", "customer_id"],
         capacity,
-    ).select("city_id", *_OFFER, "customer_id", "occupied")
+    ).select("place", *_OFFER, "customer_id", "occupied")
 
     def accepted_ahead(*keys: str) -> Column:
         order = ["miles", F.asc_nulls_last("customer_id")]
         return F.count("occupied").over(Window.partitionBy(*keys).orderBy(*order))
 
-    taken = accepted_ahead("supplier_id") - accepted_ahead("supplier_id", "city_id")
+    taken = accepted_ahead("supplier_id") - accepted_ahead("supplier_id", "place")
     return (
         claims.unionByName(accepted, allowMissingColumns=True)
-        .withColumn("room", capacity - taken)
-        .where("sites IS NOT NULL AND room > 0")
+        .withColumn("room", capacity - F.greatest(taken, "spill"))
+        .where("site IS NOT NULL AND room > 0")
     )
 
 
 def _pour(seats: DataFrame, options: DataFrame, capacity: int) -> DataFrame:
     """Offer each seat the room at its position in the queue, and let customers take their best."""
-    nearest_first = Window.partitionBy("city_id").orderBy(*_OFFER)
+    nearest_first = Window.partitionBy("place").orderBy(*_OFFER)
     # An option spans at most two blocks of positions, which makes the range lookup an equi-join.
     spans = options.withColumn("until", F.sum("room").over(nearest_first)).selectExpr(
-        "city_id AS place",
-        "struct(miles, supplier_id, city_id) AS offer",
+        "place AS queue",
+        "struct(miles, supplier_id, site, place) AS offer",
         "until - room AS since",
         "until",
         f"explode(sequence((until - room) DIV {capacity}, (until - 1) DIV {capacity})) AS block",
     )
     counted = {"count": F.col("occupied").cast("long")}
-    queues = scan(seats, ["city_id"], F.col("band"), ["customer_id"], running=counted)
+    queues = scan(seats, ["place"], F.col("band"), ["customer_id"], running=counted)
     inside = (
-        f"place = city_id AND block = position DIV {capacity}"
+        f"queue = place AND block = position DIV {capacity}"
         " AND position >= since AND position < until"
     )
     return (
@@ -162,6 +191,7 @@ def _pour(seats: DataFrame, options: DataFrame, capacity: int) -> DataFrame:
             "chosen AS occupied",
             "best.miles",
             "best.supplier_id",
+            "best.site",
             "offer IS NULL AS unserved",
             "chosen != occupied OR NOT best.supplier_id <=> supplier_id AS moved",
         )

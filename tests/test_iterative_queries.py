@@ -3,10 +3,12 @@
 import math
 import random
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
+from pantrylens.operators import matching
 from pantrylens.plans import activity, delivery
 from pantrylens.specification import specification
 from tests.support import (
@@ -56,6 +58,20 @@ def test_crowded_places_share_equally_distant_suppliers_by_customer_id(spark, tm
     assert_same_rows(result, greedy_assignment(source, headroom=2))
 
 
+def test_many_places_fill_one_large_site_in_few_passes(spark, tmp_path, monkeypatch):
+    source = write_source(
+        tmp_path,
+        us_cities=[(i, f"TOWN {i}", "S", i / 10, 0.0) for i in range(200)],
+        customer_address=[(i, f"TOWN {i % 200}", "S") for i in range(300)],
+        supplier_info=[(i, None, "TOWN 0", "S") for i in range(150)],
+    )
+    pour = Mock(wraps=matching._pour)
+    monkeypatch.setattr(matching, "_pour", pour)
+    result = delivery.capacity_limited_assignment(spark, source)
+    assert_same_rows(result, greedy_assignment(source, headroom=3))
+    assert pour.call_count == 3
+
+
 def test_a_spare_address_does_not_wait_for_room_that_cannot_come(spark, tmp_path):
     source = write_source(
         tmp_path,
