@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from pantrylens.functions.payload import VIEW, with_payload
 from pantrylens.functions.timestamps import seconds_between, week_start
 from pantrylens.operators.pruning import within_dates
+from pantrylens.operators.relational import collapse_copies
 from pantrylens.operators.sessions import (
     funnel_gaps,
     funnel_spans,
+    leading_item,
     merge_marks,
     session_marks,
-    top_item,
 )
 from pantrylens.plans.entities import EVENT
 from pantrylens.sources.scratch import Snapshots
@@ -59,9 +60,8 @@ def merge_batch(rows: DataFrame, store: TableStore, transaction: Transaction) ->
 
 
 def _parsed(log: DataFrame, *kept: str) -> DataFrame:
-    return with_payload(log, "event", "recipe_id").select(
-        *EVENT, "event", "recipe_id", *kept, F.to_date("event_timestamp").alias("activity_date")
-    )
+    events = with_payload(log, "event", "recipe_id").select(*EVENT, "event", "recipe_id", *kept)
+    return collapse_copies(events).withColumn("activity_date", F.to_date("event_timestamp"))
 
 
 def _stage_new_rows(log: DataFrame, store: TableStore) -> None:
@@ -137,7 +137,9 @@ def _shares(marks: DataFrame, events: DataFrame, sign: int) -> list[DataFrame]:
 
 def _leaders(events: DataFrame) -> DataFrame:
     """Each day's top recipe, as a value that sorts ahead of any that led with fewer views."""
-    return top_item(_dated_views(events), "activity_date", "recipe_id").selectExpr(
+    views = _dated_views(events).groupBy("activity_date", "recipe_id")
+    counts = views.agg(F.sum("copies").alias("count"))
+    return leading_item(counts, "activity_date", "recipe_id").selectExpr(
         "activity_date",
         "struct(-count AS deficit, recipe_id IS NULL AS unnamed, recipe_id) AS leader",
     )

@@ -28,7 +28,7 @@ def customer_taste_segments(
     tables = Tables(spark, source)
     customers, count = Snapshots("tastes").save_and_measure(liked_tags(tables), F.count("*"))
     if count:
-        # The survey offers a fixed list of tags, which are the model's dimensions.
+        # Customers choose from a fixed list of tags, which are the model's dimensions.
         offered = sorted(row.tag for row in offered_tags(tables).select("tag").distinct().collect())
         counter = CountVectorizerModel.from_vocabulary(offered, "liked", "counts")
         scaler = Normalizer(inputCol="counts", outputCol="features")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pantrylens.functions.payload import SEARCH, VIEW
 from pantrylens.functions.timestamps import seconds_between, time_slot
-from pantrylens.operators.relational import collapse_copies, top_k_per_group
+from pantrylens.operators.relational import top_k_per_group
 from pantrylens.operators.sequences import SLICE_SECONDS, event_key
 
 # A session's events are dealt by time into this many lanes, which salts joins on the session.
@@ -85,7 +85,7 @@ def funnel_gaps(spans: DataFrame, events: DataFrame) -> DataFrame:
 
     That ``gap`` is the number of rows from the earlier step up to the later one, negative if the
     to-step came first, so it is counted in a join and the session is never numbered. ``gap_date``
-    is the date of the to-step.
+    is the date of the to-step. Each of the ``events`` stands for its number of ``copies``.
     """
     first, last = time_slot("span_start", SLICE_SECONDS), time_slot("span_end", SLICE_SECONDS)
     dated = F.sequence(first, F.least(last, first + (LANES - 1)))
@@ -94,7 +94,7 @@ def funnel_gaps(spans: DataFrame, events: DataFrame) -> DataFrame:
     stretches = spans.withColumn("_slice", F.explode(slices)).withColumn(
         "_lane", _lane(F.col("_slice"))
     )
-    rows = collapse_copies(events.select("session_id", "event_timestamp", "event_id")).select(
+    rows = events.select(
         "session_id",
         "copies",
         _lane(time_slot("event_timestamp", SLICE_SECONDS)).alias("_lane"),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pantrylens.functions.payload import PAYLOAD, SEARCH, VIEW, may_mention, with_payload
+from pantrylens.operators.relational import collapse_copies
 from pantrylens.operators.sessions import (
     daily_sessions,
     funnel_gaps,
@@ -11,7 +12,7 @@ from pantrylens.operators.sessions import (
     session_marks,
     top_item,
 )
-from pantrylens.plans.entities import dated, named_events
+from pantrylens.plans.entities import EVENT, dated, named_events
 from pantrylens.sources.tables import Source, read_table
 
 
@@ -49,7 +50,7 @@ def daily_funnel_gap(log: DataFrame, from_event: str = SEARCH, to_event: str = V
     steps_only = log.withColumn(PAYLOAD, F.when(may_mention(from_event, to_event), F.col(PAYLOAD)))
     marks = session_marks(with_payload(steps_only, "event"), from_event, to_event)
     return (
-        funnel_gaps(funnel_spans(marks), log)
+        funnel_gaps(funnel_spans(marks), collapse_copies(log.select(*EVENT)))
         .groupBy(F.col("gap_date").alias("activity_date"))
         .agg(F.avg("gap").alias("avg_search_count"))
     )

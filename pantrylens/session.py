@@ -8,11 +8,6 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the next stage a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streams remember every event id, which would outgrow a state store on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Loops and micro-batches run the same generated code again, more of it than the default keeps.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column makes plans several times slower to build.

@@ -1,6 +1,7 @@
 """Running a stream of the event log into tables, exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,14 @@ from pantrylens.sources.tables import Folder, stream_table
 
 Merge = Callable[[DataFrame, TableStore, Transaction], None]
 
+# State without a watermark would outgrow the heap, so by default it is kept on disk.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -64,8 +73,9 @@ class StreamJob:
         """Run all sinks until they end. If one fails, stop the others and raise its error."""
         queries = []
         try:
-            for sink in self._sinks:
-                queries.append(sink.start())
+            with _by_default(self.store.spark, STATE_SETTINGS):
+                for sink in self._sinks:
+                    queries.append(sink.start())
             while not all([query.awaitTermination(1) for query in queries]):
                 pass
         finally:
@@ -77,3 +87,16 @@ class StreamJob:
     def _add_sink(self, table: str, writer: DataStreamWriter) -> None:
         checkpoint = f"{self.store.root}/_streams/{table}"
         self._sinks.append(writer.option("checkpointLocation", checkpoint).trigger(**self._trigger))
+
+
+@contextmanager
+def _by_default(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply the settings that the session lacks. A stream copies them when it starts."""
+    lacking = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in lacking:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in lacking:
+            spark.conf.unset(key)
