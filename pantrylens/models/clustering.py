@@ -14,8 +14,6 @@ from pantrylens.plans.entities import address_places, liked_tags, offered_tags
 from pantrylens.sources.scratch import Snapshots, materialize
 from pantrylens.sources.tables import Source, Tables
 
-_POINTS_PER_PARTITION = 50_000
-
 
 def customer_taste_segments(
     spark: SparkSession, source: Source, *, segments: int = 12, seed: int = 0
@@ -97,5 +95,6 @@ def delivery_territories(
 
 def _fit(points: DataFrame, key: str, count: int, kmeans: KMeans) -> KMeansModel:
     """Seeding samples by position, so the points get a layout that depends on nothing but them."""
-    layout = points.repartition(math.ceil(count / _POINTS_PER_PARTITION), key)
+    # A dozen partitions for 100,000 points, a thousand for a billion.
+    layout = points.repartition(math.ceil(math.sqrt(count) / 30), key)
     return kmeans.setMaxIter(30).fit(layout.sortWithinPartitions(key))

@@ -12,6 +12,9 @@ from pantrylens.operators.relational import total
 from pantrylens.sources.scratch import materialize
 from pantrylens.sources.tables import Source, Tables
 
+# How much a weekday's total differs between ordinary weeks, apart from counting noise.
+USUAL_SWING = 0.15
+
 
 def state_traffic_forecast(
     spark: SparkSession, source: Source, *, cutoff: str = DEFAULT_CUTOFF, history_weeks: int = 8
@@ -72,6 +75,10 @@ def _next_week(history: dict[int, int]) -> list[float]:
     if days < 7:
         return [sum(history.values()) / days] * 7
     weeks = np.array([history.get(day, 0) for day in range(-7 * (days // 7), 0)]).reshape(-1, 7)
+    # A campaign, an outage or a wrong clock may move a day only so far from its weekday's median.
+    usual = np.median(weeks, axis=0)
+    leeway = USUAL_SWING * usual + 3 * np.sqrt(usual + 1)
+    weeks = weeks.clip(usual - leeway, usual + leeway)
     totals = weeks.sum(axis=1)
     level = totals.mean()
     # A line through fewer than four weeks follows noise more than growth.

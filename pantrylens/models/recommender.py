@@ -21,8 +21,8 @@ _ANY = ""
 # The weight of taste against popularity.
 TASTE_WEIGHT = 10
 
-# Imagined pairs of views without a return, which keep a rare tag from looking loyal by luck.
-LOYALTY_PRIOR = 50
+# Imagined views without a return, which keep a rare tag from looking loyal by luck.
+LOYALTY_PRIOR = 10
 
 # Equally popular recipes are ranked in this many slices.
 _TIE_SLICES = 256
@@ -78,12 +78,13 @@ def _profiles(tagged: DataFrame, views: int, tastes: int) -> DataFrame:
     counts = counts.join(totals, "customer_id")
 
     # Loyalty is how far beyond chance another recipe of the same customer carries the tag too.
+    # Every view has the same say, or one very active account would decide it alone.
     tags = (
         counts.groupBy("tag")
         .agg(
             F.expr(f"sum(seen) / {max(views, 1)} AS share"),
-            F.expr("sum(seen * (seen - 1D)) AS returns"),
-            F.expr(f"sum(seen * (all_seen - 1D)) + {LOYALTY_PRIOR} AS chances"),
+            F.expr("sum(seen * try_divide(seen - 1, all_seen - 1)) AS returns"),
+            F.expr(f"sum(IF(all_seen > 1, seen, 0)) + {LOYALTY_PRIOR} AS chances"),
         )
         .selectExpr(
             "tag",

@@ -132,18 +132,31 @@ def visits_by_inactivity(
 def peak_concurrent_sessions(spark: SparkSession, source: Source) -> DataFrame:
     """Find each day's highest number of sessions open at the start of one, for capacity planning.
 
-    A session is open from its first to its last timestamp, both included.
+    A session is open from its first to its last timestamp, both included. Each day is a running sum
+    of starts and ends that begins with the sessions carried over its midnight.
     """
     sessions = session_bounds(in_sessions(read_table(spark, source, "website_activity")))
-    # The id puts all starts of an instant ahead of its ends.
+    # Kinds of change, in the order in which those of one instant apply.
+    carried, started, ended = range(3)
+    overnight = (
+        sessions.selectExpr("to_date(session_start) + 1 AS first", "to_date(session_end) AS last")
+        .where("first <= last")
+        .groupBy("first", "last")
+        .count()
+        .selectExpr("explode(sequence(first, last)) AS day", "count")
+        .selectExpr("CAST(day AS timestamp_ntz)", f"{carried}", "count")
+    )
     changes = (
-        sessions.selectExpr("stack(2, session_start, 0L, 1, session_end, 1L, -1)")
+        sessions.selectExpr(f"stack(2, session_start, {started}, 1L, session_end, {ended}, -1L)")
+        .union(overnight)
         .toDF("event_timestamp", "event_id", "step")
         .groupBy("event_timestamp", "event_id")
         .agg(F.sum("step").alias("change"))
+        .withColumn("activity_date", F.to_date("event_timestamp"))
     )
-    starts = scan_events(changes, by=(), running={"open": F.col("change")}).where("change > 0")
-    return starts.groupBy(F.to_date("event_timestamp").alias("activity_date")).agg(
+    counted = scan_events(changes, by=["activity_date"], running={"open": F.col("change")})
+    starts = counted.where(F.col("event_id") == started)
+    return starts.groupBy("activity_date").agg(
         F.sum("change").alias("sessions_started"),
         F.max("open").alias("peak_sessions"),
         F.min_by("event_timestamp", F.struct(-F.col("open"), "event_timestamp")).alias("peak_at"),

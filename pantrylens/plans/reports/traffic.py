@@ -1,4 +1,8 @@
-"""How the website was used, day by day."""
+"""How the website was used, day by day.
+
+Each measure reads only its own columns of the log and aggregates before its first shuffle. The two
+that need payloads parse only those that mention their events.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -32,7 +32,15 @@ class Tables:
 
     def open_all(self) -> dict[str, DataFrame]:
         """Check all nine tables now, so that a job fails before it has written anything."""
-        return {table: self[table] for table in COLUMNS}
+        opened, faults = {}, []
+        for table in COLUMNS:
+            try:
+                opened[table] = self[table]
+            except SchemaError as error:
+                faults.append(str(error))
+        if faults:
+            raise SchemaError("\n".join(faults))
+        return opened
 
     def fingerprint(self) -> str:
         """Text that changes when a source file does. For DataFrames it is new every time."""

@@ -3,19 +3,41 @@
 import math
 import random
 from collections import Counter, defaultdict
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
 
 from pantrylens import models
+from pantrylens.sources.schemas import COLUMNS
 from pantrylens.sources.tables import Tables
-from tests.support import ask, assert_same_rows, event, miles, rows_of, spark_settings, write_source
-
-CUTOFFS = {"messy": "2024-03-12", "sample": "2024-03-18"}
+from tests.support import (
+    ask,
+    assert_same_rows,
+    event,
+    miles,
+    read_rows,
+    rows_of,
+    spark_settings,
+    write_source,
+)
+
+CUTOFFS = {"messy": "2024-03-12", "sample": "2024-03-18", "distorted": "2024-03-18"}
+
+
+@pytest.fixture(scope="module")
+def distorted(sample, tmp_path_factory):
+    """The sample with one account behind a third of all events, and many clocks stuck on a day."""
+    rows = {table: read_rows(sample, table) for table in COLUMNS}
+    stuck = datetime(2024, 3, 6)
+    rows["website_activity"] = [
+        (number, session, customer if number % 3 else -1, at if number % 5 else stuck, *rest)
+        for number, session, customer, at, *rest in rows["website_activity"]
+    ]
+    return write_source(tmp_path_factory.mktemp("distorted"), **rows)
 
 
-@pytest.fixture(params=CUTOFFS)
+@pytest.fixture(params=["messy", "sample"])
 def tables(request):
     return request.param
 
@@ -50,6 +72,7 @@ def without_future(spark, source, cutoff):
     return frames | {"website_activity": history}
 
 
+@pytest.mark.parametrize("tables", CUTOFFS)
 def test_recommendations_are_new_and_beat_popularity(spark, source, tables):
     cutoff = CUTOFFS[tables]
     views = "SELECT customer_id, recipe_id FROM view_rows SEMI JOIN recipe USING (recipe_id)"
@@ -127,6 +150,7 @@ def test_view_predictions_do_not_learn_from_views_after_the_cutoff(spark, tmp_pa
     assert_same_rows(result, [("asked", False, 1 / 3)])
 
 
+@pytest.mark.parametrize("tables", CUTOFFS)
 def test_forecasts_beat_repeating_last_week(spark, source, tables):
     cutoff = date.fromisoformat(CUTOFFS[tables])
     rows = ask(

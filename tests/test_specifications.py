@@ -1,5 +1,6 @@
 """Every query against its SQL statement, and every query on empty tables."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -13,6 +14,9 @@ SPECIFIED = specified_queries()
 # Steps that compare every row with every other, or that hand rows to Python.
 SLOW_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
+# A window that takes all rows to one task.
+UNPARTITIONED_WINDOW = re.compile(r"- Window .*\n(.*- Sort .*\n)?.*- Exchange SinglePartition")
+
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, messy, empty, data_dir):
@@ -27,6 +31,7 @@ def outcomes(request, spark, messy, empty, data_dir):
         else:
             rows_of(result)
         assert not [step for step in SLOW_STEPS if step in plan]
+        assert not UNPARTITIONED_WINDOW.search(plan)
 
     cases = [
         (item.callspec.params["query"], item.callspec.params["tables"])
