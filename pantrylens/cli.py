@@ -68,7 +68,7 @@ def _parser() -> argparse.ArgumentParser:
         add = command.add_argument
         add("--source", required=True, help="folder of the source tables")
         if "target" in signature:
-            add("--target", help="folder in which the job keeps its tables between runs")
+            add("--target", required=True, help="folder in which the job keeps its tables")
         add("--output", help="new folder to write the result to, instead of showing it")
         add("--format", default="parquet", help="file format of the output")
         add("--rows", type=int, default=20, help="how many rows to show")

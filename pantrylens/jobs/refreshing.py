@@ -5,10 +5,9 @@ totals per day. A load takes back what the sessions it touches have added to the
 them again as they now stand. Older events are read only for the dates that this needs.
 """
 
-import json
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pantrylens.functions.payload import VIEW, with_payload
@@ -40,9 +39,9 @@ def refresh_daily_report(
 ) -> DataFrame:
     """Merge the log into the stored daily session report, one load per week of ``received_at``.
 
-    New rows are first stored by load, so the log is parsed once however many loads are due. Each
-    week remembers the latest ``received_at`` that it has taken. A rerun therefore continues with
-    the first unfinished load, and takes only the newer rows of a week that was still open.
+    New rows are first stored by load, so the log is parsed once however many loads are due. A rerun
+    continues with the first unfinished load. If a week has gained rows since it was loaded, those
+    rows become a further load.
     """
     store = TableStore(spark, target)
     _stage_new_rows(read_table(spark, source, "website_activity"), store)
@@ -66,24 +65,32 @@ def _parsed(log: DataFrame, *kept: str) -> DataFrame:
 
 def _stage_new_rows(log: DataFrame, store: TableStore) -> None:
     """Append the rows that no earlier run has taken, as one numbered ``load`` per week."""
-    staged = store.progress("staged") or {"loads": 0, "latest": {}}
-    monday, received = week_start("received_at").cast("string"), F.col("received_at")
-    latest = dict(log.groupBy(monday).agg(F.max(received).cast("string")).collect())
-    due = {week: at for week, at in sorted(latest.items()) if at > staged["latest"].get(week, "")}
+    staged = store.progress("staged") or {"loads": 0, "rows": {}}
+    log, week = log.withColumn("week", week_start("received_at").cast("string")), F.col("week")
+    rows = dict(log.groupBy(week).count().collect())
+    due = sorted(monday for monday in rows if rows[monday] != staged["rows"].get(monday))
     if _EVENTS in store and not due:
         return
 
-    def by_week(values: dict, kind: str) -> Column:
-        return F.from_json(F.lit(json.dumps(values)), "map<string,string>")[monday].cast(kind)
-
-    numbers = {week: number for number, week in enumerate(due, start=staged["loads"])}
-    taken = (received <= by_week(staged["latest"], "timestamp_ntz")).eqNullSafe(True)
-    rows = log.where(~taken & (received <= by_week(due, "timestamp_ntz")))
-    rows = _parsed(rows.withColumn("load", by_week(numbers, "int")), "load")
+    events = _parsed(log.where(week.isin(due)), "week")
+    if staged["rows"].keys() & due:
+        events = _without(events, store.read(_EVENTS).where(week.isin(due)))
+    load = staged["loads"] + F.array_position(F.lit(due).cast("array<string>"), week) - 1
     # An empty log still gets one load, which creates the report.
-    progress = {"loads": staged["loads"] + max(len(due), 1), "latest": staged["latest"] | due}
+    progress = {"loads": staged["loads"] + max(len(due), 1), "rows": staged["rows"] | rows}
     with store.transaction("staged", progress) as transaction:
-        transaction.append(_EVENTS, rows, partition_by=["load", "activity_date"])
+        transaction.append(_EVENTS, events.withColumn("load", load), ["load", "activity_date"])
+
+
+def _without(events: DataFrame, stored: DataFrame) -> DataFrame:
+    """The events with only those of their copies that are not stored yet."""
+    taken = stored.groupBy("event_id").agg(F.sum("copies").alias("taken"))
+    return (
+        events.join(taken, "event_id", "left")
+        .withColumn("copies", F.col("copies") - F.zeroifnull("taken"))
+        .where("copies > 0")
+        .select(*events.columns)
+    )
 
 
 def _merge(
