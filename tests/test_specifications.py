@@ -2,6 +2,7 @@
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -11,6 +12,9 @@ from tests.support import assert_as_specified, rows_of
 
 SPECIFIED = specified_queries()
 
+DOCS = (Path(__file__).parent.parent / "docs" / "queries.md").read_text(encoding="utf-8")
+DOCUMENTED_COLUMNS = dict(re.findall(r"^\| `(\w+)` \| .* \| (.*) \|$", DOCS, re.MULTILINE))
+
 # Steps that compare every row with every other, or that hand rows to Python.
 SLOW_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
@@ -25,6 +29,7 @@ def outcomes(request, spark, messy, empty, data_dir):
 
     def check(query: str, tables: str) -> None:
         result = QUERIES[query](spark, sources[tables])
+        assert ", ".join(result.columns) == DOCUMENTED_COLUMNS[query]
         plan = result._jdf.queryExecution().executedPlan().toString()
         if query in SPECIFIED:
             assert_as_specified(result, query, sources[tables])
@@ -55,5 +60,5 @@ def test_query_without_a_statement_runs(outcomes, query, tables):
     outcomes[query, tables].result()
 
 
-def test_every_statement_belongs_to_a_query():
-    assert set(SPECIFIED) <= set(QUERIES)
+def test_statements_and_docs_name_only_existing_queries():
+    assert set(SPECIFIED) <= set(QUERIES) == set(DOCUMENTED_COLUMNS)
