@@ -31,7 +31,12 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": JVM_OPTIONS,
+            # Thousands of tiny jobs need neither large pages nor a record of them all.
             "spark.buffer.pageSize": "1m",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "20",
+            "spark.ui.retainedJobs": "100",
+            "spark.ui.retainedStages": "100",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             # Test events cross this zone's change to daylight saving time, which must not matter.
             "spark.sql.session.timeZone": "America/Chicago",
