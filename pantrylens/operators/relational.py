@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pantrylens.functions import ColumnOrName, as_column, computed_once
 from pantrylens.functions.text import listed
+from pantrylens.session import shuffle_partitions
 
 # The most copies of one row that a single task writes.
 COPIES_PER_TASK = 100_000
@@ -144,7 +145,7 @@ def spread(df: DataFrame, *keys: ColumnOrName) -> DataFrame:
 
     Partitions are sized by the bytes that go into a step, not by the work that comes of them.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return df.repartition(shuffle_partitions(df.sparkSession), *keys)
 
 
 def collapse_copies(df: DataFrame) -> DataFrame:

@@ -1,9 +1,16 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
+import io
+import threading
+import weakref
+import zipfile
 from collections.abc import Mapping
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from pantrylens.sources.scratch import share_file
+
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the next stage a shuffle.
@@ -16,6 +23,10 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_PACKAGE = Path(__file__).parent
+_supplied_contexts: weakref.WeakSet = weakref.WeakSet()
+_supplying = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -25,3 +36,25 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this package, whether or not it is installed there.
+
+    Nothing is sent if the package was itself imported from an archive given to ``--py-files``.
+    """
+    context = spark.sparkContext
+    with _supplying:
+        if context in _supplied_contexts or not _PACKAGE.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+            for module in sorted(_PACKAGE.rglob("*.py")):
+                archive.write(module, module.relative_to(_PACKAGE.parent))
+        context.addPyFile(share_file(spark, "pantrylens-modules.zip", content.getvalue()))
+        _supplied_contexts.add(context)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

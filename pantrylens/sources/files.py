@@ -29,11 +29,15 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        """Create the file as UTF-8."""
+        self.create(text.encode())
+
+    def create(self, content: bytes) -> None:
         """Create the file so that it appears whole or not at all, by renaming a draft to it."""
         draft = Location(self._spark, f"{self.path}.{uuid.uuid4().hex}")._handle
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._system.exists(self._handle) or not self._system.rename(draft, self._handle):

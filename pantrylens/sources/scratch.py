@@ -30,6 +30,33 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return Snapshots(label).save(df)
 
 
+def share_file(spark: SparkSession, name: str, content: bytes) -> str:
+    """Put a file where every executor can read it, and return its path."""
+    path = f"{_OwnFolder(spark, 'files').path}/{name}"
+    Location(spark, path).create(content)
+    return path
+
+
+class Workspace:
+    """The intermediate tables of one job. They are discarded when the ``with`` block ends."""
+
+    def __init__(self):
+        self._folders: list[_OwnFolder] = []
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        for folder in self._folders:
+            folder.remove()
+
+    def save(self, df: DataFrame, label: str, **options: str) -> DataFrame:
+        """Write a table, with any options of the Parquet writer, and return it as read back."""
+        folder = _OwnFolder(df.sparkSession, label)
+        self._folders.append(folder)
+        return folder.fill(df, **options)
+
+
 class Snapshots:
     """The successive states of a loop. Saving a state discards the one saved before it.
 
@@ -50,11 +77,11 @@ class Snapshots:
     def save(self, df: DataFrame) -> DataFrame:
         """Write the state and return it as read back."""
         folder = _OwnFolder(df.sparkSession, self._label)
-        df.write.parquet(folder.path, mode="append")
+        saved = folder.fill(df)
         if self._folder:
             self._folder.remove()
         self._folder = folder
-        return df.sparkSession.read.schema(df.schema).parquet(folder.path)
+        return saved
 
     def save_and_measure(self, df: DataFrame, *measures: Column) -> tuple:
         """The saved state, then the value of each aggregate over it. Nulls are given as 0."""
@@ -71,6 +98,10 @@ class _OwnFolder(Location):
         self._system.mkdirs(self._handle)
         self._system.deleteOnExit(self._handle)
 
+    def fill(self, df: DataFrame, **options: str) -> DataFrame:
+        df.write.options(**options).parquet(self.path, mode="append")
+        return df.sparkSession.read.schema(df.schema).parquet(self.path)
+
     def remove(self) -> None:
         self._system.delete(self._handle, True)
         self._system.cancelDeleteOnExit(self._handle)
