@@ -30,9 +30,14 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return Snapshots(label).save(df)
 
 
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty folder that is removed when the application ends."""
+    return _OwnFolder(spark, label).path
+
+
 def share_file(spark: SparkSession, name: str, content: bytes) -> str:
     """Put a file where every executor can read it, and return its path."""
-    path = f"{_OwnFolder(spark, 'files').path}/{name}"
+    path = f"{scratch_folder(spark, 'files')}/{name}"
     Location(spark, path).create(content)
     return path
 
