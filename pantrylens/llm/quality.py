@@ -5,8 +5,8 @@ al., "Enriching Word Vectors with Subword Information" (2017). A document's vect
 learned vectors, which are found by hashing:
 
 - one per word: the mean of the word's own vector and those of its character n-grams;
-- one per run of three words. Runs that the document has had before share one vector, since a bag
-  of features could not otherwise tell that a text repeats itself;
+- one per run of three words. Runs that stutter or that the document has had before share one
+  vector, since a bag of features could not otherwise tell that a text repeats itself;
 - one for the end of the text, which weighs more the shorter the text is.
 
 A softmax layer turns that vector into probabilities. Both are trained together by stochastic
@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pantrylens.llm.arrays import GOLDEN, owners, ranges, scramble, sum_rows
+from pantrylens.llm.arrays import GOLDEN, bounds_of, owners, ranges, scramble, sum_rows
 from pantrylens.llm.frames import slices, training_sample, with_computed
 from pantrylens.llm.words import Words, character_ngrams, window_hashes
 
@@ -32,8 +32,10 @@ HASH_BITS = 18
 # Rows of the embedding table besides the hashed ones. Row 0 stands for no feature and stays 0.
 _REPEAT, _END = (1 << HASH_BITS) + 1, (1 << HASH_BITS) + 2
 
-# The longest step of the output layer, which keeps training stable on extreme texts.
-_LONGEST_STEP = 0.5
+# Every example moves the output layer, so it learns at a fraction of the rate. Its longest step
+# keeps training stable on extreme texts.
+_OUTPUT_RATE = 0.002
+_LONGEST_STEP = 0.1
 
 
 @dataclass(frozen=True)
@@ -59,10 +61,12 @@ class _Features:
         self.subword_counts = sum_rows(present, self.spelling_bounds)
 
         counts = np.maximum(words.lengths - RUN_WORDS + 1, 0)
-        self.run_bounds = np.concatenate([[0], np.cumsum(counts)])
-        runs = window_hashes(hashes[words.codes], RUN_WORDS)[ranges(words.bounds[:-1], counts)]
+        self.run_bounds = bounds_of(counts)
+        starts = ranges(words.bounds[:-1], counts)
+        runs = window_hashes(hashes[words.codes], RUN_WORDS)[starts]
         in_text = pa.array(runs + owners(self.run_bounds).astype(np.uint64) * GOLDEN)
         is_new = pc.index_in(in_text, value_set=in_text).to_numpy() == np.arange(len(runs))
+        is_new &= words.codes[starts] != words.codes[starts + 1]
         self.runs = np.where(is_new, _bucket(runs), _REPEAT)
         self.totals = words.lengths + counts + 1
 
@@ -94,8 +98,8 @@ def train_quality_model(
     max_rows: int = 10_000,
     max_bytes: int = 16 << 20,
     dimension: int = 8,
-    steps: int = 40_000,
-    learning_rate: float = 1.0,
+    steps: int = 12_000,
+    learning_rate: float = 16.0,
     seed: int = 0,
 ) -> QualityModel:
     """Learn ``label``, 0 or 1, from whole texts.
@@ -125,10 +129,9 @@ def train_quality_model(
         logits = hidden @ output + bias
         error = np.exp(logits - np.logaddexp(*logits)) - np.eye(2)[labels[example]]
         embeddings[features] = vectors - np.outer(weights, (rate * output @ error).astype("f4"))
-        # Every example moves the output layer, so it learns at a fraction of the rate.
-        change = np.outer(hidden, error) * rate / 20
+        change = np.outer(hidden, error) * rate * _OUTPUT_RATE
         output -= change / max(np.linalg.norm(change) / _LONGEST_STEP, 1.0)
-        bias -= error * rate / 20
+        bias -= error * rate * _OUTPUT_RATE
     return QualityModel(embeddings, output, bias)
 
 
