@@ -1,7 +1,7 @@
 """The steps from raw documents to packed training sequences.
 
-Each takes ``(spark, docs, sf_dir)`` and works on ``docs`` alone. All but the last return the columns
-of :data:`DOCUMENT_COLUMNS` and drop any others. An empty table stays empty.
+Each takes ``(spark, docs, sf_dir)`` and works on ``docs`` alone. All but the last return the
+columns of :data:`DOCUMENT_COLUMNS` and drop any others. An empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
