@@ -12,35 +12,62 @@ SEARCH = "search"
 VIEW = "view_recipe"
 SAVE = "save_recipe"
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def with_payload(log: DataFrame, *keys: str, strict: bool = False) -> DataFrame:
     """Parse each payload once and add its top-level ``keys`` as text, and the flag ``readable``.
 
-    A payload is readable if it is one well-formed JSON object that names no key twice; any other
-    gives nulls. With ``strict``, a payload that is present but malformed fails the job.
+    A payload is readable if it is one well-formed JSON object that names no top-level key twice;
+    any other gives nulls. With ``strict``, a payload that is present but malformed fails the job.
     """
-    # Spark stops reading after the first JSON value. Inside a list, text behind the value is
-    # either a syntax error or pushes the end marker out of its place.
-    marker = F.octet_length(PAYLOAD)
-    listed = F.concat(F.lit("["), PAYLOAD, F.lit(","), marker.cast("string"), F.lit("]"))
-    fields = ", ".join(f"`{key}`: string" for key in keys)
+    payload, fields = F.col(PAYLOAD), ", ".join(f"`{key}`: string" for key in keys)
     body = F.when(
-        F.try_variant_get("_listed", "$[1]", "int") == marker,
-        F.try_variant_get("_listed", "$[0]", f"struct<{fields}>"),
+        _is_sealed(F.col("_sealed"), payload),
+        F.try_variant_get("_sealed", "$[0]", f"struct<{fields}>"),
     )
+    # The fast parser also refuses a key that a nested object names twice, so what it refuses gets
+    # a second reading.
+    reread = F.from_json(_sealed(payload), f"array<struct<{fields}, _seal: long>>", _STRICT_JSON)
+    names = F.json_object_keys(payload)
+    is_whole = F.get(reread, 1)["_seal"] == F.xxhash64(payload)
+    accepted = F.when(is_whole, F.get(reread, 0).dropFields("_seal"))
+    body = body.when(F.array_distinct(names) == names, accepted)
     if strict:
-        problem = F.concat(F.lit("Malformed JSON payload: "), PAYLOAD)
-        body = body.when(marker.isNotNull(), F.raise_error(problem))
+        problem = F.concat(F.lit("Malformed JSON payload: "), payload)
+        body = F.coalesce(body, F.when(payload.isNotNull(), F.raise_error(problem)))
     return (
-        computed_once(log.withColumn("_listed", F.try_parse_json(listed)), "_body", body)
+        computed_once(log.withColumn("_sealed", F.try_parse_json(_sealed(payload))), "_body", body)
         .selectExpr("*", "_body.*", "_body IS NOT NULL AS readable")
-        .drop("_listed", "_body")
+        .drop("_sealed", "_body")
     )
 
 
+def text_list(text: Column, label: str) -> Column:
+    """A JSON array as a list of texts. Null stays null; anything else fails under ``label``."""
+    parsed = F.try_parse_json(_sealed(text))
+    items = F.when(_is_sealed(parsed, text), F.try_variant_get(parsed, "$[0]", "array<string>"))
+    problem = F.concat(F.lit(f"Unreadable list in {label}: "), text)
+    return F.when(F.trim(text) != "null", F.coalesce(items, F.raise_error(problem)))
+
+
 def may_mention(*words: str) -> Column:
     """A test on the raw text that spares parsing payloads which cannot hold any of the words."""
     found = F.col(PAYLOAD).contains("\\")
     for word in words:
         found = F.col(PAYLOAD).contains(word) | found
     return found
+
+
+def _sealed(text: Column) -> Column:
+    """A JSON list of the text and its hash.
+
+    Spark stops reading after the first JSON value. In this list, anything behind the value is a
+    syntax error or pushes the seal out of its place, and no text can forge its own hash.
+    """
+    seal = F.xxhash64(text).cast("string")
+    return F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal, F.lit("}]"))
+
+
+def _is_sealed(parsed: Column, text: Column) -> Column:
+    return F.try_variant_get(parsed, "$[1]._seal", "long") == F.xxhash64(text)

@@ -96,6 +96,12 @@ PAYLOADS = [
     ('{"event": "search"} trailing', False, None),
     ('{"event": "search"}] trailing', False, None),
     ('{"event": "search"}, 1', False, None),
+    ('{"event":"search"},21', False, None),
+    ('{"event":"search"},{"_seal":0}', False, None),
+    ('{"event": "pageview", "ctx": {"a": 1, "a": 2}}', True, "pageview"),
+    ('{"event": "pageview", "ctx": [{"a": 1, "a": 2}]}, {}', False, None),
+    ('{"event": "pageview", "ctx": {"a": 1, "a": NaN}}', False, None),
+    ('{"event": "pageview", "ctx": 1, "c\\u0074x": 2}', False, None),
     ('[{"event": "search"}]', False, None),
     ("{'event': 'search'}", False, None),
     ("", False, None),
