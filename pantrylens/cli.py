@@ -14,6 +14,7 @@ from pantrylens.functions.geo import Earth
 from pantrylens.plans import activity, catalog, customers, delivery, profiles, reports
 from pantrylens.session import build_session
 from pantrylens.sources.schemas import SchemaError
+from pantrylens.sources.tables import Warehouse
 from pantrylens.streaming.runner import Pace
 
 PACKAGES = (reports, delivery, customers, catalog, activity, profiles, models, jobs, streaming)
@@ -37,9 +38,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     accepted = list(inspect.signature(query).parameters)[2:]
     if unknown := sorted(set(parameters) - set(accepted)):
         parser.error(f"{options.query} takes {accepted}, not {unknown}")
+    if not (options.source or options.database or options.table):
+        parser.error("say where the tables are, with --source, --database or --table")
+    source = Warehouse(dict(options.table), dict(options.column), options.source, options.database)
 
     try:
-        result = query(build_session(options.master), options.source, **parameters)
+        result = query(build_session(options.master), source, **parameters)
         if options.output:
             result.write.save(options.output, format=options.format, header=True)
         else:
@@ -66,7 +70,11 @@ def _parser() -> argparse.ArgumentParser:
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         add = command.add_argument
-        add("--source", required=True, help="folder of the source tables")
+        add("--source", help="folder of the source tables")
+        add("--database", help="database in the catalog that holds the source tables")
+        pairs = {"type": _pair, "action": "append", "default": []}
+        add("--table", **pairs, metavar="TABLE=NAME", help="catalog name of one source table")
+        add("--column", **pairs, metavar="TABLE.COLUMN=NAME", help="stored name of one column")
         if "target" in signature:
             add("--target", required=True, help="folder in which the job keeps its tables")
         add("--output", help="new folder to write the result to, instead of showing it")
@@ -84,10 +92,15 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _parameter(assignment: str) -> tuple[str, Any]:
+def _pair(assignment: str) -> tuple[str, str]:
     name, equals, text = assignment.partition("=")
     if not equals:
         raise argparse.ArgumentTypeError(f"expected {name}=VALUE")
+    return name, text
+
+
+def _parameter(assignment: str) -> tuple[str, Any]:
+    name, text = _pair(assignment)
     try:
         value = json.loads(text.lower() if text in ("True", "False") else text)
     except json.JSONDecodeError:

@@ -14,12 +14,20 @@ class Location:
         self._handle = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        """Whether there is such a file or folder."""
+        return self._system.exists(self._handle)
+
     def names(self) -> list[str]:
         """What the folder holds; nothing if there is no such folder."""
-        if not self._system.exists(self._handle):
+        if not self.exists():
             return []
         return [entry.getPath().getName() for entry in self._system.listStatus(self._handle)]
 
+    def remove(self) -> None:
+        """Delete a folder that the caller has created, with all that it holds."""
+        self._system.delete(self._handle, True)
+
     def read_text(self) -> str:
         """The whole file."""
         stream = self._system.open(self._handle)
@@ -40,5 +48,5 @@ class Location:
             stream.write(content)
         finally:
             stream.close()
-        if self._system.exists(self._handle) or not self._system.rename(draft, self._handle):
+        if self.exists() or not self._system.rename(draft, self._handle):
             raise FileExistsError(f"Another writer has created {self.path}")

@@ -1,7 +1,13 @@
-"""The declared columns of the nine source tables."""
+"""The declared columns of the source tables."""
 
+from collections.abc import Iterator, Mapping
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pantrylens.functions.payload import text_list
+
 # The first column of each table is its id.
 COLUMNS = {
     "customer_data": {
@@ -52,11 +58,25 @@ COLUMNS = {
     },
 }
 
+# Tables that the reports do without.
+OPTIONAL_COLUMNS = {
+    "home_recipe": {
+        "home_recipe_id": "bigint",
+        "based_on_id": "bigint",
+        "written_at": "timestamp_ntz",
+        "ingredients": "array<string>",
+    },
+}
+
+# Stored types of a list that has to be decoded.
+_ENCODED = ("string", "variant")
+
 # Stored types that can be read as the declared one.
 _READABLE_AS = {
     "bigint": ("tinyint", "smallint", "int"),
     "double": ("float",),
     "timestamp_ntz": ("timestamp",),
+    "array<string>": _ENCODED,
 }
 
 
@@ -64,19 +84,50 @@ class SchemaError(ValueError):
     """A source table lacks a declared column or holds it in another type."""
 
 
-def declared_schema(table: str) -> str:
-    """The table's schema as DDL."""
-    return ", ".join(f"{name} {kind}" for name, kind in COLUMNS[table].items())
-
+def check_schema(
+    table: str, found: StructType, names: Mapping[str, str], file: str | None = None
+) -> None:
+    """Raise a :class:`SchemaError` that lists every fault. Extra columns are no fault.
 
-def check_schema(table: str, found: StructType) -> None:
-    """Raise a :class:`SchemaError` that lists every fault. Extra columns are no fault."""
-    stored = {field.name.lower(): field.dataType.simpleString() for field in found}
+    Here and below, ``names`` maps ``<table>.<column>`` to the name under which it is stored.
+    """
     faults = []
-    for name, kind in COLUMNS[table].items():
-        if name not in stored:
+    for _, kind, name, stored in _columns(table, found, names):
+        if stored is None:
             faults.append(f"column {name} is missing")
-        elif stored[name] not in (kind, *_READABLE_AS.get(kind, ())):
-            faults.append(f"column {name} is {stored[name]}, not {kind}")
+        elif stored not in (kind, *_READABLE_AS.get(kind, ())):
+            faults.append(f"column {name} is {stored}, not {kind}")
     if faults:
-        raise SchemaError(f"Table {table}: {'; '.join(faults)}")
+        raise SchemaError(f"Table {table}: {'; '.join(faults)}" + (f" in {file}" if file else ""))
+
+
+def reading_schema(table: str, found: StructType, names: Mapping[str, str]) -> str:
+    """The declared schema as DDL, under the stored names and with lists as they are stored."""
+    return ", ".join(
+        f"`{name}` {stored if stored in _ENCODED else kind}"
+        for _, kind, name, stored in _columns(table, found, names)
+    )
+
+
+def as_declared(table: str, rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
+    """The checked rows under the declared names and types. An unreadable list fails the job."""
+    columns = list(_columns(table, rows.schema, names))
+    if rows.dtypes == [column[:2] for column in columns] == [column[2:] for column in columns]:
+        return rows
+    values = []
+    for column, kind, name, stored in columns:
+        value = F.col(f"`{name}`")
+        if stored != kind and stored in _ENCODED:
+            value = text_list(F.to_json(value) if stored == "variant" else value, f"{table}.{name}")
+        values.append(value.cast(kind).alias(column))
+    return rows.select(values)
+
+
+def _columns(
+    table: str, found: StructType, names: Mapping[str, str]
+) -> Iterator[tuple[str, str, str, str | None]]:
+    """Each declared column and its type, then its stored name and its stored type, if any."""
+    stored = {field.name.lower(): field.dataType.simpleString() for field in found}
+    for column, kind in (COLUMNS | OPTIONAL_COLUMNS)[table].items():
+        name = names.get(f"{table}.{column}", column)
+        yield column, kind, name, stored.get(name.lower())

@@ -108,5 +108,5 @@ class _OwnFolder(Location):
         return df.sparkSession.read.schema(df.schema).parquet(self.path)
 
     def remove(self) -> None:
-        self._system.delete(self._handle, True)
+        super().remove()
         self._system.cancelDeleteOnExit(self._handle)

@@ -2,8 +2,8 @@
 
 Each write goes to a new folder, ``<root>/<table>/commit=<name>``. It counts only once a record in
 ``<root>/_commits`` lists it. The same record holds the job's progress, so the tables and the
-progress change together or not at all. Nothing is overwritten or deleted. A store takes one
-writing job at a time and any number of readers.
+progress change together or not at all. Nothing is overwritten, and nothing that an earlier
+run wrote is deleted. A store takes one writing job at a time and any number of readers.
 """
 
 import copy
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pantrylens.sources.files import Location
-from pantrylens.sources.scratch import scratch_path
+from pantrylens.sources.scratch import scratch_folder
 from pantrylens.sources.tables import Folder
 
 # This many small folders are folded into one, and as many of those again. A long-running stream
@@ -31,12 +31,13 @@ Mark = str | int | list | dict
 
 
 class TableStore:
-    """The tables under ``root``, or under a new folder in ``spark.checkpoint.dir`` without one."""
+    """The tables under ``root``. Without one they last only as long as the application."""
 
     def __init__(self, spark: SparkSession, root: Folder | None = None):
         self.spark = spark
-        self.root = fspath(root) if root else scratch_path(spark, "tables")
+        self.root = fspath(root) if root else scratch_folder(spark, "tables")
         self._lock = threading.Lock()
+        self._created: list[str] = []
         self._state = {"version": 0, "progress": {}, "tables": {}}
         records = [name for name in Location(spark, self._log).names() if name.endswith(".json")]
         if records:
@@ -80,6 +81,11 @@ class TableStore:
             if folder not in entry["folders"]
         ]
 
+    def discard_own_unused(self) -> None:
+        """Remove the superseded folders that this very object has written."""
+        for path in set(self.unused_folders()).intersection(self._created):
+            Location(self.spark, path).remove()
+
     @property
     def _log(self) -> str:
         return f"{self.root}/_commits"
@@ -102,17 +108,23 @@ class Transaction:
         return self._add(table, rows, self._state["tables"], partition_by=partition_by)
 
     def upsert(
-        self, table: str, rows: DataFrame, keys: Sequence[str], delete: DataFrame | None = None
+        self,
+        table: str,
+        rows: DataFrame,
+        keys: Sequence[str],
+        delete: DataFrame | None = None,
+        partition_by: Sequence[str] = (),
     ) -> DataFrame:
         """Replace all stored rows of each key in ``rows``; drop the other keys in ``delete``.
 
         Only the changes are written. Readers take each key from the newest folder that has it.
+        ``partition_by`` names keys, and a filter on them skips the files of all other values.
         """
         changes = rows.withColumn("_deleted", F.lit(False))
         if delete is not None:
             deletions = delete.select(*keys, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(deletions, allowMissingColumns=True)
-        return self._add(table, changes, self._state["tables"], keys=keys)
+        return self._add(table, changes, self._state["tables"], keys, partition_by)
 
     def _add(
         self,
@@ -143,7 +155,9 @@ class Transaction:
             # Each partition gets as many files as its size needs, not one per task.
             rows = rows.hint("rebalance", *partition_by)
         folder = f"commit={self._state['version'] + 1:012d}-{uuid.uuid4().hex}"
-        rows.write.partitionBy(list(partition_by)).parquet(f"{self._store.root}/{table}/{folder}")
+        path = f"{self._store.root}/{table}/{folder}"
+        rows.write.partitionBy(list(partition_by)).parquet(path)
+        self._store._created.append(path)
         return folder
 
 

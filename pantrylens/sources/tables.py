@@ -2,22 +2,59 @@
 
 import uuid
 from collections.abc import Mapping
+from dataclasses import dataclass, field
 from os import PathLike, fspath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pantrylens.sources.schemas import COLUMNS, SchemaError, check_schema, declared_schema
+from pantrylens.sources.files import Location
+from pantrylens.sources.footers import unlike_files
+from pantrylens.sources.schemas import (
+    COLUMNS,
+    SchemaError,
+    as_declared,
+    check_schema,
+    reading_schema,
+)
 
 Folder = str | PathLike
-Source = Folder | Mapping[str, DataFrame]
+
+
+@dataclass(frozen=True)
+class Warehouse:
+    """Where the source tables are, and what their columns are called there.
+
+    ``tables`` gives catalog names, such as ``{"us_cities": "resources.cities"}``. A table without
+    one is ``<folder>/<table>.parquet``, or else ``<database>.<table>``. ``columns`` gives the
+    stored names that differ from the declared ones, such as ``{"us_cities.lon": "long"}``.
+    """
+
+    tables: Mapping[str, str] = field(default_factory=dict)
+    columns: Mapping[str, str] = field(default_factory=dict)
+    folder: Folder | None = None
+    database: str | None = None
+
+    def path(self, table: str) -> str | None:
+        """The table's Parquet file or folder, unless it is in the catalog."""
+        if self.folder is None or table in self.tables:
+            return None
+        return f"{fspath(self.folder)}/{table}.parquet"
+
+    def name(self, table: str) -> str:
+        """The table's name in the catalog."""
+        return self.tables.get(table, f"{self.database}.{table}" if self.database else table)
+
+
+Stored = Folder | Warehouse
+Source = Stored | Mapping[str, DataFrame]
 
 
 class Tables:
     """The source tables by name, each checked against its declared schema when first used.
 
-    ``source`` is a folder that holds a Parquet file or folder ``<table>.parquet`` per table, or a
-    mapping from table name to DataFrame for data that lives in a catalog or another format.
+    ``source`` is a folder that holds a Parquet file or folder ``<table>.parquet`` per table, a
+    :class:`Warehouse`, or a mapping from table name to DataFrame.
     """
 
     def __init__(self, spark: SparkSession, source: Source):
@@ -30,6 +67,14 @@ class Tables:
             self._opened[table] = read_table(self._spark, self._source, table)
         return self._opened[table]
 
+    def __contains__(self, table: str) -> bool:
+        if isinstance(self._source, Mapping):
+            return table in self._source
+        warehouse = _as_warehouse(self._source)
+        if path := warehouse.path(table):
+            return Location(self._spark, path).exists()
+        return self._spark.catalog.tableExists(warehouse.name(table))
+
     def open_all(self) -> dict[str, DataFrame]:
         """Check all nine tables now, so that a job fails before it has written anything."""
         opened, faults = {}, []
@@ -43,44 +88,81 @@ class Tables:
         return opened
 
     def fingerprint(self) -> str:
-        """Text that changes when a source file does. For DataFrames it is new every time."""
-        if isinstance(self._source, Mapping):
+        """Text that changes when a source file does.
+
+        It is new every time if a table is more than a plain scan of files, such as a view.
+        """
+        scans = [_stored(self._spark, self._source, table) for table in COLUMNS]
+        if not all(map(_is_file_scan, scans)):
             return uuid.uuid4().hex
-        files = (
-            self._spark.read.format("binaryFile")
-            .option("recursiveFileLookup", True)
-            .load([_path(self._source, table) for table in COLUMNS])
-        )
-        (digest,) = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
-        return str(digest)
+        reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        files = reader.load([root for scan in scans for root in _root_paths(scan)])
+        names = repr(sorted(_stored_names(self._source).items()))
+        state = F.xxhash64("path", "length", "modificationTime", F.lit(names))
+        return str(files.agg(F.bit_xor(state)).first()[0])
 
 
 def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
     """One source table, with exactly its declared columns."""
-    if isinstance(source, Mapping):
-        if table not in source:
-            raise SchemaError(f"Table {table} is missing")
-        check_schema(table, source[table].schema)
-        casts = [f"CAST({name} AS {kind}) AS {name}" for name, kind in COLUMNS[table].items()]
-        return source[table].selectExpr(*casts)
-    path = _path(source, table)
-    # Given a schema, Spark fills a column that the files lack with nulls and says nothing.
-    check_schema(table, spark.read.parquet(path).schema)
-    return spark.read.schema(declared_schema(table)).parquet(path)
+    stored, names = _stored(spark, source, table), _stored_names(source)
+    check_schema(table, stored.schema, names)
+    if not isinstance(source, Mapping) and (path := _as_warehouse(source).path(table)):
+        _check_every_file(stored, path, table, names)
+        stored = spark.read.schema(reading_schema(table, stored.schema, names)).parquet(path)
+    return as_declared(table, stored, names)
 
 
 def stream_table(
-    spark: SparkSession, source: Folder, table: str, files_per_batch: int
+    spark: SparkSession, source: Stored, table: str, files_per_batch: int
 ) -> DataFrame:
     """A source table as a stream of the files that arrive in it."""
-    check_schema(table, spark.read.parquet(_path(source, table)).schema)
-    # The file source rejects the path of a single file, but takes a pattern that matches one.
-    return (
-        spark.readStream.schema(declared_schema(table))
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{fspath(source)}/{{{table}.parquet}}")
-    )
+    warehouse, stored = _as_warehouse(source), _stored(spark, source, table)
+    check_schema(table, stored.schema, warehouse.columns)
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    if path := warehouse.path(table):
+        _check_every_file(stored, path, table, warehouse.columns)
+        reader = reader.schema(reading_schema(table, stored.schema, warehouse.columns))
+        # The file source rejects the path of a single file, but takes a pattern that matches one.
+        stream = reader.parquet(f"{fspath(warehouse.folder)}/{{{table}.parquet}}")
+    else:
+        stream = reader.table(warehouse.name(table))
+    return as_declared(table, stream, warehouse.columns)
+
+
+def _stored(spark: SparkSession, source: Source, table: str) -> DataFrame:
+    """The table with the columns that it is stored with."""
+    if isinstance(source, Mapping):
+        if table not in source:
+            raise SchemaError(f"Table {table} is missing")
+        return source[table]
+    warehouse = _as_warehouse(source)
+    path = warehouse.path(table)
+    return spark.read.parquet(path) if path else spark.table(warehouse.name(table))
+
+
+def _check_every_file(stored: DataFrame, path: str, table: str, names: Mapping[str, str]) -> None:
+    """Spark looks at one file's schema, and fills a column that another lacks with nulls."""
+    if len(stored._jdf.inputFiles()) > 1:
+        reader = stored.sparkSession.read.option("basePath", path)
+        for file in unlike_files(stored.sparkSession, path):
+            check_schema(table, reader.parquet(file).schema, names, file)
+
+
+def _is_file_scan(df: DataFrame) -> bool:
+    plan = df._jdf.queryExecution().optimizedPlan()
+    if plan.nodeName() != "LogicalRelation":
+        return False
+    return plan.relation().getClass().getSimpleName() == "HadoopFsRelation"
+
+
+def _root_paths(scan: DataFrame) -> list[str]:
+    roots = scan._jdf.queryExecution().optimizedPlan().relation().location().rootPaths()
+    return [roots.apply(number).toString() for number in range(roots.size())]
+
+
+def _as_warehouse(source: Stored) -> Warehouse:
+    return source if isinstance(source, Warehouse) else Warehouse(folder=source)
 
 
-def _path(source: Folder, table: str) -> str:
-    return f"{fspath(source)}/{table}.parquet"
+def _stored_names(source: Source) -> Mapping[str, str]:
+    return source.columns if isinstance(source, Warehouse) else {}
