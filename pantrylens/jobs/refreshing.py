@@ -1,8 +1,8 @@
 """Keeping the daily session report current without going over the whole log again.
 
-Three tables stand behind the report: the parsed events by date, the marks of each session, and
-totals per day. A load takes back what the sessions it touches have added to the totals, and adds
-them again as they now stand. Older events are read only for the dates that this needs.
+Behind the report stand the parsed events, the marks of each session and the views of each recipe,
+all stored by date, and totals per day. A load takes back what the sessions it touches have added to
+the totals, and adds them again as they now stand. It reads only the dates that this needs.
 """
 
 from functools import partial, reduce
@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from pantrylens.functions.payload import VIEW, with_payload
 from pantrylens.functions.timestamps import seconds_between, week_start
+from pantrylens.jobs.state import SessionState, add_counts
 from pantrylens.operators.pruning import within_dates
 from pantrylens.operators.relational import collapse_copies
 from pantrylens.operators.sessions import (
     funnel_gaps,
     funnel_spans,
     leading_item,
-    merge_marks,
+    merged_marks,
     session_marks,
 )
 from pantrylens.plans.entities import EVENT
@@ -30,6 +31,7 @@ REPORT = "daily_session_report"
 _EVENTS = "report_events"
 _SESSIONS = "report_sessions"
 _TOTALS = "report_totals"
+_VIEWS = "report_views"
 
 _SUMS = ("sessions", "seconds", "gap_sessions", "gaps")
 
@@ -40,8 +42,8 @@ def refresh_daily_report(
     """Merge the log into the stored daily session report, one load per week of ``received_at``.
 
     New rows are first stored by load, so the log is parsed once however many loads are due. A rerun
-    continues with the first unfinished load. If a week has gained rows since it was loaded, those
-    rows become a further load.
+    continues with the first unfinished load. A week is known by its number of rows and a checksum
+    of their ids. If it is delivered with other rows, those not loaded yet become a further load.
     """
     store = TableStore(spark, target)
     _stage_new_rows(read_table(spark, source, "website_activity"), store)
@@ -67,7 +69,8 @@ def _stage_new_rows(log: DataFrame, store: TableStore) -> None:
     """Append the rows that no earlier run has taken, as one numbered ``load`` per week."""
     staged = store.progress("staged") or {"loads": 0, "rows": {}}
     log, week = log.withColumn("week", week_start("received_at").cast("string")), F.col("week")
-    rows = dict(log.groupBy(week).count().collect())
+    checksum = F.sum(F.xxhash64("event_id").cast("decimal(38, 0)"))
+    rows = dict(log.groupBy(week).agg(F.concat_ws("/", F.count("*"), checksum)).collect())
     due = sorted(monday for monday in rows if rows[monday] != staged["rows"].get(monday))
     if _EVENTS in store and not due:
         return
@@ -97,36 +100,28 @@ def _merge(
     new_events: DataFrame, old_events: DataFrame, store: TableStore, transaction: Transaction
 ) -> None:
     """Bring the session marks, the totals and the report up to date with ``new_events``."""
-    new_marks = session_marks(new_events)
+    sessions, new_marks = SessionState(store, _SESSIONS), session_marks(new_events)
+    views = _dated_views(new_events).groupBy("activity_date", "recipe_id")
+    views = views.agg(F.sum("copies").alias("count"))
+    views = add_counts(store, transaction, _VIEWS, views, "activity_date", ["recipe_id"])
     with Snapshots("touched-sessions") as scratch:
-        if _SESSIONS in store:
-            before = scratch.save(_touched_marks(store.read(_SESSIONS), new_events))
-            new_marks = merge_marks(before.union(new_marks))
-            after = transaction.upsert(_SESSIONS, new_marks, ["session_id"])
-            periods = _periods_to_reread(new_events, before.union(after))
-            old_events = within_dates(old_events, "activity_date", periods)
+        before, events, standing = sessions.touched_by(new_events), new_events, []
+        if before is not None:
+            before = scratch.save(before)
+        after = sessions.update(transaction, before, new_marks, *merged_marks())
+        if before is not None:
+            old_events = within_dates(old_events, "activity_date", _span_days(before.union(after)))
             events = old_events.union(new_events)
             standing = [store.read(_TOTALS), *_shares(before, old_events, -1)]
-        else:
-            after = transaction.upsert(_SESSIONS, new_marks, ["session_id"])
-            events, standing = new_events, []
-        totals = _add_up([*_shares(after, events, 1), _leaders(events), *standing])
+        totals = _add_up([*_shares(after, events, 1), _leaders(views), *standing])
         transaction.replace(REPORT, _report(transaction.replace(_TOTALS, totals)))
 
 
-def _touched_marks(marks: DataFrame, new_events: DataFrame) -> DataFrame:
-    touched = new_events.select(F.col("session_id").alias("touched")).distinct()
-    return marks.join(touched, F.expr("session_id <=> touched"), "left_semi")
-
-
-def _periods_to_reread(new_events: DataFrame, marks: DataFrame) -> DataFrame:
-    """The days of new views, and those between the funnel steps of touched sessions."""
+def _span_days(marks: DataFrame) -> DataFrame:
+    """The periods between the funnel steps of sessions."""
     spans = _dated_spans(marks)
-    return (
-        spans.selectExpr("to_date(span_start)", "to_date(span_end)")
-        .union(spans.where("later.undated").selectExpr("NULL", "NULL"))
-        .union(_dated_views(new_events).select("activity_date", "activity_date"))
-    )
+    dated = spans.selectExpr("to_date(span_start)", "to_date(span_end)")
+    return dated.union(spans.where("later.undated").selectExpr("NULL", "NULL"))
 
 
 def _shares(marks: DataFrame, events: DataFrame, sign: int) -> list[DataFrame]:
@@ -142,10 +137,8 @@ def _shares(marks: DataFrame, events: DataFrame, sign: int) -> list[DataFrame]:
     return [lengths, gaps]
 
 
-def _leaders(events: DataFrame) -> DataFrame:
-    """Each day's top recipe, as a value that sorts ahead of any that led with fewer views."""
-    views = _dated_views(events).groupBy("activity_date", "recipe_id")
-    counts = views.agg(F.sum("copies").alias("count"))
+def _leaders(counts: DataFrame) -> DataFrame:
+    """The top of each day's changed counts, as a value that sorts ahead of any with fewer views."""
     return leading_item(counts, "activity_date", "recipe_id").selectExpr(
         "activity_date",
         "struct(-count AS deficit, recipe_id IS NULL AS unnamed, recipe_id) AS leader",

@@ -21,22 +21,27 @@ def session_marks(
     events: DataFrame, from_event: str = SEARCH, to_event: str = VIEW
 ) -> DataFrame:
     """Per session: its bounds, and the order keys ``first_from`` and ``first_to`` of two steps."""
+    return events.groupBy("session_id").agg(*mark_aggregates(from_event, to_event))
+
+
+def mark_aggregates(from_event: str, to_event: str) -> list[Column]:
+    """The aggregates of :func:`session_marks`."""
     step = F.col("event")
-    return events.groupBy("session_id").agg(
+    return [
         *_bounds(),
         F.min(F.when(step == from_event, event_key())).alias("first_from"),
         F.min(F.when(step == to_event, event_key())).alias("first_to"),
-    )
+    ]
 
 
-def merge_marks(marks: DataFrame) -> DataFrame:
-    """Combine :func:`session_marks` that were taken from different parts of the log."""
-    return marks.groupBy("session_id").agg(
+def merged_marks() -> list[Column]:
+    """Aggregates that combine :func:`session_marks` taken from different parts of the log."""
+    return [
         F.min("session_start").alias("session_start"),
         F.max("session_end").alias("session_end"),
         F.min("first_from").alias("first_from"),
         F.min("first_to").alias("first_to"),
-    )
+    ]
 
 
 def session_bounds(events: DataFrame) -> DataFrame:
@@ -47,13 +52,14 @@ def session_bounds(events: DataFrame) -> DataFrame:
 
 def daily_sessions(events: DataFrame) -> DataFrame:
     """The number and mean length of the sessions that start on each ``activity_date``."""
-    return (
-        session_bounds(events)
-        .groupBy(F.to_date("session_start").alias("activity_date"))
-        .agg(
-            F.count("*").alias("total_unique_sessions"),
-            F.avg("length_seconds").alias("avg_session_length_seconds"),
-        )
+    return sessions_by_start(session_bounds(events))
+
+
+def sessions_by_start(bounds: DataFrame) -> DataFrame:
+    """:func:`daily_sessions`, given each session's ``session_start`` and ``session_end``."""
+    return bounds.groupBy(F.to_date("session_start").alias("activity_date")).agg(
+        F.count("*").alias("total_unique_sessions"),
+        F.avg(seconds_between("session_start", "session_end")).alias("avg_session_length_seconds"),
     )
 
 
@@ -86,6 +92,8 @@ def funnel_gaps(spans: DataFrame, events: DataFrame) -> DataFrame:
     That ``gap`` is the number of rows from the earlier step up to the later one, negative if the
     to-step came first, so it is counted in a join and the session is never numbered. ``gap_date``
     is the date of the to-step. Each of the ``events`` stands for its number of ``copies``.
+
+    A long session is spread over its lanes. A lane has one span, so Spark can split a crowded one.
     """
     first, last = time_slot("span_start", SLICE_SECONDS), time_slot("span_end", SLICE_SECONDS)
     dated = F.sequence(first, F.least(last, first + (LANES - 1)))
@@ -101,7 +109,7 @@ def funnel_gaps(spans: DataFrame, events: DataFrame) -> DataFrame:
         event_key().alias("_key"),
     )
     return (
-        rows.join(stretches.hint("shuffle_hash"), ["session_id", "_lane"])
+        rows.join(stretches, ["session_id", "_lane"])
         .where("_key >= earlier AND _key < later")
         .groupBy("session_id", "gap_date")
         .agg(F.expr("sum(direction * copies) AS gap"))

@@ -1,22 +1,25 @@
 """How the website was used, day by day.
 
-Each measure reads only its own columns of the log and aggregates before its first shuffle. The two
-that need payloads parse only those that mention their events.
+The report reads the log twice. The first pass parses the payloads, and reduces the log to one row
+per session and one per day and viewed recipe before anything is shuffled. The second pass reads
+only ids and times, to count the events between each session's two steps.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pantrylens.functions.payload import PAYLOAD, SEARCH, VIEW, may_mention, with_payload
-from pantrylens.operators.relational import collapse_copies
 from pantrylens.operators.sessions import (
-    daily_sessions,
     funnel_gaps,
     funnel_spans,
+    leading_item,
+    mark_aggregates,
     session_marks,
+    sessions_by_start,
     top_item,
 )
 from pantrylens.plans.entities import EVENT, dated, named_events
+from pantrylens.sources.scratch import materialize
 from pantrylens.sources.tables import Source, read_table
 
 
@@ -36,12 +39,15 @@ def daily_session_report(
     without a name, or fail the job with ``strict``.
     """
     log = read_table(spark, source, "website_activity")
-    # The check goes with the session count, the one measure that filters out no row.
-    every_row = with_payload(log, "event", strict=True) if strict else log
+    parsed = log if strict else _without_other_payloads(log, from_event, to_event, VIEW)
+    events = with_payload(parsed, "event", "recipe_id", strict=strict)
+    summary = materialize(_summarize(events, from_event, to_event), "traffic")
+    marks, views = summary.where("viewed IS NULL"), summary.where("viewed IS NOT NULL")
+    views = views.select("viewed.*", "count")
     return (
-        daily_sessions(every_row)
-        .join(daily_funnel_gap(log, from_event, to_event), "activity_date", "left")
-        .join(daily_top_recipe(log).drop("count"), "activity_date", "left")
+        sessions_by_start(marks)
+        .join(_daily_gaps(marks, log), "activity_date", "left")
+        .join(leading_item(views, *views.columns[:2]).drop("count"), "activity_date", "left")
     )
 
 
@@ -50,14 +56,8 @@ def daily_funnel_gap(log: DataFrame, from_event: str = SEARCH, to_event: str = V
 
     Events of every kind count, and a session that views before it searches counts negatively.
     """
-    # Every row is needed for its time, but only those that may be a step are worth parsing.
-    steps_only = log.withColumn(PAYLOAD, F.when(may_mention(from_event, to_event), F.col(PAYLOAD)))
-    marks = session_marks(with_payload(steps_only, "event"), from_event, to_event)
-    return (
-        funnel_gaps(funnel_spans(marks), collapse_copies(log.select(*EVENT)))
-        .groupBy(F.col("gap_date").alias("activity_date"))
-        .agg(F.avg("gap").alias("avg_search_count"))
-    )
+    events = with_payload(_without_other_payloads(log, from_event, to_event), "event")
+    return _daily_gaps(materialize(session_marks(events, from_event, to_event), "marks"), log)
 
 
 def daily_top_recipe(log: DataFrame) -> DataFrame:
@@ -67,3 +67,27 @@ def daily_top_recipe(log: DataFrame) -> DataFrame:
         F.col("recipe_id").alias("most_viewed_recipe_id"),
     )
     return top_item(views, "activity_date", "most_viewed_recipe_id")
+
+
+def _without_other_payloads(log: DataFrame, *events: str) -> DataFrame:
+    """Every row's time is needed, but only rows that may be such events are worth parsing."""
+    return log.withColumn(PAYLOAD, F.when(may_mention(*dict.fromkeys(events)), F.col(PAYLOAD)))
+
+
+def _summarize(events: DataFrame, from_event: str, to_event: str) -> DataFrame:
+    """Each session's marks, and beside them the ``count`` of each ``viewed`` date and recipe."""
+    viewed = "struct(to_date(event_timestamp) AS activity_date, recipe_id AS most_viewed_recipe_id)"
+    is_view = f"event = '{VIEW}' AND event_timestamp IS NOT NULL"
+    return (
+        events.selectExpr("*", f"explode(IF({is_view}, array(NULL, {viewed}), array(NULL))) viewed")
+        .groupBy(F.expr("IF(viewed IS NULL, session_id, NULL) AS session_id"), "viewed")
+        .agg(*mark_aggregates(from_event, to_event), F.count("*").alias("count"))
+    )
+
+
+def _daily_gaps(marks: DataFrame, log: DataFrame) -> DataFrame:
+    return (
+        funnel_gaps(funnel_spans(marks), log.selectExpr(*EVENT, "1 AS copies"))
+        .groupBy(F.col("gap_date").alias("activity_date"))
+        .agg(F.avg("gap").alias("avg_search_count"))
+    )

@@ -2,28 +2,20 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from pantrylens.functions.payload import with_payload
-from pantrylens.functions.timestamps import duration
 from pantrylens.operators.pruning import ARRIVAL, unseen_events, with_arrival
+from pantrylens.plans.entities import is_late
 from pantrylens.sources.store import TableStore, Transaction
-from pantrylens.sources.tables import Folder
+from pantrylens.sources.tables import Folder, Stored
 from pantrylens.streaming.runner import Pace, StreamJob
 
 EVENTS = "ingested_events"
 
-LATE_AFTER_SECONDS = 60 * 60
-
-
-def is_late() -> Column:
-    """Whether the collector got the event over an hour after it happened; null if undated."""
-    return F.col("received_at") - F.col("event_timestamp") > duration(LATE_AFTER_SECONDS)
-
 
 def stream_activity_ingest(
-    spark: SparkSession, source: Folder, target: Folder | None = None, *, pace: Pace = Pace()
+    spark: SparkSession, source: Stored, target: Folder | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Append each arriving event once, parsed and marked if unreadable or late.
 

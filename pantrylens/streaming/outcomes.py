@@ -11,7 +11,7 @@ from pantrylens.operators.pruning import within_dates
 from pantrylens.operators.sequences import scan_events
 from pantrylens.plans.entities import EVENT, in_sessions, named_events
 from pantrylens.sources.store import TableStore, Transaction
-from pantrylens.sources.tables import Folder
+from pantrylens.sources.tables import Folder, Stored
 from pantrylens.streaming.runner import Pace, StreamJob
 
 OUTCOMES = "search_outcomes"
@@ -20,7 +20,7 @@ _STEPS = "search_steps"
 
 def stream_search_outcomes(
     spark: SparkSession,
-    source: Folder,
+    source: Stored,
     target: Folder | None = None,
     *,
     patience_seconds: int = 10 * 60,

@@ -1,7 +1,6 @@
 """Running a stream of the event log into tables, exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,18 +8,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from pantrylens.sources.scratch import Snapshots
 from pantrylens.sources.store import TableStore, Transaction
-from pantrylens.sources.tables import Folder, stream_table
+from pantrylens.sources.tables import Folder, Stored, stream_table
 
 Merge = Callable[[DataFrame, TableStore, Transaction], None]
 
-# State without a watermark would outgrow the heap, so by default it is kept on disk.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -33,7 +24,7 @@ class Pace:
 class StreamJob:
     """The stream ``log``, the ``store`` that it feeds, and the sinks between them."""
 
-    def __init__(self, spark: SparkSession, source: Folder, target: Folder | None, pace: Pace):
+    def __init__(self, spark: SparkSession, source: Stored, target: Folder | None, pace: Pace):
         self.log = stream_table(spark, source, "website_activity", pace.files_per_batch)
         self.store = TableStore(spark, target)
         self._trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
@@ -46,17 +37,16 @@ class StreamJob:
         self._add_sink(table, rows.writeStream.format("parquet").option("path", path))
 
     def merge_into(self, table: str, rows: DataFrame, merge: Merge, reread: bool = False) -> None:
-        """Call ``merge`` with each batch of new or updated rows, and commit it with the batch id.
+        """Call ``merge`` with each batch of rows, and commit it with the batch id.
 
-        ``merge`` must read the batch exactly once and in full, unless ``reread`` saves it first.
+        A replayed batch is skipped. ``reread`` saves the batch first, for a ``merge`` that reads it
+        several times.
         """
         batches = Snapshots("batch")
 
         def apply(batch: DataFrame, batch_id: int) -> None:
             merged = self.store.progress(table)
             if merged is not None and batch_id <= merged:
-                # A replayed batch is still computed, or the stream's own state would miss it.
-                batch.write.format("noop").mode("append").save()
                 return
             with self.store.transaction(table, batch_id) as transaction:
                 merge(batches.save(batch) if reread else batch, self.store, transaction)
@@ -66,16 +56,15 @@ class StreamJob:
                 with self.store.transaction(table, -1) as transaction:
                     merge(self.store.read(table, like=rows), self.store, transaction)
 
-        self._add_sink(table, rows.writeStream.outputMode("update").foreachBatch(apply))
+        self._add_sink(table, rows.writeStream.foreachBatch(apply))
         self._finishers.append(create_if_missing)
 
     def run(self) -> None:
         """Run all sinks until they end. If one fails, stop the others and raise its error."""
         queries = []
         try:
-            with _by_default(self.store.spark, STATE_SETTINGS):
-                for sink in self._sinks:
-                    queries.append(sink.start())
+            for sink in self._sinks:
+                queries.append(sink.start())
             while not all([query.awaitTermination(1) for query in queries]):
                 pass
         finally:
@@ -87,16 +76,3 @@ class StreamJob:
     def _add_sink(self, table: str, writer: DataStreamWriter) -> None:
         checkpoint = f"{self.store.root}/_streams/{table}"
         self._sinks.append(writer.option("checkpointLocation", checkpoint).trigger(**self._trigger))
-
-
-@contextmanager
-def _by_default(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session lacks. A stream copies them when it starts."""
-    lacking = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in lacking:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in lacking:
-            spark.conf.unset(key)

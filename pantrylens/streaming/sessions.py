@@ -5,16 +5,20 @@ from pyspark.sql import functions as F
 
 from pantrylens.functions.payload import SEARCH, VIEW, with_payload
 from pantrylens.jobs.refreshing import REPORT, merge_batch
+from pantrylens.jobs.state import SessionState
+from pantrylens.operators.pruning import ARRIVAL, with_arrival
 from pantrylens.plans.entities import EVENT, in_sessions
 from pantrylens.sources.store import TableStore, Transaction
-from pantrylens.sources.tables import Folder
+from pantrylens.sources.tables import Folder, Stored
+from pantrylens.streaming.ingest import append_unseen
 from pantrylens.streaming.runner import Pace, StreamJob
 
 SESSIONS = "live_sessions"
+_EVENTS = "session_events"
 
 
 def stream_daily_session_report(
-    spark: SparkSession, source: Folder, target: Folder | None = None, *, pace: Pace = Pace()
+    spark: SparkSession, source: Stored, target: Folder | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep the daily session report live, revising or removing earlier days as late rows come."""
     job = StreamJob(spark, source, target, pace)
@@ -24,35 +28,40 @@ def stream_daily_session_report(
 
 
 def stream_session_upsert(
-    spark: SparkSession, source: Folder, target: Folder | None = None, *, pace: Pace = Pace()
+    spark: SparkSession, source: Stored, target: Folder | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep a table of sessions with their bounds, counts and last viewed recipe.
 
-    Repeated rows count once. A batch writes only the sessions that it changes.
+    Repeated rows count once; they are recognised among the stored events of their hour. A batch
+    adds its events to the stored sessions that it touches, so the stream itself keeps no state.
     """
     job = StreamJob(spark, source, target, pace)
-    is_view = F.col("event") == VIEW
-    named_view = F.when(
-        is_view & F.isnotnull("recipe_id"), F.struct("event_timestamp", "event_id", "recipe_id")
-    )
-    sessions = (
-        with_payload(in_sessions(job.log), "event", "recipe_id")
-        .select(*EVENT, "event", "recipe_id")
-        .dropDuplicates(["event_id"])
-        .groupBy("session_id")
-        .agg(
-            F.min("event_timestamp").alias("session_start"),
-            F.max("event_timestamp").alias("session_end"),
-            F.count("*").alias("event_count"),
-            F.count_if(F.col("event") == SEARCH).alias("searches"),
-            F.count_if(is_view).alias("recipe_views"),
-            F.max(named_view)["recipe_id"].alias("last_recipe_id"),
-        )
-    )
-    job.merge_into(SESSIONS, sessions, _upsert_sessions)
+    events = with_payload(with_arrival(in_sessions(job.log)), "event", "recipe_id")
+    events = events.select(*EVENT, "event", "recipe_id", *ARRIVAL)
+    job.merge_into(SESSIONS, events, _merge_sessions, reread=True)
     job.run()
-    return job.store.read(SESSIONS)
+    return SessionState(job.store, SESSIONS).read().drop("last_view")
 
 
-def _upsert_sessions(changed: DataFrame, store: TableStore, transaction: Transaction) -> None:
-    transaction.upsert(SESSIONS, changed, ["session_id"])
+def _merge_sessions(rows: DataFrame, store: TableStore, transaction: Transaction) -> None:
+    events = append_unseen(rows, store, transaction, _EVENTS)
+    is_view, view = F.col("event") == VIEW, F.struct("event_timestamp", "event_id", "recipe_id")
+    new = events.groupBy("session_id").agg(
+        F.min("event_timestamp").alias("session_start"),
+        F.max("event_timestamp").alias("session_end"),
+        F.count("*").alias("event_count"),
+        F.count_if(F.col("event") == SEARCH).alias("searches"),
+        F.count_if(is_view).alias("recipe_views"),
+        F.max(F.when(is_view & F.isnotnull("recipe_id"), view)).alias("last_view"),
+    )
+    sessions = SessionState(store, SESSIONS)
+    sessions.update(
+        transaction,
+        sessions.touched_by(events),
+        new.withColumn("last_recipe_id", F.col("last_view.recipe_id")),
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        *[F.sum(name).alias(name) for name in ("event_count", "searches", "recipe_views")],
+        F.max_by("last_recipe_id", "last_view").alias("last_recipe_id"),
+        F.max("last_view").alias("last_view"),
+    )

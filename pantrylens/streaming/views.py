@@ -5,25 +5,26 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pantrylens.jobs.state import add_counts
 from pantrylens.operators.pruning import within_dates
 from pantrylens.operators.relational import top_k_per_group
-from pantrylens.plans.entities import dated, recipe_views
+from pantrylens.plans.entities import dated, is_late, recipe_views
 from pantrylens.plans.reports.assignment import customer_assignment
 from pantrylens.sources.store import TableStore, Transaction
-from pantrylens.sources.tables import Folder, Tables
-from pantrylens.streaming.ingest import is_late
+from pantrylens.sources.tables import Folder, Stored, Tables
 from pantrylens.streaming.runner import Pace, StreamJob
 
 TOP_RECIPES = "top_recipes"
 LATE_VIEWS = "late_views"
 SUPPLIER_VIEWS = "supplier_views"
+_HOURLY_VIEWS = "hourly_views"
 _ASSIGNMENT = "viewer_assignment"
 _VIEWERS = "daily_viewers"
 
 
 def stream_top_recipes(
     spark: SparkSession,
-    source: Folder,
+    source: Stored,
     target: Folder | None = None,
     *,
     k: int = 3,
@@ -31,24 +32,27 @@ def stream_top_recipes(
 ) -> DataFrame:
     """Rank the most viewed recipes of each hour that starts on the full or the half hour.
 
-    Views that are undated or were received over an hour late go to ``late_views`` instead.
+    Views that are undated or were received over an hour late go to ``late_views`` instead. The
+    counts are stored by date, so the stream keeps no state and a batch reads only its own dates.
     """
     job = StreamJob(spark, source, target, pace)
     views = recipe_views(job.log).withColumn("on_time", is_late().eqNullSafe(False))
-    counts = (
-        views.where("on_time")
-        .groupBy(F.window("event_timestamp", "1 hour", "30 minutes"), "recipe_id")
-        .count()
-        .selectExpr("window.start AS window_start", "recipe_id", "count AS recipe_views")
-    )
-    job.merge_into(TOP_RECIPES, counts, partial(_merge_rankings, k=k), reread=True)
+    on_time = views.where("on_time").select("event_timestamp", "recipe_id")
+    job.merge_into(TOP_RECIPES, on_time, partial(_merge_rankings, k=k), reread=True)
     job.append_to(LATE_VIEWS, views.where("NOT on_time").select(*job.log.columns, "recipe_id"))
     job.run()
     return job.store.read(TOP_RECIPES)
 
 
-def _merge_rankings(counts: DataFrame, store: TableStore, transaction: Transaction, k: int) -> None:
+def _merge_rankings(views: DataFrame, store: TableStore, transaction: Transaction, k: int) -> None:
     """Counts only rise, so an hour's new leaders are among its old ones and the changed counts."""
+    added = (
+        views.groupBy(F.window("event_timestamp", "1 hour", "30 minutes"), "recipe_id")
+        .count()
+        .selectExpr("to_date(window.start) AS day", "window.start AS start", "recipe_id", "count")
+    )
+    counts = add_counts(store, transaction, _HOURLY_VIEWS, added, "day", ["start", "recipe_id"])
+    counts = counts.selectExpr("start AS window_start", "recipe_id", "count AS recipe_views")
     old_leaders = store.read(TOP_RECIPES, like=counts).join(
         counts.select("window_start").distinct(), "window_start", "left_semi"
     )
@@ -65,7 +69,7 @@ def _merge_rankings(counts: DataFrame, store: TableStore, transaction: Transacti
 
 
 def stream_supplier_views(
-    spark: SparkSession, source: Folder, target: Folder | None = None, *, pace: Pace = Pace()
+    spark: SparkSession, source: Stored, target: Folder | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Give each supplier a live daily count of its customers' recipe views and of those customers.
 

@@ -12,7 +12,7 @@ from pantrylens.operators.sequences import number_visits
 from pantrylens.plans.activity.sessions import VISIT_GAP_SECONDS
 from pantrylens.plans.entities import EVENT, dated
 from pantrylens.sources.store import TableStore, Transaction
-from pantrylens.sources.tables import Folder
+from pantrylens.sources.tables import Folder, Stored
 from pantrylens.streaming.ingest import append_unseen
 from pantrylens.streaming.runner import Pace, StreamJob
 
@@ -27,7 +27,7 @@ _VISIT = ["customer_id", "visit_start"]
 
 def stream_customer_visits(
     spark: SparkSession,
-    source: Folder,
+    source: Stored,
     target: Folder | None = None,
     *,
     gap_seconds: int = VISIT_GAP_SECONDS,
