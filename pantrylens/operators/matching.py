@@ -181,7 +181,7 @@ def _pour(seats: DataFrame, options: DataFrame, capacity: int) -> DataFrame:
     )
     return (
         queues.withColumn("position", F.expr("count - bigint(occupied)"))
-        .join(spans.hint("shuffle_hash"), F.expr(inside), "left")
+        .join(spans, F.expr(inside), "left")
         .withColumn("best", F.min("offer").over(Window.partitionBy("customer_id")))
         .withColumn("chosen", F.expr("offer <=> best"))
         .selectExpr(

@@ -1,5 +1,6 @@
 """Ranking, reshaping and joining in ways that hold up when one key has most of the rows."""
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -101,26 +102,45 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, size: str, left_id:
     return spread(left, *tile).join(right.hint("merge"), tile).drop("_tile", size)
 
 
+def salted_join(left: DataFrame, right: DataFrame, key: str, left_id: str) -> DataFrame:
+    """A many-to-many equi-join in which it is ``left`` that has no bound on the rows of a key.
+
+    Those rows are dealt into tiles of equal size, and the key's rows of ``right`` visit each tile.
+    """
+    tiles = left.groupBy(key).agg(F.ceil(F.count("*") / ROWS_PER_TILE).alias("_tiles"))
+    left = left.join(tiles, key).withColumn("_tile", F.pmod(F.xxhash64(left_id), "_tiles"))
+    right = right.join(tiles, key).selectExpr("*", "explode(sequence(0, _tiles - 1)) AS _tile")
+    tile = [key, "_tile"]
+    return spread(left, *tile).join(right.hint("merge"), tile).drop("_tile", "_tiles")
+
+
 def block_pairs(
     rows: DataFrame,
     columns: DataFrame,
     row_keys: Sequence[str],
     column_keys: Sequence[str],
-    bands: int = 16,
+    mirrored: bool = False,
 ) -> DataFrame:
     """The cells of a chart, for the few results that are defined as one row per pair.
 
-    This is no way to search. Both sides must already be reduced to the chart's headings, such as
-    places or tags. The chart is cut into ``bands`` by ``bands`` equal blocks that are joined on
-    their number, so neither side is broadcast or held by one task.
+    This is a Cartesian product and no way to search. Both sides must be stored, and reduced to the
+    chart's headings, such as places or tags. The chart is cut into blocks of a fixed size that are
+    joined on their number, so neither side is broadcast or held by one task. A ``mirrored`` chart
+    has the same headings on both sides; it gives each two different ones once, in either order.
     """
-    every_band = F.explode(F.sequence(F.lit(0), F.lit(bands - 1)))
+    bands = [max(math.ceil(side.count() / ROWS_PER_TILE), 1) for side in (rows, columns)]
+    rows = rows.withColumn("_row", F.pmod(F.hash(*row_keys), F.lit(bands[0])))
+    columns = columns.withColumn("_column", F.pmod(F.hash(*column_keys), F.lit(bands[1])))
+    across = F.sequence("_row" if mirrored else F.lit(0), F.lit(bands[1] - 1))
+    down = F.sequence(F.lit(0), "_column" if mirrored else F.lit(bands[0] - 1))
+
     block = ["_row", "_column"]
-    rows = rows.withColumn("_row", F.pmod(F.hash(*row_keys), F.lit(bands)))
-    columns = columns.withColumn("_column", F.pmod(F.hash(*column_keys), F.lit(bands)))
-    rows = spread(rows.withColumn("_column", every_band), *block)
-    columns = columns.withColumn("_row", every_band).hint("shuffle_hash")
-    return rows.join(columns, block).drop(*block)
+    rows = spread(rows.withColumn("_column", F.explode(across)), *block)
+    cells = rows.join(columns.withColumn("_row", F.explode(down)).hint("merge"), block)
+    if mirrored:
+        in_order = F.array(*row_keys) < F.array(*column_keys)
+        cells = cells.where((F.col("_row") < F.col("_column")) | in_order)
+    return cells.drop(*block)
 
 
 def broadcast_if_small(lookup: DataFrame, bound: DataFrame, factor: int = 1) -> DataFrame:

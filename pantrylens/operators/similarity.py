@@ -9,18 +9,14 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pantrylens.operators.relational import join_hot_keys, spread, tiled_join
+from pantrylens.operators.relational import join_hot_keys, spread, tiled_join, top_k_per_group
+from pantrylens.session import shuffle_partitions
 from pantrylens.sources.scratch import materialize
 
 # How many items a signature has, by the most items that a set may fail to share. Beyond the last
 # entry it has one. This keeps a set's signatures to a few thousand however long it is.
 SIGNATURE_WIDTHS = {8: 4, 20: 3, 80: 2}
 
-# In the approximate search, this many of the commonest starts are split into parts of this size.
-CROWDED_STARTS = 10_000
-WORDS_PER_VOLUME = 16_384
-_SAMPLES_PER_VOLUME = 16
-
 
 def distinct_sets(members: DataFrame) -> DataFrame:
     """Each different ``items`` with its smallest ``id``, its ``last_id`` and its ``copies``."""
@@ -74,13 +70,8 @@ def likely_neighbours(sets: DataFrame, orders: int, reach: int, seed: int) -> Da
         .selectExpr("id", f"{shuffled} AS word")
         .withColumn("start", F.xxhash64(F.slice("word", 1, 2)))
     )
-    dictionary = Window.partitionBy("start", "volume").orderBy("word", "id")
-    following = [F.lead(F.struct("id", "word"), step + 1).over(dictionary) for step in range(reach)]
     return (
-        _in_volumes(words)
-        .withColumn("following", F.array(*following))
-        .selectExpr("id", "word", "inline(following) AS (other_id, other_word)")
-        .where("other_id IS NOT NULL")
+        dictionary_neighbours(words, reach)
         .selectExpr("*", "size(array_intersect(word, other_word)) AS shared")
         .selectExpr(
             "shared / (size(word) + size(other_word) - shared) AS similarity",
@@ -90,25 +81,40 @@ def likely_neighbours(sets: DataFrame, orders: int, reach: int, seed: int) -> Da
     )
 
 
-def _in_volumes(words: DataFrame) -> DataFrame:
-    """Deal the words of the commonest starts, as found in a sample, into several volumes."""
-    crowded = (
-        words.where(F.pmod(F.xxhash64("id"), F.lit(WORDS_PER_VOLUME // _SAMPLES_PER_VOLUME)) == 0)
-        .groupBy("start")
-        .agg(F.ceil(F.count("*") / _SAMPLES_PER_VOLUME).alias("volumes"))
-        .where("volumes > 1")
-        .orderBy(F.desc("volumes"), "start")
-        .limit(CROWDED_STARTS)
+def dictionary_neighbours(words: DataFrame, reach: int) -> DataFrame:
+    """Each ``id`` and ``word`` with the next ``reach`` of its ``start``, as ``other_id`` and so on.
+
+    The sorted rows are cut into volumes of equal size, so a crowded start spans many. Pairs within
+    a volume come from one window, and pairs across a border from a second one over just the rows
+    next to the borders. The result is the same wherever the borders fall.
+    """
+    order = ["word", "id"]
+    ranges = words.repartitionByRange(shuffle_partitions(words.sparkSession), "start", *order)
+    shelved = materialize(ranges.withColumn("volume", F.spark_partition_id()), "dictionary")
+
+    def pairs(rows: DataFrame, *keys: str) -> DataFrame:
+        window, entry = Window.partitionBy(*keys).orderBy(*order), F.struct(*order, "volume")
+        following = F.array(*[F.lead(entry, step + 1).over(window) for step in range(reach)])
+        return rows.withColumn("following", following).selectExpr(
+            *order, "volume", "inline(following) AS (other_word, other_id, other_volume)"
+        )
+
+    ends = shelved.groupBy("volume").agg(F.array(F.min("start"), F.max("start")).alias("starts"))
+    outer = shelved.join(ends.select(F.explode("starts").alias("start")), "start", "left_semi")
+    heads, tails = (
+        top_k_per_group(outer, ["start", "volume"], list(map(direction, order)), reach)
+        for direction in (F.asc, F.desc)
     )
-    volume = F.pmod(F.hash("id"), "volumes")
-    return words.join(F.broadcast(crowded), "start", "left").withColumn("volume", volume)
+    within = pairs(shelved, "start", "volume").where("volume = other_volume")
+    across = pairs(heads.union(tails).distinct(), "start").where("volume != other_volume")
+    return within.union(across).drop("volume", "other_volume")
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
     """The sets with their items in order of frequency, and how many of them are ``unique``."""
     held = sets.select("id", F.explode("items").alias("item"))
     ordered = (
-        join_hot_keys(held, held.groupBy("item").count().hint("shuffle_hash"), ["item"])
+        join_hot_keys(held, held.groupBy("item").count(), ["item"])
         .groupBy("id")
         .agg(
             F.sort_array(F.collect_list(F.struct("count", "item")))["item"].alias("items"),

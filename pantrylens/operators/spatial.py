@@ -92,7 +92,8 @@ def nearest_elsewhere(
 
 def distance_matrix(points: DataFrame, sites: DataFrame, earth: Earth = EARTH) -> DataFrame:
     """The full chart of distances, for callers whose result is that chart."""
-    rows, columns = _located(points), _as_sites(_located(sites))
+    rows = materialize(_located(points), "points")
+    columns = materialize(_as_sites(_located(sites)), "sites")
     return _measured(block_pairs(rows, columns, ["lat", "lon"], ["site_lat", "site_lon"]), earth)
 
 

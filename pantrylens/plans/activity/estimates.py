@@ -122,10 +122,15 @@ def approx_tag_audience(spark: SparkSession, source: Source) -> DataFrame:
     sizes = ["audience_a", "audience_b"]
     either = F.greatest(F.hll_sketch_estimate(F.hll_union("sketch_a", "sketch_b")), *sizes)
     return (
-        block_pairs(a, b, ["tag_a"], ["tag_b"])
-        .where("tag_a < tag_b")
+        block_pairs(a, b, ["tag_a"], ["tag_b"], mirrored=True)
         .withColumn("audience_either", F.least(either, F.expr("audience_a + audience_b")))
-        .select("tag_a", "tag_b", *sizes, "audience_either")
+        .selectExpr(
+            "least(tag_a, tag_b) AS tag_a",
+            "greatest(tag_a, tag_b) AS tag_b",
+            "IF(tag_a < tag_b, audience_a, audience_b) AS audience_a",
+            "IF(tag_a < tag_b, audience_b, audience_a) AS audience_b",
+            "audience_either",
+        )
     )
 
 

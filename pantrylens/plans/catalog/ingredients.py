@@ -3,14 +3,14 @@
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pantrylens.functions.numbers import quantity
 from pantrylens.functions.text import head_term, ingredient_key
+from pantrylens.operators.itemsets import frequent_sets
 from pantrylens.operators.nested import cleaned_list, consolidate_lookup
-from pantrylens.operators.relational import spread, top_k_per_group
+from pantrylens.operators.relational import top_k_per_group
 from pantrylens.operators.spelling import edit_distance_join
 from pantrylens.plans.entities import cleaned_recipes
 from pantrylens.plans.reports.nutrition import nutrition_totals
@@ -147,21 +147,18 @@ def frequent_ingredient_sets(
     spark: SparkSession, source: Source, *, min_share: float = 0.01, min_recipes: int = 10
 ) -> DataFrame:
     """Find all combinations of ingredients that many recipes share, as candidates for kits."""
-    baskets = cleaned_recipes(Tables(spark, source), "ingredients").select("ingredients")
+    sets = cleaned_recipes(Tables(spark, source), "ingredients").selectExpr("ingredients AS items")
     baskets, recipes = Snapshots("baskets").save_and_measure(
-        baskets, F.count_if(F.size("ingredients") > 0)
+        sets.where("size(items) > 0").groupBy("items").count(), F.sum("count")
     )
     needed = max(min_recipes, math.ceil(Fraction(str(min_share)) * recipes), 1)
-    # FP-growth takes the ceiling of share times rows; half a recipe less keeps that off the edge.
-    miner = FPGrowth(itemsCol="ingredients", minSupport=(needed - 0.5) / max(recipes, needed))
-    enough = baskets.where((F.size("ingredients") > 0) & F.lit(recipes >= needed))
     return (
-        miner.fit(spread(enough))
-        .freqItemsets.where("size(items) > 1")
+        frequent_sets(baskets, needed)
+        .where("size(items) > 1")
         .select(
             F.sort_array("items").alias("ingredient_set"),
             F.size("items").cast("long").alias("set_size"),
-            F.col("freq").alias("recipes"),
-            F.try_divide("freq", F.lit(recipes)).alias("support"),
+            F.col("count").alias("recipes"),
+            F.try_divide("count", F.lit(recipes)).alias("support"),
         )
     )

@@ -14,6 +14,7 @@ from pantrylens.operators.matching import match_with_capacity
 from pantrylens.operators.relational import (
     broadcast_if_small,
     join_hot_keys,
+    salted_join,
     top_k_per_group,
     total,
 )
@@ -80,8 +81,8 @@ def suppliers_within_radius(
 ) -> DataFrame:
     """Count the different suppliers within each number of miles of any address of a customer.
 
-    Customers at one place share that place's counts. Only those at several places need their
-    suppliers listed, so that one in reach of two addresses counts once.
+    Customers at one place share that place's counts. Suppliers are listed only once for each
+    different set of several places, so that one in reach of two addresses counts once.
     """
     tables = Tables(spark, source)
     names = [f"within_{radius}" for radius in radii]
@@ -97,8 +98,9 @@ def suppliers_within_radius(
         located_addresses(tables)
         .where("customer_id IS NOT NULL")
         .groupBy("customer_id")
-        .agg(F.collect_set("city_id").alias("places"))
+        .agg(F.sort_array(F.collect_set("city_id")).alias("places"))
     )
+    customers = materialize(customers, "customer-places")
     by_place = broadcast_if_small(in_reach.groupBy("city_id").agg(*counts), tables["us_cities"])
     at_one = (
         customers.where("size(places) = 1")
@@ -107,15 +109,16 @@ def suppliers_within_radius(
         .drop("city_id")
         .fillna(0, names)
     )
-    at_several = (
-        customers.where("size(places) > 1")
-        .selectExpr("customer_id", "explode(places) AS city_id")
-        .join(in_reach, "city_id", "left")
-        .groupBy("customer_id", "site_id", "suppliers")
+    several = customers.where("size(places) > 1")
+    sets = several.select("places").distinct().withColumn("city_id", F.explode("places"))
+    by_set = (
+        salted_join(sets, in_reach, "city_id", "places")
+        .groupBy("places", "site_id", "suppliers")
         .agg(F.min("miles").alias("miles"))
-        .groupBy("customer_id")
+        .groupBy("places")
         .agg(*counts)
     )
+    at_several = join_hot_keys(several, by_set, ["places"], "left").drop("places").fillna(0, names)
     return at_one.unionByName(at_several)
 
 

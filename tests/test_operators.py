@@ -194,10 +194,26 @@ def test_similarity_joins_miss_nothing(spark, threshold):
     assert components(links) == components(pair[:2] for pair in expected)
 
 
-def test_every_member_of_a_split_crowd_finds_a_neighbour(spark, monkeypatch):
-    monkeypatch.setattr(similarity, "WORDS_PER_VOLUME", 64)
+@pytest.mark.parametrize("volumes", ["1", "7", "60"])
+def test_dictionary_neighbours_are_the_same_at_any_split(spark, volumes):
+    rng = random.Random(0)
+    starts = [rng.choice([0, 0, rng.randrange(30)]) for _ in range(120)]
+    words = sorted((start, [rng.randrange(9)], i) for i, start in enumerate(starts))
+    expected = [
+        (one[2], other[2])
+        for at, one in enumerate(words)
+        for other in words[at + 1 : at + 4]
+        if one[0] == other[0]
+    ]
+    table = frame(spark, words, "start long, word array<long>, id long")
+    with spark_settings(spark, {"spark.sql.shuffle.partitions": volumes}):
+        assert_same_rows(similarity.dictionary_neighbours(table, 3)["id", "other_id"], expected)
+
+
+def test_every_member_of_a_split_crowd_finds_a_neighbour(spark):
     sets = frame(spark, CROWD, "id long, items array<string>")
-    found = similarity.likely_neighbours(sets, orders=16, reach=1, seed=0)
+    with spark_settings(spark, {"spark.sql.shuffle.partitions": "100"}):
+        found = similarity.likely_neighbours(sets, orders=16, reach=1, seed=0)
     assert_same_rows(found.groupBy("id").max("similarity"), [(i, 10 / 12) for i, _ in CROWD])
 
 
