@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pantrylens.functions.geo import great_circle_miles, unit_vector
+from pantrylens.models.fitting import UNTIL_CONVERGED
 from pantrylens.operators.relational import broadcast_if_small
 from pantrylens.plans.entities import address_places, liked_tags, offered_tags
 from pantrylens.sources.scratch import Snapshots, materialize
@@ -35,10 +36,10 @@ def customer_taste_segments(
         customers = model.transform(scaler.transform(counter.transform(customers)))
     segment = F.col("prediction") + 1 if count else F.lit(None)
     members = customers.select("customer_id", "liked", segment.cast("long").alias("segment"))
-    return _with_distances(materialize(members, "segments"), tables["recipe_tags"])
+    return _with_distances(materialize(members, "segments"), tables["recipe_tags"], segments)
 
 
-def _with_distances(members: DataFrame, tags: DataFrame) -> DataFrame:
+def _with_distances(members: DataFrame, tags: DataFrame, segments: int) -> DataFrame:
     """Measure against the segments' true means, from which the last fitted centres can differ."""
     cells = members.selectExpr(
         "customer_id", "segment", "1 / sqrt(size(liked)) AS x", "explode(liked) AS tag"
@@ -51,7 +52,7 @@ def _with_distances(members: DataFrame, tags: DataFrame) -> DataFrame:
         .selectExpr("*", "sum(mean * mean) OVER (PARTITION BY segment) AS square")
     )
     return (
-        cells.join(broadcast_if_small(means, bound=tags), ["segment", "tag"])
+        cells.join(broadcast_if_small(means, bound=tags, factor=segments), ["segment", "tag"])
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("liked_tags"),
@@ -97,4 +98,4 @@ def _fit(points: DataFrame, key: str, count: int, kmeans: KMeans) -> KMeansModel
     """Seeding samples by position, so the points get a layout that depends on nothing but them."""
     # A dozen partitions for 100,000 points, a thousand for a billion.
     layout = points.repartition(math.ceil(math.sqrt(count) / 30), key)
-    return kmeans.setMaxIter(30).fit(layout.sortWithinPartitions(key))
+    return kmeans.setMaxIter(UNTIL_CONVERGED).fit(layout.sortWithinPartitions(key))

@@ -1,14 +1,14 @@
 """Predicting which sessions will reach a recipe."""
 
-import math
-
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pantrylens.functions.payload import VIEW, with_payload
 from pantrylens.models.cutoff import DEFAULT_CUTOFF, before
+from pantrylens.models.fitting import UNTIL_CONVERGED
 from pantrylens.plans.entities import in_sessions
 from pantrylens.sources.scratch import Snapshots, materialize
 from pantrylens.sources.tables import Source, read_table
@@ -18,8 +18,8 @@ PAYLOAD_KEYS = ("event", "page", "device")
 # What the model knows about a session's first event.
 TRAITS = (*PAYLOAD_KEYS, "isnull(customer_id)", "hour(event_timestamp)")
 
-# The model has a weight for this many of the traits' commonest values.
-VOCABULARY = 1000
+# Every value of every trait is hashed to one of this many weights.
+WEIGHTS = 1 << 16
 
 
 def session_view_prediction(
@@ -44,16 +44,14 @@ def session_view_prediction(
     sessions = materialize(sessions, "sessions")
 
     label = before(cutoff, "viewed_at").eqNullSafe(True).cast("double")
-    log_odds = _fit(sessions.where(before(cutoff)).withColumn("label", label))
-    return sessions.where(~before(cutoff)).select(
-        "session_id",
-        F.isnotnull("viewed_at").alias("viewed"),
-        (1 / (1 + F.exp(-log_odds))).alias("view_probability"),
+    examples = sessions.where(before(cutoff)).withColumn("label", label)
+    return _predict(examples, sessions.where(~before(cutoff))).select(
+        "session_id", F.isnotnull("viewed_at").alias("viewed"), "view_probability"
     )
 
 
-def _fit(examples: DataFrame) -> Column:
-    """The learned log odds of a view, as an expression of ``traits``.
+def _predict(examples: DataFrame, asked: DataFrame) -> DataFrame:
+    """Add the ``view_probability`` that the examples teach for the ``traits`` of each asked row.
 
     Equal examples are merged into weights, so the fit iterates over few rows at any scale.
     """
@@ -61,14 +59,10 @@ def _fit(examples: DataFrame) -> Column:
         examples.groupBy("traits", "label").count(), F.sum("count"), F.expr("sum(count * label)")
     )
     if views in (0, count):
-        return F.lit(math.log((views + 1) / (count - views + 1)))
+        return asked.withColumn("view_probability", F.lit((views + 1) / (count + 2)))
 
-    vectorizer = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=VOCABULARY)
-    encoder = vectorizer.fit(cells)
-    regression = LogisticRegression(
-        weightCol="count", regParam=2 / count, standardization=False, maxIter=30, tol=1e-4
-    )
-    model = regression.fit(encoder.transform(cells))
-    weights = F.map_from_arrays(F.lit(encoder.vocabulary), F.lit(model.coefficients.toArray()))
-    terms = [F.zeroifnull(weights[F.get("traits", i)]) for i in range(len(TRAITS))]
-    return sum(terms, F.lit(model.intercept))
+    encoder = HashingTF(numFeatures=WEIGHTS, inputCol="traits", outputCol="features")
+    regression = LogisticRegression(weightCol="count", regParam=2 / count, standardization=False)
+    model = regression.setMaxIter(UNTIL_CONVERGED).setTol(1e-4).fit(encoder.transform(cells))
+    scored = model.transform(encoder.transform(asked))
+    return scored.withColumn("view_probability", vector_to_array("probability")[1])

@@ -8,32 +8,38 @@ from pyspark.sql import functions as F
 
 from pantrylens.functions.text import normalize_key
 from pantrylens.models.cutoff import DEFAULT_CUTOFF, before
-from pantrylens.operators.relational import total
 from pantrylens.sources.scratch import materialize
 from pantrylens.sources.tables import Source, Tables
 
 # How much a weekday's total differs between ordinary weeks, apart from counting noise.
 USUAL_SWING = 0.15
 
+# Imagined evidence for no trend, as much as three weeks give, and for no weekday pattern, in days.
+TREND_PRIOR = 770
+WEEKDAY_PRIOR = 0.5
+
 
 def state_traffic_forecast(
-    spark: SparkSession, source: Source, *, cutoff: str = DEFAULT_CUTOFF, history_weeks: int = 8
+    spark: SparkSession, source: Source, *, cutoff: str = DEFAULT_CUTOFF, half_life_days: int = 56
 ) -> DataFrame:
     """Forecast each state's daily active customers for the week from ``cutoff``, beside the actual.
 
     A customer belongs to the first of their address states that the gazetteer knows. One state's
     days are too noisy to fit, so trend and weekday pattern are fitted to the whole country and
-    shared out by each state's part of the last ``history_weeks``.
+    shared out by each state's part of it. All history counts, and a day's weight halves every
+    ``half_life_days``. Days without any customer are taken as gaps in the log.
     """
     first_day = date.fromisoformat(cutoff)
     active = materialize(_active_by_state(Tables(spark, source), first_day), "active-customers")
-    recent = F.col("day").between(-7 * history_weeks, -1)
-    history = dict(active.where(recent).groupBy("day").sum("customers").collect())
-    factors = [level / (sum(history.values()) or 1) for level in _next_week(history)]
+    past = active.where("day < 0")
+    history = past.groupBy("day").sum("customers").orderBy("day").collect() or [(-1, 1)]
+    days, totals = np.array(history).T
+    weights = 0.5 ** ((days[-1] - days) / half_life_days)
+    factors = (_next_week(days, totals, weights) / (weights @ totals)).tolist()
+    weight = F.pow(0.5, (int(days[-1]) - F.col("day")) / half_life_days)
     return (
-        active.where("day < 0")
-        .groupBy("state")
-        .agg(total("customers", recent).alias("weight"))
+        past.groupBy("state")
+        .agg(F.sum(weight * F.col("customers")).alias("weight"))
         .select("*", F.posexplode(F.lit(factors)).alias("day", "factor"))
         .join(active, ["state", "day"], "left")
         .select(
@@ -67,21 +73,28 @@ def _active_by_state(tables: Tables, first_day: date) -> DataFrame:
     )
 
 
-def _next_week(history: dict[int, int]) -> list[float]:
-    """Extend daily totals, keyed by negative day, by a weekly trend times a weekday pattern."""
-    if not history:
-        return [0.0] * 7
-    days = -min(history)
-    if days < 7:
-        return [sum(history.values()) / days] * 7
-    weeks = np.array([history.get(day, 0) for day in range(-7 * (days // 7), 0)]).reshape(-1, 7)
-    # A campaign, an outage or a wrong clock may move a day only so far from its weekday's median.
-    usual = np.median(weeks, axis=0)
-    leeway = USUAL_SWING * usual + 3 * np.sqrt(usual + 1)
-    weeks = weeks.clip(usual - leeway, usual + leeway)
-    totals = weeks.sum(axis=1)
-    level = totals.mean()
-    # A line through fewer than four weeks follows noise more than growth.
-    if len(totals) >= 4:
-        level = np.polyval(np.polyfit(range(len(totals)), totals, 1), len(totals))
-    return (max(level, 0) * weeks.sum(axis=0) / max(totals.sum(), 1)).tolist()
+def _next_week(days: np.ndarray, totals: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Extend the totals of ascending negative days by a trend times a weekday pattern.
+
+    Both are shrunk towards none, the more the less history there is.
+    """
+    weekday, totals = days % 7, totals.astype(float)
+    for same in (weekday == number for number in np.unique(weekday)):
+        # A campaign, an outage or a wrong clock may move a day only so far from its like.
+        usual = _weighted_median(totals[same], weights[same])
+        leeway = USUAL_SWING * usual + 3 * np.sqrt(usual + 1)
+        totals[same] = totals[same].clip(usual - leeway, usual + leeway)
+
+    level, middle = np.average(totals, weights=weights), np.average(days, weights=weights)
+    offsets = days - middle
+    slope = weights @ (offsets * (totals - level)) / (weights @ offsets**2 + TREND_PRIOR)
+    trend, prior = np.maximum(level + slope * offsets, 0), WEEKDAY_PRIOR * level
+    seen, expected = (np.bincount(weekday, weights * values, 7) for values in (totals, trend))
+    # The trend is not carried across a gap at the end of the log.
+    ahead = level + slope * (days[-1] + 1 + np.arange(7) - middle)
+    return np.maximum(ahead, 0) * (seen + prior) / (expected + prior)
+
+
+def _weighted_median(values: np.ndarray, weights: np.ndarray) -> float:
+    order = np.argsort(values)
+    return values[order[np.searchsorted(np.cumsum(weights[order]), weights.sum() / 2)]]

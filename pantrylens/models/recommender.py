@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pantrylens.models.cutoff import DEFAULT_CUTOFF, before
-from pantrylens.operators.relational import join_hot_keys, top_k_per_group
+from pantrylens.operators.relational import expand_copies, join_hot_keys, top_k_per_group
 from pantrylens.operators.sequences import scan
 from pantrylens.plans.entities import cleaned_recipes, recipe_views
-from pantrylens.sources.scratch import Snapshots
+from pantrylens.sources.scratch import Snapshots, materialize
 from pantrylens.sources.tables import Source, Tables
 
 # Every recipe carries the empty tag, which makes overall popularity one more list.
@@ -29,16 +29,11 @@ _TIE_SLICES = 256
 
 
 def learned_recipe_recommendations(
-    spark: SparkSession,
-    source: Source,
-    *,
-    cutoff: str = DEFAULT_CUTOFF,
-    k: int = 10,
-    tastes: int = 5,
+    spark: SparkSession, source: Source, *, cutoff: str = DEFAULT_CUTOFF, k: int = 10
 ) -> DataFrame:
     """Recommend ``k`` recipes that are new to each customer, from the views before ``cutoff``.
 
-    A customer is described by their ``tastes`` strongest tags. Within one tag, scores follow
+    A customer is described by all tags of the recipes they saw. Within one tag, scores follow
     popularity, so the best recipes are among the first ``k`` unseen ones of each tag's list, and
     no customer is scored against the whole catalogue.
     """
@@ -55,9 +50,10 @@ def learned_recipe_recommendations(
     seen, views = Snapshots("seen").save_and_measure(seen, F.count("*"))
     tagged = seen.withColumn("tag", F.explode("tags"))
 
-    wanted = _profiles(tagged, views, tastes).selectExpr(
-        "customer_id", "tag", "boost", f"explode(sequence(1, seen + {k:d})) AS position"
+    depths = _profiles(tagged, views).select(
+        "customer_id", "tag", "boost", (F.col("seen") + k).alias("copies")
     )
+    wanted = expand_copies(materialize(depths, "tastes")).withColumnRenamed("copy", "position")
     scored = (
         join_hot_keys(wanted, _popularity_lists(tagged).hint("merge"), ["tag", "position"])
         .selectExpr("customer_id", "recipe_id", f"boost * viewers / {max(views, 1)} AS score")
@@ -71,8 +67,8 @@ def learned_recipe_recommendations(
     return best.select("customer_id", "recipe_rank", "recipe_id", "score")
 
 
-def _profiles(tagged: DataFrame, views: int, tastes: int) -> DataFrame:
-    """Each customer's strongest tags and the empty one: their ``boost`` and recipes ``seen``."""
+def _profiles(tagged: DataFrame, views: int) -> DataFrame:
+    """Each customer's liked tags and the empty one: their ``boost`` and recipes ``seen``."""
     counts = tagged.groupBy("customer_id", "tag").agg(F.count("*").alias("seen"))
     totals = counts.where(F.col("tag") == _ANY).selectExpr("customer_id", "seen AS all_seen")
     counts = counts.join(totals, "customer_id")
@@ -97,10 +93,7 @@ def _profiles(tagged: DataFrame, views: int, tastes: int) -> DataFrame:
         .withColumn("liking", F.expr("loyalty * seen / (all_seen + 1)"))
         .where((F.col("liking") > 0) | (F.col("tag") == _ANY))
     )
-    order = [F.col("tag") != _ANY, F.desc("liking"), "tag"]
-    return top_k_per_group(liking, ["customer_id"], order, tastes + 1).withColumn(
-        "boost", F.expr(f"1 + {TASTE_WEIGHT} * liking / share")
-    )
+    return liking.withColumn("boost", F.expr(f"1 + {TASTE_WEIGHT} * liking / share"))
 
 
 def _popularity_lists(tagged: DataFrame) -> DataFrame:

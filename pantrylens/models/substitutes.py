@@ -3,82 +3,159 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pantrylens.operators.relational import spread, top_k_per_group
-from pantrylens.operators.similarity import likely_neighbours
+from pantrylens.functions import computed_once
+from pantrylens.functions.text import ingredient_key
+from pantrylens.operators.nested import cleaned_set
+from pantrylens.operators.relational import ROWS_PER_TILE, spread, top_k_per_group, total
+from pantrylens.operators.similarity import dictionary_neighbours
 from pantrylens.plans.entities import cleaned_recipes
-from pantrylens.sources.scratch import Snapshots
+from pantrylens.sources.scratch import materialize
 from pantrylens.sources.tables import Source, Tables
 
-# An ingredient's context is this many others on either side, with the recipe shuffled into a ring.
-# That is the whole recipe up to 17 ingredients, and keeps the work linear for longer ones.
-CONTEXT_RADIUS = 8
+_PAIR = ["ingredient", "companion"]
 
-# An ingredient is described by this many of its most telling companions.
-PROFILE_SIZE = 20
+# Companions that are drawn for one sort key of the search. Each draw is from the whole context.
+_DRAWS = 3
 
 
 def ingredient_substitutes(
-    spark: SparkSession, source: Source, *, k: int = 5, min_recipes: int = 3, seed: int = 0
+    spark: SparkSession,
+    source: Source,
+    *,
+    k: int = 5,
+    min_recipes: int = 3,
+    orders: int = 12,
+    reach: int = 2,
+    seed: int = 0,
 ) -> DataFrame:
     """Suggest up to ``k`` substitutes for each ingredient that is in at least ``min_recipes``.
 
-    A substitute keeps the same company but is seldom in the same recipe. ``context_similarity`` is
-    the Jaccard similarity of the two ingredients' most telling companions, ``together_share`` the
-    part of the rarer one's recipes that hold both, and ``score`` the first times one minus the
-    second. Candidates come from an approximate search, so a weak match may be missed.
+    It learns from all ingredients of all recipes, and of all home recipes if the source has them.
+    A substitute keeps the same company, is seldom in the same recipe, and is what cooks swap in:
+
+    - ``context_similarity`` is the cosine of the two whole contexts, in which every companion
+      weighs by how much more often than chance it occurs;
+    - ``together_share`` is the part of the rarer one's recipes that hold both;
+    - ``swaps`` counts the home recipes that differ from their original by just these two.
+
+    ``score`` is ``context_similarity * (1 - together_share) * sqrt(1 + swaps)``. Every swapped pair
+    is scored. Other pairs come from an approximate search, which may miss a weak match; more
+    ``orders`` and ``reach`` mean fewer misses.
     """
-    counts = _companions(cleaned_recipes(Tables(spark, source), "ingredients"), seed)
-    counts, recipes = Snapshots("companions").save_and_measure(counts, F.sum("first_of_recipe"))
-    uses = counts.where(f"ingredient = companion AND recipes >= {min_recipes:d}")
-    uses = uses.selectExpr("ingredient", "recipes AS uses")
-
-    def with_uses(pairs: DataFrame) -> DataFrame:
-        companion_uses = uses.toDF("companion", "companion_uses")
-        return pairs.join(uses, "ingredient").join(companion_uses, "companion")
-
-    # Mutual information times the count trusts a frequent companion more than a lucky rare one.
-    telling = with_uses(counts.where("ingredient != companion")).withColumn(
-        "evidence", F.expr(f"recipes * ln(recipes * {recipes}D / uses / companion_uses)")
-    )
-    order = [F.desc("evidence"), "companion"]
-    profiles = (
-        top_k_per_group(telling.where("evidence > 0"), ["ingredient"], order, PROFILE_SIZE)
-        .groupBy(F.col("ingredient").alias("id"))
-        .agg(F.collect_list("companion").alias("items"))
+    tables = Tables(spark, source)
+    recipes = cleaned_recipes(tables, "ingredients").select("ingredients")
+    home = recipes.limit(0).selectExpr("0L AS home_recipe_id", "0L AS based_on_id", "ingredients")
+    if "home_recipe" in tables:
+        cleaned = cleaned_set("ingredients", ingredient_key)
+        home = computed_once(tables["home_recipe"], "ingredients", cleaned).select(*home.columns)
+        home = materialize(home, "home-recipes")
+    baskets = recipes.union(home.select("ingredients")).where("size(ingredients) > 0")
+    baskets = materialize(baskets.groupBy("ingredients").count(), "baskets")
+
+    uses = baskets.select(F.explode("ingredients").alias("ingredient"), "count")
+    uses = uses.groupBy("ingredient").agg(F.sum("count").alias("uses"))
+    uses = materialize(uses.where(F.col("uses") >= min_recipes), "uses")
+    together = materialize(_together(baskets), "together")
+    contexts = materialize(_contexts(_with_uses(together, uses), baskets), "contexts")
+
+    pairs = (
+        _alike(contexts, orders, reach, seed)
+        .selectExpr("id", "other_id", "0 AS swaps")
+        .union(_swaps(home))
+        .groupBy(F.least("id", "other_id"), F.greatest("id", "other_id"))
+        .agg(F.sum("swaps"))
+        .toDF(*_PAIR, "swaps")
     )
-    alike = likely_neighbours(profiles, orders=64, reach=k, seed=seed).distinct()
     scored = (
-        with_uses(alike.toDF("ingredient", "companion", "context_similarity"))
-        .join(counts, ["ingredient", "companion"], "left")
+        _with_uses(_with_similarity(pairs, contexts), uses)
+        .join(together, _PAIR, "left")
         .withColumn("together_share", F.expr("zeroifnull(recipes) / least(uses, companion_uses)"))
-        .withColumn("score", F.expr("context_similarity * (1 - together_share)"))
+        .withColumn("score", F.expr("context_similarity * (1 - together_share) * sqrt(1 + swaps)"))
         .where("score > 0")
     )
     order = [F.desc("score"), "companion"]
-    best = top_k_per_group(scored, ["ingredient"], order, k, rank="substitute_rank")
+    best = top_k_per_group(_both_ways(scored), ["ingredient"], order, k, rank="substitute_rank")
     return best.selectExpr(
         "ingredient",
         "substitute_rank",
         "companion AS substitute",
         "context_similarity",
         "together_share",
+        "swaps",
         "score",
     )
 
 
-def _companions(recipes: DataFrame, seed: int) -> DataFrame:
-    """In how many ``recipes`` an ingredient has a companion. Each is also its own companion."""
-    shuffled = f"transform(ingredients, name -> struct(xxhash64({seed:d}, recipe_id, name), name))"
-    back = f"least((size(ring) - 1) DIV 2, {CONTEXT_RADIUS})"
-    ahead = f"least(size(ring) DIV 2, {CONTEXT_RADIUS})"
+def _together(baskets: DataFrame) -> DataFrame:
+    """In how many ``recipes`` two ingredients meet. A long recipe is shared among many tasks."""
+    tile = F.expr(f"explode(sequence(0, size(ingredients), {ROWS_PER_TILE}))")
+    return (
+        spread(baskets.withColumn("tile", tile), "ingredients", "tile")
+        .selectExpr("slice(ingredients, tile + 1, size(ingredients)) AS rest", "count")
+        .selectExpr("*", f"posexplode(slice(rest, 1, {ROWS_PER_TILE})) AS (place, ingredient)")
+        .withColumn("companion", F.expr("explode(slice(rest, place + 2, size(rest)))"))
+        .groupBy(*_PAIR)
+        .agg(F.sum("count").alias("recipes"))
+    )
+
+
+def _contexts(together: DataFrame, baskets: DataFrame) -> DataFrame:
+    """The ``weight`` of every companion that is commoner than chance, scaled to length 1.
+
+    Mutual information times the root of the count trusts a frequent companion over a lucky one.
+    """
+    (all_recipes,) = baskets.agg(total("count")).first()
+    evidence = F.expr(f"sqrt(recipes) * ln(recipes * {all_recipes}D / uses / companion_uses)")
+    telling = _both_ways(together.select(*_PAIR, evidence.alias("weight")).where("weight > 0"))
+    lengths = telling.groupBy("ingredient").agg(F.expr("sqrt(sum(weight * weight)) AS length"))
+    return telling.join(lengths, "ingredient").selectExpr(*_PAIR, "weight / length AS weight")
+
+
+def _alike(contexts: DataFrame, orders: int, reach: int, seed: int) -> DataFrame:
+    """Pairs that draw the same companions when these race with their squared weights as speed."""
+    chance = f"(shiftrightunsigned(xxhash64({seed:d}, draw, code), 11) + 0.5) / {2**53}D"
+    words = (
+        spread(contexts, "ingredient")
+        .selectExpr("ingredient AS id", "xxhash64(companion) AS code", "weight")
+        .selectExpr("*", f"explode(sequence(0, {orders * _DRAWS - 1:d})) AS draw")
+        .groupBy("id", "draw")
+        .agg(F.expr(f"min_by(code, -ln({chance}) / weight / weight) AS code"))
+        .groupBy("id", F.expr(f"draw DIV {_DRAWS} AS order"))
+        .agg(F.expr("sort_array(collect_list(struct(draw, code))).code AS word"))
+        .selectExpr("xxhash64(order, word[0]) AS start", "word", "id")
+    )
+    return dictionary_neighbours(words, reach)
+
+
+def _swaps(home: DataFrame) -> DataFrame:
+    """The two ingredients, and a 1, for each home recipe that replaces one of its original's."""
+    originals = home.selectExpr("home_recipe_id AS based_on_id", "ingredients AS before")
+    return (
+        home.join(originals, "based_on_id")
+        .withColumn("out", F.array_except("before", "ingredients"))
+        .withColumn("new", F.array_except("ingredients", "before"))
+        .where("size(out) = 1 AND size(new) = 1")
+        .selectExpr("get(out, 0)", "get(new, 0)", "1")
+    )
+
+
+def _with_similarity(pairs: DataFrame, contexts: DataFrame) -> DataFrame:
+    """Rounded, so that the order of summing cannot decide between equal scores."""
+    own, other = (contexts.toDF(name, "shared", f"{name}_weight") for name in _PAIR)
     return (
-        spread(recipes, "recipe_id")
-        .selectExpr(f"sort_array({shuffled}).name AS ring")
-        .selectExpr("ring", "posexplode(ring) AS (position, ingredient)")
-        .selectExpr("*", f"explode(sequence(-{back}, {ahead})) AS step")
-        .groupBy("ingredient", F.expr("ring[int(pmod(position + step, size(ring)))] AS companion"))
-        .agg(
-            F.count("*").alias("recipes"),
-            F.expr("count_if(position = 0 AND step = 0) AS first_of_recipe"),
-        )
+        spread(pairs, *_PAIR)
+        .join(own, "ingredient")
+        .join(other, ["companion", "shared"])
+        .groupBy(*pairs.columns)
+        .agg(F.expr("round(sum(ingredient_weight * companion_weight), 9) AS context_similarity"))
     )
+
+
+def _with_uses(pairs: DataFrame, uses: DataFrame) -> DataFrame:
+    companion_uses = uses.toDF("companion", "companion_uses")
+    return pairs.join(uses, "ingredient").join(companion_uses, "companion")
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    both = "stack(2, ingredient, companion, companion, ingredient) AS (a, b)"
+    return pairs.selectExpr("*", both).drop(*_PAIR).withColumnsRenamed(dict(zip("ab", _PAIR)))

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pantrylens.operators.relational import join_hot_keys, spread, top_k_per_group, with_scalar
+from pantrylens.operators.relational import spread, top_k_per_group, with_scalar
 from pantrylens.plans.entities import cleaned_recipes
-from pantrylens.sources.scratch import Snapshots
+from pantrylens.sources.scratch import Snapshots, materialize
 from pantrylens.sources.tables import Source, Tables
 
 # Imagined recipes without tags, which keep a rare ingredient from voting with full confidence.
@@ -13,14 +13,14 @@ SMOOTHING = 3
 
 
 def recipe_tag_prediction(
-    spark: SparkSession, source: Source, *, k: int = 5, folds: int = 5, votes: int = 8
+    spark: SparkSession, source: Source, *, k: int = 5, folds: int = 5
 ) -> DataFrame:
     """Suggest ``k`` tags for every recipe that has ingredients, without looking at its own tags.
 
     Recipes are split into ``folds``, and each fold is scored by a model of the others. The model
-    keeps, per ingredient, the ``votes`` tags that most often go with it and how often. A tag's
-    score is the root mean square of those rates, which lets a telling ingredient outweigh several
-    staples. The most common tags of other recipes fill any places that are left, with a score of 0.
+    knows how often each tag goes with each ingredient. A tag's score is the root mean square of
+    those rates, which lets a telling ingredient outweigh several staples. The most common tags of
+    other recipes fill any places that are left, with a score of 0.
     """
     recipes = cleaned_recipes(Tables(spark, source), "tags", "ingredients").drop("recipe_name")
     recipes = recipes.withColumn("fold", F.pmod(F.hash("recipe_id"), F.lit(folds)))
@@ -32,17 +32,22 @@ def recipe_tag_prediction(
     lines = asked.selectExpr(
         "recipe_id", "fold", "size(ingredients) AS size", "explode(ingredients) AS ingredient"
     )
-    model = _tag_rates(asked, folds, votes).hint("shuffle_hash")
-    voted = join_hot_keys(lines, model, ["fold", "ingredient"]).selectExpr(
-        "recipe_id", "tag", "rate * rate / size AS square"
+    # An ingredient's rates travel as one list, and are summed in the task that holds the recipe.
+    model = materialize(_tag_rates(asked, folds), "tag-rates")
+    voted = (
+        spread(lines.join(model, ["fold", "ingredient"]), "recipe_id")
+        .selectExpr("recipe_id", "size", "inline(rates)")
+        .groupBy("recipe_id", "tag")
+        # Rounded, so that the order of summing cannot decide between equal scores.
+        .agg(F.expr("round(sqrt(sum(rate * rate / size)), 9) AS score"))
     )
     scored = (
-        voted.unionByName(_common_tags(recipes, asked, k, most_tags), allowMissingColumns=True)
+        top_k_per_group(voted, ["recipe_id"], [F.desc("score"), "tag"], k)
+        .unionByName(_common_tags(recipes, asked, k, most_tags), allowMissingColumns=True)
         .groupBy("recipe_id", "tag")
         .agg(
-            # Rounded, so that the order of summing cannot decide between equal scores.
-            F.expr("round(sqrt(zeroifnull(sum(square))), 9) AS score"),
-            F.expr("IF(count(square) = 0, max(other_recipes), NULL) AS other_recipes"),
+            F.expr("zeroifnull(max(score)) AS score"),
+            F.expr("IF(count(score) = 0, max(other_recipes), NULL) AS other_recipes"),
         )
     )
     order = [F.desc("score"), F.desc("other_recipes"), "tag"]
@@ -50,8 +55,8 @@ def recipe_tag_prediction(
     return best.select("recipe_id", "tag_rank", "tag", "score")
 
 
-def _tag_rates(recipes: DataFrame, folds: int, votes: int) -> DataFrame:
-    """Per fold and ingredient, the ``rate`` of its likeliest tags in the other folds."""
+def _tag_rates(recipes: DataFrame, folds: int) -> DataFrame:
+    """Per fold and ingredient, the ``rates`` of all its tags in the other folds."""
     lines = recipes.where("size(tags) > 0").withColumn("ingredient", F.explode("ingredients"))
 
     def in_other_folds(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
@@ -63,9 +68,9 @@ def _tag_rates(recipes: DataFrame, folds: int, votes: int) -> DataFrame:
     tagged_lines = lines.withColumn("tag", F.explode("tags"))
     together = in_other_folds(tagged_lines, ["ingredient", "tag"], "both")
     return (
-        top_k_per_group(together, keys, [F.desc("both"), "tag"], votes)
-        .join(in_other_folds(lines, ["ingredient"], "uses"), keys)
-        .selectExpr(*keys, "tag", f"both / (uses + {SMOOTHING}) AS rate")
+        together.join(in_other_folds(lines, ["ingredient"], "uses"), keys)
+        .groupBy(*keys)
+        .agg(F.expr(f"collect_list(struct(tag, both / (uses + {SMOOTHING}) AS rate)) AS rates"))
     )
 
 

@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
+from itertools import product
 
 import numpy as np
 import pytest
@@ -15,6 +16,7 @@ from tests.support import (
     ask,
     assert_same_rows,
     event,
+    frame,
     miles,
     read_rows,
     rows_of,
@@ -226,3 +228,76 @@ def test_substitutes_are_the_ingredients_that_fill_the_same_slot(spark, tmp_path
     lists = ranked_lists(result.select("ingredient", "substitute_rank", "substitute", "score"))
     right = [name for name, (best, *_) in lists.items() if best[:-1] == name[:-1] and best != name]
     assert len(right) >= 0.95 * 120 and "SALT" not in lists
+
+
+def test_substitute_measures_equal_brute_force_on_long_recipes(spark, tmp_path):
+    rng, names = random.Random(1), [f"FOOD {i}" for i in range(400)]
+    sizes = [*[60] * 25, *[5] * 40, 257, 300]
+    held = [rng.sample(names, size) for size in sizes]
+    held += held[:3]
+    recipes = [(f"r{i}", None, None, items) for i, items in enumerate(held)]
+    found = rows_of(models.ingredient_substitutes(spark, write_source(tmp_path, recipe=recipes)))
+
+    uses = np.array([[name in items for name in names] for items in held], float)
+    together, counts = uses.T @ uses, uses.sum(axis=0)
+    lift = together * len(held) / np.maximum(np.outer(counts, counts), 1)
+    contexts = np.sqrt(together) * np.log(np.maximum(lift, 1)) * (counts >= 3) * (1 - np.eye(400))
+    assert {row[0] for row in found} == {name for name, n in zip(names, counts) if n >= 3}
+    for ingredient, _, substitute, similarity, share, swaps, score in found:
+        a, b = names.index(ingredient), names.index(substitute)
+        lengths = np.linalg.norm(contexts[a]) * np.linalg.norm(contexts[b])
+        assert similarity == pytest.approx(contexts[a] @ contexts[b] / lengths, abs=1e-8)
+        assert share == together[a, b] / min(counts[a], counts[b])
+        assert swaps == 0 and score == pytest.approx(similarity * (1 - share))
+
+
+def test_what_home_cooks_swap_in_ranks_first(spark):
+    fats = ["butter", "lard", "oil"]
+    recipes = [(f"r{i}", None, None, ["flour", fats[i % 3]]) for i in range(9)]
+    recipes += [(f"s{i}", None, None, ["tea"]) for i in range(9)]
+    home = [(1, None, ["flour", "butter"]), (2, 1, [' "OIL"', "flour"]), (6, 1, None)]
+    home += [(3, 2, ["butter", "flour"]), (4, 1, ["lard", "flour", "egg"]), (5, 99, ["lard"])]
+    lists = "tag_list array<string>, ingredients array<string>"
+    source = {
+        "recipe": frame(spark, recipes, f"recipe_id string, recipe_name string, {lists}"),
+        "home_recipe": frame(
+            spark, home, "home_recipe_id long, based_on_id long, ingredients array<string>"
+        ).selectExpr("*", "CAST(NULL AS timestamp_ntz) AS written_at"),
+    }
+    found = models.ingredient_substitutes(spark, source).where("ingredient = 'BUTTER'")
+    expected = [(1, "OIL", 2), (2, "LARD", 0)]
+    assert_same_rows(found["substitute_rank", "substitute", "swaps"], expected)
+
+
+def test_view_predictions_learn_from_over_a_thousand_pages(spark, tmp_path):
+    log = []
+    for page, visit in product(range(1500), range(5)):
+        session, day = f"{page}/{visit}", "2024-03-11" if visit else "2024-03-18"
+        log.append(event(len(log), session, f"{day} 10:00", page=f"/page/{page}"))
+        if page % 2:
+            log.append(event(len(log), session, f"{day} 10:01", "view_recipe"))
+    found = models.session_view_prediction(spark, write_source(tmp_path, website_activity=log))
+    sure = [abs(viewed - probability) < 0.4 for _, viewed, probability in rows_of(found)]
+    assert len(sure) == 1500 and np.mean(sure) > 0.95
+
+
+def test_forecasts_learn_from_history_of_any_age(spark, tmp_path):
+    days = [datetime(2024, 3, 18) - timedelta(weeks=9, days=back) for back in range(45)]
+    visits = enumerate(product(days, [1, 2]))
+    source = write_source(
+        tmp_path,
+        website_activity=[event(i, "s", day, customer=who) for i, (day, who) in visits],
+        customer_address=[(1, None, "aa"), (2, None, "aa")],
+        us_cities=[(1, "A", "AA", None, None)],
+    )
+    forecasts = models.state_traffic_forecast(spark, source)
+    assert_same_rows(forecasts.select("forecast_customers"), [(2.0,)] * 7)
+
+
+def test_a_tag_that_no_ingredient_favours_can_lead_by_their_sum(spark, tmp_path):
+    recipes = [("asked", None, None, list("abcdef"))]
+    for name, copy in product("abcdef", range(20)):
+        tags = [f"{name}{i}" for i in range(12)] + ["shared"] * (copy < 16)
+        recipes.append((f"{name}{copy}", None, tags, [name]))
+    found = models.recipe_tag_prediction(spark, write_source(tmp_path, recipe=recipes))
+    assert ranked_lists(found)["asked"][0] == "SHARED"
