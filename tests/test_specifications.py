@@ -23,12 +23,22 @@ UNPARTITIONED_WINDOW = re.compile(r"- Window .*\n(.*- Sort .*\n)?.*- Exchange Si
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, messy, empty, data_dir):
+def outcomes(request, spark, messy, empty):
     """The selected checks, run a few at a time because tiny jobs mostly wait for the planner."""
-    sources = {"messy": messy, "empty": empty, "sample": str(data_dir / "sf0.001")}
+    cases = [
+        (item.callspec.params["query"], item.callspec.params["tables"])
+        for item in request.session.items
+        if item.module is request.module and "outcomes" in item.fixturenames
+    ]
+    sources = {"messy": messy, "shuffled": messy, "empty": empty}
+    if any(tables == "sample" for _, tables in cases):
+        sources["sample"] = str(request.getfixturevalue("data_dir") / "sf0.001")
+    # Without broadcasts, small tables get the plans that large ones would.
+    shuffling = spark.newSession()
+    shuffling.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
 
     def check(query: str, tables: str) -> None:
-        result = QUERIES[query](spark, sources[tables])
+        result = QUERIES[query](shuffling if tables == "shuffled" else spark, sources[tables])
         assert ", ".join(result.columns) == DOCUMENTED_COLUMNS[query]
         plan = result._jdf.queryExecution().executedPlan().toString()
         if query in SPECIFIED:
@@ -38,17 +48,12 @@ def outcomes(request, spark, messy, empty, data_dir):
         assert not [step for step in SLOW_STEPS if step in plan]
         assert not UNPARTITIONED_WINDOW.search(plan)
 
-    cases = [
-        (item.callspec.params["query"], item.callspec.params["tables"])
-        for item in request.session.items
-        if "outcomes" in item.fixturenames
-    ]
     pool = ThreadPoolExecutor(4)
     yield {case: pool.submit(check, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["messy", "empty", "sample"])
+@pytest.mark.parametrize("tables", ["messy", "shuffled", "empty", "sample"])
 @pytest.mark.parametrize("query", SPECIFIED)
 def test_query_returns_the_specified_rows(outcomes, query, tables):
     outcomes[query, tables].result()
