@@ -5,12 +5,16 @@ what it has stored. Without a target it writes to a new folder under ``spark.che
 """
 
 from pantrylens.jobs.closures import reassign_closed_suppliers
+from pantrylens.jobs.erasure import erase_customers
+from pantrylens.jobs.importing import import_tables
 from pantrylens.jobs.loading import load_activity
 from pantrylens.jobs.publishing import publish_reports
 from pantrylens.jobs.refreshing import refresh_daily_report
 from pantrylens.jobs.validation import validate_sources
 
 __all__ = [
+    "erase_customers",
+    "import_tables",
     "load_activity",
     "publish_reports",
     "reassign_closed_suppliers",

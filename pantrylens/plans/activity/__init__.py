@@ -1,5 +1,6 @@
 """The website's event log: sessions, searches, popular recipes and cheap estimates."""
 
+from pantrylens.plans.activity.alerts import daily_log_alerts
 from pantrylens.plans.activity.estimates import (
     approx_popular_recipes,
     approx_rolling_reach,
@@ -43,6 +44,7 @@ __all__ = [
     "approx_session_length_quantiles",
     "approx_tag_audience",
     "daily_leading_recipe",
+    "daily_log_alerts",
     "daily_search_funnel",
     "daily_search_steps",
     "daily_session_counts",

@@ -1,5 +1,6 @@
 """The recipe catalogue: nutrition, tags and variations."""
 
+from pantrylens.plans.catalog.coverage import search_term_coverage
 from pantrylens.plans.catalog.ingredients import (
     catalog_nutrition,
     frequent_ingredient_sets,
@@ -30,6 +31,7 @@ __all__ = [
     "recipe_families",
     "recipe_ingredient_lines",
     "recipe_per_tag",
+    "search_term_coverage",
     "tag_calorie_profile",
     "unmatched_ingredients",
 ]

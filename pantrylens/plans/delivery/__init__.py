@@ -28,12 +28,14 @@ from pantrylens.plans.delivery.places import (
     geocode_addresses,
     place_spelling_repair,
 )
+from pantrylens.plans.delivery.trips import delivery_rounds
 
 __all__ = [
     "anchor_distances",
     "backup_chains",
     "canonical_cities",
     "capacity_limited_assignment",
+    "delivery_rounds",
     "geocode_addresses",
     "nearest_other_supplier",
     "nearest_three_suppliers",

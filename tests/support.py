@@ -70,6 +70,21 @@ def read_rows(folder: Path | str, table: str) -> list[tuple]:
     return [tuple(row.values()) for row in rows]
 
 
+def column_measures(source: Path | str) -> list[tuple]:
+    """Per table and column: rows, nulls, values, different values and the length of its texts."""
+    measures = []
+    for table, columns in COLUMNS.items():
+        rows = read_rows(source, table)
+        for at, column in enumerate(columns):
+            cells = [row[at] for row in rows]
+            lists = [cell if isinstance(cell, list) else [cell] for cell in cells]
+            values = [value for listed in lists for value in listed if value is not None]
+            length = sum(len(value) for value in values if isinstance(value, str))
+            counts = len(cells), cells.count(None), len(values), len(set(values)), length
+            measures.append((table, column, *counts))
+    return measures
+
+
 def event(event_id, session, at, name="pageview", customer=None, delay=timedelta(0), **details):
     """A row of the event log. ``at`` is a datetime, ISO text or None."""
     at = datetime.fromisoformat(at) if isinstance(at, str) else at

@@ -157,3 +157,34 @@ def test_recipe_browse_rank(spark, messy):
     ranked = sorted(rows_of(activity.recipe_browse_rank(spark, messy)))
     assert [row[:3] for row in ranked] == list(zip(recipes, moves.sum(axis=0), moves.sum(axis=1)))
     assert [row[3] for row in ranked] == pytest.approx(scores, rel=1e-6)
+
+
+@pytest.mark.parametrize("tables", ["messy", "sample"])
+def test_delivery_trips_beat_driving_to_the_nearest_stop(spark, request, tables):
+    source = request.getfixturevalue(tables)
+    stops = ask(
+        source,
+        "SELECT DISTINCT ON (a.city_id) a.city_id, supplier_id, [a.lat, a.lon], [b.lat, b.lon]"
+        " FROM located_addresses a, located_suppliers b ORDER BY a.city_id, $miles, supplier_id",
+    )
+    found = sorted(rows_of(delivery.delivery_rounds(spark, source)), key=lambda row: row[1:3])
+    assert_same_rows([row[:2] for row in found], [stop[:2] for stop in stops])
+
+    points, planned, naive = {stop[0]: stop[2] for stop in stops}, 0.0, 0.0
+    for supplier, depot in {stop[1]: stop[3] for stop in stops}.items():
+        cities, _, numbers, legs, totals = zip(*[row for row in found if row[1] == supplier])
+        way = [depot, *[points[city] for city in cities], depot]
+        true_legs = list(map(miles, way, way[1:]))
+        assert numbers == tuple(range(1, len(cities) + 1))
+        assert legs == pytest.approx(true_legs[:-1]) and set(totals) == {totals[0]}
+        assert totals[0] == pytest.approx(sum(true_legs))
+
+        here, unvisited, greedy = depot, set(cities), 0.0
+        while unvisited:
+            leg, city = min((miles(here, points[city]), city) for city in unvisited)
+            here, unvisited, greedy = points[city], unvisited - {city}, greedy + leg
+        greedy += miles(here, depot)
+        assert totals[0] <= greedy + 1e-6
+        if len(cities) >= 10:
+            planned, naive = planned + totals[0], naive + greedy
+    assert tables == "messy" or planned < 0.95 * naive
