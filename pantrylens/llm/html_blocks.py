@@ -35,6 +35,7 @@ IMPLIED_ENDS = {
 # Attributes whose words tell what an element is for.
 NAMING_ATTRIBUTES = frozenset(["class", "id", "itemprop", "role"])
 
+_MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -60,7 +61,9 @@ def split_blocks(html: str | None) -> list[Block]:
     parser = _BlockParser()
     # Browsers read a marked section as a comment; some versions of the parser fail on it.
     parser.feed((html or "").replace("<![", "<! ["))
-    parser.close()
+    # What the parser has held back is text, or a tag or comment in which the page breaks off.
+    if not _MARKUP_START.match(parser.rawdata):
+        parser.close()
     parser.end_block()
     return parser.blocks
 

@@ -52,7 +52,7 @@ _PART_MARKS = frozenset(
 _HEADER_MARKS = frozenset(["header", ".header"])
 
 # A private-use character that marks the article's texts while a composed page is parsed.
-_ARTICLE_SIGN = ""
+_ARTICLE_SIGN = "\ue000"
 
 
 def label_by_markup(blocks: list[Block]) -> Example | None:

@@ -63,7 +63,7 @@ def odd_texts(rng: random.Random) -> list[tuple[int | None, str | None]]:
         (905, prose(rng, 20)),
         (905, prose(rng, 25)),
         (None, prose(rng, 20)),
-        (-7, "ΟΔΥΣΣΕΥΣ it's é ́x 語 12.5 \x01 a\x01 <|endoftext|> \U0001f600\x1c."),
+        (-7, "ΟΔΥΣΣΕΥΣ it's\u00a0e\u0301 \u0301x 語 12.5 \x01 a\x01 <|endoftext|> \U0001f600\x1c."),
     ]
 
 

@@ -42,7 +42,7 @@ def test_the_penalty_keeps_a_stray_word_from_adding_a_language(spark, model):
 
 def test_odd_rows_are_all_returned(spark, model):
     assert model.languages == ("aa", "bb", "cc")
-    rows = [*odd_texts(random.Random(3))[:-1], (1, "12 + 3 … ́"), (2, "語")]
+    rows = [*odd_texts(random.Random(3))[:-1], (1, "12 + 3 … \u0301"), (2, "語")]
     docs = with_clashing_columns(texts_frame(spark, rows))
     found = identify_languages(docs, model)
     assert sorted(found.columns) == sorted([*docs.columns, "lang_pred", "languages"])

@@ -44,7 +44,7 @@ def test_ids_are_those_of_the_library(name, by_word, memory_bytes):
     vocabulary, rng = Vocabulary.load(f"{name}.json", 1), random.Random(0)
     encoder = TextEncoder(vocabulary.definition, memory_bytes)
     assert encoder.by_word == by_word
-    alphabet = "ab'sStİΣς1.! \t\n\v\f\r\x1c\x85 ́​　語"
+    alphabet = "ab'sStİΣς1.! \t\n\v\f\r\x1c\x85\u00a0\u0301\u200b\u3000語"
     noise = ["".join(rng.choices(alphabet, k=rng.randrange(40))) for _ in range(500)]
     for texts in (noise, [text for _, text in odd_texts(rng)], noise, [None]):
         ids, bounds = encoder.encode(pa.array(texts, pa.string()))
