@@ -92,11 +92,11 @@ class Tables:
 
         It is new every time if a table is more than a plain scan of files, such as a view.
         """
-        scans = [_stored(self._spark, self._source, table) for table in COLUMNS]
-        if not all(map(_is_file_scan, scans)):
+        scans = [_scanned_paths(_stored(self._spark, self._source, table)) for table in COLUMNS]
+        if not all(scans):
             return uuid.uuid4().hex
         reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        files = reader.load([root for scan in scans for root in _root_paths(scan)])
+        files = reader.load([path for paths in scans for path in paths])
         names = repr(sorted(_stored_names(self._source).items()))
         state = F.xxhash64("path", "length", "modificationTime", F.lit(names))
         return str(files.agg(F.bit_xor(state)).first()[0])
@@ -148,15 +148,16 @@ def _check_every_file(stored: DataFrame, path: str, table: str, names: Mapping[s
             check_schema(table, reader.parquet(file).schema, names, file)
 
 
-def _is_file_scan(df: DataFrame) -> bool:
-    plan = df._jdf.queryExecution().optimizedPlan()
+def _scanned_paths(df: DataFrame) -> list[str]:
+    """The files or folders of which ``df`` is a plain scan; none if it is anything else."""
+    plan = df._jdf.queryExecution().analyzed()
+    while plan.nodeName() == "SubqueryAlias":
+        plan = plan.child()
     if plan.nodeName() != "LogicalRelation":
-        return False
-    return plan.relation().getClass().getSimpleName() == "HadoopFsRelation"
-
-
-def _root_paths(scan: DataFrame) -> list[str]:
-    roots = scan._jdf.queryExecution().optimizedPlan().relation().location().rootPaths()
+        return []
+    if plan.relation().getClass().getSimpleName() != "HadoopFsRelation":
+        return []
+    roots = plan.relation().location().rootPaths()
     return [roots.apply(number).toString() for number in range(roots.size())]
 
 
