@@ -121,27 +121,32 @@ class PageComposer:
 
     def _body(self) -> str:
         plain = self._random.choice(["p"] * 8 + ["div", "br"])
-        pieces = []
-        for _ in range(self._random.choice([1, 1, 2, 3, 4, 6, 9, 14, 24])):
-            draw = self._random.random()
-            if pieces and draw < 0.08:
-                pieces.append(self._own(self._random.choice(["h2", "h3", "h4"]), 1, 10))
-            elif pieces and draw < 0.13:
-                tag = self._random.choice(["ul", "ol"])
-                pieces.append(f"<{tag}>{self._several(2, 5, self._own, 'li', 1, 25)}</{tag}>")
-            elif pieces and draw < 0.15:
-                pieces.append(f"<table><tr>{self._several(2, 6, self._own, 'td', 1, 6)}</table>")
-            elif pieces and draw < 0.18:
-                pieces.append(f"<blockquote>{self._own('p', 3, 60)}</blockquote>")
-            elif pieces and draw < 0.21:
-                tag = self._random.choice(["blockquote", "figcaption", "pre", "dd"])
-                pieces.append(self._own(tag, 3, 40))
-            elif pieces and draw < 0.29 and (self._named or self._tagged):
-                kind = self._random.choice(["advert", "advert", "sidebar", "form", "notice"])
-                pieces.append(self._part(kind, marked=True))
-            pieces.append(self._own(plain, *self._random.choice([(1, 12), (8, 60), (25, 250)])))
+        variety, pieces = self._random.choice([0.0, 0.3, 0.6]), []
+        for _ in range(self._random.choice([1, 2, 3, 4, 6, 9, 14, 24])):
+            if pieces and self._chance(variety):
+                pieces.append(self._insert())
+            else:
+                pieces.append(self._own(plain, *self._random.choice([(1, 12), (8, 60), (25, 250)])))
         return "".join(pieces)
 
+    def _insert(self) -> str:
+        """Something between the article's paragraphs, which may or may not belong to it."""
+        kinds = ["heading", "list", "table", "quote", "caption"]
+        match self._random.choice(kinds + ["part"] * 2 * bool(self._named or self._tagged)):
+            case "heading":
+                return self._own(self._random.choice(["h2", "h3", "h4"]), 1, 10)
+            case "list":
+                tag, longest = self._random.choice(["ul", "ol"]), self._random.choice([6, 30])
+                return f"<{tag}>{self._several(1, 5, self._own, 'li', 1, longest)}</{tag}>"
+            case "table":
+                return f"<table><tr>{self._several(2, 4, self._own, 'td', 1, 6)}</table>"
+            case "quote":
+                return f"<blockquote>{self._own('p', 3, 60)}</blockquote>"
+            case "caption":
+                tag = self._random.choice(["blockquote", "figcaption", "pre", "dd"])
+                return self._own(tag, 3, 40)
+        return self._part(self._random.choice(["advert", "sidebar", "form", "notice"]), marked=True)
+
     def _parts(self, **chances: float) -> str:
         kinds = [kind for kind, chance in chances.items() if self._chance(chance)]
         if self._chance(0.3):
