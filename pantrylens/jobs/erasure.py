@@ -46,7 +46,7 @@ def erase_customers(
     deleted. A job never deletes another run's files: if such versions remain, it names their
     folders in an :class:`ErasureIncomplete` warning, for the retention job to remove.
     """
-    tables, store = Tables(spark, source), TableStore(spark, target)
+    tables, store = Tables(spark, source), TableStore(spark, target, tracks_writes=True)
     lookups = {name: tables[name] for name in _LOOKUPS}
     for name in (*COPIES, *REPORTS):
         if name not in store:

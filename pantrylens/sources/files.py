@@ -24,10 +24,6 @@ class Location:
             return []
         return [entry.getPath().getName() for entry in self._system.listStatus(self._handle)]
 
-    def remove(self) -> None:
-        """Delete a folder that the caller has created, with all that it holds."""
-        self._system.delete(self._handle, True)
-
     def read_text(self) -> str:
         """The whole file."""
         stream = self._system.open(self._handle)
@@ -50,3 +46,15 @@ class Location:
             stream.close()
         if self.exists() or not self._system.rename(draft, self._handle):
             raise FileExistsError(f"Another writer has created {self.path}")
+
+
+class OwnFolder(Location):
+    """A folder that is created under a new random name. Only such a folder can be removed."""
+
+    def __init__(self, spark: SparkSession, prefix: str):
+        super().__init__(spark, f"{prefix}-{uuid.uuid4().hex}")
+        self._system.mkdirs(self._handle)
+
+    def remove(self) -> None:
+        """Delete the folder with all that has been written to it."""
+        self._system.delete(self._handle, True)

@@ -6,23 +6,22 @@ the application ends.
 """
 
 import tempfile
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from pantrylens.sources.files import Location
+from pantrylens.sources.files import Location, OwnFolder
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path under ``spark.checkpoint.dir`` that nothing else uses."""
+def _shared_root(spark: SparkSession) -> str:
+    """``spark.checkpoint.dir``. Only a local session without one gets a temporary folder."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="pantrylens-"))
         root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    return root.rstrip("/")
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
@@ -32,7 +31,7 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder that is removed when the application ends."""
-    return _OwnFolder(spark, label).path
+    return _ScratchFolder(spark, label).path
 
 
 def share_file(spark: SparkSession, name: str, content: bytes) -> str:
@@ -46,7 +45,7 @@ class Workspace:
     """The intermediate tables of one job. They are discarded when the ``with`` block ends."""
 
     def __init__(self):
-        self._folders: list[_OwnFolder] = []
+        self._folders: list[_ScratchFolder] = []
 
     def __enter__(self) -> "Workspace":
         return self
@@ -57,7 +56,7 @@ class Workspace:
 
     def save(self, df: DataFrame, label: str, **options: str) -> DataFrame:
         """Write a table, with any options of the Parquet writer, and return it as read back."""
-        folder = _OwnFolder(df.sparkSession, label)
+        folder = _ScratchFolder(df.sparkSession, label)
         self._folders.append(folder)
         return folder.fill(df, **options)
 
@@ -70,7 +69,7 @@ class Snapshots:
 
     def __init__(self, label: str):
         self._label = label
-        self._folder: _OwnFolder | None = None
+        self._folder: _ScratchFolder | None = None
 
     def __enter__(self) -> "Snapshots":
         return self
@@ -81,7 +80,7 @@ class Snapshots:
 
     def save(self, df: DataFrame) -> DataFrame:
         """Write the state and return it as read back."""
-        folder = _OwnFolder(df.sparkSession, self._label)
+        folder = _ScratchFolder(df.sparkSession, self._label)
         saved = folder.fill(df)
         if self._folder:
             self._folder.remove()
@@ -95,12 +94,11 @@ class Snapshots:
         return saved, *[value or 0 for value in values]
 
 
-class _OwnFolder(Location):
-    """A scratch folder under a new name of its own, which lasts no longer than the application."""
+class _ScratchFolder(OwnFolder):
+    """A folder that lasts no longer than the application."""
 
     def __init__(self, spark: SparkSession, label: str):
-        super().__init__(spark, scratch_path(spark, label))
-        self._system.mkdirs(self._handle)
+        super().__init__(spark, f"{_shared_root(spark)}/{label}")
         self._system.deleteOnExit(self._handle)
 
     def fill(self, df: DataFrame, **options: str) -> DataFrame:

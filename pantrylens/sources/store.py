@@ -9,7 +9,6 @@ run wrote is deleted. A store takes one writing job at a time and any number of
 import copy
 import json
 import threading
-import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from os import fspath
@@ -18,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pantrylens.sources.files import Location
+from pantrylens.sources.files import Location, OwnFolder
 from pantrylens.sources.scratch import scratch_folder
 from pantrylens.sources.tables import Folder
 
@@ -33,11 +32,14 @@ Mark = str | int | list | dict
 class TableStore:
     """The tables under ``root``. Without one they last only as long as the application."""
 
-    def __init__(self, spark: SparkSession, root: Folder | None = None):
+    def __init__(
+        self, spark: SparkSession, root: Folder | None = None, tracks_writes: bool = False
+    ):
         self.spark = spark
+        self.tracks_writes = tracks_writes
         self.root = fspath(root) if root else scratch_folder(spark, "tables")
         self._lock = threading.Lock()
-        self._created: list[str] = []
+        self._created: dict[str, OwnFolder] = {}
         self._state = {"version": 0, "progress": {}, "tables": {}}
         records = [name for name in Location(spark, self._log).names() if name.endswith(".json")]
         if records:
@@ -82,9 +84,9 @@ class TableStore:
         ]
 
     def discard_own_unused(self) -> None:
-        """Remove the superseded folders that this very object has written."""
+        """Remove the superseded folders that this very object has written, if it tracks them."""
         for path in set(self.unused_folders()).intersection(self._created):
-            Location(self.spark, path).remove()
+            self._created.pop(path).remove()
 
     @property
     def _log(self) -> str:
@@ -154,11 +156,12 @@ class Transaction:
         if partition_by:
             # Each partition gets as many files as its size needs, not one per task.
             rows = rows.hint("rebalance", *partition_by)
-        folder = f"commit={self._state['version'] + 1:012d}-{uuid.uuid4().hex}"
-        path = f"{self._store.root}/{table}/{folder}"
-        rows.write.partitionBy(list(partition_by)).parquet(path)
-        self._store._created.append(path)
-        return folder
+        prefix = f"{self._store.root}/{table}/commit={self._state['version'] + 1:012d}"
+        folder = OwnFolder(self._store.spark, prefix)
+        if self._store.tracks_writes:
+            self._store._created[folder.path] = folder
+        rows.write.partitionBy(list(partition_by)).parquet(folder.path, mode="append")
+        return folder.path.rpartition("/")[2]
 
 
 def _read(store: TableStore, table: str, entry: dict) -> DataFrame:

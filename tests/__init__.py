@@ -1,0 +1,4 @@
+import os
+
+# Spark's tasks already use every core, and numpy's own threads would only wait for them.
+os.environ.setdefault("OMP_NUM_THREADS", "1")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pantrylens.sources import store as store_module
 from pantrylens.sources.schemas import SchemaError
-from pantrylens.sources.scratch import Snapshots, scratch_path
+from pantrylens.sources.scratch import Snapshots, scratch_folder
 from pantrylens.sources.store import TableStore
 from pantrylens.sources.tables import read_table, stream_table
 from tests.support import assert_same_rows, frame
@@ -35,7 +35,7 @@ def test_every_schema_fault_is_named(spark, tmp_path):
 
 def test_snapshots_live_in_the_checkpoint_folder_and_replace_each_other(spark):
     folder = spark.conf.get("spark.checkpoint.dir")
-    assert scratch_path(spark, "any").startswith(f"{folder}/any-")
+    assert scratch_folder(spark, "any").startswith(f"{folder}/any-")
     snapshots = Snapshots("counting")
     first = snapshots.save(spark.range(4))
     second, total = snapshots.save_and_measure(first.where("id > 1"), F.sum("id"))
