@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pantrylens.operators.relational import spread, top_k_per_group, with_scalar
+from pantrylens.operators.relational import is_small, spread, top_k_per_group, with_scalar
 from pantrylens.plans.entities import cleaned_recipes
 from pantrylens.sources.scratch import Snapshots, materialize
 from pantrylens.sources.tables import Source, Tables
@@ -32,10 +32,8 @@ def recipe_tag_prediction(
     lines = asked.selectExpr(
         "recipe_id", "fold", "size(ingredients) AS size", "explode(ingredients) AS ingredient"
     )
-    # An ingredient's rates travel as one list, and are summed in the task that holds the recipe.
-    model = materialize(_tag_rates(asked, folds), "tag-rates")
     voted = (
-        spread(lines.join(model, ["fold", "ingredient"]), "recipe_id")
+        _with_rates(lines, materialize(_tag_rates(asked, folds), "tag-rates"))
         .selectExpr("recipe_id", "size", "inline(rates)")
         .groupBy("recipe_id", "tag")
         # Rounded, so that the order of summing cannot decide between equal scores.
@@ -55,6 +53,14 @@ def recipe_tag_prediction(
     return best.select("recipe_id", "tag_rank", "tag", "score")
 
 
+def _with_rates(lines: DataFrame, model: DataFrame) -> DataFrame:
+    """Bring each ingredient's list of rates to the task that holds its recipe, which sums them."""
+    keys = ["fold", "ingredient"]
+    if is_small(model):
+        return spread(lines, "recipe_id").join(F.broadcast(model), keys)
+    return spread(lines.join(model, keys), "recipe_id")
+
+
 def _tag_rates(recipes: DataFrame, folds: int) -> DataFrame:
     """Per fold and ingredient, the ``rates`` of all its tags in the other folds."""
     lines = recipes.where("size(tags) > 0").withColumn("ingredient", F.explode("ingredients"))
