@@ -12,8 +12,9 @@ stored AS (
               FROM address_matches JOIN customer_survey USING (customer_id)
               JOIN recipe_tags USING (tag_id) JOIN customer_data USING (customer_id)
     UNION ALL SELECT 'affected_customers', customer_id
-              FROM regional_addresses LEFT JOIN entries USING (city, state), us_cities a, us_cities b
-              WHERE (a.city_name, a.state_abbr, b.city_name, b.state_abbr) = ('CHICAGO', 'IL', 'GARY', 'IN')
+              FROM regional_addresses LEFT JOIN entries USING (city, state),
+              (FROM us_cities WHERE city_name = 'CHICAGO' AND state_abbr = 'IL'),
+              (FROM us_cities WHERE city_name = 'GARY' AND state_abbr = 'IN')
 ),
 marked AS (SELECT *, coalesce(customer_id IN (FROM erased), false) AS gone FROM stored)
 SELECT table_name, count(gone) AS rows_before, count(*) FILTER (gone) AS rows_erased,
