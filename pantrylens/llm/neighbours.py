@@ -4,23 +4,29 @@ Every vector is indexed in every table. A query probes the likeliest buckets of
 vectors found there are ranked by their exact distance. How many probes that takes depends on the
 data, so it is measured: a sample of the queries is also answered by brute force.
 
+Each table that is searched costs one shuffle of the vectors, and more probes can make up for fewer
+tables. So the probes are measured for every number of tables, and the cheapest pair is used.
+
 The buckets of a table are dealt into cells of bounded size, and a crowded cell into several parts.
 Queries are shuffled to the cells that they probe; neither side is broadcast.
 """
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from pantrylens.llm.arrays import list_array, ranges, run_bounds, scramble
+from pantrylens.llm.arrays import list_array, matrix_rows, ranges, run_bounds, scramble
 from pantrylens.llm.cross_polytope import CrossPolytopeHasher
 from pantrylens.llm.vectors import is_usable, to_matrix
-from pantrylens.operators.relational import spread, top_k_per_group
+from pantrylens.operators.relational import spread
 from pantrylens.session import ship_package
 from pantrylens.sources.scratch import Workspace, materialize
 
@@ -32,15 +38,29 @@ CELL_COMPONENTS = 1 << 19
 _PROBES_AT_ONCE = 1 << 16
 _HASHED_AT_ONCE = 1024
 
+# Shuffling a vector is reckoned to cost as much as computing this many distances.
+SHUFFLE_COST = 64
+
+# The probes per table that calibration tries first.
+_FIRST_PROBES = 64
+
+_HOMES = "buckets array<long>, cells array<long>"
 _PAIRS = "query_id long, vec_id long, score double"
 
 
+class Effort(NamedTuple):
+    """The ``probes`` in each of the first ``tables``, and the ``recall`` measured with them."""
+
+    tables: int
+    probes: int
+    recall: float
+
+
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """The usable ``vectors``, and their ``entries``: one per table, with its bucket and cell."""
+    """The usable ``vectors``, each stored once with its ``buckets`` and ``cells`` in all tables."""
 
     vectors: DataFrame
-    entries: DataFrame
     hasher: CrossPolytopeHasher
     size: int
     cells: int
@@ -57,12 +77,12 @@ class NeighbourIndex:
         smallest usable vector stands for it. Other columns are ignored.
         """
         ship_package(vectors.sparkSession)
-        rows = materialize(_usable_rows(vectors), "vectors")
+        rows = _usable_rows(vectors)
         lengths = rows.groupBy(F.size("embedding").alias("length")).count()
         dimension, size = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
         rows = rows.where(F.size("embedding") == dimension)
 
-        sample = rows.orderBy(F.xxhash64("vec_id")).limit(fit_sample).toArrow()
+        sample = rows.orderBy(F.xxhash64("vec_id"), "embedding").limit(fit_sample).toArrow()
         points = to_matrix(sample["embedding"]) if size else np.zeros((1, dimension))
         centre = np.median(points, axis=0)
         radius = float(np.median(np.linalg.norm(points - centre, axis=1))) or 1.0
@@ -72,50 +92,68 @@ class NeighbourIndex:
 
         def enter(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part in _parts(batches, _HASHED_AT_ONCE):
-                buckets = hasher.buckets(to_matrix(part["embedding"])).ravel()
-                yield pa.record_batch(
-                    {
-                        "vec_id": np.repeat(part["vec_id"].to_numpy(), tables),
-                        "table": np.tile(np.arange(tables), len(part)),
-                        "cell": _cell_of(buckets, cells),
-                        "bucket": buckets,
-                    }
-                )
-
-        entries = rows.mapInArrow(enter, "vec_id long, table long, cell long, bucket long")
-        return cls(rows, materialize(entries, "index"), hasher, size, cells)
+                buckets = hasher.buckets(to_matrix(part["embedding"]))
+                homes = [matrix_rows(buckets), matrix_rows(_cell_of(buckets, cells))]
+                yield pa.record_batch([*part.columns, *homes], schema.names)
+
+        rows = _one_per_id(rows)
+        schema = StructType([*rows.schema, *StructType.fromDDL(_HOMES)])
+        stored = materialize(rows.mapInArrow(enter, schema), "index")
+        return cls(stored, hasher, stored.count(), cells)
+
+    @property
+    def entries(self) -> DataFrame:
+        """One row per vector and ``table``, with its ``bucket`` and ``cell`` there."""
+        homes = F.slice(F.arrays_zip("buckets", "cells"), 1, self.hasher.tables)
+        rows = self.vectors.select("*", F.posexplode(homes).alias("table", "home"))
+        return rows.selectExpr(
+            "vec_id", "embedding", "bigint(table)", "home.cells AS cell", "home.buckets AS bucket"
+        )
+
+    def first_tables(self, tables: int) -> "NeighbourIndex":
+        """The same vectors in only the first of the tables."""
+        if not 1 <= tables <= self.hasher.tables:
+            raise ValueError(f"tables must lie between 1 and {self.hasher.tables}")
+        return replace(self, hasher=replace(self.hasher, tables=tables))
 
     def calibrate(
         self, queries: DataFrame, k: int, recall: float, sample: int = 200
-    ) -> tuple[int, float]:
-        """The fewest probes per table that reach ``recall``, and the recall measured with them.
+    ) -> list[Effort]:
+        """The fewest probes that reach ``recall``, by rising number of tables up to all of them.
 
-        The truth is the brute-force answer to ``sample`` of the queries, against all vectors.
+        The truth is the brute-force answer to ``sample`` of the queries, against all vectors. Too
+        few tables are not listed if each would need more probes than all tables need together.
         """
         asked = self._queries(queries).orderBy(F.xxhash64("vec_id")).limit(sample).toArrow()
+        effortless = [Effort(table + 1, 1, 1.0) for table in range(self.hasher.tables)]
         if not len(asked):
-            return 1, 1.0
+            return effortless
         asked = asked.sort_by("vec_id")
         truth = F.broadcast(self.exact_neighbours(asked, k).select("query_id", "vec_id"))
-        homes = self.entries.join(truth, "vec_id").toArrow()
-        homes = homes.sort_by([(name, "ascending") for name in ("query_id", "vec_id", "table")])
+        homes = self.vectors.join(truth, "vec_id").select("query_id", "buckets").toArrow()
         if not len(homes):
-            return 1, 1.0
-        tables, points = self.hasher.tables, to_matrix(asked["embedding"])
-        buckets = homes["bucket"].to_numpy().reshape(-1, tables, 1)
-        query = np.searchsorted(asked["vec_id"].to_numpy(), homes["query_id"].to_numpy()[::tables])
-
-        needed, tried = np.full(len(query), np.inf), 1
-        while np.mean(needed < np.inf) < recall:
-            tried *= 8
-            step = max(_PROBES_AT_ONCE // tried, 1)
-            for first in range(0, len(points), step):
-                own = np.flatnonzero((query >= first) & (query < first + step))
-                probed = self.hasher.probes(points[first : first + step], tried)
-                met = (probed[query[own] - first] == buckets[own]).any(axis=1)
-                needed[own] = np.where(met.any(axis=1), met.argmax(axis=1) + 1, np.inf)
-        probes = int(np.sort(needed)[math.ceil(recall * len(needed) - 1e-9) - 1])
-        return probes, float(np.mean(needed <= probes))
+            return effortless
+        points = to_matrix(asked["embedding"])
+        buckets = pc.list_flatten(homes["buckets"]).to_numpy().reshape(len(homes), -1)
+        query = np.searchsorted(asked["vec_id"].to_numpy(), homes["query_id"].to_numpy())
+
+        tried, wanted = 0, _FIRST_PROBES
+        while tried < wanted:
+            tried = wanted
+            needed = _probes_needed(self.hasher, points, query, buckets, tried)
+            enough = np.sort(needed, axis=0)[math.ceil(recall * len(needed) - 1e-9) - 1]
+            wanted = int(enough[-1]) * self.hasher.tables if enough[-1] < np.inf else 8 * tried
+        return [
+            Effort(table + 1, int(probes), float(np.mean(needed[:, table] <= probes)))
+            for table, probes in enumerate(enough)
+            if probes < np.inf
+        ]
+
+    def cost(self, effort: Effort, queries: int) -> float:
+        """The work of searching for so many queries, in distances, if buckets are equally full."""
+        shuffled = self.size + queries * min(effort.probes, self.cells)
+        compared = queries * effort.probes * self.size / 2**self.hasher.bits
+        return effort.tables * (SHUFFLE_COST * shuffled + compared)
 
     def exact_neighbours(self, queries: pa.Table, k: int) -> DataFrame:
         """The true neighbours of a few queries, found by passing over all vectors in blocks."""
@@ -126,7 +164,7 @@ class NeighbourIndex:
                 ids, points = part["vec_id"].to_numpy(), to_matrix(part["embedding"])
                 yield pa.concat_batches([_nearest(*query, ids, points, k) for query in asked])
 
-        return _ranked(self.vectors.mapInArrow(scan, _PAIRS), k)
+        return _ranked(self.vectors.select("vec_id", "embedding").mapInArrow(scan, _PAIRS), k)
 
     def search(self, queries: DataFrame, k: int, probes: int) -> DataFrame:
         """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` nearest found.
@@ -151,11 +189,12 @@ class NeighbourIndex:
                     "CAST(NULL AS array<long>) AS buckets",
                 )
                 found = found.unionByName(self._visit(everywhere, parts, k)).drop("rank")
-                found = _ranked(found.distinct(), k)
+                found = _ranked(found, k)
             return materialize(found, "neighbours")
 
     def _queries(self, queries: DataFrame) -> DataFrame:
-        return _usable_rows(queries).where(F.size("embedding") == len(self.hasher.centre))
+        fitting = F.size("embedding") == len(self.hasher.centre)
+        return _one_per_id(_usable_rows(queries).where(fitting))
 
     def _probe(self, queries: DataFrame, probes: int) -> DataFrame:
         """One row for each query and cell, with the buckets that the query probes there."""
@@ -183,7 +222,7 @@ class NeighbourIndex:
     def _visit(self, visits: DataFrame, parts: DataFrame, k: int) -> DataFrame:
         """Bring queries and vectors together by cell, and rank what each query meets."""
         cell, key = ["table", "cell"], ["table", "cell", "part"]
-        stored = self.entries.join(parts, cell).join(self.vectors, "vec_id")
+        stored = self.entries.join(parts, cell)
         stored = stored.selectExpr("*", "pmod(xxhash64(vec_id), parts) AS part").drop("parts")
         visits = visits.join(parts, cell)
         visits = visits.selectExpr("*", "explode(sequence(0, parts - 1)) AS part").drop("parts")
@@ -192,7 +231,7 @@ class NeighbourIndex:
             return _rerank(visitors, members, k)
 
         sides = [spread(side, *key).groupBy(*key) for side in (visits, stored)]
-        return _ranked(sides[0].cogroup(sides[1]).applyInArrow(rerank, _PAIRS).distinct(), k)
+        return _ranked(sides[0].cogroup(sides[1]).applyInArrow(rerank, _PAIRS), k)
 
 
 def nearest_neighbours(
@@ -208,19 +247,50 @@ def nearest_neighbours(
     if k < 1 or not 0 < recall <= 1:
         raise ValueError("k must be at least 1, and recall must lie in (0, 1]")
     index = NeighbourIndex.build(vectors, **options)
-    probes, _ = index.calibrate(queries, k, recall)
-    return index.search(queries, k, probes)
+    asked = queries.count()
+    effort = min(index.calibrate(queries, k, recall), key=lambda each: index.cost(each, asked))
+    return index.first_tables(effort.tables).search(queries, k, effort.probes)
 
 
 def _usable_rows(vectors: DataFrame) -> DataFrame:
     usable = vectors.where(F.col("vec_id").isNotNull() & is_usable("embedding"))
-    by_id = usable.groupBy(F.col("vec_id").cast("long")).agg(F.min("embedding"))
-    return by_id.toDF("vec_id", "embedding")
+    return usable.select(F.col("vec_id").cast("long"), "embedding")
+
+
+def _one_per_id(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
 def _ranked(pairs: DataFrame, k: int) -> DataFrame:
-    nearest = top_k_per_group(pairs, ["query_id"], ["score", "vec_id"], k, rank="rank")
-    return nearest.select("query_id", F.col("rank").cast("int"), "vec_id", "score")
+    """Each query's ``k`` nearest different vectors.
+
+    A pair that several tables found shares a dense rank with its repeats, so each task can cut its
+    pairs to the nearest before the shuffle, and repeats are dropped only afterwards.
+    """
+    rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+    ranked = pairs.select("query_id", rank.alias("rank"), "vec_id", "score")
+    return ranked.where(F.col("rank") <= k).distinct()
+
+
+def _probes_needed(
+    hasher: CrossPolytopeHasher,
+    points: np.ndarray,
+    query: np.ndarray,
+    buckets: np.ndarray,
+    tried: int,
+) -> np.ndarray:
+    """By neighbour and number of tables, the probe at which its ``query`` first meets it.
+
+    ``buckets`` are the neighbours' own. The result is infinite where ``tried`` probes are too few.
+    """
+    needed = np.full((len(query), hasher.tables), np.inf)
+    step = max(_PROBES_AT_ONCE // tried, 1)
+    for first in range(0, len(points), step):
+        own = np.flatnonzero((query >= first) & (query < first + step))
+        probed = hasher.probes(points[first : first + step], tried)
+        met = probed[query[own] - first] == buckets[own, : hasher.tables, None]
+        needed[own] = np.where(met.any(axis=2), met.argmax(axis=2) + 1, np.inf)
+    return np.minimum.accumulate(needed, axis=1)
 
 
 def _cell_of(buckets: np.ndarray, cells: int) -> np.ndarray:

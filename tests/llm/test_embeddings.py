@@ -117,11 +117,29 @@ def test_clusters_of_any_length_need_few_probes_even_with_a_crowd(spark, monkeyp
     rows = [(i, list(point), 0) for i, point in enumerate(points)]
     vectors = frame(spark, rows, SCHEMA)
     index, asked = NeighbourIndex.build(vectors), vectors.where("vec_id % 29 = 0")
-    probes, measured = index.calibrate(asked, 10, 0.97, sample=30)
-    assert measured >= 0.97 and probes <= 2 and index.cells > 1
+    efforts = index.calibrate(asked, 10, 0.97, sample=30)
+    tables, probes, measured = efforts[-1]
+    assert tables == 8 and measured >= 0.97 and probes <= 2 and index.cells > 1
     assert index.entries.count() == 8 * len(rows)
     assert recall_of(index.search(asked, 10, probes), rows, range(0, 3000, 29)) >= 0.9
 
+    tables, probes, _ = min(efforts, key=lambda effort: index.cost(effort, 104))
+    found = index.first_tables(tables).search(asked, 10, probes)
+    assert tables <= 2 and recall_of(found, rows, range(0, 3000, 29)) >= 0.9
+
+
+def test_fewer_tables_reach_the_measured_recall_with_more_probes(spark):
+    points = np.random.default_rng(6).standard_normal((2500, 16))
+    rows = [(i, list(point), 0) for i, point in enumerate(points)]
+    vectors = frame(spark, rows, SCHEMA)
+    index, asked = NeighbourIndex.build(vectors), vectors.where("vec_id < 20")
+    efforts = index.calibrate(asked, 10, 0.9)
+    assert [effort.tables for effort in efforts] == list(range(1, 9))
+    assert efforts[0].probes > efforts[3].probes > efforts[7].probes
+    for tables, probes, measured in (efforts[0], efforts[3]):
+        found = index.first_tables(tables).search(asked, 10, probes)
+        assert recall_of(found, rows, range(20)) == pytest.approx(measured) and measured >= 0.9
+
 
 def test_a_query_that_meets_too_few_vectors_sees_all(spark):
     points = np.random.default_rng(5).standard_normal((600, 16))
