@@ -10,8 +10,15 @@ customers leave at its nearest suppliers. A customer with several places has a s
 and occupies the one with the best offer. Pouring changes what room is left, and is repeated until
 nothing moves. Every pass settles at least the earliest pair that was still wrong, and a crowded
 place overflows into any number of suppliers in a single pass.
+
+No pair depends on a farther one. So the pairs nearer than a pass's nearest change are final: their
+customers are set aside, and later passes see them only as the room they have used at each site.
 """
 
+import math
+from functools import reduce
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +32,11 @@ from pantrylens.sources.scratch import Snapshots, materialize
 FIRST_SITES = 4
 GROWTH = 16
 
+# Final seats are set aside once they are this share of the open ones, so logarithmically often.
+SETTLED_SHARE = 0.5
+
 _PLACE = ["place", "lat", "lon"]
+_PAIR = ["customer_id", "supplier_id", "miles"]
 _OFFER = ["miles", "supplier_id"]
 
 
@@ -47,23 +58,44 @@ def match_with_capacity(customers: DataFrame, suppliers: DataFrame, headroom: in
         "string(NULL) AS site",
     )
     if not supplier_count or not customer_count:
-        return seats.select("customer_id", "supplier_id", "miles").limit(0)
+        return seats.select(*_PAIR).limit(0)
     capacity = -(-headroom * customer_count // supplier_count)
     numbered = scan(suppliers, ["site"], F.col("band"), ["supplier_id"], running={"nth": F.lit(1)})
     suppliers = materialize(numbered, "suppliers")
 
-    states, lists = Snapshots("seats"), Snapshots("site-lists")
+    states, lists, usage = Snapshots("seats"), Snapshots("site-lists"), Snapshots("used-room")
     sites = lists.save(_nearest_sites(seats, suppliers, FIRST_SITES))
+    settled, used = [], suppliers.selectExpr("site", "0L AS used").limit(0)
+    measures = [
+        F.count_if("moved"),
+        F.count_if("unserved"),
+        F.coalesce(F.min("changed_at"), F.lit(math.inf)),
+        F.percentile_approx(F.coalesce("miles", F.lit(math.inf)), SETTLED_SHARE, 100),
+    ]
     while True:
-        options = _with_room(_options(sites, seats, suppliers, capacity), seats, capacity)
-        seats, moved, unserved = states.save_and_measure(
-            _pour(seats, options, capacity), F.count_if("moved"), F.count_if("unserved")
-        )
+        options = _with_room(_options(sites, seats, suppliers, used, capacity), seats, capacity)
+        poured = _pour(seats, options, capacity)
+        seats, moved, unserved, horizon, typical = states.save_and_measure(poured, *measures)
         longer = _extended(sites, seats, suppliers, supplier_count) if unserved else None
-        if longer is not None:
-            sites = lists.save(longer)
+        if longer:
+            sites, horizon = lists.save(longer.sites), min(horizon, longer.known_miles)
         elif not moved:
-            return seats.where("occupied").select("customer_id", "supplier_id", "miles")
+            parts = [part.select(*_PAIR) for part in (*settled, seats.where("occupied"))]
+            return reduce(DataFrame.union, parts)
+        if typical < horizon:
+            final = F.coalesce(F.col("miles") < horizon, F.lit(False))
+            settled.append(materialize(seats.where(final & F.col("occupied")), "settled"))
+            arrivals = settled[-1].selectExpr("site", "1L AS used").unionByName(used)
+            used = usage.save(arrivals.groupBy("site").agg(F.sum("used").alias("used")))
+            seats = seats.where(~final)
+            sites = lists.save(sites.join(seats.select("place").distinct(), "place", "left_semi"))
+
+
+class _LongerLists(NamedTuple):
+    """New lists of ``sites``, and the miles up to which the old ones left out no needed site."""
+
+    sites: DataFrame
+    known_miles: float
 
 
 def _lined_up(located: DataFrame, point: str, id_column: str) -> tuple[DataFrame, int]:
@@ -94,36 +126,47 @@ def _nearest_sites(seats: DataFrame, suppliers: DataFrame, length: int) -> DataF
 
 def _extended(
     sites: DataFrame, seats: DataFrame, suppliers: DataFrame, supplier_count: int
-) -> DataFrame | None:
+) -> _LongerLists | None:
     """The lists of sites, longer where a seat got no offer; None if those lists are complete."""
     places = seats.where("unserved").select("place").distinct()
     short = sites.join(places, "place", "left_semi")
-    shortest, longest = short.agg(F.min("length"), F.max("length")).first()
+    ends = short.groupBy("place", "length").agg(F.max("miles").alias("miles"))
+    shortest, longest, known = ends.agg(F.min("length"), F.max("length"), F.min("miles")).first()
     if shortest >= supplier_count:
         return None
     length = min(longest * GROWTH, supplier_count)
     longer = _nearest_sites(seats.join(places, "place", "left_semi"), suppliers, length)
-    return sites.join(places, "place", "left_anti").unionByName(longer)
+    return _LongerLists(sites.join(places, "place", "left_anti").unionByName(longer), known)
 
 
-def _options(sites: DataFrame, seats: DataFrame, suppliers: DataFrame, capacity: int) -> DataFrame:
+def _options(
+    sites: DataFrame, seats: DataFrame, suppliers: DataFrame, used: DataFrame, capacity: int
+) -> DataFrame:
     """The suppliers of each listed site that the place's queue can get to.
 
     A site's suppliers fill up in id order, so the customers who come to it from closer by use up
-    the first few, and ``spill`` into the next one.
+    the first few, and ``spill`` into the next one. The ``settled`` customers come before all others.
     """
     flows = seats.where("occupied").groupBy("place", "site").count()
     flow = F.sum(F.zeroifnull("count"))
+    as_close = F.zeroifnull("used") + flow.over(Window.partitionBy("site").orderBy("miles"))
     return (
         sites.join(flows, ["place", "site"], "left")
-        .withColumn("as_close", flow.over(Window.partitionBy("site").orderBy("miles")))
+        .join(used, "site", "left")
+        .withColumn("as_close", as_close)
         .withColumn("closer", F.col("as_close") - flow.over(Window.partitionBy("site", "miles")))
         .withColumn("first", F.expr(f"closer DIV {capacity} + 1"))
         .withColumn("last", F.expr(f"least((as_close + seats) DIV {capacity} + 1, suppliers)"))
         .where("first <= last")
         .withColumn("nth", F.explode(F.sequence("first", "last")))
         .join(broadcast_if_small(suppliers, bound=suppliers), ["site", "nth"])
-        .selectExpr("place", "site", *_OFFER, f"closer - (nth - 1) * {capacity} AS spill")
+        .selectExpr(
+            "place",
+            "site",
+            *_OFFER,
+            f"closer - (nth - 1) * {capacity} AS spill",
+            f"greatest(used - (nth - 1) * {capacity}, 0) AS settled",
+        )
     )
 
 
@@ -157,7 +200,7 @@ def _with_room(options: DataFrame, seats: DataFrame, capacity: int) -> DataFrame
     taken = accepted_ahead("supplier_id") - accepted_ahead("supplier_id", "place")
     return (
         claims.unionByName(accepted, allowMissingColumns=True)
-        .withColumn("room", capacity - F.greatest(taken, "spill"))
+        .withColumn("room", capacity - F.greatest(F.col("settled") + taken, "spill"))
         .where("site IS NOT NULL AND room > 0")
     )
 
@@ -184,6 +227,8 @@ def _pour(seats: DataFrame, options: DataFrame, capacity: int) -> DataFrame:
         .join(spans, F.expr(inside), "left")
         .withColumn("best", F.min("offer").over(Window.partitionBy("customer_id")))
         .withColumn("chosen", F.expr("offer <=> best"))
+        .withColumn("moved", F.expr("chosen != occupied OR NOT best.supplier_id <=> supplier_id"))
+        .withColumn("changed_at", F.expr("IF(moved, least(miles, best.miles), NULL)"))
         .selectExpr(
             "customer_id",
             *_PLACE,
@@ -193,6 +238,7 @@ def _pour(seats: DataFrame, options: DataFrame, capacity: int) -> DataFrame:
             "best.supplier_id",
             "best.site",
             "offer IS NULL AS unserved",
-            "chosen != occupied OR NOT best.supplier_id <=> supplier_id AS moved",
+            "moved",
+            "changed_at",
         )
     )

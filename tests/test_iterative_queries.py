@@ -72,6 +72,31 @@ def test_many_places_fill_one_large_site_in_few_passes(spark, tmp_path, monkeypa
     assert pour.call_count == 3
 
 
+@pytest.mark.parametrize("seed", [0, 1])
+def test_settled_customers_leave_the_passes_of_a_hot_city(spark, tmp_path, monkeypatch, seed):
+    rng = random.Random(seed)
+    towns = [(i, f"TOWN {i}", "S", i // 5 - 2.0, i % 5 - 2.0) for i in range(25)]
+    homes = [(i, "TOWN 12" if i % 3 == 0 else rng.choice(towns)[1], "S") for i in range(150)]
+    source = write_source(
+        tmp_path,
+        us_cities=towns,
+        customer_address=homes + [(i, rng.choice(towns)[1], "S") for i in range(0, 150, 7)],
+        supplier_info=[(i, None, rng.choice(towns)[1], "S") for i in range(30)],
+    )
+    pour, seats = matching._pour, []
+
+    def counting(open_seats, *arguments):
+        seats.append(open_seats.count())
+        return pour(open_seats, *arguments)
+
+    monkeypatch.setattr(matching, "_pour", counting)
+    monkeypatch.setattr(matching, "SETTLED_SHARE", 0.0)
+    result = delivery.capacity_limited_assignment(spark, source, headroom=1 + seed)
+    assert_same_rows(result, greedy_assignment(source, headroom=1 + seed))
+    # The first pass moves everyone and the last only confirms, so three leave no tail to shorten.
+    assert len(seats) == 3 if seed else seats[-1] < seats[0] / 3
+
+
 def test_a_spare_address_does_not_wait_for_room_that_cannot_come(spark, tmp_path):
     source = write_source(
         tmp_path,
