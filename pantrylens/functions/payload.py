@@ -27,17 +27,20 @@ def with_payload(log: DataFrame, *keys: str, strict: bool = False) -> DataFrame:
         F.try_variant_get("_sealed", "$[0]", f"struct<{fields}>"),
     )
     # The fast parser also refuses a key that a nested object names twice, so what it refuses gets
-    # a second reading.
+    # a second reading if it holds a second object.
     reread = F.from_json(_sealed(payload), f"array<struct<{fields}, _seal: long>>", _STRICT_JSON)
     names = F.json_object_keys(payload)
     is_whole = F.get(reread, 1)["_seal"] == F.xxhash64(payload)
     accepted = F.when(is_whole, F.get(reread, 0).dropFields("_seal"))
-    body = body.when(F.array_distinct(names) == names, accepted)
+    is_nested = F.substring_index(payload, "{", 2) != payload
+    body = body.when(is_nested & (F.array_distinct(names) == names), accepted)
     if strict:
         problem = F.concat(F.lit("Malformed JSON payload: "), payload)
         body = F.coalesce(body, F.when(payload.isNotNull(), F.raise_error(problem)))
+    # As a projection the body is compiled; within the generator, Spark would interpret it.
+    parsed = log.withColumn("_sealed", F.try_parse_json(_sealed(payload))).withColumn("_body", body)
     return (
-        computed_once(log.withColumn("_sealed", F.try_parse_json(_sealed(payload))), "_body", body)
+        computed_once(parsed, "_body", F.col("_body"))
         .selectExpr("*", "_body.*", "_body IS NOT NULL AS readable")
         .drop("_sealed", "_body")
     )

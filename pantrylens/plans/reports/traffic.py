@@ -42,8 +42,10 @@ def daily_session_report(
     parsed = log if strict else _without_other_payloads(log, from_event, to_event, VIEW)
     events = with_payload(parsed, "event", "recipe_id", strict=strict)
     summary = materialize(_summarize(events, from_event, to_event), "traffic")
-    marks, views = summary.where("viewed IS NULL"), summary.where("viewed IS NOT NULL")
-    views = views.select("viewed.*", "count")
+    marks = summary.where("viewed_on IS NULL").withColumnRenamed("id", "session_id")
+    views = summary.where("viewed_on IS NOT NULL").selectExpr(
+        "viewed_on AS activity_date", "id AS most_viewed_recipe_id", "count"
+    )
     return (
         sessions_by_start(marks)
         .join(_daily_gaps(marks, log), "activity_date", "left")
@@ -75,12 +77,15 @@ def _without_other_payloads(log: DataFrame, *events: str) -> DataFrame:
 
 
 def _summarize(events: DataFrame, from_event: str, to_event: str) -> DataFrame:
-    """Each session's marks, and beside them the ``count`` of each ``viewed`` date and recipe."""
-    viewed = "struct(to_date(event_timestamp) AS activity_date, recipe_id AS most_viewed_recipe_id)"
+    """The marks of each session ``id``, and the ``count`` of each recipe ``id`` and ``viewed_on``.
+
+    Both kinds of group lead with their id, so that Spark's sort can tell them apart by its prefix.
+    """
     is_view = f"event = '{VIEW}' AND event_timestamp IS NOT NULL"
+    dates = f"IF({is_view}, array(NULL, to_date(event_timestamp)), array(NULL))"
     return (
-        events.selectExpr("*", f"explode(IF({is_view}, array(NULL, {viewed}), array(NULL))) viewed")
-        .groupBy(F.expr("IF(viewed IS NULL, session_id, NULL) AS session_id"), "viewed")
+        events.selectExpr("*", f"explode({dates}) AS viewed_on")
+        .groupBy(F.expr("IF(viewed_on IS NULL, session_id, recipe_id) AS id"), "viewed_on")
         .agg(*mark_aggregates(from_event, to_event), F.count("*").alias("count"))
     )
 
