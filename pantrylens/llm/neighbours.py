@@ -25,8 +25,9 @@ from pyspark.sql.types import StructType
 
 from pantrylens.llm.arrays import list_array, matrix_rows, ranges, run_bounds, scramble
 from pantrylens.llm.cross_polytope import CrossPolytopeHasher
+from pantrylens.llm.frames import join_by_size
 from pantrylens.llm.vectors import is_usable, to_matrix
-from pantrylens.operators.relational import spread
+from pantrylens.operators.relational import spread, top_k_per_group
 from pantrylens.session import ship_package
 from pantrylens.sources.scratch import Workspace, materialize
 
@@ -166,6 +167,22 @@ class NeighbourIndex:
 
         return _ranked(self.vectors.select("vec_id", "embedding").mapInArrow(scan, _PAIRS), k)
 
+    def contenders(self, k: int, workspace: Workspace) -> "NeighbourIndex":
+        """The index without the copies that cannot be among the ``k`` nearest of any query.
+
+        Ties go to the smaller id and a query skips only itself, so of equal vectors the first
+        ``k + 1`` decide every answer. A large group of copies thus costs no more than a small one.
+        """
+        rows = self.vectors.withColumn("content", F.xxhash64("embedding"))
+        crowds = rows.groupBy("content").count().where(F.col("count") > k + 1)
+        crowds = workspace.save(crowds.select("content"), "crowds")
+        if crowds.isEmpty():
+            return self
+        copies = join_by_size(rows, crowds, "semi")
+        first = workspace.save(top_k_per_group(copies, ["embedding"], ["vec_id"], k + 1), "copies")
+        rows = join_by_size(rows, crowds, "anti").unionByName(first)
+        return replace(self, vectors=rows.drop("content"))
+
     def search(self, queries: DataFrame, k: int, probes: int) -> DataFrame:
         """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` nearest found.
 
@@ -173,10 +190,11 @@ class NeighbourIndex:
         """
         with Workspace() as workspace:
             queries = workspace.save(self._queries(queries), "queries")
+            index = self.contenders(k, workspace)
             load = F.count("*") * len(self.hasher.centre) / (2 * CELL_COMPONENTS)
-            parts = self.entries.groupBy("table", "cell").agg(F.ceil(load).alias("parts"))
+            parts = index.entries.groupBy("table", "cell").agg(F.ceil(load).alias("parts"))
             parts = workspace.save(parts, "cells")
-            found = workspace.save(self._visit(self._probe(queries, probes), parts, k), "found")
+            found = workspace.save(index._visit(self._probe(queries, probes), parts, k), "found")
 
             satisfied = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
             short = workspace.save(queries.join(satisfied, "vec_id", "left_anti"), "short")
@@ -188,7 +206,7 @@ class NeighbourIndex:
                     f"explode(sequence(0L, {self.cells - 1:d}L)) AS cell",
                     "CAST(NULL AS array<long>) AS buckets",
                 )
-                found = found.unionByName(self._visit(everywhere, parts, k)).drop("rank")
+                found = found.unionByName(index._visit(everywhere, parts, k)).drop("rank")
                 found = _ranked(found, k)
             return materialize(found, "neighbours")
 

@@ -12,6 +12,7 @@ from pantrylens.llm.cross_polytope import CrossPolytopeHasher, hadamard
 from pantrylens.llm.embedding_duplicates import group_similar_embeddings
 from pantrylens.llm.neighbours import NeighbourIndex, nearest_neighbours
 from pantrylens.llm.vectors import normalized
+from pantrylens.sources.scratch import Workspace
 from tests.llm.support import components, with_clashing_columns
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -141,6 +142,16 @@ def test_fewer_tables_reach_the_measured_recall_with_more_probes(spark):
         assert recall_of(found, rows, range(20)) == pytest.approx(measured) and measured >= 0.9
 
 
+def test_only_the_first_copies_of_a_crowd_compete_and_no_answer_changes(spark):
+    rows = [(i, [1.0, 2.0] if i % 2 else [float(i), 9.0], 0) for i in range(60)]
+    vectors = frame(spark, rows, SCHEMA)
+    index = NeighbourIndex.build(vectors)
+    with Workspace() as workspace:
+        competing = index.contenders(10, workspace).vectors.select("vec_id")
+        assert_same_rows(competing, [(i,) for i in range(60) if i % 2 == 0 or i < 22])
+    assert recall_of(index.search(vectors, 10, 1), rows, range(60)) == 1
+
+
 def test_a_query_that_meets_too_few_vectors_sees_all(spark):
     points = np.random.default_rng(5).standard_normal((600, 16))
     rows = [(i, list(point), 0) for i, point in enumerate(points)]
