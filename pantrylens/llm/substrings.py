@@ -8,21 +8,17 @@ half that length. So only those blocks are indexed:
    extensions are matched by fingerprint to find the first document that holds each.
 3. Extensions that an earlier document holds are joined into maximal spans, which are cut out.
 
-Documents are dealt into chunks and hashes into buckets, both of bounded size. A chunk sends each
-bucket one parcel, in which every hash stands once. A passage that a third of all documents share
-thus costs one entry per chunk, and occurrences are never paired with each other.
+Documents are dealt into chunks and hashes into buckets, both of bounded size. A chunk sends each of
+its hashes once, through :mod:`pantrylens.llm.parcels`. A passage that a third of all documents
+share thus costs one entry per chunk, and occurrences are never paired with each other.
 """
 
-import io
 import math
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from itertools import pairwise
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -38,6 +34,7 @@ from pantrylens.llm.arrays import (
     sum_rows,
 )
 from pantrylens.llm.frames import ROW_BYTES, other_columns
+from pantrylens.llm.parcels import DIRECT_RECEIVERS, PARCELS, Route, district_size, group_by_number
 from pantrylens.llm.words import Words, window_hashes
 from pantrylens.operators.relational import total
 from pantrylens.session import ship_package, shuffle_partitions
@@ -46,19 +43,14 @@ from pantrylens.session import ship_package, shuffle_partitions
 CHUNK_BYTES = 4 << 20
 BUCKET_BYTES = 16 << 20
 
-_PARCELS = "chunk int, bucket int, records binary"
 _ADDED = "text string, n_words long, n_removed long, spans array<struct<start: long, end: long>>"
 
-# The columns of the four kinds of parcel. An anchor is named by its bucket and 32 more bits; a
-# chance hit only costs an extension. An extension is named by its bucket and 64 more bits.
-_PROBES = ("<u4", "?", "?")
-_HITS = ("<u4",)
-_EXTENSIONS = ("<u8", "<i8", "?")
-_REPEATS = ("<u8", "<i8")
-
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 13, chunk_bytes: int = CHUNK_BYTES
+    docs: DataFrame,
+    window: int = 13,
+    chunk_bytes: int = CHUNK_BYTES,
+    direct_buckets: int = DIRECT_RECEIVERS,
 ) -> DataFrame:
     """Cut every run of ``window`` words that also stands in a document with a smaller ``doc_id``.
 
@@ -69,6 +61,9 @@ def remove_repeated_passages(
     Null, empty and short texts come back as they are, and so do rows without an id, which take no
     part. Rows that share an id remove nothing from each other, nor does a document from itself.
     Other columns are carried along, except those named like the results.
+
+    With more than ``direct_buckets`` buckets, by default from 256 GB of text, hashes go through
+    relays. Neither that nor ``chunk_bytes`` changes the result.
     """
     if window < 1:
         raise ValueError("window must be at least 1")
@@ -77,10 +72,8 @@ def remove_repeated_passages(
     partitions = shuffle_partitions(spark)
     (size,) = docs.agg(total(F.octet_length("text")) + F.count("*") * ROW_BYTES).first()
     n_chunks = math.ceil(max(size, 1) / chunk_bytes / partitions) * partitions
-    search = _Search(window, math.ceil(max(size, 1) / BUCKET_BYTES / partitions) * partitions)
-
-    def by(key: str, df: DataFrame) -> GroupedData:
-        return df.repartitionById(partitions, key).groupBy(key)
+    n_buckets = math.ceil(max(size, 1) / BUCKET_BYTES / partitions) * partitions
+    search = _Search(window, n_buckets, district_size(n_buckets, direct_buckets))
 
     rows = docs.select(
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_chunks)).cast("int").alias("chunk"),
@@ -91,17 +84,21 @@ def remove_repeated_passages(
 
     def chunks() -> GroupedData:
         # All three readers ask for the same exchange, so Spark shuffles the texts once.
-        return by("chunk", rows.toDF(*rows.columns))
+        return group_by_number(rows.toDF(*rows.columns), "chunk")
 
-    def answer(parcels: DataFrame, step: Callable, schema: StructType | str) -> DataFrame:
-        delivered = chunks().cogroup(by("chunk", parcels))
-        return delivered.applyInArrow(lambda texts, replies: step(texts, replies), schema)
+    def in_buckets(delivered: GroupedData, step: Callable) -> DataFrame:
+        return delivered.applyInArrow(lambda parcels: step(parcels), PARCELS)
 
-    probes = chunks().applyInArrow(lambda texts: search.list_probes(texts), _PARCELS)
-    hits = by("bucket", probes).applyInArrow(_probe_index, _PARCELS)
-    extensions = answer(hits, search.extend, _PARCELS)
-    repeats = by("bucket", extensions).applyInArrow(_match_extensions, _PARCELS)
-    cleaned = answer(repeats, search.cut, StructType([rows.schema["rest"], *added]))
+    def in_chunks(delivered: GroupedData, step: Callable, schema: StructType | str) -> DataFrame:
+        joined = chunks().cogroup(delivered)
+        return joined.applyInArrow(lambda texts, parcels: step(texts, parcels), schema)
+
+    probes = chunks().applyInArrow(lambda texts: search.list_probes(texts), PARCELS)
+    hits = in_buckets(search.probes.deliver(probes), search.probe_index)
+    extensions = in_chunks(search.hits.deliver(hits), search.extend, PARCELS)
+    repeats = in_buckets(search.extensions.deliver(extensions), search.match_extensions)
+    schema = StructType([rows.schema["rest"], *added])
+    cleaned = in_chunks(search.repeats.deliver(repeats), search.cut, schema)
     return cleaned.select("rest.*", *added.names)
 
 
@@ -119,16 +116,19 @@ class _Chunk:
         self.words_ahead = ends[self.row] - np.arange(len(self.row))
 
 
-@dataclass(frozen=True)
 class _Search:
-    """The three steps that read a chunk's texts."""
+    """The five steps, which take turns in the chunks and the buckets, and the routes between them.
 
-    window: int
-    buckets: int
+    An anchor is named by its bucket and 32 more bits; a chance hit only costs an extension. An
+    extension is named by its bucket and 64 more bits.
+    """
 
-    @property
-    def block(self) -> int:
-        return (self.window + 1) // 2
+    def __init__(self, window: int, buckets: int, district: int):
+        self.window, self.block, self.buckets = window, (window + 1) // 2, buckets
+        self.probes = Route(("<u4", "?", "?"), district)
+        self.hits = Route(("<u4",), district)
+        self.extensions = Route(("<u8", "<i8", "?"), district)
+        self.repeats = Route(("<u8", "<i8"), district)
 
     def list_probes(self, rows: pa.Table) -> pa.Table:
         """Each different anchor, whether it is a block, and whether the chunk has it again."""
@@ -139,12 +139,21 @@ class _Search:
         runs = run_bounds(marked >> 1)
         last = marked[runs[1:] - 1]
         columns = [last >> 1, last & 1, np.diff(runs) > 1]
-        return _pack(rows["chunk"][0].as_py(), last >> 33, columns, _PROBES)
+        return self.probes.pack(rows["chunk"][0].as_py(), last >> 33, columns)
+
+    def probe_index(self, parcels: pa.Table) -> pa.Table:
+        """Tell each chunk which of its anchors are indexed blocks that occur more than once."""
+        chunk, (names, is_block, again) = self.probes.unpack(parcels)
+        block = _find(names, names[is_block])
+        found = np.flatnonzero(block >= 0)
+        occurrences = np.bincount(block[found], 1 + again[found])
+        hits = found[occurrences[block[found]] > 1]
+        return self.hits.pack(parcels["receiver"][0].as_py(), chunk[hits], [names[hits]])
 
     def extend(self, rows: pa.Table, parcels: pa.Table) -> pa.Table:
         """Each different window around a hit, its first document, and whether others have it."""
         chunk = _Chunk(rows, self.window)
-        _, bucket, (names,) = _unpack(parcels, _HITS)
+        bucket, (names,) = self.hits.unpack(parcels)
         at, anchors = self._anchors(chunk)
         hits = at[_find(anchors, bucket.astype(np.uint64) << 32 | names) >= 0]
         reach = self.window - self.block
@@ -157,16 +166,25 @@ class _Search:
         first = np.minimum.reduceat(starts[order], runs)
         last = np.maximum.reduceat(starts[order], runs)
         first_doc, last_doc = chunk.doc_ids[chunk.row[first]], chunk.doc_ids[chunk.row[last]]
-        route = scramble(window_hashes(chunk.hashes, self.window, MIX_SECOND)[first]) % self.buckets
+        address = scramble(window_hashes(chunk.hashes, self.window, MIX_SECOND)[first])
         columns = [fingerprints[order[runs]], first_doc, last_doc > first_doc]
-        order = np.argsort(route, kind="stable")
-        columns = [column[order] for column in columns]
-        return _pack(rows["chunk"][0].as_py(), route[order], columns, _EXTENSIONS)
+        return self.extensions.pack(rows["chunk"][0].as_py(), address % self.buckets, columns)
+
+    def match_extensions(self, parcels: pa.Table) -> pa.Table:
+        """Tell each chunk the first document of those of its extensions that it has to remove."""
+        chunk, (fingerprints, doc_ids, again) = self.extensions.unpack(parcels)
+        group = _find(fingerprints, fingerprints)
+        first_doc = doc_ids.copy()
+        np.minimum.at(first_doc, group, doc_ids)
+        first_doc = first_doc[group]
+        late = again | (first_doc < doc_ids)
+        columns = [fingerprints[late], first_doc[late]]
+        return self.repeats.pack(parcels["receiver"][0].as_py(), chunk[late], columns)
 
     def cut(self, rows: pa.Table, parcels: pa.Table) -> pa.Table:
         """The chunk's rows without the windows that an earlier document holds."""
         chunk = _Chunk(rows, self.window)
-        _, _, (repeats, first_doc) = _unpack(parcels, _REPEATS)
+        _, (repeats, first_doc) = self.repeats.unpack(parcels)
         repeat = _find(self._fingerprints(chunk), repeats)
         starts = np.flatnonzero((repeat >= 0) & (chunk.words_ahead >= self.window))
         starts = starts[first_doc[repeat[starts]] < chunk.doc_ids[chunk.row[starts]]]
@@ -204,27 +222,6 @@ class _Search:
         return window_hashes(chunk.hashes, self.window, MIX_FIRST)
 
 
-def _probe_index(parcels: pa.Table) -> pa.Table:
-    """Tell each chunk which of its anchors are indexed blocks that occur more than once."""
-    chunk, bucket, (names, is_block, again) = _unpack(parcels, _PROBES)
-    block = _find(names, names[is_block])
-    found = np.flatnonzero(block >= 0)
-    occurrences = np.bincount(block[found], 1 + again[found])
-    hits = found[occurrences[block[found]] > 1]
-    return _pack(chunk[hits], bucket[hits], [names[hits]], _HITS)
-
-
-def _match_extensions(parcels: pa.Table) -> pa.Table:
-    """Tell each chunk the first document of those of its extensions that it has to remove."""
-    chunk, bucket, (fingerprints, doc_ids, again) = _unpack(parcels, _EXTENSIONS)
-    group = _find(fingerprints, fingerprints)
-    first_doc = doc_ids.copy()
-    np.minimum.at(first_doc, group, doc_ids)
-    first_doc = first_doc[group]
-    late = again | (first_doc < doc_ids)
-    return _pack(chunk[late], bucket[late], [fingerprints[late], first_doc[late]], _REPEATS)
-
-
 def _find(values: np.ndarray, among: np.ndarray) -> np.ndarray:
     """The first position of each value in ``among``, or -1."""
     return pc.index_in(pa.array(values), value_set=pa.array(among)).fill_null(-1).to_numpy()
@@ -245,41 +242,3 @@ def _without_spans(text: bytes, begins: np.ndarray, ends: np.ndarray) -> bytes:
     parts = zip([0, *starts[ends]], [*starts[begins], len(text)])
     kept = b"".join(text[first:last] for first, last in parts)
     return kept.rstrip() if ends[-1] == len(starts) - 1 else kept
-
-
-def _pack(
-    chunk: np.ndarray | int, bucket: np.ndarray, columns: list[np.ndarray], types: Sequence[str]
-) -> pa.Table:
-    """One compressed parcel for each run of records with the same chunk and bucket.
-
-    All first bytes of a column are stored together, then all second bytes, which compresses well.
-    """
-    chunk = np.broadcast_to(chunk, bucket.shape).astype(np.int64)
-    bounds = run_bounds(chunk << 32 | bucket.astype(np.int64))
-    records = np.rec.fromarrays([column.astype(kind) for column, kind in zip(columns, types)])
-    cells = np.frombuffer(records.tobytes(), np.uint8).reshape(-1, records.itemsize)
-    compress = zstandard.ZstdCompressor(level=1).compress
-    parcels = [compress(cells[first:last].T.tobytes()) for first, last in pairwise(bounds)]
-    return pa.table(
-        {
-            "chunk": chunk[bounds[:-1]].astype(np.int32),
-            "bucket": bucket[bounds[:-1]].astype(np.int32),
-            "records": pa.array(parcels, pa.binary()),
-        }
-    )
-
-
-def _unpack(
-    parcels: pa.Table, types: Sequence[str]
-) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """The chunk, the bucket and the columns of all records in the parcels."""
-    record = np.dtype([("", kind) for kind in types])
-    decompress = zstandard.ZstdDecompressor().decompress
-    content, counts = io.BytesIO(), np.zeros(len(parcels), np.int64)
-    for number, parcel in enumerate(parcels["records"].to_pylist()):
-        planes = np.frombuffer(decompress(parcel), np.uint8).reshape(record.itemsize, -1)
-        content.write(planes.T.tobytes())
-        counts[number] = planes.shape[1]
-    records = np.frombuffer(content.getbuffer(), record)
-    chunk, bucket = (np.repeat(parcels[key].to_numpy(), counts) for key in ("chunk", "bucket"))
-    return chunk, bucket, [np.ascontiguousarray(records[name]) for name in record.names]

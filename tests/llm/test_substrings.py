@@ -48,6 +48,17 @@ def test_texts_of_two_words_match_brute_force(spark, window):
     assert_same_rows(outcome(cleaned), brute_force(rows, window))
 
 
+def test_relays_change_nothing_and_do_not_shuffle_the_texts_again(spark):
+    rng = random.Random(5)
+    rows = [(i, " ".join(rng.choices("ab", k=rng.randrange(90)))) for i in range(200)]
+    rows += odd_texts(rng)
+    cleaned = remove_repeated_passages(texts_frame(spark, rows), chunk_bytes=9000, direct_buckets=1)
+    assert_same_rows(outcome(cleaned), brute_force(rows, 13))
+    cleaned.collect()
+    plan = cleaned._jdf.queryExecution().executedPlan().toString()
+    assert "origin" in plan and plan.count("ReusedExchange") == 2
+
+
 def test_a_repeat_is_found_at_every_alignment_and_a_shorter_one_never(spark):
     rng, rows = random.Random(0), []
     for offset in range(15):
