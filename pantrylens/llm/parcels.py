@@ -4,8 +4,8 @@ A shuffled row costs about 40 bytes besides its content, so records travel toget
 compressed parcel per sender and receiver. A sender holds a bounded number of records, so with
 millions of receivers its parcels would shrink to single ones. Senders and receivers are then
 grouped into districts, and records change parcels at the relay between their two districts. With
-districts of ``sqrt(n)`` groups, no task sends more than about ``sqrt(n)`` parcels, and a relay holds
-about as many records as a sender.
+districts of ``sqrt(n)`` groups, no task sends more than about ``sqrt(n)`` parcels, and a relay
+holds about as many records as a sender.
 """
 
 import io

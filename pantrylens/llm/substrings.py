@@ -19,7 +19,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,6 +38,7 @@ from pantrylens.llm.parcels import DIRECT_RECEIVERS, PARCELS, Route, district_si
 from pantrylens.llm.words import Words, window_hashes
 from pantrylens.operators.relational import total
 from pantrylens.session import ship_package, shuffle_partitions
+from pantrylens.sources.scratch import materialize
 
 # The text of one chunk, and the text whose hashes meet in one bucket.
 CHUNK_BYTES = 4 << 20
@@ -60,27 +61,57 @@ def remove_repeated_passages(
 
     Null, empty and short texts come back as they are, and so do rows without an id, which take no
     part. Rows that share an id remove nothing from each other, nor does a document from itself.
-    Other columns are carried along, except those named like the results.
+    Repeated rows all come back, however many. Other columns are carried along, except those named
+    like the results.
 
     With more than ``direct_buckets`` buckets, by default from 256 GB of text, hashes go through
     relays. Neither that nor ``chunk_bytes`` changes the result.
     """
     if window < 1:
         raise ValueError("window must be at least 1")
-    spark, added = docs.sparkSession, StructType.fromDDL(_ADDED)
-    ship_package(spark)
-    partitions = shuffle_partitions(spark)
-    (size,) = docs.agg(total(F.octet_length("text")) + F.count("*") * ROW_BYTES).first()
-    n_chunks = math.ceil(max(size, 1) / chunk_bytes / partitions) * partitions
-    n_buckets = math.ceil(max(size, 1) / BUCKET_BYTES / partitions) * partitions
-    search = _Search(window, n_buckets, district_size(n_buckets, direct_buckets))
-
+    added = StructType.fromDDL(_ADDED).names
     rows = docs.select(
-        F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_chunks)).cast("int").alias("chunk"),
         F.col("doc_id").cast("long"),
         F.col("text").cast("string"),
-        F.struct(*other_columns(docs, added.names)).alias("rest"),
+        F.struct(*other_columns(docs, added)).alias("rest"),
     )
+    size, size_without_repeats, largest_repeats = _measure(rows)
+    if largest_repeats <= chunk_bytes:
+        return _clean(rows, size, window, chunk_bytes, direct_buckets).select("rest.*", *added)
+
+    # Rows with equal id and text share a chunk. These would overfill it, so each is cleaned once.
+    digest = F.unhex(F.sha2(F.to_json(F.struct("doc_id", "text")), 256))
+    different = rows.select("doc_id", "text").distinct().withColumn("rest", digest)
+    different = materialize(different, "texts")
+    cleaned = _clean(different, size_without_repeats, window, chunk_bytes, direct_buckets)
+    answers = cleaned.withColumnRenamed("rest", "digest")
+    asking = rows.select("rest", digest.alias("digest"))
+    return asking.join(answers, "digest").select("rest.*", *added)
+
+
+def _measure(rows: DataFrame) -> tuple[int, int, int]:
+    """The bytes of all rows, of the different ones, and the most that one row's repeats add."""
+    size = F.zeroifnull(F.octet_length("text")).cast("long") + ROW_BYTES
+    alike = rows.groupBy(_identity(), size.alias("size")).count()
+    size, count = F.col("size"), F.col("count")
+    largest_repeats = F.zeroifnull(F.max(size * (count - 1)))
+    return alike.agg(total(size * count), total(size), largest_repeats).first()
+
+
+def _identity() -> Column:
+    return F.xxhash64("doc_id", "text")
+
+
+def _clean(
+    rows: DataFrame, size: int, window: int, chunk_bytes: int, direct_buckets: int
+) -> DataFrame:
+    """``rest`` and the added columns, for rows of ``doc_id``, ``text`` and ``rest``."""
+    ship_package(rows.sparkSession)
+    partitions = shuffle_partitions(rows.sparkSession)
+    n_chunks = math.ceil(max(size, 1) / chunk_bytes / partitions) * partitions
+    n_buckets = math.ceil(max(size, 1) / BUCKET_BYTES / partitions) * partitions
+    search = _Search(window, n_buckets, district_size(n_buckets, direct_buckets))
+    rows = rows.select(F.pmod(_identity(), F.lit(n_chunks)).cast("int").alias("chunk"), "*")
 
     def chunks() -> GroupedData:
         # All three readers ask for the same exchange, so Spark shuffles the texts once.
@@ -97,9 +128,8 @@ def remove_repeated_passages(
     hits = in_buckets(search.probes.deliver(probes), search.probe_index)
     extensions = in_chunks(search.hits.deliver(hits), search.extend, PARCELS)
     repeats = in_buckets(search.extensions.deliver(extensions), search.match_extensions)
-    schema = StructType([rows.schema["rest"], *added])
-    cleaned = in_chunks(search.repeats.deliver(repeats), search.cut, schema)
-    return cleaned.select("rest.*", *added.names)
+    schema = StructType([rows.schema["rest"], *StructType.fromDDL(_ADDED)])
+    return in_chunks(search.repeats.deliver(repeats), search.cut, schema)
 
 
 class _Chunk:

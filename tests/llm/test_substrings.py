@@ -5,7 +5,7 @@ import random
 import duckdb
 import pytest
 
-from pantrylens.llm import queries
+from pantrylens.llm import queries, substrings
 from pantrylens.llm.substrings import remove_repeated_passages
 from tests.llm.support import odd_texts, prose, texts_frame, with_clashing_columns, words_of
 from tests.support import assert_same_rows, rows_of
@@ -84,6 +84,23 @@ def test_a_passage_in_most_documents_and_odd_rows(spark):
     assert set(untouched) <= {(*row, "extra", "extra") for row in rows}
 
 
+def test_a_row_that_fills_most_of_the_table_is_cleaned_once(spark, monkeypatch):
+    rng, chunked, clean = random.Random(3), [], substrings._clean
+    passage = prose(rng, 20)
+    rows = [(1, passage), *[(2, f"{passage} own"), (None, None), (None, "")] * 400, *odd_texts(rng)]
+
+    def counting(texts, *settings):
+        chunked.append(texts.count())
+        return clean(texts, *settings)
+
+    monkeypatch.setattr(substrings, "_clean", counting)
+    docs = with_clashing_columns(texts_frame(spark, rows)).selectExpr("*", "1 AS digest")
+    cleaned = remove_repeated_passages(docs, chunk_bytes=50_000)
+    assert_same_rows(outcome(cleaned), brute_force(rows, 13))
+    assert set(cleaned.columns) == {*docs.columns, "n_removed"}
+    assert chunked == [len(set(rows))]
+
+
 def test_kept_parts_keep_their_white_space_and_texts_are_shuffled_once(spark):
     rows = [(1, "a b c"), (2, " x\ty a  b\nc z\n\nw"), (3, "é a b c\n"), (4, "a b c"), (5, "A b c")]
     cleaned = remove_repeated_passages(texts_frame(spark, rows), window=3)["doc_id", "text"]
