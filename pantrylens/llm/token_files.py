@@ -15,7 +15,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pantrylens.llm.arrays import bounds_of, from_binary, to_binary
+from pantrylens.llm.arrays import bounds_of, from_binary, run_bounds, to_binary
 from pantrylens.llm.frames import slices, with_computed
 from pantrylens.llm.rans import Coder, scale_counts
 from pantrylens.llm.tokens import TOKENIZER_SLICE_BYTES, Vocabulary
@@ -25,6 +25,10 @@ from pantrylens.sources.scratch import Workspace
 # A file holds about this many ids at most.
 FILE_TOKENS = 1 << 27
 
+# The documents that are drawn to place the borders between files: per file, and at least in all.
+_DRAWS_PER_FILE = 32
+_LEAST_DRAWS = 10_000
+
 BLOCK_SCHEMA = (
     "start long, first_doc_id long, last_doc_id long,"
     " doc_ids array<long>, lengths array<long>, block binary"
@@ -143,11 +147,7 @@ def _deal_into_files(tokens: DataFrame) -> tuple[DataFrame, np.ndarray]:
 
     The borders between files are fixed beforehand, so a task that runs again gets the same rows.
     """
-    total = tokens.agg(F.sum("length")).first()[0] or 0
-    wanted = max(shuffle_partitions(tokens.sparkSession), math.ceil(total / FILE_TOKENS), 2)
-    shares = [number / wanted for number in range(1, wanted)]
-    borders = sorted(set(tokens.approxQuantile("doc_id", shares, 0.1 / wanted))) or [0.0]
-
+    borders = _file_borders(tokens)
     place = F.coalesce(F.col("doc_id").cast("double"), F.lit(math.inf))
     by_range = Bucketizer(splits=[-math.inf, *borders, math.inf], inputCol="at", outputCol="file")
     dealt = by_range.transform(tokens.withColumn("at", place))
@@ -160,6 +160,24 @@ def _deal_into_files(tokens: DataFrame) -> tuple[DataFrame, np.ndarray]:
     return files.sortWithinPartitions(F.asc_nulls_last("doc_id"), "ids"), bounds_of(lengths)
 
 
+def _file_borders(tokens: DataFrame) -> list[float]:
+    """Values of ``doc_id`` that cut the corpus into files of about equally many ids.
+
+    About one document is drawn per ``stride`` ids, the longer the likelier, so the number of files
+    bounds what is collected. The borders decide only which file holds a document.
+    """
+    total = tokens.agg(F.sum("length")).first()[0] or 1
+    wanted = max(shuffle_partitions(tokens.sparkSession), math.ceil(total / FILE_TOKENS))
+    stride = F.lit(math.ceil(total / max(wanted * _DRAWS_PER_FILE, _LEAST_DRAWS)))
+    is_drawn = F.isnotnull("doc_id") & (F.pmod(F.xxhash64("doc_id"), stride) < F.col("length"))
+    stands_for = F.sum(F.greatest("length", stride)).alias("weight")
+    drawn = tokens.where(is_drawn).groupBy("doc_id").agg(stands_for).toArrow().sort_by("doc_id")
+
+    before = bounds_of(drawn["weight"].to_numpy())
+    firsts = run_bounds(before[:-1] // (before[-1] // wanted + 1))[1:-1]
+    return np.unique(drawn["doc_id"].to_numpy()[firsts].astype(float)).tolist() or [0.0]
+
+
 def _blocks(batches: Iterable[pa.RecordBatch], block_tokens: int) -> Iterator[list[dict]]:
     rows, filled = [], 0
     for batch in batches:

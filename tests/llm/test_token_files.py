@@ -136,6 +136,15 @@ def test_an_empty_table_reads_back_empty(spark, vocabulary, tmp_path):
     assert not rows_of(read_token_files(spark, str(tmp_path)))
 
 
+def test_a_run_of_long_documents_is_spread_over_the_files(spark, vocabulary, tmp_path):
+    rows = [(number, "a " * (3000 if 100 <= number < 160 else 3)) for number in range(3000)]
+    write_token_files(texts_frame(spark, rows), str(tmp_path), vocabulary)
+    files = [pq.read_table(file) for file in (tmp_path / "blocks").glob("*.parquet")]
+    sizes = [sum(map(sum, file["lengths"].to_pylist())) for file in files]
+    assert sum(sizes) == 60 * 3001 + 2940 * 4
+    assert len(sizes) == 8 and max(sizes) < 1.25 * sum(sizes) / 8
+
+
 def test_the_query_digests_all_documents(spark, sample, vocabulary):
     docs = pq.read_table(f"{sample}/documents.parquet").sort_by("doc_id").to_pydict()
     lists = library_ids(vocabulary, docs["text"])
