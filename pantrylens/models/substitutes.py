@@ -1,32 +1,35 @@
 """Learning which ingredients can stand in for one another."""
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pantrylens.functions import computed_once
 from pantrylens.functions.text import ingredient_key
 from pantrylens.operators.nested import cleaned_set
 from pantrylens.operators.relational import ROWS_PER_TILE, spread, top_k_per_group, total
-from pantrylens.operators.similarity import dictionary_neighbours
 from pantrylens.plans.entities import cleaned_recipes
+from pantrylens.session import ship_package
 from pantrylens.sources.scratch import materialize
 from pantrylens.sources.tables import Source, Tables
 
 _PAIR = ["ingredient", "companion"]
+_SCORES = (
+    "number long, companion_number long, context_similarity double, together_share double, "
+    "swaps long, score double"
+)
 
-# Companions that are drawn for one sort key of the search. Each draw is from the whole context.
-_DRAWS = 3
+# A task compares two tiles of about this many ingredients, over so many companions at a time.
+INGREDIENTS_PER_TILE = 1024
+COMPANIONS_AT_ONCE = 1024
 
 
 def ingredient_substitutes(
-    spark: SparkSession,
-    source: Source,
-    *,
-    k: int = 5,
-    min_recipes: int = 3,
-    orders: int = 12,
-    reach: int = 2,
-    seed: int = 0,
+    spark: SparkSession, source: Source, *, k: int = 5, min_recipes: int = 3
 ) -> DataFrame:
     """Suggest up to ``k`` substitutes for each ingredient that is in at least ``min_recipes``.
 
@@ -38,9 +41,9 @@ def ingredient_substitutes(
     - ``together_share`` is the part of the rarer one's recipes that hold both;
     - ``swaps`` counts the home recipes that differ from their original by just these two.
 
-    ``score`` is ``context_similarity * (1 - together_share) * sqrt(1 + swaps)``. Every swapped pair
-    is scored. Other pairs come from an approximate search, which may miss a weak match; more
-    ``orders`` and ``reach`` mean fewer misses.
+    ``score`` is ``context_similarity * (1 - together_share) * sqrt(1 + swaps)``. Every pair that
+    shares a companion is scored, and any other has the score 0, so the lists are exact. Only
+    positive scores are listed, and ties go by name.
     """
     tables = Tables(spark, source)
     recipes = cleaned_recipes(tables, "ingredients").select("ingredients")
@@ -55,26 +58,20 @@ def ingredient_substitutes(
     uses = baskets.select(F.explode("ingredients").alias("ingredient"), "count")
     uses = uses.groupBy("ingredient").agg(F.sum("count").alias("uses"))
     uses = materialize(uses.where(F.col("uses") >= min_recipes), "uses")
-    together = materialize(_together(baskets), "together")
-    contexts = materialize(_contexts(_with_uses(together, uses), baskets), "contexts")
-
-    pairs = (
-        _alike(contexts, orders, reach, seed)
-        .selectExpr("id", "other_id", "0 AS swaps")
-        .union(_swaps(home))
-        .groupBy(F.least("id", "other_id"), F.greatest("id", "other_id"))
-        .agg(F.sum("swaps"))
-        .toDF(*_PAIR, "swaps")
-    )
+    tiles = max(math.ceil(uses.count() / INGREDIENTS_PER_TILE), 1)
+    uses = materialize(_numbered(uses, tiles), "numbers")
+    together = materialize(_by_number(_together(baskets), uses), "together")
+    contexts = _contexts(together, baskets)
+    relations = _relations(together, _by_number(_swaps(home), uses))
+
+    names = uses.select("number", "ingredient")
     scored = (
-        _with_uses(_with_similarity(pairs, contexts), uses)
-        .join(together, _PAIR, "left")
-        .withColumn("together_share", F.expr("zeroifnull(recipes) / least(uses, companion_uses)"))
-        .withColumn("score", F.expr("context_similarity * (1 - together_share) * sqrt(1 + swaps)"))
-        .where("score > 0")
+        materialize(_best_of_each_tile(contexts, relations, tiles, k), "scores")
+        .join(names, "number")
+        .join(names.toDF("companion_number", "companion"), "companion_number")
     )
     order = [F.desc("score"), "companion"]
-    best = top_k_per_group(_both_ways(scored), ["ingredient"], order, k, rank="substitute_rank")
+    best = top_k_per_group(scored, ["ingredient"], order, k, rank="substitute_rank")
     return best.selectExpr(
         "ingredient",
         "substitute_rank",
@@ -86,6 +83,13 @@ def ingredient_substitutes(
     )
 
 
+def _numbered(uses: DataFrame, tiles: int) -> DataFrame:
+    """Add a ``number``, which is ``place * tiles + tile``. Places in a tile go by name."""
+    tile = F.pmod(F.xxhash64("ingredient"), F.lit(tiles))
+    place = F.row_number().over(Window.partitionBy(tile).orderBy("ingredient")) - 1
+    return uses.withColumn("number", place.cast("long") * tiles + tile)
+
+
 def _together(baskets: DataFrame) -> DataFrame:
     """In how many ``recipes`` two ingredients meet. A long recipe is shared among many tasks."""
     tile = F.expr(f"explode(sequence(0, size(ingredients), {ROWS_PER_TILE}))")
@@ -111,49 +115,109 @@ def _contexts(together: DataFrame, baskets: DataFrame) -> DataFrame:
     return telling.join(lengths, "ingredient").selectExpr(*_PAIR, "weight / length AS weight")
 
 
-def _alike(contexts: DataFrame, orders: int, reach: int, seed: int) -> DataFrame:
-    """Pairs that draw the same companions when these race with their squared weights as speed."""
-    chance = f"(shiftrightunsigned(xxhash64({seed:d}, draw, code), 11) + 0.5) / {2**53}D"
-    words = (
-        spread(contexts, "ingredient")
-        .selectExpr("ingredient AS id", "xxhash64(companion) AS code", "weight")
-        .selectExpr("*", f"explode(sequence(0, {orders * _DRAWS - 1:d})) AS draw")
-        .groupBy("id", "draw")
-        .agg(F.expr(f"min_by(code, -ln({chance}) / weight / weight) AS code"))
-        .groupBy("id", F.expr(f"draw DIV {_DRAWS} AS order"))
-        .agg(F.expr("sort_array(collect_list(struct(draw, code))).code AS word"))
-        .selectExpr("xxhash64(order, word[0]) AS start", "word", "id")
-    )
-    return dictionary_neighbours(words, reach)
-
-
 def _swaps(home: DataFrame) -> DataFrame:
-    """The two ingredients, and a 1, for each home recipe that replaces one of its original's."""
+    """How many home recipes replace just this ingredient of their original by this companion."""
     originals = home.selectExpr("home_recipe_id AS based_on_id", "ingredients AS before")
     return (
         home.join(originals, "based_on_id")
         .withColumn("out", F.array_except("before", "ingredients"))
         .withColumn("new", F.array_except("ingredients", "before"))
         .where("size(out) = 1 AND size(new) = 1")
-        .selectExpr("get(out, 0)", "get(new, 0)", "1")
+        .selectExpr("get(out, 0) AS ingredient", "get(new, 0) AS companion")
+        .groupBy(*_PAIR)
+        .agg(F.count("*").alias("swaps"))
     )
 
 
-def _with_similarity(pairs: DataFrame, contexts: DataFrame) -> DataFrame:
-    """Rounded, so that the order of summing cannot decide between equal scores."""
-    own, other = (contexts.toDF(name, "shared", f"{name}_weight") for name in _PAIR)
-    return (
-        spread(pairs, *_PAIR)
-        .join(own, "ingredient")
-        .join(other, ["companion", "shared"])
-        .groupBy(*pairs.columns)
-        .agg(F.expr("round(sum(ingredient_weight * companion_weight), 9) AS context_similarity"))
+def _relations(together: DataFrame, swaps: DataFrame) -> DataFrame:
+    """Rows that add up to the ``together_share`` and ``swaps`` of each pair that has any."""
+    share = "recipes / least(uses, companion_uses) AS together_share"
+    shares = together.selectExpr(*_PAIR, share, "0L AS swaps")
+    return _both_ways(shares.union(swaps.selectExpr(*_PAIR, "0D", "swaps")))
+
+
+def _best_of_each_tile(contexts: DataFrame, relations: DataFrame, tiles: int, k: int) -> DataFrame:
+    """Each ingredient's ``k`` best substitutes in every tile, which include its ``k`` best of all.
+
+    The contexts are joined on the shared companion, as one row per companion and tile. A staple
+    thus makes a row for each two tiles that hold it, not for each two ingredients.
+    """
+    ship_package(contexts.sparkSession)
+    tile = F.expr(f"ingredient % {tiles:d} AS tile")
+    other_tile = F.expr(f"companion % {tiles:d} AS other_tile")
+    holders = (
+        contexts.groupBy("companion", tile)
+        .agg(F.expr(f"collect_list((int(ingredient DIV {tiles:d}) AS place, weight)) AS held"))
+        .selectExpr("companion", "tile", "held.place AS places", "held.weight AS weights")
+    )
+    holders = materialize(holders, "contexts")
+    others = holders.toDF("companion", "other_tile", "other_places", "other_weights")
+    shared = spread(holders, "companion").join(others.hint("merge"), "companion")
+
+    def score(shared: pa.Table, relations: pa.Table) -> pa.Table:
+        return _score_tiles(shared, relations, tiles, k)
+
+    key = ["tile", "other_tile"]
+    relations = relations.select("*", tile, other_tile)
+    sides = [spread(side, *key).groupBy(*key) for side in (shared, relations)]
+    return sides[0].cogroup(sides[1]).applyInArrow(score, _SCORES)
+
+
+def _score_tiles(shared: pa.Table, relations: pa.Table, tiles: int, k: int) -> pa.Table:
+    """For each ingredient of one tile, its ``k`` best substitutes in the other."""
+    tile, other_tile = (pc.max(shared[name]).as_py() or 0 for name in ("tile", "other_tile"))
+    similarity = _similarities(shared)
+    if tile == other_tile:
+        np.fill_diagonal(similarity, 0)
+
+    own, other = (relations[name].to_numpy() // tiles for name in _PAIR)
+    met = (own < similarity.shape[0]) & (other < similarity.shape[1])
+    share, swaps = np.zeros_like(similarity), np.zeros_like(similarity, np.int64)
+    np.add.at(share, (own[met], other[met]), relations["together_share"].to_numpy()[met])
+    np.add.at(swaps, (own[met], other[met]), relations["swaps"].to_numpy()[met])
+    score = similarity * (1 - share) * np.sqrt(1 + swaps)
+
+    best = np.argsort(-score, axis=1, kind="stable")[:, :k]
+    own, rank = np.nonzero(np.take_along_axis(score, best, axis=1) > 0)
+    other = best[own, rank]
+    return pa.table(
+        {
+            "number": own * tiles + tile,
+            "companion_number": other * tiles + other_tile,
+            "context_similarity": similarity[own, other],
+            "together_share": share[own, other],
+            "swaps": swaps[own, other],
+            "score": score[own, other],
+        }
     )
 
 
-def _with_uses(pairs: DataFrame, uses: DataFrame) -> DataFrame:
-    companion_uses = uses.toDF("companion", "companion_uses")
-    return pairs.join(uses, "ingredient").join(companion_uses, "companion")
+def _similarities(shared: pa.Table) -> np.ndarray:
+    """The cosines by place. Rounded, so that the order of summing cannot decide between equals."""
+    height, width = (
+        (pc.max(pc.list_flatten(shared[name])).as_py() or 0) + 1
+        for name in ("places", "other_places")
+    )
+    order, sums = pc.sort_indices(shared["companion"]), np.zeros((height, width))
+    for first in range(0, len(order), COMPANIONS_AT_ONCE):
+        part = shared.take(order[first : first + COMPANIONS_AT_ONCE])
+        own = _dense(part["places"], part["weights"], height)
+        sums += own.T @ _dense(part["other_places"], part["other_weights"], width)
+    return sums.round(9)
+
+
+def _dense(places: pa.ChunkedArray, weights: pa.ChunkedArray, width: int) -> np.ndarray:
+    matrix = np.zeros((len(places), width))
+    rows = np.repeat(np.arange(len(places)), pc.list_value_length(places).to_numpy())
+    matrix[rows, pc.list_flatten(places).to_numpy()] = pc.list_flatten(weights).to_numpy()
+    return matrix
+
+
+def _by_number(pairs: DataFrame, uses: DataFrame) -> DataFrame:
+    """The pairs of ingredients in ``uses``, with the uses of both and numbers for their names."""
+    others = uses.toDF("companion", "companion_uses", "companion_number")
+    joined = pairs.join(uses, "ingredient").join(others, "companion").drop(*_PAIR)
+    return joined.withColumnsRenamed({"number": "ingredient", "companion_number": "companion"})
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:

@@ -251,6 +251,64 @@ def test_substitute_measures_equal_brute_force_on_long_recipes(spark, tmp_path):
         assert swaps == 0 and score == pytest.approx(similarity * (1 - share))
 
 
+def test_each_of_many_equal_stand_ins_gets_the_first_five_others(spark, tmp_path):
+    fats = [f"FAT {i}" for i in range(8)]
+    held = [["flour", fat] for fat in fats] * 3 + [["tea"]] * 24
+    recipes = [(f"r{i}", None, None, items) for i, items in enumerate(held)]
+    found = models.ingredient_substitutes(spark, write_source(tmp_path, recipe=recipes))
+    expected = [
+        (fat, rank, other, 1.0, 0.0, 0, 1.0)
+        for fat in fats
+        for rank, other in enumerate([name for name in fats if name != fat][:5], 1)
+    ]
+    assert_same_rows(found, expected)
+
+
+def test_the_best_five_substitutes_equal_brute_force_across_tiles(spark, tmp_path):
+    rng, foods = random.Random(2), [f"FOOD {i:04d}" for i in range(1300)]
+    stand_ins = [f"STAND-IN {i:02d}" for i in range(27)]
+    held = [rng.sample(foods, 12) for _ in range(900)]
+    held += [[name, foods[i % 3], foods[3 + i % 3]] for i, name in enumerate(stand_ins)] * 3
+    names, parents = foods + stand_ins, [None] * len(held)
+    swaps = np.zeros((len(names), len(names)), int)
+    for parent in range(60):
+        out, *kept = held[parent]
+        new = rng.choice([name for name in foods if name not in held[parent]])
+        parents += [parent, len(held)]
+        held += [[new, *kept], [out, *kept]]
+        swaps[names.index(out), names.index(new)] += 2
+    swaps = swaps + swaps.T
+    home = list(zip(range(len(held)), parents, held))
+    lists = "tag_list array<string>, ingredients array<string>"
+    source = {
+        "recipe": frame(spark, [], f"recipe_id string, recipe_name string, {lists}"),
+        "home_recipe": frame(
+            spark, home, "home_recipe_id long, based_on_id long, ingredients array<string>"
+        ).selectExpr("*", "CAST(NULL AS timestamp_ntz) AS written_at"),
+    }
+    found = models.ingredient_substitutes(spark, source)
+
+    uses = np.array([[name in items for name in names] for items in held], float)
+    uses *= uses.sum(axis=0) >= 3
+    together, counts = uses.T @ uses, np.maximum(uses.sum(axis=0), 1)
+    lift = together * len(held) / np.outer(counts, counts)
+    contexts = np.sqrt(together) * np.log(np.maximum(lift, 1)) * (1 - np.eye(len(names)))
+    contexts /= np.maximum(np.linalg.norm(contexts, axis=1, keepdims=True), 1e-300)
+    similarity = (contexts @ contexts.T).round(9)
+    share = together / np.minimum.outer(counts, counts)
+    score = similarity * (1 - share) * np.sqrt(1 + swaps)
+    expected = [
+        (name, rank, names[b], similarity[a, b], share[a, b], swaps[a, b], score[a, b])
+        for a, name in enumerate(names)
+        for rank, b in enumerate(np.argsort(-score[a], kind="stable")[:5], 1)
+        if score[a, b] > 0
+    ]
+    found = sorted(rows_of(found))
+    assert [row[:3] for row in found] == [row[:3] for row in expected]
+    assert np.allclose([row[3:] for row in found], [row[3:] for row in expected], 0, 1e-8)
+    assert len(found) > 5 * models.substitutes.INGREDIENTS_PER_TILE
+
+
 def test_what_home_cooks_swap_in_ranks_first(spark):
     fats = ["butter", "lard", "oil"]
     recipes = [(f"r{i}", None, None, ["flour", fats[i % 3]]) for i in range(9)]
