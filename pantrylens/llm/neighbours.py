@@ -14,6 +14,7 @@ Queries are shuffled to the cells that they probe; neither side is broadcast.
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -47,6 +48,7 @@ _FIRST_PROBES = 64
 
 _HOMES = "buckets array<long>, cells array<long>"
 _PAIRS = "query_id long, vec_id long, score double"
+_NEIGHBOURS = "query_id long, rank int, vec_id long, score double"
 
 
 class Effort(NamedTuple):
@@ -74,14 +76,15 @@ class NeighbourIndex:
 
         Only the centre and radius of the data come from a sample, of ``fit_sample`` vectors.
         Rows take no part if they have no id, or a vector that is null, zero, has a null or
-        non-finite component, or is not of the commonest length. Of rows that share an id, the
+        non-finite component. The others must be of one length. Of rows that share an id, the
         smallest usable vector stands for it. Other columns are ignored.
         """
         ship_package(vectors.sparkSession)
         rows = _usable_rows(vectors)
-        lengths = rows.groupBy(F.size("embedding").alias("length")).count()
-        dimension, size = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-        rows = rows.where(F.size("embedding") == dimension)
+        lengths = _lengths(rows)
+        if len(lengths) > 1:
+            raise ValueError(f"An index holds vectors of one length, not of {sorted(lengths)}")
+        dimension, size = next(iter(lengths.items()), (1, 0))
 
         sample = rows.orderBy(F.xxhash64("vec_id"), "embedding").limit(fit_sample).toArrow()
         points = to_matrix(sample["embedding"]) if size else np.zeros((1, dimension))
@@ -257,17 +260,36 @@ def nearest_neighbours(
 ) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and exact distance (``score``) of the neighbours.
 
-    Builds a :class:`NeighbourIndex` with ``options``, calibrates it to ``recall`` and searches it.
+    Each vector length is a space of its own, in which the queries of that length are answered: a
+    :class:`NeighbourIndex` is built with ``options``, calibrated to ``recall`` and searched.
     Both tables have ``vec_id`` and ``embedding``, and the index's rules for odd rows hold for both.
     A query never finds the vector with its own id, and ties go to the smaller id. If there are
-    fewer than ``k`` other vectors, all are returned; an empty table gives no rows.
+    fewer than ``k`` other vectors of its length, all are returned; an empty table gives no rows.
     """
     if k < 1 or not 0 < recall <= 1:
         raise ValueError("k must be at least 1, and recall must lie in (0, 1]")
-    index = NeighbourIndex.build(vectors, **options)
-    asked = queries.count()
-    effort = min(index.calibrate(queries, k, recall), key=lambda each: index.cost(each, asked))
-    return index.first_tables(effort.tables).search(queries, k, effort.probes)
+    tables = [_usable_rows(vectors), _usable_rows(queries)]
+    stored, asked = map(_lengths, tables)
+    found = []
+    with Workspace() as workspace:
+        if len(stored | asked) > 1:
+            # An id with vectors of several lengths must not be ranked in several spaces.
+            tables = [workspace.save(_one_per_id(rows), "vectors") for rows in tables]
+            stored, asked = map(_lengths, tables)
+        for length in sorted(stored.keys() & asked.keys()):
+            members, visitors = (rows.where(F.size("embedding") == length) for rows in tables)
+            index = NeighbourIndex.build(members, **options)
+            efforts = index.calibrate(visitors, k, recall)
+            effort = min(efforts, key=partial(index.cost, queries=asked[length]))
+            found.append(index.first_tables(effort.tables).search(visitors, k, effort.probes))
+    if not found:
+        return vectors.sparkSession.createDataFrame([], _NEIGHBOURS)
+    return reduce(DataFrame.unionByName, found)
+
+
+def _lengths(rows: DataFrame) -> dict[int, int]:
+    """How many vectors there are of each length."""
+    return dict(rows.groupBy(F.size("embedding")).count().collect())
 
 
 def _usable_rows(vectors: DataFrame) -> DataFrame:

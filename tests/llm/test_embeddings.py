@@ -168,6 +168,21 @@ def test_odd_vectors_are_no_neighbours_and_ties_go_to_the_smaller_id(spark):
     assert_same_rows(found, [(0, 1, 9, 0.0), (0, 2, 4, 2.0), (0, 3, 5, 2.0)])
 
 
+def test_queries_of_every_length_find_the_neighbours_of_their_length(spark):
+    rows = [(i, [1.0, float(i * i)], 0) for i in range(4)]
+    rows += [(10, [1.0, 0.0, 0.0], 0), (11, [1.0, 0.0, 3.0], 0), (12, [1.0, 2.0, 0.0], 0)]
+    rows += [(10, [9.0, 9.0], 0), (20, [1.0], 0)]
+    vectors = frame(spark, rows, SCHEMA)
+    found = nearest_neighbours(vectors, vectors.where("vec_id % 10 = 0"), k=2)
+    assert_same_rows(found, [(0, 1, 1, 1.0), (0, 2, 2, 4.0), (10, 1, 12, 2.0), (10, 2, 11, 3.0)])
+
+
+def test_a_single_index_refuses_mixed_lengths(spark):
+    vectors = frame(spark, [(0, [1.0], 0), (1, [2.0], 0), (2, [1.0, 2.0], 0)], SCHEMA)
+    with pytest.raises(ValueError, match="one length"):
+        NeighbourIndex.build(vectors)
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0], 1)]])
 def test_tables_without_a_pair(spark, rows):
     vectors = frame(spark, rows, SCHEMA)
