@@ -1,30 +1,29 @@
 """Shuffling very many records of a few bytes each between numbered groups of rows.
 
-A shuffled row costs about 40 bytes besides its content, so records travel together, in one
-compressed parcel per sender and receiver. A sender holds a bounded number of records, so with
-millions of receivers its parcels would shrink to single ones. Senders and receivers are then
-grouped into districts, and records change parcels at the relay between their two districts. With
-districts of ``sqrt(n)`` groups, no task sends more than about ``sqrt(n)`` parcels, and a relay
-holds about as many records as a sender.
+A shuffled row costs about 40 bytes besides its content, so records travel together, in one parcel
+per sender and receiver: a row of typed array columns, which Spark groups, moves and compresses.
+
+A sender holds a bounded number of records, so with millions of receivers its parcels would shrink
+to single ones. Senders and receivers are then grouped into districts, and records change parcels at
+the relay between their two districts. With districts of ``sqrt(n)`` groups, no task sends more than
+about ``sqrt(n)`` parcels, and a relay holds about as many records as a sender.
 """
 
-import io
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import zstandard
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from pantrylens.llm.arrays import run_bounds
+from pantrylens.llm.arrays import list_array, run_bounds
 from pantrylens.operators.relational import spread
 from pantrylens.session import shuffle_partitions
 
-PARCELS = "sender int, receiver int, records binary"
+_SQL_TYPES = {"?": "boolean", "<i2": "short", "<i4": "int", "<i8": "long"}
 
 # Up to this many receivers, small parcels cost less than the second shuffle that a relay takes.
 DIRECT_RECEIVERS = 1 << 14
@@ -47,17 +46,23 @@ class Route:
     types: tuple[str, ...]
     district: int = 1
 
+    @property
+    def schema(self) -> str:
+        """A parcel's ``sender`` and ``receiver``, and an array for each column of its records."""
+        arrays = [f"{name} array<{_SQL_TYPES[_signed(kind)]}>" for name, kind in self._fields]
+        return ", ".join(["sender int", "receiver int", *arrays])
+
     def pack(self, sender: int, receivers: np.ndarray, columns: Sequence[np.ndarray]) -> pa.Table:
-        """In a sender's task: its records as rows of :data:`PARCELS`."""
+        """In a sender's task: its records as rows of :attr:`schema`."""
         districts, places = np.divmod(receivers.astype(np.int64), self.district)
-        return self._compress(sender, districts, columns, places)
+        return self._collect(sender, districts, columns, places)
 
     def deliver(self, parcels: DataFrame) -> GroupedData:
         """The packed records of all senders, grouped by their ``receiver``."""
         if self.district > 1:
             origins = parcels.withColumn("origin", F.expr(f"sender DIV {self.district:d}"))
             relays = spread(origins, "origin", "receiver").groupBy("origin", "receiver")
-            parcels = relays.applyInArrow(lambda arrived: self.relay(arrived), PARCELS)
+            parcels = relays.applyInArrow(lambda arrived: self.relay(arrived), self.schema)
         return group_by_number(parcels, "receiver")
 
     def relay(self, parcels: pa.Table) -> pa.Table:
@@ -65,7 +70,7 @@ class Route:
         senders, columns, places = self._expand(parcels)
         origins, sender_places = np.divmod(senders, self.district)
         receivers = parcels["receiver"][0].as_py() * self.district + places
-        return self._compress(int(origins[0]), receivers, columns, sender_places)
+        return self._collect(int(origins[0]), receivers, columns, sender_places)
 
     def unpack(self, parcels: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
         """In a receiver's task: the sender of each delivered record, and the records' columns."""
@@ -73,39 +78,35 @@ class Route:
         return origins * self.district + places, columns
 
     @property
-    def _record(self) -> np.dtype:
+    def _fields(self) -> list[tuple[str, str]]:
         """A parcel names one end by its district only, so records add that end's place in it."""
         fields = [(f"column{at}", kind) for at, kind in enumerate(self.types)]
-        return np.dtype(fields + [("place", "<u2")] * (self.district > 1))
+        return fields + [("place", "<u2")] * (self.district > 1)
 
-    def _compress(
+    def _collect(
         self, sender: int, receivers: np.ndarray, columns: Sequence[np.ndarray], places: np.ndarray
     ) -> pa.Table:
-        """All first bytes of a column are stored together, then all second bytes, and so on."""
+        """One parcel for each different receiver."""
         order = np.argsort(receivers, kind="stable")
-        records = np.empty(len(order), self._record)
-        for name, column in zip(records.dtype.names, [*columns, places]):
-            records[name] = column[order]
-        cells = records.view(np.uint8).reshape(-1, records.itemsize)
-        bounds, compress = run_bounds(receivers[order]), zstandard.ZstdCompressor(level=1).compress
-        parcels = [compress(cells[first:last].T.tobytes()) for first, last in pairwise(bounds)]
-        return pa.table(
-            {
-                "sender": np.full(len(parcels), sender, np.int32),
-                "receiver": receivers[order[bounds[:-1]]].astype(np.int32),
-                "records": pa.array(parcels, pa.binary()),
-            }
-        )
+        bounds = run_bounds(receivers[order])
+        parcels = {
+            "sender": np.full(len(bounds) - 1, sender, np.int32),
+            "receiver": receivers[order[bounds[:-1]]].astype(np.int32),
+        }
+        for (name, kind), column in zip(self._fields, [*columns, places]):
+            parcels[name] = list_array(column[order].astype(kind).view(_signed(kind)), bounds)
+        return pa.table(parcels)
 
     def _expand(self, parcels: pa.Table) -> tuple[np.ndarray, list[np.ndarray], np.ndarray | int]:
         """For all records: the sender that their parcel names, their columns, and their places."""
-        record, decompress = self._record, zstandard.ZstdDecompressor().decompress
-        content, counts = io.BytesIO(), np.zeros(len(parcels), np.int64)
-        for number, parcel in enumerate(parcels["records"].to_pylist()):
-            planes = np.frombuffer(decompress(parcel), np.uint8).reshape(record.itemsize, -1)
-            content.write(planes.T.tobytes())
-            counts[number] = planes.shape[1]
-        records = np.frombuffer(content.getbuffer(), record)
-        columns = [np.ascontiguousarray(records[name]) for name in record.names[: len(self.types)]]
-        places = records["place"].astype(np.int32) if self.district > 1 else 0
+        columns = [
+            pc.list_flatten(parcels[name]).to_numpy().view(kind) for name, kind in self._fields
+        ]
+        places = columns.pop().astype(np.int32) if self.district > 1 else 0
+        counts = pc.list_value_length(parcels["column0"]).to_numpy()
         return np.repeat(parcels["sender"].to_numpy(), counts), columns, places
+
+
+def _signed(kind: str) -> str:
+    """Spark has no unsigned integers, so their bits travel as signed ones."""
+    return kind.replace("u", "i")

@@ -34,7 +34,7 @@ from pantrylens.llm.arrays import (
     sum_rows,
 )
 from pantrylens.llm.frames import ROW_BYTES, other_columns
-from pantrylens.llm.parcels import DIRECT_RECEIVERS, PARCELS, Route, district_size, group_by_number
+from pantrylens.llm.parcels import DIRECT_RECEIVERS, Route, district_size, group_by_number
 from pantrylens.llm.words import Words, window_hashes
 from pantrylens.operators.relational import total
 from pantrylens.session import ship_package, shuffle_partitions
@@ -117,17 +117,19 @@ def _clean(
         # All three readers ask for the same exchange, so Spark shuffles the texts once.
         return group_by_number(rows.toDF(*rows.columns), "chunk")
 
-    def in_buckets(delivered: GroupedData, step: Callable) -> DataFrame:
-        return delivered.applyInArrow(lambda parcels: step(parcels), PARCELS)
+    def in_buckets(delivered: GroupedData, step: Callable, schema: str) -> DataFrame:
+        return delivered.applyInArrow(lambda parcels: step(parcels), schema)
 
     def in_chunks(delivered: GroupedData, step: Callable, schema: StructType | str) -> DataFrame:
         joined = chunks().cogroup(delivered)
         return joined.applyInArrow(lambda texts, parcels: step(texts, parcels), schema)
 
-    probes = chunks().applyInArrow(lambda texts: search.list_probes(texts), PARCELS)
-    hits = in_buckets(search.probes.deliver(probes), search.probe_index)
-    extensions = in_chunks(search.hits.deliver(hits), search.extend, PARCELS)
-    repeats = in_buckets(search.extensions.deliver(extensions), search.match_extensions)
+    probes = chunks().applyInArrow(lambda texts: search.list_probes(texts), search.probes.schema)
+    hits = in_buckets(search.probes.deliver(probes), search.probe_index, search.hits.schema)
+    extensions = in_chunks(search.hits.deliver(hits), search.extend, search.extensions.schema)
+    repeats = in_buckets(
+        search.extensions.deliver(extensions), search.match_extensions, search.repeats.schema
+    )
     schema = StructType([rows.schema["rest"], *StructType.fromDDL(_ADDED)])
     return in_chunks(search.repeats.deliver(repeats), search.cut, schema)
 

@@ -35,6 +35,14 @@ def test_every_record_arrives_with_its_sender(district):
     assert sorted(arrived) == sorted(sent)
 
 
+def test_records_travel_as_typed_arrays_keyed_by_their_receiver():
+    columns = [np.array([7, 8, (1 << 64) - 1], np.uint64), np.array([True, False, False])]
+    parcels = Route(TYPES).pack(3, np.array([5, 2, 5]), columns)
+    assert parcels.schema.types[2:] == [pa.list_(pa.int64()), pa.list_(pa.bool_())]
+    rows = [tuple(row.values()) for row in parcels.to_pylist()]
+    assert rows == [(3, 2, [8], [False]), (3, 5, [7, -1], [True, False])]
+
+
 def test_parcels_stay_full_among_millions_of_receivers():
     n_receivers, n_records, random = 6_500_000, 700_000, np.random.default_rng(1)
     route = Route(("<u4",), district_size(n_receivers))
