@@ -66,13 +66,15 @@ def with_computed(
     return df.select(*other_columns(df, names), added)
 
 
-def join_by_size(df: DataFrame, narrow: DataFrame, how: str = "inner") -> DataFrame:
-    """Join wide rows to a table of ids, or ids and a number, on that table's first column.
+def join_by_size(
+    df: DataFrame, narrow: DataFrame, how: str = "inner", numbers: int = 1
+) -> DataFrame:
+    """Join wide rows to a table of ids with up to ``numbers`` numbers each, on its first column.
 
     ``narrow`` is counted first, so it should be stored. If it is small, ``df`` is not shuffled.
     """
     key, *added = narrow.columns
-    strategy = "broadcast" if narrow.count() <= BROADCAST_IDS else "merge"
+    strategy = "broadcast" if narrow.count() * numbers <= BROADCAST_IDS else "merge"
     return df.join(narrow.hint(strategy), key, how).select(*map(named, df.columns), *added)
 
 

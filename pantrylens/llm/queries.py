@@ -1,7 +1,7 @@
 """Each operator over its whole table, with the settings that are used in production.
 
-``source`` is a folder that holds ``documents``, ``labels``, ``embeddings`` and ``pages``, each as a
-Parquet file or folder ``<table>.parquet``.
+``source`` is a folder that holds ``documents``, ``labels``, ``benchmark``, ``embeddings`` and
+``pages``, each as a Parquet file or folder ``<table>.parquet``.
 """
 
 from os import fspath
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pantrylens.llm.embedding_duplicates import group_similar_embeddings
 from pantrylens.llm.frames import join_by_size
 from pantrylens.llm.html_extraction import extract_main_text, train_block_labeller
+from pantrylens.llm.importance import HashedNgrams, fit_importance, rank_by_importance
 from pantrylens.llm.language import identify_languages, train_language_model
 from pantrylens.llm.mixing import plan_mixture
 from pantrylens.llm.near_duplicates import group_near_duplicates
@@ -21,7 +22,8 @@ from pantrylens.llm.quality import score_quality, train_quality_model
 from pantrylens.llm.substrings import remove_repeated_passages
 from pantrylens.llm.token_files import read_token_files, write_token_files
 from pantrylens.llm.tokens import Vocabulary
-from pantrylens.llm.words import SPACE
+from pantrylens.llm.url_filter import ALLOW, BLOCK, apply_rules, judge_urls, train_url_model
+from pantrylens.llm.words import single_spaced
 from pantrylens.sources.scratch import scratch_folder
 from pantrylens.sources.tables import Folder
 
@@ -33,6 +35,8 @@ MIXTURE = {"weights": (5, 2, 1), "scale": 1.5, "max_epochs": 2}
 
 QUALITY_CUTOFF = 0.3
 
+URL_RULES = {"net/": BLOCK, "example.net/en/": ALLOW, "example.com/de/": BLOCK, "org/fr/": ALLOW}
+
 # What repeated_passage_digests returns, for DuckDB.
 REPEATED_PASSAGE_DIGESTS_SQL = r"""
 WITH split AS (
@@ -59,6 +63,51 @@ SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_remo
 FROM split LEFT JOIN kept USING (doc_id)
 """
 
+# What benchmark_like_sample returns, for DuckDB. It has no CRC-32, so that is spelled out by bytes.
+BENCHMARK_LIKE_SAMPLE_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, false AS wanted, text FROM documents
+    UNION ALL SELECT NULL, true, text FROM benchmark
+), features AS (
+    SELECT doc_id, wanted, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')) AS word
+    FROM texts
+), spelled AS (
+    SELECT word, [if(step % 8 = 0, ('0x' || hex(word)[step // 4 + 1 : step // 4 + 2])::BIGINT, 0)
+        FOR step IN range(8 * strlen(word))] AS steps
+    FROM (SELECT DISTINCT word FROM features)
+), hashed AS (
+    SELECT word, xor(list_reduce(steps,
+        lambda crc, byte: xor(xor(crc, byte) >> 1, (xor(crc, byte) & 1) * 3988292384),
+        4294967295), 4294967295) % 10000 AS bucket
+    FROM spelled
+), counts AS (
+    SELECT bucket, count_if(NOT wanted)::DOUBLE AS s, count_if(wanted)::DOUBLE AS t
+    FROM features JOIN hashed USING (word)
+    GROUP BY bucket
+), gains AS (
+    SELECT bucket, floor(1000 * ln(
+        (t + 1) * (sum(s) OVER () + 10000) / ((s + 1) * (sum(t) OVER () + 10000)))) AS gain
+    FROM counts
+), weighed AS (
+    SELECT doc_id, count(gain) AS n_features,
+        coalesce(floor(sum(gain) / count(gain)), 0)::BIGINT AS weight,
+        (('0x' || sha256('2024:' || doc_id)[:8])::BIGINT + 0.5::DOUBLE) / 4294967296 AS uniform
+    FROM documents
+    LEFT JOIN (features JOIN hashed USING (word) JOIN gains USING (bucket)) USING (doc_id)
+    GROUP BY doc_id
+), scored AS (
+    SELECT doc_id, n_features, weight, weight + floor(-1000 * ln(-ln(uniform)))::BIGINT AS score
+    FROM weighed
+), placed AS (
+    SELECT *, row_number() OVER (ORDER BY n_features >= 20 DESC, score DESC, doc_id) AS place,
+        10 * count_if(n_features >= 20) OVER () // 100 AS drawn
+    FROM scored
+)
+SELECT doc_id, n_features, weight, score, if(place <= drawn, place, NULL) AS rank FROM placed
+"""
+
 
 def read_corpus_table(spark: SparkSession, source: Folder, table: str) -> DataFrame:
     """One of the corpus tables."""
@@ -94,9 +143,8 @@ def near_duplicate_documents(spark: SparkSession, source: Folder) -> DataFrame:
 def repeated_passage_digests(spark: SparkSession, source: Folder) -> DataFrame:
     """How many words each document loses to earlier ones, and a digest of the words it keeps."""
     cleaned = remove_repeated_passages(read_corpus_table(spark, source, "documents"), window=13)
-    # Single spaces are already right, and skipping them saves most of the replacing.
-    kept = F.trim(F.regexp_replace("text", rf"{SPACE}{{2,}}|[\x09-\x0D]", " "))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+    digest = F.sha2(single_spaced("text"), 256)
+    return cleaned.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
 def document_languages(spark: SparkSession, source: Folder) -> DataFrame:
@@ -137,5 +185,19 @@ def quality_scores(spark: SparkSession, source: Folder) -> DataFrame:
     )
 
 
+def benchmark_like_sample(spark: SparkSession, source: Folder) -> DataFrame:
+    """Every document's likeness to the benchmark, and the ranks of the tenth that is drawn by it."""
+    docs, target = (read_corpus_table(spark, source, name) for name in ("documents", "benchmark"))
+    model = fit_importance(docs, target, HashedNgrams(longest=1, buckets=10_000))
+    return rank_by_importance(docs, model, percent=10, min_words=20, seed=2024)
+
+
+def url_verdicts(spark: SparkSession, source: Folder) -> DataFrame:
+    """Every page's verdict by the rules, or else by trees that learn from the URLs they decide."""
+    pages = read_corpus_table(spark, source, "pages").select("page_id", "url")
+    examples = apply_rules(pages, URL_RULES).withColumn("blocked", F.col("verdict") == BLOCK)
+    return judge_urls(pages, URL_RULES, train_url_model(examples)).drop("url")
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds

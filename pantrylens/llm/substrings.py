@@ -35,7 +35,7 @@ from pantrylens.llm.arrays import (
 )
 from pantrylens.llm.frames import ROW_BYTES, other_columns
 from pantrylens.llm.parcels import DIRECT_RECEIVERS, Route, district_size, group_by_number
-from pantrylens.llm.words import Words, window_hashes
+from pantrylens.llm.words import Words, window_hashes, without_spans
 from pantrylens.operators.relational import total
 from pantrylens.session import ship_package, shuffle_partitions
 from pantrylens.sources.scratch import materialize
@@ -229,15 +229,11 @@ class _Search:
         ends = begins + lengths
         span_bounds = bounds_of(np.bincount(row, minlength=len(rows)))
 
-        texts = chunk.texts.cast(pa.large_binary()).to_pylist()
-        for touched in np.unique(row):
-            own = slice(*span_bounds[touched : touched + 2])
-            texts[touched] = _without_spans(texts[touched], begins[own], ends[own])
         spans = pa.StructArray.from_arrays([begins, ends], ["start", "end"])
         return pa.table(
             {
                 "rest": chunk.rows["rest"],
-                "text": pa.array(texts, pa.binary()).view(pa.string()),
+                "text": without_spans(chunk.texts, begins, ends, span_bounds),
                 "n_words": np.diff(chunk.bounds),
                 "n_removed": sum_rows(lengths, span_bounds),
                 "spans": list_array(spans, span_bounds),
@@ -264,13 +260,3 @@ def _covered(starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
     reach = np.zeros(length, np.int64)
     np.maximum.at(reach, starts, ends)
     return np.maximum.accumulate(reach) > np.arange(length)
-
-
-def _without_spans(text: bytes, begins: np.ndarray, ends: np.ndarray) -> bytes:
-    """Drop each span with the white space after it, or before it if it ends the text."""
-    codes = np.frombuffer(b" " + text, np.uint8)
-    blank = (codes == 0x20) | ((codes >= 0x09) & (codes <= 0x0D))
-    starts = np.append(np.flatnonzero(blank[:-1] & ~blank[1:]), len(text))
-    parts = zip([0, *starts[ends]], [*starts[begins], len(text)])
-    kept = b"".join(text[first:last] for first, last in parts)
-    return kept.rstrip() if ends[-1] == len(starts) - 1 else kept

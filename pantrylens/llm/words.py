@@ -11,6 +11,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from pantrylens.llm.arrays import GOLDEN, bounds_of, owners
 
@@ -50,6 +52,32 @@ class Words:
         return self.distinct_hashes()[self.codes]
 
 
+def single_spaced(text: Column | str) -> Column:
+    """The words of a text joined by one space; empty if it is null."""
+    # Single spaces are already right, and skipping them saves most of the replacing.
+    spaced = F.regexp_replace(F.coalesce(text, F.lit("")), rf"{SPACE}{{2,}}|[\x09-\x0D]", " ")
+    return F.trim(spaced)
+
+
+def without_spans(
+    texts: pa.Array, begins: np.ndarray, ends: np.ndarray, bounds: np.ndarray
+) -> pa.Array:
+    """The texts without spans of words. ``bounds`` says which of the ascending spans are whose.
+
+    A span goes with the white space after it, or before it if it ends the text.
+    """
+    contents = texts.cast(pa.large_binary()).to_pylist()
+    for row in np.flatnonzero(np.diff(bounds)):
+        text, own = contents[row], slice(*bounds[row : row + 2])
+        codes = np.frombuffer(b" " + text, np.uint8)
+        blank = (codes == 0x20) | ((codes >= 0x09) & (codes <= 0x0D))
+        starts = np.append(np.flatnonzero(blank[:-1] & ~blank[1:]), len(text))
+        parts = zip([0, *starts[ends[own]]], [*starts[begins[own]], len(text)])
+        kept = b"".join(text[first:last] for first, last in parts)
+        contents[row] = kept.rstrip() if ends[own][-1] == len(starts) - 1 else kept
+    return pa.array(contents, pa.binary()).view(pa.string())
+
+
 def window_hashes(hashes: np.ndarray, width: int, base: np.uint64 = GOLDEN) -> np.ndarray:
     """For each position, a polynomial hash of the ``width`` values from there, padded with 0."""
     combined = hashes.copy()

@@ -90,3 +90,20 @@ def components(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> Mappin
         low, high = sorted([root(one), root(other)])
         parent[high] = low
     return {node: root(node) for node in parent}
+
+
+def runs_at_every_lag(words: list[str], min_words: int = 24, min_repeats: int = 3) -> list[tuple]:
+    """Start, length and smallest period of all periodic runs, by start and then period."""
+    codes, periods = np.unique(np.array(words, object), return_inverse=True)[1], {}
+    for lag in range(1, len(words) // min_repeats + 1):
+        equal = np.concatenate([[False], codes[:-lag] == codes[lag:], [False]])
+        stretches = np.flatnonzero(equal[1:] != equal[:-1]).reshape(-1, 2) + [0, lag]
+        long_enough = stretches[:, 1] - stretches[:, 0] >= max(min_words, min_repeats * lag)
+        for start, end in stretches[long_enough].tolist():
+            periods.setdefault((start, end - start), lag)
+    return sorted([(*place, lag) for place, lag in periods.items()], key=lambda run: run[::2])
+
+
+def kept_after_runs(words: list[str], runs: list[tuple]) -> list[str]:
+    dropped = {start + at for start, length, period in runs for at in range(period, length)}
+    return [word for at, word in enumerate(words) if at not in dropped]
