@@ -4,6 +4,10 @@ After Lui, Lau and Baldwin, "Automatic Detection and Language Identification of
 Documents" (2014). Each word is drawn from one language, with a likelihood given by its character
 n-grams. Expectation-maximisation estimates the document's proportions, and a language joins the
 document's set only if it raises the likelihood by more than a penalty.
+
+Every language gives the same small probability to an n-gram that it has never used. Only ratios
+between languages matter, so the model holds just the lifts above that, and any number of languages
+can be learned. Words whose letters are too unlikely in all languages belong to none.
 """
 
 from collections import defaultdict
@@ -18,74 +22,111 @@ from pyspark.sql import functions as F
 
 from pantrylens.llm.arrays import bounds_of, list_array, ranges, sum_rows
 from pantrylens.llm.frames import SLICE_BYTES, slices, with_computed
-from pantrylens.llm.words import Words, character_ngrams
-from pantrylens.session import ship_package
-from pantrylens.sources.scratch import Workspace
+from pantrylens.llm.words import Words, character_ngrams, framed_characters
+from pantrylens.llm.workers import map_batches
 
 UNDETERMINED = "und"
 
 ORDERS = (1, 2, 3, 4)
 HASH_BITS = 18
 
-# The model takes 1 MB per language and is broadcast. Training fails on more languages than this.
-MAX_LANGUAGES = 256
-
 # The part of each language's n-gram distribution that is borrowed from the mean of all languages.
 BORROWED = 0.01
 
 # The least likelihood of a word against its best language, so that no single word decides.
 LEAST_LIKELIHOOD = 1e-4
 
+# A letter is foreign unless it makes up this much of the letters of some language.
+LEAST_LETTER_SHARE = 1e-5
+
 # A document's fit ends when no proportion moves by more than this.
 TOLERANCE = 1e-3
 
+# Bucket 0 stands for no n-gram.
+_BUCKETS = (1 << HASH_BITS) + 1
+
+# A task that has counted this many languages, at 2 MB each, sends its counts and starts again.
+_LANGUAGES_AT_ONCE = 16
+
 _RESULTS = "lang_pred string, score double, languages array<struct<lang: string, share: double>>"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Log probabilities, one row per n-gram bucket and one column per language."""
+    """The ``lifts`` in log probability that some ``speakers`` give to each n-gram bucket.
+
+    Those of bucket ``b`` lie between ``bounds[b]`` and ``bounds[b + 1]``. A language takes 8 bytes
+    for each bucket that it has used, so 2 MB at most however large the corpus is. ``alphabet``
+    holds the code points of the letters that are not foreign.
+    """
 
     languages: tuple[str, ...]
-    log_probabilities: np.ndarray
+    bounds: np.ndarray
+    speakers: np.ndarray
+    lifts: np.ndarray
+    alphabet: np.ndarray
 
-    def word_likelihoods(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Per language, the relative likelihood of each word with a letter; and their bounds."""
+    def word_likelihoods(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per language, the relative likelihood of each familiar word; and each text's bounds.
+
+        A word is familiar if it has letters, and at least half of them are not foreign. The third
+        result is the part of each text's words with a letter that is familiar.
+        """
         words = Words.of(texts)
-        buckets, bounds, has_letter = _ngrams(words)
-        per_character = sum(self.log_probabilities.take(order, axis=0) for order in buckets)
+        letters, has_letter = _letters(words)
+        points, bounds = framed_characters(letters)
+        votes = np.where(np.isin(points, self.alphabet, kind="table"), 1, -1) * (points != 0x20)
+        familiar = (has_letter & (sum_rows(votes, bounds) >= 0))[words.codes]
+
         # Every order describes the same characters, so their evidence is averaged.
-        scores = sum_rows(per_character, bounds).T / len(ORDERS)
+        buckets, _ = character_ngrams(letters, ORDERS, HASH_BITS)
+        scores = sum_rows(self._summed_lifts(buckets), bounds).T / len(ORDERS)
         likelihoods = np.exp(scores - scores.max(axis=0)) + np.float32(LEAST_LIKELIHOOD)
-        counted = has_letter[words.codes]
-        return likelihoods.take(words.codes[counted], axis=1), bounds_of(counted)[words.bounds]
+        kept_bounds = bounds_of(familiar)[words.bounds]
+        lettered = np.diff(bounds_of(has_letter[words.codes])[words.bounds])
+        coverage = np.diff(kept_bounds) / np.maximum(lettered, 1)
+        return likelihoods.take(words.codes[familiar], axis=1), kept_bounds, coverage
+
+    def _summed_lifts(self, buckets: list[np.ndarray]) -> np.ndarray:
+        """By character and language. Only the buckets that occur are spelled out as a matrix."""
+        occurs = np.zeros(_BUCKETS, bool)
+        for order in buckets:
+            occurs[order] = True
+        used, row = np.flatnonzero(occurs), np.cumsum(occurs) - 1
+        sizes = self.bounds[used + 1] - self.bounds[used]
+        entries = ranges(self.bounds[used], sizes)
+        matrix = np.zeros((len(used), len(self.languages)), np.float32)
+        matrix[np.repeat(np.arange(len(used)), sizes), self.speakers[entries]] = self.lifts[entries]
+        return sum(matrix.take(row.take(order), axis=0) for order in buckets)
 
 
 def train_language_model(docs: DataFrame) -> LanguageModel:
-    """Count the n-grams of every ``text`` under its ``lang``.
+    """Count the n-grams and letters of every whole ``text`` under its ``lang``.
 
-    Rows with a null in either, or without a letter, teach nothing; repeated rows count again.
+    Rows with a null in either, or without a letter, teach nothing; repeated rows count again. An
+    empty table gives a model that knows no language.
     """
-    ship_package(docs.sparkSession)
     labelled = docs.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
-    partial = labelled.mapInArrow(_count_ngrams, "lang string, bucket long, count double")
-    with Workspace() as workspace:
-        totals = partial.groupBy("lang", "bucket").agg(F.sum("count").alias("count"))
-        totals = workspace.save(totals, "ngrams")
-        found = totals.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect()
-        if len(found) > MAX_LANGUAGES:
-            raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
-        table = totals.toArrow()
-
-    languages = tuple(sorted(row.lang for row in found))
-    column = pc.index_in(table["lang"], value_set=pa.array(languages, table["lang"].type))
-    shares = np.zeros(((1 << HASH_BITS) + 1, len(languages)))
-    shares[table["bucket"].to_numpy(), column.to_numpy()] = table["count"].to_numpy()
-    shares /= shares.sum(axis=0)
-    common = shares.sum(axis=1, keepdims=True) / max(len(languages), 1) + 1 / len(shares)
-    log_probabilities = np.log((1 - BORROWED) * shares + BORROWED * common / 2).astype(np.float32)
-    log_probabilities[0] = 0.0
-    return LanguageModel(languages, log_probabilities)
+    partial = map_batches(labelled, _count_features, "lang string, feature int, count double")
+    totals = partial.groupBy("lang", "feature").agg(F.sum("count").alias("count"))
+    listed = F.sort_array(F.collect_list(F.struct("feature", "count"))).alias("listed")
+    table = totals.groupBy("lang").agg(listed).select("lang", "listed.feature", "listed.count")
+    table = table.toArrow().sort_by("lang")
+
+    languages = tuple(table["lang"].to_pylist())
+    features, counts = (pc.list_flatten(table[name]).to_numpy() for name in ("feature", "count"))
+    sizes = pc.list_value_length(table["feature"]).to_numpy()
+    speakers, is_letter = np.repeat(np.arange(len(languages), dtype=np.int32), sizes), features < 0
+    kind = 2 * speakers + is_letter
+    shares = counts / np.bincount(kind, counts)[kind]
+    alphabet = np.unique(-features[is_letter & (shares >= LEAST_LETTER_SHARE)])
+
+    ngrams = np.argsort(features, kind="stable")[is_letter.sum() :]
+    buckets, shares = features[ngrams], shares[ngrams]
+    common = np.bincount(buckets, shares)[buckets] / max(len(languages), 1) + 1 / _BUCKETS
+    lifts = np.log1p((1 - BORROWED) * shares / (BORROWED * common / 2)).astype(np.float32)
+    bounds = np.searchsorted(buckets, np.arange(_BUCKETS + 1))
+    return LanguageModel(languages, bounds, speakers[ngrams], lifts, alphabet)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 2.0) -> DataFrame:
@@ -93,21 +134,22 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 2
 
     ``lang_pred`` is the first of them and ``score`` its share. Each further language has to raise
     the log likelihood by ``penalty`` times the logarithm of the number of words. Of languages that
-    tie, the first by name leads.
+    tie, the first by name leads. Words in a foreign script count for no language, so in a text of
+    nothing else all tie at a score of 0, and none is listed.
 
     A text that is null or has no letter, and any text if the model knows no language, gets ``und``,
-    score 0 and no languages. Every row is returned and judged by its text alone. Other columns are
-    carried along, except those named like the results.
+    score 0 and no languages. A very long text is read whole. Every row is returned, also a repeated
+    one, and judged by its text alone. Other columns are carried along, except those named like the
+    results. An empty table stays empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def identify(texts: pa.Array) -> list:
-        languages = shared.value.languages
-        # One more column stands for an undetermined language, whose share stays 0.
-        shares = np.zeros((len(texts), len(languages) + 1))
-        if languages:
-            shares[:, 1:] = select_mixtures(*shared.value.word_likelihoods(texts), penalty)
-        names = pa.array([UNDETERMINED, *languages])
+        names = pa.array(shared.value.languages or [UNDETERMINED])
+        shares = np.zeros((len(texts), 1))
+        if shared.value.languages:
+            likelihoods, bounds, coverage = shared.value.word_likelihoods(texts)
+            shares = select_mixtures(likelihoods, bounds, penalty) * coverage[:, None]
         order = np.argsort(-shares, axis=1, kind="stable")
         shares = np.take_along_axis(shares, order, axis=1)
         used = shares > 0
@@ -115,9 +157,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 2
             [names.take(order[used]), pa.array(shares[used])], ["lang", "share"]
         )
         mixtures = list_array(parts, bounds_of(used.sum(axis=1)))
-        return [names.take(order[:, 0]), pa.array(shares[:, 0]), mixtures]
+        leading = pc.if_else(_has_letter(texts), names.take(order[:, 0]), UNDETERMINED)
+        return [leading, pa.array(shares[:, 0]), mixtures]
 
-    size = 16 * SLICE_BYTES // max(len(model.languages), 8)
+    size = 8 * SLICE_BYTES // max(len(model.languages), 8)
     return with_computed(docs, "text", _RESULTS, identify, size)
 
 
@@ -173,29 +216,55 @@ def _fit(
     return shares, value
 
 
-def _ngrams(words: Words) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """The n-grams of each different word's lower-case letters, their bounds, and if it has any."""
+def _has_letter(texts: pa.Array) -> np.ndarray:
+    return pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
+
+
+def _letters(words: Words) -> tuple[pa.Array, np.ndarray]:
+    """Each different word's lower-case letters, with spaces for the rest; and if it has any."""
     letters = pc.replace_substring_regex(pc.utf8_lower(words.distinct), r"[^\pL\pM]+", " ")
     letters = pc.ascii_trim_whitespace(letters)
-    has_letter = pc.match_substring_regex(letters, r"\pL").to_numpy(zero_copy_only=False)
-    return *character_ngrams(letters, ORDERS, HASH_BITS), has_letter
+    return letters, _has_letter(letters)
+
+
+class _Tally:
+    """One language's counts in one task. A letter is the feature minus its code point."""
+
+    def __init__(self):
+        self._ngrams, self._letters = np.zeros(_BUCKETS), np.zeros(0x21)
+
+    def add(self, texts: pa.Array) -> None:
+        words = Words.of(texts)
+        letters, has_letter = _letters(words)
+        points, bounds = framed_characters(letters)
+        uses = np.bincount(words.codes, minlength=len(has_letter)) * has_letter
+        weights = np.repeat(uses.astype(float), np.diff(bounds))
+        for order in character_ngrams(letters, ORDERS, HASH_BITS)[0]:
+            np.add.at(self._ngrams, order, weights)
+        counted = np.bincount(points, weights, len(self._letters)).astype(float)
+        counted[: len(self._letters)] += self._letters
+        self._letters = counted
+
+    def rows(self, lang: str) -> pa.RecordBatch:
+        self._ngrams[0] = self._letters[0x20] = 0
+        ngrams, letters = np.flatnonzero(self._ngrams), np.flatnonzero(self._letters)
+        return pa.record_batch(
+            {
+                "lang": pa.repeat(pa.scalar(lang, pa.string()), len(ngrams) + len(letters)),
+                "feature": np.append(ngrams, -letters).astype(np.int32),
+                "count": np.append(self._ngrams[ngrams], self._letters[letters]),
+            }
+        )
 
 
-def _count_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = defaultdict(lambda: np.zeros((1 << HASH_BITS) + 1))
+def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    tallies = defaultdict(_Tally)
     for batch in batches:
         for lang in batch["lang"].unique():
             texts = batch["text"].filter(pc.equal(batch["lang"], lang))
-            for rows in slices(texts, 2 * SLICE_BYTES):
-                words = Words.of(texts[rows])
-                buckets, bounds, has_letter = _ngrams(words)
-                uses = np.bincount(words.codes, minlength=len(has_letter)) * has_letter
-                weights = np.repeat(uses.astype(float), np.diff(bounds))
-                for order in buckets:
-                    np.add.at(counts[lang.as_py()], order, weights)
-            if len(counts) > MAX_LANGUAGES:
-                raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
-    for lang, totals in counts.items():
-        seen = np.flatnonzero(totals[1:]) + 1
-        names = pa.repeat(pa.scalar(lang, pa.string()), len(seen))
-        yield pa.record_batch({"lang": names, "bucket": seen, "count": totals[seen]})
+            for rows in slices(texts):
+                tallies[lang.as_py()].add(texts[rows])
+            if len(tallies) > _LANGUAGES_AT_ONCE:
+                yield from (tally.rows(name) for name, tally in tallies.items())
+                tallies.clear()
+    yield from (tally.rows(name) for name, tally in tallies.items())

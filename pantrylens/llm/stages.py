@@ -1,7 +1,8 @@
 """The steps from raw documents to packed training sequences.
 
 Each takes ``(spark, docs, sf_dir)`` and works on ``docs`` alone. All but the last return the
-columns of :data:`DOCUMENT_COLUMNS` and drop any others. An empty table stays empty.
+columns of :data:`DOCUMENT_COLUMNS` and drop any others. Every stage reads a very long text whole,
+and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,10 +25,14 @@ LEAST_LANGUAGE_SHARE = 0.6
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are mostly in one language, and fill in a null ``lang``.
 
-    The languages are learned from the labelled documents. Texts that are null, have no letter or
-    no clearly leading language go, and so do all if no document is labelled. Repeated rows stay.
+    The languages are learned from the labelled documents. Texts that are null, have no letter, are
+    in a foreign script or have no clearly leading language go. A very long text is judged by all
+    its words, and repeated rows stay. It is an error if there is text but none to learn from.
     """
-    judged = identify_languages(docs.select(*DOCUMENT_COLUMNS), train_language_model(docs))
+    model = train_language_model(docs)
+    if not model.languages and not docs.where(F.col("text").rlike(r"\p{L}")).isEmpty():
+        raise ValueError("No document has both a lang and a text, so all would be rejected")
+    judged = identify_languages(docs.select(*DOCUMENT_COLUMNS), model)
     kept = judged.where(F.col("score") >= LEAST_LANGUAGE_SHARE)
     return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*DOCUMENT_COLUMNS)
 
@@ -35,7 +40,8 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near duplicates, and one row of a repeated id.
 
-    Rows without an id and texts without words are in no group and stay.
+    Rows without an id and texts without words are in no group and stay. A very long text is
+    compared by all its shingles.
     """
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
@@ -43,7 +49,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the passages that an earlier document holds. A document that loses every word goes.
 
-    Rows without an id and null or short texts stay as they are.
+    Rows without an id and null or short texts stay as they are. A very long text is searched whole.
     """
     cleaned = remove_repeated_passages(docs.select(*DOCUMENT_COLUMNS))
     return _recounted(cleaned.where("n_removed = 0 OR n_removed < n_words"))
@@ -53,13 +59,16 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Repeat, cut or leave out documents until every source has its weight.
 
     A document that is taken twice gives two rows with its id. Texts without words go, and a null
-    source is a source of its own.
+    source is a source of its own. A very long text counts with all its words.
     """
     return _recounted(mix_sources(docs.select(*DOCUMENT_COLUMNS), **MIXTURE))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of every row, repeats and null texts included, with their ids and places."""
+    """The pieces of every row, repeats and null texts included, with their ids and places.
+
+    A very long text fills as many sequences as it needs.
+    """
     return pack_documents(docs, Vocabulary.load(VOCABULARY_FILE, PACKED_END_ID))
 
 

@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pantrylens.llm.arrays import GOLDEN, bounds_of, owners
+from pantrylens.llm.arrays import GOLDEN, bounds_of, list_array, owners
 
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -87,6 +87,14 @@ def window_hashes(hashes: np.ndarray, width: int, base: np.uint64 = GOLDEN) -> n
     return combined
 
 
+def framed_characters(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of words with a space on either side of each, and each word's bounds."""
+    joined = pc.binary_join(list_array(words.cast(pa.string()), [0, len(words)]), "  ")[0]
+    framed = f" {joined.as_py()} " if len(words) else ""
+    bounds = bounds_of(pc.utf8_length(words).to_numpy() + 2)
+    return np.frombuffer(framed.encode("utf-32-le"), "<i4"), bounds
+
+
 def character_ngrams(
     words: pa.Array, orders: Sequence[int], bits: int
 ) -> tuple[list[np.ndarray], np.ndarray]:
@@ -95,10 +103,8 @@ def character_ngrams(
     Returns for each order the bucket, from 1 to ``2 ** bits``, of the n-gram that begins at each
     character, or 0 where it would run past the word; and the bounds of the words' characters.
     """
-    spellings = words.to_numpy(zero_copy_only=False)
-    framed = f" {'  '.join(spellings)} " if len(words) else ""
-    points = np.frombuffer(framed.encode("utf-32-le"), "<u4").astype(np.uint64) + 1
-    bounds = bounds_of(pc.utf8_length(words).to_numpy() + 2)
+    points, bounds = framed_characters(words)
+    points = points.astype(np.uint64) + 1
     room = bounds[1:][owners(bounds)] - np.arange(len(points))
 
     buckets, combined = [], np.zeros_like(points)

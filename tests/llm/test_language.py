@@ -1,25 +1,121 @@
 """Language sets and shares on invented languages, and accuracy on held-out documents."""
 
+import math
 import random
 import zlib
+from collections import Counter
+from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from pantrylens.llm import queries
-from pantrylens.llm.language import identify_languages, train_language_model
+from pantrylens.llm.language import identify_languages, select_mixtures, train_language_model
 from tests.llm.support import SYLLABLES, odd_texts, prose, texts_frame, with_clashing_columns
 from tests.support import assert_same_rows, frame, rows_of
 
 LABELLED = "text string, lang string"
 
 
+def ngrams_of(word: str) -> list[str]:
+    return [f" {word} "[at : at + n] for n in (1, 2, 3, 4) for at in range(len(word) + 3 - n)]
+
+
+def plain_likelihoods(examples, text: str) -> np.ndarray:
+    """By language and word, from smoothed counts of the n-grams themselves, without hashing."""
+    counts = {lang: Counter() for lang in sorted({lang for _, lang in examples})}
+    for example, lang in examples:
+        counts[lang].update(ngram for word in example.split() for ngram in ngrams_of(word))
+    totals = np.array([own.total() for own in counts.values()])
+    columns = []
+    for word in text.split():
+        shares = np.array([[own[g] for own in counts.values()] for g in ngrams_of(word)]) / totals
+        common = shares.mean(axis=1, keepdims=True) + 2.0**-18
+        scores = np.log(0.99 * shares + 0.01 * common / 2).sum(axis=0) / 4
+        columns.append(np.exp(scores - scores.max()) + 1e-4)
+    return np.array(columns).T
+
+
+def best_of_all_subsets(likelihoods: np.ndarray, penalty: float = 2.0) -> np.ndarray:
+    n_languages, n_words = likelihoods.shape
+    fits = []
+    for size in range(1, n_languages + 1):
+        for subset in combinations(range(n_languages), size):
+            shares = np.isin(range(n_languages), subset) / size
+            for _ in range(200):
+                shares = (shares[:, None] * likelihoods / (shares @ likelihoods)).mean(axis=1)
+            cost = (size - 1) * penalty * math.log(n_words + 1)
+            fits.append((np.log(shares @ likelihoods).sum() - cost, shares))
+    return max(fits, key=lambda fit: fit[0])[1]
+
+
 @pytest.fixture(scope="module")
-def model(spark):
+def examples():
     rng = random.Random(0)
-    rows = [(prose(rng, 100, lang), lang) for lang in [*SYLLABLES, *["aa"] * 8] * 5]
-    odd = [(None, "aa"), (prose(rng, 50, "bb"), None), ("12 34 !", "digits"), ("", "empty")]
-    return train_language_model(frame(spark, rows + odd, LABELLED))
+    return [(prose(rng, 100, lang), lang) for lang in [*SYLLABLES, *["aa"] * 8] * 5]
+
+
+@pytest.fixture(scope="module")
+def model(spark, examples):
+    odd = [(None, "aa"), ("sch ber", None), ("12 34 !", "digits"), ("", "empty")]
+    return train_language_model(frame(spark, examples + odd, LABELLED))
+
+
+def test_results_match_plain_counts_and_a_fit_of_every_subset(spark, examples, model):
+    rng = random.Random(4)
+    sizes = [[rng.choice([0, 1, 2, 5, 40, 150]) for _ in SYLLABLES] for _ in range(40)]
+    texts = [" ".join(map(prose, [rng] * 3, each, SYLLABLES)) for each in sizes if any(each)]
+    found = identify_languages(texts_frame(spark, enumerate(texts)), model)
+    for _, text, _, _, languages in rows_of(found):
+        plain = plain_likelihoods(examples, text)
+        assert model.word_likelihoods(pa.array([text]))[0] == pytest.approx(plain, abs=0.01)
+        best = zip(model.languages, best_of_all_subsets(plain))
+        shares = {part["lang"]: part["share"] for part in languages}
+        assert shares == pytest.approx({lang: share for lang, share in best if share}, abs=0.005)
+
+
+def test_the_chosen_set_is_the_best_subset_when_words_are_ambiguous():
+    rng, documents = np.random.default_rng(5), []
+    for _ in range(25):
+        spoken = rng.choice(5, rng.integers(5, 200), p=rng.dirichlet([0.4] * 5))
+        documents.append(np.exp(rng.normal(0, 1.5, (5, len(spoken))) + 4 * np.eye(5)[:, spoken]))
+    bounds = np.cumsum([0, *[document.shape[1] for document in documents]])
+    found = select_mixtures(np.hstack(documents).astype(np.float32), bounds, 2.0)
+    expected = np.array([best_of_all_subsets(document) for document in documents])
+    assert np.array_equal(found > 0, expected > 0) and found == pytest.approx(expected, abs=0.01)
+
+
+def test_of_languages_that_tie_the_first_by_name_leads(spark):
+    text = prose(random.Random(6), 80)
+    twins = train_language_model(frame(spark, [(text, "yy"), (text, "xx"), ("да", "cc")], LABELLED))
+    found = identify_languages(texts_frame(spark, [(1, text)]), twins).first()
+    assert (found.lang_pred, found.score, len(found.languages)) == ("xx", 1.0, 1)
+
+
+def test_words_in_a_foreign_script_count_for_no_language(spark, model):
+    texts = ["καλή μέρα 語", f"{prose(random.Random(7), 10, 'bb')} 42 {'λόγος ' * 30}"]
+    found = identify_languages(texts_frame(spark, enumerate(texts)), model).drop("text")
+    assert_same_rows(found, [(0, "aa", 0.0, []), (1, "bb", 0.25, [{"lang": "bb", "share": 0.25}])])
+
+
+def test_three_hundred_languages_fit_a_small_model(spark):
+    rng, letters = random.Random(8), "abcdefghijklmnopqrstuvwxyz"
+    names = [f"l{number:03d}" for number in range(300)]
+    syllables = {name: ["".join(rng.sample(letters, 3)) for _ in range(8)] for name in names}
+
+    def documents(words: int):
+        spoken = [
+            (" ".join("".join(rng.choices(own, k=2)) for _ in range(words)), lang)
+            for lang, own in syllables.items()
+        ]
+        return frame(spark, spoken, LABELLED)
+
+    many = train_language_model(documents(60).union(documents(60)).coalesce(2))
+    found = rows_of(identify_languages(documents(20), many)["lang", "lang_pred"])
+    assert len(found) == 300 and all(lang == predicted for lang, predicted in found)
+    assert many.lifts.nbytes + many.speakers.nbytes < 1 << 20
 
 
 def test_shares_of_mixed_documents_are_recovered(spark, model):
@@ -49,7 +145,7 @@ def test_odd_rows_are_all_returned(spark, model):
     undetermined = (1, 900, 901, 902)
     assert_same_rows(
         found["doc_id", "lang_pred", "score"],
-        [(i, "und", 0.0) if i in undetermined else (i, "aa", 1.0) for i, _ in rows],
+        [(i, "und", 0.0) if i in undetermined else (i, "aa", float(i != 2)) for i, _ in rows],
     )
 
 
