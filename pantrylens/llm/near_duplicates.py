@@ -4,12 +4,17 @@ Texts with equal shingles are merged first. The others meet in a bucket when a b
 signatures agrees. No table of candidate pairs is ever built; instead texts are sent to cells of
 bounded size, and a cell returns just enough verified links to connect its similar texts:
 
-1. Every text goes to the cell of the smallest document that it shares a bucket with. This
+1. Every text goes to the cell of the smallest document that it shares a bucket with. This usually
    connects a group of near copies, however large, at a cost in proportion to its size.
-2. Buckets that still hold several groups are cut into tiles, and all tiles that could link
-   different groups meet. So no link between the members of a bucket is lost.
+2. If that document was a stranger to them, they now form one group per tile. So in buckets that are
+   still crowded, one envoy of each group meets the others, again and again while that helps.
+3. Buckets that still hold several groups are cut into tiles, and all tiles that could link
+   different groups meet. So no link between the members of a bucket is lost. Buckets in which the
+   same group leads are merged where that is cheaper, so that texts meet once and not in every band.
 """
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,7 +24,7 @@ from pantrylens.llm.arrays import matrix_rows
 from pantrylens.llm.frames import join_by_size, named, with_computed
 from pantrylens.llm.probminhash import Shingles, band_keys
 from pantrylens.operators.graph import connected_components
-from pantrylens.operators.relational import join_hot_keys, spread, top_k_per_group
+from pantrylens.operators.relational import spread, top_k_per_group, total
 from pantrylens.sources.scratch import Workspace, materialize
 
 # The shingles of one tile. Each text counts for some more, which bounds the texts of a tile too.
@@ -47,7 +52,8 @@ def group_near_duplicates(
 
     A null or blank text links with nothing, and one shorter than a shingle only with its copies.
     The ``n_rows`` rows that share an id are one document with the links of all their texts. Rows
-    without an id take no part. Other columns are ignored.
+    without an id take no part. A very long text is compared by all its shingles. Other columns are
+    ignored, and an empty table gives no rows.
     """
     if not 0 < threshold <= 1 or min(shingle_words, bands, band_size) < 1:
         raise ValueError("threshold must lie in (0, 1], and the sizes must be at least 1")
@@ -58,9 +64,6 @@ def group_near_duplicates(
         keys = band_keys(shingles.signatures(bands * band_size), bands)
         return [pa.array(shingles.fingerprints()), np.diff(shingles.bounds), matrix_rows(keys)]
 
-    def link(cell: pa.Table) -> pa.Table:
-        return _spanning_links(cell, threshold, shingle_words)
-
     with Workspace() as workspace:
         schema = "fingerprint binary, size long, buckets array<long>"
         sketches = with_computed(texts, "text", schema, sketch).drop("text")
@@ -74,18 +77,16 @@ def group_near_duplicates(
         suspects = members.groupBy("doc_id").agg(F.max("load"), F.min("pivot"))
         suspects = workspace.save(suspects.toDF("doc_id", "load", "pivot"), "suspects")
         suspect_texts = join_by_size(texts, suspects.select("doc_id"), "semi").distinct()
-        suspect_texts = workspace.save(suspect_texts, "texts")
-
-        def verify(cells: DataFrame) -> DataFrame:
-            filled = spread(cells.join(suspect_texts, "doc_id"), "cell")
-            return filled.groupBy("cell").applyInArrow(link, "src long, dst long")
+        verifier = _Verifier(workspace.save(suspect_texts, "texts"), threshold, shingle_words)
 
-        groups = connected_components(verify(_pivot_cells(suspects, tile_shingles, workspace)))
+        followers = suspects.withColumn("group", F.col("doc_id"))
+        first_links = verifier.links(_pivot_cells(followers, tile_shingles, workspace))
+        groups, contested = _unite_crowds(members, first_links, verifier, tile_shingles, workspace)
         copies = worded.selectExpr("fingerprint", "doc_id AS src").join(
             originals.selectExpr("fingerprint", "doc_id AS dst"), "fingerprint"
         )
         links = (
-            verify(_remaining_cells(members, groups, tile_shingles, workspace))
+            verifier.links(_remaining_cells(contested, tile_shingles, workspace))
             .unionByName(groups.toDF("src", "dst"))
             .unionByName(copies.drop("fingerprint"))
         )
@@ -113,6 +114,25 @@ def drop_near_duplicates(docs: DataFrame, **options: float) -> DataFrame:
     return alone.union(top_k_per_group(rows, ["doc_id"], order).select("row.*"))
 
 
+@dataclass(frozen=True)
+class _Verifier:
+    """Sends the suspects' ``texts`` to cells and compares them there."""
+
+    texts: DataFrame
+    threshold: float
+    shingle_words: int
+
+    def links(self, cells: DataFrame) -> DataFrame:
+        """``src`` and ``dst`` for rows of ``cell``, ``doc_id`` and the ``group`` known so far."""
+        threshold, shingle_words = self.threshold, self.shingle_words
+
+        def link(cell: pa.Table) -> pa.Table:
+            return _spanning_links(cell, threshold, shingle_words)
+
+        filled = spread(cells.join(self.texts, "doc_id"), "cell")
+        return filled.groupBy("cell").applyInArrow(link, "src long, dst long")
+
+
 def _shared_buckets(originals: DataFrame, workspace: Workspace) -> DataFrame:
     """``bucket``, ``doc_id``, ``load`` and smallest id (``pivot``) of buckets with several ids."""
     members = originals.select(
@@ -129,41 +149,98 @@ def _pivot_cells(suspects: DataFrame, tile_shingles: int, workspace: Workspace)
     """Each document in one tile of its pivot's followers, and the pivot in all of those tiles."""
     followers = suspects.where("doc_id != pivot")
     pivots = workspace.save(followers.groupBy("pivot").agg(_tiles(tile_shingles)), "pivots")
-    dealt = followers.join(pivots, "pivot").select("pivot", _own_tile(), "doc_id")
-    leading = pivots.select("pivot", _every_tile("tiles").alias("tile"), F.expr("pivot AS doc_id"))
-    return dealt.unionByName(leading).selectExpr(
-        "xxhash64(pivot, tile) AS cell", "doc_id", "doc_id AS group"
+    dealt = followers.join(pivots, "pivot").select("pivot", _own_tile(), "doc_id", "group")
+    leading = pivots.select("pivot", _every_tile("tiles"), "pivot", "pivot")
+    return dealt.union(leading).selectExpr("xxhash64(pivot, tile) AS cell", "doc_id", "group")
+
+
+def _unite_crowds(
+    members: DataFrame, links: DataFrame, verifier: _Verifier, tile: int, workspace: Workspace
+) -> tuple[DataFrame, DataFrame]:
+    """The groups after the envoys' meetings, and the members of the buckets that they share.
+
+    Meetings go on while each takes a quarter off the crowds. Ending them loses no link.
+    """
+    last_crowd = float("inf")
+    while True:
+        groups = connected_components(links)
+        members, parties = _contested(members, groups, workspace)
+        crowded = parties.where(F.col("rivals") > tile)
+        (crowd,) = crowded.agg(total("load", F.col("group") != F.col("leader"))).first()
+        if not 0 < crowd <= 0.75 * last_crowd:
+            return groups, members
+        last_crowd, first = crowd, F.max_by("pivot", F.struct("rivals", "pivot"))
+        envoys = crowded.groupBy("envoy.doc_id", "group")
+        envoys = envoys.agg(F.max("envoy.load").alias("load"), first.alias("pivot"))
+        links = verifier.links(_pivot_cells(envoys, tile, workspace)).union(groups)
+
+
+def _contested(
+    members: DataFrame, groups: DataFrame, workspace: Workspace
+) -> tuple[DataFrame, DataFrame]:
+    """The members of the buckets that hold several groups, and one row for each of those groups.
+
+    A bucket's ``leader`` is its group with the most load, and ``rivals`` is the load of the others.
+    A group's ``envoy`` is its first document in the bucket, and the leader's is the ``pivot``.
+    """
+    labelled = members.select("bucket", "doc_id", "load").join(
+        groups.toDF("doc_id", "group"), "doc_id", "left"
+    )
+    labelled = workspace.save(labelled.withColumn("group", F.nvl("group", "doc_id")), "labelled")
+    parties = labelled.groupBy("bucket", "group").agg(
+        F.sum("load").alias("load"), F.min(F.struct("doc_id", "load")).alias("envoy")
     )
+    buckets = (
+        parties.groupBy("bucket")
+        .agg(F.sum("load").alias("load"), F.max(F.struct("load", "group", "envoy")).alias("most"))
+        .selectExpr(
+            "bucket",
+            "most.group AS leader",
+            "most.envoy.doc_id AS pivot",
+            "load - most.load AS rivals",
+        )
+    )
+    buckets = workspace.save(buckets.where("rivals > 0"), "contested")
+    contested = labelled.join(buckets.select("bucket", "leader"), "bucket")
+    return contested, parties.join(buckets, "bucket")
+
+
+def _venues(contested: DataFrame, tile_shingles: int, workspace: Workspace) -> DataFrame:
+    """The members by ``venue``: all buckets of a leader together, if that sends fewer shingles."""
+    contested = workspace.save(contested, "members")
+    everyone, rivals = F.sum("load"), total("load", F.col("group") != F.col("leader"))
+    sent = (everyone - rivals) * F.ceil(rivals / tile_shingles).cast("double")
+    sent += rivals * F.ceil(everyone / tile_shingles).cast("double")
+    apart = contested.groupBy("leader", "bucket").agg(sent.alias("saved")).drop("bucket")
+    together = contested.drop("bucket").distinct().groupBy("leader").agg(-sent)
+    choices = apart.union(together).groupBy("leader").agg((F.sum("saved") >= 0).alias("merged"))
+    venues = contested.join(workspace.save(choices, "choices"), "leader").selectExpr(
+        "IF(merged, xxhash64(leader), bucket) AS venue", "doc_id", "load", "group"
+    )
+    return workspace.save(venues.distinct(), "venues")
 
 
-def _remaining_cells(
-    members: DataFrame, groups: DataFrame, tile_shingles: int, workspace: Workspace
-) -> DataFrame:
-    """Cells in which every two members of a bucket meet, unless they are in one group already.
+def _remaining_cells(contested: DataFrame, tile_shingles: int, workspace: Workspace) -> DataFrame:
+    """Cells in which every two members of a venue meet, unless they are in one group already.
 
     A group that fills a tile is a side of its own, whose tiles need not meet each other. The
-    smaller groups of the bucket are pooled in the side null.
+    smaller groups of the venue are pooled in the side null.
     """
-    labelled = members.join(groups.toDF("doc_id", "group"), "doc_id", "left").selectExpr(
-        "bucket", "doc_id", "load", "coalesce(group, doc_id) AS group"
-    )
-    labelled = workspace.save(labelled, "labelled")
-    loads = labelled.groupBy("bucket", "group").agg(F.sum("load").alias("load"))
-    mixed = labelled.groupBy("bucket").agg((F.min("group") < F.max("group")).alias("mixed"))
-    loads = join_hot_keys(loads, mixed.where("mixed").drop("mixed"), ["bucket"])
+    guests = _venues(contested, tile_shingles, workspace)
+    loads = guests.groupBy("venue", "group").agg(F.sum("load").alias("load"))
     side = F.when(F.col("load") >= tile_shingles, F.col("group"))
     loads = workspace.save(loads.withColumn("side", F.struct(side.alias("group"))), "loads")
-    sides = workspace.save(loads.groupBy("bucket", "side").agg(_tiles(tile_shingles)), "sides")
+    sides = workspace.save(loads.groupBy("venue", "side").agg(_tiles(tile_shingles)), "sides")
 
     own, other = F.struct("side", "tile"), F.expr("struct(partner AS side, partner_tile AS tile)")
     return (
-        labelled.join(loads.drop("load"), ["bucket", "group"])
-        .join(sides, ["bucket", "side"])
-        .select("bucket", "side", _own_tile(), "doc_id", "group")
-        .join(sides.toDF("bucket", "partner", "partner_tiles"), "bucket")
+        guests.join(loads.drop("load"), ["venue", "group"])
+        .join(sides, ["venue", "side"])
+        .select("venue", "side", _own_tile(), "doc_id", "group")
+        .join(sides.toDF("venue", "partner", "partner_tiles"), "venue")
         .where("side != partner OR side.group IS NULL")
         .withColumn("partner_tile", _every_tile("partner_tiles"))
-        .withColumn("cell", F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)))
+        .withColumn("cell", F.xxhash64("venue", F.least(own, other), F.greatest(own, other)))
         .select("cell", "doc_id", "group")
     )
 

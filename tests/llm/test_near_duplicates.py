@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from pantrylens.llm import queries
+from pantrylens.llm import near_duplicates, queries
 from pantrylens.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from pantrylens.llm.probminhash import Shingles
 from tests.llm.support import (
@@ -95,6 +95,25 @@ def test_groups_match_all_pairs_however_they_are_tiled(spark, tile_shingles):
     assert_same_rows(groups.drop("n_rows"), brute_force(rows))
 
 
+def test_a_crowd_behind_a_stranger_costs_in_proportion_to_its_size(spark, monkeypatch):
+    links, sent = near_duplicates._Verifier.links, Counter()
+
+    def counted(verifier, cells):
+        sent[size] += cells.count()
+        return links(verifier, cells)
+
+    monkeypatch.setattr(near_duplicates._Verifier, "links", counted)
+    words = prose(random.Random(3), 200).split()
+    stranger = " ".join(f"y{at}" if at % 35 == 9 else word for at, word in enumerate(words))
+    for size in (1000, 2000):
+        crowd = [(at, " ".join([*words, f"x{at}"])) for at in range(1, size + 1)]
+        assert 0.7 < probability_jaccard(bag(stranger), bag(crowd[0][1])) < 0.8
+        docs = texts_frame(spark, [(0, stranger), *crowd])
+        groups = group_near_duplicates(docs, tile_shingles=30_000)
+        assert_same_rows(groups["doc_id", "class_id"], [(at, min(at, 1)) for at in range(size + 1)])
+    assert sent[2000] < 2.2 * sent[1000] < 5 * 1000
+
+
 def test_odd_rows_and_pairs_on_the_threshold(spark):
     rng = random.Random(2)
     odd, words = odd_texts(rng), [f"w{at}" for at in range(40)]
