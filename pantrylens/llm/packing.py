@@ -2,7 +2,8 @@
 
 Only the histogram of the pieces' lengths is collected. :mod:`pantrylens.llm.packing_plan` turns it
 into a short list of patterns, and each piece finds its sequence from its rank among the pieces of
-its length.
+its length. Some mixes of lengths cannot fill a window whole; :mod:`pantrylens.llm.packing_gaps`
+then cuts the pieces of the emptiest sequences to fill the others.
 """
 
 from collections.abc import Iterable, Iterator
@@ -13,15 +14,24 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pantrylens.llm.arrays import bounds_of, owners, to_binary
-from pantrylens.llm.frames import slices
+from pantrylens.llm.frames import join_by_size, slices
+from pantrylens.llm.packing_gaps import close_gaps
 from pantrylens.llm.packing_plan import Pattern, plan_sequences
 from pantrylens.llm.prefix_sums import with_sum_before
 from pantrylens.llm.tokens import TOKENIZER_SLICE_BYTES, Vocabulary
+from pantrylens.llm.workers import map_batches
 from pantrylens.sources.scratch import materialize
 
+_COLUMNS = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids")
+
 
 def pack_documents(
-    docs: DataFrame, vocabulary: Vocabulary, window: int = 4096, slots: int = 256, depth: int = 4
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    window: int = 4096,
+    slots: int = 256,
+    depth: int = 4,
+    max_padding: float = 0.015,
 ) -> DataFrame:
     """Give every token of every ``text`` a place in a sequence of at most ``window`` tokens.
 
@@ -29,16 +39,17 @@ def pack_documents(
     ``doc_tokens``, ``sequence_id`` (from 0), ``offset`` in the sequence (gapless from 0) and
     ``ids`` as little-endian unsigned 32-bit integers.
 
-    Only documents longer than the window are cut, into full windows and a tail. Lengths are rounded
-    up to one of ``slots`` steps for planning, which pads half a step per piece. The solver combines
-    up to ``depth`` pieces; what it leaves is packed greedily to any depth.
+    A document longer than the window is cut into full windows and a tail. Lengths are rounded up to
+    one of ``slots`` steps for planning. The solver combines up to ``depth`` pieces; what it leaves
+    is packed greedily to any depth. Further pieces are cut only to fill sequences that would pad
+    more than ``max_padding`` of the window, so that at most one still does. At 1, none is cut.
 
     A null or empty text is its end id alone. Every row is a document, also a repeated row or one
     without an id. Other columns are ignored, and an empty table gives no pieces. The result does
     not depend on how the rows are partitioned.
     """
-    if min(window, slots, depth) < 1:
-        raise ValueError("window, slots and depth must be at least 1")
+    if min(window, slots, depth) < 1 or not 0 <= max_padding <= 1:
+        raise ValueError("window, slots and depth must be at least 1, and max_padding in [0, 1]")
     slots = min(slots, window)
     pieces = _cut_pieces(docs, vocabulary, window).withColumns(
         {
@@ -49,27 +60,16 @@ def pack_documents(
     )
     # Once stored, the piece numbers are fixed, and the layout is worked out without the ids.
     pieces = materialize(pieces, "pieces")
-
-    histogram = np.zeros(slots + 1, np.int64)
-    for size, count in pieces.groupBy("slots").count().collect():
-        histogram[size] = count
-    places = _places(docs.sparkSession, plan_sequences(histogram, depth))
-
-    draw = F.xxhash64("doc_id", "start", "ids_crc32", "doc_tokens").alias("draw")
-    drawn = pieces.select("piece", "slots", "length", draw)
-    ranked = with_sum_before(drawn, ["slots"], ["draw", "piece"], F.lit(1), "rank")
-    # Neighbours in rank go to different sequences, which keeps the copies of a document apart.
-    placed = (
-        ranked.join(F.broadcast(places), "slots")
-        .where("rank >= first_rank AND rank < end_rank")
-        .withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) % repeats"))
-    )
-    in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("slots"), "rank")
-    offset = F.sum("length").over(in_sequence) - F.col("length")
-    layout = placed.select("piece", "sequence_id", offset.alias("offset"))
-    return pieces.join(layout, "piece").select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"
+    whole, fragments = close_gaps(_planned_layout(pieces, slots, depth), window, max_padding)
+
+    cut = join_by_size(pieces.drop("length"), fragments.select("piece"), "semi")
+    cut = (
+        cut.join(fragments, "piece")
+        .withColumn("start", F.col("start") + F.col("skipped"))
+        .withColumn("ids", F.expr("substring(ids, int(4 * skipped + 1), int(4 * length))"))
+        .withColumn("ids_crc32", F.crc32("ids"))
     )
+    return pieces.join(whole, "piece").select(*_COLUMNS).union(cut.select(*_COLUMNS))
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 4096, pad_id: int = 0) -> DataFrame:
@@ -114,7 +114,28 @@ def _cut_pieces(docs: DataFrame, vocabulary: Vocabulary, window: int) -> DataFra
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     schema = "doc_id long, start long, length long, doc_tokens long, ids binary"
-    return texts.mapInArrow(cut, schema)
+    return map_batches(texts, cut, schema)
+
+
+def _planned_layout(pieces: DataFrame, slots: int, depth: int) -> DataFrame:
+    """``piece``, ``length``, ``sequence_id`` and ``offset`` by the solver's patterns."""
+    histogram = np.zeros(slots + 1, np.int64)
+    for size, count in pieces.groupBy("slots").count().collect():
+        histogram[size] = count
+    places = _places(pieces.sparkSession, plan_sequences(histogram, depth))
+
+    draw = F.xxhash64("doc_id", "start", "ids_crc32", "doc_tokens").alias("draw")
+    drawn = pieces.select("piece", "slots", "length", draw)
+    ranked = with_sum_before(drawn, ["slots"], ["draw", "piece"], F.lit(1), "rank")
+    # Neighbours in rank go to different sequences, which keeps the copies of a document apart.
+    placed = (
+        ranked.join(F.broadcast(places), "slots")
+        .where("rank >= first_rank AND rank < end_rank")
+        .withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) % repeats"))
+    )
+    in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("slots"), "rank")
+    offset = F.sum("length").over(in_sequence) - F.col("length")
+    return placed.select("piece", "length", "sequence_id", offset.alias("offset"))
 
 
 def _places(spark: SparkSession, patterns: list[Pattern]) -> DataFrame:

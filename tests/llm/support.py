@@ -2,6 +2,8 @@
 
 import random
 import re
+import zlib
+from collections import Counter
 from collections.abc import Iterable, Mapping
 
 import numpy as np
@@ -77,6 +79,17 @@ def as_bytes(ids: list[int]) -> bytes:
     return np.array(ids, "<u4").tobytes()
 
 
+def assert_each_token_once(pieces: list[tuple], doc_ids: list, lists: list[list[int]]) -> None:
+    """Packed pieces hold every id of every document once, at its place and with a true checksum."""
+    held = Counter()
+    for doc_id, start, length, checksum, doc_tokens, _, _, content in pieces:
+        ids = np.frombuffer(content, "<u4").tolist()
+        assert (len(ids), zlib.crc32(content)) == (length, checksum)
+        held.update((doc_id, doc_tokens, *token) for token in enumerate(ids, start))
+    documents = zip(doc_ids, lists)
+    assert held == Counter((i, len(ids), *at) for i, ids in documents for at in enumerate(ids))
+
+
 def components(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> Mapping[int, int]:
     """The smallest node that each node is connected to."""
     parent = {node: node for node in nodes}

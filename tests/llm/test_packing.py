@@ -13,17 +13,19 @@ from hypothesis import strategies as st
 
 from pantrylens.llm import queries
 from pantrylens.llm.packing import assemble_sequences, pack_documents
+from pantrylens.llm.packing_gaps import close_gaps
 from pantrylens.llm.packing_plan import filling_combinations, plan_sequences, solve_repeats
 from pantrylens.llm.tokens import Vocabulary
 from tests.llm.support import (
     as_bytes,
+    assert_each_token_once,
     library_ids,
     odd_texts,
     prose,
     texts_frame,
     with_clashing_columns,
 )
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, frame, rows_of
 
 HISTOGRAMS = st.lists(st.sampled_from([0, 0, 1, 2, 7, 90, 10**10]), min_size=1, max_size=20).map(
     lambda counts: np.array([0, *counts])
@@ -93,15 +95,40 @@ def test_every_token_of_odd_rows_is_placed_once(spark, vocabulary):
     rows = [(number, prose(rng, rng.randrange(60))) for number in range(400)] + odd_texts(rng)
     rows += [(number, "one common length") for number in range(500, 700)]
     docs = with_clashing_columns(texts_frame(spark, rows))
-    pieces = pack_documents(docs, vocabulary, window=100, slots=50)
-    assert_same_rows(pieces[pieces.columns[:5]], expected_pieces(rows, vocabulary, 100))
-    assert all(zlib.crc32(ids) == crc for ids, crc in rows_of(pieces["ids", "ids_crc32"]))
-    assert np.mean(sequence_lengths(pieces, 100)) > 98
+    whole = pack_documents(docs, vocabulary, window=100, slots=50, max_padding=1)
+    assert_same_rows(whole[whole.columns[:5]], expected_pieces(rows, vocabulary, 100))
+    assert np.mean(sequence_lengths(whole, 100)) > 98
 
-    again = pack_documents(docs.repartition(3), vocabulary, window=100, slots=50)
+    pieces = pack_documents(docs, vocabulary, window=100, slots=50, max_padding=0)
+    doc_ids, texts = zip(*rows)
+    assert_each_token_once(rows_of(pieces), doc_ids, library_ids(vocabulary, texts))
+    assert sum(100 - length for length in sequence_lengths(pieces, 100)) < 100
+
+    again = pack_documents(docs.repartition(3), vocabulary, window=100, slots=50, max_padding=0)
     assert_same_rows(again, rows_of(pieces))
 
 
+@pytest.mark.parametrize("documents, shortest, longest", [(300, 2100, 2600), (20_000, 5, 40)])
+def test_lengths_that_cannot_fill_a_window_whole_pad_little(
+    spark, vocabulary, documents, shortest, longest
+):
+    rng = random.Random(3)
+    sizes = [rng.randint(shortest, longest) - 1 for _ in range(documents)]
+    texts = [" ".join(rng.choices("abcdefgh", k=size)) for size in sizes]
+    pieces = pack_documents(texts_frame(spark, enumerate(texts)), vocabulary)
+    found, lengths = rows_of(pieces), sequence_lengths(pieces, 4096)
+    assert_each_token_once(found, range(documents), library_ids(vocabulary, texts))
+    assert np.mean(lengths) > 0.99 * 4096 and len(found) - documents <= len(lengths)
+
+
+def test_the_emptiest_sequences_are_poured_into_the_fullest_loose_ones(spark):
+    layout = [(0, 4, 0, 0), (1, 7, 1, 0), (2, 9, 2, 0), (3, 6, 3, 0), (4, 1, 4, 0), (5, 1, 4, 1)]
+    schema = "piece long, length long, sequence_id long, offset long"
+    whole, fragments = close_gaps(frame(spark, layout, schema), window=10, max_padding=0.1)
+    assert_same_rows(whole, [(2, 0, 0), (1, 1, 0), (3, 2, 0)])
+    assert_same_rows(fragments, [(0, 1, 7, 3, 0), (0, 2, 6, 1, 3), (4, 2, 7, 1, 0), (5, 2, 8, 1, 0)])
+
+
 @pytest.mark.parametrize("words, padded", [((2, 4), 8), ((2, 3), 16), ((15,), 16)])
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(
     spark, vocabulary, words, padded
@@ -121,6 +148,14 @@ def test_an_empty_table_has_no_pieces(spark, vocabulary):
 def test_the_query_packs_all_documents_tightly(spark, sample, vocabulary):
     docs = pq.read_table(f"{sample}/documents.parquet").to_pydict()
     pieces = queries.packed_pieces(spark, sample)
-    expected = expected_pieces(list(zip(docs["doc_id"], docs["text"])), vocabulary, 4096)
-    assert_same_rows(pieces[pieces.columns[:5]], expected)
+    found = sorted(rows_of(pieces[pieces.columns[:5]]))
+    lists, reached = dict(zip(docs["doc_id"], library_ids(vocabulary, docs["text"]))), Counter()
+    for doc_id, start, length, checksum, doc_tokens in found:
+        assert (start, doc_tokens) == (reached[doc_id], len(lists[doc_id]))
+        assert checksum == zlib.crc32(as_bytes(lists[doc_id][start : start + length]))
+        reached[doc_id] += length
+    assert reached == {doc_id: len(ids) for doc_id, ids in lists.items()}
+
+    planned = expected_pieces(list(zip(docs["doc_id"], docs["text"])), vocabulary, 4096)
+    assert len(set(planned) & set(found)) > 0.98 * len(planned)
     assert np.mean(sequence_lengths(pieces, 4096)) > 0.98 * 4096

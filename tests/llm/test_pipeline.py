@@ -13,6 +13,7 @@ from pantrylens.sources.scratch import materialize
 from tests.llm.support import (
     DOCUMENTS,
     SYLLABLES,
+    assert_each_token_once,
     edited,
     library_ids,
     odd_texts,
@@ -26,7 +27,7 @@ STAGES = dict(corpus_pipeline.STAGES)
 
 # The ids of the odd rows that each stage returns, in their order.
 ODD_SURVIVORS = {
-    "language_id": [903, 904, 904, 905, 905, None, -7],
+    "language_id": [903, 904, 904, 905, 905, None],
     "near_dedup": [900, 901, 902, 903, 904, 905, None, -7],
     "substring_dedup": [900, 901, 902, 903, 904, 904, 905, 905, None, -7],
 }
@@ -67,7 +68,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, corpus, tmp_path):
     assert max(Counter(row[0] for row in mixed).values()) == 2
     lists = library_ids(Vocabulary.load(queries.VOCABULARY_FILE, 2), [row[1] for row in mixed])
     lengths = [(row[0], len(ids)) for row, ids in zip(mixed, lists)]
-    assert_same_rows([(piece[0], piece[2]) for piece in pieces], lengths)
+    assert_same_rows([(piece[0], piece[4]) for piece in pieces if piece[1] == 0], lengths)
+    assert_each_token_once(pieces, [row[0] for row in mixed], lists)
 
     with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert_same_rows(corpus_pipeline.run(spark, str(tmp_path)), pieces)
@@ -87,6 +89,12 @@ def test_a_stage_takes_odd_rows(spark, name):
         assert_same_rows(result[["doc_id"]], [(doc_id,) for doc_id in ODD_SURVIVORS[name]])
 
 
+def test_a_corpus_without_labels_is_refused_rather_than_lost(spark):
+    docs = frame(spark, [(1, "some text", None, "s", 9), (2, "12", "aa", "s", 2)], DOCUMENTS)
+    with pytest.raises(ValueError, match="all would be rejected"):
+        STAGES["language_id"](spark, docs, "")
+
+
 def test_an_empty_corpus_passes_all_stages(spark, tmp_path):
     frame(spark, [], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     assert not rows_of(corpus_pipeline.run(spark, str(tmp_path)))
