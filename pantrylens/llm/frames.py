@@ -81,13 +81,18 @@ def join_by_size(
 def training_sample(rows: DataFrame, text: str, max_rows: int, max_bytes: int) -> pa.Table:
     """A repeatable random sample of different whole rows, within a number of rows and of bytes.
 
-    Rows are chosen by their hash and length alone, so only the chosen texts are moved.
+    Rows are chosen by their hash and length alone, so only the chosen texts are moved. A text that
+    no longer fits is passed over, and shorter ones after it are still taken.
     """
     keyed = rows.withColumn("_draw", F.xxhash64(*rows.columns))
     lengths = keyed.select("_draw", F.coalesce(F.octet_length(text), F.lit(0)).alias("length"))
     fitting = lengths.where(F.col("length") <= max_bytes).distinct()
     first = fitting.orderBy("_draw").limit(max_rows).toArrow()
-    chosen = first.filter(np.cumsum(first["length"].to_numpy()) <= max_bytes).select(["_draw"])
+    fits, room = np.zeros(len(first), bool), max_bytes
+    for at, length in enumerate(first["length"].to_pylist()):
+        if length <= room:
+            fits[at], room = True, room - length
+    chosen = first.filter(fits).select(["_draw"])
     draws = F.broadcast(rows.sparkSession.createDataFrame(chosen, "_draw long"))
     sample = keyed.join(draws, "_draw", "left_semi").distinct().toArrow()
     return sample.sort_by("_draw").drop_columns("_draw")
