@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pantrylens.llm.arrays import bounds_of, run_bounds
-from pantrylens.session import ship_package
+from pantrylens.llm.workers import prepare_workers, release_memory
 
 # Text that is worked on at once. Intermediate arrays are a fixed multiple of it.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 # What a row counts for besides its text, so that a slice of tiny texts is bounded too.
 ROW_BYTES = 256
@@ -53,14 +53,16 @@ def with_computed(
     They replace columns of the same names. Only the texts are sent to Python, and only once
     however the new columns are used afterwards.
     """
-    ship_package(df.sparkSession)
+    prepare_workers(df.sparkSession)
     fields = StructType.fromDDL(schema)
     names = fields.names
 
     @F.arrow_udf(fields)
-    def computed(texts: pa.Array) -> pa.Array:
-        parts = [compute(texts[rows]) for rows in slices(texts, size)]
-        return pa.concat_arrays([pa.StructArray.from_arrays(part, names) for part in parts])
+    def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            parts = [compute(texts[rows]) for rows in slices(texts, size)]
+            yield pa.concat_arrays([pa.StructArray.from_arrays(part, names) for part in parts])
+        release_memory()
 
     added = F.inline(F.array(computed(F.col(text).cast("string"))))
     return df.select(*other_columns(df, names), added)

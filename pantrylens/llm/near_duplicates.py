@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pantrylens.llm.arrays import matrix_rows
 from pantrylens.llm.frames import join_by_size, named, with_computed
 from pantrylens.llm.probminhash import Shingles, band_keys
+from pantrylens.llm.workers import released
 from pantrylens.operators.graph import connected_components
 from pantrylens.operators.relational import spread, top_k_per_group, total
 from pantrylens.sources.scratch import Workspace, materialize
@@ -31,6 +32,9 @@ from pantrylens.sources.scratch import Workspace, materialize
 TILE_SHINGLES = 200_000
 TEXT_OVERHEAD = 400
 
+# Most cells hold two or three texts, and leave too little memory behind to be worth returning.
+_LARGE_CELL_BYTES = 1 << 18
+
 # Rounding must not decide about a pair that lies exactly on the threshold.
 _SLACK = 1e-9
 
@@ -127,7 +131,8 @@ class _Verifier:
         threshold, shingle_words = self.threshold, self.shingle_words
 
         def link(cell: pa.Table) -> pa.Table:
-            return _spanning_links(cell, threshold, shingle_words)
+            found = _spanning_links(cell, threshold, shingle_words)
+            return released(found) if cell.nbytes > _LARGE_CELL_BYTES else found
 
         filled = spread(cells.join(self.texts, "doc_id"), "cell")
         return filled.groupBy("cell").applyInArrow(link, "src long, dst long")

@@ -36,8 +36,9 @@ from pantrylens.llm.arrays import (
 from pantrylens.llm.frames import ROW_BYTES, other_columns
 from pantrylens.llm.parcels import DIRECT_RECEIVERS, Route, district_size, group_by_number
 from pantrylens.llm.words import Words, window_hashes, without_spans
+from pantrylens.llm.workers import prepare_workers, released
 from pantrylens.operators.relational import total
-from pantrylens.session import ship_package, shuffle_partitions
+from pantrylens.session import shuffle_partitions
 from pantrylens.sources.scratch import materialize
 
 # The text of one chunk, and the text whose hashes meet in one bucket.
@@ -62,7 +63,7 @@ def remove_repeated_passages(
     Null, empty and short texts come back as they are, and so do rows without an id, which take no
     part. Rows that share an id remove nothing from each other, nor does a document from itself.
     Repeated rows all come back, however many. Other columns are carried along, except those named
-    like the results.
+    like the results. A very long text is searched whole, and an empty table stays empty.
 
     With more than ``direct_buckets`` buckets, by default from 256 GB of text, hashes go through
     relays. Neither that nor ``chunk_bytes`` changes the result.
@@ -106,7 +107,7 @@ def _clean(
     rows: DataFrame, size: int, window: int, chunk_bytes: int, direct_buckets: int
 ) -> DataFrame:
     """``rest`` and the added columns, for rows of ``doc_id``, ``text`` and ``rest``."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     partitions = shuffle_partitions(rows.sparkSession)
     n_chunks = math.ceil(max(size, 1) / chunk_bytes / partitions) * partitions
     n_buckets = math.ceil(max(size, 1) / BUCKET_BYTES / partitions) * partitions
@@ -117,17 +118,17 @@ def _clean(
         # All three readers ask for the same exchange, so Spark shuffles the texts once.
         return group_by_number(rows.toDF(*rows.columns), "chunk")
 
-    def in_buckets(delivered: GroupedData, step: Callable, schema: str) -> DataFrame:
-        return delivered.applyInArrow(lambda parcels: step(parcels), schema)
+    def in_groups(groups: GroupedData, step: Callable, schema: str) -> DataFrame:
+        return groups.applyInArrow(lambda group: released(step(group)), schema)
 
     def in_chunks(delivered: GroupedData, step: Callable, schema: StructType | str) -> DataFrame:
         joined = chunks().cogroup(delivered)
-        return joined.applyInArrow(lambda texts, parcels: step(texts, parcels), schema)
+        return joined.applyInArrow(lambda texts, parcels: released(step(texts, parcels)), schema)
 
-    probes = chunks().applyInArrow(lambda texts: search.list_probes(texts), search.probes.schema)
-    hits = in_buckets(search.probes.deliver(probes), search.probe_index, search.hits.schema)
+    probes = in_groups(chunks(), search.list_probes, search.probes.schema)
+    hits = in_groups(search.probes.deliver(probes), search.probe_index, search.hits.schema)
     extensions = in_chunks(search.hits.deliver(hits), search.extend, search.extensions.schema)
-    repeats = in_buckets(
+    repeats = in_groups(
         search.extensions.deliver(extensions), search.match_extensions, search.repeats.schema
     )
     schema = StructType([rows.schema["rest"], *StructType.fromDDL(_ADDED)])

@@ -3,7 +3,7 @@
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -14,13 +14,14 @@ from tokenizers import Tokenizer
 
 from pantrylens.llm.arrays import bounds_of, ranges
 from pantrylens.llm.words import Words
-from pantrylens.session import ship_package
+from pantrylens.llm.workers import prepare_workers, stage_state
 
 # Text that is tokenized at once.
-TOKENIZER_SLICE_BYTES = 4 << 20
+TOKENIZER_SLICE_BYTES = 2 << 20
 
-# What a worker may spend on remembering words, about 55 bytes each. Beyond it, it starts afresh.
-MEMORY_BYTES = 100 << 20
+# What a worker may spend on remembering words until its stage ends, about 55 bytes each. Beyond it,
+# it starts afresh.
+MEMORY_BYTES = 32 << 20
 
 # Texts that the library is given in one call, and words that are joined to one such text.
 _CALL_TEXTS = 64
@@ -59,11 +60,11 @@ class Vocabulary:
 
         A null text counts as empty. The definition is broadcast, so executors need no file.
         """
-        ship_package(spark)
-        definition, end_id = spark.sparkContext.broadcast(self.definition), self.end_id
+        prepare_workers(spark)
+        encoder, end_id = stage_state(spark, partial(_worker_encoder, self.definition)), self.end_id
 
         def encode(texts: pa.Array) -> Encoded:
-            ids, bounds = _worker_encoder(definition.value).encode(texts)
+            ids, bounds = encoder().encode(texts)
             return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
         return encode
@@ -167,7 +168,6 @@ def _gather(encoded: Encoded, rows: np.ndarray) -> Encoded:
     return ids.take(ranges(starts, lengths)), bounds_of(lengths)
 
 
-@lru_cache(maxsize=1)
 def _worker_encoder(definition: str) -> TextEncoder:
     # Spark already runs one worker per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")

@@ -45,6 +45,12 @@ def release_memory() -> None:
         _trim_heap(0)
 
 
+def released(result: pa.Table) -> pa.Table:
+    """The result of one group, once the memory that computing it took has been returned."""
+    release_memory()
+    return result
+
+
 def map_batches(
     df: DataFrame, step: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
