@@ -22,6 +22,7 @@ def delivery_rounds(spark: SparkSession, source: Source) -> DataFrame:
     includes the way back. No trip is longer than always driving to the nearest unvisited stop.
     Stops are places, not people, so the gazetteer bounds a trip however many addresses there are.
     """
+    ship_package(spark)
     tables = Tables(spark, source)
     stops = materialize(address_places(tables).drop("addresses"), "stops")
     depots = supplier_places(tables).selectExpr("first_supplier_id AS supplier_id", "lat", "lon")

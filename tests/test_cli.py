@@ -1,5 +1,11 @@
+import os
+import subprocess
+import sys
+from pathlib import Path
+
 import pytest
 
+import pantrylens
 from pantrylens.cli import QUERIES, main
 from tests.support import ask, assert_same_rows
 
@@ -31,6 +37,21 @@ def test_a_missing_table_ends_with_a_short_message(spark, tmp_path, capsys):
     assert "recipe.parquet" in capsys.readouterr().err
 
 
+def test_the_first_query_of_a_session_sends_the_package_to_workers_without_it(messy, tmp_path):
+    program = f"""
+import sys
+sys.path.insert(0, {str(Path(pantrylens.__file__).parent.parent)!r})
+from pantrylens.cli import main
+from pantrylens.session import build_session
+build_session("local[2]", {{"spark.sql.shuffle.partitions": "2"}})
+main(["delivery_rounds", "--source", {messy!r}])
+"""
+    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    command = [sys.executable, "-c", program]
+    shown = subprocess.check_output(command, cwd=tmp_path, env=environment, text=True, timeout=600)
+    assert "round_miles" in shown and len(shown.splitlines()) > 6
+
+
 def test_help_lists_every_query(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])
