@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from pantrylens import jobs, models, streaming
 from pantrylens.functions.geo import Earth
+from pantrylens.jobs.erasure import ErasureIncomplete
 from pantrylens.plans import activity, catalog, customers, delivery, profiles, reports
 from pantrylens.session import build_session
 from pantrylens.sources.schemas import SchemaError
@@ -48,7 +49,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
             result.write.save(options.output, format=options.format, header=True)
         else:
             result.show(options.rows, truncate=40)
-    except (SchemaError, AnalysisException, SparkRuntimeException) as error:
+    except (SchemaError, ErasureIncomplete, AnalysisException, SparkRuntimeException) as error:
         parser.exit(1, f"{error}\n")
 
 

@@ -40,13 +40,15 @@ def reassign_closed_suppliers(
             "false AS moved",
         )
         with store.transaction("closed_states", []) as transaction:
-            transaction.upsert(ASSIGNMENT, original, ["customer_id"])
+            transaction.replace(ASSIGNMENT, original)
 
     closed = sorted({*store.progress("closed_states"), *listed(states)})
     if closed != store.progress("closed_states"):
         with store.transaction("closed_states", closed) as transaction:
-            moves = _moves(tables, store.read(ASSIGNMENT), closed)
-            transaction.upsert(ASSIGNMENT, moves, ["customer_id"])
+            assignment = store.read(ASSIGNMENT)
+            moves = transaction.scratch.save(_moves(tables, assignment, closed), "moves")
+            staying = assignment.join(moves, "customer_id", "left_anti")
+            transaction.replace(ASSIGNMENT, staying.unionByName(moves))
     return store.read(ASSIGNMENT)
 
 

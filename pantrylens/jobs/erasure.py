@@ -1,6 +1,5 @@
 """Removing accounts from the stored sources and from the reports that name them."""
 
-import warnings
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +23,12 @@ _LOOKUPS = ("supplier_info", "us_cities", "recipe_tags", "recipe")
 _UNKEYED = "affected_customers"
 
 
-class ErasureIncomplete(UserWarning):
-    """Superseded files of an earlier run still hold erased data."""
+class ErasureIncomplete(RuntimeError):
+    """The tables are erased, but superseded ``folders`` of an earlier run still hold the data."""
+
+    def __init__(self, folders: list[str]):
+        super().__init__(f"Remove these earlier versions, then run again: {', '.join(folders)}")
+        self.folders = folders
 
 
 def erase_customers(
@@ -43,15 +46,16 @@ def erase_customers(
     figures do not change. Tables that ``target`` lacks are first stored from the source.
 
     All seven tables change in one commit, and the versions that this run wrote before it are
-    deleted. A job never deletes another run's files: if such versions remain, it names their
-    folders in an :class:`ErasureIncomplete` warning, for the retention job to remove.
+    deleted. A job never deletes another run's files: while such versions remain, it fails with an
+    :class:`ErasureIncomplete` that names their folders, for the retention job to remove.
     """
-    tables, store = Tables(spark, source), TableStore(spark, target, tracks_writes=True)
-    lookups = {name: tables[name] for name in _LOOKUPS}
+    tables, store = Tables(spark, source), TableStore(spark, target)
+    lookups, own_folders = {name: tables[name] for name in _LOOKUPS}, []
     for name in (*COPIES, *REPORTS):
         if name not in store:
             with store.transaction(name) as transaction:
                 transaction.replace(name, _first_version(name, tables, store, lookups))
+            own_folders.append(transaction.created[name])
     before = {name: store.read(name) for name in (*COPIES, *REPORTS)}
 
     if accounts is None:
@@ -70,9 +74,12 @@ def erase_customers(
                     remaining[name] = transaction.replace(name, _erase(name, before[name], ids))
                 transaction.replace(_UNKEYED, reports.affected_customers(spark, remaining))
 
-    store.discard_own_unused()
+    superseded = store.unused_folders()
+    for folder in own_folders:
+        if folder.path in superseded:
+            folder.remove()
     if left := store.unused_folders():
-        warnings.warn(f"Remove these earlier versions: {', '.join(left)}", ErasureIncomplete, 2)
+        raise ErasureIncomplete(left)
     audits = [_audit(name, store.read(name), *counts[name]) for name in before]
     return materialize(reduce(DataFrame.union, audits), "erasure")
 

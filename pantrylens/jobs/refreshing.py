@@ -1,19 +1,18 @@
 """Keeping the daily session report current without going over the whole log again.
 
 Behind the report stand the parsed events, the marks of each session and the views of each recipe,
-all stored by date, and totals per day. A load takes back what the sessions it touches have added to
-the totals, and adds them again as they now stand. It reads only the dates that this needs.
+all in partitions, and totals per day. A load takes back what the sessions it touches have added to
+the totals, and adds them again as they now stand. It reads only the partitions that this needs.
 """
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pantrylens.functions.payload import VIEW, with_payload
 from pantrylens.functions.timestamps import seconds_between, week_start
-from pantrylens.jobs.state import SessionState, add_counts
-from pantrylens.operators.pruning import within_dates
+from pantrylens.jobs.state import SessionState, add_counts, stored_days
 from pantrylens.operators.relational import collapse_copies
 from pantrylens.operators.sessions import (
     funnel_gaps,
@@ -23,7 +22,6 @@ from pantrylens.operators.sessions import (
     session_marks,
 )
 from pantrylens.plans.entities import EVENT
-from pantrylens.sources.scratch import Snapshots
 from pantrylens.sources.store import TableStore, Transaction
 from pantrylens.sources.tables import Folder, Source, read_table
 
@@ -50,14 +48,14 @@ def refresh_daily_report(
     events, load = store.read(_EVENTS), F.col("load")
     for number in range(store.progress("merged") or 0, store.progress("staged")["loads"]):
         with store.transaction("merged", number + 1) as transaction:
-            _merge(events.where(load == number), events.where(load < number), store, transaction)
+            _merge(events.where(load == number), load < number, store, transaction)
     return store.read(REPORT)
 
 
 def merge_batch(rows: DataFrame, store: TableStore, transaction: Transaction) -> None:
     """Store rows of the log and merge them into the report. They may be of any age."""
     new_events = transaction.append(_EVENTS, _parsed(rows), partition_by=["activity_date"])
-    _merge(new_events, store.read(_EVENTS, like=new_events), store, transaction)
+    _merge(new_events, F.lit(True), store, transaction)
 
 
 def _parsed(log: DataFrame, *kept: str) -> DataFrame:
@@ -97,24 +95,25 @@ def _without(events: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _merge(
-    new_events: DataFrame, old_events: DataFrame, store: TableStore, transaction: Transaction
+    new_events: DataFrame, is_merged: Column, store: TableStore, transaction: Transaction
 ) -> None:
-    """Bring the session marks, the totals and the report up to date with ``new_events``."""
+    """Bring the session marks, the totals and the report up to date with ``new_events``.
+
+    ``is_merged`` says which of the stored events they already include.
+    """
     sessions, new_marks = SessionState(store, _SESSIONS), session_marks(new_events)
     views = _dated_views(new_events).groupBy("activity_date", "recipe_id")
     views = views.agg(F.sum("copies").alias("count"))
     views = add_counts(store, transaction, _VIEWS, views, "activity_date", ["recipe_id"])
-    with Snapshots("touched-sessions") as scratch:
-        before, events, standing = sessions.touched_by(new_events), new_events, []
-        if before is not None:
-            before = scratch.save(before)
-        after = sessions.update(transaction, before, new_marks, *merged_marks())
-        if before is not None:
-            old_events = within_dates(old_events, "activity_date", _span_days(before.union(after)))
-            events = old_events.union(new_events)
-            standing = [store.read(_TOTALS), *_shares(before, old_events, -1)]
-        totals = _add_up([*_shares(after, events, 1), _leaders(views), *standing])
-        transaction.replace(REPORT, _report(transaction.replace(_TOTALS, totals)))
+
+    before, events, standing = sessions.touched_by(new_events, transaction), new_events, []
+    after = sessions.update(transaction, before, new_marks, *merged_marks())
+    if before is not None:
+        old_events = stored_days(store, _EVENTS, _span_days(before.union(after))).where(is_merged)
+        events = old_events.union(new_events)
+        standing = [store.read(_TOTALS), *_shares(before, old_events, -1)]
+    totals = _add_up([*_shares(after, events, 1), _leaders(views), *standing])
+    transaction.replace(REPORT, _report(transaction.replace(_TOTALS, totals)))
 
 
 def _span_days(marks: DataFrame) -> DataFrame:
@@ -138,7 +137,7 @@ def _shares(marks: DataFrame, events: DataFrame, sign: int) -> list[DataFrame]:
 
 
 def _leaders(counts: DataFrame) -> DataFrame:
-    """The top of each day's changed counts, as a value that sorts ahead of any with fewer views."""
+    """The top of each day's counts, as a value that sorts ahead of any with fewer views."""
     return leading_item(counts, "activity_date", "recipe_id").selectExpr(
         "activity_date",
         "struct(-count AS deficit, recipe_id IS NULL AS unnamed, recipe_id) AS leader",

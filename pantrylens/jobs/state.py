@@ -1,58 +1,106 @@
-"""Stored aggregates that a batch updates without reading the partitions it does not touch."""
+"""Updating stored tables: the partitions that a batch touches are merged and written whole."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pantrylens.operators.pruning import within_dates
-from pantrylens.sources.store import TableStore, Transaction
+from pantrylens.functions.timestamps import week_start
+from pantrylens.sources.store import Partitions, TableStore, Transaction
+
+# The buckets of a new table of sessions. A table keeps the number that it was created with.
+SESSION_BUCKETS = 16
+
+
+def touched_partitions(rows: DataFrame, partition: Column | str) -> Partitions:
+    """The different values of a partition column."""
+    values = rows.select(partition).toDF("value").selectExpr("string(value)").distinct()
+    return {value for (value,) in values.collect()}
+
+
+def stored_days(
+    store: TableStore, table: str, periods: DataFrame, like: DataFrame | None = None
+) -> DataFrame:
+    """The rows of a table by date within any of the ``periods``, a first and a last date each.
+
+    A period of nulls stands for the undated rows. No other partition is listed or opened.
+    """
+    found = periods.toDF("first", "last").selectExpr("string(first)", "string(last)").distinct()
+    found = found.collect() if table in store else []
+    days = {
+        day
+        for day in store.partitions(table)
+        if any(first <= day <= last if first and day else first == day for first, last in found)
+    }
+    return store.read(table, like, days)
+
+
+def merge_rows(
+    store: TableStore,
+    transaction: Transaction,
+    table: str,
+    rows: DataFrame,
+    keys: Sequence[str],
+    partition: str,
+    removed: DataFrame | None = None,
+) -> DataFrame:
+    """Let ``rows`` take the place of the stored rows with their keys, and return them.
+
+    The stored rows with the keys of ``removed`` go too. Both name the ``partition`` of each key.
+    """
+    rows = transaction.scratch.save(rows, "changes")
+    key = F.struct(partition, *keys)
+    outdated = rows.select(key.alias("_key"))
+    if removed is not None:
+        outdated = outdated.union(removed.select(key))
+    partitions = touched_partitions(outdated, f"_key.{partition}") if table in store else ()
+    kept = store.read(table, rows, partitions).join(outdated, key == F.col("_key"), "anti")
+    transaction.replace(table, rows.unionByName(kept), [partition], partitions)
+    return rows
 
 
 class SessionState:
     """One row per ``session_id``, which has a ``session_start``.
 
-    A session id says nothing about time, so each session is filed for good under its ``home``: the
-    date on which it seemed to start when first seen. An index of twelve bytes per session, its hash
-    and its home, tells a batch which dates to open.
+    A partition, or ``shelf``, holds the sessions of one bucket of ids that start in one week. A
+    batch looks for its sessions only in their buckets, and writes only the shelves that they lie on
+    or move to.
     """
 
     def __init__(self, store: TableStore, table: str):
         self._store = store
         self._table = table
-        self._index = f"{table}_index"
+        self._layout = {"buckets": SESSION_BUCKETS}
+        if table in store:
+            self._layout = store.schema(table)["shelf"].metadata
+        self._bucket = F.pmod(F.xxhash64("session_id"), F.lit(self._layout["buckets"]))
 
     def read(self) -> DataFrame:
         """All sessions."""
-        return self._store.read(self._table).drop("home")
+        return self._store.read(self._table).drop("shelf")
 
-    def touched_by(self, rows: DataFrame) -> DataFrame | None:
+    def touched_by(self, rows: DataFrame, transaction: Transaction) -> DataFrame | None:
         """The stored sessions that have one of the ``rows``; None before the first update."""
         if self._table not in self._store:
             return None
+        buckets = touched_partitions(rows, self._bucket)
+        shelves = self._store.partitions(self._table)
+        shelves = {shelf for shelf in shelves if shelf.partition("_")[0] in buckets}
+        stored = self._store.read(self._table, partitions=shelves)
         touched = rows.select(F.col("session_id").alias("touched")).distinct()
-        index = self._store.read(self._index)
-        known = index.join(touched, F.expr("hash = xxhash64(touched)"), "semi")
-        stored = within_dates(self._store.read(self._table), "home", known.select("home", "home"))
-        return stored.join(touched, F.expr("session_id <=> touched"), "semi")
+        found = stored.join(touched, F.expr("session_id <=> touched"), "semi")
+        return transaction.scratch.save(found, "sessions")
 
     def update(
         self, transaction: Transaction, stored: DataFrame | None, new: DataFrame, *merges: Column
     ) -> DataFrame:
         """Merge ``new`` rows with what :meth:`touched_by` gave, store the result and return it."""
-        rows = new.withColumns({"home": F.to_date("session_start"), "is_new": F.lit(True)})
-        if stored is not None:
-            rows = rows.unionByName(stored.withColumn("is_new", F.lit(False)))
-        origin = F.min(F.struct("is_new", "home")).alias("origin")
-        merged = rows.groupBy("session_id").agg(*merges, origin).select("*", "origin.home")
-        written = transaction.upsert(
-            self._table, merged.drop("origin"), ["session_id", "home"], partition_by=["home"]
-        )
-        entries = written.select(F.xxhash64("session_id").alias("hash"), "home")
-        if stored is not None:
-            entries = entries.subtract(stored.select(F.xxhash64("session_id"), "home"))
-        transaction.append(self._index, entries)
-        return written
+        rows = new if stored is None else new.unionByName(stored.drop("shelf"))
+        shelf = F.concat_ws("_", self._bucket, week_start("session_start"))
+        merged = rows.groupBy("session_id").agg(*merges)
+        merged = merged.select("*", shelf.alias("shelf", metadata=self._layout))
+        key = ["session_id"]
+        return merge_rows(self._store, transaction, self._table, merged, key, "shelf", stored)
 
 
 def add_counts(
@@ -63,15 +111,11 @@ def add_counts(
     date: str,
     keys: Sequence[str],
 ) -> DataFrame:
-    """Add each ``count`` to the stored one of its ``date`` and ``keys``, and return those sums."""
-    key = [date, *keys]
-    if table in store:
-        stored = within_dates(store.read(table), date, counts.select(date, date))
-        counts = (
-            counts.withColumn("changed", F.lit(True))
-            .unionByName(stored, allowMissingColumns=True)
-            .groupBy(*key)
-            .agg(F.sum("count").alias("count"), F.bool_or("changed").alias("changed"))
-            .where("changed")
-        )
-    return transaction.upsert(table, counts.select(*key, "count"), key, partition_by=[date])
+    """Add each ``count`` to the stored one of its ``date`` and ``keys``.
+
+    Returns all sums of the dates concerned, changed or not.
+    """
+    counts = counts.select(date, *keys, "count")
+    days = touched_partitions(counts, date) if table in store else ()
+    sums = counts.unionByName(store.read(table, counts, days)).groupBy(date, *keys)
+    return transaction.replace(table, sums.agg(F.sum("count").alias("count")), [date], days)

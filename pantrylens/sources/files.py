@@ -24,6 +24,11 @@ class Location:
             return []
         return [entry.getPath().getName() for entry in self._system.listStatus(self._handle)]
 
+    def subfolders(self, depth: int) -> list[str]:
+        """The relative paths of the folders ``<column>=<value>`` that lie ``depth`` levels down."""
+        found = self._system.globStatus(self._handle.suffix("/*=*" * depth)) or []
+        return ["/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found]
+
     def read_text(self) -> str:
         """The whole file."""
         stream = self._system.open(self._handle)

@@ -9,52 +9,74 @@ run wrote is deleted. A store takes one writing job at a time and any number of
 import copy
 import json
 import threading
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from os import fspath
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pantrylens.sources.files import Location, OwnFolder
-from pantrylens.sources.scratch import scratch_folder
+from pantrylens.sources.scratch import Workspace, scratch_folder
 from pantrylens.sources.tables import Folder
 
-# This many small folders are folded into one, and as many of those again. A long-running stream
-# thus keeps few folders and rewrites each row only a few times.
-FOLDERS_PER_FOLD = 16
+# How Spark names the folder of a null partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # A job's record of how far it has come, stored as JSON.
 Mark = str | int | list | dict
 
+# Values of a table's last partition column, as text.
+Partitions = Collection[str | None]
+
 
 class TableStore:
     """The tables under ``root``. Without one they last only as long as the application."""
 
-    def __init__(
-        self, spark: SparkSession, root: Folder | None = None, tracks_writes: bool = False
-    ):
+    def __init__(self, spark: SparkSession, root: Folder | None = None):
         self.spark = spark
-        self.tracks_writes = tracks_writes
         self.root = fspath(root) if root else scratch_folder(spark, "tables")
         self._lock = threading.Lock()
-        self._created: dict[str, OwnFolder] = {}
         self._state = {"version": 0, "progress": {}, "tables": {}}
         records = [name for name in Location(spark, self._log).names() if name.endswith(".json")]
         if records:
             self._state = json.loads(Location(spark, f"{self._log}/{max(records)}").read_text())
+        if any("keys" in entry for entry in self._state["tables"].values()):
+            raise ValueError(f"{self.root} holds tables in an earlier layout; use a new target")
 
     def __contains__(self, table: str) -> bool:
         return table in self._state["tables"]
 
-    def read(self, table: str, like: DataFrame | None = None) -> DataFrame:
-        """The table's committed rows. Until it exists, no rows with the columns of ``like``."""
-        if table in self:
-            return _read(self, table, self._state["tables"][table])
-        if like is None:
+    def read(
+        self, table: str, like: DataFrame | None = None, partitions: Partitions | None = None
+    ) -> DataFrame:
+        """The committed rows of the table, or of some of its partitions.
+
+        Until the table exists, there are no rows with the columns of ``like``.
+        """
+        if table not in self and like is None:
             raise KeyError(f"No table {table} has been committed in {self.root}")
-        return self.spark.createDataFrame([], like.schema).limit(0)
+        schema = self.schema(table) if table in self else like.schema
+        base, folders = f"{self.root}/{table}", self.folders(table)
+        if partitions is not None:
+            folders = [folder for folder in folders if _partition(folder) in partitions]
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
+        reader = self.spark.read.schema(StructType(list(schema)).add("commit", "string"))
+        rows = reader.option("basePath", base).parquet(*[f"{base}/{name}" for name in folders])
+        return rows.select(*schema.names)
+
+    def schema(self, table: str) -> StructType:
+        """The columns of a committed table."""
+        return StructType.fromJson(self._state["tables"][table]["schema"])
+
+    def folders(self, table: str) -> list[str]:
+        """The folders that make up the table, from its own folder down to the last partition."""
+        return self._state["tables"][table]["folders"] if table in self else []
+
+    def partitions(self, table: str) -> Partitions:
+        """The partitions that hold rows."""
+        return set(map(_partition, self.folders(table)))
 
     def progress(self, step: str) -> Mark | None:
         """The mark with which a step was last committed."""
@@ -63,8 +85,9 @@ class TableStore:
     @contextmanager
     def transaction(self, step: str, mark: Mark = "done") -> Iterator["Transaction"]:
         """Commit the block's writes and the step's mark together, unless the block raises."""
-        transaction = Transaction(self, self._state)
-        yield transaction
+        with Workspace() as scratch:
+            transaction = Transaction(self, self._state["version"] + 1, scratch)
+            yield transaction
         with self._lock:
             state = copy.deepcopy(self._state)
             state["version"] += 1
@@ -76,17 +99,14 @@ class TableStore:
 
     def unused_folders(self) -> list[str]:
         """Superseded or abandoned folders, for a retention job to remove while no job runs."""
-        return [
-            f"{self.root}/{table}/{folder}"
-            for table, entry in self._state["tables"].items()
-            for folder in sorted(Location(self.spark, f"{self.root}/{table}").names())
-            if folder not in entry["folders"]
-        ]
-
-    def discard_own_unused(self) -> None:
-        """Remove the superseded folders that this very object has written, if it tracks them."""
-        for path in set(self.unused_folders()).intersection(self._created):
-            self._created.pop(path).remove()
+        unused = []
+        for table in self._state["tables"]:
+            base, folders = Location(self.spark, f"{self.root}/{table}"), set(self.folders(table))
+            depth = max([folder.count("/") for folder in folders], default=0) + 1
+            whole = set(base.names()) - {folder.partition("/")[0] for folder in folders}
+            inner = {name for name in base.subfolders(depth) if name.partition("/")[0] not in whole}
+            unused += [f"{base.path}/{name}" for name in sorted(whole | inner - folders)]
+        return unused
 
     @property
     def _log(self) -> str:
@@ -94,89 +114,53 @@ class TableStore:
 
 
 class Transaction:
-    """Writes that become visible together. Each method returns its rows, read back."""
+    """Writes that become visible together. Each method returns its rows, read back.
+
+    ``scratch`` keeps intermediate tables until the commit, and ``created`` has each new folder.
+    """
 
-    def __init__(self, store: TableStore, state: dict):
+    def __init__(self, store: TableStore, version: int, scratch: Workspace):
         self._store = store
-        self._state = state
+        self._version = version
+        self.scratch = scratch
         self.written: dict[str, dict] = {}
+        self.created: dict[str, OwnFolder] = {}
 
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table."""
-        return self._add(table, rows, onto={})
-
-    def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Add ``rows`` to the table."""
-        return self._add(table, rows, self._state["tables"], partition_by=partition_by)
-
-    def upsert(
+    def replace(
         self,
         table: str,
         rows: DataFrame,
-        keys: Sequence[str],
-        delete: DataFrame | None = None,
         partition_by: Sequence[str] = (),
+        partitions: Partitions | None = None,
     ) -> DataFrame:
-        """Replace all stored rows of each key in ``rows``; drop the other keys in ``delete``.
+        """Make ``rows`` the whole table, or the whole of some of its partitions."""
+        stored = [] if partitions is None else self._store.folders(table)
+        kept = [folder for folder in stored if _partition(folder) not in partitions]
+        return self._write(table, rows, partition_by, kept)
 
-        Only the changes are written. Readers take each key from the newest folder that has it.
-        ``partition_by`` names keys, and a filter on them skips the files of all other values.
-        """
-        changes = rows.withColumn("_deleted", F.lit(False))
-        if delete is not None:
-            deletions = delete.select(*keys, F.lit(True).alias("_deleted"))
-            changes = changes.unionByName(deletions, allowMissingColumns=True)
-        return self._add(table, changes, self._state["tables"], keys, partition_by)
+    def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Add ``rows`` to the table."""
+        return self._write(table, rows, partition_by, self._store.folders(table))
 
-    def _add(
-        self,
-        table: str,
-        rows: DataFrame,
-        onto: dict[str, dict],
-        keys: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
+    def _write(
+        self, table: str, rows: DataFrame, partition_by: Sequence[str], kept: list[str]
     ) -> DataFrame:
-        if table in self.written:
+        if table in self.created:
             raise ValueError(f"Table {table} is written twice in one transaction")
-        layout = {"schema": rows.schema.jsonValue(), "keys": list(keys)}
-        stored = onto.get(table, {"folders": [], "writes": 0})
-        added = self._write(table, rows, partition_by)
-        folders, writes = [*stored["folders"], added], stored["writes"] + 1
-
-        due = writes
-        while due % FOLDERS_PER_FOLD == 0:
-            newest = _latest(self._store, table, layout, folders[-FOLDERS_PER_FOLD:])
-            folders[-FOLDERS_PER_FOLD:] = [self._write(table, newest, partition_by)]
-            due //= FOLDERS_PER_FOLD
+        spark, prefix = self._store.spark, f"{self._store.root}/{table}/commit={self._version:012d}"
+        folder = self.created[table] = OwnFolder(spark, prefix)
+        # Each partition gets as many files as its size needs, not one per task.
+        dealt = rows.hint("rebalance", *partition_by) if partition_by else rows
+        dealt.write.partitionBy(list(partition_by)).parquet(folder.path, mode="append")
+
+        name = folder.path.rpartition("/")[2]
+        added = [name]
+        if partition_by:
+            added = [f"{name}/{inner}" for inner in folder.subfolders(len(partition_by))]
+        self.written[table] = {"schema": rows.schema.jsonValue(), "folders": kept + added}
+        return spark.read.schema(rows.schema).parquet(folder.path).select(*rows.columns)
 
-        self.written[table] = layout | {"folders": folders, "writes": writes}
-        return _read(self._store, table, layout | {"folders": [added]})
 
-    def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> str:
-        if partition_by:
-            # Each partition gets as many files as its size needs, not one per task.
-            rows = rows.hint("rebalance", *partition_by)
-        prefix = f"{self._store.root}/{table}/commit={self._state['version'] + 1:012d}"
-        folder = OwnFolder(self._store.spark, prefix)
-        if self._store.tracks_writes:
-            self._store._created[folder.path] = folder
-        rows.write.partitionBy(list(partition_by)).parquet(folder.path, mode="append")
-        return folder.path.rpartition("/")[2]
-
-
-def _read(store: TableStore, table: str, entry: dict) -> DataFrame:
-    rows = _latest(store, table, entry, entry["folders"])
-    return rows.where("NOT _deleted").drop("_deleted") if entry["keys"] else rows
-
-
-def _latest(store: TableStore, table: str, layout: dict, folders: list[str]) -> DataFrame:
-    """The rows of the folders that no newer one of them supersedes, deletions included."""
-    base = f"{store.root}/{table}"
-    schema = StructType.fromJson(layout["schema"])
-    columns = list(schema.names)
-    reader = store.spark.read.schema(schema.add("commit", "string")).option("basePath", base)
-    rows = reader.parquet(*[f"{base}/{folder}" for folder in folders])
-    if layout["keys"] and len(folders) > 1:
-        newest_first = Window.partitionBy(*layout["keys"]).orderBy(F.desc("commit"))
-        rows = rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
-    return rows.select(*columns)
+def _partition(folder: str) -> str | None:
+    value = folder.rpartition("=")[2]
+    return None if value == NULL_PARTITION else value

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from pantrylens.functions.payload import with_payload
+from pantrylens.jobs.state import stored_days
 from pantrylens.operators.pruning import ARRIVAL, unseen_events, with_arrival
 from pantrylens.plans.entities import is_late
 from pantrylens.sources.store import TableStore, Transaction
@@ -43,5 +44,6 @@ def append_unseen(
     events: DataFrame, store: TableStore, transaction: Transaction, table: str
 ) -> DataFrame:
     """Append each event that the table does not hold yet, once, and return those events."""
-    new = unseen_events(events, store.read(table) if table in store else None)
+    days = events.select("received_date", "received_date")
+    new = unseen_events(events, stored_days(store, table, days) if table in store else None)
     return transaction.append(table, new, partition_by=["received_date"])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pantrylens.functions.payload import SEARCH, VIEW
 from pantrylens.functions.timestamps import duration, time_slot
-from pantrylens.operators.pruning import within_dates
+from pantrylens.jobs.state import merge_rows, stored_days
 from pantrylens.operators.sequences import scan_events
 from pantrylens.plans.entities import EVENT, in_sessions, named_events
 from pantrylens.sources.store import TableStore, Transaction
@@ -36,7 +36,7 @@ def stream_search_outcomes(
     )
     job.merge_into(OUTCOMES, steps, partial(_merge_outcomes, patience_seconds=patience_seconds))
     job.run()
-    return job.store.read(OUTCOMES)
+    return job.store.read(OUTCOMES).drop("search_date")
 
 
 def _merge_outcomes(
@@ -55,7 +55,7 @@ def _merge_outcomes(
     new = transaction.append(_STEPS, steps.distinct(), ["event_date"])
     at = F.col("event_timestamp")
     nearby = new.select(F.to_date(at - 2 * patience), F.to_date(at + 2 * patience))
-    old = within_dates(store.read(_STEPS, like=new), "event_date", nearby)
+    old = stored_days(store, _STEPS, nearby, like=new)
     new, old = new.withColumn("slot", filed), old.withColumn("slot", filed)
     concerned = old.join(new.select(*slot).distinct(), slot, "left_semi").unionByName(new)
 
@@ -70,6 +70,8 @@ def _merge_outcomes(
             "view.event_id AS view_event_id",
             "view.recipe_id",
             "view IS NULL AS abandoned",
+            "to_date(event_timestamp) AS search_date",
         )
     )
-    transaction.upsert(OUTCOMES, outcomes.distinct(), ["search_event_id"])
+    key = ["search_event_id"]
+    merge_rows(store, transaction, OUTCOMES, outcomes.distinct(), key, "search_date")

@@ -57,7 +57,7 @@ def _merge_sessions(rows: DataFrame, store: TableStore, transaction: Transaction
     sessions = SessionState(store, SESSIONS)
     sessions.update(
         transaction,
-        sessions.touched_by(events),
+        sessions.touched_by(events, transaction),
         new.withColumn("last_recipe_id", F.col("last_view.recipe_id")),
         F.min("session_start").alias("session_start"),
         F.max("session_end").alias("session_end"),

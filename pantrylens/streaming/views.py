@@ -5,8 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pantrylens.jobs.state import add_counts
-from pantrylens.operators.pruning import within_dates
+from pantrylens.jobs.state import add_counts, touched_partitions
 from pantrylens.operators.relational import top_k_per_group
 from pantrylens.plans.entities import dated, is_late, recipe_views
 from pantrylens.plans.reports.assignment import customer_assignment
@@ -41,31 +40,22 @@ def stream_top_recipes(
     job.merge_into(TOP_RECIPES, on_time, partial(_merge_rankings, k=k), reread=True)
     job.append_to(LATE_VIEWS, views.where("NOT on_time").select(*job.log.columns, "recipe_id"))
     job.run()
-    return job.store.read(TOP_RECIPES)
+    return job.store.read(TOP_RECIPES).drop("day")
 
 
 def _merge_rankings(views: DataFrame, store: TableStore, transaction: Transaction, k: int) -> None:
-    """Counts only rise, so an hour's new leaders are among its old ones and the changed counts."""
+    """Add the views to the counts of their days, and rank the hours of those days again."""
     added = (
         views.groupBy(F.window("event_timestamp", "1 hour", "30 minutes"), "recipe_id")
         .count()
         .selectExpr("to_date(window.start) AS day", "window.start AS start", "recipe_id", "count")
     )
     counts = add_counts(store, transaction, _HOURLY_VIEWS, added, "day", ["start", "recipe_id"])
-    counts = counts.selectExpr("start AS window_start", "recipe_id", "count AS recipe_views")
-    old_leaders = store.read(TOP_RECIPES, like=counts).join(
-        counts.select("window_start").distinct(), "window_start", "left_semi"
-    )
-    contenders = (
-        old_leaders.select(*counts.columns)
-        .union(counts)
-        .groupBy("window_start", "recipe_id")
-        .agg(F.max("recipe_views").alias("recipe_views"))
-    )
+    hours = counts.selectExpr("day", "start AS window_start", "recipe_id", "count AS recipe_views")
     order = [F.desc("recipe_views"), "recipe_id"]
-    leaders = top_k_per_group(contenders, ["window_start"], order, k, rank="recipe_rank")
-    columns = ["window_start", "recipe_rank", "recipe_id", "recipe_views"]
-    transaction.upsert(TOP_RECIPES, leaders.select(*columns), ["window_start"])
+    leaders = top_k_per_group(hours, ["window_start"], order, k, rank="recipe_rank")
+    leaders = leaders.select("window_start", "recipe_rank", "recipe_id", "recipe_views", "day")
+    transaction.replace(TOP_RECIPES, leaders, ["day"], touched_partitions(counts, "day"))
 
 
 def stream_supplier_views(
@@ -93,9 +83,9 @@ def _merge_supplier_views(views: DataFrame, store: TableStore, transaction: Tran
     """Add the batch's views, and its customers unless they were already seen on that day."""
     viewer, key = ["activity_date", "customer_id"], ["activity_date", "supplier_id"]
     viewers = transaction.append(_VIEWERS, views.groupBy(*viewer).count(), ["activity_date"])
-    days = viewers.select("activity_date", "activity_date")
+    days = touched_partitions(viewers, "activity_date")
     seen = (
-        within_dates(store.read(_VIEWERS, like=viewers), "activity_date", days)
+        store.read(_VIEWERS, viewers, days)
         .groupBy(*viewer)
         .agg(F.sum("count").alias("earlier_views"))
     )
@@ -109,9 +99,9 @@ def _merge_supplier_views(views: DataFrame, store: TableStore, transaction: Tran
         )
     )
     totals = (
-        within_dates(store.read(SUPPLIER_VIEWS, like=added), "activity_date", days)
+        store.read(SUPPLIER_VIEWS, added, days)
         .union(added)
         .groupBy(*key)
         .agg(F.sum("recipe_views").alias("recipe_views"), F.sum("customers").alias("customers"))
     )
-    transaction.upsert(SUPPLIER_VIEWS, totals, key)
+    transaction.replace(SUPPLIER_VIEWS, totals, ["activity_date"], days)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pantrylens.functions.timestamps import duration, time_slot
+from pantrylens.jobs.state import merge_rows
 from pantrylens.operators.pruning import ARRIVAL, with_arrival, within_dates
 from pantrylens.operators.relational import join_hot_keys
 from pantrylens.operators.sequences import number_visits
@@ -42,7 +43,7 @@ def stream_customer_visits(
     merge = partial(_merge_visits, gap_seconds=gap_seconds)
     job.merge_into(VISITS, signed_in.select(*EVENT, "customer_id", *ARRIVAL), merge, reread=True)
     job.run()
-    return job.store.read(VISITS)
+    return job.store.read(VISITS).drop("last_date")
 
 
 def _merge_visits(
@@ -57,17 +58,18 @@ def _merge_visits(
         "session_id",
         "1L AS event_count",
     )
-    old = _parts_near(events, store, gap_seconds) if _PARTS in store else new.limit(0)
+    old = new.limit(0)
+    if _PARTS in store:
+        old = transaction.scratch.save(_parts_near(events, store, gap_seconds), "visits")
     united = _unite(old.select(*new.columns).union(new), gap_seconds)
 
-    # With the dates in the key, a filter on them applies before stored versions are merged.
     dates = {"first_date": F.to_date("visit_start"), "last_date": F.to_date("visit_end")}
-    key = [*_VISIT, "session_id", *dates]
-    parts = transaction.upsert(_PARTS, united.withColumns(dates), key, old.withColumns(dates))
-    visits = parts.groupBy(*_VISIT, "visit_end").agg(
+    united, old = united.withColumns(dates), old.withColumns(dates)
+    parts = merge_rows(store, transaction, _PARTS, united, _VISIT, "last_date", removed=old)
+    visits = parts.groupBy(*_VISIT, "visit_end", "last_date").agg(
         F.sum("event_count").alias("event_count"), F.count("session_id").alias("sessions")
     )
-    transaction.upsert(VISITS, visits, _VISIT, delete=old.select(*_VISIT).distinct())
+    merge_rows(store, transaction, VISITS, visits, _VISIT, "last_date", removed=old)
 
 
 def _parts_near(events: DataFrame, store: TableStore, gap_seconds: int) -> DataFrame:

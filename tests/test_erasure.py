@@ -31,12 +31,12 @@ def assert_erased(store: TableStore, source: str, folder) -> None:
         assert_as_specified(store.read(report), report, remaining)
 
 
-def stored_ids(target) -> set:
-    tables = map(pq.ParquetFile, target.rglob("*.parquet"))
+def stored_ids(target, outside: tuple[str, ...] = ()) -> set:
+    files = [file for file in target.rglob("*.parquet") if not str(file).startswith(outside)]
+    tables = map(pq.ParquetFile, files)
     return {row.get("customer_id") for table in tables for row in table.read().to_pylist()}
 
 
-@pytest.mark.filterwarnings("error::pantrylens.jobs.erasure.ErasureIncomplete")
 def test_no_file_keeps_an_erased_account_and_a_repeat_changes_nothing(
     spark, messy, accounts, tmp_path
 ):
@@ -51,7 +51,7 @@ def test_no_file_keeps_an_erased_account_and_a_repeat_changes_nothing(
     assert_same_rows(again.selectExpr("rows_erased", "rows_before = rows_after"), [(0, True)] * 7)
 
 
-def test_a_stopped_erasure_is_finished_and_names_what_it_may_not_delete(
+def test_a_stopped_erasure_is_applied_but_fails_while_earlier_versions_remain(
     spark, messy, accounts, tmp_path, monkeypatch
 ):
     target, erase = tmp_path / "target", erasure._erase
@@ -67,6 +67,7 @@ def test_a_stopped_erasure_is_finished_and_names_what_it_may_not_delete(
     untouched = TableStore(spark, target).read("customer_data")
     assert_same_rows(untouched, read_rows(messy, "customer_data"))
 
-    with pytest.warns(erasure.ErasureIncomplete, match="customer_data/commit="):
+    with pytest.raises(erasure.ErasureIncomplete, match="customer_data/commit=") as failure:
         jobs.erase_customers(spark, messy, target, accounts=accounts)
     assert_erased(TableStore(spark, target), messy, tmp_path / "remaining")
+    assert stored_ids(target, outside=tuple(failure.value.folders)).isdisjoint(ERASED)

@@ -13,6 +13,8 @@ from pantrylens.operators import relational
 from pantrylens.operators.itemsets import frequent_sets
 from pantrylens.plans import activity, delivery, reports
 from pantrylens.plans.reports import traffic
+from pantrylens.sources.store import TableStore
+from pantrylens.streaming.sessions import SESSIONS
 from tests.support import (
     add_file,
     assert_as_specified,
@@ -76,6 +78,28 @@ def test_a_batch_opens_only_the_dates_that_it_touches(spark, tmp_path, name):
     assert not list(target.glob("_streams/*/state"))
 
 
+def test_a_batch_leaves_the_other_buckets_and_weeks_of_sessions_alone(spark, tmp_path):
+    log = [event(i, f"s{i}", datetime(2024, 1, 1 + 7 * (i % 3))) for i in range(150)]
+    source, target = write_source(tmp_path / "source", website_activity=log), tmp_path / "target"
+    streaming.stream_session_upsert(spark, source, target)
+    before = TableStore(spark, target)
+    shelf = before.read(SESSIONS).where("session_id = 's2'").first().shelf
+
+    # The other buckets' files are spoiled on purpose, so that opening one would fail the batch.
+    files, bucket = target.glob(f"{SESSIONS}/*/*/*.parquet"), shelf.partition("_")[0]
+    others = {file: file.read_bytes() for file in files if f"shelf={bucket}_" not in str(file)}
+    for file, content in others.items():
+        file.write_bytes(bytes(len(content)))
+    add_file(source, "website_activity", [event(999, "s2", datetime(2024, 1, 9))])
+    result = streaming.stream_session_upsert(spark, source, target)
+    for file, content in others.items():
+        file.write_bytes(content)
+
+    assert_as_specified(result, "stream_session_upsert", source)
+    written = set(TableStore(spark, target).folders(SESSIONS)) - set(before.folders(SESSIONS))
+    assert {name.rpartition("=")[2] for name in written} <= {shelf, f"{bucket}_2024-01-08"}
+
+
 def test_frequent_sets_with_a_staple_and_a_much_copied_basket(spark):
     rng = random.Random(0)
     others = [sorted(rng.sample("abcdefgh", rng.randrange(5))) for _ in range(300)]

@@ -1,9 +1,10 @@
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from pantrylens.sources import store as store_module
+from pantrylens.jobs.state import merge_rows
 from pantrylens.sources.schemas import SchemaError
 from pantrylens.sources.scratch import Snapshots, scratch_folder
 from pantrylens.sources.store import TableStore
@@ -60,32 +61,40 @@ def test_an_unfinished_transaction_changes_nothing(spark, tmp_path):
     assert_same_rows(spark.read.parquet(abandoned), [("b", 2)])
 
 
-def test_upserts_replace_and_delete_whole_keys_across_folds(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "FOLDERS_PER_FOLD", 2)
-    store = TableStore(spark, tmp_path)
+def test_merges_replace_and_remove_keys_and_write_their_partitions_whole(spark, tmp_path):
+    def shelved(rows):
+        return pairs(spark, *rows).withColumn("shelf", F.substring("key", 1, 1))
+
+    store, a, b = TableStore(spark, tmp_path), ("a2", 9), ("b", 4)
     steps = [
-        ([("a", 1), ("a", 2), ("b", 1), (None, 1)], [], [("a", 1), ("a", 2), ("b", 1), (None, 1)]),
+        ([("a", 1), ("a", 2), a, ("b", 1), (None, 1)], [], [("a", 1), ("a", 2), ("b", 1), (None, 1)]),
         ([("a", 3), (None, 2)], [("a", 0), ("b", 0)], [("a", 3), (None, 2)]),
         ([], [(None, 0)], [("a", 3)]),
-        ([("b", 4)], [], [("a", 3), ("b", 4)]),
-        ([], [("a", 0)], [("b", 4)]),
-        ([("c", 5)], [], [("b", 4), ("c", 5)]),
+        ([b], [], [("a", 3), b]),
+        ([], [("a", 0)], [b]),
+        ([("c", 5)], [], [b, ("c", 5)]),
     ]
-    for rows, deleted, expected in steps:
+    for rows, removed, expected in steps:
+        before = store.folders("table")
         with store.transaction("step") as transaction:
-            transaction.upsert("table", pairs(spark, *rows), ["key"], delete=pairs(spark, *deleted))
-        assert_same_rows(store.read("table"), expected)
-    assert len(list((tmp_path / "table").iterdir())) - len(store.unused_folders()) == 2
+            merge_rows(store, transaction, "table", shelved(rows), ["key"], "shelf", shelved(removed))
+        assert_same_rows(store.read("table").drop("shelf"), [a, *expected])
+
+    folders = [tmp_path / "table" / folder for folder in store.folders("table")]
+    plain = [row for folder in folders for row in pq.read_table(folder).to_pylist()]
+    assert_same_rows([(row["key"], row["value"]) for row in plain], [a, *expected])
+    assert store.folders("table")[:-1] == before
+    unused = {file for folder in store.unused_folders() for file in Path(folder).rglob("*.parquet")}
+    assert unused == {file for file in tmp_path.rglob("*.parquet") if file.parent not in folders}
 
 
-def test_appended_partitions_survive_folds(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "FOLDERS_PER_FOLD", 2)
+def test_appended_partitions_can_be_read_apart(spark, tmp_path):
     store, rows = TableStore(spark, tmp_path), [("a", 1), (None, 2)]
-    for _ in range(5):
+    for _ in range(3):
         with store.transaction("step") as transaction:
             assert_same_rows(transaction.append("table", pairs(spark, *rows), ["key"]), rows)
-    assert_same_rows(store.read("table"), rows * 5)
-    assert len(store.read("table").inputFiles()) == 4
+    assert_same_rows(store.read("table"), rows * 3)
+    assert_same_rows(store.read("table", partitions={None, "absent"}), rows[1:] * 3)
 
 
 def test_a_second_writer_is_refused(spark, tmp_path):
