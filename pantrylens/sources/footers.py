@@ -1,40 +1,163 @@
-"""Comparing the schemas of all files of a Parquet table, on the executors."""
+"""What the single files of a table hold, found out on the executors.
+
+Spark takes a table's schema from one file or from the catalog, and silently fills a column that
+another file lacks with nulls. The number of jobs here depends on the different layouts that the
+files have, never on how many files there are.
+"""
 
 import re
 from collections.abc import Iterable, Iterator
-from urllib.parse import quote
+from functools import cached_property, reduce
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.java_gateway import JavaObject
 from pyarrow.fs import FileSystem
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from pantrylens.session import ship_package
 
+# For each type that a source column is read as, a value at the edge of its range. The statistics in
+# a footer nearly always prove that a file does not hold it.
+_RARE_VALUES = {
+    "bigint": "-9223372036854775783L",
+    "double": "-1.797e308D",
+    "boolean": "false",
+    "string": "'\U0010fffd'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '9999-12-31 23:59:58.123456'",
+    "array<string>": "array('\U0010fffd')",
+}
+
+# A Parquet file ends with its footer, the footer's length in four bytes from the lowest, and PAR1.
+_FOOTER = """substring(content, -8 - int(conv(hex(concat(substring(content, -5, 1),
+    substring(content, -6, 1), substring(content, -7, 1), substring(content, -8, 1))), 16, 10)))"""
+
+_SPARK_SCHEMA = b"org.apache.spark.sql.parquet.row.metadata"
+
+
+class FileScan:
+    """The files behind a DataFrame that is a plain scan of a folder or of a catalog table."""
+
+    def __init__(self, rows: DataFrame, relation: JavaObject):
+        self.rows = rows
+        self.format = relation.fileFormat().toString().lower()
+        self._relation = relation
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "FileScan | None":
+        """None if ``rows`` is anything more than a scan of files, such as a view."""
+        plan = rows._jdf.queryExecution().analyzed()
+        while plan.nodeName() == "SubqueryAlias":
+            plan = plan.child()
+        if plan.nodeName() != "LogicalRelation":
+            return None
+        is_files = plan.relation().getClass().getSimpleName() == "HadoopFsRelation"
+        return cls(rows, plan.relation()) if is_files else None
+
+    @cached_property
+    def roots(self) -> list[str]:
+        """The files or folders that are scanned. A catalog may keep each partition anywhere."""
+        index = self._relation.location()
+        if index.getClass().getSimpleName() == "CatalogFileIndex":
+            index = index.filterPartitions(self.rows.sparkSession._jvm.PythonUtils.toSeq([]))
+        return list(filter(None, index.rootPaths().mkString("\0").split("\0")))
+
+    @cached_property
+    def partition_fields(self) -> list[StructField]:
+        """The columns whose values come from the folders or the catalog, not from the files."""
+        return [self.rows.schema[name] for name in self._relation.partitionSchema().fieldNames()]
+
+    def signature(self) -> tuple[int, int, int]:
+        """The number of files, a hash of their names and their size, from Spark's own listing."""
+        index = self._relation.location()
+        hasher = self.rows.sparkSession._jvm.org.apache.commons.lang3.builder.HashCodeBuilder()
+        names = index.inputFiles()
+        return len(names), hasher.append(names).toHashCode(), index.sizeInBytes()
+
+    def layouts(self, through_spark: bool = False) -> DataFrame:
+        """``path``, ``uri`` and ``layout`` of every Parquet file. Equal layouts mean equal schemas.
+
+        Arrow reads just the footers, and the layout is null where it cannot, as on a store that
+        only Spark can reach. ``through_spark`` reaches any store, but reads each file whole, which
+        Spark does up to 2 GB.
+        """
+        spark, schema = self.rows.sparkSession, "path string, uri string, layout string"
+        if not self.roots:
+            return spark.createDataFrame([], schema).limit(0)
+        ship_package(spark)
+        footer = F.expr(_FOOTER) if through_spark else F.lit(None).cast("binary")
+        files = self._reader("binaryFile").load(self.roots)
+        files = files.select("path", F.expr("_metadata.file_path AS uri"), footer.alias("footer"))
+        return files.mapInArrow(_read_layouts, schema)
+
+    def schema_of(self, path: str) -> StructType:
+        """The columns of one file as Spark reads them, and those that the table gives it."""
+        own = self.rows.sparkSession.read.load(_literally(path), self.format).schema
+        defaults = [field for field in self.rows.schema if "EXISTS_DEFAULT" in field.metadata]
+        held = {name.lower() for name in own.names}
+        given = [f for f in (*self.partition_fields, *defaults) if f.name.lower() not in held]
+        return StructType([*own, *given])
+
+    def read_as(self, schema: StructType) -> DataFrame:
+        """All files under another schema. A filter on ``_metadata.file_path`` skips whole files."""
+        return self._reader(self.format).schema(schema).load(self.roots)
+
+    def first_lacking(self, columns: StructType) -> list[tuple[str, str]]:
+        """Each of the columns that some file with rows lacks, and the first such file.
+
+        This needs only Spark's own reader. Told that a column has a default, it gives that value
+        for the files without the column. The files that show a rare default only when so told are
+        thus the ones that lack it. For text and numbers, footers settle this without reading a row.
+        A variant cannot have a default, so none of the columns may be one.
+        """
+        given = {field.name.lower() for field in self.partition_fields}
+        given |= {f.name.lower() for f in self.rows.schema if "EXISTS_DEFAULT" in f.metadata}
+        probes = [
+            self._showing_rare_value(field, as_default)
+            for field in columns
+            if field.name.lower() not in given
+            for as_default in (True, False)
+        ]
+        files = reduce(DataFrame.union, probes).groupBy("name", "uri").agg(F.bool_and("by_default"))
+        lacking = files.toDF("name", "uri", "lacks").where("lacks").groupBy("name")
+        return sorted((name, unquote(uri)) for name, uri in lacking.agg(F.min("uri")).collect())
+
+    def _showing_rare_value(self, field: StructField, as_default: bool) -> DataFrame:
+        rare = _RARE_VALUES[field.dataType.simpleString()]
+        shows = F.col(f"`{field.name}`") == F.expr(rare)
+        metadata = {"EXISTS_DEFAULT": rare} if as_default else {}
+        rows = self.read_as(StructType([StructField(field.name, field.dataType, True, metadata)]))
+        found = [F.lit(field.name), "_metadata.file_path", F.lit(as_default)]
+        return rows.where(shows).select(*found).toDF("name", "uri", "by_default")
+
+    def _reader(self, file_format: str) -> DataFrameReader:
+        return self.rows.sparkSession.read.format(file_format).option("recursiveFileLookup", True)
 
-def unlike_files(spark: SparkSession, path: str) -> Iterator[str]:
-    """One file for each different schema under ``path``. Only footers are read.
 
-    A file that Arrow cannot open, as on a store that only Spark can reach, is always returned.
-    """
-    ship_package(spark)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    schemas = files.select("path").mapInArrow(_read_schemas, "path string, schema string")
-    examples = schemas.groupBy(F.coalesce("schema", "path")).agg(F.min("path").alias("path"))
-    return (row.path for row in examples.toLocalIterator())
+def _literally(path: str) -> str:
+    """A pattern that matches only this path."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
 
 
-def _read_schemas(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_layouts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        schemas = [_schema_of(path) for path in batch["path"].to_pylist()]
-        yield batch.append_column("schema", pa.array(schemas, pa.string()))
+        layouts = map(_layout_of, batch["path"].to_pylist(), batch["footer"].to_pylist())
+        yield batch.drop_columns("footer").append_column("layout", pa.array(layouts, pa.string()))
 
 
-def _schema_of(path: str) -> str | None:
+def _layout_of(path: str, footer: bytes | None) -> str | None:
     try:
-        system, file = FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", path), safe="/:@"))
-        schema = pq.read_schema(file, filesystem=system)
+        if footer is None:
+            uri = quote(re.sub(r"^s3[an]:", "s3:", path), safe="/:@")
+            system, file = FileSystem.from_uri(uri)
+            metadata = pq.read_metadata(file, filesystem=system)
+        else:
+            metadata = pq.read_metadata(pa.BufferReader(b"PAR1" + footer))
     except (OSError, pa.ArrowException):
         return None
-    return schema.to_string(show_field_metadata=False, show_schema_metadata=False)
+    # The first line of a schema's text names the Python object.
+    columns = str(metadata.schema).partition("\n")[2]
+    return columns + (metadata.metadata or {}).get(_SPARK_SCHEMA, b"").decode()

@@ -1,15 +1,20 @@
 """Reading the source tables by their declared schemas."""
 
+import re
 import uuid
+import weakref
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from os import PathLike, fspath
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, VariantType
 
 from pantrylens.sources.files import Location
-from pantrylens.sources.footers import unlike_files
+from pantrylens.sources.footers import FileScan
 from pantrylens.sources.schemas import (
     COLUMNS,
     SchemaError,
@@ -20,6 +25,9 @@ from pantrylens.sources.schemas import (
 
 Folder = str | PathLike
 
+# For each session, the states of tables whose files have all passed the check.
+_sound_tables: weakref.WeakKeyDictionary[SparkSession, set] = weakref.WeakKeyDictionary()
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -92,22 +100,29 @@ class Tables:
 
         It is new every time if a table is more than a plain scan of files, such as a view.
         """
-        scans = [_scanned_paths(_stored(self._spark, self._source, table)) for table in COLUMNS]
+        scans = [FileScan.of(stored_table(self._spark, self._source, table)) for table in COLUMNS]
         if not all(scans):
             return uuid.uuid4().hex
         reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        files = reader.load([path for paths in scans for path in paths])
+        files = reader.load([path for scan in scans for path in scan.roots])
         names = repr(sorted(_stored_names(self._source).items()))
         state = F.xxhash64("path", "length", "modificationTime", F.lit(names))
         return str(files.agg(F.bit_xor(state)).first()[0])
 
 
 def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
-    """One source table, with exactly its declared columns."""
-    stored, names = _stored(spark, source, table), _stored_names(source)
+    """One source table, with exactly its declared columns.
+
+    It is a :class:`SchemaError` if the table lacks one, or if any of its Parquet or ORC files does.
+    The files are looked at once per session, and again when they have changed.
+    """
+    stored, names = stored_table(spark, source, table), _stored_names(source)
     check_schema(table, stored.schema, names)
-    if not isinstance(source, Mapping) and (path := _as_warehouse(source).path(table)):
-        _check_every_file(stored, path, table, names)
+    if isinstance(source, Mapping):
+        return as_declared(table, stored, names)
+    path = _as_warehouse(source).path(table)
+    _check_every_file(stored, table, names, inferred=bool(path))
+    if path:
         stored = spark.read.schema(reading_schema(table, stored.schema, names)).parquet(path)
     return as_declared(table, stored, names)
 
@@ -116,11 +131,11 @@ def stream_table(
     spark: SparkSession, source: Stored, table: str, files_per_batch: int
 ) -> DataFrame:
     """A source table as a stream of the files that arrive in it."""
-    warehouse, stored = _as_warehouse(source), _stored(spark, source, table)
+    warehouse, stored = _as_warehouse(source), stored_table(spark, source, table)
     check_schema(table, stored.schema, warehouse.columns)
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    if path := warehouse.path(table):
-        _check_every_file(stored, path, table, warehouse.columns)
+    _check_every_file(stored, table, warehouse.columns, inferred=bool(warehouse.path(table)))
+    if warehouse.path(table):
         reader = reader.schema(reading_schema(table, stored.schema, warehouse.columns))
         # The file source rejects the path of a single file, but takes a pattern that matches one.
         stream = reader.parquet(f"{fspath(warehouse.folder)}/{{{table}.parquet}}")
@@ -129,8 +144,8 @@ def stream_table(
     return as_declared(table, stream, warehouse.columns)
 
 
-def _stored(spark: SparkSession, source: Source, table: str) -> DataFrame:
-    """The table with the columns that it is stored with."""
+def stored_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
+    """The table with the columns that it is stored with, unchecked."""
     if isinstance(source, Mapping):
         if table not in source:
             raise SchemaError(f"Table {table} is missing")
@@ -140,25 +155,45 @@ def _stored(spark: SparkSession, source: Source, table: str) -> DataFrame:
     return spark.read.parquet(path) if path else spark.table(warehouse.name(table))
 
 
-def _check_every_file(stored: DataFrame, path: str, table: str, names: Mapping[str, str]) -> None:
-    """Spark looks at one file's schema, and fills a column that another lacks with nulls."""
-    if len(stored._jdf.inputFiles()) > 1:
-        reader = stored.sparkSession.read.option("basePath", path)
-        for file in unlike_files(stored.sparkSession, path):
-            check_schema(table, reader.parquet(file).schema, names, file)
-
-
-def _scanned_paths(df: DataFrame) -> list[str]:
-    """The files or folders of which ``df`` is a plain scan; none if it is anything else."""
-    plan = df._jdf.queryExecution().analyzed()
-    while plan.nodeName() == "SubqueryAlias":
-        plan = plan.child()
-    if plan.nodeName() != "LogicalRelation":
-        return []
-    if plan.relation().getClass().getSimpleName() != "HadoopFsRelation":
-        return []
-    roots = plan.relation().location().rootPaths()
-    return [roots.apply(number).toString() for number in range(roots.size())]
+def _check_every_file(
+    stored: DataFrame, table: str, names: Mapping[str, str], inferred: bool
+) -> None:
+    """A single file needs no check if the table's schema was ``inferred`` from it."""
+    if inferred and len(stored._jdf.inputFiles()) <= 1:
+        return
+    scan = FileScan.of(stored)
+    if not scan or scan.format not in ("parquet", "orc"):
+        return
+    sound = _sound_tables.setdefault(stored.sparkSession, set())
+    state = (table, *sorted(names.items()), *scan.signature())
+    if state in sound:
+        return
+
+    def first_of_each_layout(through_spark: bool) -> dict[str | None, str]:
+        return dict(scan.layouts(through_spark).groupBy("layout").agg(F.min("path")).collect())
+
+    examples = first_of_each_layout(through_spark=False)
+    columns = StructType.fromDDL(reading_schema(table, stored.schema, names))
+    if None in examples and any(field.dataType == VariantType() for field in columns):
+        examples = first_of_each_layout(through_spark=True)
+    elif examples.pop(None, None):
+        _probe_columns(scan, table, columns)
+    for file in sorted(examples.values()):
+        check_schema(table, scan.schema_of(file), names, file)
+    sound.add(state)
+
+
+def _probe_columns(scan: FileScan, table: str, columns: StructType) -> None:
+    """The check for files whose footers Arrow cannot read."""
+    try:
+        lacking = scan.first_lacking(columns)
+        faults = [f"column {name} is missing in {file}" for name, file in lacking]
+    except (Py4JJavaError, PySparkException) as error:
+        faults = re.findall(r"COLUMN_DATA_TYPE_MISMATCH\] (.*)", str(error))[:1]
+        if not faults:
+            raise
+    if faults:
+        raise SchemaError(f"Table {table}: {'; '.join(faults)}")
 
 
 def _as_warehouse(source: Stored) -> Warehouse:

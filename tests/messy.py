@@ -135,6 +135,15 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
             for i in range(50)
         ],
         "website_activity": _with_repeats(rng, _events(rng, customer, maybe)),
+        "home_recipe": [
+            (
+                i,
+                rng.choice([None, i - 1, i - 1, i - 1, i - 1, 0, rng.randrange(130)]) if i else None,
+                None,
+                listed(rng.choice(ingredients)),
+            )
+            for i in range(120)
+        ],
     }
 
 

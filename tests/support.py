@@ -2,6 +2,7 @@
 
 import json
 import math
+import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timedelta
@@ -14,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pantrylens.sources.schemas import COLUMNS
+from pantrylens.sources.schemas import COLUMNS, OPTIONAL_COLUMNS
 from pantrylens.specification import specification, with_shared_relations
 
+ALL_COLUMNS = COLUMNS | OPTIONAL_COLUMNS
+
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "string": pa.string(),
@@ -38,7 +41,7 @@ SQL_TYPES = {
 
 
 def arrow_table(table: str, rows: Iterable[tuple]) -> pa.Table:
-    schema = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in COLUMNS[table].items()])
+    schema = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in ALL_COLUMNS[table].items()])
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
 
 
@@ -51,8 +54,8 @@ def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
 
 def write_source(folder: Path, **tables: Iterable[tuple]) -> str:
     """A source folder with the given rows; the other tables are empty."""
-    assert set(tables) <= set(COLUMNS)
-    for table in COLUMNS:
+    assert set(tables) <= set(ALL_COLUMNS)
+    for table in ALL_COLUMNS:
         add_file(folder, table, tables.get(table, []))
     return str(folder)
 
@@ -104,9 +107,16 @@ def spark_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[No
             spark.conf.set(key, value)
 
 
+def mounted(spark: SparkSession, folder: Path | str) -> str:
+    """The folder under a path that only Spark's own readers can open."""
+    name = f"m{uuid.uuid4().hex}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{name}.link./in", f"file://{folder}")
+    return f"viewfs://{name}/in"
+
+
 def connect(source: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for table in COLUMNS:
+    for table in ALL_COLUMNS:
         path = Path(source) / f"{table}.parquet"
         files = path / "*.parquet" if path.is_dir() else path
         connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
