@@ -4,6 +4,8 @@ A job that writes takes a ``target`` folder, can be stopped at any point and run
 what it has stored. Without a target it writes to a new folder under ``spark.checkpoint.dir``.
 """
 
+from pantrylens.jobs.auditing import audit_files
+from pantrylens.jobs.cleaning import clean_and_compare_reports
 from pantrylens.jobs.closures import reassign_closed_suppliers
 from pantrylens.jobs.erasure import erase_customers
 from pantrylens.jobs.importing import import_tables
@@ -13,6 +15,8 @@ from pantrylens.jobs.refreshing import refresh_daily_report
 from pantrylens.jobs.validation import validate_sources
 
 __all__ = [
+    "audit_files",
+    "clean_and_compare_reports",
     "erase_customers",
     "import_tables",
     "load_activity",

@@ -1,5 +1,6 @@
 """Storing the six standing reports as tables."""
 
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from pantrylens import __version__
 from pantrylens.operators.relational import any_null, collapse_copies, total
 from pantrylens.plans import reports
-from pantrylens.sources.store import TableStore
+from pantrylens.sources.store import TableStore, Transaction
 from pantrylens.sources.tables import Folder, Source, Tables
 
 REPORTS = {name: getattr(reports, name) for name in reports.__all__}
@@ -24,20 +25,37 @@ def publish_reports(spark: SparkSession, source: Source, target: Folder | None =
     """
     tables = Tables(spark, source)
     tables.open_all()
-    edition = f"{__version__}/{tables.fingerprint()}"
     store = TableStore(spark, target)
 
-    def publish(name: str) -> None:
+    def publish(name: str, transaction: Transaction) -> None:
+        transaction.replace(name, REPORTS[name](spark, tables.open_all()))
+
+    run_missing_steps(store, edition_of(tables), REPORTS, publish)
+    return reduce(DataFrame.unionByName, [_audit(name, store.read(name)) for name in REPORTS])
+
+
+def edition_of(tables: Tables) -> str:
+    """A mark that changes with the source files and with this library."""
+    return f"{__version__}/{tables.fingerprint()}"
+
+
+def run_missing_steps(
+    store: TableStore, edition: str, names: Iterable[str], step: Callable[[str, Transaction], None]
+) -> None:
+    """Commit each named step that the store does not hold in this edition yet.
+
+    The steps must be independent, so that the small ones can run while the event log is being read.
+    """
+
+    def commit(name: str) -> None:
         with store.transaction(name, edition) as transaction:
-            transaction.replace(name, REPORTS[name](spark, tables.open_all()))
+            step(name, transaction)
 
-    # The reports are independent, so the small ones run while the event log is being read.
-    missing = [name for name in REPORTS if store.progress(name) != edition]
+    missing = [name for name in names if store.progress(name) != edition]
     with ThreadPoolExecutor(len(REPORTS)) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(publish), name) for name in missing]
+        runs = [pool.submit(inheritable_thread_target(store.spark)(commit), n) for n in missing]
     for run in runs:
         run.result()
-    return reduce(DataFrame.unionByName, [_audit(name, store.read(name)) for name in REPORTS])
 
 
 def _audit(name: str, report: DataFrame) -> DataFrame:
