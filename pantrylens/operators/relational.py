@@ -57,9 +57,16 @@ def top_n_wide(df: DataFrame, keys: Sequence[str], value: str, n: int, prefix: s
 
 
 def region_filter(
-    df: DataFrame, state: str, city: str, regions: Mapping[str, Iterable[str]]
+    df: DataFrame, state: str, city: str, regions: Mapping[str, Iterable[str]] | DataFrame
 ) -> DataFrame:
-    """The rows whose city is listed under their state. The list is matched literally."""
+    """The rows whose city is listed under their state. The list is matched literally.
+
+    A list of any length can be given as a table with the same two columns. Repeated listings change
+    nothing, and nulls match nothing.
+    """
+    if isinstance(regions, DataFrame):
+        listings = regions.select(state, city).distinct()
+        return join_hot_keys(df, listings, [state, city], "left_semi").select(*df.columns)
     wanted = F.lit(False)
     for code, cities in regions.items():
         wanted |= (F.col(state) == code) & F.col(city).isin(listed(cities))

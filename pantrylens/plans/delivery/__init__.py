@@ -22,6 +22,7 @@ from pantrylens.plans.delivery.network import (
     supplier_distance_matrix,
     supplier_zones,
 )
+from pantrylens.plans.delivery.outages import plan_area_outages
 from pantrylens.plans.delivery.places import (
     anchor_distances,
     canonical_cities,
@@ -43,6 +44,7 @@ __all__ = [
     "new_supplier_sites",
     "place_nearest_supplier",
     "place_spelling_repair",
+    "plan_area_outages",
     "recoverable_customers",
     "relay_routes",
     "state_coverage",

@@ -33,19 +33,24 @@ def affected_customers(
     spark: SparkSession,
     source: Source,
     *,
-    regions: Mapping[str, Iterable[str]] = REGIONS,
+    regions: Mapping[str, Iterable[str]] | DataFrame | str = REGIONS,
     anchors: Mapping[str, tuple[str, str]] = ANCHORS,
     dedupe_cities: bool = False,
     earth: Earth = EARTH,
 ) -> DataFrame:
     """List the addresses in given cities, with active preferences and whole miles to each anchor.
 
+    ``regions`` lists cleaned cities by state. It may also be a table of ``city_name`` and
+    ``state_abbr`` of any length, or its catalog name, which is cleaned as the addresses are.
+
     An address without an account, answers or coordinates stays, with nulls. It is repeated for
     each gazetteer entry of its city and of an anchor, unless ``dedupe_cities`` is set. An anchor
     that the gazetteer does not hold in exactly that spelling empties the report.
     """
     tables = Tables(spark, source)
     cities = canonical_places(tables["us_cities"]) if dedupe_cities else tables["us_cities"]
+    if not isinstance(regions, Mapping):
+        regions = with_place(spark.table(regions) if isinstance(regions, str) else regions, *PLACE)
 
     def in_regions(df: DataFrame) -> DataFrame:
         return region_filter(df, "state_abbr", "city_name", regions)
