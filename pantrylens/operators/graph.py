@@ -78,6 +78,45 @@ def follow_to_roots(parents: DataFrame) -> DataFrame:
         )
 
 
+def trace_lineage(parents: DataFrame) -> DataFrame:
+    """``node``, ``root``, ``hops`` and number of ``descendants``, given each node's ``parent``.
+
+    A root has a null parent, and every other parent is a node. Nodes that lead into a circle reach
+    no root and are left out.
+
+    After pass ``k``, a node knows its ancestor at distance ``2 ** k`` and the size of its family
+    short of that distance, which it adds to that ancestor's. A tree has nodes at every depth up to
+    its height, so once a pass brings no node to its root, all the others are caught in circles.
+    """
+    snapshots = Snapshots("lineage")
+    state = parents.selectExpr(
+        "node",
+        "nvl(parent, node) AS ancestor",
+        "bigint(parent IS NOT NULL) AS hops",
+        "parent IS NULL AS arrived",
+        "1L AS family",
+    )
+    before = None
+    while True:
+        state, climbing = snapshots.save_and_measure(state, F.count_if(~F.col("arrived")))
+        if climbing in (0, before):
+            traced = ["node", "ancestor AS root", "hops", "family - 1 AS descendants"]
+            return state.where("arrived").selectExpr(*traced)
+        before, climbers = climbing, state.where("NOT arrived")
+        onward = state.selectExpr("node AS ancestor", "struct(ancestor, hops, arrived) AS next")
+        moved = climbers.join(onward, "ancestor").selectExpr(
+            "node", "next.ancestor", "hops + next.hops AS hops", "next.arrived", "family"
+        )
+        gains = climbers.groupBy("ancestor").agg(F.sum("family")).toDF("node", "gain")
+        state = (
+            state.where("arrived")
+            .unionByName(moved)
+            .join(gains, "node", "left")
+            .withColumn("family", F.col("family") + F.zeroifnull("gain"))
+            .drop("gain")
+        )
+
+
 def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """``node``, ``distance`` and ``previous`` node of all that can be reached from ``starts``.
 

@@ -11,6 +11,7 @@ from pantrylens.plans.catalog.ingredients import (
     recipe_ingredient_lines,
     unmatched_ingredients,
 )
+from pantrylens.plans.catalog.lineage import home_recipe_lineage
 from pantrylens.plans.catalog.tags import first_recipe_by_tag, recipe_per_tag, tag_calorie_profile
 from pantrylens.plans.catalog.variations import (
     approx_similar_recipes,
@@ -23,6 +24,7 @@ __all__ = [
     "catalog_nutrition",
     "first_recipe_by_tag",
     "frequent_ingredient_sets",
+    "home_recipe_lineage",
     "ingredient_spelling_repair",
     "near_duplicate_recipes",
     "nutrition_by_head",
