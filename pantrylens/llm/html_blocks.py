@@ -1,11 +1,20 @@
-"""A page as its sequence of leaf text blocks, each with the path of elements that leads to it."""
+"""A page as its sequence of leaf text blocks, each with the path of elements that leads to it.
+
+A name means different things at different places on a path: ``sidebar`` just above a block says
+what the block is, while around the whole article it only describes the layout. So every tag and
+name is recorded with its distance from the block, and with what else its element holds.
+"""
 
 import re
 from collections import Counter
+from collections.abc import Iterable
+from dataclasses import dataclass
 from functools import lru_cache
 from html.parser import HTMLParser
 from typing import NamedTuple
 
+from pantrylens.llm.html_names import PART_WORDS
+
 # Elements that begin and end a block of text.
 BLOCK_TAGS = frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset
@@ -35,22 +44,47 @@ IMPLIED_ENDS = {
 # Attributes whose words tell what an element is for.
 NAMING_ATTRIBUTES = frozenset(["class", "id", "itemprop", "role"])
 
+# Distances from a block are counted up to this.
+FAR = 2
+
+# The bits of a scope, which says what an element is or holds. A landmark is the main element, or a
+# top headline together with its article element or with prose.
+LANDMARK, FIRST_ARTICLE, MOST_TEXT = 1, 2, 4
+
+# The characters outside links that make a headline's surroundings prose rather than a masthead.
+PROSE_LENGTH = 200
+
+# What may stand between a leaf and the one before it, weakest first.
+JOINTS = ("", " ", "\n")
+TIGHT, SPACE, LINE = range(3)
+
 _MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
+class Mark(NamedTuple):
+    """A tag, or a word of a name after a dot, where it stands nearest above a block."""
+
+    word: str
+    distance: int
+    scope: int
+
+
 class Block(NamedTuple):
-    """A leaf of text. ``path`` holds the tags above it, and the words of their names after a dot.
+    """A leaf of text in the block element ``tag``.
 
-    ``closed`` and ``opened`` count the elements that end and begin since the block before.
+    An inline element that is named like a part of a page is a leaf of its own, so that it can be
+    judged apart from its line; ``joint`` says how a leaf follows the one before. ``closed`` and
+    ``opened`` count the block elements that end and begin between the two.
     """
 
     text: str
     tag: str
-    path: frozenset[str]
+    path: frozenset[Mark]
     link_share: float
     closed: int
     opened: int
+    joint: int
 
 
 def split_blocks(html: str | None) -> list[Block]:
@@ -65,16 +99,45 @@ def split_blocks(html: str | None) -> list[Block]:
     if not _MARKUP_START.match(parser.rawdata):
         parser.close()
     parser.end_block()
-    return parser.blocks
+    paths = _paths(parser.nodes)
+    return [Block(text, tag, paths[node], *rest) for text, tag, node, *rest in parser.leaves]
+
+
+def join_blocks(blocks: Iterable[Block], chosen: Iterable[bool]) -> str:
+    """The chosen leaves as text, with one line for each block element's text."""
+    parts, joint = [], TIGHT
+    for block, stays in zip(blocks, chosen):
+        joint = max(joint, block.joint)
+        if stays:
+            parts += [JOINTS[joint], block.text]
+            joint = TIGHT
+    return "".join(parts[1:])
+
+
+def shares_line(blocks: list[Block]) -> list[bool]:
+    """For each leaf, whether another stands in the same line."""
+    follows = [block.joint != LINE for block in blocks]
+    return [own or later for own, later in zip(follows, [*follows[1:], False])]
+
+
+@dataclass(slots=True)
+class _Node:
+    """An element on the paths, and the characters of ``prose`` outside links that it holds."""
+
+    parent: int
+    words: frozenset[str]
+    prose: int = 0
+    titled: bool = False
+    scope: int = 0
 
 
 class _Element(NamedTuple):
-    """An open element. ``block``, ``depth`` and ``path`` describe the innermost block element."""
+    """An open element. ``block`` and ``depth`` describe the innermost block element."""
 
     tag: str
     block: str
     depth: int
-    path: frozenset[str]
+    node: int
     unread: bool
     linked: bool
 
@@ -82,12 +145,14 @@ class _Element(NamedTuple):
 class _BlockParser(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[Block] = []
-        self._open = [_Element("", "", 0, frozenset(), False, False)]
+        self.leaves: list[tuple] = []
+        self.nodes = [_Node(0, frozenset())]
+        self._open = [_Element("", "", 0, 0, False, False)]
         self._open_tags = Counter()
         self._parts: list[str] = []
         self._linked_length = 0
         self._after_break = False
+        self._joint = LINE
         self._last_depth = self._least_depth = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -100,12 +165,16 @@ class _BlockParser(HTMLParser):
             self._line_break()
         if tag in VOID_TAGS:
             return
-        _, block, depth, path, unread, linked = self._open[-1]
+        _, block, depth, node, unread, linked = self._open[-1]
         if tag in BLOCK_TAGS or tag in UNREAD_TAGS:
-            names = " ".join(value or "" for name, value in attrs if name in NAMING_ATTRIBUTES)
-            block, depth, path = tag, depth + 1, _extended(path, tag, names)
+            block, depth = tag, depth + 1
         unread = unread or tag in UNREAD_TAGS or _is_hidden(tag, attrs)
-        self._open.append(_Element(tag, block, depth, path, unread, linked or tag == "a"))
+        names = " ".join([value or "" for name, value in attrs if name in NAMING_ATTRIBUTES])
+        if not unread and (words := _path_words(tag, names)):
+            self._end_leaf()
+            self.nodes.append(_Node(node, words))
+            node = len(self.nodes) - 1
+        self._open.append(_Element(tag, block, depth, node, unread, linked or tag == "a"))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -118,6 +187,8 @@ class _BlockParser(HTMLParser):
             element = self._open[-1]
             if element.tag in BLOCK_TAGS and not element.unread:
                 self.end_block()
+            elif element.node != self._open[-2].node:
+                self._end_leaf()
             self._open.pop()
             self._open_tags[element.tag] -= 1
             self._least_depth = min(self._least_depth, self._open[-1].depth)
@@ -132,14 +203,23 @@ class _BlockParser(HTMLParser):
             self._after_break = self._after_break and data.isspace()
 
     def end_block(self) -> None:
-        """Close the text that has been read since the last block."""
-        if text := " ".join("".join(self._parts).split()):
-            _, tag, depth, path, _, _ = self._open[-1]
+        """Close the line that is being read."""
+        self._end_leaf()
+        self._joint, self._after_break = LINE, False
+
+    def _end_leaf(self) -> None:
+        if not (raw := "".join(self._parts)):
+            return
+        joint = max(self._joint, SPACE * raw[0].isspace())
+        if text := " ".join(raw.split()):
+            _, tag, depth, node, _, _ = self._open[-1]
             closed, opened = self._last_depth - self._least_depth, depth - self._least_depth
-            link_share = min(self._linked_length / len(text), 1.0)
-            self.blocks.append(Block(text, tag, path, link_share, closed, opened))
+            linked = min(self._linked_length, len(text))
+            self.leaves.append((text, tag, node, linked / len(text), closed, opened, joint))
+            self.nodes[node].prose += len(text) - linked
             self._last_depth = self._least_depth = depth
-        self._parts, self._linked_length, self._after_break = [], 0, False
+            joint = SPACE * raw[-1].isspace()
+        self._parts, self._linked_length, self._joint = [], 0, joint
 
     def _line_break(self) -> None:
         if self._after_break:
@@ -155,12 +235,43 @@ class _BlockParser(HTMLParser):
         return False
 
 
+def _paths(nodes: list[_Node]) -> list[frozenset[Mark]]:
+    """The path to each node. Parents come before their children, so scopes are summed backwards."""
+    all_prose = sum([node.prose for node in nodes])
+    next((node for node in nodes if "article" in node.words), nodes[0]).scope = FIRST_ARTICLE
+    for node in nodes[:0:-1]:
+        node.titled |= "h1" in node.words
+        headed = node.titled and (node.prose >= PROSE_LENGTH or "article" in node.words)
+        node.scope |= LANDMARK * (headed or "main" in node.words)
+        node.scope |= MOST_TEXT * (2 * node.prose > all_prose)
+        parent = nodes[node.parent]
+        parent.prose += node.prose
+        parent.titled |= node.titled
+        parent.scope |= node.scope
+
+    paths = [frozenset()]
+    for node in nodes[1:]:
+        paths.append(_extended(paths[node.parent], node.words, node.scope))
+    return paths
+
+
 @lru_cache(maxsize=4096)
-def _extended(path: frozenset[str], tag: str, names: str) -> frozenset[str]:
-    """The path below one more element. The names of the whole page say nothing about its parts."""
-    if tag in ("html", "body"):
-        return path
-    return path | {tag, *[f".{word.lower()}" for word in _NAME_WORDS.findall(names)]}
+def _path_words(tag: str, names: str) -> frozenset[str]:
+    """What an element adds to a path. The names of the whole page say nothing about its parts."""
+    words = {word.lower() for word in _NAME_WORDS.findall(names)}
+    if tag in ("html", "body") or tag not in BLOCK_TAGS and words.isdisjoint(PART_WORDS):
+        return frozenset()
+    return frozenset([tag, *[f".{word}" for word in words]])
+
+
+@lru_cache(maxsize=1024)
+def _extended(path: frozenset[Mark], words: frozenset[str], scope: int) -> frozenset[Mark]:
+    above = [
+        mark if mark.distance == FAR else Mark(mark.word, mark.distance + 1, mark.scope)
+        for mark in path
+        if mark.word not in words
+    ]
+    return frozenset([*above, *[Mark(word, 0, scope) for word in words]])
 
 
 def _is_hidden(tag: str, attrs: list[tuple[str, str | None]]) -> bool:

@@ -2,7 +2,8 @@
 
 Pages whose markup says what their parts are label themselves. Their texts are also recomposed into
 random layouts, with descriptive tags, descriptive names or neither, so that the labeller learns
-from position, length, links and neighbours too.
+from position, length, links and neighbours too. Many of these layouts mention a sidebar, comments
+or another part in the names around the article, so that it learns where a name counts.
 """
 
 import random
@@ -10,46 +11,28 @@ from collections.abc import Sequence
 from html import escape
 from string import ascii_lowercase
 
-from pantrylens.llm.html_blocks import Block, split_blocks
+from pantrylens.llm.html_blocks import (
+    FIRST_ARTICLE,
+    LANDMARK,
+    MOST_TEXT,
+    Block,
+    shares_line,
+    split_blocks,
+)
+from pantrylens.llm.html_names import (
+    ARTICLE_NAMES,
+    NEUTRAL_NAMES,
+    PART_NAMES,
+    PART_TAGS,
+    PART_WORDS,
+)
 
 Example = tuple[list[Block], list[bool]]
 
-# Names that sites commonly give to the element around the article.
-ARTICLE_NAMES = """article article-body article-content body-text content entry entry-content main
-    main-content post post-body post-content story story-body text""".split()
-
-# Names that sites commonly give to the other parts of a page.
-PART_NAMES = {
-    "menu": "breadcrumb breadcrumbs menu nav navbar navigation pager pagination tags topbar",
-    "header": "brand header logo masthead site-header top",
-    "footer": "bottom colophon contentinfo copyright foot footer legal site-footer",
-    "sidebar": "aside complementary more popular rail recommended related side sidebar widget",
-    "notice": "alert banner consent cookie cookies disclaimer gdpr modal notice paywall popup",
-    "advert": "ad ad-slot ads advert advertisement promo sponsor sponsored",
-    "form": "login newsletter search signup subscribe",
-    "share": "share sharing social toolbar",
-    "byline": "author byline dateline meta",
-    "comments": "comment comment-list comments discussion replies reply responses thread",
-}
-
-# The elements that stand for those parts.
-PART_TAGS = {
-    "menu": "nav",
-    "header": "header",
-    "footer": "footer",
-    "sidebar": "aside",
-    "notice": "dialog",
-    "form": "form",
-}
-
-# Names that only serve the layout.
-NEUTRAL_NAMES = "box col column container grid inner layout page row section wrap wrapper".split()
-
 _ARTICLE_MARKS = frozenset(["article", "main", ".article", ".entry", ".post", ".story"])
-_PART_MARKS = frozenset(
-    [*PART_TAGS.values(), *[f".{name}" for names in PART_NAMES.values() for name in names.split()]]
-)
+_PART_MARKS = frozenset([*PART_TAGS.values(), *[f".{name}" for name in PART_WORDS]])
 _HEADER_MARKS = frozenset(["header", ".header"])
+_ADVERT_MARKS = frozenset(f".{name}" for name in PART_NAMES["advert"].split())
 
 # A private-use character that marks the article's texts while a composed page is parsed.
 _ARTICLE_SIGN = "\ue000"
@@ -57,15 +40,26 @@ _ARTICLE_SIGN = "\ue000"
 
 def label_by_markup(blocks: list[Block]) -> Example | None:
     """A page with the labels that its markup gives it, or None if it marks no article."""
-    has_element = any("article" in block.path and _is_unmarked(block) for block in blocks)
-    marks = frozenset(["article"]) if has_element else _ARTICLE_MARKS
-    labels = [bool(block.path & marks) and _is_unmarked(block) for block in blocks]
+    plain = [
+        {mark.word for mark in block.path} if _is_unmarked(block, in_line) else set()
+        for block, in_line in zip(blocks, shares_line(blocks))
+    ]
+    marks = {"article"} if any("article" in words for words in plain) else _ARTICLE_MARKS
+    labels = [not marks.isdisjoint(words) for words in plain]
     return (blocks, labels) if any(labels) else None
 
 
-def _is_unmarked(block: Block) -> bool:
-    """Whether nothing sets the block apart from an article. Its headline may stand in a header."""
-    parts = block.path & _PART_MARKS
+def _is_unmarked(block: Block, in_line: bool) -> bool:
+    """Whether nothing sets the block apart from an article. Its headline may stand in a header.
+
+    Elements around the article set nothing apart, and within a line only an advert is apart.
+    """
+    parts = _PART_MARKS.intersection(
+        word
+        for word, distance, scope in block.path
+        if not (scope & LANDMARK or scope == FIRST_ARTICLE | MOST_TEXT)
+        and (distance or not in_line or word in _ADVERT_MARKS)
+    )
     if block.tag in ("h1", "h2"):
         return parts <= _HEADER_MARKS
     return not parts and (block.link_share < 0.8 or block.tag == "p")
@@ -77,7 +71,7 @@ class PageComposer:
     def __init__(self, texts: Sequence[str], seed: int = 0):
         self._texts = [text.replace(_ARTICLE_SIGN, "-").split() for text in texts] or [["text"]]
         self._random = random.Random(seed)
-        self._tagged = self._named = 0.0
+        self._tagged = self._named = self._misleading = 0.0
 
     def example(self) -> Example:
         """The blocks and labels of a new page."""
@@ -89,17 +83,18 @@ class PageComposer:
         self._tagged, self._named = self._random.choice(
             [(1.0, 1.0), (1.0, 0.5), (1.0, 0.0), (0.5, 0.8), (0.0, 1.0), (0.0, 0.7), (0.0, 0.0)]
         )
+        self._misleading = self._random.choice([0.0, 0.3, 0.8]) * bool(self._named or self._tagged)
         before = self._parts(notice=0.3, header=0.6, menu=0.8, advert=0.4, form=0.15, sidebar=0.2)
         below = self._parts(share=0.2, advert=0.2, comments=0.5, form=0.2)
         beside = self._parts(sidebar=0.5, advert=0.2)
         after = self._parts(footer=0.9) + self._parts(notice=0.2)
         middle = self._maybe_wrapped(self._article() + below)
         if self._chance(self._tagged / 2):
-            middle = f"<main>{middle}</main>"
+            middle = self._frame("main", NEUTRAL_NAMES, middle)
         if self._chance(0.08):
             return f"<table><tr><td>{before}<td>{middle}<td>{beside}<tr><td>{after}</table>"
-        if self._chance(0.08):
-            return self._random.choice([self._article, self._body])()
+        if self._chance(0.12):
+            return self._random.choice([self._maybe_wrapped(middle), self._article(), self._body()])
         if self._chance(0.03):
             return before + beside + after
         page = before + self._maybe_wrapped(middle + beside) + after
@@ -112,12 +107,12 @@ class PageComposer:
             head = f"<header>{head}{byline}</header>" if self._chance(0.15) else head + byline
         body = self._body()
         if self._chance(0.3):
-            body = self._element("div", ARTICLE_NAMES, body)
+            body = self._element("div", ARTICLE_NAMES, body, also=self._spacing())
         tag = "article" if self._chance(self._tagged) else self._random.choice(["div", "section"])
         if self._named or self._tagged:
             kinds = ("share", "menu", "footer", "comments")
             body += "".join(self._part(kind, marked=True) for kind in kinds if self._chance(0.12))
-        return self._element(tag, ARTICLE_NAMES, head + body)
+        return self._frame(tag, ARTICLE_NAMES, head + body)
 
     def _body(self) -> str:
         plain = self._random.choice(["p"] * 8 + ["div", "br"])
@@ -145,7 +140,8 @@ class PageComposer:
             case "caption":
                 tag = self._random.choice(["blockquote", "figcaption", "pre", "dd"])
                 return self._own(tag, 3, 40)
-        return self._part(self._random.choice(["advert", "sidebar", "form", "notice"]), marked=True)
+        kind = self._random.choice(["advert", "advert", "sidebar", "form", "notice", "share"])
+        return self._part(kind, marked=True)
 
     def _parts(self, **chances: float) -> str:
         kinds = [kind for kind, chance in chances.items() if self._chance(chance)]
@@ -160,8 +156,10 @@ class PageComposer:
             return self._element(PART_TAGS[kind], names, inner)
         tag = self._random.choice(["div", "div", "div", "section"])
         if "<" not in inner and self._chance(0.3):
+            return f"<p>{self._element('span', names, inner, marked)}</p>"
+        if "<" not in inner and self._chance(0.4):
             tag = "p"
-        return self._element(tag, names, inner, marked)
+        return self._element(tag, names, inner, marked, self._spacing())
 
     def _filling(self, kind: str) -> str:
         title = f"<h3>{self._words(1, 4)}</h3>" * self._chance(0.6)
@@ -170,6 +168,8 @@ class PageComposer:
         if kind == "header":
             tag = self._random.choice(["h1", "div", "p"])
             return f"<{tag}>{self._words(1, 6)}</{tag}>" + self._links(1, 2) * self._chance(0.4)
+        if kind == "sidebar" and self._chance(0.25 * self._tagged):
+            return title + self._several(1, 3, self._teaser, self._random.choice(["h2", "h3"]))
         if kind == "sidebar":
             return title + self._random.choice([self._links(2, 12), self._prose(8, 60)])
         if kind == "form":
@@ -182,6 +182,9 @@ class PageComposer:
         links = self._links(1, 3) * self._chance(0.5 if kind == "footer" else 0.15)
         return self._prose(2, 40) + links
 
+    def _teaser(self, tag: str) -> str:
+        return f"<article><{tag}><a>{self._words(2, 9)}</a></{tag}>{self._prose(5, 30)}</article>"
+
     def _comment(self, tag: str, signed: bool) -> str:
         signature = f"<div>{self._words(1, 5)}</div>" * signed
         return self._element(tag, ["comment", "item", "reply"], signature + self._prose(3, 90))
@@ -200,20 +203,50 @@ class PageComposer:
         """A block of the article."""
         text = _ARTICLE_SIGN + self._words(least, most)
         text += f" <a>{self._words(1, 5)}</a>" * self._chance(0.15)
-        return f"{text}<br><br>" if tag == "br" else f"<{tag}>{text}</{tag}>"
-
-    def _element(self, tag: str, names: Sequence[str], inner: str, marked: bool = False) -> str:
+        if self._chance(0.1 * self._named):
+            text += self._inline() + (_ARTICLE_SIGN + self._words(1, 20)) * self._chance(0.7)
+        if tag == "br":
+            return f"{text}<br><br>"
+        return f'<{tag} class="{self._spacing() * self._chance(0.3)}">{text}</{tag}>'
+
+    def _inline(self) -> str:
+        """A named phrase within a line of the article. Only an advert is no part of the line."""
+        kind = "advert" if self._chance(0.4) else self._random.choice(list(PART_NAMES))
+        text = _ARTICLE_SIGN * (kind != "advert") + self._words(1, 12)
+        tag = self._random.choice(["span", "span", "a"])
+        return f" {self._element(tag, PART_NAMES[kind].split(), text, marked=True)} "
+
+    def _frame(self, tag: str, names: Sequence[str], inner: str) -> str:
+        """An element around the article, whose names may mention any other parts of the page."""
+        mentions = self._several(1, 3, self._mention, list(PART_NAMES))
+        return self._element(tag, names, inner, also=mentions * self._chance(self._misleading))
+
+    def _spacing(self) -> str:
+        """Names for styling, which speak of an element's top and bottom as a page's parts do."""
+        side = self._random.choice(["top", "bottom"])
+        return f" {self._meaningless()}-{side}" * self._chance(self._misleading / 2)
+
+    def _mention(self, kinds: Sequence[str]) -> str:
+        names = PART_NAMES[self._random.choice(kinds)].split()
+        return f" {self._meaningless()}-{self._random.choice(names)}"
+
+    def _meaningless(self) -> str:
+        return "".join(self._random.choices(ascii_lowercase, k=4))
+
+    def _element(
+        self, tag: str, names: Sequence[str], inner: str, marked: bool = False, also: str = ""
+    ) -> str:
         descriptive = tag in ("article", *PART_TAGS.values())
         if marked or self._chance(self._named * (0.4 if descriptive else 1.0)):
             name = self._random.choice(names)
         else:
-            meaningless = "".join(self._random.choices(ascii_lowercase, k=4))
-            name = self._random.choice(["", "", meaningless, self._random.choice(NEUTRAL_NAMES)])
-        return f'<{tag} class="{name}">{inner}</{tag}>'
+            others = ["", "", self._meaningless(), self._random.choice(NEUTRAL_NAMES)]
+            name = self._random.choice(others)
+        return f'<{tag} class="{name}{also}">{inner}</{tag}>'
 
     def _maybe_wrapped(self, inner: str) -> str:
         names = [*NEUTRAL_NAMES, "content", "main"]
-        return self._element("div", names, inner) if self._chance(0.4) else inner
+        return self._frame("div", names, inner) if self._chance(0.4) else inner
 
     def _several(self, least: int, most: int, make, *arguments: object) -> str:
         return "".join(make(*arguments) for _ in range(self._random.randint(least, most)))

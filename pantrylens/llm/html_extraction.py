@@ -16,43 +16,54 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pantrylens.llm import lstm
-from pantrylens.llm.arrays import bounds_of, owners, ranges
+from pantrylens.llm.arrays import bounds_of, owners, ranges, run_bounds
 from pantrylens.llm.frames import training_sample, with_computed
-from pantrylens.llm.html_blocks import BLOCK_TAGS, Block, split_blocks
-from pantrylens.llm.html_examples import (
-    ARTICLE_NAMES,
-    PART_NAMES,
-    Example,
-    PageComposer,
-    label_by_markup,
+from pantrylens.llm.html_blocks import (
+    BLOCK_TAGS,
+    FAR,
+    FIRST_ARTICLE,
+    LANDMARK,
+    MOST_TEXT,
+    Block,
+    Mark,
+    join_blocks,
+    shares_line,
+    split_blocks,
 )
+from pantrylens.llm.html_examples import Example, PageComposer, label_by_markup
+from pantrylens.llm.html_names import ARTICLE_NAMES, PART_NAMES, PART_WORDS
 from pantrylens.llm.words import Words
 
 # Buckets for the hashed names on a block's path, and for its hashed words.
-NAME_BUCKETS = 128
+NAME_BUCKETS = 64
 WORD_BUCKETS = 32
 
 # Pages that are labelled at once, by the size of their markup.
 PAGE_SLICE_BYTES = 1 << 20
 
-# Tags have features of their own, and so does each family of well-known names.
-_TAGS = sorted(BLOCK_TAGS)
-_FAMILIES = [ARTICLE_NAMES, *[names.split() for names in PART_NAMES.values()]]
-_PATH_FEATURES = 2 * len(_TAGS) + len(_FAMILIES) + NAME_BUCKETS
-_MEASURES = 6
+# A tag has a feature as the block's own, as one on its path, and as one around a landmark.
+_TAGS = {tag: number for number, tag in enumerate(sorted(BLOCK_TAGS))}
+
+# A family of well-known names has a feature for each place at which a name can stand: at some
+# distance, in an element of some scope, or in a phrase within a line.
+_FAMILIES = [ARTICLE_NAMES, PART_WORDS, *[names.split() for names in PART_NAMES.values()]]
+_SCOPES = (LANDMARK, FIRST_ARTICLE, MOST_TEXT, FIRST_ARTICLE | MOST_TEXT)
+_PLACES = FAR + 1 + len(_SCOPES) + 1
+
+_PATH_FEATURES = 3 * len(_TAGS) + len(_FAMILIES) * _PLACES + NAME_BUCKETS
+_MEASURES = 7
 FEATURES = _PATH_FEATURES + WORD_BUCKETS + _MEASURES
 
-# Pages per training step, and the blocks of one page that gradients flow through.
-_BATCH_PAGES = 24
-_TRAINING_BLOCKS = 64
+# A training step takes whole pages until it has this many blocks.
+_BATCH_BLOCKS = 640
 
 
 def train_block_labeller(
     pages: DataFrame,
     max_pages: int = 400,
     max_bytes: int = 8 << 20,
-    composed_pages: int = 1600,
-    steps: int = 400,
+    composed_pages: int = 2000,
+    steps: int = 500,
     seed: int = 0,
 ) -> lstm.Weights:
     """Train the labeller on a sample of at most ``max_pages`` pages and ``max_bytes`` of ``html``.
@@ -73,9 +84,9 @@ def extract_main_text(pages: DataFrame, labeller: lstm.Weights) -> DataFrame:
     """Add ``text``: the blocks of the whole ``html`` that belong to its article, one per line.
 
     Character references are decoded, and white space within a block becomes one space. A page that
-    is null, empty or has no article gives an empty text. Broken markup is tolerated. Every row is
-    returned and judged by its markup alone. Other columns are carried along, except one named
-    ``text``.
+    is null, empty or has no article gives an empty text, and a very long one is read whole. Broken
+    markup is tolerated. Every row is returned, also a repeated one, and judged by its markup alone.
+    Other columns are carried along, except one named ``text``. An empty table stays empty.
     """
     shared = pages.sparkSession.sparkContext.broadcast(labeller)
 
@@ -89,53 +100,82 @@ def main_texts(markup: Sequence[str | None], labeller: lstm.Weights) -> list[str
     """The main text of each of a few pages."""
     pages = [split_blocks(html) for html in markup]
     bounds = bounds_of([len(blocks) for blocks in pages])
-    features = _features([block for blocks in pages for block in blocks])
-    chosen = iter(lstm.predict(labeller, features, bounds) >= 0.5)
-    return ["\n".join([block.text for block in blocks if next(chosen)]) for blocks in pages]
+    features = _Features([block for blocks in pages for block in blocks]).of(slice(None))
+    chosen = np.split(lstm.predict(labeller, features, bounds) >= 0.5, bounds[1:-1])
+    return list(map(join_blocks, pages, chosen))
+
+
+class _Features:
+    """The vectors of many blocks. Most share their path with others, so each path is held once."""
+
+    def __init__(self, blocks: list[Block]):
+        in_line, known = shares_line(blocks), {}
+        places = [(block.tag, block.path, shared) for block, shared in zip(blocks, in_line)]
+        self._path = np.array([known.setdefault(place, len(known)) for place in places], int)
+        self._paths = np.array([_path_features(*place) for place in known], np.float32)
+
+        words = Words.of(pa.array([block.text for block in blocks], pa.string()))
+        buckets = (words.distinct_hashes() % WORD_BUCKETS).astype(np.int64)[words.codes]
+        cells = owners(words.bounds) * WORD_BUCKETS + buckets
+        counts = np.bincount(cells, minlength=len(blocks) * WORD_BUCKETS).reshape(-1, WORD_BUCKETS)
+        moves = np.array([(block.closed, block.opened) for block in blocks]).reshape(-1, 2)
+        own = [
+            counts / (words.lengths[:, None] + 4),
+            np.log(words.lengths) / 2 - 1,
+            [2 * block.link_share for block in blocks],
+            np.log1p(moves),
+            moves > 1,
+            in_line,
+        ]
+        self._own = np.column_stack(own).astype(np.float32)
+
+    def of(self, blocks: np.ndarray | slice) -> np.ndarray:
+        """One row for each of the chosen blocks."""
+        paths = self._paths.reshape(-1, _PATH_FEATURES)
+        return np.hstack([paths[self._path[blocks]], self._own[blocks]])
 
 
-def _features(blocks: list[Block]) -> np.ndarray:
-    features = np.zeros((len(blocks), FEATURES), np.float32)
-    if not blocks:
-        return features
-    texts, tags, paths, link_shares, closed, opened = zip(*blocks)
-    features[:, :_PATH_FEATURES] = list(map(_path_features, tags, paths))
+@lru_cache(maxsize=4096)
+def _path_features(tag: str, path: frozenset[Mark], in_line: bool) -> np.ndarray:
+    tags, families = np.zeros((3, len(_TAGS))), np.zeros((len(_FAMILIES), _PLACES))
+    hashed = np.zeros(NAME_BUCKETS)
+    if tag in _TAGS:
+        tags[0, _TAGS[tag]] = 1
+    in_phrase = in_line and not any(word in _TAGS and not distance for word, distance, _ in path)
+    for mark in path:
+        if mark.word in _TAGS:
+            tags[2 if mark.scope & LANDMARK else 1, _TAGS[mark.word]] = 1
+        elif mark.word.startswith("."):
+            families[_families_of(mark.word[1:]), _place(mark, in_phrase)] = 2
+            if not mark.scope & LANDMARK:
+                hashed[zlib.crc32(mark.word.encode()) % NAME_BUCKETS] = 1
+    hashed /= 4 * max(hashed.sum(), 1) ** 0.5
+    return np.concatenate([tags.ravel(), families.ravel(), hashed], dtype=np.float32)
 
-    words = Words.of(pa.array(texts, pa.string()))
-    buckets = (words.distinct_hashes() % WORD_BUCKETS).astype(np.int64)[words.codes]
-    cells = owners(words.bounds) * WORD_BUCKETS + buckets
-    counts = np.bincount(cells, minlength=len(blocks) * WORD_BUCKETS).reshape(len(blocks), -1)
-    features[:, _PATH_FEATURES:-_MEASURES] = counts / (words.lengths[:, None] + 4)
 
-    moves = np.column_stack([closed, opened])
-    features[:, -_MEASURES:] = np.column_stack(
-        [np.log(words.lengths) / 2 - 1, 2 * np.array(link_shares), np.log1p(moves), moves > 1]
-    )
-    return features
+@lru_cache(maxsize=4096)
+def _families_of(name: str) -> np.ndarray:
+    return np.flatnonzero([name in family for family in _FAMILIES])
 
 
-@lru_cache(maxsize=4096)
-def _path_features(tag: str, path: frozenset[str]) -> np.ndarray:
-    names = {step[1:] for step in path if step.startswith(".")}
-    hashed = np.zeros(NAME_BUCKETS)
-    hashed[[zlib.crc32(name.encode()) % NAME_BUCKETS for name in names]] = 1
-    known = [
-        *[tag == other for other in _TAGS],
-        *[other in path for other in _TAGS],
-        *[2 * (not names.isdisjoint(family)) for family in _FAMILIES],
-    ]
-    return np.concatenate([known, hashed / (4 * max(len(names), 1) ** 0.5)]).astype(np.float32)
+def _place(mark: Mark, in_phrase: bool) -> int:
+    if in_phrase and not mark.distance:
+        return _PLACES - 1
+    if not mark.scope:
+        return mark.distance
+    return FAR + 1 + _SCOPES.index(mark.scope & LANDMARK or mark.scope)
 
 
 def _batches(examples: list[Example], seed: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Random pages without end; of a long page, a random stretch."""
-    features = _features([block for blocks, _ in examples for block in blocks]).astype(np.float16)
+    """Whole pages in random order, without end."""
+    features = _Features([block for blocks, _ in examples for block in blocks])
     labels = np.array([label for _, labels in examples for label in labels])
-    bounds = bounds_of([len(blocks) for blocks, _ in examples])
-    random = np.random.default_rng(seed)
-    while True:
-        pages = random.integers(len(examples), size=_BATCH_PAGES)
-        sizes = np.diff(bounds)[pages]
-        lengths = np.minimum(sizes, _TRAINING_BLOCKS)
-        blocks = ranges(bounds[pages] + random.integers(sizes - lengths + 1), lengths)
-        yield features[blocks].astype(np.float32), bounds_of(lengths), labels[blocks]
+    sizes = np.array([len(blocks) for blocks, _ in examples], int)
+    starts, random = bounds_of(sizes), np.random.default_rng(seed)
+    while len(sizes):
+        # A step takes as long as its longest page, so pages of similar size go together.
+        order = np.argsort(sizes * random.uniform(1, 1.6, len(sizes)))
+        groups = np.split(order, run_bounds(np.cumsum(sizes[order]) // _BATCH_BLOCKS)[1:-1])
+        for pages in map(groups.__getitem__, random.permutation(len(groups))):
+            blocks = ranges(starts[pages], sizes[pages])
+            yield features.of(blocks), bounds_of(sizes[pages]), labels[blocks]

@@ -10,8 +10,15 @@ from html import unescape
 import numpy as np
 import pytest
 
-from pantrylens.llm import lstm, queries
-from pantrylens.llm.html_blocks import split_blocks
+from pantrylens.llm import html_extraction, lstm, queries
+from pantrylens.llm.html_blocks import (
+    FIRST_ARTICLE,
+    LANDMARK,
+    LINE,
+    MOST_TEXT,
+    join_blocks,
+    split_blocks,
+)
 from pantrylens.llm.html_extraction import extract_main_text, main_texts, train_block_labeller
 from tests.llm.support import prose, with_clashing_columns
 from tests.support import assert_same_rows, frame, rows_of
@@ -43,8 +50,26 @@ LAYOUTS = {
         <td>{LINKS}</td></tr><tr><td>(7)</td></tr></table>""",
     "only an article": "<h1>[5]</h1><p>[40]</p><p>[12]</p>",
     "no article": f"<nav>{MENU}</nav><div class=ad>(30)</div><footer>(9)</footer>",
+    "an advert as a line": """<article><h1>[5]</h1><p>[50]</p><p><span class="advert">(15)</span>
+        </p><p>[60]</p><p>[30]</p></article>""",
+    "teasers before the article": f"""<nav>{MENU}</nav><div class="sidebar"><article><h2><a>(5)</a>
+        </h2><p>(20)</p></article></div><article><h1>[6]</h1><p>[70]</p><p>[50]</p></article>""",
+    "spaced paragraphs": """<article><h1>[5]</h1><div class="entry-content margin-top"><p>[50]</p>
+        <p class="padding-top">[40]</p><p class="border-bottom">[60]</p><p>[30]</div></article>""",
 }
 
+# Markup around an article that names other parts of a page. Training composes none of these names.
+WRAPPERS = [
+    '<article class="post author-jane">{}</article>',
+    '<div class="margin-top"><article>{}</article></div>',
+    '<div class="layout has-sidebar"><main><article>{}</article></main><aside>(30)</aside></div>',
+    '<article class="post comments-open">{}</article>',
+    '<div id="adFreeLayout" class="cookie-consent-given"><div class="story">{}</div></div>',
+    '<section class="nav-collapsed sticky-footer social-on"><article>{}</article></section>',
+    '<div class="with-sidebar"><div class="tags-travel">{}</div><div id=sidebar><p>(40)</div></div>',
+    '<form class="search-enabled"><main class="below-header promo-free">{}</main></form>',
+]
+
 
 def filled(layout: str, rng: random.Random) -> tuple[str, str]:
     article = []
@@ -82,14 +107,61 @@ def test_blocks(html, texts):
 
 def test_a_block_knows_its_path_and_links():
     html = '<body class="x"><div id="mainNav"><ul><li><a>ab</a>cd<li>e</ul></div><p>f'
-    path = {"div", ".main", ".nav", "ul", "li"}
+    path = {(word, 2, MOST_TEXT) for word in ("div", ".main", ".nav")}
+    path |= {("ul", 1, MOST_TEXT), ("li", 0, 0)}
     assert split_blocks(html) == [
-        ("abcd", "li", path, 0.5, 0, 4),
-        ("e", "li", path, 0.0, 1, 1),
-        ("f", "p", {"p"}, 0.0, 3, 1),
+        ("abcd", "li", path, 0.5, 0, 4, LINE),
+        ("e", "li", path, 0.0, 1, 1, LINE),
+        ("f", "p", {("p", 0, 0)}, 0.0, 3, 1, LINE),
     ]
 
 
+def test_the_nearest_use_of_a_name_counts_and_knows_what_it_surrounds():
+    html = "<div class=has-ad><article><h1>headline</h1><p class=ad>buy</article></div>"
+    found = [[m[1:] for m in block.path if m.word == ".ad"] for block in split_blocks(html)]
+    assert found == [[(2, LANDMARK | FIRST_ARTICLE | MOST_TEXT)], [(0, 0)]]
+
+
+def test_a_named_phrase_is_a_leaf_that_leaves_its_line_intact():
+    blocks = split_blocks("<p>a <i class=ad>b</i>, <b class=x>c</b><p><i class=ad>d </i>e<p>f")
+    assert [block.text for block in blocks] == ["a", "b", ", c", "d", "e", "f"]
+    assert join_blocks(blocks, [True] * 6) == "a b, c\nd e\nf"
+    assert join_blocks(blocks, [True, False, True, False, True, False]) == "a , c\ne"
+
+
+def test_predictions_match_a_plain_network_that_reads_step_by_step():
+    rng = np.random.default_rng(2)
+    shapes = lstm.initial_weights(5, 4, 3)
+    weights = {name: rng.standard_normal(values.shape) for name, values in shapes.items()}
+    sequences = [rng.standard_normal((length, 5)) for length in (3, 0, 7, 1, 7)]
+
+    def logistic(values):
+        return 1 / (1 + np.exp(-values))
+
+    def read(items, way: str) -> list:
+        output, cell, outputs = np.zeros(3), np.zeros(3), []
+        for item in items:
+            gates = item @ weights[f"{way}_input"] + output @ weights[f"{way}_state"]
+            admit, keep, show, candidate = np.split(gates + weights[f"{way}_bias"], 4)
+            cell = logistic(keep) * cell + logistic(admit) * np.tanh(candidate)
+            outputs.append(output := logistic(show) * np.tanh(cell))
+        return outputs
+
+    expected = []
+    for sequence in sequences:
+        items = np.tanh(sequence @ weights["dense"] + weights["dense_bias"])
+        for parts in zip(items, read(items, "forward"), read(items[::-1], "backward")[::-1]):
+            expected += [*logistic(np.hstack(parts) @ weights["output"] + weights["output_bias"])]
+    bounds = np.cumsum([0, *map(len, sequences)])
+    assert lstm.predict(weights, np.vstack(sequences), bounds) == pytest.approx(expected)
+
+
+def test_training_sees_long_pages_whole():
+    examples = [(split_blocks("<p>a" * size), [True] * size) for size in (3, 40, 2000)]
+    batches = html_extraction._batches(examples, seed=0)
+    assert {size for _ in range(6) for size in np.diff(next(batches)[1])} == {3, 40, 2000}
+
+
 def test_gradients_match_finite_differences():
     rng = np.random.default_rng(0)
     weights = {name: w.astype(float) for name, w in lstm.initial_weights(5, 4, 3).items()}
@@ -121,6 +193,25 @@ def test_articles_are_found_in_handwritten_layouts(labeller, layout):
     assert np.mean(np.array(main_texts(pages, labeller)) == np.array(articles)) >= 0.9
 
 
+@pytest.mark.parametrize("wrapper", WRAPPERS)
+@pytest.mark.parametrize("headline", ["h1", "h2"])
+def test_names_around_the_article_do_not_lose_it(labeller, wrapper, headline):
+    rng, body = random.Random(2), f"<{headline}>[6]</{headline}><p>[50]<p>[70]<p>[30]</p>"
+    layouts = [wrapper.format(body), f"<nav>{MENU}</nav>{wrapper.format(body)}<footer>(9)</footer>"]
+    pages, articles = zip(*[filled(layout, rng) for layout in layouts * 10])
+    assert main_texts(pages, labeller) == list(articles)
+
+
+def test_an_advert_leaves_a_sentence_and_an_author_stays_in_it(labeller):
+    rng = random.Random(3)
+    for _ in range(20):
+        title, start, advert, name, end = (prose(rng, size, "bb") for size in (5, 30, 6, 2, 20))
+        lines = f"""<p>{start} <span class="advert">{advert}</span> {end}</p>
+            <p>{end} <span class="author">{name}</span>, {start}</p>"""
+        (text,) = main_texts([f"<article><h1>{title}</h1>{lines}</article>"], labeller)
+        assert text == f"{title}\n{start} {end}\n{end} {name}, {start}"
+
+
 def test_odd_pages_are_all_returned(spark, labeller):
     rng = random.Random(1)
     long_page, long_text = filled(f"<nav>{MENU}</nav><article>{'<p>[30]' * 4000}</article>", rng)
