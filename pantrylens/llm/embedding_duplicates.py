@@ -1,8 +1,10 @@
 """Groups of nearly parallel embeddings, screened by binary codes and confirmed exactly.
 
 1. Equal vectors are merged. The others are dealt into buckets by the signs of random projections,
-   in as many tables as it takes for a linked pair to share a bucket. The more vectors a label has,
-   the more signs are used. A crowded bucket is cut into tiles, and each two tiles form a cell.
+   in as many tables as it takes for a linked pair to share a bucket. How many signs part the others
+   depends on their angles, which are measured on a sample of each label: vectors that lean one way
+   need far more than evenly spread ones. A crowded bucket is cut into tiles, and each two tiles
+   form a cell.
 2. Only the codes of :mod:`pantrylens.llm.binary_codes` travel to the cells. Their confidence
    bounds name the few vectors that may have a link there.
 3. Those vectors are fetched, and the pairs that the bounds leave open are recomputed exactly. A
@@ -12,6 +14,7 @@
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,19 +23,29 @@ from pyspark.sql import functions as F
 
 from pantrylens.llm.arrays import from_binary, matrix_rows, to_binary
 from pantrylens.llm.binary_codes import Quantizer
-from pantrylens.llm.vectors import is_usable, normalized, to_matrix
+from pantrylens.llm.frames import join_by_size
+from pantrylens.llm.vectors import digest, is_usable, normalized, to_matrix
+from pantrylens.llm.workers import map_batches, prepare_workers
 from pantrylens.operators.graph import with_component
-from pantrylens.operators.relational import spread
-from pantrylens.session import ship_package
+from pantrylens.operators.relational import spread, top_k_per_group
 from pantrylens.sources.scratch import Workspace, materialize
 
 # The vectors of one tile. A cell compares up to two tiles.
 TILE_VECTORS = 1024
 
-# Vectors that are encoded at once, and components of open pairs that are gathered at once.
+# The vectors of a label whose angles are measured. They choose the plan, never the links.
+SAMPLE_VECTORS = 512
+
+# A bucket's signs are the bits of one number.
+_MOST_SIGNS = 62
+
+# Vectors that are encoded at once, their signs that are computed at once, and components of open
+# pairs that are gathered at once.
 _ENCODED_AT_ONCE = 2048
+_SIDES_AT_ONCE = 1 << 21
 _COMPONENTS_AT_ONCE = 1 << 19
 
+_DEPTHS = "space long, signs long"
 _CODES = "original long, space long, dimension int, code binary, buckets array<long>"
 _SUSPECTS = "cell binary, original long, table int, side int"
 _LINKS = "original long, links long, root long"
@@ -54,11 +67,12 @@ def group_similar_embeddings(
 
     A row links with nothing if its label is null, or its vector is null, empty, zero or has a null
     or non-finite component. Vectors of different lengths never link. Of rows that share an id, the
-    smallest usable one stands for it. Rows without an id take no part. Other columns are ignored.
+    smallest usable one stands for it. Rows without an id take no part. Other columns are ignored,
+    and an empty table gives no rows.
     """
     if not 0 < threshold <= 1 or not 0 < miss_probability < 1:
         raise ValueError("threshold must lie in (0, 1], and miss_probability in (0, 1)")
-    ship_package(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     search = _Search(threshold, miss_probability, tile_vectors, seed)
     usable = F.col("label").isNotNull() & is_usable("embedding")
     point = F.when(usable, F.struct("label", F.size("embedding").alias("dimension"), "embedding"))
@@ -66,8 +80,8 @@ def group_similar_embeddings(
     with Workspace() as workspace:
         rows = vectors.where("vec_id IS NOT NULL").groupBy(F.col("vec_id").cast("long"))
         rows = workspace.save(rows.agg(F.min(point)).toDF("vec_id", "point"), "vectors")
-        originals = rows.dropna().groupBy("point").agg(F.min("vec_id"), F.count("*"))
-        originals = workspace.save(originals.toDF("point", "original", "copies"), "originals")
+        rows = _with_originals(rows, workspace)
+        originals = rows.where("vec_id = original AND point IS NOT NULL")
 
         codes = workspace.save(_encode(originals, search, workspace), "codes")
         cells = spread(_cells(codes, tile_vectors, workspace), "cell").groupBy("cell")
@@ -84,27 +98,37 @@ def group_similar_embeddings(
         linked = found.groupBy("original").agg(F.sum("links").alias("links"))
         edges = found.selectExpr("original AS src", "root AS dst")
         linked = workspace.save(with_component(linked, "original", edges, "component"), "linked")
-        result = (
-            rows.join(originals, "point", "left")
-            .withColumn("original", F.coalesce("original", "vec_id"))
-            .join(linked, "original", "left")
-            .selectExpr(
-                "vec_id",
-                "coalesce(links, 0) + coalesce(copies, 1) - 1 AS n_links",
-                "coalesce(component, original) AS component_id",
-            )
+        result = rows.join(linked, "original", "left").selectExpr(
+            "vec_id",
+            "coalesce(links, 0) + copies - 1 AS n_links",
+            "coalesce(component, original) AS component_id",
         )
         return materialize(result.withColumn("kept", F.expr("vec_id = component_id")), "similar")
 
 
+def _with_originals(rows: DataFrame, workspace: Workspace) -> DataFrame:
+    """Add the smallest id with an equal ``point``, as ``original``, and its number of ``copies``."""
+    named = rows.dropna().select("vec_id", digest("point").alias("digest"))
+    equal = named.groupBy("digest").agg(F.min("vec_id"), F.count("*"))
+    equal = workspace.save(equal.toDF("digest", "original", "copies").where("copies > 1"), "equal")
+    copies = workspace.save(named.join(equal, "digest").drop("digest"), "copies")
+    return join_by_size(rows, copies, "left", numbers=2).withColumns(
+        {"original": F.nvl("original", "vec_id"), "copies": F.nvl("copies", F.lit(1))}
+    )
+
+
 def _encode(originals: DataFrame, search: "_Search", workspace: Workspace) -> DataFrame:
     """Each vector's code and buckets. A ``space`` is a label and dimension, by its smallest id."""
     points = originals.select("original", "point.*")
     spaces = points.groupBy("label", "dimension").agg(F.min("original"), F.count("*"))
     spaces = workspace.save(spaces.toDF("label", "dimension", "space", "size"), "spaces")
-    signs = F.greatest(F.lit(0), F.ceil(F.log2(F.col("size") / search.tile_vectors)))
-    sized = points.join(spaces, ["label", "dimension"]).withColumn("signs", signs)
-    return sized.drop("label", "size").mapInArrow(search.encode, _CODES)
+    points = points.join(spaces, ["label", "dimension"]).drop("label")
+
+    large = points.where(F.col("size") > search.tile_vectors)
+    samples = top_k_per_group(large, ["space"], [F.xxhash64("original")], SAMPLE_VECTORS)
+    depths = samples.groupBy("space").applyInArrow(lambda rows: search.depth(rows), _DEPTHS)
+    points = points.join(workspace.save(depths, "depths"), "space", "left").fillna({"signs": 0})
+    return map_batches(points.drop("size"), search.encode, _CODES)
 
 
 def _cells(codes: DataFrame, tile_vectors: int, workspace: Workspace) -> DataFrame:
@@ -144,6 +168,35 @@ class _Search:
         parted = 1 - (1 - math.acos(self.threshold) / math.pi) ** signs
         return math.ceil(math.log(self.miss_probability) / math.log(parted)) if parted else 1
 
+    def signs(self, units: np.ndarray, size: int) -> int:
+        """The cheapest number of signs for ``size`` vectors that are spread like the ``units``.
+
+        Each table costs a vector one shuffle, reckoned as the comparisons of a tile, and one
+        comparison for every vector that it collides with. There are never fewer signs than evenly
+        spread vectors need.
+        """
+        cosines = (units @ units.T)[np.triu_indices(len(units), 1)]
+        agreement = 1 - np.arccos(np.clip(cosines, -1, 1)) / np.pi
+        agreement, pairs = np.unique(agreement.round(3), return_counts=True)
+        fewest = max(math.ceil(math.log2(size / self.tile_vectors)), 0)
+
+        def cost(signs: int) -> float:
+            collisions = size * np.average(agreement**signs, weights=pairs)
+            return self.tables(signs) * (self.tile_vectors + collisions)
+
+        return min(range(fewest, _MOST_SIGNS + 1), key=cost)
+
+    def depth(self, sample: pa.Table) -> pa.Table:
+        """The number of signs for the space that a sample comes from."""
+        signs = self.signs(normalized(to_matrix(sample["embedding"])), sample["size"][0].as_py())
+        return pa.table({"space": sample["space"][:1], "signs": [signs]})
+
+    def buckets(self, units: np.ndarray, signs: int) -> np.ndarray:
+        """Each unit vector's bucket in every table."""
+        tables = self.tables(signs)
+        sides = units @ _projections(self.seed, units.shape[1], signs, tables) > 0
+        return sides.reshape(len(units), tables, signs) @ (1 << np.arange(signs))
+
     def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             shapes = np.column_stack([batch["dimension"].to_numpy(), batch["signs"].to_numpy()])
@@ -180,11 +233,10 @@ class _Search:
         return found.filter(links > 0)
 
     def _encode(self, rows: pa.RecordBatch, dimension: int, signs: int) -> pa.RecordBatch:
-        units, tables = normalized(to_matrix(rows["embedding"])), self.tables(signs)
+        units = normalized(to_matrix(rows["embedding"]))
         codes = Quantizer(dimension, self.seed).encode(units)
-        random = np.random.default_rng([self.seed, dimension, signs])
-        sides = units @ random.standard_normal((dimension, tables * signs)) > 0
-        buckets = sides.reshape(len(units), tables, signs) @ (1 << np.arange(signs))
+        parts = np.array_split(units, 1 + len(units) * signs * self.tables(signs) // _SIDES_AT_ONCE)
+        buckets = np.vstack([self.buckets(part, signs) for part in parts])
         return (
             rows.select(["original", "space", "dimension"])
             .append_column("code", to_binary(codes, np.arange(len(codes) + 1)))
@@ -205,6 +257,12 @@ class _Search:
         return left[one], right[other]
 
 
+@lru_cache(maxsize=1)
+def _projections(seed: int, dimension: int, signs: int, tables: int) -> np.ndarray:
+    random = np.random.default_rng([seed, dimension, signs])
+    return random.standard_normal((dimension, tables * signs))
+
+
 def _smallest(ids: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """The smallest id that each row is connected to, given each link in both directions."""
     while True:

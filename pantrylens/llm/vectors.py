@@ -13,6 +13,11 @@ def is_usable(vector: str) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda value: value != 0), F.lit(False))
 
 
+def digest(vector: str) -> Column:
+    """128 bits that stand for a vector in a shuffle, so that the vector itself need not move."""
+    return F.array(*[F.xxhash64(F.lit(salt), vector) for salt in range(2)])
+
+
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """One row of doubles for each of one or more vectors of equal length."""
     return pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
