@@ -8,7 +8,8 @@ Each table that is searched costs one shuffle of the vectors, and more probes ca
 tables. So the probes are measured for every number of tables, and the cheapest pair is used.
 
 The buckets of a table are dealt into cells of bounded size, and a crowded cell into several parts.
-Queries are shuffled to the cells that they probe; neither side is broadcast.
+Equal queries are asked once. Queries are shuffled to the cells that they probe, in several parties
+where there are many, so neither side is broadcast and no group grows with a crowd on either.
 """
 
 import math
@@ -24,15 +25,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pantrylens.llm.arrays import list_array, matrix_rows, ranges, run_bounds, scramble
+from pantrylens.llm.arrays import list_array, matrix_rows, run_bounds, scramble
 from pantrylens.llm.cross_polytope import CrossPolytopeHasher
 from pantrylens.llm.frames import join_by_size
-from pantrylens.llm.vectors import is_usable, to_matrix
+from pantrylens.llm.reranking import nearest_in_blocks
+from pantrylens.llm.vectors import digest, is_usable, to_matrix
+from pantrylens.llm.workers import prepare_workers
 from pantrylens.operators.relational import spread, top_k_per_group
-from pantrylens.session import ship_package
 from pantrylens.sources.scratch import Workspace, materialize
 
-# A bucket holds at least this many vectors on average, and a cell about this many components.
+# A bucket holds at least this many vectors on average. A cell holds about this many components, and
+# a party of its visitors at most about as many.
 BUCKET_VECTORS = 32
 CELL_COMPONENTS = 1 << 19
 
@@ -70,16 +73,17 @@ class NeighbourIndex:
 
     @classmethod
     def build(
-        cls, vectors: DataFrame, tables: int = 8, fit_sample: int = 4096, seed: int = 0
+        cls, vectors: DataFrame, tables: int | None = None, fit_sample: int = 4096, seed: int = 0
     ) -> "NeighbourIndex":
         """Index every ``embedding`` under its ``vec_id``.
 
+        There are 8 ``tables`` by default, and two more for each doubling from 65,536 vectors on.
         Only the centre and radius of the data come from a sample, of ``fit_sample`` vectors.
         Rows take no part if they have no id, or a vector that is null, zero, has a null or
         non-finite component. The others must be of one length. Of rows that share an id, the
         smallest usable vector stands for it. Other columns are ignored.
         """
-        ship_package(vectors.sparkSession)
+        prepare_workers(vectors.sparkSession)
         rows = _usable_rows(vectors)
         lengths = _lengths(rows)
         if len(lengths) > 1:
@@ -91,7 +95,7 @@ class NeighbourIndex:
         centre = np.median(points, axis=0)
         radius = float(np.median(np.linalg.norm(points - centre, axis=1))) or 1.0
         bits = max((size // BUCKET_VECTORS).bit_length() - 1, 0)
-        hasher = CrossPolytopeHasher(centre, radius, bits, tables, seed)
+        hasher = CrossPolytopeHasher(centre, radius, bits, tables or max(2 * bits - 12, 8), seed)
         cells = max(math.ceil(size * dimension / CELL_COMPONENTS), 1)
 
         def enter(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,14 +165,16 @@ class NeighbourIndex:
 
     def exact_neighbours(self, queries: pa.Table, k: int) -> DataFrame:
         """The true neighbours of a few queries, found by passing over all vectors in blocks."""
-        asked = list(zip(queries["vec_id"].to_pylist(), to_matrix(queries["embedding"])))
+        query_ids, asked = queries["vec_id"].to_numpy(), to_matrix(queries["embedding"])
 
         def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part in _parts(batches, 4 * _HASHED_AT_ONCE):
                 ids, points = part["vec_id"].to_numpy(), to_matrix(part["embedding"])
-                yield pa.concat_batches([_nearest(*query, ids, points, k) for query in asked])
+                everyone = [(np.arange(len(asked)), np.arange(len(ids)))]
+                yield nearest_in_blocks(query_ids, asked, ids, points, everyone, k + 1)
 
-        return _ranked(self.vectors.select("vec_id", "embedding").mapInArrow(scan, _PAIRS), k)
+        pairs = self.vectors.select("vec_id", "embedding").mapInArrow(scan, _PAIRS)
+        return _ranked(pairs.where("query_id != vec_id"), k)
 
     def contenders(self, k: int, workspace: Workspace) -> "NeighbourIndex":
         """The index without the copies that cannot be among the ``k`` nearest of any query.
@@ -189,29 +195,43 @@ class NeighbourIndex:
     def search(self, queries: DataFrame, k: int, probes: int) -> DataFrame:
         """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` nearest found.
 
-        A query whose probes meet fewer than ``k`` vectors is compared with all of them instead.
+        Each different vector is asked once, for one neighbour more, and its queries then leave out
+        their own id. One whose probes meet too few vectors is compared with all of them instead.
         """
         with Workspace() as workspace:
             queries = workspace.save(self._queries(queries), "queries")
-            index = self.contenders(k, workspace)
-            load = F.count("*") * len(self.hasher.centre) / (2 * CELL_COMPONENTS)
-            parts = index.entries.groupBy("table", "cell").agg(F.ceil(load).alias("parts"))
-            parts = workspace.save(parts, "cells")
-            found = workspace.save(index._visit(self._probe(queries, probes), parts, k), "found")
-
-            satisfied = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
-            short = workspace.save(queries.join(satisfied, "vec_id", "left_anti"), "short")
-            if not short.isEmpty():
-                everywhere = short.selectExpr(
-                    "vec_id AS query_id",
-                    "embedding",
-                    "0L AS table",
-                    f"explode(sequence(0L, {self.cells - 1:d}L)) AS cell",
-                    "CAST(NULL AS array<long>) AS buckets",
-                )
-                found = found.unionByName(index._visit(everywhere, parts, k)).drop("rank")
-                found = _ranked(found, k)
-            return materialize(found, "neighbours")
+            queries = queries.withColumn("digest", digest("embedding"))
+            first = F.min(F.struct("vec_id", "embedding")).alias("first")
+            different = queries.groupBy("digest").agg(first).select("digest", "first.*")
+            different = workspace.save(different, "different")
+            found = self.contenders(k, workspace)._answer(different, k + 1, probes, workspace)
+
+            speakers = different.selectExpr("digest", "vec_id AS speaker")
+            asking = queries.selectExpr("vec_id AS query_id", "digest").join(speakers, "digest")
+            pairs = asking.join(found.withColumnRenamed("query_id", "speaker"), "speaker")
+            return materialize(_ranked(pairs.where("query_id != vec_id"), k), "neighbours")
+
+    def _answer(self, queries: DataFrame, k: int, probes: int, workspace: Workspace) -> DataFrame:
+        """The ``k`` nearest vectors of each query, whatever their ids."""
+        queries = queries.select("vec_id", "embedding")
+        load = F.count("*") * len(self.hasher.centre) / (2 * CELL_COMPONENTS)
+        parts = self.entries.groupBy("table", "cell").agg(F.ceil(load).alias("parts"))
+        parts = workspace.save(parts, "cells")
+        found = self._visit(self._probe(queries, probes), parts, k, workspace)
+        found = workspace.save(found, "found")
+
+        satisfied = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
+        short = workspace.save(queries.join(satisfied, "vec_id", "left_anti"), "short")
+        if short.isEmpty():
+            return found
+        everywhere = short.selectExpr(
+            "vec_id AS query_id",
+            "embedding",
+            "0L AS table",
+            f"explode(sequence(0L, {self.cells - 1:d}L)) AS cell",
+            "CAST(NULL AS array<long>) AS buckets",
+        )
+        return _ranked(found.unionByName(self._visit(everywhere, parts, k, workspace)), k)
 
     def _queries(self, queries: DataFrame) -> DataFrame:
         fitting = F.size("embedding") == len(self.hasher.centre)
@@ -240,18 +260,36 @@ class NeighbourIndex:
         schema = f"query_id long, embedding {vector}, table long, cell long, buckets array<long>"
         return queries.mapInArrow(probe, schema)
 
-    def _visit(self, visits: DataFrame, parts: DataFrame, k: int) -> DataFrame:
+    def _meetings(
+        self, visits: DataFrame, parts: DataFrame, workspace: Workspace
+    ) -> tuple[DataFrame, DataFrame]:
+        """The visitors and the members of each cell, so that each ``party`` meets each ``part``."""
+        cell, visits = ["table", "cell"], workspace.save(visits, "visits")
+        parties = F.ceil(F.count("*") * len(self.hasher.centre) / CELL_COMPONENTS).alias("parties")
+        shapes = workspace.save(visits.groupBy(*cell).agg(parties).join(parts, cell), "shapes")
+        visitors = visits.join(shapes, cell).selectExpr(
+            *visits.columns,
+            "pmod(xxhash64(query_id), parties) AS party",
+            "explode(sequence(0, parts - 1)) AS part",
+        )
+        members = self.entries.join(shapes, cell).selectExpr(
+            *self.entries.columns,
+            "pmod(xxhash64(vec_id), parts) AS part",
+            "explode(sequence(0, parties - 1)) AS party",
+        )
+        return visitors, members
+
+    def _visit(
+        self, visits: DataFrame, parts: DataFrame, k: int, workspace: Workspace
+    ) -> DataFrame:
         """Bring queries and vectors together by cell, and rank what each query meets."""
-        cell, key = ["table", "cell"], ["table", "cell", "part"]
-        stored = self.entries.join(parts, cell)
-        stored = stored.selectExpr("*", "pmod(xxhash64(vec_id), parts) AS part").drop("parts")
-        visits = visits.join(parts, cell)
-        visits = visits.selectExpr("*", "explode(sequence(0, parts - 1)) AS part").drop("parts")
+        key = ["table", "cell", "part", "party"]
 
         def rerank(visitors: pa.Table, members: pa.Table) -> pa.Table:
             return _rerank(visitors, members, k)
 
-        sides = [spread(side, *key).groupBy(*key) for side in (visits, stored)]
+        sides = self._meetings(visits, parts, workspace)
+        sides = [spread(side.toDF(*side.columns), *key).groupBy(*key) for side in sides]
         return _ranked(sides[0].cogroup(sides[1]).applyInArrow(rerank, _PAIRS), k)
 
 
@@ -345,30 +383,22 @@ def _parts(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBa
 
 def _rerank(visitors: pa.Table, members: pa.Table, k: int) -> pa.Table:
     """For each visitor of a cell, the ``k`` nearest members of its buckets, or of all if null."""
-    found = [_nearest(0, np.zeros(1), np.zeros(0, np.int64), np.zeros((0, 1)), k)]
-    if len(visitors) and len(members):
-        members = members.sort_by("bucket")
-        homes, ids = members["bucket"].to_numpy(), members["vec_id"].to_numpy()
-        points = to_matrix(members["embedding"])
-        queries = zip(visitors["query_id"].to_pylist(), to_matrix(visitors["embedding"]))
-        for query, buckets in zip(queries, visitors["buckets"]):
-            met = slice(None)
-            if buckets.is_valid:
-                first = np.searchsorted(homes, buckets.values)
-                met = ranges(first, np.searchsorted(homes, buckets.values, "right") - first)
-            found.append(_nearest(*query, ids[met], points[met], k))
-    return pa.Table.from_batches(found).combine_chunks()
-
-
-def _nearest(
-    query_id: int, query: np.ndarray, ids: np.ndarray, points: np.ndarray, k: int
-) -> pa.RecordBatch:
-    gaps = points - query
-    distances = np.sqrt(np.square(gaps, out=gaps).sum(axis=1))
-    near = np.flatnonzero(ids != query_id)
-    if len(near) > k:
-        near = near[distances[near] <= np.partition(distances[near], k - 1)[k - 1]]
-    near = near[np.lexsort((ids[near], distances[near]))[:k]]
-    return pa.record_batch(
-        {"query_id": np.full(len(near), query_id), "vec_id": ids[near], "score": distances[near]}
+    if not len(visitors) or not len(members):
+        nothing = np.zeros(0, np.int64)
+        return pa.table({"query_id": nothing, "vec_id": nothing, "score": np.zeros(0)})
+    members = members.sort_by("bucket")
+    bounds = run_bounds(members["bucket"].to_numpy())
+    homes = members["bucket"].to_numpy()[bounds[:-1]]
+
+    lists = visitors["buckets"].combine_chunks()
+    probed, roaming = pc.list_flatten(lists).to_numpy(), np.flatnonzero(lists.is_null())
+    order = np.argsort(probed)
+    callers = pc.list_parent_indices(lists).to_numpy()[order]
+    firsts, ends = (np.searchsorted(probed[order], homes, side) for side in ("left", "right"))
+    blocks = (
+        (np.append(callers[first:end], roaming), np.arange(*bounds[bucket : bucket + 2]))
+        for bucket, (first, end) in enumerate(zip(firsts, ends))
     )
+    queries = visitors["query_id"].to_numpy(), to_matrix(visitors["embedding"])
+    points = members["vec_id"].to_numpy(), to_matrix(members["embedding"])
+    return pa.table(nearest_in_blocks(*queries, *points, blocks, k))

@@ -6,11 +6,12 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from pantrylens.llm import neighbours, queries
+from pantrylens.llm import embedding_duplicates, neighbours, queries
 from pantrylens.llm.binary_codes import Quantizer
 from pantrylens.llm.cross_polytope import CrossPolytopeHasher, hadamard
 from pantrylens.llm.embedding_duplicates import group_similar_embeddings
 from pantrylens.llm.neighbours import NeighbourIndex, nearest_neighbours
+from pantrylens.llm.reranking import nearest_in_blocks
 from pantrylens.llm.vectors import normalized
 from pantrylens.sources.scratch import Workspace
 from tests.llm.support import components, with_clashing_columns
@@ -27,6 +28,11 @@ def at_cosine(random: np.random.Generator, unit: np.ndarray, cosine: float) -> n
     return cosine * unit + math.sqrt(1 - cosine**2) * across / np.linalg.norm(across)
 
 
+def leaning(random: np.random.Generator, count: int) -> np.ndarray:
+    """Unit vectors with a common direction, at a cosine of about 0.8 to each other."""
+    return normalized(2 + random.standard_normal((count, 48)))
+
+
 def all_pairs_groups(rows) -> list[tuple]:
     ids, vectors, labels = map(np.array, zip(*rows))
     units = normalized(vectors)
@@ -83,6 +89,35 @@ def test_groups_match_all_pairs_however_they_are_bucketed(spark, tile_vectors):
     assert_same_rows(groups, all_pairs_groups(rows))
 
 
+def test_compared_pairs_grow_slowly_on_vectors_with_a_common_direction():
+    search, compared = embedding_duplicates._Search(0.98, 1e-6, 32, 0), []
+    for count in (2000, 32_000):
+        units = leaning(np.random.default_rng(7), count)
+        signs = search.signs(units[:512], count)
+        tables = np.vstack([search.buckets(part, signs) for part in np.split(units, 20)]).T
+        sizes = [np.unique(table, return_counts=True)[1] for table in tables]
+        compared.append(sum(size @ (size - 1) for size in sizes) / 2)
+    assert math.log(compared[1] / compared[0], 16) < 1.5 and compared[1] < 0.1 * 32_000**2 / 2
+
+
+def test_each_label_gets_its_own_depth_and_no_link_is_lost(spark, monkeypatch):
+    cells, tables = embedding_duplicates._cells, {}
+
+    def watched(codes, *arguments):
+        tables.update(rows_of(codes.selectExpr("space", "size(buckets)")))
+        return cells(codes, *arguments)
+
+    monkeypatch.setattr(embedding_duplicates, "_cells", watched)
+    random, rows = np.random.default_rng(8), []
+    even = normalized(random.standard_normal((700, 48)))
+    for label, units in enumerate([leaning(random, 700), even]):
+        twins = [at_cosine(random, unit, 0.98 + 1e-9) for unit in units[:100]]
+        rows += [(at, list(unit), label) for at, unit in enumerate([*units, *twins], len(rows))]
+    groups = group_similar_embeddings(frame(spark, rows, SCHEMA), tile_vectors=128)
+    assert_same_rows(groups, all_pairs_groups(rows))
+    assert tables[0] > tables[800]
+
+
 def test_odd_vectors_link_with_nothing(spark):
     alone = [(i, vector, 1) for i, vector in enumerate(UNUSABLE * 2, 10)]
     alone += [(30, [1.0, 2.0], None), (31, [1.0, 2.0], None), (32, [1.0, 2.0, 0.0], 1)]
@@ -152,6 +187,41 @@ def test_only_the_first_copies_of_a_crowd_compete_and_no_answer_changes(spark):
     assert recall_of(index.search(vectors, 10, 1), rows, range(60)) == 1
 
 
+@pytest.mark.parametrize("offset, spacing", [(0, 1.0), (1e9, 1e-3), (0, 1e200), (0, 1e-170)])
+def test_matrix_products_never_change_the_exact_order(offset, spacing):
+    random = np.random.default_rng(9)
+    points = offset * random.integers(0, 2, (300, 1)) + spacing * random.integers(0, 3, (300, 6))
+    ids, asked = random.permutation(300), np.arange(40)
+    blocks = [(asked, np.arange(100)), (asked[:25], np.arange(100, 300))]
+    with np.errstate(over="ignore"):
+        found = nearest_in_blocks(asked, points[:40], ids, points, blocks, 7).to_pydict()
+        distances = np.sqrt(np.square(points[:40, None] - points).sum(axis=2))
+    met = [sorted(zip(distances[q, : 300 if q < 25 else 100], ids))[:7] for q in asked]
+    assert list(zip(*found.values())) == [(q, i, score) for q in asked for score, i in met[q]]
+
+
+@pytest.mark.parametrize("noise, most_visitors", [(0, 101), (1e-6, 150)])
+def test_no_group_grows_with_a_crowd_of_queries(spark, monkeypatch, noise, most_visitors):
+    meetings, largest = NeighbourIndex._meetings, []
+
+    def watched(index, *arguments):
+        sides = meetings(index, *arguments)
+        sizes = [side.groupBy("table", "cell", "part", "party").count() for side in sides]
+        largest.append([max(row[-1] for row in rows_of(size)) for size in sizes])
+        return sides
+
+    monkeypatch.setattr(NeighbourIndex, "_meetings", watched)
+    monkeypatch.setattr(neighbours, "CELL_COMPONENTS", 8 * 100)
+    random = np.random.default_rng(10)
+    points = random.standard_normal((1000, 8))
+    points[100:] = points[0] + noise * points[100:]
+    rows = [(i, list(point), 0) for i, point in enumerate(points)]
+    vectors = frame(spark, rows, SCHEMA)
+    found = NeighbourIndex.build(vectors, tables=1).search(vectors, 10, 16)
+    assert recall_of(found.where("query_id % 50 = 0"), rows, range(0, 1000, 50)) == 1
+    assert all(visitors <= most_visitors and members <= 260 for visitors, members in largest)
+
+
 def test_a_query_that_meets_too_few_vectors_sees_all(spark):
     points = np.random.default_rng(5).standard_normal((600, 16))
     rows = [(i, list(point), 0) for i, point in enumerate(points)]
