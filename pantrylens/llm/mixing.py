@@ -31,7 +31,8 @@ def plan_mixture(
 
     A null or blank text has size 0, null is a source of its own, and a source that a mapping of
     weights leaves out gets nothing. Repeated rows and rows without an id each count and are
-    returned. Other columns are ignored. The result depends on the rows and ``seed`` only.
+    returned, and a very long text counts with all its words. Other columns are ignored, and an
+    empty table gives no rows. The result depends on the rows and ``seed`` only.
     """
     plan = _plan(_keyed(docs, seed), weights, scale, max_epochs)
     rows = expand_copies(plan)

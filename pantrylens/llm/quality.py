@@ -138,8 +138,9 @@ def train_quality_model(
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score``, the probability that the whole ``text`` would be labelled 1.
 
-    A null or blank text is scored by the end-of-text vector alone. Every row is returned and judged
-    by its text alone. Other columns are carried along, except one named ``score``.
+    A null or blank text is scored by the end-of-text vector alone, and a very long one by all its
+    words. Every row is returned, also a repeated one, and judged by its text alone. Other columns
+    are carried along, except one named ``score``. An empty table stays empty.
     """
     # Averaging commutes with the output layer, so tasks need only one number per feature.
     towards_one = model.output[:, 1] - model.output[:, 0]

@@ -6,12 +6,13 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from pantrylens.llm import queries
 from pantrylens.llm.frames import training_sample
 from pantrylens.llm.quality import _Features, score_quality, train_quality_model
-from tests.llm.support import odd_texts, prose, texts_frame, with_clashing_columns
+from tests.llm.support import odd_texts, prose, texts_frame, with_clashing_columns, words_of
 from tests.support import assert_same_rows, frame, rows_of
 
 LABELLED = "text string, label int"
@@ -27,6 +28,32 @@ def examples(seed: int, count: int) -> list[tuple[str, int]]:
     return rows
 
 
+def plain_score(model, text: str | None) -> float:
+    """The mean of one vector per word, per run of three and for the end, with plain integers."""
+    golden, wrap, table = 0x9E3779B97F4A7C15, 1 << 64, model.embeddings.astype(float)
+
+    def mixed(value: int) -> int:
+        for shift, factor in [(30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)]:
+            value = (value ^ value >> shift) * factor % wrap
+        return (value >> 46) + 1
+
+    def ngram(letters: str) -> int:
+        powers = enumerate(reversed(letters), 1)
+        return (sum((ord(letter) + 1) * golden**power for power, letter in powers) % wrap >> 46) + 1
+
+    words, vectors, seen = words_of(text), [table[-1]], set()
+    hashes = [xxhash.xxh3_64_intdigest(word.encode()) for word in words]
+    for word, whole in zip(words, hashes):
+        parts = [f" {word} "[at : at + n] for n in (1, 2, 3, 4) for at in range(len(word) + 3 - n)]
+        vectors.append(table[[mixed(whole), *map(ngram, parts)]].mean(axis=0))
+    for run in zip(hashes, hashes[1:], hashes[2:]):
+        own = mixed(((run[0] * golden + run[1]) * golden + run[2]) % wrap)
+        vectors.append(table[-2 if run in seen or run[0] == run[1] else own])
+        seen.add(run)
+    odds = np.exp(np.mean(vectors, axis=0) @ model.output + model.bias)
+    return odds[1] / odds.sum()
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     odd = [(None, 0), ("no label", None), ("another label", 7)]
@@ -53,6 +80,18 @@ def test_scores_are_the_softmax_of_the_mean_embedding(spark, model):
         assert score == pytest.approx(odds[1] / odds.sum(), abs=1e-4)
 
 
+def test_scores_match_a_plain_version(spark, model):
+    texts = [None, "", "é", "a a b a a b 語", *[text for text, _ in examples(3, 8)]]
+    for _, text, score in rows_of(score_quality(texts_frame(spark, enumerate(texts)), model)):
+        assert score == pytest.approx(plain_score(model, text), rel=1e-6)
+
+
+def test_a_text_that_overflows_the_sample_does_not_end_it(spark):
+    rows = [(f"short {at:03d}", 1) for at in range(100)] + [(letter * 4000, 0) for letter in "abc"]
+    sample = training_sample(frame(spark, rows, LABELLED), "text", 200, 5000)
+    assert sorted(sample["label"].to_pylist()) == [0] + [1] * 100
+
+
 def test_empty_tables(spark, model):
     assert not rows_of(score_quality(texts_frame(spark, []), model))
     ignorant = train_quality_model(frame(spark, [], LABELLED))
