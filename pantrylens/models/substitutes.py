@@ -11,13 +11,20 @@ from pyspark.sql import functions as F
 from pantrylens.functions import computed_once
 from pantrylens.functions.text import ingredient_key
 from pantrylens.operators.nested import cleaned_set
-from pantrylens.operators.relational import ROWS_PER_TILE, spread, top_k_per_group, total
-from pantrylens.plans.entities import cleaned_recipes
+from pantrylens.operators.relational import (
+    ROWS_PER_TILE,
+    join_hot_keys,
+    spread,
+    top_k_per_group,
+    total,
+    with_scalar,
+)
 from pantrylens.session import ship_package
 from pantrylens.sources.scratch import materialize
 from pantrylens.sources.tables import Source, Tables
 
 _PAIR = ["ingredient", "companion"]
+_MEASURES = ("context_similarity", "together_share", "swaps")
 _SCORES = (
     "number long, companion_number long, context_similarity double, together_share double, "
     "swaps long, score double"
@@ -29,40 +36,39 @@ COMPANIONS_AT_ONCE = 1024
 
 
 def ingredient_substitutes(
-    spark: SparkSession, source: Source, *, k: int = 5, min_recipes: int = 3
+    spark: SparkSession, source: Source, *, k: int = 5, explain: bool = False
 ) -> DataFrame:
-    """Suggest up to ``k`` substitutes for each ingredient that is in at least ``min_recipes``.
+    """Suggest ``k`` substitutes for every ingredient, however rare, or as many as there are.
 
-    It learns from all ingredients of all recipes, and of all home recipes if the source has them.
-    A substitute keeps the same company, is seldom in the same recipe, and is what cooks swap in:
+    It learns from the ingredient sets of all recipes, and of all home recipes if the source has
+    them, never from which recipe is based on which. A substitute keeps the same company, is seldom
+    in the same recipe, and is what cooks swap in. ``explain`` adds these three measures:
 
     - ``context_similarity`` is the cosine of the two whole contexts, in which every companion
       weighs by how much more often than chance it occurs;
     - ``together_share`` is the part of the rarer one's recipes that hold both;
-    - ``swaps`` counts the home recipes that differ from their original by just these two.
+    - ``swaps`` counts the dishes that are usually made with one of the two and also with the other,
+      all else being equal.
 
     ``score`` is ``context_similarity * (1 - together_share) * sqrt(1 + swaps)``. Every pair that
-    shares a companion is scored, and any other has the score 0, so the lists are exact. Only
-    positive scores are listed, and ties go by name.
+    shares a companion is scored, so the lists are exact, and ties go by name. The most used
+    ingredients fill any places that are left, with the score 0 and no measures.
     """
     tables = Tables(spark, source)
-    recipes = cleaned_recipes(tables, "ingredients").select("ingredients")
-    home = recipes.limit(0).selectExpr("0L AS home_recipe_id", "0L AS based_on_id", "ingredients")
+    lists = tables["recipe"].select("ingredients")
     if "home_recipe" in tables:
-        cleaned = cleaned_set("ingredients", ingredient_key)
-        home = computed_once(tables["home_recipe"], "ingredients", cleaned).select(*home.columns)
-        home = materialize(home, "home-recipes")
-    baskets = recipes.union(home.select("ingredients")).where("size(ingredients) > 0")
-    baskets = materialize(baskets.groupBy("ingredients").count(), "baskets")
+        lists = lists.union(tables["home_recipe"].select("ingredients"))
+    baskets = computed_once(lists, "ingredients", cleaned_set("ingredients", ingredient_key))
+    baskets = baskets.where("size(ingredients) > 0").groupBy("ingredients").count()
+    baskets = materialize(baskets, "baskets")
 
     uses = baskets.select(F.explode("ingredients").alias("ingredient"), "count")
-    uses = uses.groupBy("ingredient").agg(F.sum("count").alias("uses"))
-    uses = materialize(uses.where(F.col("uses") >= min_recipes), "uses")
+    uses = materialize(uses.groupBy("ingredient").agg(F.sum("count").alias("uses")), "uses")
     tiles = max(math.ceil(uses.count() / INGREDIENTS_PER_TILE), 1)
     uses = materialize(_numbered(uses, tiles), "numbers")
     together = materialize(_by_number(_together(baskets), uses), "together")
     contexts = _contexts(together, baskets)
-    relations = _relations(together, _by_number(_swaps(home), uses))
+    relations = _relations(together, _by_number(_swaps(baskets), uses))
 
     names = uses.select("number", "ingredient")
     scored = (
@@ -70,19 +76,27 @@ def ingredient_substitutes(
         .join(names, "number")
         .join(names.toDF("companion_number", "companion"), "companion_number")
     )
-    order = [F.desc("score"), "companion"]
-    best = top_k_per_group(scored, ["ingredient"], order, k, rank="substitute_rank")
+    offers = (
+        top_k_per_group(scored, ["ingredient"], [F.desc("score"), "companion"], k)
+        .unionByName(_most_used_others(uses, k), allowMissingColumns=True)
+        .groupBy(*_PAIR)
+        .agg(*[F.max(name).alias(name) for name in (*_MEASURES, "score", "uses")])
+    )
+    order = [F.desc("score"), F.when(F.col("score") == 0, F.col("uses")).desc(), "companion"]
+    best = top_k_per_group(offers, ["ingredient"], order, k, rank="substitute_rank")
     return best.selectExpr(
-        "ingredient",
-        "substitute_rank",
-        "companion AS substitute",
-        "context_similarity",
-        "together_share",
-        "swaps",
-        "score",
+        "ingredient", "substitute_rank", "companion AS substitute", *_MEASURES * explain, "score"
     )
 
 
+def _most_used_others(uses: DataFrame, k: int) -> DataFrame:
+    """For every ingredient, at least the ``k`` others with the most ``uses``."""
+    leaders = uses.orderBy(F.desc("uses"), "ingredient").limit(k + 1)
+    leaders = leaders.agg(F.expr("collect_list((ingredient AS companion, uses, 0D AS score))"))
+    offers = with_scalar(uses.select("ingredient"), "leaders", leaders)
+    return offers.selectExpr("ingredient", "inline(leaders)").where("ingredient != companion")
+
+
 def _numbered(uses: DataFrame, tiles: int) -> DataFrame:
     """Add a ``number``, which is ``place * tiles + tile``. Places in a tile go by name."""
     tile = F.pmod(F.xxhash64("ingredient"), F.lit(tiles))
@@ -115,15 +129,23 @@ def _contexts(together: DataFrame, baskets: DataFrame) -> DataFrame:
     return telling.join(lengths, "ingredient").selectExpr(*_PAIR, "weight / length AS weight")
 
 
-def _swaps(home: DataFrame) -> DataFrame:
-    """How many home recipes replace just this ingredient of their original by this companion."""
-    originals = home.selectExpr("home_recipe_id AS based_on_id", "ingredients AS before")
+def _swaps(baskets: DataFrame) -> DataFrame:
+    """In how many dishes this ingredient is the usual one and this companion another choice.
+
+    A dish is what is left of a set, if anything, without one ingredient. Its choices are paired
+    with the usual one alone, so a dish with many variations costs no more than those variations.
+    """
+    whole = F.expr("aggregate(ingredients, 0L, (so_far, name) -> so_far ^ xxhash64(name))")
+    choices = (
+        computed_once(baskets.where("size(ingredients) > 1"), "whole", whole)
+        .selectExpr("whole", "count", "explode(ingredients) AS companion")
+        .selectExpr("whole ^ xxhash64(companion) AS dish", "count", "companion")
+    )
+    usual = F.min(F.struct(-F.col("count"), "companion"))["companion"].alias("ingredient")
+    dishes = choices.groupBy("dish").agg(usual, F.count("*").alias("choices"))
     return (
-        home.join(originals, "based_on_id")
-        .withColumn("out", F.array_except("before", "ingredients"))
-        .withColumn("new", F.array_except("ingredients", "before"))
-        .where("size(out) = 1 AND size(new) = 1")
-        .selectExpr("get(out, 0) AS ingredient", "get(new, 0) AS companion")
+        join_hot_keys(choices, dishes.where("choices > 1"), ["dish"])
+        .where("ingredient != companion")
         .groupBy(*_PAIR)
         .agg(F.count("*").alias("swaps"))
     )
@@ -140,7 +162,8 @@ def _best_of_each_tile(contexts: DataFrame, relations: DataFrame, tiles: int, k:
     """Each ingredient's ``k`` best substitutes in every tile, which include its ``k`` best of all.
 
     The contexts are joined on the shared companion, as one row per companion and tile. A staple
-    thus makes a row for each two tiles that hold it, not for each two ingredients.
+    thus makes a row for each two tiles that hold it, not for each two ingredients. Scores are
+    symmetric, so two tiles meet once and serve each other.
     """
     ship_package(contexts.sparkSession)
     tile = F.expr(f"ingredient % {tiles:d} AS tile")
@@ -158,13 +181,13 @@ def _best_of_each_tile(contexts: DataFrame, relations: DataFrame, tiles: int, k:
         return _score_tiles(shared, relations, tiles, k)
 
     key = ["tile", "other_tile"]
-    relations = relations.select("*", tile, other_tile)
-    sides = [spread(side, *key).groupBy(*key) for side in (shared, relations)]
+    sides = [shared, relations.select("*", tile, other_tile)]
+    sides = [spread(side.where("tile <= other_tile"), *key).groupBy(*key) for side in sides]
     return sides[0].cogroup(sides[1]).applyInArrow(score, _SCORES)
 
 
 def _score_tiles(shared: pa.Table, relations: pa.Table, tiles: int, k: int) -> pa.Table:
-    """For each ingredient of one tile, its ``k`` best substitutes in the other."""
+    """For each ingredient of either tile, its ``k`` best substitutes in the other."""
     tile, other_tile = (pc.max(shared[name]).as_py() or 0 for name in ("tile", "other_tile"))
     similarity = _similarities(shared)
     if tile == other_tile:
@@ -177,19 +200,22 @@ def _score_tiles(shared: pa.Table, relations: pa.Table, tiles: int, k: int) -> p
     np.add.at(swaps, (own[met], other[met]), relations["swaps"].to_numpy()[met])
     score = similarity * (1 - share) * np.sqrt(1 + swaps)
 
-    best = np.argsort(-score, axis=1, kind="stable")[:, :k]
-    own, rank = np.nonzero(np.take_along_axis(score, best, axis=1) > 0)
-    other = best[own, rank]
-    return pa.table(
-        {
-            "number": own * tiles + tile,
-            "companion_number": other * tiles + other_tile,
-            "context_similarity": similarity[own, other],
-            "together_share": share[own, other],
-            "swaps": swaps[own, other],
-            "score": score[own, other],
-        }
-    )
+    measures = dict(zip([*_MEASURES, "score"], [similarity, share, swaps, score]))
+    rows, columns = (np.arange(n) * tiles + at for n, at in zip(score.shape, (tile, other_tile)))
+    found = [_best_of_each_row(rows, columns, measures, k)]
+    if tile != other_tile:
+        found.append(_best_of_each_row(columns, rows, {n: m.T for n, m in measures.items()}, k))
+    return pa.concat_tables(found)
+
+
+def _best_of_each_row(
+    rows: np.ndarray, columns: np.ndarray, measures: dict[str, np.ndarray], k: int
+) -> pa.Table:
+    best = np.argsort(-measures["score"], axis=1, kind="stable")[:, :k]
+    row, rank = np.nonzero(np.take_along_axis(measures["score"], best, axis=1) > 0)
+    column = best[row, rank]
+    numbers = {"number": rows[row], "companion_number": columns[column]}
+    return pa.table(numbers | {name: matrix[row, column] for name, matrix in measures.items()})
 
 
 def _similarities(shared: pa.Table) -> np.ndarray:

@@ -8,6 +8,7 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pantrylens import models
 from pantrylens.sources.schemas import COLUMNS
@@ -16,7 +17,6 @@ from tests.support import (
     ask,
     assert_same_rows,
     event,
-    frame,
     miles,
     read_rows,
     rows_of,
@@ -225,9 +225,10 @@ def test_substitutes_are_the_ingredients_that_fill_the_same_slot(spark, tmp_path
     rare = [f"rare {i}" for i in range(40)]
     odd = [("long", None, None, [*rare, None, ""]), ("none", None, None, None)]
     result = models.ingredient_substitutes(spark, write_source(tmp_path, recipe=recipes + odd))
-    lists = ranked_lists(result.select("ingredient", "substitute_rank", "substitute", "score"))
-    right = [name for name, (best, *_) in lists.items() if best[:-1] == name[:-1] and best != name]
-    assert len(right) >= 0.95 * 120 and "SALT" not in lists
+    lists = ranked_lists(result)
+    right = [name for name, (best, *_) in lists.items() if best[:-1] == name[:-1] and "-" in name]
+    assert len(right) >= 0.95 * 120 and len(lists) == 161 and lists["RARE 0"][0] == "SALT"
+    assert all(len(others) == 5 and name not in others for name, others in lists.items())
 
 
 def test_substitute_measures_equal_brute_force_on_long_recipes(spark, tmp_path):
@@ -236,13 +237,14 @@ def test_substitute_measures_equal_brute_force_on_long_recipes(spark, tmp_path):
     held = [rng.sample(names, size) for size in sizes]
     held += held[:3]
     recipes = [(f"r{i}", None, None, items) for i, items in enumerate(held)]
-    found = rows_of(models.ingredient_substitutes(spark, write_source(tmp_path, recipe=recipes)))
+    source = write_source(tmp_path, recipe=recipes)
+    found = rows_of(models.ingredient_substitutes(spark, source, explain=True))
 
     uses = np.array([[name in items for name in names] for items in held], float)
     together, counts = uses.T @ uses, uses.sum(axis=0)
     lift = together * len(held) / np.maximum(np.outer(counts, counts), 1)
-    contexts = np.sqrt(together) * np.log(np.maximum(lift, 1)) * (counts >= 3) * (1 - np.eye(400))
-    assert {row[0] for row in found} == {name for name, n in zip(names, counts) if n >= 3}
+    contexts = np.sqrt(together) * np.log(np.maximum(lift, 1)) * (1 - np.eye(400))
+    assert {row[0] for row in found} == {name for name, n in zip(names, counts) if n}
     for ingredient, _, substitute, similarity, share, swaps, score in found:
         a, b = names.index(ingredient), names.index(substitute)
         lengths = np.linalg.norm(contexts[a]) * np.linalg.norm(contexts[b])
@@ -257,10 +259,12 @@ def test_each_of_many_equal_stand_ins_gets_the_first_five_others(spark, tmp_path
     recipes = [(f"r{i}", None, None, items) for i, items in enumerate(held)]
     found = models.ingredient_substitutes(spark, write_source(tmp_path, recipe=recipes))
     expected = [
-        (fat, rank, other, 1.0, 0.0, 0, 1.0)
+        (fat, rank, other, math.sqrt(1 + (fats[0] in (fat, other))))
         for fat in fats
         for rank, other in enumerate([name for name in fats if name != fat][:5], 1)
     ]
+    for name, first in [("FLOUR", "TEA"), ("TEA", "FLOUR")]:
+        expected += [(name, rank, other, 0.0) for rank, other in enumerate([first, *fats[:4]], 1)]
     assert_same_rows(found, expected)
 
 
@@ -269,27 +273,22 @@ def test_the_best_five_substitutes_equal_brute_force_across_tiles(spark, tmp_pat
     stand_ins = [f"STAND-IN {i:02d}" for i in range(27)]
     held = [rng.sample(foods, 12) for _ in range(900)]
     held += [[name, foods[i % 3], foods[3 + i % 3]] for i, name in enumerate(stand_ins)] * 3
-    names, parents = foods + stand_ins, [None] * len(held)
-    swaps = np.zeros((len(names), len(names)), int)
-    for parent in range(60):
-        out, *kept = held[parent]
-        new = rng.choice([name for name in foods if name not in held[parent]])
-        parents += [parent, len(held)]
-        held += [[new, *kept], [out, *kept]]
-        swaps[names.index(out), names.index(new)] += 2
+    names = foods + stand_ins
+    for out, *kept in held[:60]:
+        held += [[rng.choice(sorted({*foods} - {out, *kept})), *kept], [out, *kept]]
+    home = [(number, None, None, items) for number, items in enumerate(held)]
+    source = write_source(tmp_path, home_recipe=home)
+    found = models.ingredient_substitutes(spark, source, explain=True)
+
+    dishes, swaps = defaultdict(Counter), np.zeros((len(names), len(names)), int)
+    for items in held:
+        for name in items:
+            dishes[frozenset(items) - {name}][names.index(name)] += 1
+    for choices in dishes.values():
+        usual, *others = sorted(choices, key=lambda choice: (-choices[choice], choice))
+        swaps[usual, others] += 1
     swaps = swaps + swaps.T
-    home = list(zip(range(len(held)), parents, held))
-    lists = "tag_list array<string>, ingredients array<string>"
-    source = {
-        "recipe": frame(spark, [], f"recipe_id string, recipe_name string, {lists}"),
-        "home_recipe": frame(
-            spark, home, "home_recipe_id long, based_on_id long, ingredients array<string>"
-        ).selectExpr("*", "CAST(NULL AS timestamp_ntz) AS written_at"),
-    }
-    found = models.ingredient_substitutes(spark, source)
-
     uses = np.array([[name in items for name in names] for items in held], float)
-    uses *= uses.sum(axis=0) >= 3
     together, counts = uses.T @ uses, np.maximum(uses.sum(axis=0), 1)
     lift = together * len(held) / np.outer(counts, counts)
     contexts = np.sqrt(together) * np.log(np.maximum(lift, 1)) * (1 - np.eye(len(names)))
@@ -303,28 +302,32 @@ def test_the_best_five_substitutes_equal_brute_force_across_tiles(spark, tmp_pat
         for rank, b in enumerate(np.argsort(-score[a], kind="stable")[:5], 1)
         if score[a, b] > 0
     ]
-    found = sorted(rows_of(found))
+    found = sorted(rows_of(found.where("score > 0")))
     assert [row[:3] for row in found] == [row[:3] for row in expected]
     assert np.allclose([row[3:] for row in found], [row[3:] for row in expected], 0, 1e-8)
     assert len(found) > 5 * models.substitutes.INGREDIENTS_PER_TILE
 
 
-def test_what_home_cooks_swap_in_ranks_first(spark):
-    fats = ["butter", "lard", "oil"]
-    recipes = [(f"r{i}", None, None, ["flour", fats[i % 3]]) for i in range(9)]
-    recipes += [(f"s{i}", None, None, ["tea"]) for i in range(9)]
-    home = [(1, None, ["flour", "butter"]), (2, 1, [' "OIL"', "flour"]), (6, 1, None)]
-    home += [(3, 2, ["butter", "flour"]), (4, 1, ["lard", "flour", "egg"]), (5, 99, ["lard"])]
-    lists = "tag_list array<string>, ingredients array<string>"
-    source = {
-        "recipe": frame(spark, recipes, f"recipe_id string, recipe_name string, {lists}"),
-        "home_recipe": frame(
-            spark, home, "home_recipe_id long, based_on_id long, ingredients array<string>"
-        ).selectExpr("*", "CAST(NULL AS timestamp_ntz) AS written_at"),
-    }
-    found = models.ingredient_substitutes(spark, source).where("ingredient = 'BUTTER'")
-    expected = [(1, "OIL", 2), (2, "LARD", 0)]
-    assert_same_rows(found["substitute_rank", "substitute", "swaps"], expected)
+def test_what_cooks_swap_in_ranks_first_whatever_the_recipes_claim_to_be_based_on(spark, tmp_path):
+    held = [["flour", "butter"]] * 2 + [["flour", "oil"], ["flour", "lard", "rum"], *[["tea"]] * 9]
+    home = [(number, 3, None, items) for number, items in enumerate([*held, None])]
+    source = write_source(tmp_path, home_recipe=home)
+    found = models.ingredient_substitutes(spark, source, k=2, explain=True)
+    found = found.where("ingredient = 'BUTTER'")["substitute_rank", "substitute", "swaps"]
+    assert_same_rows(found, [(1, "OIL", 1), (2, "LARD", 0)])
+
+
+def test_substitutes_foresee_most_swaps_without_seeing_the_links(spark, sample):
+    tables = Tables(spark, sample)
+    unlinked = tables["home_recipe"].withColumn("based_on_id", F.lit(None).cast("long"))
+    source = {"recipe": tables["recipe"], "home_recipe": unlinked}
+    lists, home = ranked_lists(models.ingredient_substitutes(spark, source)), {}
+    for number, parent, _, items in rows_of(tables["home_recipe"]):
+        names = {name.replace('"', "").strip(" ").upper() for name in items or [] if name}
+        home[number] = parent, names - {""}
+    changes = [(home[p][1] - own, own - home[p][1]) for p, own in home.values() if p in home]
+    foreseen = [min(new) in lists[min(out)] for out, new in changes if len(out) == len(new) == 1]
+    assert len(foreseen) > 1000 and np.mean(foreseen) >= 0.6
 
 
 def test_view_predictions_learn_from_over_a_thousand_pages(spark, tmp_path):
