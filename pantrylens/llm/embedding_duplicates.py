@@ -107,7 +107,7 @@ def group_similar_embeddings(
 
 
 def _with_originals(rows: DataFrame, workspace: Workspace) -> DataFrame:
-    """Add the smallest id with an equal ``point``, as ``original``, and its number of ``copies``."""
+    """Add the smallest id with an equal ``point``, as ``original``, and count the ``copies``."""
     named = rows.dropna().select("vec_id", digest("point").alias("digest"))
     equal = named.groupBy("digest").agg(F.min("vec_id"), F.count("*"))
     equal = workspace.save(equal.toDF("digest", "original", "copies").where("copies > 1"), "equal")

@@ -70,7 +70,8 @@ class HashedNgrams:
             seen = np.flatnonzero(counts)
             yield pa.record_batch({"bucket": seen, "n": counts[seen]})
 
-        partial = map_batches(docs.select(F.col("text").cast("string")), tally, "bucket long, n long")
+        texts = docs.select(F.col("text").cast("string"))
+        partial = map_batches(texts, tally, "bucket long, n long")
         buckets, totals = partial.groupBy("bucket").sum("n").toArrow().columns
         counts = np.zeros(self.buckets, np.int64)
         counts[buckets.to_numpy()] = totals.to_numpy()

@@ -186,7 +186,7 @@ def quality_scores(spark: SparkSession, source: Folder) -> DataFrame:
 
 
 def benchmark_like_sample(spark: SparkSession, source: Folder) -> DataFrame:
-    """Every document's likeness to the benchmark, and the ranks of the tenth that is drawn by it."""
+    """Every document's likeness to the benchmark, and the ranks of the tenth drawn by it."""
     docs, target = (read_corpus_table(spark, source, name) for name in ("documents", "benchmark"))
     model = fit_importance(docs, target, HashedNgrams(longest=1, buckets=10_000))
     return rank_by_importance(docs, model, percent=10, min_words=20, seed=2024)

@@ -9,12 +9,13 @@ keys or gathers more than a block, so the work stays even however many rows shar
 import math
 from collections.abc import Sequence
 from functools import reduce
-from itertools import accumulate
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from pantrylens.llm.arrays import bounds_of
 from pantrylens.llm.frames import named, other_columns
 from pantrylens.operators.relational import collapse_copies, expand_copies
 from pantrylens.session import shuffle_partitions
@@ -69,7 +70,7 @@ def with_radix_rank(
         digit = _digit(fields, first_bit, digit_bits)
         with Workspace() as workspace:
             binned = rows.withColumns({"digit": digit, "block": block})
-            rows = snapshots.save(_counting_pass(binned, 1 << digit_bits, workspace))
+            rows = snapshots.save(_counting_pass(binned, workspace))
         block = F.expr(f"position DIV {block_rows:d}")
     return expand_copies(rows).select("row.*", (F.col("position") + F.col("copy")).alias(name))
 
@@ -85,7 +86,8 @@ def _measure(rows: DataFrame, n_keys: int) -> tuple[int, list[_Field]]:
     fields, bit = [], 0
     for key, (low, high) in zip(keys, ends):
         width = (high - low).bit_length()
-        fields.append(_Field(key - low if width < 64 else key.bitwiseXOR(_SIGN_BIT), bit, bit + width))
+        unsigned = key - low if width < 64 else key.bitwiseXOR(_SIGN_BIT)
+        fields.append(_Field(unsigned, bit, bit + width))
         bit += width
     return size or 0, fields
 
@@ -93,22 +95,26 @@ def _measure(rows: DataFrame, n_keys: int) -> tuple[int, list[_Field]]:
 def _digit(fields: list[_Field], low: int, bits: int) -> Column:
     """The ``bits`` of the composite key from bit ``low`` on, which may belong to several keys."""
     parts = [
-        F.shiftrightunsigned(value, low - first) if first <= low else F.shiftleft(value, first - low)
-        for value, first, end in fields
+        F.shiftrightunsigned(key, low - first) if first <= low else F.shiftleft(key, first - low)
+        for key, first, end in fields
         if first < low + bits and end > low
     ]
     joined = reduce(lambda one, other: one.bitwiseOR(other), parts, F.lit(0))
     return joined.bitwiseAND((1 << bits) - 1).cast("int")
 
 
-def _counting_pass(rows: DataFrame, radix: int, workspace: Workspace) -> DataFrame:
-    """The rows at their ``position`` after a stable sort by ``digit``."""
-    counts = workspace.save(rows.groupBy("digit", "block").agg(F.sum("copies").alias("n")), "counts")
-    totals = dict(counts.groupBy("digit").sum("n").collect())
-    starts = accumulate((totals.get(digit, 0) for digit in range(radix - 1)), initial=0)
-    smaller = F.get(F.from_json(F.lit(str(list(starts))), "array<long>"), "digit")
+def _counting_pass(rows: DataFrame, workspace: Workspace) -> DataFrame:
+    """The rows at their ``position`` after a stable sort by ``digit``.
+
+    Only one total per digit is collected and broadcast.
+    """
+    counts = rows.groupBy("digit", "block").agg(F.sum("copies").alias("n"))
+    counts = workspace.save(counts, "counts")
+    digits, totals = counts.groupBy("digit").sum("n").toArrow().sort_by("digit").columns
+    starts = pa.table({"digit": digits, "smaller": bounds_of(totals.to_numpy())[:-1]})
     earlier = _sum_before("n", Window.partitionBy("digit").orderBy("block"))
-    offsets = counts.select("digit", "block", (smaller + earlier).alias("offset"))
+    offsets = counts.join(F.broadcast(rows.sparkSession.createDataFrame(starts)), "digit")
+    offsets = offsets.select("digit", "block", (F.col("smaller") + earlier).alias("offset"))
 
     ahead = _sum_before("copies", Window.partitionBy("digit", "block").orderBy("position"))
     return rows.join(offsets.hint("merge"), ["digit", "block"]).select(

@@ -48,12 +48,11 @@ def lexical_features(url: Column, host: Column, path: Column) -> dict[str, Colum
 
 def suffixes(host: Column, path: Column) -> dict[str, Column]:
     """The parts that many URLs share, and whose record among the labelled ones is a feature."""
-    ending = F.substring_index(host, ".", -1)
     return {
-        "ending": ending,
+        "ending": F.substring_index(host, ".", -1),
         "domain": F.substring_index(host, ".", -2),
         "subdomain": F.substring_index(host, ".", -3),
-        "section": F.concat(ending, F.substring_index(path, "/", 2)),
+        "section": F.substring_index(path, "/", 2),
         "extension": F.lower(F.regexp_extract(path, r"\.([0-9A-Za-z]{1,8})\z", 1)),
     }
 

@@ -27,7 +27,7 @@ FOLDS = 5
 PRIOR_URLS = 5
 
 # Training examples in one task.
-_TASK_ROWS = 50_000
+_TASK_ROWS = 10_000
 
 
 @dataclass(frozen=True)
@@ -89,9 +89,10 @@ def train_url_model(
 ) -> UrlModel:
     """Learn from each ``url`` whether it is ``blocked``.
 
-    The statistics of suffixes count all examples. The trees are fitted to a repeatable random
-    sample of at most ``max_rows``. Rows with a null in either column are left out and repeated rows
-    count once. Other columns are ignored. Without examples, every URL scores 0.
+    The statistics of suffixes count all examples. Of more than ``max_rows``, the trees are fitted
+    to a repeatable random share that is expected to be as many. Rows with a null in either column
+    are left out and repeated rows count once. Other columns are ignored. Without examples, every
+    URL scores 0.
     """
     labelled = examples.select(F.col("url").cast("string"), F.col("blocked").cast("boolean"))
     draw = F.xxhash64("url", F.lit(seed))
@@ -110,11 +111,12 @@ def train_url_model(
         if blocked in (0, 1):
             return UrlModel(None, statistics, blocked)
 
-        sample = workspace.save(labelled.orderBy("draw", "label").limit(max_rows), "sample")
+        lot = F.pmod(F.xxhash64("draw"), F.lit(size))
+        tasks = math.ceil(min(size, max_rows) / _TASK_ROWS)
         # A fixed layout of the examples makes the fit independent of how the input was split.
         described = (
-            _with_features(sample, statistics, blocked)
-            .repartition(math.ceil(min(size, max_rows) / _TASK_ROWS), "draw")
+            _with_features(labelled.where(lot < max_rows), statistics, blocked)
+            .repartitionById(tasks, lot.cast("int"))
             .sortWithinPartitions("draw", "label")
         )
         learner = GBTClassifier(
@@ -126,15 +128,15 @@ def train_url_model(
 def judge_urls(
     pages: DataFrame, rules: Mapping[str, str], model: UrlModel, threshold: float = 0.5
 ) -> DataFrame:
-    """Add ``host``, ``path``, ``rule``, ``verdict`` and ``score``, the model's odds of a block.
+    """Add ``host``, ``path``, ``rule``, ``verdict`` and ``score``, the probability of a block.
 
     The verdict is that of :func:`apply_rules` if a rule fits. Otherwise it is ``block`` for a score
     of ``threshold`` or more, and ``allow`` below.
 
     A URL that is null, empty or has no ``://`` has an empty host and path and is judged by the
-    model, and a very long one is read whole. Every row is returned and judged by its URL alone, also
-    a repeated one. Other columns are carried along, except those named like the results. An empty
-    table stays empty.
+    model, and a very long one is read whole. Every row is returned and judged by its URL alone,
+    also a repeated one. Other columns are carried along, except those named like the results. An
+    empty table stays empty.
     """
     ruled = apply_rules(pages, rules)
     rest = F.struct(*other_columns(ruled, ["verdict", "score"])).alias("rest")
@@ -142,7 +144,8 @@ def judge_urls(
     if model.trees is None:
         rows = rows.withColumn("score", F.lit(float(model.blocked)))
     else:
-        rows = _with_features(rows.withColumn("fold", F.lit(FOLDS)), model.statistics, model.blocked)
+        in_no_fold = rows.withColumn("fold", F.lit(FOLDS))
+        rows = _with_features(in_no_fold, model.statistics, model.blocked)
         rows = model.trees.transform(rows).withColumn("score", vector_to_array("probability")[1])
     learned = F.when(F.col("score") >= threshold, BLOCK).otherwise(ALLOW)
     return rows.select("rest.*", F.coalesce("verdict", learned).alias("verdict"), "score")

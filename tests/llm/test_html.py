@@ -66,7 +66,7 @@ WRAPPERS = [
     '<article class="post comments-open">{}</article>',
     '<div id="adFreeLayout" class="cookie-consent-given"><div class="story">{}</div></div>',
     '<section class="nav-collapsed sticky-footer social-on"><article>{}</article></section>',
-    '<div class="with-sidebar"><div class="tags-travel">{}</div><div id=sidebar><p>(40)</div></div>',
+    '<div class="with-sidebar"><div class="tags-travel">{}</div><div id=sidebar>(40)</div></div>',
     '<form class="search-enabled"><main class="below-header promo-free">{}</main></form>',
 ]
 

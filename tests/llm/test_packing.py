@@ -126,7 +126,8 @@ def test_the_emptiest_sequences_are_poured_into_the_fullest_loose_ones(spark):
     schema = "piece long, length long, sequence_id long, offset long"
     whole, fragments = close_gaps(frame(spark, layout, schema), window=10, max_padding=0.1)
     assert_same_rows(whole, [(2, 0, 0), (1, 1, 0), (3, 2, 0)])
-    assert_same_rows(fragments, [(0, 1, 7, 3, 0), (0, 2, 6, 1, 3), (4, 2, 7, 1, 0), (5, 2, 8, 1, 0)])
+    expected = [(0, 1, 7, 3, 0), (0, 2, 6, 1, 3), (4, 2, 7, 1, 0), (5, 2, 8, 1, 0)]
+    assert_same_rows(fragments, expected)
 
 
 @pytest.mark.parametrize("words, padded", [((2, 4), 8), ((2, 3), 16), ((15,), 16)])

@@ -105,8 +105,8 @@ def test_the_strongest_run_is_exact_and_the_first_of_a_tie(spark):
     def loop(name: str, period: int, length: int) -> str:
         return "".join(f"{name}{at % period} " for at in range(length))
 
-    texts = [loop("a", 1501, 4504) + loop("b", 1500, 4501), loop("a", 16, 48) + loop("b", 8, 24), ""]
-    found = collapse_periodic_runs(texts_frame(spark, enumerate(texts)))
+    texts = [loop("a", 1501, 4504) + loop("b", 1500, 4501), loop("a", 16, 48) + loop("b", 8, 24)]
+    found = collapse_periodic_runs(texts_frame(spark, enumerate([*texts, ""])))
     periods = found.select("doc_id", strongest_run("runs")["period"])
     assert_same_rows(periods, [(0, 1500), (1, 16), (2, None)])
 

@@ -134,7 +134,8 @@ def test_odd_rows_are_all_judged_and_rules_come_first(spark, model):
     pages = with_clashing_columns(frame(spark, rows, PAGES))
     pages = pages.selectExpr("*", "1 AS HOST", "2 AS features", "3 AS fold", "4 AS suffix")
     found = judge_urls(pages, RULES, model)
-    assert sorted(found.columns) == sorted({*pages.columns, "host", "path", "rule", "verdict"} - {"HOST"})
+    added = {"host", "path", "rule", "verdict"}
+    assert sorted(found.columns) == sorted(added.union(pages.columns) - {"HOST"})
     judged = rows_of(found["page_id", "url", "host", "path", "rule", "verdict", "score"])
     assert_same_rows([row[:2] for row in judged], rows)
     for _, url, *parts, verdict, score in judged:
@@ -147,7 +148,8 @@ def test_odd_rows_are_all_judged_and_rules_come_first(spark, model):
 @pytest.mark.parametrize("labels, verdict", [([], "allow"), ([False], "allow"), ([True], "block")])
 def test_without_both_labels_all_urls_fare_alike(spark, labels, verdict):
     model = train_url_model(frame(spark, [("http://a.test/", label) for label in labels], LABELLED))
-    assert judge_urls(frame(spark, [(1, "http://b.test/")], PAGES), {}, model).first().verdict == verdict
+    judged = judge_urls(frame(spark, [(1, "http://b.test/")], PAGES), {}, model)
+    assert judged.first().verdict == verdict
 
 
 def test_the_query_judges_every_page_and_its_trees_learn_the_rules(spark, sample):
