@@ -1,16 +1,26 @@
 """Suggesting tags for recipes from their ingredients."""
 
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pantrylens.operators.relational import is_small, spread, top_k_per_group, with_scalar
+from pantrylens.operators.relational import spread, top_k_per_group, with_scalar
 from pantrylens.plans.entities import cleaned_recipes
+from pantrylens.session import ship_package
 from pantrylens.sources.scratch import Snapshots, materialize
 from pantrylens.sources.tables import Source, Tables
 
 # Imagined recipes without tags, which keep a rare ingredient from voting with full confidence.
 SMOOTHING = 3
 
+# A task scores about this many different ingredient sets, with so many scores in memory at a time.
+SETS_PER_BLOCK = 8192
+SCORES_AT_ONCE = 1 << 17
+
 
 def recipe_tag_prediction(
     spark: SparkSession, source: Source, *, k: int = 5, folds: int = 5
@@ -29,18 +39,12 @@ def recipe_tag_prediction(
     )
     asked = recipes.where("size(ingredients) > 0")
 
-    lines = asked.selectExpr(
-        "recipe_id", "fold", "size(ingredients) AS size", "explode(ingredients) AS ingredient"
-    )
-    voted = (
-        _with_rates(lines, materialize(_tag_rates(asked, folds), "tag-rates"))
-        .selectExpr("recipe_id", "size", "inline(rates)")
-        .groupBy("recipe_id", "tag")
-        # Rounded, so that the order of summing cannot decide between equal scores.
-        .agg(F.expr("round(sqrt(sum(rate * rate / size)), 9) AS score"))
-    )
+    named = asked.withColumn("dish", F.expr("unhex(md5(to_json(struct(fold, ingredients))))"))
+    dishes = materialize(named.select("dish", "fold", "ingredients").distinct(), "dishes")
+    voted = materialize(_best_tags(dishes, _tag_rates(asked, folds), folds, k), "votes")
     scored = (
-        top_k_per_group(voted, ["recipe_id"], [F.desc("score"), "tag"], k)
+        named.join(voted, "dish")
+        .select("recipe_id", "tag", "score")
         .unionByName(_common_tags(recipes, asked, k, most_tags), allowMissingColumns=True)
         .groupBy("recipe_id", "tag")
         .agg(
@@ -53,12 +57,56 @@ def recipe_tag_prediction(
     return best.select("recipe_id", "tag_rank", "tag", "score")
 
 
-def _with_rates(lines: DataFrame, model: DataFrame) -> DataFrame:
-    """Bring each ingredient's list of rates to the task that holds its recipe, which sums them."""
-    keys = ["fold", "ingredient"]
-    if is_small(model):
-        return spread(lines, "recipe_id").join(F.broadcast(model), keys)
-    return spread(lines.join(model, keys), "recipe_id")
+def _best_tags(dishes: DataFrame, model: DataFrame, folds: int, k: int) -> DataFrame:
+    """``dish``, ``tag`` and ``score`` of the ``k`` best tags of each ingredient set."""
+    ship_package(dishes.sparkSession)
+
+    def score(block: pa.Table, rates: pa.Table) -> pa.Table:
+        return _score_block(block, rates, k)
+
+    key = ["fold", "block"]
+    blocks, rates = (spread(side, *key).groupBy(*key) for side in _in_blocks(dishes, model, folds))
+    return blocks.cogroup(rates).applyInArrow(score, "dish binary, tag string, score double")
+
+
+def _in_blocks(dishes: DataFrame, model: DataFrame, folds: int) -> tuple[DataFrame, DataFrame]:
+    """The sets by block, and the rates that each block needs.
+
+    A staple carries nearly every tag. Its list is sent once per block, not once per recipe.
+    """
+    blocks = max(math.ceil(dishes.count() / folds / SETS_PER_BLOCK), 1)
+    dishes = dishes.withColumn("block", F.pmod(F.xxhash64("dish"), F.lit(blocks)))
+    needed = dishes.selectExpr("fold", "block", "explode(ingredients) AS ingredient").distinct()
+    rates = needed.join(model, ["fold", "ingredient"])
+    return dishes, rates.toDF(*rates.columns)
+
+
+def _score_block(dishes: pa.Table, model: pa.Table, k: int) -> pa.Table:
+    """The best of the sparse product of sets by ingredients and ingredients by squared rates."""
+    rates = pc.list_flatten(model["rates"].combine_chunks())
+    tags, squares = rates.field("tag").unique().sort(), rates.field("rate").to_numpy() ** 2
+    columns = pc.index_in(rates.field("tag"), tags).to_numpy()
+    # One more, empty list stands for the ingredients that the model does not know.
+    lengths = np.append(pc.list_value_length(model["rates"]).to_numpy(), 0)
+    ends, known = np.cumsum(lengths), model["ingredient"].combine_chunks()
+
+    lists = dishes["ingredients"].combine_chunks()
+    sizes, holders = lists.value_lengths().to_numpy(), lists.value_parent_indices().to_numpy()
+    lines = pc.index_in(lists.flatten(), known).fill_null(len(known)).to_numpy()
+    found, step = [], max(SCORES_AT_ONCE // max(len(tags), 1), 1)
+    for first in range(0, len(lists), step):
+        own = slice(*np.searchsorted(holders, [first, first + step]))
+        votes, size = lengths[lines[own]], sizes[first : first + step, None]
+        entries = np.repeat(ends[lines[own]] - np.cumsum(votes), votes) + np.arange(votes.sum())
+        cells = np.repeat(holders[own] - first, votes) * len(tags) + columns[entries]
+        sums = np.bincount(cells, squares[entries], len(size) * len(tags))
+        # Rounded, so that the order of summing cannot decide between equal scores.
+        scores = np.sqrt(sums.reshape(len(size), len(tags)) / size).round(9)
+        best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+        row, rank = np.nonzero(np.take_along_axis(scores, best, axis=1))
+        found.append((row + first, best[row, rank], scores[row, best[row, rank]]))
+    dish, tag, score = map(np.concatenate, zip(*found))
+    return pa.table({"dish": dishes["dish"].take(dish), "tag": tags.take(tag), "score": score})
 
 
 def _tag_rates(recipes: DataFrame, folds: int) -> DataFrame:

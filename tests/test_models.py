@@ -362,3 +362,37 @@ def test_a_tag_that_no_ingredient_favours_can_lead_by_their_sum(spark, tmp_path)
         recipes.append((f"{name}{copy}", None, tags, [name]))
     found = models.recipe_tag_prediction(spark, write_source(tmp_path, recipe=recipes))
     assert ranked_lists(found)["asked"][0] == "SHARED"
+
+
+def test_tag_scores_equal_brute_force_and_a_staple_is_sent_once_per_block(
+    spark, tmp_path, monkeypatch
+):
+    in_blocks, sent = models.tagging._in_blocks, []
+
+    def watched(*arguments):
+        dishes, rates = in_blocks(*arguments)
+        sent.extend([dishes.count(), rates.where("ingredient = 'SALT'").count()])
+        return dishes, rates
+
+    monkeypatch.setattr(models.tagging, "_in_blocks", watched)
+    monkeypatch.setattr(models.tagging, "SETS_PER_BLOCK", 150)
+    rng, tags = random.Random(3), [f"T{number}" for number in range(3000)]
+    foods = [f"F{number}" for number in range(400)]
+    held = [["SALT", *rng.sample(foods, 3)] for _ in range(500)] + [["SALT", "EGG"]] * 250
+    recipes = [(f"r{i}", None, rng.sample(tags, 8), items) for i, items in enumerate(held)]
+    found = models.recipe_tag_prediction(spark, write_source(tmp_path, recipe=recipes), folds=2)
+    found = rows_of(found.withColumn("fold", F.pmod(F.hash("recipe_id"), F.lit(2))))
+    assert sent == [502, 4]
+
+    folds, carried, expected = {row[0]: row[-1] for row in found}, defaultdict(list), []
+    for name, _, own, items in recipes:
+        for item in items:
+            carried[1 - folds[name], item].append(own)
+    for name, _, _, items in recipes[::10]:
+        sums = Counter()
+        for lists in (carried[folds[name], item] for item in items):
+            counts = Counter(tag for own in lists for tag in own)
+            sums.update({tag: (count / (len(lists) + 3)) ** 2 for tag, count in counts.items()})
+        best = sorted((-round(math.sqrt(vote / len(items)), 9), tag) for tag, vote in sums.items())
+        expected += [(name, rank, tag, -score) for rank, (score, tag) in enumerate(best[:5], 1)]
+    assert_same_rows([row[:-1] for row in found if row[0].endswith("0")], expected)
