@@ -138,7 +138,7 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
         "home_recipe": [
             (
                 i,
-                rng.choice([None, i - 1, i - 1, i - 1, i - 1, 0, rng.randrange(130)]) if i else None,
+                rng.choice([None, *[i - 1] * 4, 0, rng.randrange(130)]) if i else None,
                 None,
                 listed(rng.choice(ingredients)),
             )

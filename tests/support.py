@@ -109,8 +109,8 @@ def spark_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[No
 
 def mounted(spark: SparkSession, folder: Path | str) -> str:
     """The folder under a path that only Spark's own readers can open."""
-    name = f"m{uuid.uuid4().hex}"
-    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{name}.link./in", f"file://{folder}")
+    name, settings = f"m{uuid.uuid4().hex}", spark._jsc.hadoopConfiguration()
+    settings.set(f"fs.viewfs.mounttable.{name}.link./in", f"file://{folder}")
     return f"viewfs://{name}/in"
 
 

@@ -34,7 +34,8 @@ def plain_counts(report: str, raw: str, cleaned: str) -> tuple:
     def comparable(row: tuple) -> tuple:
         return tuple(round(cell, 6) if isinstance(cell, float) else tidy(cell) for cell in row)
 
-    before, after = (Counter(map(comparable, ask(s, specification(report)))) for s in (raw, cleaned))
+    versions = [ask(source, specification(report)) for source in (raw, cleaned)]
+    before, after = (Counter(map(comparable, rows)) for rows in versions)
     unchanged, changed = (before & after).total(), 0
     if report in cleaning.REPORT_KEYS:
         changed = len({row[0] for row in before} & {row[0] for row in after}) - unchanged

@@ -1,4 +1,4 @@
-"""Tables whose files differ: in folders, in the catalog and on a store that only Spark can reach."""
+"""Tables whose files differ: in folders, in the catalog and on a store that only Spark reads."""
 
 import uuid
 from datetime import date
@@ -46,7 +46,7 @@ def tags(*ids: int) -> pa.Table:
 
 
 @pytest.mark.parametrize("remote", [False, True])
-def test_the_check_takes_as_many_jobs_for_any_number_of_files_and_runs_once(spark, tmp_path, remote):
+def test_more_files_take_no_more_jobs_and_are_checked_once(spark, tmp_path, remote):
     counts = []
     for files in (40, 160):
         write_files(tmp_path / str(files) / "recipe_tags.parquet", *map(tags, range(files)))

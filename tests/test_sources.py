@@ -66,8 +66,9 @@ def test_merges_replace_and_remove_keys_and_write_their_partitions_whole(spark,
         return pairs(spark, *rows).withColumn("shelf", F.substring("key", 1, 1))
 
     store, a, b = TableStore(spark, tmp_path), ("a2", 9), ("b", 4)
+    first = [("a", 1), ("a", 2), ("b", 1), (None, 1)]
     steps = [
-        ([("a", 1), ("a", 2), a, ("b", 1), (None, 1)], [], [("a", 1), ("a", 2), ("b", 1), (None, 1)]),
+        ([a, *first], [], first),
         ([("a", 3), (None, 2)], [("a", 0), ("b", 0)], [("a", 3), (None, 2)]),
         ([], [(None, 0)], [("a", 3)]),
         ([b], [], [("a", 3), b]),
@@ -75,9 +76,9 @@ def test_merges_replace_and_remove_keys_and_write_their_partitions_whole(spark,
         ([("c", 5)], [], [b, ("c", 5)]),
     ]
     for rows, removed, expected in steps:
-        before = store.folders("table")
+        before, rows, removed = store.folders("table"), shelved(rows), shelved(removed)
         with store.transaction("step") as transaction:
-            merge_rows(store, transaction, "table", shelved(rows), ["key"], "shelf", shelved(removed))
+            merge_rows(store, transaction, "table", rows, ["key"], "shelf", removed)
         assert_same_rows(store.read("table").drop("shelf"), [a, *expected])
 
     folders = [tmp_path / "table" / folder for folder in store.folders("table")]
