@@ -48,7 +48,8 @@ NAMING_ATTRIBUTES = frozenset(["class", "id", "itemprop", "role"])
 FAR = 2
 
 # The bits of a scope, which says what an element is or holds. A landmark is the main element, or a
-# top headline together with its article element or with prose.
+# top headline together with its article element or with prose. Most text is over half of that in
+# the nearest element around it with either of the other two bits, or else in the page.
 LANDMARK, FIRST_ARTICLE, MOST_TEXT = 1, 2, 4
 
 # The characters outside links that make a headline's surroundings prose rather than a masthead.
@@ -237,21 +238,21 @@ class _BlockParser(HTMLParser):
 
 def _paths(nodes: list[_Node]) -> list[frozenset[Mark]]:
     """The path to each node. Parents come before their children, so scopes are summed backwards."""
-    all_prose = sum([node.prose for node in nodes])
     next((node for node in nodes if "article" in node.words), nodes[0]).scope = FIRST_ARTICLE
     for node in nodes[:0:-1]:
         node.titled |= "h1" in node.words
         headed = node.titled and (node.prose >= PROSE_LENGTH or "article" in node.words)
         node.scope |= LANDMARK * (headed or "main" in node.words)
-        node.scope |= MOST_TEXT * (2 * node.prose > all_prose)
         parent = nodes[node.parent]
         parent.prose += node.prose
         parent.titled |= node.titled
         parent.scope |= node.scope
 
-    paths = [frozenset()]
+    paths, wholes = [frozenset()], [nodes[0].prose]
     for node in nodes[1:]:
-        paths.append(_extended(paths[node.parent], node.words, node.scope))
+        scope = node.scope | MOST_TEXT * (2 * node.prose > wholes[node.parent])
+        paths.append(_extended(paths[node.parent], node.words, scope))
+        wholes.append(node.prose if node.scope else wholes[node.parent])
     return paths
 
 

@@ -106,8 +106,8 @@ class PageComposer:
             byline = self._part("byline", marked=True) * self._chance(0.25)
             head = f"<header>{head}{byline}</header>" if self._chance(0.15) else head + byline
         body = self._body()
-        if self._chance(0.3):
-            body = self._element("div", ARTICLE_NAMES, body, also=self._spacing())
+        if self._chance(0.4):
+            body = self._frame("div", ARTICLE_NAMES, body)
         tag = "article" if self._chance(self._tagged) else self._random.choice(["div", "section"])
         if self._named or self._tagged:
             kinds = ("share", "menu", "footer", "comments")
@@ -154,6 +154,8 @@ class PageComposer:
         names, inner = PART_NAMES[kind].split(), self._filling(kind)
         if kind in PART_TAGS and self._chance(self._tagged * (0.1 if kind == "notice" else 0.9)):
             return self._element(PART_TAGS[kind], names, inner)
+        while self._chance(0.2):
+            inner = self._element("div", NEUTRAL_NAMES, inner)
         tag = self._random.choice(["div", "div", "div", "section"])
         if "<" not in inner and self._chance(0.3):
             return f"<p>{self._element('span', names, inner, marked)}</p>"

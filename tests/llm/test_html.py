@@ -54,6 +54,10 @@ LAYOUTS = {
         </p><p>[60]</p><p>[30]</p></article>""",
     "teasers before the article": f"""<nav>{MENU}</nav><div class="sidebar"><article><h2><a>(5)</a>
         </h2><p>(20)</p></article></div><article><h1>[6]</h1><p>[70]</p><p>[50]</p></article>""",
+    "a body that mentions adverts": """<article><h1>[5]</h1><div class="copy has-inline-ads"><p>[50]
+        <p>[70]</p><div class="ad-box"><div><div><p>(25)</p></div></div></div><p>[40]</div>""",
+    "more comments than article": """<article class="comments-open"><h1>[5]</h1><p>[30]</p><p>[20]
+        </p><section class="comments"><h3>(2)</h3><p>(90)</p><p>(80)</p></section></article>""",
     "spaced paragraphs": """<article><h1>[5]</h1><div class="entry-content margin-top"><p>[50]</p>
         <p class="padding-top">[40]</p><p class="border-bottom">[60]</p><p>[30]</div></article>""",
 }
