@@ -7,7 +7,9 @@ files have, never on how many files there are.
 
 import re
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property, reduce
+from itertools import compress
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
@@ -19,6 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from pantrylens.session import ship_package
+from pantrylens.sources.files import Location
+
+# Requests to the file system that may be under way together.
+_LOOKUPS_AT_ONCE = 16
 
 # For each type that a source column is read as, a value at the edge of its range. The statistics in
 # a footer nearly always prove that a file does not hold it.
@@ -59,11 +65,17 @@ class FileScan:
 
     @cached_property
     def roots(self) -> list[str]:
-        """The files or folders that are scanned. A catalog may keep each partition anywhere."""
-        index = self._relation.location()
+        """The files or folders that are scanned.
+
+        A catalog may keep each partition anywhere, and may name a folder that does not exist yet.
+        """
+        spark, index = self.rows.sparkSession, self._relation.location()
         if index.getClass().getSimpleName() == "CatalogFileIndex":
-            index = index.filterPartitions(self.rows.sparkSession._jvm.PythonUtils.toSeq([]))
-        return list(filter(None, index.rootPaths().mkString("\0").split("\0")))
+            index = index.filterPartitions(spark._jvm.PythonUtils.toSeq([]))
+        named = list(filter(None, index.rootPaths().mkString("\0").split("\0")))
+        with ThreadPoolExecutor(_LOOKUPS_AT_ONCE) as pool:
+            exist = pool.map(lambda root: Location(spark, root).exists(), named)
+        return list(compress(named, exist))
 
     @cached_property
     def partition_fields(self) -> list[StructField]:

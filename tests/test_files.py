@@ -97,6 +97,7 @@ def test_a_report_fails_if_one_file_of_a_named_table_lacks_a_column(spark, tmp_p
     root = mounted(spark, tmp_path) if remote else tmp_path
     source = in_catalog(spark, LOG, f"{root}/log", by="part int")
     assert read_table(spark, source, LOG).count() == 1
+    assert read_table(spark, in_catalog(spark, LOG, f"{root}/not-yet"), LOG).count() == 0
 
     spark.sql(f"ALTER TABLE {source.name(LOG)} ADD PARTITION (part=2) LOCATION '{root}/elsewhere'")
     with pytest.raises(SchemaError, match="column session_id is missing in .*elsewhere/part-0000"):
