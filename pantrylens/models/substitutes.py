@@ -1,6 +1,7 @@
 """Learning which ingredients can stand in for one another."""
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ from pantrylens.sources.scratch import materialize
 from pantrylens.sources.tables import Source, Tables
 
 _PAIR = ["ingredient", "companion"]
+_TILES = ["tile", "other_tile"]
 _MEASURES = ("context_similarity", "together_share", "swaps")
 _SCORES = (
     "number long, companion_number long, context_similarity double, together_share double, "
@@ -70,9 +72,11 @@ def ingredient_substitutes(
     contexts = _contexts(together, baskets)
     relations = _relations(together, _by_number(_swaps(baskets), uses))
 
+    pairs = _tile_pairs(contexts, relations, tiles)
+    places = (uses.agg(F.max("number")).first()[0] or 0) // tiles + 1
     names = uses.select("number", "ingredient")
     scored = (
-        materialize(_best_of_each_tile(contexts, relations, tiles, k), "scores")
+        materialize(_best_of_each_tile(pairs, tiles, places, k), "scores")
         .join(names, "number")
         .join(names.toDF("companion_number", "companion"), "companion_number")
     )
@@ -158,16 +162,25 @@ def _relations(together: DataFrame, swaps: DataFrame) -> DataFrame:
     return _both_ways(shares.union(swaps.selectExpr(*_PAIR, "0D", "swaps")))
 
 
-def _best_of_each_tile(contexts: DataFrame, relations: DataFrame, tiles: int, k: int) -> DataFrame:
-    """Each ingredient's ``k`` best substitutes in every tile, which include its ``k`` best of all.
+def _best_of_each_tile(pairs: DataFrame, tiles: int, places: int, k: int) -> DataFrame:
+    """Each ingredient's ``k`` best substitutes in every tile, and so its ``k`` best of all."""
+    ship_package(pairs.sparkSession)
 
-    The contexts are joined on the shared companion, as one row per companion and tile. A staple
-    thus makes a row for each two tiles that hold it, not for each two ingredients. Scores are
-    symmetric, so two tiles meet once and serve each other.
+    def score(
+        key: tuple[pa.Scalar, ...], rows: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        yield from _score_tiles(rows, key[0].as_py(), key[1].as_py(), tiles, places, k).to_batches()
+
+    return spread(pairs, *_TILES).groupBy(*_TILES).applyInArrow(score, _SCORES)
+
+
+def _tile_pairs(contexts: DataFrame, relations: DataFrame, tiles: int) -> DataFrame:
+    """For each two tiles, a row for every companion that they share, and their ``relations``.
+
+    A staple thus makes a row for each two tiles that hold it, not for each two ingredients. Scores
+    are symmetric, so two tiles meet once and serve each other.
     """
-    ship_package(contexts.sparkSession)
     tile = F.expr(f"ingredient % {tiles:d} AS tile")
-    other_tile = F.expr(f"companion % {tiles:d} AS other_tile")
     holders = (
         contexts.groupBy("companion", tile)
         .agg(F.expr(f"collect_list((int(ingredient DIV {tiles:d}) AS place, weight)) AS held"))
@@ -176,28 +189,33 @@ def _best_of_each_tile(contexts: DataFrame, relations: DataFrame, tiles: int, k:
     holders = materialize(holders, "contexts")
     others = holders.toDF("companion", "other_tile", "other_places", "other_weights")
     shared = spread(holders, "companion").join(others.hint("merge"), "companion")
+    relations = relations.select("*", tile, F.expr(f"companion % {tiles:d} AS other_tile"))
+    return shared.unionByName(relations, allowMissingColumns=True).where("tile <= other_tile")
 
-    def score(shared: pa.Table, relations: pa.Table) -> pa.Table:
-        return _score_tiles(shared, relations, tiles, k)
-
-    key = ["tile", "other_tile"]
-    sides = [shared, relations.select("*", tile, other_tile)]
-    sides = [spread(side.where("tile <= other_tile"), *key).groupBy(*key) for side in sides]
-    return sides[0].cogroup(sides[1]).applyInArrow(score, _SCORES)
 
+def _score_tiles(
+    batches: Iterator[pa.RecordBatch], tile: int, other_tile: int, tiles: int, places: int, k: int
+) -> pa.Table:
+    """For each ingredient of either tile, its ``k`` best substitutes in the other.
 
-def _score_tiles(shared: pa.Table, relations: pa.Table, tiles: int, k: int) -> pa.Table:
-    """For each ingredient of either tile, its ``k`` best substitutes in the other."""
-    tile, other_tile = (pc.max(shared[name]).as_py() or 0 for name in ("tile", "other_tile"))
-    similarity = _similarities(shared)
+    The rows are summed as they arrive, so memory does not grow with the shared companions.
+    """
+    similarity, share = np.zeros((2, places, places))
+    swaps = np.zeros((places, places), np.int64)
+    for batch in batches:
+        shared, relations = (batch.filter(batch[name].is_valid()) for name in ("places", "swaps"))
+        for first in range(0, len(shared), COMPANIONS_AT_ONCE):
+            part = shared.slice(first, COMPANIONS_AT_ONCE)
+            own = _dense(part["places"], part["weights"], places)
+            similarity += own.T @ _dense(part["other_places"], part["other_weights"], places)
+        cells = tuple(relations[name].to_numpy() // tiles for name in _PAIR)
+        np.add.at(share, cells, relations["together_share"].to_numpy())
+        np.add.at(swaps, cells, relations["swaps"].to_numpy())
+
+    # Rounded, so that the order of summing cannot decide between equals.
+    similarity = similarity.round(9)
     if tile == other_tile:
         np.fill_diagonal(similarity, 0)
-
-    own, other = (relations[name].to_numpy() // tiles for name in _PAIR)
-    met = (own < similarity.shape[0]) & (other < similarity.shape[1])
-    share, swaps = np.zeros_like(similarity), np.zeros_like(similarity, np.int64)
-    np.add.at(share, (own[met], other[met]), relations["together_share"].to_numpy()[met])
-    np.add.at(swaps, (own[met], other[met]), relations["swaps"].to_numpy()[met])
     score = similarity * (1 - share) * np.sqrt(1 + swaps)
 
     measures = dict(zip([*_MEASURES, "score"], [similarity, share, swaps, score]))
@@ -218,21 +236,7 @@ def _best_of_each_row(
     return pa.table(numbers | {name: matrix[row, column] for name, matrix in measures.items()})
 
 
-def _similarities(shared: pa.Table) -> np.ndarray:
-    """The cosines by place. Rounded, so that the order of summing cannot decide between equals."""
-    height, width = (
-        (pc.max(pc.list_flatten(shared[name])).as_py() or 0) + 1
-        for name in ("places", "other_places")
-    )
-    order, sums = pc.sort_indices(shared["companion"]), np.zeros((height, width))
-    for first in range(0, len(order), COMPANIONS_AT_ONCE):
-        part = shared.take(order[first : first + COMPANIONS_AT_ONCE])
-        own = _dense(part["places"], part["weights"], height)
-        sums += own.T @ _dense(part["other_places"], part["other_weights"], width)
-    return sums.round(9)
-
-
-def _dense(places: pa.ChunkedArray, weights: pa.ChunkedArray, width: int) -> np.ndarray:
+def _dense(places: pa.Array, weights: pa.Array, width: int) -> np.ndarray:
     matrix = np.zeros((len(places), width))
     rows = np.repeat(np.arange(len(places)), pc.list_value_length(places).to_numpy())
     matrix[rows, pc.list_flatten(places).to_numpy()] = pc.list_flatten(weights).to_numpy()

@@ -268,7 +268,15 @@ def test_each_of_many_equal_stand_ins_gets_the_first_five_others(spark, tmp_path
     assert_same_rows(found, expected)
 
 
-def test_the_best_five_substitutes_equal_brute_force_across_tiles(spark, tmp_path):
+def test_the_best_five_substitutes_equal_brute_force_across_tiles(spark, tmp_path, monkeypatch):
+    tile_pairs, meetings = models.substitutes._tile_pairs, []
+
+    def watched(*arguments):
+        pairs = tile_pairs(*arguments)
+        meetings.extend(rows_of(pairs.select("tile", "other_tile").distinct()))
+        return pairs
+
+    monkeypatch.setattr(models.substitutes, "_tile_pairs", watched)
     rng, foods = random.Random(2), [f"FOOD {i:04d}" for i in range(1300)]
     stand_ins = [f"STAND-IN {i:02d}" for i in range(27)]
     held = [rng.sample(foods, 12) for _ in range(900)]
@@ -278,7 +286,9 @@ def test_the_best_five_substitutes_equal_brute_force_across_tiles(spark, tmp_pat
         held += [[rng.choice(sorted({*foods} - {out, *kept})), *kept], [out, *kept]]
     home = [(number, None, None, items) for number, items in enumerate(held)]
     source = write_source(tmp_path, home_recipe=home)
-    found = models.ingredient_substitutes(spark, source, explain=True)
+    with spark_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "300"}):
+        found = models.ingredient_substitutes(spark, source, explain=True)
+    assert sorted(meetings) == [(0, 0), (0, 1), (1, 1)]
 
     dishes, swaps = defaultdict(Counter), np.zeros((len(names), len(names)), int)
     for items in held:
