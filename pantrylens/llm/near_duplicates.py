@@ -83,7 +83,7 @@ def group_near_duplicates(
         suspect_texts = join_by_size(texts, suspects.select("doc_id"), "semi").distinct()
         verifier = _Verifier(workspace.save(suspect_texts, "texts"), threshold, shingle_words)
 
-        followers = suspects.withColumn("group", F.col("doc_id"))
+        followers = suspects.selectExpr("*", "doc_id AS group", "pivot AS leader")
         first_links = verifier.links(_pivot_cells(followers, tile_shingles, workspace))
         groups, contested = _unite_crowds(members, first_links, verifier, tile_shingles, workspace)
         copies = worded.selectExpr("fingerprint", "doc_id AS src").join(
@@ -151,11 +151,15 @@ def _shared_buckets(originals: DataFrame, workspace: Workspace) -> DataFrame:
 
 
 def _pivot_cells(suspects: DataFrame, tile_shingles: int, workspace: Workspace) -> DataFrame:
-    """Each document in one tile of its pivot's followers, and the pivot in all of those tiles."""
+    """Each document in one tile of its pivot's followers, and the pivot in all of those tiles.
+
+    ``group`` is the document's group so far, and ``leader`` the pivot's.
+    """
     followers = suspects.where("doc_id != pivot")
-    pivots = workspace.save(followers.groupBy("pivot").agg(_tiles(tile_shingles)), "pivots")
+    pivots = followers.groupBy("pivot", "leader").agg(_tiles(tile_shingles))
+    pivots = workspace.save(pivots, "pivots")
     dealt = followers.join(pivots, "pivot").select("pivot", _own_tile(), "doc_id", "group")
-    leading = pivots.select("pivot", _every_tile("tiles"), "pivot", "pivot")
+    leading = pivots.select("pivot", _every_tile("tiles"), "pivot", "leader")
     return dealt.union(leading).selectExpr("xxhash64(pivot, tile) AS cell", "doc_id", "group")
 
 
@@ -164,55 +168,60 @@ def _unite_crowds(
 ) -> tuple[DataFrame, DataFrame]:
     """The groups after the envoys' meetings, and the members of the buckets that they share.
 
-    Meetings go on while each takes a quarter off the crowds. Ending them loses no link.
+    Meetings go on while each unites a quarter of the groups that attend. The links of one that does
+    not are found again in the last step, so it is not worth regrouping for them.
     """
-    last_crowd = float("inf")
     while True:
         groups = connected_components(links)
-        members, parties = _contested(members, groups, workspace)
-        crowded = parties.where(F.col("rivals") > tile)
-        (crowd,) = crowded.agg(total("load", F.col("group") != F.col("leader"))).first()
-        if not 0 < crowd <= 0.75 * last_crowd:
+        members = _contested(members, groups, workspace)
+        crowded = members.where(F.col("rivals") > tile)
+        if crowded.isEmpty():
             return groups, members
-        last_crowd, first = crowd, F.max_by("pivot", F.struct("rivals", "pivot"))
-        envoys = crowded.groupBy("envoy.doc_id", "group")
-        envoys = envoys.agg(F.max("envoy.load").alias("load"), first.alias("pivot"))
-        links = verifier.links(_pivot_cells(envoys, tile, workspace)).union(groups)
+        envoys = workspace.save(_envoys(crowded), "envoys")
+        united = workspace.save(verifier.links(_pivot_cells(envoys, tile, workspace)), "united")
+        if 4 * united.count() < envoys.agg(F.approx_count_distinct("group")).first()[0]:
+            return groups, members
+        links = united.union(groups)
 
 
-def _contested(
-    members: DataFrame, groups: DataFrame, workspace: Workspace
-) -> tuple[DataFrame, DataFrame]:
-    """The members of the buckets that hold several groups, and one row for each of those groups.
+def _envoys(members: DataFrame) -> DataFrame:
+    """Each group's first document in each bucket, once, with the pivot of its most crowded one."""
+    crowd = F.struct("rivals", "pivot", "leader").alias("crowd")
+    return (
+        members.groupBy("bucket", "group", crowd)
+        .agg(F.min(F.struct("doc_id", "load")).alias("envoy"))
+        .groupBy("envoy.doc_id", "group")
+        .agg(F.max("envoy.load").alias("load"), F.max("crowd").alias("crowd"))
+        .select("doc_id", "group", "load", "crowd.pivot", "crowd.leader")
+    )
+
+
+def _contested(members: DataFrame, groups: DataFrame, workspace: Workspace) -> DataFrame:
+    """The members of the buckets that hold several groups, with their ``group``.
 
-    A bucket's ``leader`` is its group with the most load, and ``rivals`` is the load of the others.
-    A group's ``envoy`` is its first document in the bucket, and the leader's is the ``pivot``.
+    A bucket's ``leader`` is its group with the most load, ``pivot`` that group's first document in
+    it, and ``rivals`` the load of the other groups.
     """
     labelled = members.select("bucket", "doc_id", "load").join(
         groups.toDF("doc_id", "group"), "doc_id", "left"
     )
     labelled = workspace.save(labelled.withColumn("group", F.nvl("group", "doc_id")), "labelled")
     parties = labelled.groupBy("bucket", "group").agg(
-        F.sum("load").alias("load"), F.min(F.struct("doc_id", "load")).alias("envoy")
+        F.sum("load").alias("load"), F.min("doc_id").alias("first")
     )
     buckets = (
         parties.groupBy("bucket")
-        .agg(F.sum("load").alias("load"), F.max(F.struct("load", "group", "envoy")).alias("most"))
+        .agg(F.sum("load").alias("load"), F.max(F.struct("load", "group", "first")).alias("most"))
         .selectExpr(
-            "bucket",
-            "most.group AS leader",
-            "most.envoy.doc_id AS pivot",
-            "load - most.load AS rivals",
+            "bucket", "most.group AS leader", "most.first AS pivot", "load - most.load AS rivals"
         )
     )
     buckets = workspace.save(buckets.where("rivals > 0"), "contested")
-    contested = labelled.join(buckets.select("bucket", "leader"), "bucket")
-    return contested, parties.join(buckets, "bucket")
+    return workspace.save(labelled.join(buckets, "bucket"), "members")
 
 
 def _venues(contested: DataFrame, tile_shingles: int, workspace: Workspace) -> DataFrame:
     """The members by ``venue``: all buckets of a leader together, if that sends fewer shingles."""
-    contested = workspace.save(contested, "members")
     everyone, rivals = F.sum("load"), total("load", F.col("group") != F.col("leader"))
     sent = (everyone - rivals) * F.ceil(rivals / tile_shingles).cast("double")
     sent += rivals * F.ceil(everyone / tile_shingles).cast("double")
