@@ -16,12 +16,12 @@ from pantrylens.llm.arrays import bounds_of, ranges
 from pantrylens.llm.words import Words
 from pantrylens.llm.workers import prepare_workers, stage_state
 
-# Text that is tokenized at once.
-TOKENIZER_SLICE_BYTES = 2 << 20
+# Text that is tokenized at once. Every slice copies the word memory, so a full batch fits in one.
+TOKENIZER_SLICE_BYTES = 5 << 20
 
 # What a worker may spend on remembering words until its stage ends, about 55 bytes each. Beyond it,
 # it starts afresh.
-MEMORY_BYTES = 32 << 20
+MEMORY_BYTES = 100 << 20
 
 # Texts that the library is given in one call, and words that are joined to one such text.
 _CALL_TEXTS = 64

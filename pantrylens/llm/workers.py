@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from pantrylens.session import ship_package
 
 # Spark ends an Arrow batch after this many bytes. By default it would count 10,000 whole texts.
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 4 << 20
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
