@@ -3,12 +3,15 @@
 The trees read the lexical features of :mod:`pantrylens.llm.url_features`, and for each of a URL's
 suffixes how many labelled URLs share it and how many of those were blocked. During training, these
 statistics leave out the fold of the URL itself, which would otherwise give its label away.
+
+Pages are judged where they are read while the statistics are small enough to broadcast. Otherwise
+only the different URLs visit the statistics, in salted joins, and a page is shuffled at most once.
 """
 
 import math
 from collections import defaultdict
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -17,6 +20,7 @@ from pyspark.sql import functions as F
 
 from pantrylens.llm.frames import join_by_size, other_columns
 from pantrylens.llm.url_features import lexical_features, suffixes, url_host, url_path
+from pantrylens.session import shuffle_partitions
 from pantrylens.sources.scratch import Workspace, materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -26,6 +30,13 @@ FOLDS = 5
 # A suffix's rate is drawn towards the overall rate as if that had been seen in this many URLs.
 PRIOR_URLS = 5
 
+# The most suffixes of one kind whose statistics are broadcast, about 15 MB.
+BROADCAST_SUFFIXES = 80_000
+
+# The pages of a URL that has more than so many are not shuffled, for up to so many such URLs.
+CROWDED_PAGES = 10_000
+CROWDED_URLS = 100_000
+
 # Training examples in one task.
 _TASK_ROWS = 10_000
 
@@ -35,11 +46,13 @@ class UrlModel:
     """The ``trees``, the ``statistics`` of suffixes, and the share of URLs that were ``blocked``.
 
     There are no trees unless both labels occur. That share is then every URL's score.
+    ``large_kinds`` are the kinds of suffix that have too many statistics to broadcast.
     """
 
     trees: GBTClassificationModel | None
     statistics: DataFrame
     blocked: float
+    large_kinds: frozenset[str]
 
 
 def apply_rules(pages: DataFrame, rules: Mapping[str, str]) -> DataFrame:
@@ -108,21 +121,23 @@ def train_url_model(
         labelled = workspace.save(labelled, "urls")
         size, blocked = labelled.agg(F.count("*"), F.zeroifnull(F.avg("label"))).first()
         statistics = materialize(_suffix_statistics(labelled), "suffixes")
+        large = statistics.groupBy("kind").count().where(F.col("count") > BROADCAST_SUFFIXES)
+        model = UrlModel(None, statistics, blocked, frozenset(row.kind for row in large.collect()))
         if blocked in (0, 1):
-            return UrlModel(None, statistics, blocked)
+            return model
 
         lot = F.pmod(F.xxhash64("draw"), F.lit(size))
         tasks = math.ceil(min(size, max_rows) / _TASK_ROWS)
         # A fixed layout of the examples makes the fit independent of how the input was split.
         described = (
-            _with_features(labelled.where(lot < max_rows), statistics, blocked)
+            _with_features(labelled.where(lot < max_rows), model)
             .repartitionById(tasks, lot.cast("int"))
             .sortWithinPartitions("draw", "label")
         )
         learner = GBTClassifier(
             maxIter=trees, maxDepth=depth, stepSize=learning_rate, minInstancesPerNode=3, seed=seed
         )
-        return UrlModel(learner.fit(described.select("label", "features")), statistics, blocked)
+        return replace(model, trees=learner.fit(described.select("label", "features")))
 
 
 def judge_urls(
@@ -140,17 +155,38 @@ def judge_urls(
     """
     ruled = apply_rules(pages, rules)
     rest = F.struct(*other_columns(ruled, ["verdict", "score"])).alias("rest")
-    rows = ruled.select(rest, F.col("url").cast("string"), "host", "path", "verdict")
+    url = F.coalesce(F.col("url").cast("string"), F.lit("")).alias("url")
+    rows = ruled.select(rest, url, "host", "path", "verdict")
     if model.trees is None:
         rows = rows.withColumn("score", F.lit(float(model.blocked)))
+    elif model.large_kinds:
+        rows = _scored_by_url(rows, model)
     else:
-        in_no_fold = rows.withColumn("fold", F.lit(FOLDS))
-        rows = _with_features(in_no_fold, model.statistics, model.blocked)
-        rows = model.trees.transform(rows).withColumn("score", vector_to_array("probability")[1])
+        rows = _scored(rows, model)
     learned = F.when(F.col("score") >= threshold, BLOCK).otherwise(ALLOW)
     return rows.select("rest.*", F.coalesce("verdict", learned).alias("verdict"), "score")
 
 
+def _scored(rows: DataFrame, model: UrlModel) -> DataFrame:
+    """Add the trees' ``score`` to rows of ``url``, ``host`` and ``path``."""
+    described = _with_features(rows.withColumn("fold", F.lit(FOLDS)), model)
+    score = vector_to_array("probability")[1].alias("score")
+    return model.trees.transform(described).select(*rows.columns, score)
+
+
+def _scored_by_url(rows: DataFrame, model: UrlModel) -> DataFrame:
+    """As :func:`_scored`, but each different URL is scored once, apart from its wide rows."""
+    digest = F.unhex(F.sha2("url", 256)).alias("digest")
+    with Workspace() as workspace:
+        urls = workspace.save(rows.groupBy("url", "host", "path").count(), "urls")
+        scores = materialize(_scored(urls, model).select(digest, "score", "count"), "scores")
+    crowded = scores.where(F.col("count") > CROWDED_PAGES).orderBy(F.desc("count"), "digest")
+    crowded = F.broadcast(crowded.limit(CROWDED_URLS).drop("count"))
+    rows = rows.select("*", digest)
+    others = join_by_size(rows.join(crowded, "digest", "anti"), scores.drop("count"), numbers=4)
+    return others.unionByName(rows.join(crowded, "digest")).drop("digest")
+
+
 def _suffix_statistics(labelled: DataFrame) -> DataFrame:
     """Per ``kind`` and hashed ``suffix``: its ``urls`` and ``blocks`` without each fold in turn.
 
@@ -169,23 +205,40 @@ def _suffix_statistics(labelled: DataFrame) -> DataFrame:
     )
 
 
-def _with_features(rows: DataFrame, statistics: DataFrame, blocked: float) -> DataFrame:
+def _with_features(rows: DataFrame, model: UrlModel) -> DataFrame:
     """Add the vector of ``features`` to rows of ``url``, ``host``, ``path`` and ``fold``."""
-    host, path, columns = F.col("host"), F.col("path"), rows.columns
+    host, path, described = F.col("host"), F.col("path"), rows
     features = list(lexical_features(F.col("url"), host, path).values())
 
     def outside_fold(counts: str) -> Column:
         return F.zeroifnull(F.get(counts, F.col("fold").cast("int")))
 
     for kind, suffix in suffixes(host, path).items():
-        known = statistics.where(F.col("kind") == kind).select("suffix", "urls", "blocks")
-        rows = rows.withColumn("suffix", F.xxhash64(suffix))
-        rate = (outside_fold("blocks") + PRIOR_URLS * blocked) / (outside_fold("urls") + PRIOR_URLS)
+        blocks = outside_fold("blocks") + PRIOR_URLS * model.blocked
+        rate = blocks / (outside_fold("urls") + PRIOR_URLS)
         # Only the order of magnitude, so that a count cannot serve as the name of a suffix.
         support = F.ceil(F.log10(outside_fold("urls") + 1))
         measures = {f"{kind}_rate": rate, f"{kind}_support": support}
-        rows = join_by_size(rows, known, "left", numbers=2 * (FOLDS + 1))
-        rows = rows.withColumns(measures).drop("urls", "blocks")
+        keys, known = _lookup(rows, model, kind, suffix)
+        described = described.withColumns(keys).join(known, list(keys), "left")
+        described = described.withColumns(measures).drop(*known.columns)
         features += map(F.col, measures)
     vector = array_to_vector(F.array(*[feature.cast("double") for feature in features]))
-    return rows.select(*columns, vector.alias("features"))
+    return described.select(*rows.columns, vector.alias("features"))
+
+
+def _lookup(
+    rows: DataFrame, model: UrlModel, kind: str, suffix: Column
+) -> tuple[dict[str, Column], DataFrame]:
+    """The keys by which ``rows`` find the statistics of one kind, and the table to join them to.
+
+    For a large kind, URLs are dealt into lanes and a suffix's statistics go to each lane that asks
+    for them. So the URLs of one large site spread over all tasks, and a rare suffix is not copied.
+    """
+    known = model.statistics.where(F.col("kind") == kind).select("suffix", "urls", "blocks")
+    keys = {"suffix": F.xxhash64(suffix)}
+    if kind not in model.large_kinds:
+        return keys, F.broadcast(known)
+    keys["lane"] = F.pmod(F.xxhash64("url"), F.lit(4 * shuffle_partitions(rows.sparkSession)))
+    asked = rows.withColumns(keys).select(*keys).distinct()
+    return keys, asked.join(known.hint("merge"), "suffix").hint("merge")

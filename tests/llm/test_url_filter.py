@@ -7,15 +7,16 @@ import math
 import random
 import re
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
-from pantrylens.llm import queries
+from pantrylens.llm import frames, queries, url_filter
 from pantrylens.llm.url_features import entropy, lexical_features, url_host, url_path
 from pantrylens.llm.url_filter import apply_rules, judge_urls, train_url_model
 from tests.llm.support import prose, with_clashing_columns
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, rows_of, spark_settings
 
 PAGES = "page_id long, url string"
 LABELLED = "url string, blocked boolean"
@@ -145,6 +146,40 @@ def test_odd_rows_are_all_judged_and_rules_come_first(spark, model):
     assert not rows_of(judge_urls(pages.limit(0), RULES, model))
 
 
+def test_statistics_too_large_to_broadcast_give_the_same_model(spark, model, monkeypatch):
+    monkeypatch.setattr(url_filter, "BROADCAST_SUFFIXES", 100)
+    examples = frame(spark, labelled_urls(random.Random(0), range(600)), LABELLED)
+    large = train_url_model(examples, max_rows=1000, trees=8)
+    assert not model.large_kinds and large.large_kinds == {"domain", "subdomain", "section"}
+    assert_same_rows(judge_urls(examples, {}, large), rows_of(judge_urls(examples, {}, model)))
+    assert not rows_of(judge_urls(examples.limit(0), {}, large))
+
+
+def test_pages_move_once_at_most_and_those_of_a_crowded_url_stay(spark, model, monkeypatch):
+    urls = [url for url, _ in labelled_urls(random.Random(0), range(100))] + ODD_URLS
+    pages = with_clashing_columns(frame(spark, enumerate(urls + [None] * 200), PAGES))
+    expected = rows_of(judge_urls(pages, RULES, model))
+
+    monkeypatch.setattr(frames, "BROADCAST_IDS", 0)
+    monkeypatch.setattr(url_filter, "CROWDED_PAGES", 100)
+    with spark_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = judge_urls(pages, RULES, replace(model, large_kinds={"domain", "section"}))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        placed = rows_of(found.select("*", F.spark_partition_id()))
+    assert_same_rows([row[:-1] for row in placed], expected)
+    # One shuffle for the pages and one for the scores.
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert max(Counter(row[-1] for row in placed).values()) <= 201
+
+
+def test_the_urls_of_one_large_site_are_spread_over_the_tasks(spark, model):
+    pages = frame(spark, [(at, f"http://big.test/{at}") for at in range(2000)], PAGES)
+    with spark_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        scored = url_filter._scored(apply_rules(pages, {}), replace(model, large_kinds={"domain"}))
+        tasks = Counter(task for _, task in rows_of(scored.select("score", F.spark_partition_id())))
+    assert tasks.total() == 2000 and max(tasks.values()) < 700
+
+
 @pytest.mark.parametrize("labels, verdict", [([], "allow"), ([False], "allow"), ([True], "block")])
 def test_without_both_labels_all_urls_fare_alike(spark, labels, verdict):
     model = train_url_model(frame(spark, [("http://a.test/", label) for label in labels], LABELLED))
