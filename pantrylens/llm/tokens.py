@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from pantrylens.llm.arrays import bounds_of, ranges
 from pantrylens.llm.words import Words
-from pantrylens.llm.workers import prepare_workers, stage_state
+from pantrylens.llm.workers import prepare_workers, release_memory, stage_state
 
 # Text that is tokenized at once. Every slice copies the word memory, so a full batch fits in one.
 TOKENIZER_SLICE_BYTES = 5 << 20
@@ -92,14 +92,23 @@ class TextEncoder:
             return self._encode_each(texts.fill_null("").to_pylist())
         if self._memory.bytes > self._memory_bytes:
             self._memory = _WordMemory()
+        # Arrow and numpy cannot reuse each other's freed memory, so their peaks would add up.
+        release_memory()
         words = Words.of(texts)
+        release_memory()
+        different = self._recall(words)
+        release_memory()
+        ids, bounds = _gather(different, words.codes)
+        return ids, bounds[words.bounds]
+
+    def _recall(self, words: Words) -> Encoded:
+        """The ids of each different word. Those that are new are encoded and remembered."""
         spellings, hashes = words.distinct.cast(pa.string()), words.distinct_hashes()
         entries = self._memory.find(spellings, hashes)
         unknown = np.flatnonzero(entries < 0)
         added = spellings.take(unknown)
         entries[unknown] = self._memory.add(added, hashes[unknown], self._encode_words(added))
-        ids, bounds = _gather(_gather(self._memory.encoded, entries), words.codes)
-        return ids, bounds[words.bounds]
+        return _gather(self._memory.encoded, entries)
 
     def _encode_words(self, words: pa.Array) -> Encoded:
         """The library is slow on tiny texts, so words are joined with a divider between them."""
