@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pantrylens.functions.payload import SEARCH
 from pantrylens.functions.text import normalize_key
-from pantrylens.operators.relational import salted_join, top_k_per_group
+from pantrylens.operators.containment import count_holders, with_places
 from pantrylens.plans.entities import named_events
 from pantrylens.sources.scratch import materialize
 from pantrylens.sources.tables import Source, Tables
@@ -18,45 +18,39 @@ def search_term_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """Count the recipes that have every word of each search term, to show what is missing.
 
     A recipe's words are those of its name, tags and ingredients; ``name_matches`` looks at the name
-    alone. ``recipe_id`` is the first match: name matches first, then by name and id. A term is
-    compared only with the recipes that have its rarest word.
+    alone. ``recipe_id`` is the first match: name matches first, then by name and id. Matches are
+    counted within blocks of recipes, so no row is made for a pair of a term and a recipe.
     """
     tables = Tables(spark, source)
     terms = (
         named_events(tables["website_activity"], [SEARCH], "terms")
         .groupBy(normalize_key("terms").alias("term"))
         .agg(F.count_distinct("event_id").alias("searches"))
-        .withColumn("wanted", _words(F.col("term")))
-        .where("size(wanted) > 0")
+        .withColumn("items", _words(F.col("term")))
+        .where("size(items) > 0")
     )
-    recipes = tables["recipe"].select(
+    recipes = with_places(tables["recipe"], F.asc_nulls_last("recipe_name"), "recipe_id").select(
         "recipe_id",
-        "recipe_name",
+        "place",
         _words(F.concat_ws(" ", "recipe_name")).alias("in_name"),
         _words(F.concat_ws(" ", "recipe_name", "tag_list", "ingredients")).alias("offered"),
     )
     terms, recipes = materialize(terms, "terms"), materialize(recipes, "recipe-words")
 
-    postings = recipes.withColumn("word", F.explode("offered"))
-    holders = materialize(postings.groupBy("word").agg(F.count("*").alias("holders")), "words")
-    asked = terms.withColumn("word", F.explode("wanted")).join(holders, "word", "left")
-    keyed = top_k_per_group(asked, ["term"], [F.asc_nulls_first("holders"), "word"]).dropna()
-    keyed = materialize(keyed.drop("searches"), "keyed-terms")
-
-    first = "struct(NOT by_name, recipe_name IS NULL, recipe_name, recipe_id)"
-    matches = (
-        salted_join(postings.join(keyed, "word", "left_semi"), keyed, "word", "recipe_id")
-        .where("size(array_except(wanted, offered)) = 0")
-        .withColumn("by_name", F.expr("size(array_except(wanted, in_name)) = 0"))
-        .groupBy("term")
-        .agg(
-            F.count("*").alias("matching_recipes"),
-            F.count_if("by_name").alias("name_matches"),
-            F.expr(f"min({first}).recipe_id AS recipe_id"),
-        )
+    wanted = terms.select("items").distinct()
+    anywhere, by_name = (
+        count_holders(wanted, recipes.select("place", F.col(words).alias("items")))
+        for words in ("offered", "in_name")
+    )
+    return (
+        terms.join(anywhere.toDF("items", "matching_recipes", "first_match"), "items", "left")
+        .join(by_name.toDF("items", "name_matches", "first_by_name"), "items", "left")
+        .withColumn("place", F.coalesce("first_by_name", "first_match"))
+        .join(recipes.select("place", "recipe_id"), "place", "left")
+        .select("term", "searches", "matching_recipes", "name_matches", "recipe_id")
+        .fillna(0)
     )
-    return terms.drop("wanted").join(matches, "term", "left").fillna(0)
 
 
 def _words(text: Column) -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.upper(text), F.lit(WORD), 0))
+    return F.sort_array(F.array_distinct(F.regexp_extract_all(F.upper(text), F.lit(WORD), 0)))

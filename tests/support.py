@@ -107,6 +107,32 @@ def spark_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[No
             spark.conf.set(key, value)
 
 
+@contextmanager
+def task_metrics(spark: SparkSession, folder: Path) -> Iterator[list[dict]]:
+    """A list that gets the metrics of the block's tasks when it ends, from an event log."""
+    context, jvm, tasks = spark._jsc.sc(), spark._jvm, []
+    folder.mkdir()
+    arguments = "tasks", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri())
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    settings.set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(*arguments, settings)
+    log.start()
+    context.addSparkListener(log)
+    try:
+        yield tasks
+    finally:
+        context.listenerBus().waitUntilEmpty(60_000)
+        context.removeSparkListener(log)
+        log.stop()
+    events = map(json.loads, (folder / "tasks").read_bytes().splitlines())
+    tasks += [entry["Task Metrics"] for entry in events if "Task Metrics" in entry]
+
+
+def shuffled(tasks: list[dict], unit: str) -> int:
+    """The ``Bytes`` or ``Records`` that tasks wrote to shuffles."""
+    return sum(task["Shuffle Write Metrics"][f"Shuffle {unit} Written"] for task in tasks)
+
+
 def mounted(spark: SparkSession, folder: Path | str) -> str:
     """The folder under a path that only Spark's own readers can open."""
     name, settings = f"m{uuid.uuid4().hex}", spark._jsc.hadoopConfiguration()
