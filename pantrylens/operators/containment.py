@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pantrylens.functions import ColumnOrName
 from pantrylens.operators.relational import top_k_per_group
 from pantrylens.session import ship_package, shuffle_partitions
-from pantrylens.sources.scratch import materialize
+from pantrylens.sources.scratch import Snapshots, materialize
 
 HOLDERS_PER_BLOCK = 32_768
 BLOCKS_PER_TASK = 4
@@ -51,6 +51,24 @@ def count_holders(wanted: DataFrame, holders: DataFrame) -> DataFrame:
     return _match_blocks(rarest.join(stock, "item"), holders, ["block"], rows)
 
 
+def first_holder(wanted: DataFrame, holders: DataFrame) -> DataFrame:
+    """The wanted ``items`` that are held, and the first ``place`` that holds them.
+
+    This suits short lists and many wanted sets. A wanted set visits only the blocks of its first
+    item, and a holder is shuffled once per item, with the rest of its list.
+    """
+    tails = holders.selectExpr("*", "posexplode(items) AS (position, lead)").withColumn(
+        "items", F.expr("slice(items, position + 1, size(items))")
+    )
+    wanted = wanted.withColumn("lead", F.get("items", 0))
+    leads = tails.groupBy("lead").count().join(wanted.select("lead").distinct(), "lead")
+    leads, rows = Snapshots("leading-items").save_and_measure(leads, F.sum("count"))
+    leads = leads.select("lead", F.ceil(F.col("count") / HOLDERS_PER_BLOCK).alias("blocks"))
+    tails = tails.join(leads, "lead").withColumn("block", F.pmod(F.xxhash64("place"), "blocks"))
+    visits = wanted.join(leads, "lead").selectExpr("*", "explode(sequence(0, blocks - 1)) AS block")
+    return _match_blocks(visits, tails, ["lead", "block"], rows).drop("holders")
+
+
 def _match_blocks(wanted: DataFrame, holders: DataFrame, key: list[str], rows: int) -> DataFrame:
     """Match the two sides within each block ``key``, given the ``rows`` of ``holders``."""
     spark = wanted.sparkSession

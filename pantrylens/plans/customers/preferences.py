@@ -8,13 +8,8 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pantrylens.operators.relational import (
-    broadcast_if_small,
-    join_hot_keys,
-    spread,
-    top_k_per_group,
-    with_scalar,
-)
+from pantrylens.operators.containment import first_holder, with_places
+from pantrylens.operators.relational import broadcast_if_small, join_hot_keys, with_scalar
 from pantrylens.plans.entities import (
     cleaned_recipes,
     liked_tags,
@@ -99,26 +94,31 @@ def best_matching_recipe(spark: SparkSession, source: Source, *, n: int = 3) ->
     """
     tables = Tables(spark, source)
     customers = liked_tags(tables).select("customer_id", F.slice("liked", 1, n).alias("wish"))
-    # A subset is held in n columns in sorted order, padded with empty text.
-    subset = [f"tag_{i}" for i in range(n)]
+    customers = materialize(customers, "wishes")
     choices = [list(picks) for size in range(n) for picks in combinations(range(n), size + 1)]
     wanted = (
         customers.select("wish")
         .distinct()
         .withColumn("picks", F.explode(F.lit(choices)))
         .where("array_max(picks) < size(wish)")
-        .selectExpr(
-            "wish",
-            "bigint(size(picks)) AS matched",
-            *[f"nvl(get(wish, get(picks, {i})), '') AS {name}" for i, name in enumerate(subset)],
-        )
+        .selectExpr("wish", "transform(picks, pick -> wish[pick]) AS items")
     )
     wanted = materialize(wanted, "wanted-tags")
 
     by_name = [F.asc_nulls_last("recipe_name"), "recipe_id"]
-    carriers = _carriers(cleaned_recipes(tables, "tags"), wanted.select(*subset).distinct())
-    offers = join_hot_keys(wanted, top_k_per_group(carriers, subset, by_name), subset)
-    best = top_k_per_group(offers, ["wish"], [F.desc("matched"), *by_name])
+    recipes = materialize(with_places(cleaned_recipes(tables, "tags"), *by_name), "recipe-tags")
+    carriers = recipes.selectExpr("place", "tags AS items")
+    firsts = first_holder(wanted.select("items").distinct(), carriers)
+    by_size = [f"min(IF(size(items) = {size}, place, NULL))" for size in range(n, 0, -1)]
+    best = (
+        join_hot_keys(wanted, firsts, ["items"])
+        .groupBy("wish")
+        .agg(
+            F.expr("bigint(max(size(items))) AS matched"),
+            F.coalesce(*map(F.expr, by_size)).alias("place"),
+        )
+        .join(recipes.select("place", "recipe_id", "recipe_name"), "place")
+    )
     return join_hot_keys(customers, best, ["wish"], "left").selectExpr(
         "customer_id",
         "bigint(size(wish)) AS preferences",
@@ -128,26 +128,6 @@ def best_matching_recipe(spark: SparkSession, source: Source, *, n: int = 3) ->
     )
 
 
-def _carriers(recipes: DataFrame, subsets: DataFrame) -> DataFrame:
-    """Each recipe with each of the ``subsets`` that it carries.
-
-    Subsets grow by one tag at a time. Every start of a wanted subset is wanted too, so a start
-    that nobody wants is dropped before it multiplies.
-    """
-    grown = spread(recipes, "recipe_id").withColumns(
-        {"position": F.lit(-1), **dict.fromkeys(subsets.columns, F.lit(""))}
-    )
-    # The position behind the last tag stands for adding no further one.
-    onward = F.expr("explode(sequence(least(position + 1, array_size(tags)), array_size(tags)))")
-    for name in subsets.columns:
-        grown = (
-            grown.withColumn("position", onward)
-            .withColumn(name, F.expr("nvl(get(tags, position), '')"))
-            .join(subsets, subsets.columns, "left_semi")
-        )
-    return grown.drop("tags", "position")
-
-
 def preference_view_match(spark: SparkSession, source: Source) -> DataFrame:
     """Measure how many of each customer's recipe views carry a tag that the customer likes."""
     tables = Tables(spark, source)
