@@ -5,13 +5,19 @@ fitting of its tags. It learns which tags matter: customers return to a cuisine
 chance would have it, but not to "easy".
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pantrylens.models.cutoff import DEFAULT_CUTOFF, before
-from pantrylens.operators.relational import expand_copies, join_hot_keys, top_k_per_group
+from pantrylens.operators.relational import (
+    broadcast_if_small,
+    expand_copies,
+    join_hot_keys,
+    top_k_per_group,
+)
 from pantrylens.operators.sequences import scan
 from pantrylens.plans.entities import cleaned_recipes, recipe_views
+from pantrylens.session import shuffle_partitions
 from pantrylens.sources.scratch import Snapshots, materialize
 from pantrylens.sources.tables import Source, Tables
 
@@ -24,6 +30,12 @@ TASTE_WEIGHT = 10
 # Imagined views without a return, which keep a rare tag from looking loyal by luck.
 LOYALTY_PRIOR = 10
 
+# A task is given about this many tags of viewed recipes, however long the history is.
+TAGS_PER_TASK = 500_000
+
+# The short head of a tag's list serves the customers who saw at most this many of its recipes.
+HEAD_SEEN = 32
+
 # Equally popular recipes are ranked in this many slices.
 _TIE_SLICES = 256
 
@@ -35,7 +47,8 @@ def learned_recipe_recommendations(
 
     A customer is described by all tags of the recipes they saw. Within one tag, scores follow
     popularity, so the best recipes are among the first ``k`` unseen ones of each tag's list, and
-    no customer is scored against the whole catalogue.
+    no customer is scored against the whole catalogue. A longer history takes more tasks, not
+    larger ones.
     """
     tables = Tables(spark, source)
     log = tables["website_activity"].where(before(cutoff) & F.isnotnull("customer_id"))
@@ -47,17 +60,18 @@ def learned_recipe_recommendations(
         .select("customer_id", "recipe_id", "tags")
         .withColumn("tags", F.array_append(F.nvl("tags", F.array()), _ANY))
     )
-    seen, views = Snapshots("seen").save_and_measure(seen, F.count("*"))
-    tagged = seen.withColumn("tag", F.explode("tags"))
+    measures = F.count("*"), F.sum(F.size("tags"))
+    seen, views, tags = Snapshots("seen").save_and_measure(seen, *measures)
+    tasks = max(shuffle_partitions(spark), tags // TAGS_PER_TASK)
 
-    depths = _profiles(tagged, views).select(
+    depths = _profiles(seen, views, tasks).select(
         "customer_id", "tag", "boost", (F.col("seen") + k).alias("copies")
     )
-    wanted = expand_copies(materialize(depths, "tastes")).withColumnRenamed("copy", "position")
+    lists = materialize(_popularity_lists(seen, tasks), "popularity")
     scored = (
-        join_hot_keys(wanted, _popularity_lists(tagged).hint("merge"), ["tag", "position"])
-        .selectExpr("customer_id", "recipe_id", f"boost * viewers / {max(views, 1)} AS score")
+        _contenders(materialize(depths, "tastes"), lists, views, k, tasks)
         .unionByName(seen.selectExpr("customer_id", "recipe_id", "true AS known"), True)
+        .repartition(tasks, "customer_id", "recipe_id")
         .groupBy("customer_id", "recipe_id")
         .agg(F.max("score").alias("score"), F.count("known").alias("known"))
         .where("known = 0")
@@ -67,11 +81,38 @@ def learned_recipe_recommendations(
     return best.select("customer_id", "recipe_rank", "recipe_id", "score")
 
 
-def _profiles(tagged: DataFrame, views: int) -> DataFrame:
+def _contenders(depths: DataFrame, lists: DataFrame, views: int, k: int, tasks: int) -> DataFrame:
+    """The ``score`` of those of each list's first ``copies`` recipes that can be among the best.
+
+    Down to that depth a list has ``k`` recipes that are new to the customer. So the highest score
+    at the full depth of any list is a bar that the customer's best ``k`` all reach.
+    """
+    key, is_short = ["tag", "position"], F.col("copies") <= k + HEAD_SEEN
+    heads = materialize(lists.where(F.col("position") <= k + HEAD_SEEN), "list-heads")
+
+    def scored(wanted: DataFrame) -> DataFrame:
+        near = wanted.where(is_short).join(broadcast_if_small(heads, heads), key)
+        far = join_hot_keys(wanted.where(~is_short), lists.hint("merge"), key)
+        return near.unionByName(far).selectExpr("*", f"boost * viewers / {max(views, 1)} AS score")
+
+    deepest = scored(depths.withColumn("position", F.col("copies")))
+    bars = deepest.groupBy("customer_id").agg(F.max("score").alias("bar"))
+    barred = depths.repartition(tasks, "customer_id").join(bars, "customer_id", "left")
+    wanted = expand_copies(materialize(barred, "bars")).withColumnRenamed("copy", "position")
+    contenders = scored(wanted).where("bar IS NULL OR score >= bar")
+    return contenders.select("customer_id", "recipe_id", "score")
+
+
+def _profiles(seen: DataFrame, views: int, tasks: int) -> DataFrame:
     """Each customer's liked tags and the empty one: their ``boost`` and recipes ``seen``."""
-    counts = tagged.groupBy("customer_id", "tag").agg(F.count("*").alias("seen"))
-    totals = counts.where(F.col("tag") == _ANY).selectExpr("customer_id", "seen AS all_seen")
-    counts = counts.join(totals, "customer_id")
+    counts = (
+        seen.repartition(tasks, "customer_id")
+        .withColumn("tag", F.explode("tags"))
+        .groupBy("customer_id", "tag")
+        .agg(F.count("*").alias("seen"))
+        .withColumn("all_seen", F.max("seen").over(Window.partitionBy("customer_id")))
+    )
+    counts = materialize(counts, "tag-counts")
 
     # Loyalty is how far beyond chance another recipe of the same customer carries the tag too.
     # Every view has the same say, or one very active account would decide it alone.
@@ -89,15 +130,22 @@ def _profiles(tagged: DataFrame, views: int) -> DataFrame:
         )
     )
     liking = (
-        join_hot_keys(counts, tags, ["tag"])
+        counts.join(materialize(tags, "loyalty"), "tag")
         .withColumn("liking", F.expr("loyalty * seen / (all_seen + 1)"))
         .where((F.col("liking") > 0) | (F.col("tag") == _ANY))
     )
     return liking.withColumn("boost", F.expr(f"1 + {TASTE_WEIGHT} * liking / share"))
 
 
-def _popularity_lists(tagged: DataFrame) -> DataFrame:
+def _popularity_lists(seen: DataFrame, tasks: int) -> DataFrame:
     """Each tag's recipes with their ``viewers`` and their ``position`` from the most viewed."""
-    recipes = tagged.groupBy("tag", "recipe_id").agg(F.count("*").alias("viewers"))
+    recipes = (
+        seen.groupBy("recipe_id", "tags")
+        .count()
+        .repartition(tasks, "recipe_id")
+        .withColumn("tag", F.explode("tags"))
+        .groupBy("tag", "recipe_id")
+        .agg(F.sum("count").alias("viewers"))
+    )
     slice_number = F.pmod(F.hash("recipe_id"), F.lit(_TIE_SLICES)) - F.col("viewers") * _TIE_SLICES
     return scan(recipes, ["tag"], slice_number, ["recipe_id"], running={"position": F.lit(1)})
