@@ -10,7 +10,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pantrylens.functions.payload import VIEW, with_payload
+from pantrylens.functions.payload import PAYLOAD, SEARCH, VIEW, may_mention, with_payload
 from pantrylens.functions.timestamps import seconds_between, week_start
 from pantrylens.jobs.state import SessionState, add_counts, stored_days
 from pantrylens.operators.relational import collapse_copies
@@ -22,6 +22,7 @@ from pantrylens.operators.sessions import (
     session_marks,
 )
 from pantrylens.plans.entities import EVENT
+from pantrylens.session import side_by_side
 from pantrylens.sources.store import TableStore, Transaction
 from pantrylens.sources.tables import Folder, Source, read_table
 
@@ -59,8 +60,10 @@ def merge_batch(rows: DataFrame, store: TableStore, transaction: Transaction) ->
 
 
 def _parsed(log: DataFrame, *kept: str) -> DataFrame:
+    """Each row as one copy of an event. Only payloads that may be searches or views are read."""
+    log = log.withColumn(PAYLOAD, F.when(may_mention(SEARCH, VIEW), F.col(PAYLOAD)))
     events = with_payload(log, "event", "recipe_id").select(*EVENT, "event", "recipe_id", *kept)
-    return collapse_copies(events).withColumn("activity_date", F.to_date("event_timestamp"))
+    return events.selectExpr("*", "1L AS copies", "to_date(event_timestamp) AS activity_date")
 
 
 def _stage_new_rows(log: DataFrame, store: TableStore) -> None:
@@ -87,7 +90,8 @@ def _without(events: DataFrame, stored: DataFrame) -> DataFrame:
     """The events with only those of their copies that are not stored yet."""
     taken = stored.groupBy("event_id").agg(F.sum("copies").alias("taken"))
     return (
-        events.join(taken, "event_id", "left")
+        collapse_copies(events.drop("copies"))
+        .join(taken, "event_id", "left")
         .withColumn("copies", F.col("copies") - F.zeroifnull("taken"))
         .where("copies > 0")
         .select(*events.columns)
@@ -102,18 +106,33 @@ def _merge(
     ``is_merged`` says which of the stored events they already include.
     """
     sessions, new_marks = SessionState(store, _SESSIONS), session_marks(new_events)
-    views = _dated_views(new_events).groupBy("activity_date", "recipe_id")
-    views = views.agg(F.sum("copies").alias("count"))
-    views = add_counts(store, transaction, _VIEWS, views, "activity_date", ["recipe_id"])
-
-    before, events, standing = sessions.touched_by(new_events, transaction), new_events, []
-    after = sessions.update(transaction, before, new_marks, *merged_marks())
-    if before is not None:
-        old_events = stored_days(store, _EVENTS, _span_days(before.union(after))).where(is_merged)
-        events = old_events.union(new_events)
-        standing = [store.read(_TOTALS), *_shares(before, old_events, -1)]
-    totals = _add_up([*_shares(after, events, 1), _leaders(views), *standing])
-    transaction.replace(REPORT, _report(transaction.replace(_TOTALS, totals)))
+    new_views = _dated_views(new_events).groupBy("activity_date", "recipe_id")
+    new_views = new_views.agg(F.sum("copies").alias("count"))
+
+    def merge_marks() -> tuple[DataFrame | None, DataFrame]:
+        stored = sessions.touched_by(new_events, transaction)
+        return stored, sessions.merge(transaction, stored, new_marks, *merged_marks())
+
+    (before, after), views = side_by_side(
+        store.spark,
+        merge_marks,
+        lambda: add_counts(store, transaction, _VIEWS, new_views, "activity_date", ["recipe_id"]),
+    )
+
+    def store_report() -> None:
+        events, standing = new_events, []
+        if before is not None:
+            # Only the sessions that were stored before have earlier events.
+            resumed = before.select("session_id")
+            days = _span_days(before.union(after.join(resumed, "session_id", "semi")))
+            old_events = stored_days(store, _EVENTS, days).where(is_merged)
+            old_events = old_events.join(resumed, "session_id", "semi")
+            events = old_events.unionByName(new_events)
+            standing = [store.read(_TOTALS), *_shares(before, old_events, -1)]
+        totals = _add_up([*_shares(after, events, 1), _leaders(views), *standing])
+        transaction.replace(REPORT, _report(transaction.replace(_TOTALS, totals)))
+
+    side_by_side(store.spark, store_report, lambda: sessions.replace(transaction, before, after))
 
 
 def _span_days(marks: DataFrame) -> DataFrame:

@@ -49,6 +49,19 @@ def merge_rows(
     The stored rows with the keys of ``removed`` go too. Both name the ``partition`` of each key.
     """
     rows = transaction.scratch.save(rows, "changes")
+    _replace_rows(store, transaction, table, rows, keys, partition, removed)
+    return rows
+
+
+def _replace_rows(
+    store: TableStore,
+    transaction: Transaction,
+    table: str,
+    rows: DataFrame,
+    keys: Sequence[str],
+    partition: str,
+    removed: DataFrame | None,
+) -> None:
     key = F.struct(partition, *keys)
     outdated = rows.select(key.alias("_key"))
     if removed is not None:
@@ -56,7 +69,6 @@ def merge_rows(
     partitions = touched_partitions(outdated, f"_key.{partition}") if table in store else ()
     kept = store.read(table, rows, partitions).join(outdated, key == F.col("_key"), "anti")
     transaction.replace(table, rows.unionByName(kept), [partition], partitions)
-    return rows
 
 
 class SessionState:
@@ -95,12 +107,23 @@ class SessionState:
         self, transaction: Transaction, stored: DataFrame | None, new: DataFrame, *merges: Column
     ) -> DataFrame:
         """Merge ``new`` rows with what :meth:`touched_by` gave, store the result and return it."""
+        merged = self.merge(transaction, stored, new, *merges)
+        self.replace(transaction, stored, merged)
+        return merged
+
+    def merge(
+        self, transaction: Transaction, stored: DataFrame | None, new: DataFrame, *merges: Column
+    ) -> DataFrame:
+        """The result of :meth:`update`, computed but not yet in the table."""
         rows = new if stored is None else new.unionByName(stored.drop("shelf"))
         shelf = F.concat_ws("_", self._bucket, week_start("session_start"))
         merged = rows.groupBy("session_id").agg(*merges)
         merged = merged.select("*", shelf.alias("shelf", metadata=self._layout))
-        key = ["session_id"]
-        return merge_rows(self._store, transaction, self._table, merged, key, "shelf", stored)
+        return transaction.scratch.save(merged, "changes")
+
+    def replace(self, transaction: Transaction, stored: DataFrame | None, rows: DataFrame) -> None:
+        """Let the ``rows`` that :meth:`merge` gave take the place of the ``stored`` sessions."""
+        _replace_rows(self._store, transaction, self._table, rows, ["session_id"], "shelf", stored)
 
 
 def add_counts(
