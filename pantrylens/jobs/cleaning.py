@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pantrylens.functions.text import normalize_key
+from pantrylens.functions.timestamps import time_slot
 from pantrylens.jobs.publishing import REPORTS, edition_of, run_missing_steps
 from pantrylens.operators.differences import ADDED, CHANGED, REMOVED, table_differences
 from pantrylens.operators.geocoding import PLACE
 from pantrylens.operators.relational import canonical_rows, total
+from pantrylens.session import shuffle_partitions, side_by_side
 from pantrylens.sources.store import TableStore, Transaction
 from pantrylens.sources.tables import Folder, Source, Tables
 
@@ -29,6 +31,9 @@ REPORT_KEYS = {
     "daily_session_report": ["activity_date"],
 }
 
+# The rows of the event log that one task cleans.
+EVENTS_PER_TASK = 500_000
+
 
 def clean_and_compare_reports(
     spark: SparkSession, source: Source, target: Folder | None = None
@@ -52,8 +57,11 @@ def clean_and_compare_reports(
 
     def compare(differences: str, transaction: Transaction) -> None:
         report = differences.removesuffix("_differences")
-        before = transaction.replace(f"{report}_raw", REPORTS[report](spark, raw))
-        after = transaction.replace(f"{report}_cleaned", REPORTS[report](spark, cleaned))
+        before, after = side_by_side(
+            spark,
+            lambda: transaction.replace(f"{report}_raw", REPORTS[report](spark, raw)),
+            lambda: transaction.replace(f"{report}_cleaned", REPORTS[report](spark, cleaned)),
+        )
         keys = REPORT_KEYS.get(report, ())
         transaction.replace(differences, table_differences(before, after, keys))
 
@@ -71,9 +79,22 @@ def cleaned_table(table: str, rows: DataFrame) -> DataFrame:
         rows = rows.withColumn("tag_list", F.transform("tag_list", lambda tag: normalize_key(tag)))
     if table == "us_cities":
         return canonical_rows(rows, PLACE, "city_id", count="entries").select(*rows.columns)
+    if table == "website_activity":
+        return _distinct_events(rows)
     return rows.distinct()
 
 
+def _distinct_events(log: DataFrame) -> DataFrame:
+    """The log without repeats, with each session's rows of an hour in one partition.
+
+    Dealt by whole rows, a session would lie in all files, and no reader could sum it up before
+    its shuffle.
+    """
+    tasks = max(shuffle_partitions(log.sparkSession), log.count() // EVENTS_PER_TASK)
+    hourly = log.withColumn("_hour", time_slot("received_at", 60 * 60))
+    return hourly.repartition(tasks, "session_id", "_hour").distinct().drop("_hour")
+
+
 def _count_differences(store: TableStore, report: str) -> DataFrame:
     sizes = [
         store.read(f"{report}_{version}").select(F.lit(version), F.count("*"))

@@ -10,8 +10,18 @@ from pantrylens.jobs.publishing import REPORTS
 from pantrylens.operators.differences import table_differences
 from pantrylens.sources.schemas import COLUMNS
 from pantrylens.sources.store import TableStore
+from pantrylens.sources.tables import Tables
 from pantrylens.specification import specification
-from tests.support import ask, assert_same_rows, frame, read_rows, write_source
+from tests.support import (
+    ask,
+    assert_same_rows,
+    event,
+    frame,
+    read_rows,
+    rows_of,
+    spark_settings,
+    write_source,
+)
 
 PLACE_AND_TAG_COLUMNS = ("_city", "_state", "city_name", "state_abbr", "tag_property", "tag_list")
 
@@ -86,3 +96,14 @@ def test_a_stopped_comparison_is_completed_and_matches_plain_versions(
     expected = [plain_counts(report, messy, cleaned) for report in REPORTS]
     assert all(any(counts) for counts in zip(*expected))
     assert_same_rows(summary, expected)
+
+
+def test_the_cleaned_log_keeps_a_sessions_rows_together(spark, tmp_path):
+    log = [event(number, f"s{number // 20}", "2024-01-03 12:00") for number in range(600)]
+    source = write_source(tmp_path, website_activity=log + log[::7])
+    cleaned = cleaning.cleaned_table("website_activity", Tables(spark, source)["website_activity"])
+    with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = rows_of(cleaned.selectExpr("*", "spark_partition_id()"))
+    assert_same_rows([row[:-1] for row in found], log)
+    assert len({(row[1], row[-1]) for row in found}) == 30
+    assert len({row[-1] for row in found}) > 1
