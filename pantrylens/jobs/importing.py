import_warehouse_tables: hold fewer values in each measuring task

Symptom: Counting the different values of the imported columns spills to disk once the tables are large.
Evidence: Each task kept every different cell as text under its column's name, 134 MB for 250,000 log rows, and the job bounded neither its splits nor its shuffle partitions.
Fix: Tables are stored in 8 MB row groups and measured in tasks of that size, with shuffle partitions that grow with the largest table; integers and times keep their own short keys.
Effect: at 1 GB of input CPU 1285 -> 820 s, shuffle 1.56 -> 1.69 GB, spill 2.18 -> 0.00 GB, read 3.58 -> 3.53 GB, longest task 37 -> 8 s, peak JVM execution memory of a task 806 -> 134 MB; at 6 GB of input CPU 4917 -> 3223 s, shuffle 9.20 -> 10.26 GB, spill 6.89 -> 0.00 GB, read 21.48 -> 21.20 GB, longest task 49 -> 27 s, peak JVM execution memory of a task 884 -> 336 MB; with hot keys, at 1 GB of input CPU 1268 -> 813 s, shuffle 1.55 -> 1.68 GB, spill 2.27 -> 0.00 GB, read 3.56 -> 3.51 GB, longest task 39 -> 8 s, peak JVM execution memory of a task 638 -> 134 MB.

@@ -1,6 +1,7 @@
 """Copying the sources out of a warehouse into tables of the declared shape."""
 
 import uuid
+from collections.abc import Mapping
 from functools import reduce
 from os import fspath
 
@@ -8,10 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pantrylens.operators.relational import total
+from pantrylens.session import with_small_tasks
+from pantrylens.sources.footers import FileScan
 from pantrylens.sources.schemas import COLUMNS
 from pantrylens.sources.scratch import scratch_folder
 from pantrylens.sources.tables import Folder, Source, Tables
 
+# The stored bytes that one task measures. In memory, their different values can take over ten times
+# as much, so tasks of Spark's usual size would spill.
+BYTES_PER_TASK = 8 << 20
+
 
 def import_tables(
     spark: SparkSession, source: Source, target: Folder | None = None, *, into: str | None = None
@@ -33,41 +40,79 @@ def import_tables(
         if not spark.catalog.tableExists(f"{into}.{table}"):
             # A new folder for every attempt keeps the files of a stopped one out of the table.
             path = f"{root}/{table}/{uuid.uuid4().hex}"
-            rows.write.saveAsTable(f"{into}.{table}", format="parquet", path=path)
-    measures = [_measure(table, spark.table(f"{into}.{table}")) for table in tables]
-    return reduce(DataFrame.union, measures)
+            # A file can be split between tasks only where a row group ends.
+            writer = rows.write.option("parquet.block.size", BYTES_PER_TASK)
+            writer.saveAsTable(f"{into}.{table}", format="parquet", path=path)
+
+    largest = max(_stored_bytes(spark.table(f"{into}.{table}")) for table in tables)
+    measuring = with_small_tasks(spark, largest, BYTES_PER_TASK)
+    measures = _measure({table: measuring.table(f"{into}.{table}") for table in tables})
+    # One row per declared column comes back to the caller's session.
+    return spark.createDataFrame(measures.toArrow(), measures.schema)
+
+
+def _stored_bytes(rows: DataFrame) -> int:
+    scan = FileScan.of(rows)
+    return scan.size() if scan else 0
+
+
+def _measure(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The measures of all columns, from one scan of each table."""
+    counts = [_value_counts(table, rows) for table, rows in tables.items()]
+    return (
+        reduce(DataFrame.unionByName, counts)
+        .groupBy("table_name", "column_name")
+        .agg(
+            total("cells").alias("row_count"),
+            total("nulls").alias("null_rows"),
+            total("uses").alias("value_count"),
+            F.count_if(F.col("uses") > 0).alias("distinct_values"),
+            total(F.col("uses") * F.length("text"), F.col("is_text")).alias("text_length"),
+        )
+    )
+
 
+def _value_counts(table: str, rows: DataFrame) -> DataFrame:
+    """A row for each different value of each column. Equal values are merged before the shuffle.
 
-def _measure(table: str, rows: DataFrame) -> DataFrame:
-    """All columns in one scan. Values are told apart as text, and merged before the shuffle."""
-    cells = []
-    for name, kind in COLUMNS[table].items():
+    A task holds all of its different values, so their keys are short: a column goes by its
+    position, and integers and times stay as they are. Other values are told apart as text.
+    """
+    columns, cells = COLUMNS[table], []
+    for position, (name, kind) in enumerate(columns.items()):
         # Adding 0 makes the two zeros of a double one value.
         text = f"string({name} + 0D)" if kind == "double" else f"string({name})"
-        values = name if kind.startswith("array") else f"array({text})"
-        cells.append(f"'{name}', {'string' in kind}, {name} IS NULL, {values}")
-    stacked = f"stack({len(cells)}, {', '.join(cells)}) AS (name, is_text, is_null, cell)"
+        values = {
+            "bigint": f"{name}, NULL, NULL",
+            "timestamp_ntz": f"NULL, {name}, NULL",
+            "array<string>": f"NULL, NULL, {name}",
+        }.get(kind, f"NULL, NULL, array({text})")
+        cells.append(f"{position}, {name} IS NULL, {values}")
+    stacked = f"stack({len(cells)}, {', '.join(cells)}) AS (position, is_null, number, time, texts)"
+    is_value = F.isnotnull("number") | F.isnotnull("time") | F.isnotnull("text")
     counted = (
         rows.selectExpr(stacked)
-        .selectExpr("*", "posexplode_outer(cell) AS (place, value)")
-        .groupBy("name", "is_text", "value")
+        .selectExpr(
+            "position",
+            "is_null",
+            "CAST(number AS bigint)",
+            "CAST(time AS timestamp_ntz)",
+            "posexplode_outer(texts) AS (place, text)",
+        )
+        .groupBy("position", "number", "time", "text")
         .agg(
             F.expr("count_if(zeroifnull(place) = 0) AS cells"),
             F.count_if("is_null").alias("nulls"),
-            F.count("value").alias("uses"),
+            F.count_if(is_value).alias("uses"),
         )
     )
     # The columns of an empty table are reported too.
-    names = F.explode(F.lit(list(COLUMNS[table]))).alias("name")
-    listed = rows.sparkSession.range(1, numPartitions=1).select(names)
-    return (
-        counted.unionByName(listed, allowMissingColumns=True)
-        .groupBy(F.lit(table).alias("table_name"), F.col("name").alias("column_name"))
-        .agg(
-            total("cells").alias("row_count"),
-            total("nulls").alias("null_rows"),
-            total("uses").alias("value_count"),
-            F.count("value").alias("distinct_values"),
-            total(F.col("uses") * F.length("value"), F.col("is_text")).alias("text_length"),
-        )
+    listed = rows.sparkSession.range(len(columns), numPartitions=1).selectExpr("int(id) position")
+    are_text = ["string" in kind for kind in columns.values()]
+    return counted.unionByName(listed, allowMissingColumns=True).withColumns(
+        {
+            "table_name": F.lit(table),
+            "column_name": F.lit(list(columns))[F.col("position")],
+            "is_text": F.lit(are_text)[F.col("position")],
+        }
     )

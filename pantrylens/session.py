@@ -1,6 +1,7 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
 import io
+import math
 import threading
 import weakref
 import zipfile
@@ -25,6 +26,11 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_TASK_SIZES = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+)
+
 _PACKAGE = Path(__file__).parent
 _supplied_contexts: weakref.WeakSet = weakref.WeakSet()
 _supplying = threading.Lock()
@@ -70,3 +76,18 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def with_small_tasks(spark: SparkSession, total_bytes: int, task_bytes: int) -> SparkSession:
+    """A copy of the session that cuts scans and shuffles into tasks of about ``task_bytes``.
+
+    A shuffle gets enough partitions for ``total_bytes``. Unlike ``repartition``, this still lets an
+    aggregation merge a hot key before its shuffle. Settings that give smaller tasks are kept.
+    """
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    for setting in _TASK_SIZES:
+        copy.conf.set(setting, min(as_bytes(spark.conf.get(setting)), task_bytes))
+    partitions = max(shuffle_partitions(spark), math.ceil(total_bytes / task_bytes))
+    copy.conf.set("spark.sql.shuffle.partitions", partitions)
+    return copy

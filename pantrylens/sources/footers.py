@@ -82,6 +82,13 @@ class FileScan:
         """The columns whose values come from the folders or the catalog, not from the files."""
         return [self.rows.schema[name] for name in self._relation.partitionSchema().fieldNames()]
 
+    def size(self) -> int:
+        """The bytes of all files, found without reading any."""
+        spark, index = self.rows.sparkSession, self._relation.location()
+        if index.getClass().getSimpleName() == "CatalogFileIndex":
+            index = index.filterPartitions(spark._jvm.PythonUtils.toSeq([]))
+        return index.sizeInBytes()
+
     def signature(self) -> tuple[int, int, int]:
         """The number of files, a hash of their names and their size, from Spark's own listing."""
         index = self._relation.location()

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pantrylens import jobs, streaming
 from pantrylens.cli import main
+from pantrylens.jobs import importing
 from pantrylens.plans import reports
 from pantrylens.sources.schemas import COLUMNS, SchemaError
 from pantrylens.sources.tables import Tables, Warehouse, read_table
@@ -23,6 +25,8 @@ from tests.support import (
     frame,
     read_rows,
     rows_of,
+    shuffled,
+    task_metrics,
     write_source,
 )
 
@@ -82,6 +86,35 @@ def test_a_stopped_import_completes_only_the_missing_tables(spark, warehouse, me
         assert_same_rows(imported, read_rows(messy, table))
 
 
+def test_one_large_file_is_measured_in_small_tasks(spark, empty, tmp_path, monkeypatch):
+    monkeypatch.setattr(importing, "BYTES_PER_TASK", 128 << 10, raising=False)
+    frames, settings, rows = Tables(spark, empty).open_all(), spark.conf.getAll, 400_000
+    frames["customer_survey"] = spark.range(rows, numPartitions=1).selectExpr(
+        "id AS customer_id", "id % 7 AS tag_id", "true AS is_active"
+    )
+    with task_metrics(spark, tmp_path / "log") as tasks:
+        measures = jobs.import_tables(spark, frames)
+        found = rows_of(measures.where("table_name = 'customer_survey'"))
+    assert sorted(row[5] for row in found) == [1, 7, rows]
+    measuring = [task for task in tasks if shuffled([task], "Records")]
+    assert max(task["Input Metrics"]["Records Read"] for task in measuring) < rows / 4
+    # The values that many rows share are merged before they could crowd one task.
+    assert shuffled(tasks, "Records") < 1.01 * rows
+    assert measures.sparkSession is spark and spark.conf.getAll == settings
+
+
+def test_nulls_repeats_and_empty_tables_are_measured_exactly(spark, tmp_path):
+    # The first of these times does not exist in the session's zone.
+    times = [datetime(2024, 3, 10, 2), datetime(2024, 3, 10, 3), datetime(2024, 3, 10, 3, 0, 0, 1)]
+    source = write_source(
+        tmp_path,
+        website_activity=[(0, "", None, at, None, at) for at in [*times, None] * 2],
+        us_cities=[(1, "é", None, 0.0, None), (1, "É", None, -0.0, 1.5), (None,) * 5],
+        recipe=[("r", None, [], [None]), ("r", "", None, ["a", None, "a"]), (None, "a", [""], [])],
+    )
+    assert_same_rows(jobs.import_tables(spark, source), column_measures(source))
+
+
 def test_lists_are_decoded_exactly_or_refused(spark):
     def decoded(*texts):
         rows = [("r", None, None, text) for text in texts]
