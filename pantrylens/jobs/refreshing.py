@@ -23,7 +23,7 @@ from pantrylens.operators.sessions import (
 )
 from pantrylens.plans.entities import EVENT
 from pantrylens.session import side_by_side
-from pantrylens.sources.store import TableStore, Transaction
+from pantrylens.sources.store import Partitions, TableStore, Transaction
 from pantrylens.sources.tables import Folder, Source, read_table
 
 REPORT = "daily_session_report"
@@ -48,15 +48,16 @@ def refresh_daily_report(
     _stage_new_rows(read_table(spark, source, "website_activity"), store)
     events, load = store.read(_EVENTS), F.col("load")
     for number in range(store.progress("merged") or 0, store.progress("staged")["loads"]):
+        days = store.partitions_within(_EVENTS, f"load={number}")
         with store.transaction("merged", number + 1) as transaction:
-            _merge(events.where(load == number), load < number, store, transaction)
+            _merge(events.where(load == number), days, load < number, store, transaction)
     return store.read(REPORT)
 
 
 def merge_batch(rows: DataFrame, store: TableStore, transaction: Transaction) -> None:
     """Store rows of the log and merge them into the report. They may be of any age."""
     new_events = transaction.append(_EVENTS, _parsed(rows), partition_by=["activity_date"])
-    _merge(new_events, F.lit(True), store, transaction)
+    _merge(new_events, transaction.added_partitions(_EVENTS), F.lit(True), store, transaction)
 
 
 def _parsed(log: DataFrame, *kept: str) -> DataFrame:
@@ -99,60 +100,79 @@ def _without(events: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _merge(
-    new_events: DataFrame, is_merged: Column, store: TableStore, transaction: Transaction
+    new_events: DataFrame,
+    days: Partitions,
+    is_merged: Column,
+    store: TableStore,
+    transaction: Transaction,
 ) -> None:
     """Bring the session marks, the totals and the report up to date with ``new_events``.
 
-    ``is_merged`` says which of the stored events they already include.
+    ``is_merged`` says which of the stored events they already include. The new events fall on
+    ``days``, and are read three times: for their marks, their views and their funnel steps.
     """
-    sessions, new_marks = SessionState(store, _SESSIONS), session_marks(new_events)
+    sessions = SessionState(store, _SESSIONS)
     new_views = _dated_views(new_events).groupBy("activity_date", "recipe_id")
     new_views = new_views.agg(F.sum("copies").alias("count"))
 
     def merge_marks() -> tuple[DataFrame | None, DataFrame]:
-        stored = sessions.touched_by(new_events, transaction)
+        new_marks = session_marks(new_events)
+        if _SESSIONS in store:
+            # Stored sessions are looked up by one row per session, not by every event.
+            new_marks = transaction.scratch.save(new_marks, "marks")
+        stored = sessions.touched_by(new_marks, transaction)
         return stored, sessions.merge(transaction, stored, new_marks, *merged_marks())
 
-    (before, after), views = side_by_side(
-        store.spark,
-        merge_marks,
-        lambda: add_counts(store, transaction, _VIEWS, new_views, "activity_date", ["recipe_id"]),
-    )
+    def add_views() -> DataFrame:
+        return add_counts(
+            store, transaction, _VIEWS, new_views, "activity_date", ["recipe_id"], days
+        )
+
+    (before, after), views = side_by_side(store.spark, merge_marks, add_views)
 
     def store_report() -> None:
-        events, standing = new_events, []
+        parts = [*_shares(after, 1), _steps(_dated_spans(after), new_events), _leaders(views)]
         if before is not None:
-            # Only the sessions that were stored before have earlier events.
-            resumed = before.select("session_id")
-            days = _span_days(before.union(after.join(resumed, "session_id", "semi")))
-            old_events = stored_days(store, _EVENTS, days).where(is_merged)
-            old_events = old_events.join(resumed, "session_id", "semi")
-            events = old_events.unionByName(new_events)
-            standing = [store.read(_TOTALS), *_shares(before, old_events, -1)]
-        totals = _add_up([*_shares(after, events, 1), _leaders(views), *standing])
-        transaction.replace(REPORT, _report(transaction.replace(_TOTALS, totals)))
+            spans = transaction.scratch.save(_revised_spans(before, after), "spans")
+            old_events = stored_days(store, _EVENTS, _span_days(spans)).where(is_merged)
+            parts += [store.read(_TOTALS), *_shares(before, -1), _steps(spans, old_events)]
+        transaction.replace(REPORT, _report(transaction.replace(_TOTALS, _add_up(parts))))
 
     side_by_side(store.spark, store_report, lambda: sessions.replace(transaction, before, after))
 
 
-def _span_days(marks: DataFrame) -> DataFrame:
+def _revised_spans(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The former and the present spans of resumed sessions, which alone have earlier events.
+
+    A former span counts in the opposite direction, so that one pass over those events both takes
+    back its steps and adds the present ones.
+    """
+    resumed = after.join(before.select("session_id"), "session_id", "semi")
+    former = _dated_spans(before).withColumn("direction", -F.col("direction"))
+    return former.unionByName(_dated_spans(resumed))
+
+
+def _span_days(spans: DataFrame) -> DataFrame:
     """The periods between the funnel steps of sessions."""
-    spans = _dated_spans(marks)
     dated = spans.selectExpr("to_date(span_start)", "to_date(span_end)")
     return dated.union(spans.where("later.undated").selectExpr("NULL", "NULL"))
 
 
-def _shares(marks: DataFrame, events: DataFrame, sign: int) -> list[DataFrame]:
+def _shares(marks: DataFrame, sign: int) -> list[DataFrame]:
     """What sessions add to the totals of their start date and of the date of their first view."""
     lengths = marks.select(
         F.to_date("session_start").alias("activity_date"),
         F.lit(sign).cast("long").alias("sessions"),
         (sign * seconds_between("session_start", "session_end")).alias("seconds"),
     )
-    gaps = funnel_gaps(_dated_spans(marks), events).selectExpr(
-        "gap_date AS activity_date", f"{sign}L AS gap_sessions", f"{sign} * gap AS gaps"
-    )
-    return [lengths, gaps]
+    # Two steps that share their time and id have no order, and so no gap.
+    spans = _dated_spans(marks).where("earlier < later")
+    return [lengths, spans.selectExpr("gap_date AS activity_date", f"{sign}L AS gap_sessions")]
+
+
+def _steps(spans: DataFrame, events: DataFrame) -> DataFrame:
+    """What the events within spans add to the totals of the date of their session's first view."""
+    return funnel_gaps(spans, events).selectExpr("gap_date AS activity_date", "gap AS gaps")
 
 
 def _leaders(counts: DataFrame) -> DataFrame:

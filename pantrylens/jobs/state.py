@@ -133,12 +133,15 @@ def add_counts(
     counts: DataFrame,
     date: str,
     keys: Sequence[str],
+    days: Partitions | None = None,
 ) -> DataFrame:
     """Add each ``count`` to the stored one of its ``date`` and ``keys``.
 
-    Returns all sums of the dates concerned, changed or not.
+    Returns all sums of the dates concerned, changed or not. Naming ``days`` that include all dates
+    of the counts spares computing the counts once more to find them.
     """
     counts = counts.select(date, *keys, "count")
-    days = touched_partitions(counts, date) if table in store else ()
+    if days is None:
+        days = touched_partitions(counts, date) if table in store else ()
     sums = counts.unionByName(store.read(table, counts, days)).groupBy(date, *keys)
     return transaction.replace(table, sums.agg(F.sum("count").alias("count")), [date], days)

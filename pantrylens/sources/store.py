@@ -78,6 +78,10 @@ class TableStore:
         """The partitions that hold rows."""
         return set(map(_partition, self.folders(table)))
 
+    def partitions_within(self, table: str, outer: str) -> Partitions:
+        """The partitions that hold rows within an ``outer`` one, given as ``<column>=<value>``."""
+        return {_partition(folder) for folder in self.folders(table) if f"/{outer}/" in folder}
+
     def progress(self, step: str) -> Mark | None:
         """The mark with which a step was last committed."""
         return self._state["progress"].get(step)
@@ -142,6 +146,11 @@ class Transaction:
         """Add ``rows`` to the table."""
         return self._write(table, rows, partition_by, self._store.folders(table))
 
+    def added_partitions(self, table: str) -> Partitions:
+        """The partitions of the table that this transaction has written rows to."""
+        added = set(self.written[table]["folders"]) - set(self._store.folders(table))
+        return set(map(_partition, added))
+
     def _write(
         self, table: str, rows: DataFrame, partition_by: Sequence[str], kept: list[str]
     ) -> DataFrame:

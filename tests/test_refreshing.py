@@ -1,9 +1,11 @@
-"""Staging the log for the daily report moves each row once."""
+"""Refreshing the daily report moves and reads each row as few times as it needs."""
+
+from datetime import date, timedelta
 
 from pantrylens.jobs import refreshing
 from pantrylens.sources.store import TableStore
 from pantrylens.sources.tables import read_table
-from tests.support import assert_same_rows, event, shuffled, task_metrics, write_source
+from tests.support import add_file, assert_same_rows, event, shuffled, task_metrics, write_source
 
 
 def test_new_rows_are_shuffled_once_on_their_way_into_the_store(spark, tmp_path):
@@ -15,3 +17,41 @@ def test_new_rows_are_shuffled_once_on_their_way_into_the_store(spark, tmp_path)
     staged = store.read(refreshing._EVENTS).groupBy("event").sum("copies")
     assert_same_rows(staged, [("search", 520)])
     assert 0 < shuffled(tasks, "Records") < 1.5 * len(log)
+
+
+def test_a_load_reads_its_events_three_times_and_earlier_ones_once(spark, tmp_path):
+    def visit(first_id: int, start: str, days_late: int) -> list[tuple]:
+        steps = [(start, "search"), *[("12:00", "pageview")] * 998, ("13:00", "view_recipe")]
+        return [
+            event(number, "s", f"2024-01-03 {at}", name, delay=timedelta(days_late), recipe_id="r")
+            for number, (at, name) in enumerate(steps, first_id)
+        ]
+
+    source = write_source(tmp_path / "source", website_activity=visit(0, "11:00", 0))
+    target = tmp_path / "target"
+    refreshing.refresh_daily_report(spark, source, target)
+    add_file(source, "website_activity", visit(1000, "10:00", 7))
+    with task_metrics(spark, tmp_path / "log") as tasks:
+        report = refreshing.refresh_daily_report(spark, source, target)
+    assert_same_rows(report, [(date(2024, 1, 3), 1, 10_800.0, 1998.0, "r")])
+    staging, merging = 2 * 2000, 3 * 1000 + 1000
+    assert sum(task["Input Metrics"]["Records Read"] for task in tasks) < staging + merging + 100
+
+
+def test_nulls_copies_and_steps_with_one_id_are_merged_across_loads(spark, tmp_path):
+    late = timedelta(7)
+    log = [
+        event(1, "tie", "2024-01-03 08:00", "search"),
+        event(1, "tie", "2024-01-03 08:00", "view_recipe", delay=late, recipe_id="r1"),
+        event(2, None, "2024-01-03 08:00", "search"),
+        event(3, None, "2024-01-03 08:01", "view_recipe", delay=late),
+        event(4, "turned", None, "search"),
+        event(5, "turned", "2024-01-03 08:02", "view_recipe", recipe_id="r2"),
+        *[event(6, "turned", "2024-01-03 08:00", "search", delay=late)] * 2,
+        event(7, "undated", None, "view_recipe", delay=late, recipe_id="r2"),
+        event(8, "quiet", "2024-01-02 08:00", "view_recipe", recipe_id="r3"),
+        event(9, "quiet", "2024-01-02 08:00", delay=late),
+    ]
+    report = refreshing.refresh_daily_report(spark, write_source(tmp_path, website_activity=log))
+    days = [(date(2024, 1, 2), 1, 0.0, None, "r3"), (date(2024, 1, 3), 3, 60.0, 2.0, "r1")]
+    assert_same_rows(report, [*days, (None, 1, None, None, None)])
