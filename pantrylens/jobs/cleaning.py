@@ -1,5 +1,7 @@
 """Cleaning the source tables, and showing what that would do to the standing reports."""
 
+import inspect
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,7 @@ from pantrylens.operators.differences import ADDED, CHANGED, REMOVED, table_diff
 from pantrylens.operators.geocoding import PLACE
 from pantrylens.operators.relational import canonical_rows, total
 from pantrylens.session import shuffle_partitions, side_by_side
+from pantrylens.sources.footers import FileScan
 from pantrylens.sources.store import TableStore, Transaction
 from pantrylens.sources.tables import Folder, Source, Tables
 
@@ -31,7 +34,8 @@ REPORT_KEYS = {
     "daily_session_report": ["activity_date"],
 }
 
-# The rows of the event log that one task cleans.
+# How much of the event log one task cleans: stored bytes, or rows if it is no plain scan of files.
+LOG_BYTES_PER_TASK = 8 << 20
 EVENTS_PER_TASK = 500_000
 
 
@@ -43,7 +47,8 @@ def clean_and_compare_reports(
     The cleaned tables are stored under their own names, and the sources are left as they are. Each
     report is stored as ``<report>_raw`` and ``<report>_cleaned``, and ``<report>_differences`` has
     its changed, removed and added rows with their values before and after. Case, outer spaces and
-    a millionth in a double are no difference. A rerun on the same files does only what is missing.
+    a millionth in a double are no difference, and nor is row order, so the stored reports have
+    none. A rerun on the same files does only what is missing.
     """
     tables = Tables(spark, source)
     raw = tables.open_all()
@@ -59,8 +64,8 @@ def clean_and_compare_reports(
         report = differences.removesuffix("_differences")
         before, after = side_by_side(
             spark,
-            lambda: transaction.replace(f"{report}_raw", REPORTS[report](spark, raw)),
-            lambda: transaction.replace(f"{report}_cleaned", REPORTS[report](spark, cleaned)),
+            lambda: transaction.replace(f"{report}_raw", _report_rows(spark, report, raw)),
+            lambda: transaction.replace(f"{report}_cleaned", _report_rows(spark, report, cleaned)),
         )
         keys = REPORT_KEYS.get(report, ())
         transaction.replace(differences, table_differences(before, after, keys))
@@ -74,7 +79,8 @@ def cleaned_table(table: str, rows: DataFrame) -> DataFrame:
 
     The gazetteer keeps the smallest id of each city and state, where nulls count as equal.
     """
-    rows = rows.withColumns({name: normalize_key(name) for name in CLEANED_TEXTS.get(table, ())})
+    if table in CLEANED_TEXTS:
+        rows = rows.withColumns({name: normalize_key(name) for name in CLEANED_TEXTS[table]})
     if table == "recipe":
         rows = rows.withColumn("tag_list", F.transform("tag_list", lambda tag: normalize_key(tag)))
     if table == "us_cities":
@@ -90,25 +96,32 @@ def _distinct_events(log: DataFrame) -> DataFrame:
     Dealt by whole rows, a session would lie in all files, and no reader could sum it up before
     its shuffle.
     """
-    tasks = max(shuffle_partitions(log.sparkSession), log.count() // EVENTS_PER_TASK)
+    scan = FileScan.of(log)
+    needed = math.ceil(scan.size() / LOG_BYTES_PER_TASK) if scan else log.count() // EVENTS_PER_TASK
+    tasks = max(shuffle_partitions(log.sparkSession), needed)
     hourly = log.withColumn("_hour", time_slot("received_at", 60 * 60))
     return hourly.repartition(tasks, "session_id", "_hour").distinct().drop("_hour")
 
 
+def _report_rows(spark: SparkSession, report: str, source: Source) -> DataFrame:
+    """A report in any order. To sort it, Spark would run its last joins twice, first to sample."""
+    query = REPORTS[report]
+    if "ordered" in inspect.signature(query).parameters:
+        return query(spark, source, ordered=False)
+    return query(spark, source)
+
+
 def _count_differences(store: TableStore, report: str) -> DataFrame:
-    sizes = [
-        store.read(f"{report}_{version}").select(F.lit(version), F.count("*"))
-        for version in ("raw", "cleaned")
-    ]
-    rows = reduce(DataFrame.union, sizes, store.read(f"{report}_differences")["change", "copies"])
-    before, after, changed, removed, added = (
-        total("copies", F.col("change") == kind)
-        for kind in ("raw", "cleaned", CHANGED, REMOVED, ADDED)
+    """The size of the cleaned report follows from the other counts, so it is not read again."""
+    raw = store.read(f"{report}_raw").select(F.lit("raw"), F.lit(1))
+    rows = store.read(f"{report}_differences")["change", "copies"].union(raw)
+    before, changed, removed, added = (
+        total("copies", F.col("change") == kind) for kind in ("raw", CHANGED, REMOVED, ADDED)
     )
     return rows.agg(
         F.lit(report).alias("report"),
         before.alias("rows_before"),
-        after.alias("rows_after"),
+        (before - removed + added).alias("rows_after"),
         (before - changed - removed).alias("rows_unchanged"),
         changed.alias("rows_changed"),
         removed.alias("rows_removed"),

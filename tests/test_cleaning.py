@@ -8,6 +8,7 @@ from pantrylens import jobs
 from pantrylens.jobs import cleaning
 from pantrylens.jobs.publishing import REPORTS
 from pantrylens.operators.differences import table_differences
+from pantrylens.operators.geocoding import with_anchor_miles
 from pantrylens.sources.schemas import COLUMNS
 from pantrylens.sources.store import TableStore
 from pantrylens.sources.tables import Tables
@@ -20,6 +21,7 @@ from tests.support import (
     read_rows,
     rows_of,
     spark_settings,
+    task_metrics,
     write_source,
 )
 
@@ -107,3 +109,57 @@ def test_the_cleaned_log_keeps_a_sessions_rows_together(spark, tmp_path):
     assert_same_rows([row[:-1] for row in found], log)
     assert len({(row[1], row[-1]) for row in found}) == 30
     assert len({row[-1] for row in found}) > 1
+
+
+def rows_read(tasks: list[dict]) -> int:
+    return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+
+
+def test_the_log_is_cleaned_in_one_scan_with_nulls_and_repeated_ids(spark, tmp_path):
+    log = [event(1, "a", "2024-01-03"), event(1, "b", "2024-01-03"), (2, *[None] * 5)]
+    rows = Tables(spark, write_source(tmp_path, website_activity=log * 2))["website_activity"]
+    with task_metrics(spark, tmp_path / "log") as tasks:
+        assert_same_rows(cleaning.cleaned_table("website_activity", rows), log)
+    assert rows_read(tasks) == 2 * len(log)
+    view = rows.where("event_id = 1")
+    assert_same_rows(cleaning.cleaned_table("website_activity", view), log[:2])
+
+
+@pytest.mark.parametrize("report", ["nearest_supplier", "preference_recommendation"])
+def test_reports_are_not_sorted_for_the_comparison(spark, messy, report):
+    rows = cleaning._report_rows(spark, report, messy)
+    assert "rangepartitioning" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_the_gazetteer_is_read_once_for_all_anchors_and_once_for_backups(spark, tmp_path):
+    entries = [(0, "A", "X", 0.0, 0.0), (1, "A", "Y", 0.0, 1.0), (2, "A", None, 5.0, 5.0)]
+    entries += [(3, "B", "X", None, None), (4, "B", "X", 0.0, 0.0)]
+    entries += [(number, None, "X", 1.0, 1.0) for number in range(5, 100)]
+    suppliers = [(1, "one", "a", "x"), (2, "two", "a", "y")]
+    tables = Tables(spark, write_source(tmp_path, us_cities=entries, supplier_info=suppliers))
+    source = {name: tables[name] for name in ("us_cities", "supplier_info")}
+    point = frame(spark, [(0.0, 0.0)], "lat double, lon double")
+    anchors = {"a": ("A", "X"), "b": ("B", "X")}
+    with task_metrics(spark, tmp_path / "log") as tasks:
+        measured = rows_of(with_anchor_miles(point, source["us_cities"], anchors))
+        backups = rows_of(REPORTS["backup_supplier"](spark, source))
+    assert_same_rows(measured, [(0.0, 0.0, 0.0, None), (0.0, 0.0, 0.0, 0.0)])
+    assert_same_rows(backups, [(1, "one", "a, x", "a, y", 69), (2, "two", "a, y", "a, x", 69)])
+    assert rows_read(tasks) < 2.5 * len(entries)
+
+
+@pytest.mark.parametrize(
+    ("sides", "counts"),
+    [
+        ([[], []], (0, 0, 0, 0, 0, 0)),
+        ([[], [None, None]], (0, 2, 0, 0, 0, 2)),
+        ([["a", "a", "a", None], ["A", None, "b"]], (4, 3, 2, 0, 2, 1)),
+    ],
+)
+def test_differences_are_counted_without_the_cleaned_report(spark, tmp_path, sides, counts):
+    before, after = (frame(spark, zip(side), "name string") for side in sides)
+    store = TableStore(spark, tmp_path)
+    with store.transaction("compared") as transaction:
+        transaction.replace("names_raw", before)
+        transaction.replace("names_differences", table_differences(before, after))
+    assert_same_rows(cleaning._count_differences(store, "names"), [("names", *counts)])
